@@ -1,0 +1,319 @@
+"""The framing of version 6 SequenceFiles: header, records, blocks and sync points.
+
+Spark's own reader needs the key and value classes on the JVM's class path, and no Spark
+distribution ships the typed-bytes class. Tasks therefore read and write the framing themselves.
+"""
+
+from __future__ import annotations
+
+import bz2
+import io
+import os
+import struct
+import zlib
+from collections.abc import Callable, Iterator
+from typing import BinaryIO, NamedTuple
+
+from kvflow.sources import typed_bytes
+
+Cells = tuple[list[bytes], list[bytes]]
+
+# Class names as they stand in file headers.
+TYPED_BYTES = "org.apache.hadoop.typedbytes.TypedBytesWritable"
+TEXT = "org.apache.hadoop.io.Text"
+BYTES_WRITABLE = "org.apache.hadoop.io.BytesWritable"
+BOOLEAN_WRITABLE = "org.apache.hadoop.io.BooleanWritable"
+INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
+LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
+FLOAT_WRITABLE = "org.apache.hadoop.io.FloatWritable"
+DOUBLE_WRITABLE = "org.apache.hadoop.io.DoubleWritable"
+CODEC_CLASSES = {
+    "zlib": "org.apache.hadoop.io.compress.DefaultCodec",
+    "gzip": "org.apache.hadoop.io.compress.GzipCodec",
+    "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
+}
+COMPRESSIONS = ("none", "record", "block")
+
+_MAGIC = b"SEQ\x06"
+_SYNC_ESCAPE = b"\xff\xff\xff\xff"
+_SYNC_EVERY_BYTES = 100 << 10
+_BLOCK_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 20
+_LENGTH = struct.Struct(">i")
+_RECORD_LENGTHS = struct.Struct(">ii")
+
+
+class DamagedFile(ValueError):
+    """The bytes do not follow the SequenceFile layout."""
+
+
+class Header(NamedTuple):
+    key_class: str
+    value_class: str
+    compression: str
+    codec_class: str | None
+    sync_point: bytes
+
+
+def _deflate(data: bytes) -> bytes:
+    if len(data) > 256:
+        return zlib.compress(data)
+    # Setting up the full window would take ten times as long as compressing a short value.
+    compressor = zlib.compressobj(wbits=9, memLevel=1)
+    return compressor.compress(data) + compressor.flush()
+
+
+_COMPRESSORS = {
+    "zlib": _deflate,
+    "gzip": lambda data: zlib.compress(data, wbits=31),
+    "bzip2": bz2.compress,
+}
+_DECOMPRESSORS = {
+    CODEC_CLASSES["zlib"]: zlib.decompressobj,
+    CODEC_CLASSES["gzip"]: lambda: zlib.decompressobj(wbits=31),
+    CODEC_CLASSES["bzip2"]: bz2.BZ2Decompressor,
+}
+
+
+def _encode_size(size: int) -> bytes:
+    if size < 128:
+        return bytes((size,))
+    width = (size.bit_length() + 7) // 8
+    return bytes((144 - width,)) + size.to_bytes(width)
+
+
+def _read_size(stream: BinaryIO) -> int:
+    """A variable-length size: one byte below 128, or the byte 144 - n and then n bytes."""
+    first = stream.read(1)
+    if first and first[0] < 128:
+        return first[0]
+    if first and 136 <= first[0] < 144:
+        width = 144 - first[0]
+        if len(digits := stream.read(width)) == width:
+            return int.from_bytes(digits)
+    raise DamagedFile("a size is negative or cut short")
+
+
+def _strip_lengths(cells: list[bytes]) -> list[bytes]:
+    bodies = [cell[4:] for cell in cells]
+    if b"".join([cell[:4] for cell in cells]) != struct.pack(f">{len(cells)}i", *map(len, bodies)):
+        raise DamagedFile("a key or value is longer or shorter than it says")
+    return bodies
+
+
+def _text_as_typed(cell: bytes) -> bytes:
+    stream = io.BytesIO(cell)
+    size, text = _read_size(stream), stream.read()
+    if size != len(text):
+        raise DamagedFile("a text is longer or shorter than it says")
+    return bytes((typed_bytes.STRING,)) + _LENGTH.pack(size) + text
+
+
+def _tagged(tag: int) -> Callable[[list[bytes]], list[bytes]]:
+    prefix = bytes((tag,))
+    return lambda cells: [prefix + cell for cell in cells]
+
+
+_AS_TYPED_BYTES = {
+    TYPED_BYTES: _strip_lengths,
+    TEXT: lambda cells: list(map(_text_as_typed, cells)),
+    BYTES_WRITABLE: _tagged(typed_bytes.BYTES),
+    BOOLEAN_WRITABLE: _tagged(typed_bytes.BOOLEAN),
+    INT_WRITABLE: _tagged(typed_bytes.INT),
+    LONG_WRITABLE: _tagged(typed_bytes.LONG),
+    FLOAT_WRITABLE: _tagged(typed_bytes.FLOAT),
+    DOUBLE_WRITABLE: _tagged(typed_bytes.DOUBLE),
+}
+READABLE_CLASSES = tuple(_AS_TYPED_BYTES)
+
+
+class Reader:
+    """Reads the header of a seekable stream at once, and then any byte range of its records."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream = stream
+        self.size = stream.seek(0, os.SEEK_END)
+        stream.seek(0)
+        self.header = self._read_header()
+        self._first_record = stream.tell()
+
+    def read(self, start: int, stop: int) -> Iterator[Cells]:
+        """Batches of keys and values as typed bytes, whichever readable class they are stored as.
+
+        A range owns the records after each sync point that begins in it, and the first range also
+        those after the header. Ranges that tile a file thus give each record exactly once.
+        """
+        position = self._find_sync_point(start, stop) if start else self._first_record
+        if position is None:
+            return
+        self._stream.seek(position)
+        read = self._read_blocks if self.header.compression == "block" else self._read_records
+        for keys, values in read(stop):
+            yield (
+                _AS_TYPED_BYTES[self.header.key_class](keys),
+                _AS_TYPED_BYTES[self.header.value_class](values),
+            )
+
+    def _take(self, count: int) -> bytes:
+        if count > self.size or len(data := self._stream.read(count)) < count:
+            raise DamagedFile("the file is cut short")
+        return data
+
+    def _take_sized(self) -> bytes:
+        return self._take(_read_size(self._stream))
+
+    def _take_name(self) -> str:
+        return self._take_sized().decode(errors="replace")
+
+    def _read_header(self) -> Header:
+        if self._stream.read(4) != _MAGIC:
+            raise DamagedFile("not a version 6 SequenceFile")
+        key_class, value_class = self._take_name(), self._take_name()
+        compressed, in_blocks = self._take(2)
+        codec_class = self._take_name() if compressed else None
+        (metadata_pairs,) = _LENGTH.unpack(self._take(4))
+        if metadata_pairs < 0:
+            raise DamagedFile("the metadata count is negative")
+        for _ in range(2 * metadata_pairs):
+            self._take_sized()
+        compression = ("block" if in_blocks else "record") if compressed else "none"
+        sync_point = _SYNC_ESCAPE + self._take(16)
+        return Header(key_class, value_class, compression, codec_class, sync_point)
+
+    def _find_sync_point(self, start: int, stop: int) -> int | None:
+        sync_point = self.header.sync_point
+        for offset in range(max(start, self._first_record), stop, _SYNC_EVERY_BYTES):
+            self._stream.seek(offset)
+            window = self._stream.read(min(_SYNC_EVERY_BYTES, stop - offset) + len(sync_point) - 1)
+            if (place := window.find(sync_point)) >= 0:
+                return offset + place
+        return None
+
+    def _pass_sync_point(self, already_read: bytes = b"") -> None:
+        sync_point = self.header.sync_point
+        if already_read + self._take(len(sync_point) - len(already_read)) != sync_point:
+            raise DamagedFile("a sync point does not match the header")
+
+    def _decompress(self, data: bytes) -> bytes:
+        plain = b""
+        while True:
+            decompressor = _DECOMPRESSORS[self.header.codec_class]()
+            try:
+                plain += decompressor.decompress(data)
+            except (zlib.error, OSError) as error:
+                raise DamagedFile(f"a compressed stream is broken: {error}") from None
+            if not decompressor.eof:
+                raise DamagedFile("a compressed stream is cut short")
+            if not (data := decompressor.unused_data):
+                return plain
+
+    def _read_records(self, stop: int) -> Iterator[Cells]:
+        read, unpack, size = self._stream.read, _RECORD_LENGTHS.unpack, self.size
+        compressed = self.header.compression == "record"
+        position = self._stream.tell()
+        keys, values, held = [], [], 0
+        while lengths := read(8):
+            if len(lengths) < 8:
+                raise DamagedFile("the file is cut short")
+            length, key_length = unpack(lengths)
+            if length == -1:
+                self._pass_sync_point(lengths)
+                if position >= stop:
+                    break
+                position = self._stream.tell()
+                continue
+            position += 8 + length
+            if not 0 <= key_length <= length or position > size:
+                raise DamagedFile("a record is cut short or has impossible lengths")
+            keys.append(read(key_length))
+            value = read(length - key_length)
+            if compressed:
+                value = self._decompress(value)
+            values.append(value)
+            held += 8 + key_length + len(value)
+            if held >= _BATCH_BYTES:
+                yield keys, values
+                keys, values, held = [], [], 0
+        if keys:
+            yield keys, values
+
+    def _read_blocks(self, stop: int) -> Iterator[Cells]:
+        while (position := self._stream.tell()) < self.size:
+            self._pass_sync_point()
+            if position >= stop:
+                return
+            count = _read_size(self._stream)
+            yield self._read_block_cells(count), self._read_block_cells(count)
+
+    def _read_block_cells(self, count: int) -> list[bytes]:
+        sizes = self._decompress(self._take_sized())
+        data = self._decompress(self._take_sized())
+        if not sizes.isascii():
+            stream, sizes = io.BufferedReader(io.BytesIO(sizes)), []
+            while stream.peek(1):
+                sizes.append(_read_size(stream))
+        if len(sizes) != count or sum(sizes) != len(data):
+            raise DamagedFile("the sizes in a block do not match its contents")
+        return list(map(io.BytesIO(data).read, sizes))
+
+
+class Writer:
+    """Writes a typed-bytes SequenceFile, with sync points so that it can be read in pieces."""
+
+    def __init__(self, stream: BinaryIO, compression: str, codec: str):
+        self._stream = stream
+        self._compression = compression
+        self._compress = _COMPRESSORS[codec]
+        self._sync_point = _SYNC_ESCAPE + os.urandom(16)
+        self.records = 0
+
+        compressed = compression != "none"
+        header = [
+            _MAGIC,
+            _sized(TYPED_BYTES.encode()) * 2,
+            bytes((compressed, compression == "block")),
+            _sized(CODEC_CLASSES[codec].encode()) if compressed else b"",
+            _LENGTH.pack(0),
+            self._sync_point[4:],
+        ]
+        stream.write(b"".join(header))
+
+    def write(self, keys: list[bytes], values: list[bytes]) -> None:
+        """Append records whose keys and values are typed bytes."""
+        pack = _LENGTH.pack
+        keys = [pack(len(key)) + key for key in keys]
+        values = [pack(len(value)) + value for value in values]
+        in_blocks = self._compression == "block"
+        frame = self._frame_block if in_blocks else self._frame_records
+        for run in _runs(keys, values, _BLOCK_BYTES if in_blocks else _SYNC_EVERY_BYTES):
+            self._stream.write(self._sync_point + frame(keys[run], values[run]))
+        self.records += len(keys)
+
+    def _frame_records(self, keys: list[bytes], values: list[bytes]) -> bytes:
+        stored = map(self._compress, values) if self._compression == "record" else values
+        pack = _RECORD_LENGTHS.pack
+        return b"".join([pack(len(k) + len(v), len(k)) + k + v for k, v in zip(keys, stored)])
+
+    def _frame_block(self, keys: list[bytes], values: list[bytes]) -> bytes:
+        block = [_encode_size(len(keys))]
+        for cells in (keys, values):
+            sizes = list(map(len, cells))
+            packed = bytes(sizes) if max(sizes) < 128 else b"".join(map(_encode_size, sizes))
+            block += [_sized(self._compress(packed)), _sized(self._compress(b"".join(cells)))]
+        return b"".join(block)
+
+
+def _sized(data: bytes) -> bytes:
+    return _encode_size(len(data)) + data
+
+
+def _runs(keys: list[bytes], values: list[bytes], run_bytes: int) -> Iterator[slice]:
+    """Cut records into consecutive runs of about ``run_bytes``."""
+    first, held = 0, 0
+    for end, (key, value) in enumerate(zip(keys, values), 1):
+        held += len(key) + len(value)
+        if held >= run_bytes:
+            yield slice(first, end)
+            first, held = end, 0
+    if held:
+        yield slice(first, None)

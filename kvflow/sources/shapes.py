@@ -1,0 +1,79 @@
+"""One Spark type for many dynamically typed values, found by merging their shapes."""
+
+from __future__ import annotations
+
+from functools import lru_cache, reduce
+from typing import Any, NamedTuple
+
+from pyspark.sql import types as T
+
+from kvflow.sources.typed_bytes import TYPE_NAMES, StoredMap
+
+_SCALAR_TYPES = {
+    "bytes": T.BinaryType(),
+    "boolean": T.BooleanType(),
+    "integer": T.LongType(),
+    "real": T.DoubleType(),
+    "string": T.StringType(),
+    "unseen": T.StringType(),
+}
+
+
+class Shape(NamedTuple):
+    """What values have in common.
+
+    ``parts`` holds the shape of a list's items, or of a map's keys and values. ``positions`` has
+    one shape per position for as long as all lists have the same length.
+    """
+
+    kind: str
+    parts: tuple[Shape, ...] = ()
+    positions: tuple[Shape, ...] = ()
+
+
+UNSEEN = Shape("unseen")
+_EMPTY = Shape("empty")
+_MIXED = Shape("mixed")
+
+
+def shape_of(value: Any) -> Shape:
+    if not isinstance(value, list):
+        return Shape(TYPE_NAMES[type(value)])
+    if not value:
+        return _EMPTY
+    inner = tuple(map(shape_of, value))
+    if isinstance(value, StoredMap):
+        return Shape("map", (reduce(merge, inner[::2]), reduce(merge, inner[1::2])))
+    return Shape("list", (reduce(merge, inner),), inner)
+
+
+@lru_cache(maxsize=256)
+def merge(first: Shape, second: Shape) -> Shape:
+    """The narrowest shape that covers both. The order of merging does not matter."""
+    if first == second or second == UNSEEN:
+        return first
+    if first == UNSEEN:
+        return second
+    kinds = {first.kind, second.kind}
+    if kinds == {"integer", "real"}:
+        return Shape("real")
+    if kinds in ({"empty", "list"}, {"empty", "map"}):
+        return (second if first == _EMPTY else first)._replace(positions=())
+    if len(kinds) > 1:
+        return _MIXED
+    same_length = len(first.positions) == len(second.positions)
+    positions = tuple(map(merge, first.positions, second.positions)) if same_length else ()
+    return Shape(first.kind, tuple(map(merge, first.parts, second.parts)), positions)
+
+
+def spark_type(shape: Shape) -> T.DataType | None:
+    """The type for a shape, or None if it has none. Mixed lists of one length become structs."""
+    if shape == _EMPTY:
+        return T.ArrayType(T.StringType())
+    parts = [spark_type(part) for part in shape.parts]
+    if parts and None not in parts:
+        return T.MapType(*parts) if shape.kind == "map" else T.ArrayType(*parts)
+    fields = [spark_type(position) for position in shape.positions]
+    if fields and None not in fields:
+        return T.StructType([T.StructField(f"_{n}", field) for n, field in enumerate(fields, 1)])
+    return _SCALAR_TYPES.get(shape.kind)

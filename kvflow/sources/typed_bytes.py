@@ -1,0 +1,238 @@
+"""Typed bytes: a tag byte, then a big-endian body. Converts between them and Arrow columns."""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# The tags of the format.
+BYTES, BYTE, BOOLEAN, INT, LONG, FLOAT, DOUBLE, STRING, VECTOR, LIST, MAP = range(11)
+END_OF_LIST = 255
+
+_FIXED_WIDTH = {
+    BYTE: struct.Struct(">b"),
+    BOOLEAN: struct.Struct(">?"),
+    INT: struct.Struct(">i"),
+    LONG: struct.Struct(">q"),
+    FLOAT: struct.Struct(">f"),
+    DOUBLE: struct.Struct(">d"),
+}
+_read_count = struct.Struct(">I").unpack_from
+_tagged_int = struct.Struct(">Bi").pack
+_tagged_long = struct.Struct(">Bq").pack
+_tagged_double = struct.Struct(">Bd").pack
+
+
+class MalformedValue(ValueError):
+    """Bytes that are not exactly one typed value."""
+
+
+class TypeMismatch(TypeError):
+    """A well-formed value that does not have the declared type."""
+
+
+class StoredMap(list):
+    """A map as it is stored: keys and values in turn, repeated keys included."""
+
+
+TYPE_NAMES = {
+    bytes: "bytes",
+    bool: "boolean",
+    int: "integer",
+    float: "real",
+    str: "string",
+    list: "list",
+    StoredMap: "map",
+}
+
+
+def decode(data: bytes) -> Any:
+    """The one value in ``data``, as one of :data:`TYPE_NAMES`, however deeply it nests."""
+    items, wanted, enclosing, at = [], 1, [], 0
+    try:
+        while True:
+            tag = data[at]
+            at += 1
+            if layout := _FIXED_WIDTH.get(tag):
+                items += layout.unpack_from(data, at)
+                at += layout.size
+            elif tag == STRING or tag == BYTES:
+                start, at = at + 4, at + 4 + _read_count(data, at)[0]
+                items.append(data[start:at].decode() if tag == STRING else data[start:at])
+            elif VECTOR <= tag <= MAP:
+                enclosing.append((items, wanted))
+                items.append(StoredMap() if tag == MAP else [])
+                items, wanted = items[-1], None
+                if tag != LIST:
+                    wanted, at = _read_count(data, at)[0] * (2 if tag == MAP else 1), at + 4
+            elif tag == END_OF_LIST and wanted is None:
+                wanted = len(items)
+            else:
+                raise MalformedValue(f"unknown type tag {tag}")
+            while len(items) == wanted:
+                if enclosing:
+                    items, wanted = enclosing.pop()
+                elif at == len(data):
+                    return items[0]
+                else:
+                    raise MalformedValue("a value is longer or shorter than it says")
+    except (IndexError, struct.error):
+        raise MalformedValue("a value is cut short") from None
+    except UnicodeDecodeError:
+        raise MalformedValue("a string is not UTF-8") from None
+
+
+def encode_integer(value: int) -> bytes:
+    return _tagged_int(INT, value) if -(2**31) <= value < 2**31 else _tagged_long(LONG, value)
+
+
+def encode_string(value: str) -> bytes:
+    data = value.encode()
+    return _tagged_int(STRING, len(data)) + data
+
+
+def encode_list(items: Sequence[bytes]) -> bytes:
+    return _tagged_int(VECTOR, len(items)) + b"".join(items)
+
+
+def encode_map(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
+    """A map of encoded entries. The last of equal keys wins, and equal maps get equal bytes."""
+    ordered = sorted(dict(entries).items())
+    return _tagged_int(MAP, len(ordered)) + b"".join(key + value for key, value in ordered)
+
+
+SCALAR_ENCODERS: dict[type, Callable[[Any], bytes]] = {
+    bytes: lambda value: _tagged_int(BYTES, len(value)) + value,
+    bool: lambda value: bytes((BOOLEAN, value)),
+    int: encode_integer,
+    float: lambda value: _tagged_double(DOUBLE, value),
+    str: encode_string,
+}
+
+
+def _scalar_class(data_type: pa.DataType) -> type:
+    if pa.types.is_integer(data_type):
+        return int
+    if pa.types.is_floating(data_type):
+        return float
+    if pa.types.is_boolean(data_type):
+        return bool
+    if data_type in (pa.string(), pa.large_string(), pa.null()):
+        return str
+    if data_type in (pa.binary(), pa.large_binary()):
+        return bytes
+    raise TypeError(f"Records cannot hold {data_type}")
+
+
+def encode_column(column: pa.Array, null: bytes | None = None) -> list[bytes]:
+    """The typed bytes of every value. Structs become lists; nulls become ``null``, or raise."""
+    if column.null_count:
+        if null is None:
+            raise ValueError("Records cannot hold null: filter such rows, or name a text for null")
+        present = iter(encode_column(column.drop_null(), null))
+        return [next(present) if valid else null for valid in column.is_valid().tolist()]
+    if pa.types.is_struct(column.type):
+        fields = [encode_column(field, null) for field in column.flatten()]
+        return list(map(encode_list, zip(*fields) if fields else [()] * len(column)))
+    if pa.types.is_map(column.type):
+        entries = list(zip(encode_column(column.keys, null), encode_column(column.items, null)))
+        return [encode_map(entries[a:b]) for a, b in pairwise(column.offsets.to_numpy().tolist())]
+    if pa.types.is_list(column.type):
+        items = encode_column(column.values, null)
+        return [encode_list(items[a:b]) for a, b in pairwise(column.offsets.to_numpy().tolist())]
+    encode = SCALAR_ENCODERS[_scalar_class(column.type)]
+    return list(map(encode, column.to_numpy(zero_copy_only=False).tolist()))
+
+
+def decode_column(cells: list[bytes], data_type: pa.DataType) -> pa.Array:
+    """Typed bytes as a column of ``data_type``, checking every value against it."""
+    column = _decode_uniform(cells)
+    if column is not None and column.type == data_type:
+        return column
+    return _to_column([decode(cell) for cell in cells], data_type)
+
+
+def check_column(cells: list[bytes]) -> None:
+    """Raise :class:`MalformedValue` unless every cell is one value, of whatever type."""
+    if _decode_uniform(cells) is None:
+        for cell in cells:
+            decode(cell)
+
+
+def _decode_uniform(cells: list[bytes]) -> pa.Array | None:
+    """Decode the usual columns, all strings or all integers, in bulk. None for any other."""
+    stored = pa.array(cells, pa.large_binary())
+    offsets = np.frombuffer(stored.buffers()[1], np.int64, len(cells) + 1)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    if not cells or sizes.min() < 2:
+        return None
+    data = np.frombuffer(stored.buffers()[2], np.uint8)
+    tags = data[starts]
+
+    def numbers_after(places: np.ndarray, width: int) -> np.ndarray:
+        return data[places[:, None] + np.arange(1, width + 1)].view(f">i{width}").ravel()
+
+    if ((tags == STRING) & (sizes >= 5)).all() and (numbers_after(starts, 4) == sizes - 5).all():
+        try:
+            return pc.binary_replace_slice(stored, 0, 5, b"").cast(pa.string())
+        except pa.ArrowInvalid:
+            return None
+    integers = np.empty(len(cells), np.int64)
+    decoded = 0
+    for tag in (BYTE, INT, LONG):
+        width = _FIXED_WIDTH[tag].size
+        chosen = np.flatnonzero((tags == tag) & (sizes == width + 1))
+        integers[chosen] = numbers_after(starts[chosen], width)
+        decoded += len(chosen)
+    return pa.array(integers) if decoded == len(cells) else None
+
+
+def _require(values: list, fits: Callable[[Any], bool], data_type: pa.DataType) -> None:
+    for value in values:
+        if not fits(value):
+            raise TypeMismatch(f"found {TYPE_NAMES[type(value)]} where {data_type} is declared")
+
+
+def _offsets(groups: list) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, groups)]), pa.int32())
+
+
+def _to_column(values: list, data_type: pa.DataType) -> pa.Array:
+    """Decoded values as an Arrow column. An empty map and an empty list stand for each other."""
+    if pa.types.is_struct(data_type):
+        _require(values, lambda v: type(v) is list and len(v) == len(data_type), data_type)
+        fields = [_to_column([v[i] for v in values], f.type) for i, f in enumerate(data_type)]
+        return pa.StructArray.from_arrays(fields, fields=list(data_type))
+    if pa.types.is_map(data_type):
+        _require(values, lambda v: type(v) is StoredMap or v == [], data_type)
+        return _to_map_column(values, data_type)
+    if pa.types.is_list(data_type):
+        _require(values, lambda v: type(v) is list or v == [], data_type)
+        items = _to_column([item for value in values for item in value], data_type.value_type)
+        return pa.ListArray.from_arrays(_offsets(values), items, data_type)
+    wanted = _scalar_class(data_type)
+    if wanted is float:
+        values = [float(value) if type(value) is int else value for value in values]
+    _require(values, lambda v: type(v) is wanted, data_type)
+    try:
+        return pa.array(values, data_type)
+    except (pa.ArrowInvalid, OverflowError):
+        raise TypeMismatch(f"found an integer too wide for {data_type}") from None
+
+
+def _to_map_column(maps: list[list], data_type: pa.MapType) -> pa.Array:
+    keys = _to_column([key for stored in maps for key in stored[::2]], data_type.key_type)
+    items = _to_column([item for stored in maps for item in stored[1::2]], data_type.item_type)
+    identities = encode_column(keys)
+    bounds = pairwise(np.cumsum([0, *(len(stored) // 2 for stored in maps)]).tolist())
+    last_places = [dict(zip(identities[a:b], range(a, b))).values() for a, b in bounds]
+    kept = pa.array([place for places in last_places for place in places], pa.int64())
+    return pa.MapArray.from_arrays(
+        _offsets(last_places), keys.take(kept), items.take(kept), data_type
+    )
