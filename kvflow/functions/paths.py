@@ -89,6 +89,11 @@ def has_hidden_part(path: Column) -> Column:
     return path.rlike("/[_.]")
 
 
+def is_storable(path: Column) -> Column:
+    """Whether file systems accept the path: no name has a NUL or more than 255 bytes."""
+    return ~path.contains("\0") & F.forall(F.split(path, "/"), lambda n: F.octet_length(n) <= 255)
+
+
 def literal_glob(path: Column) -> Column:
     """The glob that matches just ``path``."""
     return F.regexp_replace(path, r"[*?\[\]{}\\]", r"\\$0")

@@ -120,7 +120,8 @@ def judge_copies(requests: DataFrame, root: str | None = None) -> DataFrame:
 
     Gives ``id``, ``source``, ``destination`` (the target, or the source's name inside a target
     directory) and ``outcome``: "invalid" for a null path, "missing_source", "target_exists",
-    "bad_target" for a destination below a file or below the source, or else "copied".
+    "bad_target" for a destination below a file, below the source or with an impossible name, or
+    else "copied".
     """
     source, target, destination = F.col("source"), F.col("target"), F.col("destination")
     sources = stat_paths(requests.select("id", "source", "target"), source, root).select(
@@ -138,6 +139,7 @@ def judge_copies(requests: DataFrame, root: str | None = None) -> DataFrame:
         .when(~F.col("has_source"), "missing_source")
         .when(F.col("depth") == 0, "target_exists")
         .when((F.col("kind") == FILE) | paths.is_below(destination, source), "bad_target")
+        .when(~paths.is_storable(destination), "bad_target")
         .otherwise(COPIED)
     )
     return nearest_entries(destinations, destination, root).select(

@@ -74,12 +74,13 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, one_in: int = 1000) ->
             F.count("*").alias("records"),
         )
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {TRACKED_KEYS}) AS sketch", "sum(records) AS all_records"
+    # Grouped by a constant, because Spark 4.1 fails on a global combine that meets no sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"),
+        F.sum("records").alias("all_records"),
     )
     return (
-        merged.where(F.col("all_records") > 0)
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_KEYS}))", "all_records")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_KEYS}))", "all_records")
         .toDF("pair_key", "estimated_records", "all_records")
         .where(F.col("estimated_records") * one_in >= F.col("all_records"))
     )

@@ -59,7 +59,9 @@ def sequence_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_file_export_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export requests as records with list keys and nested values, and read them back."""
-    hits = load_table(spark, data_dir, "web_hits").dropna(subset=["cookie", "http_status", "load_ms"])
+    hits = load_table(spark, data_dir, "web_hits").where(
+        "cookie IS NOT NULL AND http_status IS NOT NULL AND load_ms IS NOT NULL"
+    )
     params = F.filter(
         F.coalesce("params", F.array()),
         lambda param: param["param_name"].isNotNull() & param["param_value"].isNotNull(),

@@ -22,7 +22,7 @@ def read_access_logs(
 ) -> tuple[DataFrame, Counters]:
     """The hits in all ``.log`` and ``.log.gz`` files below ``paths``, and counters of the lines.
 
-    Empty lines and comments are "skipped". A "bad" line goes, with its ``file_path``, to the new
+    These endings must be in lower case. Empty lines and comments are "skipped". A "bad" line goes, with its ``file_path``, to the new
     Parquet table ``quarantine``. The logs are decompressed and parsed only once.
     """
     quarantine = filesystem.qualify(spark, quarantine)
@@ -31,7 +31,8 @@ def read_access_logs(
         spark, qualify_all(spark, paths), (".log", ".log.gz"), recursive=True, include_hidden=True
     )
     line, verdict = F.col("value"), F.col("verdict")
-    judged = read_lines(scan).select(
+    is_log = F.col(SOURCE_PATH).endswith(".log") | F.col(SOURCE_PATH).endswith(".log.gz")
+    judged = read_lines(scan).where(is_log).select(
         F.col(SOURCE_PATH).alias("file_path"),
         line.alias("line"),
         F.when((line == "") | line.startswith("#"), "skipped")

@@ -224,6 +224,7 @@ def new_folder(target: str) -> Iterator[str]:
         draft = target if in_place else f"{scratch}/draft"
         make_folder(draft)
         yield draft
-        write_bytes(f"{draft}/{SUCCESS_MARKER}", b"")
+        if not is_complete(draft):
+            write_bytes(f"{draft}/{SUCCESS_MARKER}", b"")
         if not in_place:
             move(draft, target)

@@ -6,6 +6,7 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ class Format:
     write_options: dict = field(default_factory=dict)
 
 
+# By default Spark would write times only to the millisecond.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def _delimited(extension: str, separator: str) -> Format:
     dialect = {"sep": separator, "escape": '"'}
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -40,19 +48,19 @@ def _delimited(extension: str, separator: str) -> Format:
         (extension,),
         "csv",
         read_options=dialect | {"multiLine": True, "inferSchema": True},
-        write_options=dialect | untrimmed | {"extension": extension},
+        write_options=dialect | untrimmed | _EXACT_TIMES | {"extension": extension},
     )
 
 
 FORMATS = {
     "csv": _delimited("csv", ","),
     "tsv": _delimited("tsv", "\t"),
-    "json": Format(("json", "jsonl"), "json"),
+    "json": Format(("json", "jsonl"), "json", write_options=_EXACT_TIMES),
     "xml": Format(
         ("xml",),
         "xml",
         read_options={"rowTag": "row", "ignoreSurroundingSpaces": False},
-        write_options={"rowTag": "row", "rootTag": "rows"},
+        write_options={"rowTag": "row", "rootTag": "rows"} | _EXACT_TIMES,
     ),
     "text": Format(("txt", "log"), "text"),
     "parquet": Format(("parquet",), "parquet"),
@@ -149,6 +157,9 @@ def _known_suffixes_present(scan: FileScan) -> list[str]:
     known = F.when(extension.isin(*_FORMAT_OF_EXTENSION), extension)
     files = input_files(scan.spark, scan.inputs, **scan.reach())
     examples = dict(files.groupBy(known).agg(F.min("path")).collect())
+    if not examples and not scan.recursive:
+        # The files of a partitioned table lie in its subfolders.
+        return _known_suffixes_present(replace(scan, recursive=True))
     if None in examples or not examples:
         _known_format(None, examples.get(None, scan.inputs[0]))
     return [f".{extension}{packed}" for extension in examples for packed in _COMPRESSION_SUFFIXES]
@@ -199,24 +210,33 @@ def write_table(rows: DataFrame, path: str, format: str | None = None, **options
     spec = FORMATS[name]
     if spec.source is None:
         raise ValueError("Binary content is one file per row: use write_files")
-    filesystem.require_absent(target)
     codec = {".gz": "gzip", ".bz2": "bzip2"}.get(posixpath.splitext(target.lower())[1])
     chosen = spec.write_options | ({"compression": codec} if codec else {}) | options
     message = F.lit(f"A row cannot be exported as {name} without changing it")
     checked = _failing_where(rows, _would_be_altered(rows.schema, spec.source), message)
-    checked.write.format(spec.source).save(target, **chosen)
+    with filesystem.new_folder(target) as draft:
+        checked.write.save(draft, spec.source, "append", **chosen)
     return target
 
 
 def _would_be_altered(schema: T.StructType, source: str) -> Column:
-    """The rows that Spark would write without complaint, but that would not read back."""
+    """The rows that Spark would write without complaint, but that would not read back.
+
+    In CSV those are a lone null, which is a blank line, a byte order mark at the very start of a
+    file, and a CR at the very end of a record.
+    """
     first, last = F.col(quoted(schema.names[0])), F.col(quoted(schema.names[-1]))
     if source == "text":
         return first.isNull() | first.rlike("[\r\n]")
     if source in ("csv", "xml") and any(isinstance(f.dataType, T.BinaryType) for f in schema):
         return F.lit(True)
+    losses = [F.lit(False)]
     if source == "csv":
-        is_blank_line = first.isNull() & F.lit(len(schema) == 1)
-        is_text = isinstance(schema[-1].dataType, T.StringType)
-        return is_blank_line | last.endswith("\r") if is_text else is_blank_line
-    return F.lit(False)
+        if len(schema) == 1:
+            losses.append(first.isNull())
+        if isinstance(schema[0].dataType, T.StringType):
+            opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+            losses.append(opens_file & first.startswith("\N{BYTE ORDER MARK}"))
+        if isinstance(schema[-1].dataType, T.StringType):
+            losses.append(last.endswith("\r"))
+    return reduce(or_, losses)

@@ -22,7 +22,7 @@ BAD_RECORD = "_bad_record"
 
 # U+FFFF is a noncharacter, set aside by Unicode for internal markers like this one. With it as
 # the spelling of null, an empty field is null while a quoted empty field is the empty string.
-_UNUSED_TEXT = "￿null￿"
+_UNUSED_TEXT = "\uffffnull\uffff"
 
 _TIME_FORMAT_OPTIONS = {
     T.DateType(): "dateFormat",
