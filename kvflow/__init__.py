@@ -15,7 +15,8 @@ from kvflow.operators.pairs import (
 from kvflow.operators.steps import map_pairs, reduce_pairs
 from kvflow.session import build_session
 from kvflow.sources.listing import list_files, list_tree, stat_paths
-from kvflow.sources.sequence_scan import audit_files, read_pairs, read_sound_pairs
+from kvflow.sources.sequence_audit import audit_files, read_sound_pairs
+from kvflow.sources.sequence_scan import read_pairs
 from kvflow.sources.sequence_sink import export_pairs, write_pairs
 from kvflow.sources.tables import read_table, write_table
 from kvflow.sources.whole_files import read_files, read_texts, write_files

@@ -7,16 +7,24 @@ distribution ships the typed-bytes class. Tasks therefore read and write the fra
 from __future__ import annotations
 
 import bz2
-import io
 import os
+import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
-from kvflow.sources import typed_bytes
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-Cells = tuple[list[bytes], list[bytes]]
+from kvflow.formats import cells
+from kvflow.formats.typed_bytes import Tag
+
+# A column of keys and a column of values.
+Records = tuple[pa.Array, pa.Array]
 
 # Class names as they stand in file headers.
 TYPED_BYTES = "org.apache.hadoop.typedbytes.TypedBytesWritable"
@@ -40,7 +48,10 @@ _SYNC_EVERY_BYTES = 100 << 10
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 1 << 20
 _LENGTH = struct.Struct(">i")
-_RECORD_LENGTHS = struct.Struct(">ii")
+_WIDE_SIZE = re.compile(rb"\x8f.|\x8e..|\x8d...|\x8c....|[\x80-\xff]", re.DOTALL)
+
+# Twice as fast as zlib's default level, for files about a tenth larger.
+_DEFLATE_LEVEL = 3
 
 
 class DamagedFile(ValueError):
@@ -57,7 +68,7 @@ class Header(NamedTuple):
 
 def _deflate(data: bytes) -> bytes:
     if len(data) > 256:
-        return zlib.compress(data)
+        return zlib.compress(data, _DEFLATE_LEVEL)
     # Setting up the full window would take ten times as long as compressing a short value.
     compressor = zlib.compressobj(wbits=9, memLevel=1)
     return compressor.compress(data) + compressor.flush()
@@ -65,7 +76,7 @@ def _deflate(data: bytes) -> bytes:
 
 _COMPRESSORS = {
     "zlib": _deflate,
-    "gzip": lambda data: zlib.compress(data, wbits=31),
+    "gzip": lambda data: zlib.compress(data, _DEFLATE_LEVEL, wbits=31),
     "bzip2": bz2.compress,
 }
 _DECOMPRESSORS = {
@@ -75,54 +86,50 @@ _DECOMPRESSORS = {
 }
 
 
-def _encode_size(size: int) -> bytes:
-    if size < 128:
-        return bytes((size,))
-    width = (size.bit_length() + 7) // 8
-    return bytes((144 - width,)) + size.to_bytes(width)
+def _encode_sizes(sizes) -> pa.Array:
+    """Variable-length sizes: one byte below 128, or else the byte 144 - n and then n bytes."""
+    sizes = np.asarray(sizes, np.int64)
+    digits = np.searchsorted([1 << 7, 1 << 8, 1 << 16, 1 << 24], sizes, side="right")
+    marked = sizes | np.where(digits, (144 - digits) << 8 * digits, 0)
+    data, offsets = cells.to_offsets(cells.of_numbers(marked, ">q"))
+    return cells.cut(data, offsets[1:] - digits - 1, offsets[1:])
 
 
-def _read_size(stream: BinaryIO) -> int:
-    """A variable-length size: one byte below 128, or the byte 144 - n and then n bytes."""
-    first = stream.read(1)
-    if first and first[0] < 128:
-        return first[0]
-    if first and 136 <= first[0] < 144:
-        width = 144 - first[0]
-        if len(digits := stream.read(width)) == width:
-            return int.from_bytes(digits)
-    raise DamagedFile("a size is negative or cut short")
+def _decode_sizes(data: bytes) -> np.ndarray:
+    sizes = np.frombuffer(data, np.uint8).astype(np.int64)
+    for wide in _WIDE_SIZE.finditer(data):
+        if len(wide[0]) == 1:
+            raise DamagedFile("a size is negative or cut short")
+        sizes[wide.start()] = int.from_bytes(wide[0][1:])
+        sizes[wide.start() + 1 : wide.end()] = -1
+    return sizes[sizes >= 0]
 
 
-def _strip_lengths(cells: list[bytes]) -> list[bytes]:
-    bodies = [cell[4:] for cell in cells]
-    if b"".join([cell[:4] for cell in cells]) != struct.pack(f">{len(cells)}i", *map(len, bodies)):
+def _typed_content(stored: pa.Array) -> pa.Array:
+    data, offsets = cells.to_offsets(stored)
+    starts, sizes = offsets[:-1], offsets[1:] - offsets[:-1] - 4
+    if (sizes < 0).any() or (cells.numbers_at(data, starts, ">i") != sizes).any():
         raise DamagedFile("a key or value is longer or shorter than it says")
-    return bodies
+    return pc.binary_replace_slice(stored, 0, 4, b"")
 
 
-def _text_as_typed(cell: bytes) -> bytes:
-    stream = io.BytesIO(cell)
-    size, text = _read_size(stream), stream.read()
-    if size != len(text):
+def _text_as_typed(stored: pa.Array) -> pa.Array:
+    size = rb"(?s)^(?:" + _WIDE_SIZE.pattern + rb"|.)"
+    text = pc.replace_substring_regex(stored, size, b"", max_replacements=1)
+    if not cells.joined(_encode_sizes(pc.binary_length(text)), text).equals(stored):
         raise DamagedFile("a text is longer or shorter than it says")
-    return bytes((typed_bytes.STRING,)) + _LENGTH.pack(size) + text
-
-
-def _tagged(tag: int) -> Callable[[list[bytes]], list[bytes]]:
-    prefix = bytes((tag,))
-    return lambda cells: [prefix + cell for cell in cells]
+    return cells.joined(bytes([Tag.STRING]), cells.after_length(text))
 
 
 _AS_TYPED_BYTES = {
-    TYPED_BYTES: _strip_lengths,
-    TEXT: lambda cells: list(map(_text_as_typed, cells)),
-    BYTES_WRITABLE: _tagged(typed_bytes.BYTES),
-    BOOLEAN_WRITABLE: _tagged(typed_bytes.BOOLEAN),
-    INT_WRITABLE: _tagged(typed_bytes.INT),
-    LONG_WRITABLE: _tagged(typed_bytes.LONG),
-    FLOAT_WRITABLE: _tagged(typed_bytes.FLOAT),
-    DOUBLE_WRITABLE: _tagged(typed_bytes.DOUBLE),
+    TYPED_BYTES: _typed_content,
+    TEXT: _text_as_typed,
+    BYTES_WRITABLE: partial(cells.joined, bytes([Tag.BYTES])),
+    BOOLEAN_WRITABLE: partial(cells.joined, bytes([Tag.BOOLEAN])),
+    INT_WRITABLE: partial(cells.joined, bytes([Tag.INT])),
+    LONG_WRITABLE: partial(cells.joined, bytes([Tag.LONG])),
+    FLOAT_WRITABLE: partial(cells.joined, bytes([Tag.FLOAT])),
+    DOUBLE_WRITABLE: partial(cells.joined, bytes([Tag.DOUBLE])),
 }
 READABLE_CLASSES = tuple(_AS_TYPED_BYTES)
 
@@ -137,7 +144,7 @@ class Reader:
         self.header = self._read_header()
         self._first_record = stream.tell()
 
-    def read(self, start: int, stop: int) -> Iterator[Cells]:
+    def read(self, start: int, stop: int) -> Iterator[Records]:
         """Batches of keys and values as typed bytes, whichever readable class they are stored as.
 
         A range owns the records after each sync point that begins in it, and the first range also
@@ -159,8 +166,14 @@ class Reader:
             raise DamagedFile("the file is cut short")
         return data
 
+    def _take_size(self) -> int:
+        (first,) = self._take(1)
+        if first >= 128 and not 136 <= first < 144:
+            raise DamagedFile("a size is negative")
+        return first if first < 128 else int.from_bytes(self._take(144 - first))
+
     def _take_sized(self) -> bytes:
-        return self._take(_read_size(self._stream))
+        return self._take(self._take_size())
 
     def _take_name(self) -> str:
         return self._take_sized().decode(errors="replace")
@@ -189,9 +202,8 @@ class Reader:
                 return offset + place
         return None
 
-    def _pass_sync_point(self, already_read: bytes = b"") -> None:
-        sync_point = self.header.sync_point
-        if already_read + self._take(len(sync_point) - len(already_read)) != sync_point:
+    def _check_sync_point(self, found: bytes) -> None:
+        if found != self.header.sync_point:
             raise DamagedFile("a sync point does not match the header")
 
     def _decompress(self, data: bytes) -> bytes:
@@ -207,54 +219,52 @@ class Reader:
             if not (data := decompressor.unused_data):
                 return plain
 
-    def _read_records(self, stop: int) -> Iterator[Cells]:
-        read, unpack, size = self._stream.read, _RECORD_LENGTHS.unpack, self.size
-        compressed = self.header.compression == "record"
-        position = self._stream.tell()
-        keys, values, held = [], [], 0
-        while lengths := read(8):
-            if len(lengths) < 8:
-                raise DamagedFile("the file is cut short")
-            length, key_length = unpack(lengths)
-            if length == -1:
-                self._pass_sync_point(lengths)
-                if position >= stop:
+    def _read_records(self, stop: int) -> Iterator[Records]:
+        read_length, sync_bytes = _LENGTH.unpack_from, len(self.header.sync_point)
+        reached_stop = False
+        while not reached_stop and (position := self._stream.tell()) < self.size:
+            # The extra bytes complete any length or sync point that starts within the batch.
+            chunk = self._stream.read(_BATCH_BYTES + sync_bytes)
+            starts, at, limit = [], 0, min(_BATCH_BYTES, len(chunk) - 7)
+            while at < limit:
+                (length,) = read_length(chunk, at)
+                if length >= 0:
+                    starts.append(at)
+                    at += 8 + length
+                    continue
+                self._check_sync_point(chunk[at : at + sync_bytes])
+                if reached_stop := position + at >= stop:
                     break
-                position = self._stream.tell()
-                continue
-            position += 8 + length
-            if not 0 <= key_length <= length or position > size:
-                raise DamagedFile("a record is cut short or has impossible lengths")
-            keys.append(read(key_length))
-            value = read(length - key_length)
-            if compressed:
-                value = self._decompress(value)
-            values.append(value)
-            held += 8 + key_length + len(value)
-            if held >= _BATCH_BYTES:
-                yield keys, values
-                keys, values, held = [], [], 0
-        if keys:
-            yield keys, values
-
-    def _read_blocks(self, stop: int) -> Iterator[Cells]:
+                at += sync_bytes
+            chunk += self._take(max(at, 8, len(chunk)) - len(chunk))
+            self._stream.seek(position + at)
+            if starts:
+                yield self._cut_records(chunk, np.array(starts))
+
+    def _cut_records(self, chunk: bytes, starts: np.ndarray) -> Records:
+        ends = starts + 8 + cells.numbers_at(chunk, starts, ">I")
+        key_ends = starts + 8 + cells.numbers_at(chunk, starts + 4, ">I")
+        if (key_ends > ends).any():
+            raise DamagedFile("a key is longer than its record")
+        keys, values = cells.cut(chunk, starts + 8, key_ends), cells.cut(chunk, key_ends, ends)
+        if self.header.compression == "record":
+            values = cells.map_distinct(self._decompress, values)
+        return keys, values
+
+    def _read_blocks(self, stop: int) -> Iterator[Records]:
         while (position := self._stream.tell()) < self.size:
-            self._pass_sync_point()
+            self._check_sync_point(self._take(len(self.header.sync_point)))
             if position >= stop:
                 return
-            count = _read_size(self._stream)
-            yield self._read_block_cells(count), self._read_block_cells(count)
+            count = self._take_size()
+            yield self._read_block_column(count), self._read_block_column(count)
 
-    def _read_block_cells(self, count: int) -> list[bytes]:
-        sizes = self._decompress(self._take_sized())
+    def _read_block_column(self, count: int) -> pa.Array:
+        sizes = _decode_sizes(self._decompress(self._take_sized()))
         data = self._decompress(self._take_sized())
-        if not sizes.isascii():
-            stream, sizes = io.BufferedReader(io.BytesIO(sizes)), []
-            while stream.peek(1):
-                sizes.append(_read_size(stream))
-        if len(sizes) != count or sum(sizes) != len(data):
+        if len(sizes) != count or sizes.sum() != len(data):
             raise DamagedFile("the sizes in a block do not match its contents")
-        return list(map(io.BytesIO(data).read, sizes))
+        return cells.from_offsets(data, cells.running_offsets(sizes))
 
 
 class Writer:
@@ -265,7 +275,6 @@ class Writer:
         self._compression = compression
         self._compress = _COMPRESSORS[codec]
         self._sync_point = _SYNC_ESCAPE + os.urandom(16)
-        self.records = 0
 
         compressed = compression != "none"
         header = [
@@ -278,42 +287,30 @@ class Writer:
         ]
         stream.write(b"".join(header))
 
-    def write(self, keys: list[bytes], values: list[bytes]) -> None:
+    def write(self, keys: pa.Array, values: pa.Array) -> None:
         """Append records whose keys and values are typed bytes."""
-        pack = _LENGTH.pack
-        keys = [pack(len(key)) + key for key in keys]
-        values = [pack(len(value)) + value for value in values]
+        keys, values = cells.after_length(keys), cells.after_length(values)
         in_blocks = self._compression == "block"
         frame = self._frame_block if in_blocks else self._frame_records
-        for run in _runs(keys, values, _BLOCK_BYTES if in_blocks else _SYNC_EVERY_BYTES):
-            self._stream.write(self._sync_point + frame(keys[run], values[run]))
-        self.records += len(keys)
-
-    def _frame_records(self, keys: list[bytes], values: list[bytes]) -> bytes:
-        stored = map(self._compress, values) if self._compression == "record" else values
-        pack = _RECORD_LENGTHS.pack
-        return b"".join([pack(len(k) + len(v), len(k)) + k + v for k, v in zip(keys, stored)])
-
-    def _frame_block(self, keys: list[bytes], values: list[bytes]) -> bytes:
-        block = [_encode_size(len(keys))]
-        for cells in (keys, values):
-            sizes = list(map(len, cells))
-            packed = bytes(sizes) if max(sizes) < 128 else b"".join(map(_encode_size, sizes))
-            block += [_sized(self._compress(packed)), _sized(self._compress(b"".join(cells)))]
+        bytes_before = (cells.to_offsets(keys)[1] + cells.to_offsets(values)[1])[:-1]
+        runs = bytes_before // (_BLOCK_BYTES if in_blocks else _SYNC_EVERY_BYTES)
+        if self._compression == "record":
+            values = cells.map_distinct(self._compress, values)
+        for first, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(keys)]):
+            self._stream.write(self._sync_point + frame(keys[first:end], values[first:end]))
+
+    def _frame_records(self, keys: pa.Array, values: pa.Array) -> bytes:
+        bodies = cells.joined(keys, values)
+        lengths = (cells.of_numbers(pc.binary_length(part), ">i") for part in (bodies, keys))
+        return cells.concatenated(cells.joined(*lengths, bodies))
+
+    def _frame_block(self, keys: pa.Array, values: pa.Array) -> bytes:
+        block = [cells.concatenated(_encode_sizes([len(keys)]))]
+        for column in (keys, values):
+            for part in (_encode_sizes(pc.binary_length(column)), column):
+                block.append(_sized(self._compress(cells.concatenated(part))))
         return b"".join(block)
 
 
 def _sized(data: bytes) -> bytes:
-    return _encode_size(len(data)) + data
-
-
-def _runs(keys: list[bytes], values: list[bytes], run_bytes: int) -> Iterator[slice]:
-    """Cut records into consecutive runs of about ``run_bytes``."""
-    first, held = 0, 0
-    for end, (key, value) in enumerate(zip(keys, values), 1):
-        held += len(key) + len(value)
-        if held >= run_bytes:
-            yield slice(first, end)
-            first, held = end, 0
-    if held:
-        yield slice(first, None)
+    return cells.concatenated(_encode_sizes([len(data)])) + data

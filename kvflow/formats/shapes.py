@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import types as T
 
-from kvflow.sources.typed_bytes import TYPE_NAMES, StoredMap
+from kvflow.formats.typed_bytes import TYPE_NAMES, StoredMap
 
 _SCALAR_TYPES = {
     "bytes": T.BinaryType(),

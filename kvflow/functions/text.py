@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a longest run of anything but space, tab, CR and LF. Java and Python read this alike.
-WORD_PATTERN = r"[^ \t\r\n]+"
+# A word is a longest run of anything but these characters.
+WORD_SEPARATORS = " \t\r\n"
 
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order, with case, punctuation and Unicode form kept."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(text, f"[{WORD_SEPARATORS}]"), "")
 
 
 def without_final_cr(line: Column) -> Column:

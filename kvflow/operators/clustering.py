@@ -6,57 +6,66 @@ partitioned. Here the start is drawn by hashing ids, and an empty cluster is giv
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_CANDIDATES_PER_CLUSTER = 40
+Centres = list[list[float]]
+
+_CANDIDATES_PER_CLUSTER = 30
 _TRIAL_STARTS = 10
 
 
 def k_means(
-    samples: DataFrame, clusters: int, seed: int = 0, unsettled_share: float = 0.005
+    rows: DataFrame,
+    id_column: str,
+    features: Sequence[Column],
+    clusters: int,
+    seed: int = 0,
+    unsettled_share: float = 0.005,
 ) -> DataFrame:
-    """Cluster ``id`` and ``vector`` rows: ``id``, ``cluster`` and ``squared_distance``.
+    """Cluster rows by their finite ``features``: ``id``, ``cluster`` and ``squared_distance``.
 
     There are ``clusters`` non-empty clusters, or one per distinct vector if there are fewer. The
     distance is to the mean of the cluster as it is returned, and at most ``unsettled_share`` of the
-    samples are nearer to another cluster's mean.
+    rows are nearer to another cluster's mean.
     """
-    samples = samples.select("id", F.col("vector").cast("array<double>"))
-    drawn = samples.orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    candidates = [row.vector for row in drawn.take(clusters * _CANDIDATES_PER_CLUSTER)]
+    names = [f"x{place}" for place in range(len(features))]
+    samples = rows.select(id_column, *(x.cast("double") for x in features)).toDF("id", *names)
+    drawn = samples.orderBy(F.xxhash64(F.lit(seed), "id"), "id").select(names)
+    candidates = drawn.take(clusters * _CANDIDATES_PER_CLUSTER)
     if not candidates:
         return samples.selectExpr("id", "0 AS cluster", "0D AS squared_distance")
 
     centres = _starting_centres(np.array(candidates), clusters, np.random.default_rng(seed))
     previous = None
     while True:
-        groups = _summarize_clusters(samples, centres, previous or centres)
-        distance, outlier = max(group.farthest for group in groups)
+        assigned = _assign(samples, centres, "cluster")
+        groups = _summarize(_assign(assigned, previous or centres, "before"), names)
+        moved_share = sum(group.moved for group in groups) / sum(group.size for group in groups)
         if len(groups) < len(centres):
             previous, centres = None, [centres[group.cluster] for group in groups]
-        elif distance == 0:
+        elif not any(group.farthest for group in groups):
             previous = centres
             break
         elif len(centres) < clusters:
-            previous, centres = None, [*centres, outlier]
-        elif previous and _share_moved(groups) <= unsettled_share:
+            outlier = assigned.orderBy(F.desc("cluster_distance"), "id").select(names).first()
+            previous, centres = None, [*centres, list(outlier)]
+        elif previous and moved_share <= unsettled_share:
             break
         else:
             previous, centres = centres, [group.mean for group in groups]
 
     # The centres are the means of the clusters that the previous centres formed.
-    return samples.selectExpr("id", "vector", f"{_nearest(previous)} AS cluster").selectExpr(
-        "id", "cluster", f"{_distances(centres)}[cluster] AS squared_distance"
-    )
-
+    own_mean = [F.lit(list(values))[F.col("cluster")] for values in zip(*centres)]
+    to_mean = sum((F.col(name) - mean) ** 2 for name, mean in zip(names, own_mean))
+    clustered = _assign(samples, previous, "cluster")
+    return clustered.select("id", "cluster", to_mean.alias("squared_distance"))
 
-def _share_moved(groups: list) -> float:
-    return sum(group.moved for group in groups) / sum(group.size for group in groups)
 
-
-def _starting_centres(points: np.ndarray, count: int, random: np.random.Generator) -> list:
+def _starting_centres(points: np.ndarray, count: int, random: np.random.Generator) -> Centres:
     """The best of several k-means++ draws from a small sample."""
     trials = []
     for _ in range(_TRIAL_STARTS):
@@ -69,31 +78,26 @@ def _starting_centres(points: np.ndarray, count: int, random: np.random.Generato
     return min(trials)[1]
 
 
-def _distances(centres: list) -> str:
-    def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"pow(vector[{i}] - ({x!r}D), 2)" for i, x in enumerate(centre))
-
-    return f"array({', '.join(map(squared_distance, centres))})"
+def _distance_to(centre: list[float]) -> str:
+    return " + ".join(f"(x{i} - ({x!r}D)) * (x{i} - ({x!r}D))" for i, x in enumerate(centre))
 
 
-def _nearest(centres: list) -> str:
-    distances = _distances(centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
+def _assign(samples: DataFrame, centres: Centres, name: str) -> DataFrame:
+    """Add the number of the nearest centre as ``name``, and ``<name>_distance``, squared."""
+    distances = {f"_to{n}": F.expr(_distance_to(centre)) for n, centre in enumerate(centres)}
+    least = f"least(_to0, {', '.join(distances)})"
+    nearest = " ".join(f"WHEN {column} THEN {n}" for n, column in enumerate(distances))
+    return samples.withColumns(distances).selectExpr(
+        *samples.columns, f"CASE {least} {nearest} END AS {name}", f"{least} AS {name}_distance"
+    )
 
 
-def _summarize_clusters(samples: DataFrame, centres: list, previous: list) -> list:
-    """One row per non-empty cluster of ``centres``, in order."""
-    mean = ", ".join(f"avg(vector[{i}])" for i in range(len(centres[0])))
-    assigned = samples.selectExpr(
-        "vector",
-        f"{_nearest(centres)} AS cluster",
-        f"{_nearest(previous)} AS before",
-        f"array_min({_distances(centres)}) AS distance",
-    )
+def _summarize(assigned: DataFrame, names: list[str]) -> list[Row]:
+    """One row per non-empty cluster, in order."""
     groups = assigned.groupBy("cluster").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("cluster") != F.col("before")).alias("moved"),
-        F.expr(f"array({mean})").alias("mean"),
-        F.max(F.struct("distance", "vector")).alias("farthest"),
+        F.array(*map(F.avg, names)).alias("mean"),
+        F.max("cluster_distance").alias("farthest"),
     )
     return sorted(groups.collect())

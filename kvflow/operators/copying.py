@@ -18,7 +18,7 @@ from kvflow.functions import paths
 from kvflow.session import for_each_row, materialize, materialize_and_measure, small_table
 from kvflow.sources import filesystem
 from kvflow.sources.filesystem import CHUNK_BYTES, DIRECTORY, FILE
-from kvflow.sources.inputs import tasks_for
+from kvflow.sources.inputs import spread_files
 from kvflow.sources.listing import (
     ANY_DEPTH,
     expand_globs,
@@ -47,8 +47,7 @@ def copy_entries(manifest: DataFrame, near: str) -> None:
                     shutil.copyfileobj(old, new, CHUNK_BYTES)
                 filesystem.settle(attempt, target)
 
-        work = manifest.select("source", "target", "kind")
-        for_each_row(work.repartition(tasks_for(manifest)), copy)
+        for_each_row(spread_files(manifest).select("source", "target", "kind"), copy)
 
 
 def tree_manifest(entries: DataFrame, source: str, target: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kvflow.functions.types import as_struct_type
 from kvflow.session import map_batches
-from kvflow.sources import typed_bytes
-from kvflow.sources.typed_bytes import TYPE_NAMES, MalformedValue, StoredMap
+from kvflow.formats import typed_bytes
+from kvflow.formats.typed_bytes import TYPE_NAMES, MalformedValue, StoredMap
 
 _ROWS_PER_BATCH = 20_000
 

@@ -18,7 +18,7 @@ from kvflow.session import materialize_and_measure
 from kvflow.sources import filesystem, globs
 from kvflow.sources.filesystem import DIRECTORY
 from kvflow.sources.inputs import BYTES_PER_TASK, Paths, deal_out, input_ranges
-from kvflow.sources.sequence_format import READABLE_CLASSES
+from kvflow.formats.sequence_format import READABLE_CLASSES
 from kvflow.sources.sequence_scan import read_pairs, scan_pieces
 from kvflow.sources.sequence_sink import read_notes, write_pairs
 

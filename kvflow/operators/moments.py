@@ -6,13 +6,16 @@ reaches NumPy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from statistics import median_low
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ORIGIN_SAMPLES = 101
+
 
 class LinearFit(NamedTuple):
     """``coefficients`` holds the intercept, then one slope per feature."""
@@ -25,18 +28,26 @@ class LinearFit(NamedTuple):
 def moments(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """One row: the number of ``samples``, their ``means``, and the sample ``covariances``.
 
-    Spark merges centred partial results, which stays accurate where sums of squares would not.
+    Plain sums run several times faster than ``covar_samp``. They are taken around a typical value
+    of each feature, so that a large mean cancels nothing and a constant has exactly no variance.
     """
-    names = [f"x{place}" for place in range(len(features))]
+    places = range(len(features))
+    numbers = rows.select(*(features[i].cast("double").alias(f"x{i}") for i in places))
+    head = numbers.take(_ORIGIN_SAMPLES) or [[0.0] * len(features)]
+    origin = [f"({median_low(values)!r}D)" for values in zip(*head)]
+    shifted = numbers.selectExpr(*(f"x{i} - {origin[i]} AS x{i}" for i in places))
+
+    def covariance(i: int, j: int) -> str:
+        products = f"sum(x{min(i, j)} * x{max(i, j)})"
+        return f"try_divide({products} - sum(x{i}) * sum(x{j}) / count(*), count(*) - 1)"
+
+    means = _array(f"{origin[i]} + sum(x{i}) / count(*)" for i in places)
+    matrix = _array(_array(covariance(i, j) for j in places) for i in places)
+    return shifted.selectExpr("count(*) AS samples", f"{means} AS means", f"{matrix} AS covariances")
 
-    def array(items) -> str:
-        return f"array({', '.join(items)})"
 
-    means = array(f"avg({name})" for name in names)
-    # Naming each pair in one order lets Spark compute it once for both halves of the matrix.
-    matrix = array(array(f"covar_samp({min(a, b)}, {max(a, b)})" for b in names) for a in names)
-    numbers = rows.select(*(feature.cast("double") for feature in features)).toDF(*names)
-    return numbers.selectExpr("count(*) AS samples", f"{means} AS means", f"{matrix} AS covariances")
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def covariance_table(rows: DataFrame, features: Sequence[Column]) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kvflow.session import materialize
+from kvflow.session import materialize, shuffle_partitions
 
 
 def _slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,10 +23,12 @@ def _slices(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def _join_boundary_facts(sliced: DataFrame, facts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One slice per task, since hashing would pile up several, with the facts about its groups."""
     keys = [*groups, "_slice"]
     facts = facts.withColumnsRenamed({key: f"_fact{key}" for key in keys})
     same = [F.col(key).eqNullSafe(F.col(f"_fact{key}")) for key in keys]
-    return sliced.join(F.broadcast(facts), same, "left")
+    apart = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+    return apart.join(F.broadcast(facts), same, "left")
 
 
 def running_total(
@@ -71,14 +73,11 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
 
     ``order`` must tell all rows of a group apart.
     """
-    row = F.struct(*order, *(name for name in rows.columns if name not in (*groups, *order)))
+    row = F.struct(*groups, *order, *rows.drop(*groups, *order).columns)
     sliced = _slices(rows, groups, order)
-    carried = (
-        sliced.groupBy(*groups, "_slice")
-        .agg(F.max(row).alias("_last"))
-        .withColumn("_carried", F.lag("_last").over(Window.partitionBy(*groups).orderBy("_slice")))
-        .where(F.col("_carried").isNotNull())
-    )
+    last_rows = sliced.groupBy("_slice").agg(F.max(row).alias("_carried"))
+    next_slice = F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice")
+    carried = last_rows.select(*(f"_carried.{name}" for name in groups), next_slice, "_carried")
     within = Window.partitionBy(*groups, "_slice").orderBy(*order)
     return _join_boundary_facts(sliced, carried, groups).select(
         *rows.columns, F.coalesce(F.lag(row).over(within), "_carried").alias("previous")

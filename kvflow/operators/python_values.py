@@ -6,13 +6,16 @@ Structs are tuples, arrays are lists and maps are dicts.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Mapping
+from itertools import accumulate, chain, pairwise
 from numbers import Integral
+from operator import itemgetter
+from types import NoneType
 
 import numpy as np
 import pyarrow as pa
 
+_SEQUENCES = (list, tuple, np.ndarray)
 _READ_THROUGH_NUMPY = (pa.string(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.float64())
 
 
@@ -28,48 +31,55 @@ def to_python(column: pa.Array, hashable: bool = False) -> list:
     elif pa.types.is_list(data_type):
         items = (tuple if hashable else list)(to_python(column.values, hashable))
         values = [items[a:b] for a, b in pairwise(to_python(column.offsets))]
-    elif data_type in _READ_THROUGH_NUMPY and not column.null_count:
-        values = column.to_numpy(zero_copy_only=False).tolist()
+    elif data_type in _READ_THROUGH_NUMPY:
+        # With a null among them, integers would come out as floats.
+        filled = column.fill_null(0) if pa.types.is_integer(data_type) else column
+        values = filled.to_numpy(zero_copy_only=False).tolist()
     else:
         values = column.to_pylist()
     if pa.types.is_floating(data_type):
         # With one NaN object for all, keys that hold NaN are equal in Python as they are in Spark.
         values = [value if value == value else math.nan for value in values]
     if column.null_count:
-        values = [v if valid else None for v, valid in zip(values, to_python(column.is_valid()))]
+        for place in np.flatnonzero(column.is_null()).tolist():
+            values[place] = None
     return values
 
 
-def to_arrow(values: Sequence, data_type: pa.DataType) -> pa.Array:
-    """A column of what a function emitted; a value of another type raises."""
-    _refuse_silent_conversions(values, data_type)
-    return pa.array(values, data_type)
+def to_arrow(values: list, data_type: pa.DataType) -> pa.Array:
+    """A column of what a function emitted; a value of another type raises.
 
-
-def _refuse_silent_conversions(values: Sequence, data_type: pa.DataType) -> None:
-    """Arrow by itself would store 1.5 as the integer 1, and a string as a list of letters."""
-    if pa.types.is_integer(data_type):
-        _require(values, Integral, data_type)
+    Arrow by itself would store 1.5 as the integer 1, and a string as a list of letters.
+    """
     if not pa.types.is_nested(data_type):
-        return
-    present = [value for value in values if value is not None]
-    if pa.types.is_struct(data_type):
-        _require(present, tuple, data_type)
-        parts = zip(zip(*present), (field.type for field in data_type))
-    elif pa.types.is_map(data_type):
-        _require(present, Mapping, data_type)
-        parts = [
-            ([key for value in present for key in value], data_type.key_type),
-            ([item for value in present for item in value.values()], data_type.item_type),
-        ]
-    else:
-        _require(present, (list, tuple, np.ndarray), data_type)
-        parts = [([item for value in present for item in value], data_type.value_type)]
-    for inner_values, inner_type in parts:
-        _refuse_silent_conversions(inner_values, inner_type)
+        if pa.types.is_integer(data_type):
+            _check_classes(values, Integral, data_type)
+        return pa.array(values, data_type)
+
+    is_map, is_struct = pa.types.is_map(data_type), pa.types.is_struct(data_type)
+    nulls = None
+    if NoneType in _check_classes(values, Mapping if is_map else _SEQUENCES, data_type):
+        nulls = pa.array([value is None for value in values])
+        filler = (None,) * data_type.num_fields if is_struct else {}
+        values = [filler if value is None else value for value in values]
+
+    lengths = list(map(len, values))
+    if is_struct:
+        if lengths.count(data_type.num_fields) != len(values):
+            raise TypeError(f"A step emitted a tuple of another length than {data_type}")
+        fields = [to_arrow(list(map(itemgetter(i), values)), f.type) for i, f in enumerate(data_type)]
+        return pa.StructArray.from_arrays(fields, fields=list(data_type), mask=nulls)
+    members = chain.from_iterable((value.items() for value in values) if is_map else values)
+    members = to_arrow(list(members), data_type.field(0).type)
+    offsets = pa.array(accumulate(lengths, initial=0), pa.int32())
+    if is_map:
+        return pa.MapArray.from_arrays(offsets, *members.flatten(), data_type, mask=nulls)
+    return pa.ListArray.from_arrays(offsets, members, data_type, mask=nulls)
 
 
-def _require(values: Sequence, classes: type | tuple[type, ...], data_type: pa.DataType) -> None:
-    for found in set(map(type, values)) - {type(None)}:
-        if not issubclass(found, classes):
+def _check_classes(values: list, allowed: type | tuple[type, ...], data_type: pa.DataType) -> set:
+    classes = set(map(type, values))
+    for found in classes - {NoneType}:
+        if not issubclass(found, allowed):
             raise TypeError(f"A step emitted a {found.__name__} where {data_type} is declared")
+    return classes

@@ -28,7 +28,7 @@ MapFunction = Callable[[Any, Any], Iterable[Record] | None]
 ReduceFunction = Callable[[Any, Iterator[Any]], Iterable[Record] | None]
 
 _FIRST_BATCH_RECORDS = 64
-_MAX_BATCH_RECORDS = 10_000
+_MAX_BATCH_RECORDS = 4096
 _BATCH_BYTES = 8 << 20
 
 
@@ -107,9 +107,6 @@ def _in_batches(records: Iterator[Record], schema: pa.Schema) -> Iterator[pa.Rec
     """Batches of bounded size, each as long as the size of the previous one's records allows."""
     length = _FIRST_BATCH_RECORDS
     while chunk := list(islice(records, length)):
-        is_sequence = all(issubclass(found, (tuple, list)) for found in set(map(type, chunk)))
-        if not is_sequence or set(map(len, chunk)) != {2}:
-            raise ValueError("A step must emit records of exactly a key and a value")
-        batch = pa.record_batch(list(map(to_arrow, zip(*chunk), schema.types)), schema)
+        batch = pa.RecordBatch.from_struct_array(to_arrow(chunk, pa.struct(schema)))
         yield batch
         length = min(_MAX_BATCH_RECORDS, 1 + len(chunk) * _BATCH_BYTES // (batch.nbytes + 1))

@@ -18,7 +18,7 @@ from kvflow.operators.pairs import Inputs, to_pairs, union_pairs
 from kvflow.plans.datasets import COUNT_FOLDERS, COUNT_SCHEMA, complete_pairs, restore_job_files
 from kvflow.session import work_path
 from kvflow.sources.catalog import load_table, use_all_cores
-from kvflow.sources.sequence_scan import read_numbered_pairs
+from kvflow.sources.sequence_audit import read_numbered_pairs
 from kvflow.sources.sequence_sink import write_pairs
 
 
@@ -202,12 +202,8 @@ def partition_and_sort_by_key(spark: SparkSession, data_dir: str, files: int = 1
     """Write the pairs as ``files`` sorted files, and read back where each record came to lie."""
     pairs, output = complete_pairs(spark, data_dir), work_path(spark, "sorted")
     job = run_job(spark, "sort by key", pairs, output, None, None, partitions=files)
-    return read_numbered_pairs(spark, job.path, job.schema).select(
-        F.substring_index("path", "-", -1).cast("int").alias("file_number"),
-        "record_number",
-        F.col("key").alias("pair_key"),
-        F.col("value").alias("pair_value"),
-    )
+    records = read_numbered_pairs(spark, job.path, job.schema)
+    return records.withColumnsRenamed({"key": "pair_key", "value": "pair_value"})
 
 
 def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:

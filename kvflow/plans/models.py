@@ -81,8 +81,8 @@ def kmeans_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 6, seed: int = 0
 ) -> DataFrame:
     """Each sample's cluster, and its squared distance to the mean of that cluster."""
-    samples = _usable_samples(spark, data_dir).selectExpr("sample_id AS id", "features AS vector")
-    return k_means(samples, clusters, seed).toDF("sample_id", "cluster_id", "squared_distance")
+    clustered = k_means(_usable_samples(spark, data_dir), "sample_id", _features(), clusters, seed)
+    return clustered.toDF("sample_id", "cluster_id", "squared_distance")
 
 
 FEATURE_COVARIANCE_SQL = """

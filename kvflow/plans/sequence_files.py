@@ -17,8 +17,9 @@ from kvflow.session import work_path
 from kvflow.sources import globs
 from kvflow.sources.catalog import load_table, use_all_cores
 from kvflow.sources.inputs import Paths, input_files
-from kvflow.sources.sequence_format import INT_WRITABLE, LONG_WRITABLE, TEXT
-from kvflow.sources.sequence_scan import inspect_pieces, read_pairs, read_sound_pairs
+from kvflow.formats.sequence_format import INT_WRITABLE, LONG_WRITABLE, TEXT
+from kvflow.sources.sequence_audit import inspect_pieces, read_sound_pairs
+from kvflow.sources.sequence_scan import read_pairs
 from kvflow.sources.sequence_sink import export_pairs, write_pairs
 
 PROFILE_SCHEMA = (
@@ -31,10 +32,9 @@ DAILY_TABLE_SCHEMA = "feed string, pair_key string, pair_value long, folder_day
 def sequence_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored (term, count) record with the file it lies in, whatever the compression."""
     tree = restore_job_files(spark, data_dir, "/data/counts")
-    records = read_pairs(spark, tree.glob(COUNT_FOLDERS), COUNT_SCHEMA, with_path=True)
-    return records.select(
-        tree.archived_path("path"), F.col("key").alias("pair_key"), F.col("value").alias("pair_value")
-    )
+    origin = [tree.archived_path("path")]
+    records = read_pairs(spark, tree.glob(COUNT_FOLDERS), COUNT_SCHEMA, file_columns=origin)
+    return records.toDF("file_path", "pair_key", "pair_value")
 
 
 def sequence_file_import_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,13 +141,9 @@ def _bag_summary(key: str, value: str) -> list[Column]:
 
 def load_days(spark: SparkSession, feed_folders: Paths, table: str) -> None:
     """Load folders ``.../<day>/<feed>`` into the daily table, replacing just those days."""
-    records = read_pairs(spark, feed_folders, COUNT_SCHEMA, with_path=True).select(
-        name_from_end(F.col("path"), 2).alias("feed"),
-        F.col("key").alias("pair_key"),
-        F.col("value").alias("pair_value"),
-        _folder_day(),
-    )
-    load_partitions(records, table, "folder_day")
+    origin = [_folder_day(), name_from_end(F.col("path"), 2).alias("feed")]
+    records = read_pairs(spark, feed_folders, COUNT_SCHEMA, file_columns=origin)
+    load_partitions(records.toDF("folder_day", "feed", "pair_key", "pair_value"), table, "folder_day")
 
 
 def sequence_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +166,8 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     new_day = name_from_end(F.col("path"), 2).alias("folder_day")
     files = input_files(spark, output, recursive=True)
     after = files.groupBy(new_day).agg(F.count("*").alias("files_after"))
-    records = read_pairs(spark, output, COUNT_SCHEMA, with_path=True, recursive=True)
-    bags = records.groupBy(new_day).agg(*_bag_summary("key", "value"))
+    records = read_pairs(spark, output, COUNT_SCHEMA, file_columns=[new_day], recursive=True)
+    bags = records.groupBy("folder_day").agg(*_bag_summary("key", "value"))
     return before.join(after, "folder_day").join(bags, "folder_day")
 
 

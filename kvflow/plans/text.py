@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import re
-from itertools import pairwise
+from collections.abc import Iterator
+from itertools import pairwise, repeat
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.functions.text import WORD_PATTERN, words
+from kvflow.functions.text import WORD_SEPARATORS, words
 from kvflow.operators.joins import salted_join
 from kvflow.operators.pairs import aggregate_pairs
 from kvflow.operators.steps import map_pairs
-from kvflow.session import shuffle_partitions
+from kvflow.session import map_batches, materialize
 from kvflow.sources.catalog import load_table, use_all_cores
 
 
 def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word follows another, from a map function that emits every neighbouring pair."""
+    word = re.compile(f"[^{WORD_SEPARATORS}]+")
 
     def emit_neighbours(doc_id, text):
-        for neighbours in pairwise(re.findall(WORD_PATTERN, text)):
-            yield neighbours, 1
+        return zip(pairwise(word.findall(text)), repeat(1))
 
     texts = use_all_cores(load_table(spark, data_dir, "documents").dropna(subset="text"))
     schema = "key struct<first_word:string,second_word:string>, value long"
@@ -29,21 +33,30 @@ def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("key.*", "value AS occurrences")
 
 
+def _gather_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``doc_id, words`` to ``doc_id, word, positions``."""
+    for batch in batches:
+        lists = batch["words"]
+        owners = pc.list_parent_indices(lists)
+        positions = np.arange(len(owners), dtype=np.int32) - lists.offsets.take(owners).to_numpy()
+        tokens = pa.table(
+            {"doc_id": batch["doc_id"].take(owners), "word": lists.flatten(), "place": positions}
+        )
+        # Without threads, Arrow keeps each group's values in the order of the rows.
+        postings = tokens.group_by(["doc_id", "word"], use_threads=False).aggregate([("place", "list")])
+        yield from postings.rename_columns({"place_list": "positions"}).to_batches()
+
+
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of each word in each document, and the number of documents that hold the word.
 
-    Partitioning the texts by document lets their far more numerous words be grouped in place.
+    A document is one row, so its words are grouped where it lies, without a shuffle or a sort.
     """
-    documents = load_table(spark, data_dir, "documents").dropna(subset="text")
-    documents = documents.repartition(shuffle_partitions(spark), "doc_id")
-    all_words = words(F.col("text"))
-    postings = (
-        documents.select("doc_id", F.posexplode(all_words).alias("position", "word"))
-        .groupBy("doc_id", "word")
-        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    )
-    counts = (
-        documents.select(F.explode(F.array_distinct(all_words)).alias("word"))
+    documents = use_all_cores(load_table(spark, data_dir, "documents").dropna(subset="text"))
+    split = documents.select("doc_id", words(F.col("text")).alias("words"))
+    postings = map_batches(split, _gather_positions, "doc_id long, word string, positions array<int>")
+    counts = materialize(
+        split.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("document_count"))
     )

@@ -27,8 +27,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python line behind every Column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Saves every Python task the delayed acknowledgement of a TCP socket, about 40 ms.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()

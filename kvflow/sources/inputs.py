@@ -17,13 +17,15 @@ from kvflow.sources.listing import ANY_DEPTH, Search, expand_globs
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
 BYTES_PER_TASK = 64 << 20
+MIN_RANGE_BYTES = 1 << 20
 WHOLE_FILE = 1 << 62
 
 # Opening a file takes about as long as reading this much of it.
 OPEN_COST_BYTES = 64 << 10
 
-# Inputs with up to this many entries are listed on the spot; more are listed by a Spark job.
-MAX_ENTRIES_LISTED_DIRECTLY = 10_000
+# Inputs are listed on the spot if that is quick and gives at most this many entries. Otherwise a
+# Spark job lists them, and the list never leaves the cluster.
+MAX_ENTRIES_LISTED_DIRECTLY = 25_000
 
 _RANGE_SCHEMA = "path string, size long, start long, stop long"
 
@@ -38,7 +40,7 @@ def qualify_all(spark: SparkSession, paths: Paths) -> list[str]:
 def input_ranges(
     spark: SparkSession,
     paths: Paths,
-    range_bytes: int = BYTES_PER_TASK,
+    range_bytes: int | None = None,
     *,
     recursive: bool = False,
     include_hidden: bool = False,
@@ -50,6 +52,8 @@ def input_ranges(
     it, and a file counts once for every input that reaches it. Names starting with ``_`` or a dot
     are skipped unless ``include_hidden``, as are files that end in none of the ``suffixes``, in
     any case. An input that matches nothing raises ``FileNotFoundError``.
+
+    Pieces have ``range_bytes``; by default they are as large as still keeps all cores busy.
     """
     inputs = qualify_all(spark, paths)
     suffixes = tuple(suffix.lower() for suffix in suffixes)
@@ -72,6 +76,31 @@ def input_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
     return input_ranges(spark, paths, WHOLE_FILE, **reach).select("path", "size")
 
 
+def spread_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
+    """A table of ``path`` and ``size`` as pieces dealt to tasks. An empty file is one piece."""
+    range_bytes, tasks = _divide_work(files.sparkSession, *_count_and_size(files), range_bytes)
+    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
+    start = F.explode(F.sequence(F.lit(0).cast("long"), last_byte, F.lit(range_bytes)))
+    stop = F.least(F.col("start") + range_bytes, F.col("size"))
+    return deal_out(files.withColumn("start", start).withColumn("stop", stop), tasks)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Rows with a ``size``, each to be handled whole, over as many tasks as their sizes call for."""
+    _, tasks = _divide_work(files.sparkSession, *_count_and_size(files), WHOLE_FILE)
+    return files.repartition(tasks)
+
+
+def deal_out(pieces: DataFrame, tasks: int, *together: str) -> DataFrame:
+    """Spread pieces of files over ``tasks``, keeping those equal in ``together`` in one task.
+
+    Spark estimates the size of what tasks read from the size of this small list, and would
+    broadcast terabytes on the strength of it. The detour through an RDD hides the list's size.
+    """
+    dealt = pieces.repartition(tasks, *together)
+    return pieces.sparkSession.createDataFrame(dealt.rdd, dealt.schema, verifySchema=False)
+
+
 def _list_directly(inputs: list[str], search: Search) -> list[Entry] | None:
     """The entries that the inputs reach, or None as soon as they prove to be many."""
     entries = []
@@ -85,49 +114,29 @@ def _list_directly(inputs: list[str], search: Search) -> list[Entry] | None:
     return entries
 
 
-def _spread_directly(spark: SparkSession, files: list[Entry], range_bytes: int) -> DataFrame:
+def _spread_directly(spark: SparkSession, files: list[Entry], range_bytes: int | None) -> DataFrame:
+    """:func:`spread_ranges` for a short local list, which needs no Spark job."""
+    range_bytes, tasks = _divide_work(spark, len(files), sum(f.size for f in files), range_bytes)
     ranges = [
         (file.path, file.size, start, min(start + range_bytes, file.size))
         for file in sorted(files, key=lambda file: (-file.size, file.path))
         for start in range(0, max(file.size, 1), range_bytes)
     ]
-    tasks = _task_count(spark, len(ranges), sum(file.size for file in files))
     shares = spark.sparkContext.parallelize([ranges[task::tasks] for task in range(tasks)], tasks)
     return spark.createDataFrame(shares.flatMap(iter), _RANGE_SCHEMA, verifySchema=False)
 
 
-def _task_count(spark: SparkSession, pieces: int, total_bytes: int) -> int:
-    by_size = math.ceil((total_bytes + pieces * OPEN_COST_BYTES) / BYTES_PER_TASK)
-    return max(1, min(pieces, max(by_size, spark.sparkContext.defaultParallelism)))
-
-
-def tasks_for(files: DataFrame) -> int:
-    """How many tasks it takes to work through ``files``, going by their ``size``."""
+def _count_and_size(files: DataFrame) -> tuple[int, int]:
     count, size = files.agg(F.count("*"), F.sum("size")).first()
-    return _task_count(files.sparkSession, count, size or 0)
-
-
-def byte_ranges(files: DataFrame, range_bytes: int = BYTES_PER_TASK) -> DataFrame:
-    """Cut every file into pieces from ``start`` up to ``stop``. An empty file is one piece."""
-    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
-    start = F.explode(F.sequence(F.lit(0).cast("long"), last_byte, F.lit(range_bytes)))
-    return files.withColumn("start", start).withColumn(
-        "stop", F.least(F.col("start") + range_bytes, F.col("size"))
-    )
-
-
-def deal_out(pieces: DataFrame, tasks: int, *together: str) -> DataFrame:
-    """Spread pieces of files over ``tasks``, keeping those equal in ``together`` in one task.
-
-    Spark estimates the size of what tasks read from the size of this small list, and would
-    broadcast terabytes on the strength of it. The detour through an RDD hides the list's size.
-    """
-    dealt = pieces.repartition(tasks, *together)
-    return pieces.sparkSession.createDataFrame(dealt.rdd, dealt.schema, verifySchema=False)
-
-
-def spread_ranges(files: DataFrame, range_bytes: int = BYTES_PER_TASK) -> DataFrame:
-    """A table of files (``path``, ``size`` and any other columns) as pieces dealt to tasks."""
-    ranges = byte_ranges(files, range_bytes)
-    lengths = ranges.select((F.col("stop") - F.col("start")).alias("size"))
-    return deal_out(ranges, tasks_for(lengths))
+    return count, size or 0
+
+
+def _divide_work(
+    spark: SparkSession, files: int, total_bytes: int, range_bytes: int | None
+) -> tuple[int, int]:
+    """The size of a piece and the number of tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    range_bytes = range_bytes or min(BYTES_PER_TASK, max(MIN_RANGE_BYTES, total_bytes // cores // 4))
+    most_pieces = files + total_bytes // range_bytes
+    tasks_by_size = math.ceil((total_bytes + files * OPEN_COST_BYTES) / BYTES_PER_TASK)
+    return range_bytes, max(1, min(most_pieces, max(tasks_by_size, cores)))

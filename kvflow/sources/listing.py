@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import time
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
@@ -22,8 +23,8 @@ from kvflow.sources.filesystem import DIRECTORY, FILE, HIDDEN_PREFIXES, Entry
 ANY_DEPTH = math.inf
 MISSING = "none"
 
-# One glob may keep a task busy for this many lookups; what is left is dealt out to other tasks.
-LOOKUPS_PER_GLOB = 1000
+# One glob may keep a task busy for this long; what is left of it is dealt out to other tasks.
+SECONDS_PER_GLOB = 1.0
 
 _ENTRY_SCHEMA = "path string, kind string, size long, modified timestamp_ntz, depth int"
 _ENTRY_TYPE = pa.struct(
@@ -42,10 +43,10 @@ _CACHED_FOLDERS = 64
 class Search:
     """The entries that globs match, and those up to ``max_depth`` levels below the matches."""
 
-    def __init__(self, max_depth: float, skip_hidden: bool, lookups: int = LOOKUPS_PER_GLOB):
+    def __init__(self, max_depth: float, skip_hidden: bool, seconds: float = SECONDS_PER_GLOB):
         self._max_depth = max_depth
         self._skip_hidden = skip_hidden
-        self._lookups = lookups
+        self._seconds = seconds
         self._children = lru_cache(_CACHED_FOLDERS)(filesystem.children)
 
     def advance(
@@ -54,9 +55,8 @@ class Search:
         """Search for a bounded time: the entries found and the globs still open, with depths."""
         found = []
         pending = deque([(glob, depth)])
-        for _ in range(self._lookups):
-            if not pending:
-                break
+        deadline = time.monotonic() + self._seconds
+        while pending:
             glob, depth = pending.popleft()
             entries, rest = self._match_next_name(glob)
             for entry in entries:
@@ -68,6 +68,8 @@ class Search:
                 found.append((entry, depth))
                 if entry.kind == DIRECTORY and depth < self._max_depth:
                     pending.append((globs.escape(entry.path) + "/*", depth + 1))
+            if time.monotonic() >= deadline:
+                break
         return found, list(pending)
 
     def _match_next_name(self, glob: str) -> tuple[list[Entry], str]:
@@ -120,7 +122,7 @@ def expand_globs(
     *,
     max_depth: float = 0,
     skip_hidden: bool = False,
-    lookups: int = LOOKUPS_PER_GLOB,
+    seconds: float = SECONDS_PER_GLOB,
 ) -> DataFrame:
     """One row per request and entry that its ``glob`` reaches below ``root``.
 
@@ -136,7 +138,7 @@ def expand_globs(
     schema = _with_entry_columns(requests)
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(max_depth, skip_hidden, lookups)
+        search = Search(max_depth, skip_hidden, seconds)
         for batch in batches:
             carried = batch.drop_columns(["path", "depth"])
             owners, rows = [], []

@@ -1,4 +1,4 @@
-"""Reading and auditing key/value files (typed-bytes SequenceFiles) in parallel.
+"""Reading key/value files (typed-bytes SequenceFiles) in parallel.
 
 The work list of a scan is itself a DataFrame of *pieces*. A piece is either a byte range of a
 stored file (``path, start, stop``) or a file that arrives as a table row (``path, content``).
@@ -11,65 +11,121 @@ import pickle
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kvflow.functions.types import Schema, as_struct_type, pair_schema
-from kvflow.session import map_batches, materialize
-from kvflow.sources import filesystem, shapes, typed_bytes
-from kvflow.sources.inputs import BYTES_PER_TASK, Paths, deal_out, input_ranges, spread_ranges
-from kvflow.sources.sequence_format import (
+from kvflow.formats import shapes
+from kvflow.formats.sequence_format import (
     CODEC_CLASSES,
     TYPED_BYTES,
-    Cells,
     DamagedFile,
     Header,
     Reader,
+    Records,
 )
+from kvflow.formats.typed_bytes import MalformedValue
+from kvflow.formats.typed_columns import TypeMismatch, decode_column, decode_values
+from kvflow.functions.types import Schema, pair_schema
+from kvflow.session import map_batches
+from kvflow.sources import filesystem
+from kvflow.sources.inputs import Paths, input_ranges
 
-SOUND = "sound"
+RECORD_NUMBER = "record_number"
 
 _RAW_SCHEMA = "key binary, value binary"
-_FINDINGS_SCHEMA = (
-    "status string, reason string, records long, "
-    "key_class string, value_class string, compression string, codec_class string"
-)
+_BATCH_BYTES = 1 << 20
 
 
 class UnreadableFile(ValueError):
-    """A file that a scan cannot use. ``status`` is one of those of :func:`inspect_pieces`."""
+    """A file whose content a scan cannot use. ``status`` is a one-word form of ``reason``."""
 
     def __init__(self, path: str, status: str, reason: str, header: Header | None = None):
         super().__init__(f"Cannot read {path} ({status}): {reason}")
         self.status, self.reason, self.header = status, reason, header
 
 
+class _Run(NamedTuple):
+    """Consecutive undecoded records of a piece, and how many of its records came before them."""
+
+    piece: dict
+    skipped: int
+    records: Records
+
+
 @contextmanager
-def _opened(piece: dict, classes: Collection[str]) -> Iterator[tuple[Header, Iterator[Cells]]]:
-    """A piece's header and batches. Faults in the content, unlike I/O errors, name the file."""
-    path, header = piece["path"], None
-    stream = io.BytesIO(piece["content"]) if "content" in piece else filesystem.open_input(path)
+def _blamed_on(path: str, header: Header | None = None, damage: str = "damaged") -> Iterator[None]:
     try:
-        reader = Reader(stream)
+        yield
+    except (DamagedFile, MalformedValue) as fault:
+        raise UnreadableFile(path, damage, str(fault), header) from None
+    except TypeMismatch as fault:
+        raise UnreadableFile(path, "other_types", str(fault), header) from None
+
+
+@contextmanager
+def open_piece(
+    piece: dict, classes: Collection[str] = (TYPED_BYTES,)
+) -> Iterator[tuple[Header, Iterator[Records]]]:
+    """A piece's header and undecoded records.
+
+    Faults in the content, also those that the enclosed block meets, raise :class:`UnreadableFile`.
+    I/O errors stay what they are, so that Spark retries them and no good file is called bad.
+    """
+    path = piece["path"]
+    stream = io.BytesIO(piece["content"]) if "content" in piece else filesystem.open_input(path)
+    with stream:
+        with _blamed_on(path, damage="no_header"):
+            reader = Reader(stream)
         header = reader.header
         if header.compression != "none" and header.codec_class not in CODEC_CLASSES.values():
             raise UnreadableFile(path, "unknown_codec", f"codec {header.codec_class}", header)
         for name in (header.key_class, header.value_class):
             if name not in classes:
                 raise UnreadableFile(path, "other_class", f"class {name}", header)
-        yield header, reader.read(piece.get("start", 0), piece.get("stop", reader.size))
-    except (DamagedFile, typed_bytes.MalformedValue) as fault:
-        status = "damaged" if header else "no_header"
-        raise UnreadableFile(path, status, str(fault), header) from None
-    except typed_bytes.TypeMismatch as fault:
-        raise UnreadableFile(path, "other_types", str(fault), header) from None
-    finally:
-        stream.close()
+        with _blamed_on(path, header):
+            yield header, reader.read(piece.get("start", 0), piece.get("stop", reader.size))
+
+
+def _read_runs(batches: Iterator[pa.RecordBatch], classes: Collection[str]) -> Iterator[list[_Run]]:
+    """The records of a task's pieces, with small files gathered so as to be decoded together."""
+    runs, held = [], 0
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with open_piece(piece, classes) as (_, contents):
+            skipped = 0
+            for keys, values in contents:
+                runs.append(_Run(piece, skipped, (keys, values)))
+                skipped += len(keys)
+                held += keys.get_total_buffer_size() + values.get_total_buffer_size()
+                if held >= _BATCH_BYTES:
+                    yield runs
+                    runs, held = [], 0
+    if runs:
+        yield runs
+
+
+def _decoded(runs: list[_Run], side: int, data_type: pa.DataType, raw: bool) -> pa.Array:
+    stored = pa.concat_arrays([run.records[side] for run in runs])
+    try:
+        return stored.cast(data_type) if raw else decode_column(stored, data_type)
+    except (MalformedValue, TypeMismatch):
+        for run in runs:
+            with _blamed_on(run.piece["path"]):
+                decode_column(run.records[side], data_type)
+        raise
+
+
+def _kept(runs: list[_Run], field: pa.Field) -> pa.Array:
+    counts = [len(run.records[0]) for run in runs]
+    if field.name == RECORD_NUMBER:
+        firsts = (run.piece[RECORD_NUMBER] + run.skipped for run in runs)
+        return pa.array(np.concatenate([first + np.arange(n) for first, n in zip(firsts, counts)]))
+    per_run = pa.array([run.piece[field.name] for run in runs], field.type)
+    return per_run.take(np.repeat(np.arange(len(runs)), counts))
 
 
 def scan_pieces(
@@ -89,26 +145,13 @@ def scan_pieces(
     records = infer_schema(pieces, classes) if schema is None else pair_schema(schema)
     output = T.StructType([pieces.schema[name] for name in keep] + records.fields)
     arrow_schema = to_arrow_schema(output)
-    types = arrow_schema.types[-2:]
-    decode = pa.array if raw else typed_bytes.decode_column
-
-    def scan_piece(piece: dict) -> Iterator[pa.RecordBatch]:
-        with _opened(piece, classes) as (_, contents):
-            for cells in contents:
-                count = len(cells[0])
-                kept = {
-                    name: pa.repeat(pa.scalar(piece[name], arrow_schema.field(name).type), count)
-                    for name in keep
-                }
-                if "record_number" in kept:
-                    kept["record_number"] = pa.array(piece["record_number"] + np.arange(count))
-                    piece["record_number"] += count
-                yield pa.record_batch([*kept.values(), *map(decode, cells, types)], arrow_schema)
+    *kept_fields, key, value = arrow_schema
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                yield from scan_piece(piece)
+        for runs in _read_runs(batches, classes):
+            columns = [_kept(runs, field) for field in kept_fields]
+            columns += [_decoded(runs, 0, key.type, raw), _decoded(runs, 1, value.type, raw)]
+            yield pa.record_batch(columns, arrow_schema)
 
     return map_batches(pieces, scan, output)
 
@@ -119,45 +162,26 @@ def read_pairs(
     schema: Schema | None = None,
     *,
     raw: bool = False,
-    with_path: bool = False,
+    file_columns: Sequence[Column] = (),
     recursive: bool = False,
     classes: Collection[str] = (TYPED_BYTES,),
-    range_bytes: int = BYTES_PER_TASK,
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """The records of some files, folders or globs as a table of ``key`` and ``value``.
 
     Every record is checked against ``schema``; a misfit or an unsound file fails the job and is
     named. Without a schema, an extra pass over all records infers one. With ``raw``, keys and
-    values stay undecoded typed bytes. ``with_path`` puts each record's ``path`` in front.
-    ``classes`` are the key and value classes to accept, out of
-    :data:`~kvflow.sources.sequence_format.READABLE_CLASSES`. Files are read in independent pieces
-    of ``range_bytes``.
-    """
-    pieces = input_ranges(spark, paths, range_bytes, recursive=recursive)
-    return scan_pieces(pieces, schema, raw=raw, keep=["path"] if with_path else [], classes=classes)
-
-
-def read_numbered_pairs(
-    spark: SparkSession, path: str, schema: Schema | None = None, range_bytes: int = BYTES_PER_TASK
-) -> DataFrame:
-    """``path, record_number, key, value``, with the records of each file numbered from 1.
+    values stay undecoded typed bytes.
 
-    Large files are still read in pieces: a first pass counts the records in all but a file's last
-    piece, and only these counts are shuffled.
+    ``file_columns`` are named expressions over a file's ``path``, which are put in front of each
+    of its records but computed only once. ``classes`` are the key and value classes to accept, out
+    of :data:`~kvflow.formats.sequence_format.READABLE_CLASSES`. For ``recursive`` and
+    ``range_bytes``, see :func:`~kvflow.sources.inputs.input_ranges`.
     """
-    pieces = input_ranges(spark, path, range_bytes)
-    is_last = F.col("stop") == F.col("size")
-    if not pieces.where(~is_last).count():
-        numbered = pieces.withColumn("record_number", F.lit(1).cast("long"))
-    else:
-        counted = inspect_pieces(pieces.where(~is_last)).unionByName(
-            pieces.where(is_last), allowMissingColumns=True
-        )
-        earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        first = F.coalesce(F.sum("records").over(earlier), F.lit(0)) + 1
-        numbered = counted.select(*pieces.columns, first.alias("record_number"))
-        numbered = deal_out(numbered, pieces.rdd.getNumPartitions())
-    return scan_pieces(numbered, schema, keep=["path", "record_number"])
+    ranges = input_ranges(spark, paths, range_bytes, recursive=recursive)
+    pieces = ranges.select("*", *file_columns)
+    added = pieces.columns[len(ranges.columns) :]
+    return scan_pieces(pieces, schema, raw=raw, keep=added, classes=classes)
 
 
 def infer_schema(pieces: DataFrame, classes: Collection[str] = (TYPED_BYTES,)) -> T.StructType:
@@ -165,12 +189,11 @@ def infer_schema(pieces: DataFrame, classes: Collection[str] = (TYPED_BYTES,)) -
 
     def merge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = [shapes.UNSEEN, shapes.UNSEEN]
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            with _opened(piece, classes) as (_, contents):
-                for cells in contents:
-                    for side, stored in enumerate(cells):
-                        seen = {shapes.shape_of(typed_bytes.decode(cell)) for cell in set(stored)}
-                        merged[side] = reduce(shapes.merge, seen, merged[side])
+        for run in (run for runs in _read_runs(batches, classes) for run in runs):
+            with _blamed_on(run.piece["path"]):
+                for side, stored in enumerate(run.records):
+                    seen = set(map(shapes.shape_of, decode_values(stored.unique())))
+                    merged[side] = reduce(shapes.merge, seen, merged[side])
         yield pa.record_batch({"shapes": [pickle.dumps(merged)]})
 
     reports = map_batches(pieces, merge_shapes, "shapes binary").distinct().collect()
@@ -182,95 +205,3 @@ def infer_schema(pieces: DataFrame, classes: Collection[str] = (TYPED_BYTES,)) -
             raise TypeError(f"The {name}s have no single type; read them with raw=True")
         schema.add(name, data_type)
     return schema
-
-
-def inspect_pieces(pieces: DataFrame, schema: Schema | None = None) -> DataFrame:
-    """Read every piece through and add what was found, without failing on a bad one.
-
-    ``status`` is the first that applies of "no_header", "unknown_codec", "other_class", "damaged"
-    or "other_types" (a record does not fit ``schema``, if one is given), and "sound". A sound
-    piece has its number of ``records``, any other a ``reason``. ``key_class``, ``value_class``,
-    ``compression`` and ``codec_class`` come from the header.
-    """
-    findings = as_struct_type(_FINDINGS_SCHEMA)
-    findings_type = pa.struct(to_arrow_schema(findings))
-    types = schema and to_arrow_schema(pair_schema(schema)).types
-
-    def count_checked(cells: Cells) -> int:
-        for side, stored in enumerate(cells):
-            if types:
-                typed_bytes.decode_column(stored, types[side])
-            else:
-                typed_bytes.check_column(stored)
-        return len(cells[0])
-
-    def inspect(piece: dict) -> dict:
-        try:
-            with _opened(piece, [TYPED_BYTES]) as (header, contents):
-                outcome = {"status": SOUND, "records": sum(map(count_checked, contents))}
-        except UnreadableFile as fault:
-            header, outcome = fault.header, {"status": fault.status, "reason": fault.reason}
-        return outcome | (header._asdict() if header else {})
-
-    def inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array(list(map(inspect, batch.to_pylist())), findings_type)
-            names = batch.schema.names + findings.names
-            yield pa.record_batch(batch.columns + found.flatten(), names=names)
-
-    return map_batches(pieces, inspect_batches, T.StructType(pieces.schema.fields + findings.fields))
-
-
-def audit_files(
-    spark: SparkSession,
-    paths: Paths,
-    schema: Schema | None = None,
-    *,
-    recursive: bool = False,
-    range_bytes: int = BYTES_PER_TASK,
-) -> DataFrame:
-    """One row per stored file: ``path``, ``size`` and the findings of :func:`inspect_pieces`.
-
-    ``times_named`` counts the inputs that reach the file. Large files are checked piece by piece,
-    and a file is as bad as its first bad piece.
-    """
-    pieces = inspect_pieces(input_ranges(spark, paths, range_bytes, recursive=recursive), schema)
-    header = ["key_class", "value_class", "compression", "codec_class"]
-    fault = F.when(F.col("status") != SOUND, F.struct("start", "status", "reason"))
-    files = pieces.groupBy("path", "size", *header).agg(
-        F.min(fault).alias("fault"),
-        F.sum("records").alias("records"),
-        F.count_if(F.col("start") == 0).alias("times_named"),
-    )
-    return files.select(
-        "path",
-        "size",
-        "times_named",
-        F.coalesce("fault.status", F.lit(SOUND)).alias("status"),
-        "fault.reason",
-        F.when(F.col("fault").isNull(), F.expr("records div times_named")).alias("records"),
-        *header,
-    )
-
-
-def read_sound_pairs(
-    spark: SparkSession,
-    paths: Paths,
-    schema: Schema,
-    quarantine: str,
-    *,
-    range_bytes: int = BYTES_PER_TASK,
-) -> DataFrame:
-    """``path, key, value`` from the files that are sound and fit ``schema`` throughout.
-
-    Any other file gives no records at all, not even those before its fault. Its ``path``,
-    ``status`` and ``reason`` are written to the new Parquet table ``quarantine``.
-    """
-    quarantine = filesystem.qualify(spark, quarantine)
-    filesystem.require_absent(quarantine)
-    files = materialize(audit_files(spark, paths, schema, range_bytes=range_bytes))
-    is_sound = F.col("status") == SOUND
-    files.where(~is_sound).select("path", "status", "reason").write.parquet(quarantine)
-    each_time = F.explode(F.array_repeat("path", F.col("times_named").cast("int")))
-    accepted = files.where(is_sound).select(each_time.alias("path"), "size")
-    return scan_pieces(spread_ranges(accepted, range_bytes), schema, keep=["path"])

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.types import as_pairs, normalize_types, quoted
 from kvflow.session import map_batches
-from kvflow.sources import filesystem, typed_bytes
+from kvflow.formats.typed_bytes import encode_string
+from kvflow.formats.typed_columns import encode_column
+from kvflow.sources import filesystem
 from kvflow.sources.filesystem import HIDDEN_PREFIXES, SUCCESS_MARKER
-from kvflow.sources.sequence_format import CODEC_CLASSES, COMPRESSIONS, Writer
+from kvflow.formats.sequence_format import CODEC_CLASSES, COMPRESSIONS, Writer
 
 _NOTES_FILE = "_logs/notes.json"
 _PARALLEL_RENAMES = 32
@@ -50,7 +52,7 @@ def write_pairs(
         raise ValueError(f"Unknown compression {compression!r} or codec {codec!r}")
     target = filesystem.qualify(pairs.sparkSession, path)
     records = _checked_records(pairs, folder_column)
-    null = None if null_text is None else typed_bytes.encode_string(null_text)
+    null = None if null_text is None else encode_string(null_text)
 
     with filesystem.new_folder(target) as draft, filesystem.scratch_beside(draft) as attempts:
         write = _part_writer(attempts, compression, codec, null, bool(folder_column))
@@ -114,8 +116,8 @@ def _part_writer(attempts: str, compression: str, codec: str, null: bytes | None
             for batch in batches:
                 for folder, records in _by_folder(batch) if divided else [("", batch)]:
                     writer_for(folder).write(
-                        typed_bytes.encode_column(records["key"], null),
-                        typed_bytes.encode_column(records["value"], null),
+                        encode_column(records["key"], null),
+                        encode_column(records["value"], null),
                     )
         if files:
             yield pa.record_batch({"folder": list(files), "attempt": list(files.values())})

@@ -17,7 +17,7 @@ from kvflow.functions.times import as_instant
 from kvflow.session import for_each_row, map_batches
 from kvflow.sources import filesystem
 from kvflow.sources.filesystem import DIRECTORY
-from kvflow.sources.inputs import BYTES_PER_TASK, Paths, input_files, input_ranges, tasks_for
+from kvflow.sources.inputs import Paths, input_files, input_ranges, spread_files
 from kvflow.sources.listing import list_tree
 
 _BATCH_BYTES = 16 << 20
@@ -55,7 +55,7 @@ def read_texts(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
 
 
 def byte_histograms(
-    spark: SparkSession, paths: Paths, range_bytes: int = BYTES_PER_TASK, **reach
+    spark: SparkSession, paths: Paths, range_bytes: int | None = None, **reach
 ) -> DataFrame:
     """``path, byte_value, occurrences`` for the byte values in each file, of whatever size."""
 
@@ -91,7 +91,7 @@ def tree_digests(spark: SparkSession, root: str) -> DataFrame:
     full_path = F.concat(F.lit(root), F.rtrim("path", F.lit("/"))).alias("path")
     entries = list_tree(spark, root).select(full_path, "kind", "size")
     schema = "path string, kind string, size long, sha256 string"
-    return map_batches(entries.repartition(tasks_for(entries)), add_digests, schema)
+    return map_batches(spread_files(entries), add_digests, schema)
 
 
 def write_files(entries: DataFrame, root: str) -> str:

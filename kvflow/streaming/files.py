@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kvflow.functions.numbers import exact_sum
-from kvflow.functions.paths import has_hidden_part
+from kvflow.functions.paths import has_hidden_part, name_from_end
 from kvflow.sources import filesystem, globs
 from kvflow.sources.filesystem import HIDDEN_PREFIXES
-from kvflow.sources.sequence_scan import SOUND, inspect_pieces, read_pairs, scan_pieces
+from kvflow.sources.sequence_audit import SOUND, inspect_pieces
+from kvflow.sources.sequence_scan import read_pairs, scan_pieces
 from kvflow.sources.sequence_sink import write_pairs
 from kvflow.streaming.batches import AppendTable, for_each_batch
 
@@ -107,12 +108,11 @@ class DailyPairExport:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All exported records as they read back: ``hit_id``, ``log_day`` and ``bytes_sent``."""
+        day = name_from_end(F.col("path"), 2).cast("date").alias("log_day")
         records = read_pairs(
-            spark, globs.escape(self.days), "key long, value long", with_path=True, recursive=True
-        )
-        return records.selectExpr(
-            "key AS hit_id", "date(split_part(path, '/', -2)) AS log_day", "value AS bytes_sent"
+            spark, globs.escape(self.days), "key long, value long", file_columns=[day], recursive=True
         )
+        return records.selectExpr("key AS hit_id", "log_day", "value AS bytes_sent")
 
 
 def _move_data_files(source: str, target: str, prefix: str) -> None:

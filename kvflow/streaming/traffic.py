@@ -103,15 +103,18 @@ class VisitorSessions:
             .where(F.col("session_end") >= F.lit(horizon).cast("timestamp_ntz"))
             .join(fragments, "cookie", "semi")
         )
-        new = merge_spans(
-            old.unionByName(fragments), "cookie", SESSION_GAP_SECONDS, F.sum("hits").alias("hits")
-        )
-        # An old span that is not also a new one has been superseded.
-        changes = (
-            new.unionByName(old.drop("hits"), allowMissingColumns=True)
-            .groupBy("cookie", "session_start", "session_end")
-            .agg(F.max("hits").alias("hits"), F.max("hits").isNull().alias("is_deleted"))
+        stored_span = F.when(F.col("is_stored"), F.struct("session_start", "session_end"))
+        merged = merge_spans(
+            old.withColumn("is_stored", F.lit(True)).unionByName(fragments, allowMissingColumns=True),
+            "cookie",
+            SESSION_GAP_SECONDS,
+            F.sum("hits").alias("hits"),
+            F.collect_list(stored_span).alias("absorbed"),
         )
+        # Each session is written under its new span, and the other spans it absorbed are deleted.
+        own_span = F.struct("session_start", "session_end")
+        changes = merged.withColumn("span", F.explode(F.array_union(F.array(own_span), "absorbed")))
+        changes = changes.select("cookie", "span.*", "hits", (F.col("span") != own_span).alias("is_deleted"))
         self._sessions.upsert(changes, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:

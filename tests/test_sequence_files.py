@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kvflow import audit_files, export_pairs, read_pairs, read_sound_pairs, write_pairs
 from kvflow.operators import maintenance
 from kvflow.sources import filesystem, inputs
-from kvflow.sources.sequence_format import CODEC_CLASSES, READABLE_CLASSES, TYPED_BYTES
-from kvflow.sources.sequence_scan import read_numbered_pairs
+from kvflow.formats.sequence_format import CODEC_CLASSES, READABLE_CLASSES, TYPED_BYTES
+from kvflow.sources.sequence_audit import read_numbered_pairs
 from tests.support import naive_files
 from tests.support.naive_files import Map, build, encode
 from tests.support.tables import assert_same_rows, rows_of
@@ -91,12 +91,12 @@ def test_retried_tasks_write_each_record_once(spark, tmp_path, monkeypatch, stor
 
 def test_a_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_path):
     records = [(f"key {n}", n) for n in range(1, 500)]
-    make_tree(tmp_path, {"large": build(records, "record")})
+    make_tree(tmp_path, {"large/part-r-00007": build(records, "record")})
     pairs = read_pairs(spark, tmp_path / "large", COUNTS, range_bytes=1000)
     assert_same_rows(pairs, records)
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
     numbered = read_numbered_pairs(spark, tmp_path / "large", COUNTS, range_bytes=1000)
-    assert_same_rows(numbered.drop("path"), [(n, key, n) for key, n in records])
+    assert_same_rows(numbered, [(7, n, key, n) for key, n in records])
 
 
 @pytest.mark.parametrize("listed_directly", [10_000, 0])

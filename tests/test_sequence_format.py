@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kvflow.sources import typed_bytes
-from kvflow.sources.sequence_format import CODEC_CLASSES, COMPRESSIONS, DamagedFile, Reader, Writer
+from kvflow.formats import sequence_format, typed_bytes, typed_columns
+from kvflow.formats.cells import CELL
+from kvflow.formats.sequence_format import CODEC_CLASSES, COMPRESSIONS, DamagedFile, Reader, Writer
 from tests.support import naive_files
 from tests.support.naive_files import Map, encode
 
@@ -30,9 +31,13 @@ def as_stored(value):
     return list(map(as_stored, value)) if isinstance(value, list) else value
 
 
+def column_of(*values):
+    return pa.array(map(encode, values), CELL)
+
+
 def read_range(content, start, stop):
     batches = Reader(io.BytesIO(content)).read(start, stop)
-    return [record for keys, values in batches for record in zip(keys, values)]
+    return [record for keys, values in batches for record in zip(keys.tolist(), values.tolist())]
 
 
 @pytest.mark.parametrize(
@@ -58,7 +63,7 @@ def test_every_tag(stored, value):
 
 def test_integers_take_the_narrower_width():
     column = pa.array([2**31 - 1, 2**31, -(2**31), -(2**31) - 1])
-    assert [cell[0] for cell in typed_bytes.encode_column(column)] == [3, 4, 3, 4]
+    assert [cell[0] for cell in typed_columns.encode_column(column).tolist()] == [3, 4, 3, 4]
 
 
 @thorough
@@ -71,7 +76,7 @@ def test_decoding_agrees_with_the_simple_decoder_even_on_corrupted_values(value,
         expected = as_stored(naive_files.decode(stored))
     except ValueError:
         with pytest.raises(typed_bytes.MalformedValue):
-            typed_bytes.check_column([stored])
+            typed_columns.check_column(pa.array([stored], CELL))
     else:
         assert repr(typed_bytes.decode(stored)) == repr(expected)
 
@@ -81,11 +86,28 @@ def test_decoding_agrees_with_the_simple_decoder_even_on_corrupted_values(value,
 def test_columns_survive_a_round_trip(rows):
     nested = pa.map_(pa.string(), pa.list_(pa.int64()))
     column = pa.array(rows, pa.struct({"a": pa.string(), "b": pa.int64(), "c": nested}))
-    for part in (column, *column.flatten()):
-        back = typed_bytes.decode_column(typed_bytes.encode_column(part), part.type)
+    for part in (column, column[1:], pa.concat_arrays([column] * 40), *column.flatten()):
+        back = typed_columns.decode_column(typed_columns.encode_column(part), part.type)
         assert back.to_pylist(maps_as_pydicts="strict") == part.to_pylist(maps_as_pydicts="strict")
 
 
+@thorough
+@given(st.integers(0, 99), st.binary(max_size=1))
+def test_a_corrupted_value_among_many_is_judged_as_it_is_alone(place, replacement):
+    declared = pa.struct({"a": pa.list_(pa.string()), "b": pa.map_(pa.int64(), pa.float64())})
+    good = encode([["x", "yz"], Map([(1, 0.5), (2**40, 1), (1, 2.5)])])
+    place %= len(good)
+    stored = pa.array([good] * 50 + [good[:place] + replacement + good[place + 1 :]] * 2, CELL)
+
+    def outcome(column):
+        try:
+            return repr(typed_columns.decode_column(column, declared)[-1].as_py())
+        except (typed_bytes.MalformedValue, typed_columns.TypeMismatch) as fault:
+            return repr(fault)
+
+    assert outcome(stored) == outcome(stored[-1:])
+
+
 @pytest.mark.parametrize(
     ("value", "declared"),
     [
@@ -101,12 +123,13 @@ def test_columns_survive_a_round_trip(rows):
     ],
 )
 def test_values_of_other_types_are_refused(value, declared):
-    with pytest.raises(typed_bytes.TypeMismatch):
-        typed_bytes.decode_column([encode(value)], declared)
+    with pytest.raises(typed_columns.TypeMismatch):
+        typed_columns.decode_column(column_of(value), declared)
 
 
 @pytest.mark.parametrize(("compression", "codec"), LAYOUTS)
-def test_ranges_of_any_length_give_each_record_once(compression, codec):
+def test_ranges_of_any_length_give_each_record_once(compression, codec, monkeypatch):
+    monkeypatch.setattr(sequence_format, "_BATCH_BYTES", 150)
     records = [(encode("k" * (n * 37 % 200)), encode(n)) for n in range(25)]
     content = naive_files.build_raw(records, compression, CODEC_CLASSES[codec])
     for length in (1, 19, 20, 21, 333, len(content)):
@@ -120,7 +143,7 @@ def test_written_files_are_sound_and_can_be_split(compression, codec):
     stream = io.BytesIO()
     writer = Writer(stream, compression, codec)
     for part in (records[:1], [], records[1:]):
-        writer.write([encode(key) for key, _ in part], [encode(value) for _, value in part])
+        writer.write(column_of(*(key for key, _ in part)), column_of(*(text for _, text in part)))
     content = stream.getvalue()
     parsed = naive_files.parse(content)
     assert (parsed.status, parsed.compression, parsed.records) == ("sound", compression, records)
