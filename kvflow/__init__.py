@@ -14,7 +14,9 @@ from kvflow.operators.pairs import (
 )
 from kvflow.operators.steps import map_pairs, reduce_pairs
 from kvflow.session import build_session
+from kvflow.sources.data_source import register_data_source
 from kvflow.sources.listing import list_files, list_tree, stat_paths
+from kvflow.sources.media_files import export_elements, import_elements
 from kvflow.sources.sequence_audit import audit_files, read_sound_pairs
 from kvflow.sources.sequence_scan import read_pairs
 from kvflow.sources.sequence_sink import export_pairs, write_pairs
@@ -31,8 +33,10 @@ __all__ = [
     "copy_requests",
     "copy_tree",
     "exact_sum",
+    "export_elements",
     "export_pairs",
     "group_pairs",
+    "import_elements",
     "increment_counter",
     "list_files",
     "list_tree",
@@ -46,6 +50,7 @@ __all__ = [
     "read_table",
     "read_texts",
     "reduce_pairs",
+    "register_data_source",
     "run_job",
     "stat_paths",
     "to_pairs",

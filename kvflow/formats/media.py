@@ -1,0 +1,81 @@
+"""Formats in which a file is one object with named elements: a sound, an image or an array."""
+
+from __future__ import annotations
+
+import io
+import re
+import wave
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Codec(NamedTuple):
+    """A format's elements as a schema, and functions from a file's bytes to them and back.
+
+    Any library that the executors have can be plugged in this way.
+    """
+
+    elements: str
+    decode: Callable[[bytes], dict]
+    encode: Callable[..., bytes] | None = None
+
+
+def _exactly_as(values, layout: str) -> bytes:
+    stored = np.asarray(values).astype(layout)
+    if not np.array_equal(stored, values):
+        raise ValueError(f"A value does not fit {stored.itemsize * 8} bits")
+    return stored.tobytes()
+
+
+def _decode_wav(content: bytes) -> dict:
+    with wave.open(io.BytesIO(content)) as sound:
+        channels, width, sample_rate, frames, *_ = sound.getparams()
+        digits = np.frombuffer(sound.readframes(frames), np.uint8).reshape(frames * channels, width)
+    # Samples of one byte are stored unsigned; wider ones in two's complement.
+    unsigned, half = digits @ 256 ** np.arange(width), 1 << (8 * width - 1)
+    samples = (unsigned if width == 1 else unsigned ^ half) - half
+    return {"sample_rate": sample_rate, "channels": channels, "samples": samples}
+
+
+def _encode_wav(sample_rate: int, channels: int, samples: list[int]) -> bytes:
+    content = io.BytesIO()
+    with wave.open(content, "wb") as sound:
+        sound.setparams((channels, 2, sample_rate, 0, "NONE", ""))
+        sound.writeframes(_exactly_as(np.reshape(samples, (-1, channels)), "<i2"))
+    return content.getvalue()
+
+
+_PGM_HEADER = re.compile(rb"P5" + rb"(?:\s|#.*\n)+(\d+)" * 3 + rb"\s")
+
+
+def _decode_pgm(content: bytes) -> dict:
+    if not (header := _PGM_HEADER.match(content)):
+        raise ValueError("not a binary grey map")
+    width, height, white = map(int, header.groups())
+    pixels = np.frombuffer(content, "u1" if white < 256 else ">u2", width * height, header.end())
+    return {"width": width, "height": height, "white": white, "pixels": pixels.astype(np.int32)}
+
+
+def _encode_pgm(width: int, height: int, white: int, pixels: list[int]) -> bytes:
+    rows = _exactly_as(np.reshape(pixels, (height, width)), "u1" if white < 256 else ">u2")
+    return b"P5 %d %d %d\n" % (width, height, white) + rows
+
+
+def _decode_npy(content: bytes) -> dict:
+    array = np.load(io.BytesIO(content), allow_pickle=False)
+    return {"shape": array.shape, "values": array.astype(np.float64, casting="safe").ravel()}
+
+
+def _encode_npy(shape: list[int], values: list[float]) -> bytes:
+    content = io.BytesIO()
+    np.save(content, np.array(values, np.float64).reshape(shape))
+    return content.getvalue()
+
+
+CODECS = {
+    "wav": Codec("sample_rate int, channels int, samples array<long>", _decode_wav, _encode_wav),
+    "pgm": Codec("width int, height int, white int, pixels array<int>", _decode_pgm, _encode_pgm),
+    "npy": Codec("shape array<long>, values array<double>", _decode_npy, _encode_npy),
+}

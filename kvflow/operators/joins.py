@@ -22,7 +22,8 @@ ROWS_PER_SALT = 20_000
 # misses the cut holds less than 1/MAX_HOT_KEYS of the rows and is joined whole, like any other.
 MAX_HOT_KEYS = 50_000
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_LOOKUP_ROWS = 100_000
+MAX_LOOKUP_BYTES = 32 << 20
 
 
 def _hot_keys(sizes: DataFrame) -> DataFrame:
@@ -122,7 +123,9 @@ def repeated_join(
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a narrow lookup table: by broadcast if it proves small, otherwise salted."""
-    if lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    """Left-join a lookup table: by broadcast if it proves small, otherwise salted."""
+    widths = lookup.select(F.octet_length(F.to_json(F.struct("*"))).alias("width"))
+    count, size = widths.limit(MAX_LOOKUP_ROWS + 1).agg(F.count("*"), F.sum("width")).first()
+    if count <= MAX_LOOKUP_ROWS and (size or 0) <= MAX_LOOKUP_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
     return salted_join(rows, lookup, key, spread_by, "left")

@@ -68,7 +68,8 @@ def combine_pairs(pairs: DataFrame, combiner: ReduceFunction | Column) -> DataFr
     """Shrink each key's values where they lie, before any of them is shuffled.
 
     ``combiner`` is an aggregate Column, or a reduce function that keeps the key and the type of
-    the values. It sees arbitrary parts of a group, so the final result must not depend on those.
+    the values. It sees arbitrary parts of a group, so the final result must not depend on those,
+    and what it adds to counters is not kept.
     """
     pairs = as_pairs(pairs)
     if isinstance(combiner, Column):

@@ -4,3 +4,32 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. What a job writes goes
 below ``spark.checkpoint.dir``. A ``*_SQL`` constant states the same result in DuckDB's SQL; the
 tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs of this package by name."""
+    jobs = {}
+    for info in pkgutil.iter_modules(__path__, f"{__name__}."):
+        functions = inspect.getmembers(importlib.import_module(info.name), inspect.isfunction)
+        jobs |= {name: function for name, function in functions if _is_job(function)}
+    return dict(sorted(jobs.items()))
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
+    return (
+        required == ["spark", "data_dir"]
+        and signature.return_annotation == "DataFrame"
+        and not function.__name__.startswith("_")
+        and function.__module__ != f"{__name__}.datasets"
+    )

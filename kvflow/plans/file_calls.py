@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.paths import resolve_path
-from kvflow.operators.copying import copy_requests
+from kvflow.operators.copying import copy_files, copy_requests
 from kvflow.operators.submissions import check_submissions
 from kvflow.plans.datasets import restore_home_directories
 from kvflow.session import work_path
 from kvflow.sources.catalog import load_table, use_all_cores
-from kvflow.sources.listing import contents_pattern, list_directories, list_matches, stat_paths
+from kvflow.sources.filesystem import FILE
+from kvflow.sources.listing import contents_pattern, list_directories, list_files, list_matches, stat_paths
 
 
 def _calls(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
@@ -75,6 +76,15 @@ def copy_requested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_requests(requests, work_path(spark, "copies"), root).withColumnRenamed("id", "call_id")
 
 
+def collect_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the data files of all users' job outputs to ``/collected``, by a checked manifest."""
+    root = restore_home_directories(spark, data_dir).root
+    parts = list_files(spark, "/user/*/out-*", "part-*", root).where(F.col("kind") == FILE)
+    target = F.regexp_replace("path", "^/user/", "/collected/")
+    manifest = parts.select(F.col("path").alias("source"), target.alias("target"))
+    return copy_files(manifest, root).selectExpr("source", "target", "size AS byte_count")
+
+
 def job_submission_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which "job" calls could run, and how much each of those would read."""
     submissions = _calls(spark, data_dir, "job").select(
@@ -84,3 +94,11 @@ def job_submission_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     root = restore_home_directories(spark, data_dir).root
     return check_submissions(submissions, root).withColumnRenamed("id", "call_id")
+
+
+COLLECT_JOB_OUTPUTS_SQL = """
+SELECT file_path AS source, '/collected' || file_path[6:] AS target,
+    coalesce(octet_length(file_bytes), 0) AS byte_count
+FROM dfs_files
+WHERE kind = 'file' AND regexp_full_match(file_path, '/user/[^/]+/out-[^/]*/part-[^/]*')
+"""

@@ -12,7 +12,7 @@ from kvflow.functions.paths import base_name
 from kvflow.operators.copying import copy_tree
 from kvflow.plans.datasets import restore_home_directories
 from kvflow.plans.jobs import sum_per_key
-from kvflow.session import work_path
+from kvflow.session import in_parallel, work_path
 from kvflow.sources.access_logs import read_access_logs
 from kvflow.sources.catalog import load_table, use_all_cores
 from kvflow.sources.sequence_sink import write_pairs
@@ -89,7 +89,7 @@ def export_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
         log.info("Exported %s", path)
         return read_table(spark, path, schema=table.schema, columns=["file_format", *table.columns])
 
-    return reduce(DataFrame.union, map(round_trip, EXPORT_FORMATS))
+    return reduce(DataFrame.union, in_parallel(spark, round_trip, EXPORT_FORMATS))
 
 
 def text_import(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ def sequence_file_import_nested(spark: SparkSession, data_dir: str) -> DataFrame
     return profiles.select("key.*", "value.*").withColumn("tags", tags)
 
 
+def sequence_file_import_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profiles, read without a declared schema: the inferred types and each record."""
+    tree = restore_job_files(spark, data_dir, "/data/profiles")
+    profiles = read_pairs(spark, tree.glob("/data/profiles/*/*/"))
+    types = [F.lit(type_name).alias(f"{name}_type") for name, type_name in profiles.dtypes]
+    return profiles.select(*types, F.to_json(F.struct("key", "value")).alias("record_json"))
+
+
 def sequence_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pairs with record compression, setting rows with nulls aside, and read them back."""
     pairs = load_table(spark, data_dir, "count_pairs").select("pair_key", "pair_value")

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import io
+import operator
 import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,7 +87,16 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def _ship_package(spark: SparkSession) -> None:
+def in_parallel(spark: SparkSession, function: Callable, items: Sequence) -> list:
+    """``function`` of each item, from threads, so that their Spark jobs share the cluster."""
+    # Each call gets its own copy of the caller's job group and other local properties.
+    calls = [inheritable_thread_target(spark)(function) for _ in items]
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        return list(pool.map(operator.call, calls, items))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per Spark context."""
     context = spark.sparkContext
     package = Path(__file__).parent
     # A package that was imported from an archive came with --py-files and is shipped already.
@@ -103,7 +115,7 @@ def _ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package, which executors may not have."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -14,7 +14,7 @@ import re
 import uuid
 import weakref
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from functools import cache
 from typing import BinaryIO, NamedTuple
 
@@ -192,24 +192,31 @@ def set_modified(path: str, milliseconds: int) -> None:
     os.utime(inner, ns=(milliseconds * 1_000_000,) * 2)
 
 
-@contextmanager
-def scratch_beside(target: str) -> Iterator[str]:
+class Scratch:
     """A new hidden folder next to ``target``, from which finished files are renamed into place.
 
     It is the only thing this package ever removes. If the process is killed it stays behind,
     where no reader looks.
     """
-    scratch = posixpath.join(posixpath.dirname(target.rstrip("/")), f".scratch-{uuid.uuid4().hex}")
-    make_folder(scratch)
-    try:
-        yield scratch
-    finally:
-        filesystem, inner = _locate(scratch)
+
+    def __init__(self, target: str):
+        parent = posixpath.dirname(target.rstrip("/"))
+        self.path = posixpath.join(parent, f".scratch-{uuid.uuid4().hex}")
+        make_folder(self.path)
+
+    def close(self) -> None:
+        filesystem, inner = _locate(self.path)
         # Tasks of a failed job may still be writing here; that must not hide the job's own error.
         with suppress(OSError):
             filesystem.delete_dir(inner)
 
 
+@contextmanager
+def scratch_beside(target: str) -> Iterator[str]:
+    with closing(Scratch(target)) as scratch:
+        yield scratch.path
+
+
 @contextmanager
 def new_folder(target: str) -> Iterator[str]:
     """A folder to fill, which appears as ``target``, with ``_SUCCESS``, when the block ends.

@@ -1,0 +1,59 @@
+"""Importing and exporting many sounds, images or arrays, one row for each file."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from kvflow.formats.media import CODECS, Codec
+from kvflow.functions.types import as_struct_type
+from kvflow.session import map_batches
+from kvflow.sources import filesystem
+from kvflow.sources.inputs import Paths, input_files
+from kvflow.sources.whole_files import write_files
+
+
+def import_elements(
+    spark: SparkSession,
+    paths: Paths,
+    format: str | Codec,
+    elements: Sequence[str] | None = None,
+    **reach,
+) -> DataFrame:
+    """``path`` and the chosen ``elements``, by default all, of each file that ``paths`` reach.
+
+    ``format`` is a key of :data:`~kvflow.formats.media.CODECS` or a codec of your own. A file is
+    decoded where it is read, and only the chosen elements leave the Python worker.
+    """
+    codec = CODECS[format] if isinstance(format, str) else format
+    available = as_struct_type(f"path string, {codec.elements}")
+    schema = T.StructType([available[name] for name in ["path", *(elements or available.names[1:])]])
+    arrow_schema = to_arrow_schema(schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].tolist()):
+            try:
+                found = codec.decode(filesystem.read_bytes(path))
+            except Exception as error:
+                error.add_note(f"while importing {path}")
+                raise
+            yield pa.RecordBatch.from_pylist([found | {"path": path}], arrow_schema)
+
+    return map_batches(input_files(spark, paths, **reach), decode, schema)
+
+
+def export_elements(rows: DataFrame, root: str, format: str | Codec) -> str:
+    """Write each row's elements as a file at its ``path``, as :func:`write_files` lays them out."""
+    codec = CODECS[format] if isinstance(format, str) else format
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = [codec.encode(**row) for row in batch.drop_columns("path").to_pylist()]
+            yield pa.record_batch({"path": batch["path"], "content": pa.array(contents, pa.binary())})
+
+    elements = rows.select("path", *as_struct_type(codec.elements).names)
+    return write_files(map_batches(elements, encode, "path string, content binary"), root)

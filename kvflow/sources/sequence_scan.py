@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import io
 import pickle
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +37,7 @@ from kvflow.sources.inputs import Paths, input_ranges
 
 RECORD_NUMBER = "record_number"
 
-_RAW_SCHEMA = "key binary, value binary"
+RAW_SCHEMA = "key binary, value binary"
 _BATCH_BYTES = 1 << 20
 
 
@@ -91,7 +91,7 @@ def open_piece(
             yield header, reader.read(piece.get("start", 0), piece.get("stop", reader.size))
 
 
-def _read_runs(batches: Iterator[pa.RecordBatch], classes: Collection[str]) -> Iterator[list[_Run]]:
+def _read_runs(batches: Iterable[pa.RecordBatch], classes: Collection[str]) -> Iterator[list[_Run]]:
     """The records of a task's pieces, with small files gathered so as to be decoded together."""
     runs, held = [], 0
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
@@ -128,6 +128,20 @@ def _kept(runs: list[_Run], field: pa.Field) -> pa.Array:
     return per_run.take(np.repeat(np.arange(len(runs)), counts))
 
 
+def read_records(
+    pieces: Iterable[pa.RecordBatch],
+    schema: pa.Schema,
+    raw: bool = False,
+    classes: Collection[str] = (TYPED_BYTES,),
+) -> Iterator[pa.RecordBatch]:
+    """What one task of a scan does. ``schema`` has any kept columns, then the key and the value."""
+    *kept_fields, key, value = schema
+    for runs in _read_runs(pieces, classes):
+        columns = [_kept(runs, field) for field in kept_fields]
+        columns += [_decoded(runs, 0, key.type, raw), _decoded(runs, 1, value.type, raw)]
+        yield pa.record_batch(columns, schema)
+
+
 def scan_pieces(
     pieces: DataFrame,
     schema: Schema | None = None,
@@ -141,18 +155,10 @@ def scan_pieces(
     A kept ``record_number`` is that of the piece's first record, and counts up from there.
     """
     if raw:
-        schema = _RAW_SCHEMA
+        schema = RAW_SCHEMA
     records = infer_schema(pieces, classes) if schema is None else pair_schema(schema)
     output = T.StructType([pieces.schema[name] for name in keep] + records.fields)
-    arrow_schema = to_arrow_schema(output)
-    *kept_fields, key, value = arrow_schema
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in _read_runs(batches, classes):
-            columns = [_kept(runs, field) for field in kept_fields]
-            columns += [_decoded(runs, 0, key.type, raw), _decoded(runs, 1, value.type, raw)]
-            yield pa.record_batch(columns, arrow_schema)
-
+    scan = partial(read_records, schema=to_arrow_schema(output), raw=raw, classes=classes)
     return map_batches(pieces, scan, output)
 
 

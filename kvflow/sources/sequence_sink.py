@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +28,43 @@ _NOTES_FILE = "_logs/notes.json"
 _PARALLEL_RENAMES = 32
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How records are stored; see :func:`write_pairs`."""
+
+    compression: str = "block"
+    codec: str = "zlib"
+    null_text: str | None = None
+
+    def __post_init__(self):
+        if self.compression not in COMPRESSIONS or self.codec not in CODEC_CLASSES:
+            raise ValueError(f"Unknown compression {self.compression!r} or codec {self.codec!r}")
+
+    def write_attempt(
+        self, batches: Iterator[pa.RecordBatch], attempts: str, divided: bool = False
+    ) -> dict[str, str]:
+        """Write a task's records under unique names in ``attempts``: one file per output folder."""
+        null = None if self.null_text is None else encode_string(self.null_text)
+        files: dict[str, str] = {}
+        writers: dict[str, Writer] = {}
+        with ExitStack() as streams:
+
+            def writer_for(folder: str) -> Writer:
+                if folder not in writers:
+                    files[folder] = f"{attempts}/{uuid.uuid4().hex}"
+                    stream = streams.enter_context(filesystem.open_output(files[folder]))
+                    writers[folder] = Writer(stream, self.compression, self.codec)
+                return writers[folder]
+
+            if not divided:
+                writer_for("")
+            for batch in batches:
+                for folder, records in _by_folder(batch) if divided else [("", batch)]:
+                    keys, values = encode_column(records[0], null), encode_column(records[1], null)
+                    writer_for(folder).write(keys, values)
+        return files
+
+
 def write_pairs(
     pairs: DataFrame,
     path: str,
@@ -48,17 +86,18 @@ def write_pairs(
     ``folder_column`` names a third column whose values divide the output into subfolders.
     ``notes`` is called after the records are written; :func:`read_notes` gives its result back.
     """
-    if compression not in COMPRESSIONS or codec not in CODEC_CLASSES:
-        raise ValueError(f"Unknown compression {compression!r} or codec {codec!r}")
+    layout = FileLayout(compression, codec, null_text)
     target = filesystem.qualify(pairs.sparkSession, path)
     records = _checked_records(pairs, folder_column)
-    null = None if null_text is None else encode_string(null_text)
 
     with filesystem.new_folder(target) as draft, filesystem.scratch_beside(draft) as attempts:
-        write = _part_writer(attempts, compression, codec, null, bool(folder_column))
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if files := layout.write_attempt(batches, attempts, divided=bool(folder_column)):
+                yield pa.record_batch({"folder": list(files), "attempt": list(files.values())})
+
         # One row per file, and only from the attempt of each task that Spark accepted.
-        parts = map_batches(records, write, "folder string, attempt string").collect()
-        _commit(parts, draft)
+        commit_parts(map_batches(records, write, "folder string, attempt string").collect(), draft)
         if notes:
             notes_path = f"{draft}/{_NOTES_FILE}"
             filesystem.make_folder(posixpath.dirname(notes_path))
@@ -98,34 +137,7 @@ def _by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
         yield folder, batch.filter(pc.equal(batch["folder"], folder))
 
 
-def _part_writer(attempts: str, compression: str, codec: str, null: bytes | None, divided: bool):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files: dict[str, str] = {}
-        writers: dict[str, Writer] = {}
-        with ExitStack() as streams:
-
-            def writer_for(folder: str) -> Writer:
-                if folder not in writers:
-                    files[folder] = f"{attempts}/{uuid.uuid4().hex}"
-                    stream = streams.enter_context(filesystem.open_output(files[folder]))
-                    writers[folder] = Writer(stream, compression, codec)
-                return writers[folder]
-
-            if not divided:
-                writer_for("")
-            for batch in batches:
-                for folder, records in _by_folder(batch) if divided else [("", batch)]:
-                    writer_for(folder).write(
-                        encode_column(records["key"], null),
-                        encode_column(records["value"], null),
-                    )
-        if files:
-            yield pa.record_batch({"folder": list(files), "attempt": list(files.values())})
-
-    return write
-
-
-def _commit(parts: list[tuple[str, str]], draft: str) -> None:
+def commit_parts(parts: list[tuple[str, str]], draft: str) -> None:
     """Give the accepted files their final names, numbered without gaps in each folder."""
     counts: dict[str, int] = defaultdict(int)
     final_names = {}

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from kvflow.functions import paths as path_functions
 from kvflow.functions.types import Schema, as_struct_type, quoted
-from kvflow.session import materialize
+from kvflow.session import in_parallel, materialize
 from kvflow.sources import filesystem
 from kvflow.sources.file_scan import SOURCE_PATH, FileScan
 from kvflow.sources.inputs import Paths, input_files, input_ranges, qualify_all
@@ -81,7 +81,8 @@ def implied_format(path: str) -> str | None:
     return _FORMAT_OF_EXTENSION.get(extension) if dot else None
 
 
-def _known_format(format: str | None, path: str) -> str:
+def format_for(path: str, format: str | None = None) -> str:
+    """The named or else the implied format; a ``ValueError`` if that is none of ``FORMATS``."""
     format = format or implied_format(path)
     if format not in FORMATS:
         raise ValueError(f"Name one of the formats {sorted(FORMATS)} for {path}")
@@ -122,11 +123,14 @@ def read_table(
     if quarantine:
         filesystem.require_absent(filesystem.qualify(spark, quarantine))
 
-    tables = []
-    for name, part in _scans_by_format(scan, format).items():
+    scans = _scans_by_format(scan, format)
+
+    def read(name: str) -> DataFrame:
         chosen = FORMATS[name].read_options | options | (format_options or {}).get(name, {})
-        rows = _read_format(part, name, schema, dict(patterns or {}), chosen)
-        tables.append(rows.withColumn("_format", F.lit(name)))
+        rows = _read_format(scans[name], name, schema, dict(patterns or {}), chosen)
+        return rows.withColumn("_format", F.lit(name))
+
+    tables = in_parallel(spark, read, list(scans))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
     if BAD_RECORD in rows.columns:
         rows = _good_records(rows, quarantine)
@@ -141,9 +145,9 @@ def read_table(
 def _scans_by_format(scan: FileScan, format: str | None) -> dict[str, FileScan]:
     implied = {implied_format(path) for path in scan.inputs}
     if format or (len(implied) == 1 and None not in implied and not all(scan.suffixes)):
-        return {_known_format(format, scan.inputs[0]): scan}
+        return {format_for(scan.inputs[0], format): scan}
     suffixes = scan.suffixes if all(scan.suffixes) else _known_suffixes_present(scan)
-    formats = {suffix: _known_format(None, suffix) for suffix in suffixes}
+    formats = {suffix: format_for(suffix) for suffix in suffixes}
     return {
         name: replace(scan, suffixes=[suffix for suffix in formats if formats[suffix] == name])
         for name in sorted(set(formats.values()))
@@ -161,7 +165,7 @@ def _known_suffixes_present(scan: FileScan) -> list[str]:
         # The files of a partitioned table lie in its subfolders.
         return _known_suffixes_present(replace(scan, recursive=True))
     if None in examples or not examples:
-        _known_format(None, examples.get(None, scan.inputs[0]))
+        raise ValueError(f"Name a format for {examples.get(None, scan.inputs[0])}")
     return [f".{extension}{packed}" for extension in examples for packed in _COMPRESSION_SUFFIXES]
 
 
@@ -204,7 +208,7 @@ def write_table(rows: DataFrame, path: str, format: str | None = None, **options
     value that the format cannot hold fails the export instead.
     """
     target = filesystem.qualify(rows.sparkSession, path)
-    name = _known_format(format, target)
+    name = format_for(target, format)
     if name == "seq":
         return write_pairs(rows, target, **options)
     spec = FORMATS[name]

@@ -122,9 +122,3 @@ def _move_data_files(source: str, target: str, prefix: str) -> None:
             name = posixpath.basename(file.path)
             if not name.startswith(HIDDEN_PREFIXES):
                 filesystem.move(file.path, f"{target}/{posixpath.basename(subfolder.path)}/{prefix}{name}")
-
-
-DAILY_PAIR_EXPORT_SQL = """
-SELECT DISTINCT hit_id, logged_at::DATE AS log_day, coalesce(bytes_sent, 0) AS bytes_sent
-FROM web_hits
-"""

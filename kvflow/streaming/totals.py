@@ -36,9 +36,3 @@ class KeyTotals:
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._totals.read(spark)
-
-
-KEY_TOTALS_SQL = """
-SELECT pair_key, count(*) AS records, sum(pair_value)::BIGINT AS total, max(load_day) AS last_day
-FROM count_pairs WHERE pair_key IS NOT NULL AND pair_value IS NOT NULL GROUP BY pair_key
-"""

@@ -148,34 +148,3 @@ class LatestHits:
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._visitors.read(spark)
-
-
-WINDOWED_TRAFFIC_SQL = """
-SELECT time_bucket(INTERVAL 15 MINUTE, hit_time) - to_minutes(lead) AS window_start,
-    count(*) AS hits, count(*) FILTER (http_status >= 400) AS errors,
-    coalesce(sum(bytes_sent), 0)::BIGINT AS byte_total
-FROM (SELECT *, unnest([0, 15, 30, 45]) AS lead FROM (SELECT DISTINCT ON (hit_id) * FROM web_hits))
-WHERE logged_at <= hit_time + INTERVAL 1 HOUR GROUP BY 1
-"""
-
-VISITOR_SESSIONS_SQL = """
-WITH visits AS (
-    SELECT DISTINCT hit_id, cookie, hit_time FROM web_hits
-    WHERE cookie NOT IN ('', '-') AND logged_at <= hit_time + INTERVAL 24 HOUR
-), marked AS (
-    SELECT *, coalesce(hit_time > lag(hit_time) OVER w + INTERVAL 1800 SECOND, true) AS is_start
-    FROM visits WINDOW w AS (PARTITION BY cookie ORDER BY hit_time, hit_id)
-), numbered AS (
-    SELECT *, sum(is_start::INTEGER) OVER (PARTITION BY cookie ORDER BY hit_time, hit_id) AS number
-    FROM marked
-)
-SELECT cookie, min(hit_time) AS session_start, max(hit_time) AS session_end, count(*) AS hits
-FROM numbered GROUP BY cookie, number
-"""
-
-LATEST_HITS_SQL = """
-SELECT cookie, min(hit_time) OVER (PARTITION BY cookie) AS first_seen, hit_time AS last_seen,
-    hit_id, page_id, platform
-FROM web_hits WHERE hit_time IS NOT NULL AND cookie NOT IN ('', '-')
-QUALIFY row_number() OVER (PARTITION BY cookie ORDER BY hit_time DESC, hit_id DESC) = 1
-"""

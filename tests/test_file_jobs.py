@@ -1,5 +1,6 @@
 """The jobs over stored key/value files, against brute force over the same bytes."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -80,6 +81,14 @@ def test_nested_import(spark, data_dir):
     assert_same_rows(sequence_files.sequence_file_import_nested(spark, data_dir), expected, 0)
 
 
+def test_nested_import_without_a_schema(spark, data_dir):
+    rows = rows_of(sequence_files.sequence_file_import_inferred(spark, data_dir))
+    value_type = "struct<_1:boolean,_2:double,_3:array<bigint>,_4:map<string,bigint>>"
+    assert {row[:2] for row in rows} == {("struct<_1:string,_2:bigint>", value_type)}
+    keys = [tuple(json.loads(record)["key"].values()) for _, _, record in rows]
+    assert_same_rows(keys, [key for _, key, _ in records_in(data_dir, "/data/profiles/.*")])
+
+
 def test_plain_classes_are_converted(spark, data_dir):
     expected = [row[1:] for row in records_in(data_dir, "/data/legacy/.*")]
     assert_same_rows(sequence_files.plain_writable_import(spark, data_dir), expected)

@@ -1,0 +1,58 @@
+"""Sounds, images and arrays. All of them are made up for these tests."""
+
+import io
+import wave
+
+import numpy as np
+import pytest
+from pyspark.errors import PythonException
+
+from kvflow import export_elements, import_elements
+from kvflow.formats.media import CODECS, Codec
+from tests.support.tables import assert_same_rows
+from tests.support.trees import make_tree
+
+
+@pytest.mark.parametrize(
+    ("format", "objects"),
+    [
+        ("wav", [(44100, 2, [-32768, 32767, 0, -1]), (8000, 1, [])]),
+        ("pgm", [(2, 1, 255, [10, 32]), (1, 2, 65535, [256, 65535])]),
+        ("npy", [([2, 1], [0.5, float("nan")]), ([], [7.0]), ([0], [])]),
+    ],
+)
+def test_round_trip(spark, tmp_path, format, objects):
+    rows = [(f"/{n}.{format}", *elements) for n, elements in enumerate(objects)]
+    files = spark.createDataFrame(rows, f"path string, {CODECS[format].elements}")
+    root = export_elements(files, tmp_path / "out", format)
+    assert_same_rows(import_elements(spark, root, format).drop("path"), objects)
+
+
+@pytest.mark.parametrize(
+    ("width", "frames", "samples"),
+    [(1, "00 80 ff", [-128, 0, 127]), (3, "000080 ffffff 010000", [-(2**23), -1, 1])],
+)
+def test_sounds_of_other_sample_widths(width, frames, samples):
+    content = io.BytesIO()
+    with wave.open(content, "wb") as sound:
+        sound.setparams((1, width, 8000, 0, "NONE", ""))
+        sound.writeframes(bytes.fromhex(frames))
+    assert CODECS["wav"].decode(content.getvalue())["samples"].tolist() == samples
+
+
+def test_a_value_that_does_not_fit_is_refused():
+    with pytest.raises(ValueError, match="8 bits"):
+        CODECS["pgm"].encode(width=1, height=1, white=255, pixels=[256])
+
+
+def test_only_the_named_elements_are_imported(spark, tmp_path):
+    np.save(tmp_path / "grid.npy", np.zeros((3, 4), np.int16))
+    assert_same_rows(import_elements(spark, tmp_path, "npy", ["shape"]).drop("path"), [([3, 4],)])
+
+
+def test_a_codec_of_ones_own(spark, tmp_path):
+    number = Codec("number long", decode=lambda content: {"number": int(content)})
+    make_tree(tmp_path, {"good": b"12", "culprit": b"twelve"})
+    assert import_elements(spark, tmp_path / "good", number).first().number == 12
+    with pytest.raises(PythonException, match="while importing .*culprit"):
+        import_elements(spark, tmp_path, number).collect()

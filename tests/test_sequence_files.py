@@ -14,7 +14,7 @@ from kvflow.formats.sequence_format import CODEC_CLASSES, READABLE_CLASSES, TYPE
 from kvflow.sources.sequence_audit import read_numbered_pairs
 from tests.support import naive_files
 from tests.support.naive_files import Map, build, encode
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, physical_plan, rows_of
 from tests.support.trees import failing_once, make_tree, snapshot
 
 COUNTS = "key string, value long"
@@ -115,7 +115,7 @@ def test_a_scan_is_not_broadcast_for_having_few_files(spark, tmp_path, monkeypat
     monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
     make_tree(tmp_path, {"file": build(LETTERS)})
     joined = read_pairs(spark, tmp_path, COUNTS).join(read_pairs(spark, tmp_path, COUNTS), "key")
-    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in physical_plan(joined)
 
 
 @pytest.mark.parametrize(

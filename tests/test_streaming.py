@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from kvflow.plans import streams
 from kvflow.sources import filesystem
 from kvflow.sources.catalog import SCHEMAS
 from kvflow.streaming import files, totals, traffic
@@ -77,18 +78,18 @@ def ids_logged_after(hits, delay):
 def test_key_totals(spark, odd_dir, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "count_pairs", totals.KeyTotals)
     result = feed.deliver_in_thirds(stored_rows(odd_dir, "count_pairs")[::-1], monkeypatch)
-    assert_matches_sql(result, totals.KEY_TOTALS_SQL, odd_dir)
+    assert_matches_sql(result, streams.STREAM_KEY_TOTALS_SQL, odd_dir)
 
 
 def test_latest_hits(spark, odd_dir, hits, tmp_path, monkeypatch):
     result = Feed(spark, tmp_path, "web_hits", traffic.LatestHits).deliver_in_thirds(hits[::-1], monkeypatch)
-    assert_matches_sql(result, traffic.LATEST_HITS_SQL, odd_dir)
+    assert_matches_sql(result, streams.STREAM_LATEST_HIT_UPSERT_SQL, odd_dir)
 
 
 def test_windowed_traffic(spark, odd_dir, hits, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "web_hits", traffic.WindowedTraffic)
     result = feed.deliver_in_thirds(in_order_of_arrival(hits) + hits[:50], monkeypatch)
-    assert_matches_sql(result, traffic.WINDOWED_TRAFFIC_SQL, odd_dir)
+    assert_matches_sql(result, streams.STREAM_WINDOWED_TRAFFIC_SQL, odd_dir)
     unusable = ids_logged_after(hits, timedelta(hours=1)) | {hit[:1] for hit in hits if not hit[2]}
     assert_same_rows(feed.job.set_aside.read(spark).select("hit_id"), unusable)
 
@@ -96,7 +97,7 @@ def test_windowed_traffic(spark, odd_dir, hits, tmp_path, monkeypatch):
 def test_visitor_sessions(spark, odd_dir, hits, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "web_hits", traffic.VisitorSessions)
     result = feed.deliver_in_thirds(in_order_of_arrival(hits) + hits[:50], monkeypatch, after_moves=2)
-    assert_matches_sql(result, traffic.VISITOR_SESSIONS_SQL, odd_dir)
+    assert_matches_sql(result, streams.STREAM_VISITOR_SESSIONS_SQL, odd_dir)
     too_late = ids_logged_after(hits, timedelta(days=1))
     assert_same_rows(feed.job.too_late.read(spark).select("hit_id"), too_late)
 
@@ -115,7 +116,7 @@ def test_a_late_hit_joins_two_sessions(spark, tmp_path):
 def test_daily_export_that_dies_while_publishing(spark, odd_dir, hits, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "web_hits", files.DailyPairExport)
     result = feed.deliver_in_thirds(hits[::-1], monkeypatch, after_moves=3)
-    assert_matches_sql(result, files.DAILY_PAIR_EXPORT_SQL, odd_dir)
+    assert_matches_sql(result, streams.STREAM_EXPORT_PAIRS_SQL, odd_dir)
     finished = snapshot(tmp_path / "job/days")
     feed.deliver(hits)
     assert snapshot(tmp_path / "job/days") == finished
