@@ -14,7 +14,9 @@ from kvflow.sources.tables import format_for, write_table
 
 def main(arguments: list[str] | None = None) -> None:
     jobs = find_jobs()
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    summaries = (
+        f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()
+    )
     parser = argparse.ArgumentParser(
         prog="kvflow",
         description="Run a ready-made job and show or export its result.",

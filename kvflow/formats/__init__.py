@@ -1 +1 @@
-"""Byte layouts that Spark has no reader for. Tasks use these on the pieces that Spark gives them."""
+"""Byte layouts that Spark has no reader for, used inside the tasks of scans and writes."""

@@ -31,7 +31,9 @@ def winning_rules(rules: Column, name: str, value: str) -> Column:
     def look_up(stored: Column) -> Column:
         return F.transform(
             _computed_once(F.sort_array(latest_first), winners),
-            lambda rule: F.struct(rule["name"].alias(name), stored[-rule["age"]][value].alias(value)),
+            lambda rule: F.struct(
+                rule["name"].alias(name), stored[-rule["age"]][value].alias(value)
+            ),
         )
 
     return _computed_once(rules, look_up)

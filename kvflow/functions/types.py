@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Schema = T.StructType | str
@@ -62,8 +61,11 @@ def normalize_types(rows: DataFrame) -> DataFrame:
     Dates, times, intervals and variants have no place in a record and raise a ``TypeError`` that
     names the column.
     """
-    types = {field.name: record_type(field.dataType, field.name) for field in rows.schema}
-    return rows.select([F.col(quoted(name)).cast(types[name]).alias(name) for name in rows.columns])
+    types = [record_type(field.dataType, field.name) for field in rows.schema]
+    # By position, since names may repeat or hold dots.
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(types))))
+    widened = [numbered[place].cast(wider) for place, wider in enumerate(types)]
+    return numbered.select(widened).toDF(*rows.columns)
 
 
 def quoted(name: str) -> str:

@@ -24,6 +24,7 @@ from kvflow.sources.listing import (
     expand_globs,
     list_tree,
     nearest_entries,
+    own_home,
     stat_paths,
     tree_root,
 )
@@ -89,21 +90,27 @@ def copy_tree(spark: SparkSession, source: str, target: str, *, resume: bool = F
 def copy_files(manifest: DataFrame, root: str | None = None) -> DataFrame:
     """Copy each row's ``source`` file to its ``target``, and return the status of the targets.
 
-    The paths are absolute below ``root``. Nothing is copied unless every source is a file and no
+    The paths lie below ``root``. Nothing is copied unless every source is a file and no
     target exists or has two different sources.
     """
     root = tree_root(manifest.sparkSession, root)
-    per_target = manifest.groupBy("target").agg(
+    home = own_home(manifest.sparkSession, root)
+    resolved = {name: paths.resolve_path(F.col(name), home) for name in ("source", "target")}
+    per_target = manifest.withColumns(resolved).groupBy("target")
+    per_target = per_target.agg(
         F.min("source").alias("source"), (F.min("source") != F.max("source")).alias("contested")
     )
     taken = (F.col("exists") | F.col("contested")).alias("taken")
     targets = stat_paths(per_target, "target", root).select("source", "target", taken)
     checked, found = materialize_and_measure(
         stat_paths(targets, "source", root),
-        missing=F.min(F.when(~F.col("is_file"), F.coalesce("source", F.lit("a null path")))),
+        unnamed=F.count_if(F.col("source").isNull() | F.col("target").isNull()),
+        missing=F.min(F.when(~F.col("is_file"), F.col("source"))),
         taken=F.min(F.when(F.col("taken"), F.col("target"))),
         first=F.min("target"),
     )
+    if found["unnamed"]:
+        raise ValueError("Every row of a manifest needs a source and a target")
     if found["missing"] is not None:
         raise FileNotFoundError(f"No file to copy at {found['missing']}")
     if found["taken"] is not None:

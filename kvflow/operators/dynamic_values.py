@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kvflow.functions.types import as_struct_type
-from kvflow.session import map_batches
 from kvflow.formats import typed_bytes
 from kvflow.formats.typed_bytes import TYPE_NAMES, MalformedValue, StoredMap
+from kvflow.functions.types import as_struct_type
+from kvflow.session import map_batches
 
 _ROWS_PER_BATCH = 20_000
 
@@ -50,7 +50,9 @@ def _replace_columns(
             while chunk := list(islice(results, _ROWS_PER_BATCH)):
                 owners, made = zip(*chunk)
                 kept = batch.drop_columns(columns).take(pa.array(owners)).columns
-                yield pa.record_batch(kept + pa.array(made, added_type).flatten(), names=output.names)
+                yield pa.record_batch(
+                    kept + pa.array(made, added_type).flatten(), names=output.names
+                )
 
     return map_batches(rows, run, output)
 
@@ -89,7 +91,9 @@ def explode_nodes(rows: DataFrame, column: str) -> DataFrame:
     boolean, or a container's length), ``real_value`` and ``text_value`` (also bytes, in hex) is
     set. A malformed value gives one row of the type "malformed".
     """
-    schema = "node_path string, type_name string, int_value long, real_value double, text_value string"
+    schema = (
+        "node_path string, type_name string, int_value long, real_value double, text_value string"
+    )
     nodes = _replace_columns(rows, [column], _node_rows, schema)
     entries = F.when(F.col("type_name") == "map", F.expr("int_value div 2"))
     return nodes.withColumn("int_value", F.coalesce(entries, "int_value"))
@@ -135,7 +139,8 @@ def _record_types(key_data: bytes, value_data: bytes) -> list[tuple]:
         key, value = typed_bytes.decode(key_data or b""), typed_bytes.decode(value_data or b"")
     except MalformedValue:
         return [(None, None, None)]
-    items = value[1::2] if isinstance(value, StoredMap) else value if isinstance(value, list) else []
+    members = value if isinstance(value, list) else []
+    items = members[1::2] if isinstance(value, StoredMap) else members
     return [(_type_set([key]), _type_set([value]), _type_set(items))]
 
 
@@ -154,7 +159,10 @@ def summarize_types(rows: DataFrame, group: str, key: str, value: str) -> DataFr
     or maps. Integers with reals give "real", lists with empty maps "list", other mixes "mixed".
     """
     typed = _replace_columns(
-        rows.select(group, key, value), [key, value], _record_types, "keys int, values int, items int"
+        rows.select(group, key, value),
+        [key, value],
+        _record_types,
+        "keys int, values int, items int",
     )
     value_type = _merged_type(F.bit_or("values"))
     return typed.groupBy(group).agg(

@@ -36,12 +36,9 @@ def rank_nodes(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     """PageRank: ``node`` and ``score``. Nodes without edges share their score among all nodes."""
     pairs = materialize(pairs.distinct())
     has_edges = F.col("degree") > 0
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("target").isNotNull().alias("leaves")),
-        F.struct(F.col("target").alias("node"), F.lit(False).alias("leaves")),
-    )
+    ends = pairs.selectExpr("stack(2, source, target IS NOT NULL, target, false) AS (node, leaves)")
     degrees, counts = materialize_and_measure(
-        pairs.select(F.inline(ends)).dropna().groupBy("node").agg(F.count_if("leaves").alias("degree")),
+        ends.dropna().groupBy("node").agg(F.count_if("leaves").alias("degree")),
         nodes=F.count("*"),
         dead_ends=F.count_if(~has_edges),
     )
@@ -73,7 +70,8 @@ def distances_to(pairs: DataFrame, goals: DataFrame) -> DataFrame:
     The next node is the smallest that is one hop closer. Both are null where no goal is in reach.
     """
     frontier, level = materialize_and_measure(
-        goals.selectExpr("node", "0 AS hops", "CAST(NULL AS BIGINT) AS next_node"), size=F.count("*")
+        goals.selectExpr("node", "0 AS hops", "CAST(NULL AS BIGINT) AS next_node"),
+        size=F.count("*"),
     )
     levels, hops = [frontier], 0
     with repeated_join(_edges(pairs).distinct(), "target", spread_by="source") as edges_into:
@@ -148,6 +146,8 @@ def connected_components(pairs: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges = pairs.select("source", F.coalesce("target", "source").alias("target"))
     assignments = []
     while True:
+        # Sorted, so that a recomputed task forms the same chunks and names the same leaders.
+        edges = edges.sortWithinPartitions("source", "target")
         # Leaders go by hash, not by id: a chain of ascending ids would shrink one node at a time.
         hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end) for end in edges.columns})
         candidates = F.sort_array(F.collect_set(F.struct(F.xxhash64("leader"), "leader")))

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvflow.formats.sequence_format import READABLE_CLASSES
 from kvflow.functions.numbers import exact_sum
 from kvflow.functions.types import Schema
 from kvflow.operators.jobs import JobResult, run_job
@@ -18,7 +19,6 @@ from kvflow.session import materialize_and_measure
 from kvflow.sources import filesystem, globs
 from kvflow.sources.filesystem import DIRECTORY
 from kvflow.sources.inputs import BYTES_PER_TASK, Paths, deal_out, input_ranges
-from kvflow.formats.sequence_format import READABLE_CLASSES
 from kvflow.sources.sequence_scan import read_pairs, scan_pieces
 from kvflow.sources.sequence_sink import read_notes, write_pairs
 
@@ -43,7 +43,8 @@ def compact_files(
     a record also writes it, and a large folder is shared among as many tasks as it gets files.
     """
     filesystem.require_absent(filesystem.qualify(spark, output))
-    pieces = input_ranges(spark, inputs, min(file_bytes, BYTES_PER_TASK)).withColumn("folder", folder)
+    pieces = input_ranges(spark, inputs, min(file_bytes, BYTES_PER_TASK))
+    pieces = pieces.withColumn("folder", folder)
     length = F.col("stop") - F.col("start")
     packed = running_total(pieces, ["folder"], ["path", "start"], length)
     file_count = F.when(F.col("preceding") == 0, F.ceil(F.col("group_total") / file_bytes))
@@ -102,13 +103,17 @@ def merge_totals(deliveries: DataFrame, output: str, previous: str | None = None
         raise ValueError("Every row must name its delivery")
 
     def part(records: Column, total: Column, is_new: bool) -> Column:
-        return F.struct(records.alias("records"), total.alias("total"), F.lit(is_new).alias("is_new"))
+        return F.struct(
+            records.alias("records"), total.alias("total"), F.lit(is_new).alias("is_new")
+        )
 
     one = F.lit(1).cast("long")
     inputs = [to_pairs(deliveries, "key", part(one, F.col("value"), True), ~delivery.isin(merged))]
     if previous:
         stored = read_pairs(spark, globs.escape(previous), _TOTALS_SCHEMA)
-        inputs.append(to_pairs(stored, "key", part(F.col("value.records"), F.col("value.total"), False)))
+        inputs.append(
+            to_pairs(stored, "key", part(F.col("value.records"), F.col("value.total"), False))
+        )
 
     is_new = F.col("value.is_new")
     action = F.when(F.every(is_new), "inserted").when(F.some(is_new), "updated").otherwise("kept")

@@ -1,4 +1,4 @@
-"""Sparse matrices held as pairs: (``row_id``, ``col_id``) to ``cell_value``, one row per position."""
+"""Sparse matrices as rows of ``row_id``, ``col_id`` and ``cell_value``, one per position."""
 
 from __future__ import annotations
 

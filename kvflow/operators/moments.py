@@ -43,7 +43,9 @@ def moments(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
 
     means = _array(f"{origin[i]} + sum(x{i}) / count(*)" for i in places)
     matrix = _array(_array(covariance(i, j) for j in places) for i in places)
-    return shifted.selectExpr("count(*) AS samples", f"{means} AS means", f"{matrix} AS covariances")
+    return shifted.selectExpr(
+        "count(*) AS samples", f"{means} AS means", f"{matrix} AS covariances"
+    )
 
 
 def _array(items: Iterable[str]) -> str:

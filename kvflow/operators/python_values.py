@@ -67,7 +67,9 @@ def to_arrow(values: list, data_type: pa.DataType) -> pa.Array:
     if is_struct:
         if lengths.count(data_type.num_fields) != len(values):
             raise TypeError(f"A step emitted a tuple of another length than {data_type}")
-        fields = [to_arrow(list(map(itemgetter(i), values)), f.type) for i, f in enumerate(data_type)]
+        fields = [
+            to_arrow(list(map(itemgetter(i), values)), f.type) for i, f in enumerate(data_type)
+        ]
         return pa.StructArray.from_arrays(fields, fields=list(data_type), mask=nulls)
     members = chain.from_iterable((value.items() for value in values) if is_map else values)
     members = to_arrow(list(members), data_type.field(0).type)

@@ -15,6 +15,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kvflow.functions.types import Schema, as_pairs, pair_schema
@@ -74,7 +75,9 @@ def combine_pairs(pairs: DataFrame, combiner: ReduceFunction | Column) -> DataFr
     pairs = as_pairs(pairs)
     if isinstance(combiner, Column):
         return aggregate_pairs(pairs, combiner)
-    return _run_step(pairs.sortWithinPartitions(*key_order(pairs)), _per_key(combiner), pairs.schema)
+    # Any order that brings equal keys together will do, and Spark sorts fastest by a number.
+    together = pairs.sortWithinPartitions(F.xxhash64(*key_order(pairs)), *key_order(pairs))
+    return _run_step(together, _per_key(combiner), pairs.schema)
 
 
 def _per_key(function: ReduceFunction) -> Callable[[Iterator[Record]], Iterator[Record]]:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvflow.functions import paths
+from kvflow.operators.joins import salted_join
+from kvflow.session import shuffle_partitions
 from kvflow.sources.filesystem import FILE
 from kvflow.sources.listing import expand_globs, stat_paths
 
@@ -18,19 +20,12 @@ def check_submissions(submissions: DataFrame, root: str | None = None) -> DataFr
     its ``input_files``, each counted once for every input that reaches it, in ``input_bytes``.
     """
     is_complete = F.coalesce(F.array_size("inputs") > 0, F.lit(False)) & F.col("output").isNotNull()
-    inputs = submissions.where(is_complete).select("id", F.posexplode("inputs").alias("place", "input"))
-    entries = expand_globs(inputs, paths.star_glob(F.col("input")), root, max_depth=1)
-
-    path = F.col("path")
-    in_hidden_match = (F.col("depth") == 1) & paths.has_hidden_name(paths.parent_path(path))
+    inputs = submissions.where(is_complete).select("id", F.explode("inputs").alias("input"))
     reached = (
-        entries.where(~paths.has_hidden_name(path) & ~in_hidden_match)
+        salted_join(inputs, _size_inputs(inputs, root), "input", spread_by="id")
         .groupBy("id")
-        .agg(
-            F.count_distinct("place").alias("matched"),
-            F.count_if(F.col("kind") == FILE).alias("files"),
-            F.sum("size").alias("bytes"),
-        )
+        .agg(F.count("*"), F.sum("files"), F.sum("bytes"))
+        .toDF("id", "matched", "files", "bytes")
     )
     verdict = (
         F.when(~is_complete, "invalid")
@@ -48,3 +43,19 @@ def check_submissions(submissions: DataFrame, root: str | None = None) -> DataFr
             F.when(verdict == "accepted", F.col("bytes")).alias("input_bytes"),
         )
     )
+
+
+def _size_inputs(inputs: DataFrame, root: str | None) -> DataFrame:
+    """``files`` and ``bytes`` of each ``input`` that matches. Each is listed just once."""
+    # A fixed number of tasks: these rows are small, but each stands for calls to the file system.
+    distinct = inputs.select("input").distinct().repartition(
+        shuffle_partitions(inputs.sparkSession)
+    )
+    entries = expand_globs(distinct, paths.star_glob(F.col("input")), root, max_depth=1)
+    path = F.col("path")
+    in_hidden_match = (F.col("depth") == 1) & paths.has_hidden_name(paths.parent_path(path))
+    return (
+        entries.where(~paths.has_hidden_name(path) & ~in_hidden_match)
+        .groupBy("input")
+        .agg(F.count_if(F.col("kind") == FILE).alias("files"), F.sum("size").alias("bytes"))
+    )

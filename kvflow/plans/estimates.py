@@ -16,7 +16,7 @@ from kvflow.sources.catalog import load_table
 SKETCH_LG_REGISTERS = 14
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 
 # The frequent-items sketch overcounts by less than 3.5 / TRACKED_KEYS of all records.
 TRACKED_KEYS = 20_000

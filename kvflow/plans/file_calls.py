@@ -12,20 +12,31 @@ from kvflow.plans.datasets import restore_home_directories
 from kvflow.session import work_path
 from kvflow.sources.catalog import load_table, use_all_cores
 from kvflow.sources.filesystem import FILE
-from kvflow.sources.listing import contents_pattern, list_directories, list_files, list_matches, stat_paths
+from kvflow.sources.listing import (
+    contents_pattern,
+    list_directories,
+    list_files,
+    list_matches,
+    stat_paths,
+)
 
 
 def _calls(spark: SparkSession, data_dir: str, verb: str) -> DataFrame:
     return use_all_cores(load_table(spark, data_dir, "dfs_calls").where(F.col("verb") == verb))
 
 
+def _home() -> Column:
+    return F.concat(F.lit("/user/"), "user_name")
+
+
 def _resolved(typed_path: Column) -> Column:
-    return resolve_path(typed_path, home=F.concat(F.lit("/user/"), "user_name"))
+    return resolve_path(typed_path, _home())
 
 
 def list_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that each "list" call finds in its plain directories, by default the home."""
-    sources = F.when(F.array_size("source_paths") > 0, F.col("source_paths")).otherwise(F.lit(["."]))
+    named = F.col("source_paths")
+    sources = F.when(F.array_size(named) > 0, named).otherwise(F.lit(["."]))
     requests = (
         _calls(spark, data_dir, "list")
         .withColumn("source", F.explode(sources))
@@ -52,16 +63,13 @@ def list_globbed_directories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existence, kind, size, time and absolute name of every path in the "stat" calls."""
-    requests = (
-        _calls(spark, data_dir, "stat")
-        .select("call_id", "user_name", F.posexplode("source_paths").alias("path_index", "source"))
-        .select("call_id", "path_index", _resolved(F.col("source")).alias("path"))
+    requests = _calls(spark, data_dir, "stat").select(
+        "call_id", "user_name", F.posexplode("source_paths").alias("path_index", "source")
     )
     root = restore_home_directories(spark, data_dir, with_times=True).root
-    return (
-        stat_paths(requests, "path", root)
-        .drop("path")
-        .withColumnsRenamed({"exists": "path_exists", "size": "byte_count", "modified": "modified_at"})
+    answers = stat_paths(requests, "source", root, _home()).drop("user_name", "source")
+    return answers.withColumnsRenamed(
+        {"exists": "path_exists", "size": "byte_count", "modified": "modified_at"}
     )
 
 
@@ -73,7 +81,8 @@ def copy_requested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         _resolved(F.col("target_path")).alias("target"),
     )
     root = restore_home_directories(spark, data_dir).root
-    return copy_requests(requests, work_path(spark, "copies"), root).withColumnRenamed("id", "call_id")
+    reports = copy_requests(requests, work_path(spark, "copies"), root)
+    return reports.withColumnRenamed("id", "call_id")
 
 
 def collect_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

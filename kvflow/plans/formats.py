@@ -75,7 +75,9 @@ def csv_in_csv_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
         include_hidden=True,
     )
     pairs = records.where((F.col("term") != "") & F.col("amount").isNotNull())
-    job = sum_per_key(spark, write_pairs(pairs, work_path(spark, "pairs")), work_path(spark, "totals"))
+    job = sum_per_key(
+        spark, write_pairs(pairs, work_path(spark, "pairs")), work_path(spark, "totals")
+    )
     exported = write_table(job.read(), work_path(spark, "totals") + ".csv")
     return read_table(spark, exported, schema="term string, total long")
 
@@ -95,7 +97,9 @@ def export_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text file in the home directories as one string, with its length in code points."""
     tree = restore_home_directories(spark, data_dir)
-    texts = read_texts(spark, tree.glob("/"), suffixes=[".txt"], recursive=True, include_hidden=True)
+    texts = read_texts(
+        spark, tree.glob("/"), suffixes=[".txt"], recursive=True, include_hidden=True
+    )
     return texts.select(
         tree.archived_path("path"),
         F.col("text").alias("file_text"),

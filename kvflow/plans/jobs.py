@@ -40,7 +40,9 @@ def summarize_keys(spark: SparkSession, inputs: Inputs, output: str) -> JobResul
         F.min("value").alias("smallest"),
         F.max("value").alias("largest"),
     )
-    return run_job(spark, "summarize keys", inputs, output, None, summary, input_schema=COUNT_SCHEMA)
+    return run_job(
+        spark, "summarize keys", inputs, output, None, summary, input_schema=COUNT_SCHEMA
+    )
 
 
 def grand_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +185,9 @@ def user_defined_job(spark: SparkSession, data_dir: str) -> DataFrame:
         count_folders(spark, data_dir),
         work_path(spark, "profile"),
         mapper=classify,
-        map_schema="key struct<script:string,size_band:string>, value struct<records:long,total:long>",
+        map_schema=(
+            "key struct<script:string,size_band:string>, value struct<records:long,total:long>"
+        ),
         combiner=add_up,
         reducer=add_up,
         input_schema=COUNT_SCHEMA,

@@ -27,7 +27,9 @@ def reverse_link_lists(spark: SparkSession, data_dir: str, chunk_size: int = 100
 
 def link_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's neighbours, and the triangles it is a corner of."""
-    return graphs.count_triangles(_links(spark, data_dir)).toDF("page_id", "neighbours", "triangles")
+    return graphs.count_triangles(_links(spark, data_dir)).toDF(
+        "page_id", "neighbours", "triangles"
+    )
 
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,9 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_distance_to_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks from each page to the page that most others link to, and the next one to take."""
     links = _links(spark, data_dir)
-    ends = links.distinct().selectExpr("stack(2, source, 0, target, int(source != target)) AS (node, vote)")
+    ends = links.distinct().selectExpr(
+        "stack(2, source, 0, target, int(source != target)) AS (node, vote)"
+    )
     votes = ends.dropna().groupBy("node").agg(F.sum("vote").alias("votes"))
     hub = votes.orderBy(F.desc("votes"), "node").limit(1)
     return graphs.distances_to(links, hub).toDF("page_id", "hops", "next_page")

@@ -21,7 +21,8 @@ def disk_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = load_table(spark, data_dir, "dfs_listing").distinct()
     is_file = F.col("kind") == FILE
-    per_parent = entries.groupBy("cluster_name", paths.parent_path(F.col("file_path")).alias("parent")).agg(
+    parent = paths.parent_path(F.col("file_path")).alias("parent")
+    per_parent = entries.groupBy("cluster_name", parent).agg(
         F.count_if(is_file).alias("files"),
         F.count_if(F.col("kind") == DIRECTORY).alias("directories"),
         F.sum(F.when(is_file, F.col("byte_count"))).alias("bytes"),
@@ -58,7 +59,9 @@ def backup_copy_plan(
     A path needs a "copy", "create" or "replace", is "extra" in the target, or is a "conflict" of
     a file with a directory. One aggregation both drops repeated rows and pairs up the clusters.
     """
-    entries = load_table(spark, data_dir, "dfs_listing").where(F.col("cluster_name").isin(source, target))
+    entries = load_table(spark, data_dir, "dfs_listing").where(
+        F.col("cluster_name").isin(source, target)
+    )
 
     def entry_on(cluster: str) -> Column:
         def there(value: Column) -> Column:
@@ -95,7 +98,8 @@ def job_output_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     path, number = F.col("file_path"), F.col("number")
     files = (
         load_table(spark, data_dir, "dfs_listing")
-        .where((F.col("kind") == FILE) & (path.rlike(_DATA_FILE_NUMBER) | path.endswith(f"/{SUCCESS_MARKER}")))
+        .where(F.col("kind") == FILE)
+        .where(path.rlike(_DATA_FILE_NUMBER) | path.endswith(f"/{SUCCESS_MARKER}"))
         .where(~paths.has_hidden_part(paths.parent_path(path)))
         .select("cluster_name", "file_path", "byte_count")
         .distinct()
@@ -107,7 +111,9 @@ def job_output_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.max(number) + 1 - F.count_distinct(number), F.lit(0)).alias("missing_numbers"),
         F.some(number.isNull()).alias("has_success"),
     )
-    return folders.withColumn("complete", F.expr("has_success AND data_files > 0 AND missing_numbers = 0"))
+    return folders.withColumn(
+        "complete", F.expr("has_success AND data_files > 0 AND missing_numbers = 0")
+    )
 
 
 DISK_USAGE_ROLLUP_SQL = """

@@ -26,7 +26,7 @@ def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_power_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dominant eigenvector of the matrix "a", as far as ten products with a vector get to it."""
+    """The dominant eigenvector of the matrix "a", as estimated by ten matrix-vector products."""
     return power_iteration(_matrix(spark, data_dir, "a"), iterations=10)
 
 

@@ -40,7 +40,9 @@ def principal_components(spark: SparkSession, data_dir: str, count: int = 3) ->
         for component, (variance, axis) in enumerate(axes, start=1)
         for place, loading in enumerate(axis)
     ]
-    return small_table(spark, rows, "component int, feature_index int, loading double, variance double")
+    return small_table(
+        spark, rows, "component int, feature_index int, loading double, variance double"
+    )
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def logistic_regression_scores(
     model = model.fit(training)
     weights = model.coefficients.toArray().tolist()
     margin = sum((x * weight for x, weight in zip(_features(), weights)), F.lit(model.intercept))
-    return samples.select("sample_id", "trained_on", (1 / (1 + F.exp(-margin))).alias("probability"))
+    return samples.select(
+        "sample_id", "trained_on", (1 / (1 + F.exp(-margin))).alias("probability")
+    )
 
 
 def kmeans_clusters(

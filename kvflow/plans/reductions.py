@@ -24,7 +24,7 @@ def rekey_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_records_and_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages with at least two failed requests, and how many of those were the server's fault."""
+    """The pages with at least two failed requests, and how many of those were server errors."""
     is_failure = is_error() & F.col("page_id").isNotNull()
     failures = distinct_hits(spark, data_dir, "page_id", "http_status", where=is_failure)
     counts = F.struct(
@@ -54,7 +54,9 @@ def keyed_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_values_to_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's outgoing links as one sorted list, repeats and broken links included."""
     lists = group_pairs(to_pairs(load_table(spark, data_dir, "page_links"), "from_page", "to_page"))
-    return lists.selectExpr("key AS from_page", "value AS to_pages", "bigint(size(value)) AS link_count")
+    return lists.selectExpr(
+        "key AS from_page", "value AS to_pages", "bigint(size(value)) AS link_count"
+    )
 
 
 def reduce_top_values(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvflow.formats.sequence_format import INT_WRITABLE, LONG_WRITABLE, TEXT
 from kvflow.functions.maps import sorted_entries
 from kvflow.functions.numbers import exact_sum
 from kvflow.functions.paths import has_hidden_part, name_from_end
@@ -17,7 +18,6 @@ from kvflow.session import work_path
 from kvflow.sources import globs
 from kvflow.sources.catalog import load_table, use_all_cores
 from kvflow.sources.inputs import Paths, input_files
-from kvflow.formats.sequence_format import INT_WRITABLE, LONG_WRITABLE, TEXT
 from kvflow.sources.sequence_audit import inspect_pieces, read_sound_pairs
 from kvflow.sources.sequence_scan import read_pairs
 from kvflow.sources.sequence_sink import export_pairs, write_pairs
@@ -38,7 +38,7 @@ def sequence_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_file_import_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored profiles, whose keys are lists and whose values nest lists and maps, as columns."""
+    """The stored profiles, with list keys and values that nest lists and maps, as columns."""
     tree = restore_job_files(spark, data_dir, "/data/profiles")
     profiles = read_pairs(spark, tree.glob("/data/profiles/*/*/"), PROFILE_SCHEMA)
     tags = sorted_entries(F.col("tags"), "tag", "amount")
@@ -54,7 +54,7 @@ def sequence_file_import_inferred(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def sequence_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the pairs with record compression, setting rows with nulls aside, and read them back."""
+    """Export the pairs with record compression, rows with nulls aside, and read them back."""
     pairs = load_table(spark, data_dir, "count_pairs").select("pair_key", "pair_value")
     path = export_pairs(
         use_all_cores(pairs),
@@ -92,7 +92,7 @@ def encode_typed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every archived file that is not hidden whether a job can read it, and if not, why."""
+    """Tell for every visible archived file whether a job can read it, and if not, why."""
     files = load_table(spark, data_dir, "seq_files").where(~has_hidden_part(F.col("file_path")))
     pieces = use_all_cores(files.selectExpr("file_path AS path", "file_bytes AS content"))
     return inspect_pieces(pieces).select(
@@ -129,7 +129,11 @@ def plain_writable_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the older files of plain text keys and integer values, and read the result."""
     legacy = restore_job_files(spark, data_dir, "/data/legacy").glob("/data/legacy/*/*/")
     converted = convert_to_typed_bytes(
-        spark, legacy, work_path(spark, "converted"), COUNT_SCHEMA, (TEXT, INT_WRITABLE, LONG_WRITABLE)
+        spark,
+        legacy,
+        work_path(spark, "converted"),
+        COUNT_SCHEMA,
+        (TEXT, INT_WRITABLE, LONG_WRITABLE),
     )
     return read_pairs(spark, converted, COUNT_SCHEMA).toDF("pair_key", "pair_value")
 
@@ -151,11 +155,13 @@ def load_days(spark: SparkSession, feed_folders: Paths, table: str) -> None:
     """Load folders ``.../<day>/<feed>`` into the daily table, replacing just those days."""
     origin = [_folder_day(), name_from_end(F.col("path"), 2).alias("feed")]
     records = read_pairs(spark, feed_folders, COUNT_SCHEMA, file_columns=origin)
-    load_partitions(records.toDF("folder_day", "feed", "pair_key", "pair_value"), table, "folder_day")
+    load_partitions(
+        records.toDF("folder_day", "feed", "pair_key", "pair_value"), table, "folder_day"
+    )
 
 
 def sequence_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all days into a Parquet table, load the newest again, and summarize each day and feed."""
+    """Load all days into a Parquet table, reload the newest, and summarize each day and feed."""
     tree, table = restore_job_files(spark, data_dir, "/data/counts"), work_path(spark, "daily")
     load_days(spark, tree.glob(COUNT_FOLDERS), table)
     (newest,) = input_files(spark, tree.glob(COUNT_FOLDERS)).agg(F.max(_folder_day())).first()
@@ -170,7 +176,9 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = restore_job_files(spark, data_dir, "/data/counts").glob(COUNT_FOLDERS)
     output = compact_files(spark, inputs, work_path(spark, "compact"), _folder_day(), COUNT_SCHEMA)
 
-    before = input_files(spark, inputs).groupBy(_folder_day()).agg(F.count("*").alias("files_before"))
+    before = input_files(spark, inputs).groupBy(_folder_day()).agg(
+        F.count("*").alias("files_before")
+    )
     new_day = name_from_end(F.col("path"), 2).alias("folder_day")
     files = input_files(spark, output, recursive=True)
     after = files.groupBy(new_day).agg(F.count("*").alias("files_after"))

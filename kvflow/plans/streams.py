@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,9 @@ from kvflow.streaming.totals import KeyTotals
 from kvflow.streaming.traffic import LatestHits, VisitorSessions, WindowedTraffic
 
 
-def _backfilled(job_in: Callable[[str], StreamingJob], history: DataFrame, arrival: str) -> DataFrame:
+def _backfilled(
+    job_in: Callable[[str], StreamingJob], history: DataFrame, arrival: str
+) -> DataFrame:
     folder = work_path(history.sparkSession, "stream")
     job = job_in(f"{folder}/job")
     backfill(job, history, arrival, inbox=f"{folder}/inbox")
@@ -28,7 +31,8 @@ def stream_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sequence_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load key/value files into a table as they arrive, and tell what each one added to it."""
-    return _backfilled(FileIngest, load_table(spark, data_dir, "seq_files"), "modified_at")
+    ingest = partial(FileIngest, source_folders=["/data/counts", "/data/inbox"])
+    return _backfilled(ingest, load_table(spark, data_dir, "seq_files"), "modified_at")
 
 
 def stream_export_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

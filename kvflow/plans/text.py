@@ -21,7 +21,7 @@ from kvflow.sources.catalog import load_table, use_all_cores
 
 
 def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word follows another, from a map function that emits every neighbouring pair."""
+    """How often each word follows another, from a map function that emits all neighbours."""
     word = re.compile(f"[^{WORD_SEPARATORS}]+")
 
     def emit_neighbours(doc_id, text):
@@ -43,7 +43,8 @@ def _gather_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             {"doc_id": batch["doc_id"].take(owners), "word": lists.flatten(), "place": positions}
         )
         # Without threads, Arrow keeps each group's values in the order of the rows.
-        postings = tokens.group_by(["doc_id", "word"], use_threads=False).aggregate([("place", "list")])
+        per_word = tokens.group_by(["doc_id", "word"], use_threads=False)
+        postings = per_word.aggregate([("place", "list")])
         yield from postings.rename_columns({"place_list": "positions"}).to_batches()
 
 
@@ -54,7 +55,9 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = use_all_cores(load_table(spark, data_dir, "documents").dropna(subset="text"))
     split = documents.select("doc_id", words(F.col("text")).alias("words"))
-    postings = map_batches(split, _gather_positions, "doc_id long, word string, positions array<int>")
+    postings = map_batches(
+        split, _gather_positions, "doc_id long, word string, positions array<int>"
+    )
     counts = materialize(
         split.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")

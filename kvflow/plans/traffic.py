@@ -81,11 +81,13 @@ def exact_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         is_reached = (F.col("preceding") + F.col("count")) * 100 >= F.col("group_total") * percent
         return F.min(F.when(is_reached, F.col("load_ms"))).alias(f"p{percent}")
 
-    return ranked.groupBy("site_id").agg(F.sum("count").alias("hits"), *map(percentile, PERCENTILES))
+    return ranked.groupBy("site_id").agg(
+        F.sum("count").alias("hits"), *map(percentile, PERCENTILES)
+    )
 
 
 def map_with_session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits, bytes and cost per zone and local day, from a map step that looks up each hit's site."""
+    """Hits, bytes and cost per zone and local day, from a map step that looks up the sites."""
     sites = load_table(spark, data_dir, "edge_sites").drop("site_name")
     hits = distinct_hits(
         spark, data_dir, "site_id", "hit_time", "bytes_sent", where=F.col("hit_time").isNotNull()
@@ -112,9 +114,13 @@ def join_hits_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every input states what it adds to a page, and one aggregation brings the statements together.
     """
-    hits = distinct_hits(spark, data_dir, "page_id", "bytes_sent", where=F.col("page_id").isNotNull())
+    hits = distinct_hits(
+        spark, data_dir, "page_id", "bytes_sent", where=F.col("page_id").isNotNull()
+    )
     traffic = materialize(
-        hits.groupBy("page_id").agg(F.count("*").alias("hits"), F.sum("bytes_sent").alias("byte_total"))
+        hits.groupBy("page_id").agg(
+            F.count("*").alias("hits"), F.sum("bytes_sent").alias("byte_total")
+        )
     )
     links = load_table(spark, data_dir, "page_links")
     weighted = salted_join(
@@ -151,7 +157,8 @@ FROM (SELECT DISTINCT ON (hit_id) * FROM web_hits) WHERE hit_time IS NOT NULL GR
 DAILY_PLATFORM_VISITORS_SQL = f"""
 WITH visits AS (
     SELECT DISTINCT hit_id, cookie, hit_time::DATE AS hit_day,
-        coalesce(nullif(translate(trim(platform, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), ''),
+        coalesce(nullif(
+            translate(trim(platform, ' '), '{ascii_uppercase}', '{ascii_lowercase}'), ''),
             'unknown') AS platform
     FROM web_hits WHERE hit_time IS NOT NULL AND cookie NOT IN ('', '-')
 )

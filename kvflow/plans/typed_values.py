@@ -46,7 +46,9 @@ def group_by_raw_key(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = (
         load_table(spark, data_dir, "typed_pairs")
         .groupBy("dataset_name", "key_bytes")
-        .agg(F.count("*").alias("records"), F.count_distinct("value_bytes").alias("distinct_values"))
+        .agg(
+            F.count("*").alias("records"), F.count_distinct("value_bytes").alias("distinct_values")
+        )
     )
     return running_total(groups, ["dataset_name"], ["key_bytes"]).selectExpr(
         "dataset_name",

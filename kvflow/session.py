@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import operator
 import tempfile
+import threading
 import uuid
 import weakref
 import zipfile
@@ -33,9 +34,12 @@ DEFAULT_SETTINGS = {
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings. Every job also runs in a session of your own."""
     builder = SparkSession.builder.appName("kvflow").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -99,18 +103,23 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per Spark context."""
     context = spark.sparkContext
     package = Path(__file__).parent
-    # A package that was imported from an archive came with --py-files and is shipped already.
-    if context in _contexts_with_package or not package.is_dir():
-        return
+    with _shipping:
+        # A package that was imported from an archive came with --py-files and is shipped already.
+        if context in _contexts_with_package or not package.is_dir():
+            return
+        path = work_path(spark, "package") + ".zip"
+        filesystem.make_folder(path.rpartition("/")[0])
+        filesystem.write_bytes(path, _zipped(package))
+        context.addPyFile(path)
+        _contexts_with_package.add(context)
+
+
+def _zipped(package: Path) -> bytes:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as members:
         for module in sorted(package.rglob("*.py")):
             members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = work_path(spark, "package") + ".zip"
-    filesystem.make_folder(path.rpartition("/")[0])
-    filesystem.write_bytes(path, archive.getvalue())
-    context.addPyFile(path)
-    _contexts_with_package.add(context)
+    return archive.getvalue()
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:

@@ -22,8 +22,9 @@ def read_access_logs(
 ) -> tuple[DataFrame, Counters]:
     """The hits in all ``.log`` and ``.log.gz`` files below ``paths``, and counters of the lines.
 
-    These endings must be in lower case. Empty lines and comments are "skipped". A "bad" line goes, with its ``file_path``, to the new
-    Parquet table ``quarantine``. The logs are decompressed and parsed only once.
+    These endings must be in lower case. Empty lines and comments are "skipped". A "bad" line goes,
+    with its ``file_path``, to the new Parquet table ``quarantine``. The logs are decompressed and
+    checked only once.
     """
     quarantine = filesystem.qualify(spark, quarantine)
     filesystem.require_absent(quarantine)

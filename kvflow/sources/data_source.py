@@ -61,7 +61,9 @@ class TypedBytesSource(DataSource):
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         stored = to_arrow_schema(record_type(pair_schema(schema), "record"))
-        chosen = {f.name: self.options[f.name] for f in fields(FileLayout) if f.name in self.options}
+        chosen = {
+            f.name: self.options[f.name] for f in fields(FileLayout) if f.name in self.options
+        }
         layout, target = FileLayout(**chosen), self.options["path"]
         filesystem.require_absent(target)
         return _Writer(target, stored, layout, filesystem.Scratch(target))

@@ -57,7 +57,7 @@ class FileScan:
         return self._with_hidden_files(rows, reader) if self.include_hidden else rows
 
     def _with_hidden_files(self, rows: DataFrame, reader: DataFrameReader) -> DataFrame:
-        """Spark's sources cannot read hidden files, so they get copies with a "v" before each name."""
+        """Spark cannot read hidden files, so it is given copies with a "v" before each name."""
         folders = [posixpath.dirname(globs.split_at_wildcard(glob)[0]) for glob in self.inputs]
         top = posixpath.dirname(posixpath.commonprefix([f"{folder}/" for folder in folders]))
 

@@ -75,8 +75,12 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     root = default_root(spark)
     if uri := _URI.fullmatch(path):
         return uri[3] if uri[1] == "file" and not root else path
-    home = f"/user/{spark.sparkContext.sparkUser()}" if root else os.getcwd()
-    return root + posixpath.join(home, path)
+    return root + posixpath.join(home_directory(spark, root), path)
+
+
+def home_directory(spark: SparkSession, root: str) -> str:
+    """Where relative paths start below ``root``; on the mounted disk, the working directory."""
+    return f"/user/{spark.sparkContext.sparkUser()}" if root else os.getcwd()
 
 
 def below(root: str, path: str) -> str:
@@ -218,8 +222,8 @@ def scratch_beside(target: str) -> Iterator[str]:
 
 
 @contextmanager
-def new_folder(target: str) -> Iterator[str]:
-    """A folder to fill, which appears as ``target``, with ``_SUCCESS``, when the block ends.
+def new_folder(target: str, marker: bool = True) -> Iterator[str]:
+    """A folder to fill, which appears as ``target`` when the block ends, marked with ``_SUCCESS``.
 
     Object stores cannot rename a folder. There the target itself is filled, and only the marker
     tells that it is complete.
@@ -231,7 +235,7 @@ def new_folder(target: str) -> Iterator[str]:
         draft = target if in_place else f"{scratch}/draft"
         make_folder(draft)
         yield draft
-        if not is_complete(draft):
+        if marker and not is_complete(draft):
             write_bytes(f"{draft}/{SUCCESS_MARKER}", b"")
         if not in_place:
             move(draft, target)

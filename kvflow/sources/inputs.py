@@ -86,7 +86,7 @@ def spread_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Rows with a ``size``, each to be handled whole, over as many tasks as their sizes call for."""
+    """Rows with a ``size``, each handled whole, over as many tasks as their sizes call for."""
     _, tasks = _divide_work(files.sparkSession, *_count_and_size(files), WHOLE_FILE)
     return files.repartition(tasks)
 
@@ -136,7 +136,9 @@ def _divide_work(
 ) -> tuple[int, int]:
     """The size of a piece and the number of tasks."""
     cores = spark.sparkContext.defaultParallelism
-    range_bytes = range_bytes or min(BYTES_PER_TASK, max(MIN_RANGE_BYTES, total_bytes // cores // 4))
+    range_bytes = range_bytes or min(
+        BYTES_PER_TASK, max(MIN_RANGE_BYTES, total_bytes // cores // 4)
+    )
     most_pieces = files + total_bytes // range_bytes
     tasks_by_size = math.ceil((total_bytes + files * OPEN_COST_BYTES) / BYTES_PER_TASK)
     return range_bytes, max(1, min(most_pieces, max(tasks_by_size, cores)))

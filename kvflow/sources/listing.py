@@ -115,6 +115,10 @@ def tree_root(spark: SparkSession, root: str | None) -> str:
     return root and filesystem.qualify(spark, root).rstrip("/")
 
 
+def own_home(spark: SparkSession, root: str | None) -> Column:
+    return F.lit(filesystem.home_directory(spark, tree_root(spark, root)))
+
+
 def expand_globs(
     requests: DataFrame,
     glob: Column,
@@ -222,7 +226,7 @@ def list_files(
     patterns = [patterns] if isinstance(patterns, str) else list(patterns)
     requests = spark.createDataFrame(pa.table({"directory": directories}))
     directory = F.col("directory")
-    home = F.lit(f"/user/{spark.sparkContext.sparkUser()}")
+    home = own_home(spark, root)
     names = F.lit(patterns).cast("array<string>")
     plain = list_directories(
         requests.where(~directory.contains("*")), paths.resolve_path(directory, home), names, root
@@ -258,14 +262,19 @@ def nearest_entries(requests: DataFrame, path: Column, root: str | None = None)
     return map_batches(requests.withColumn("path", path), look_up, _with_entry_columns(requests))
 
 
-def stat_paths(requests: DataFrame, path: Column | str, root: str | None = None) -> DataFrame:
+def stat_paths(
+    requests: DataFrame, path: Column | str, root: str | None = None, home: Column | None = None
+) -> DataFrame:
     """Add ``kind, exists, is_file, is_directory, absolute_path, size, modified`` to each request.
 
-    ``path`` is absolute (see :func:`~kvflow.functions.paths.resolve_path`). For a missing or null
+    ``path`` may be spelled in any way that :func:`~kvflow.functions.paths.resolve_path` takes. A
+    relative one starts at ``home``, by default the caller's own. For a missing, null or empty
     path, ``kind`` is "none" and the last three columns are null.
     """
     path = F.col(path) if isinstance(path, str) else path
-    packed = requests.select(F.struct("*").alias("request"), path.alias("wanted"))
+    home = own_home(requests.sparkSession, root) if home is None else home
+    wanted = paths.resolve_path(path, home).alias("wanted")
+    packed = requests.select(F.struct("*").alias("request"), wanted)
     exists = F.col("depth").eqNullSafe(0)
     kind = F.when(exists, F.col("kind")).otherwise(MISSING)
     return nearest_entries(packed, F.col("wanted"), root).select(

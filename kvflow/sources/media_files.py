@@ -31,7 +31,9 @@ def import_elements(
     """
     codec = CODECS[format] if isinstance(format, str) else format
     available = as_struct_type(f"path string, {codec.elements}")
-    schema = T.StructType([available[name] for name in ["path", *(elements or available.names[1:])]])
+    schema = T.StructType(
+        [available[name] for name in ["path", *(elements or available.names[1:])]]
+    )
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +55,9 @@ def export_elements(rows: DataFrame, root: str, format: str | Codec) -> str:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = [codec.encode(**row) for row in batch.drop_columns("path").to_pylist()]
-            yield pa.record_batch({"path": batch["path"], "content": pa.array(contents, pa.binary())})
+            yield pa.record_batch(
+                {"path": batch["path"], "content": pa.array(contents, pa.binary())}
+            )
 
     elements = rows.select("path", *as_struct_type(codec.elements).names)
     return write_files(map_batches(elements, encode, "path string, content binary"), root)

@@ -16,13 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.functions.types import as_pairs, normalize_types, quoted
-from kvflow.session import map_batches
+from kvflow.formats.sequence_format import CODEC_CLASSES, COMPRESSIONS, Writer
 from kvflow.formats.typed_bytes import encode_string
 from kvflow.formats.typed_columns import encode_column
+from kvflow.functions.types import as_pairs, normalize_types, pair_schema, quoted
+from kvflow.session import map_batches
 from kvflow.sources import filesystem
 from kvflow.sources.filesystem import HIDDEN_PREFIXES, SUCCESS_MARKER
-from kvflow.formats.sequence_format import CODEC_CLASSES, COMPRESSIONS, Writer
 
 _NOTES_FILE = "_logs/notes.json"
 _PARALLEL_RENAMES = 32
@@ -122,19 +122,20 @@ def export_pairs(pairs: DataFrame, path: str, set_aside: str, **write_options) -
 
 
 def _checked_records(pairs: DataFrame, folder_column: str | None) -> DataFrame:
+    """The key and the value in record types, and then any folder as text."""
     if folder_column is None:
         return as_pairs(normalize_types(pairs))
-    as_pairs(pairs.drop(folder_column))
-    others = [F.col(quoted(name)) for name in pairs.drop(folder_column).columns]
-    records = pairs.select(*others, F.col(quoted(folder_column)).cast("string"))
-    return normalize_types(records).toDF("key", "value", "folder")
+    records = pairs.drop(folder_column)
+    pair_schema(records.schema)
+    folder = F.col(quoted(folder_column)).cast("string")
+    return normalize_types(pairs.select(*map(quoted, records.columns), folder))
 
 
 def _by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
-    for folder in pc.unique(batch["folder"]).tolist():
+    for folder in pc.unique(batch[2]).tolist():
         if not folder or "/" in folder or folder.startswith(HIDDEN_PREFIXES):
             raise ValueError(f"{folder!r} cannot be the name of an output folder")
-        yield folder, batch.filter(pc.equal(batch["folder"], folder))
+        yield folder, batch.filter(pc.equal(batch[2], folder))
 
 
 def commit_parts(parts: list[tuple[str, str]], draft: str) -> None:

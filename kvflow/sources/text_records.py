@@ -34,7 +34,7 @@ _TIME_FORMAT_OPTIONS = {
 def read_lines(scan: FileScan) -> DataFrame:
     """``value`` and ``SOURCE_PATH`` of each line. Lines end in LF or CRLF; a lone CR is text."""
     lines = scan.load("text", None, {"lineSep": "\n"})
-    return lines.withColumn("value", without_final_cr(F.col("value")))
+    return lines.withColumn("value", without_final_cr(F.make_valid_utf8("value")))
 
 
 def read_records(
@@ -66,7 +66,8 @@ def read_records(
 
 
 def _is_parsed_here(data_type: T.DataType) -> bool:
-    return isinstance(data_type, (T.NumericType, T.BooleanType)) or data_type in _TIME_FORMAT_OPTIONS
+    is_time = data_type in _TIME_FORMAT_OPTIONS
+    return is_time or isinstance(data_type, (T.NumericType, T.BooleanType))
 
 
 def _parse(text: Column, data_type: T.DataType, options: dict) -> Column:

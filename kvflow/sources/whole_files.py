@@ -99,17 +99,18 @@ def write_files(entries: DataFrame, root: str) -> str:
 
     ``entries`` has a unique ``path`` below the root, starting with a slash, and binary or text
     ``content``, where null gives an empty file. An optional ``kind`` marks rows as "directory",
-    and an optional ``modified`` sets their times. A file is renamed into place once it is whole,
-    so a retried task never exposes half of one.
+    and an optional ``modified`` sets their times. The tree appears only once it is complete.
     """
     root = filesystem.qualify(entries.sparkSession, root).rstrip("/")
-    filesystem.require_absent(root)
     is_folder = F.col("kind") == DIRECTORY if "kind" in entries.columns else F.lit(False)
 
-    with filesystem.scratch_beside(root) as scratch:
+    with (
+        filesystem.new_folder(root, marker=False) as draft,
+        filesystem.scratch_beside(draft) as scratch,
+    ):
 
         def write(path: str, folder: bool, content: bytes | None) -> None:
-            target = filesystem.below(root, path)
+            target = filesystem.below(draft, path)
             if folder:
                 filesystem.make_folder(target)
                 return
@@ -117,7 +118,6 @@ def write_files(entries: DataFrame, root: str) -> str:
             filesystem.write_bytes(attempt, content or b"")
             filesystem.settle(attempt, target)
 
-        filesystem.make_folder(root)
         for_each_row(entries.select("path", is_folder, F.col("content").cast("binary")), write)
 
     # A second pass, because creating an entry changes the time of the folder that holds it.

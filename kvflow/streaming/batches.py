@@ -24,7 +24,7 @@ _BATCH_PREFIX = "batch_id="
 def for_each_batch(
     stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each non-empty batch to ``store``, which may use it any number of times."""
+    """A writer that hands each non-empty batch to ``store``, which may use it many times."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Computed in full and just once: stateful operators commit their state as they run, even
@@ -49,7 +49,9 @@ class AppendTable:
     def batch_ids(self, spark: SparkSession) -> list[int]:
         entries = filesystem.children(filesystem.qualify(spark, self.path))
         names = (posixpath.basename(entry.path) for entry in entries)
-        return sorted(int(n.removeprefix(_BATCH_PREFIX)) for n in names if n.startswith(_BATCH_PREFIX))
+        return sorted(
+            int(n.removeprefix(_BATCH_PREFIX)) for n in names if n.startswith(_BATCH_PREFIX)
+        )
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         folder = self._folder(rows.sparkSession, batch_id)
@@ -64,7 +66,9 @@ class AppendTable:
         folders = [table] if batch_ids is None else [self._folder(spark, n) for n in batch_ids]
         if not folders or not filesystem.is_directory(table):
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", table).parquet(*map(globs.escape, folders))
+        return spark.read.schema(schema).option("basePath", table).parquet(
+            *map(globs.escape, folders)
+        )
 
     def _folder(self, spark: SparkSession, batch_id: int) -> str:
         return f"{filesystem.qualify(spark, self.path)}/{_BATCH_PREFIX}{batch_id}"
@@ -93,7 +97,9 @@ class KeyedTable:
                 changed.write.format("noop").mode("append").save()
             self.upsert(changed, batch_id)
 
-        writer = aggregates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        writer = aggregates.writeStream.outputMode("update").option(
+            "checkpointLocation", checkpoint
+        )
         return writer.foreachBatch(handle)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -108,10 +114,14 @@ class KeyedTable:
         snapshot, changes = self._live_batches(spark)
         versions = self._snapshots.read(spark, snapshot).union(self._changes.read(spark, changes))
         others = [name for name in versions.columns if name not in self._keys]
-        newest = versions.groupBy(*self._keys).agg(*(F.max_by(c, "batch_id").alias(c) for c in others))
+        newest = versions.groupBy(*self._keys).agg(
+            *(F.max_by(c, "batch_id").alias(c) for c in others)
+        )
         current = newest.where(~F.col("is_deleted").eqNullSafe(True))
         return current.select(versions.drop("is_deleted", "batch_id").columns)
 
     def _live_batches(self, spark: SparkSession) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batch_ids(spark)[-1:]
-        return snapshot, [n for n in self._changes.batch_ids(spark) if n > max(snapshot, default=-1)]
+        return snapshot, [
+            n for n in self._changes.batch_ids(spark) if n > max(snapshot, default=-1)
+        ]

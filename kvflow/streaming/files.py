@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kvflow.functions.numbers import exact_sum
-from kvflow.functions.paths import has_hidden_part, name_from_end
+from kvflow.functions.paths import has_hidden_part, is_below, name_from_end
 from kvflow.sources import filesystem, globs
 from kvflow.sources.filesystem import HIDDEN_PREFIXES
 from kvflow.sources.sequence_audit import SOUND, inspect_pieces
@@ -27,41 +28,45 @@ class FileIngest:
 
     _RECORD_SCHEMA = "key string, value long"
 
-    def __init__(self, folder: str, source_folders: tuple[str, ...] = ("/data/counts", "/data/inbox")):
+    def __init__(self, folder: str, source_folders: Sequence[str] = ("/",)):
         self._checkpoint = f"{folder}/checkpoint"
-        self._prefixes = [f"{source.rstrip('/')}/" for source in source_folders]
+        self._source_folders = list(source_folders)
         self._accepted = AppendTable(f"{folder}/accepted", "file_path string")
         self.records = AppendTable(f"{folder}/records", f"file_path string, {self._RECORD_SCHEMA}")
-        self.quarantine = AppendTable(f"{folder}/quarantine", "file_path string, status string, reason string")
+        self.quarantine = AppendTable(
+            f"{folder}/quarantine", "file_path string, status string, reason string"
+        )
 
     def writer(self, files: DataFrame) -> DataStreamWriter:
         path = F.col("file_path")
-        taken = files.where(F.exists(F.lit(self._prefixes), lambda prefix: path.startswith(prefix)) & ~has_hidden_part(path))
+        is_wanted = F.exists(F.lit(self._source_folders), lambda folder: is_below(path, folder))
+        taken = files.where(is_wanted & ~has_hidden_part(path))
         pieces = taken.selectExpr("file_path", "file_path AS path", "file_bytes AS content")
-        return for_each_batch(inspect_pieces(pieces, self._RECORD_SCHEMA), self._checkpoint, self._store)
+        inspected = inspect_pieces(pieces, self._RECORD_SCHEMA)
+        return for_each_batch(inspected, self._checkpoint, self._store)
 
     def _store(self, files: DataFrame, batch_id: int) -> None:
         is_sound = F.col("status") == SOUND
         sound = files.where(is_sound).select("file_path", "path", "content")
+        rejected = files.where(~is_sound).select("file_path", "status", "reason")
         self.records.append(scan_pieces(sound, self._RECORD_SCHEMA, keep=["file_path"]), batch_id)
         self._accepted.append(sound.select("file_path"), batch_id)
-        self.quarantine.append(files.where(~is_sound).select("file_path", "status", "reason"), batch_id)
+        self.quarantine.append(rejected, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Per file taken: whether it was ``accepted``, and its ``records`` and their ``total``."""
         accepted = self._accepted.read(spark).selectExpr("file_path", "true AS accepted")
         rejected = self.quarantine.read(spark).selectExpr("file_path", "false AS accepted")
-        loaded = self.records.read(spark).groupBy("file_path").agg(
-            F.count("*").alias("records"), exact_sum("value").alias("total")
-        )
+        per_file = self.records.read(spark).groupBy("file_path")
+        loaded = per_file.agg(F.count("*").alias("records"), exact_sum("value").alias("total"))
         return accepted.union(rejected).join(loaded, "file_path", "left").fillna(0)
 
 
 class DailyPairExport:
     """Writes each request once, as (hit_id, bytes_sent), to key/value files in ``days/<log day>``.
 
-    A copy may arrive any time later, which no watermark allows for. It has the day of its first
-    arrival, though, so a batch is checked against the stored ids of just its own days. A batch's
+    A copy may arrive any time later, which no watermark allows for. It has the time of its first
+    arrival, though, so a batch is checked against the stored ids of just its own hours. A batch's
     files and ids are first completed in a hidden place and then renamed one by one; after a stop,
     the renaming carries on. Finished files never change.
     """
@@ -73,7 +78,10 @@ class DailyPairExport:
     def writer(self, hits: DataFrame) -> DataStreamWriter:
         filesystem.make_folder(filesystem.qualify(hits.sparkSession, self.days))
         records = hits.selectExpr(
-            "hit_id AS key", "coalesce(bytes_sent, 0) AS value", "date(logged_at) AS day"
+            "hit_id AS key",
+            "coalesce(bytes_sent, 0) AS value",
+            "date(logged_at) AS day",
+            "hour(logged_at) AS hour",
         )
         return for_each_batch(records, f"{self._folder}/checkpoint", self._store)
 
@@ -84,33 +92,38 @@ class DailyPairExport:
             fresh = self._not_yet_exported(records, f"{folder}/ids").persist()
             try:
                 with filesystem.new_folder(prepared) as draft:
-                    write_pairs(fresh, f"{draft}/days", folder_column="day")
-                    fresh.select("key", "day").write.partitionBy("day").parquet(f"{draft}/ids")
+                    write_pairs(fresh.drop("hour"), f"{draft}/days", folder_column="day")
+                    fresh.drop("value").write.partitionBy("day").parquet(f"{draft}/ids")
             finally:
                 fresh.unpersist()
         for table in ("ids", "days"):
             _move_data_files(f"{prepared}/{table}", f"{folder}/{table}", f"batch-{batch_id:08d}-")
 
     def _not_yet_exported(self, records: DataFrame, ids: str) -> DataFrame:
-        days = (f"{ids}/day={day}" for (day,) in records.select("day").distinct().collect())
-        known = [globs.escape(day) for day in days if filesystem.is_directory(day)]
-        if not known:
+        hours = records.select("day", "hour").distinct().collect()
+        folders = filter(filesystem.is_directory, {f"{ids}/day={day}" for day, _ in hours})
+        if not (known := list(map(globs.escape, folders))):
             return records.distinct()
-        exported = records.sparkSession.read.schema("key long").parquet(*known)
+        reader = records.sparkSession.read.schema("key long, hour int, day date")
+        in_hours = F.concat_ws(" ", "day", "hour").isin([f"{day} {hour}" for day, hour in hours])
+        exported = reader.option("basePath", ids).parquet(*known).where(in_hours)
         # An aggregation rather than an anti-join, so that copies merge before they are shuffled.
-        both = records.unionByName(exported, allowMissingColumns=True).groupBy("key")
-        merged = both.agg(
-            F.max("value").alias("value"),
-            F.max("day").alias("day"),
-            F.every(F.col("day").isNotNull()).alias("is_new"),
+        merged = (
+            records.unionByName(exported, allowMissingColumns=True)
+            .groupBy("key", "day", "hour")
+            .agg(F.max("value").alias("value"), F.every(F.isnotnull("value")).alias("is_new"))
         )
-        return merged.where("is_new").drop("is_new")
+        return merged.where("is_new").select(records.columns)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All exported records as they read back: ``hit_id``, ``log_day`` and ``bytes_sent``."""
         day = name_from_end(F.col("path"), 2).cast("date").alias("log_day")
         records = read_pairs(
-            spark, globs.escape(self.days), "key long, value long", file_columns=[day], recursive=True
+            spark,
+            globs.escape(self.days),
+            "key long, value long",
+            file_columns=[day],
+            recursive=True,
         )
         return records.selectExpr("key AS hit_id", "log_day", "value AS bytes_sent")
 
@@ -118,7 +131,8 @@ class DailyPairExport:
 def _move_data_files(source: str, target: str, prefix: str) -> None:
     """Move the files in the subfolders of ``source`` to the same subfolders of ``target``."""
     for subfolder in filesystem.children(source):
+        destination = f"{target}/{posixpath.basename(subfolder.path)}"
         for file in filesystem.children(subfolder.path):
             name = posixpath.basename(file.path)
             if not name.startswith(HIDDEN_PREFIXES):
-                filesystem.move(file.path, f"{target}/{posixpath.basename(subfolder.path)}/{prefix}{name}")
+                filesystem.move(file.path, f"{destination}/{prefix}{name}")

@@ -19,7 +19,9 @@ class KeyTotals:
     def __init__(self, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
         self._totals = KeyedTable(
-            f"{folder}/totals", "pair_key string, records long, total long, last_day date", ["pair_key"]
+            f"{folder}/totals",
+            "pair_key string, records long, total long, last_day date",
+            ["pair_key"],
         )
 
     def writer(self, pairs: DataFrame) -> DataStreamWriter:

@@ -24,7 +24,8 @@ def first_deliveries(hits: DataFrame, disorder: str = "1 hour") -> DataFrame:
     would move that past everyone else's hits.
     """
     timed = hits.withColumn("_arrival", as_instant(F.col("logged_at")))
-    return timed.withWatermark("_arrival", disorder).dropDuplicates(["hit_id", "_arrival"]).drop("_arrival")
+    once = timed.withWatermark("_arrival", disorder).dropDuplicates(["hit_id", "_arrival"])
+    return once.drop("_arrival")
 
 
 def _is_logged_after(delay_seconds: int) -> Column:
@@ -94,7 +95,8 @@ class VisitorSessions:
     def _store(self, hits: DataFrame, batch_id: int) -> None:
         self.too_late.append(hits.where(_is_logged_after(DAY)), batch_id)
         visits = hits.where(is_visit() & ~_is_logged_after(DAY))
-        (horizon,) = visits.agg((F.min("hit_time") - seconds(SESSION_GAP_SECONDS)).cast("string")).first()
+        earliest_reach = F.min("hit_time") - seconds(SESSION_GAP_SECONDS)
+        (horizon,) = visits.agg(earliest_reach.cast("string")).first()
         fragments = session_fragments(
             visits, "cookie", "hit_time", SESSION_GAP_SECONDS, F.count("*").alias("hits")
         )
@@ -105,7 +107,9 @@ class VisitorSessions:
         )
         stored_span = F.when(F.col("is_stored"), F.struct("session_start", "session_end"))
         merged = merge_spans(
-            old.withColumn("is_stored", F.lit(True)).unionByName(fragments, allowMissingColumns=True),
+            old.withColumn("is_stored", F.lit(True)).unionByName(
+                fragments, allowMissingColumns=True
+            ),
             "cookie",
             SESSION_GAP_SECONDS,
             F.sum("hits").alias("hits"),
@@ -114,7 +118,9 @@ class VisitorSessions:
         # Each session is written under its new span, and the other spans it absorbed are deleted.
         own_span = F.struct("session_start", "session_end")
         changes = merged.withColumn("span", F.explode(F.array_union(F.array(own_span), "absorbed")))
-        changes = changes.select("cookie", "span.*", "hits", (F.col("span") != own_span).alias("is_deleted"))
+        changes = changes.select(
+            "cookie", "span.*", "hits", (F.col("span") != own_span).alias("is_deleted")
+        )
         self._sessions.upsert(changes, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:

@@ -55,7 +55,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make small tables take the paths of large ones: many partitions, shuffled and salted joins."""
+    """Make small tables go the way of large ones: many partitions, shuffled and salted joins."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)

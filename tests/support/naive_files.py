@@ -208,7 +208,9 @@ def parse(data) -> Parsed:
         records = [tuple(map(_cell_value, pair, classes)) for pair in cells]
     except (ValueError, KeyError, OSError, EOFError, zlib.error):
         records = None
-    status = "other_class" if classes != (TYPED, TYPED) else "damaged" if records is None else "sound"
+    status = "damaged" if records is None else "sound"
+    if classes != (TYPED, TYPED):
+        status = "other_class"
     return Parsed(status, *classes, compression, codec, records)
 
 

@@ -70,7 +70,9 @@ def _count_pairs(draw):
 def _seq_files(draw):
     def counts(number):
         values = [1, -5, 70, 0, 2**40]
-        return [(draw.choice([*ODD_KEYS, *["hot"] * 9]), draw.choice(values)) for _ in range(number)]
+        return [
+            (draw.choice([*ODD_KEYS, *["hot"] * 9]), draw.choice(values)) for _ in range(number)
+        ]
 
     good, blocks = files.build(counts(9)), files.build(counts(9), "block")
     profile_key = b"\x09" + encode("t") + b"\x01\xfe\xff"
@@ -90,10 +92,16 @@ def _seq_files(draw):
         "counts/2024-03-03/feed/part-r-00000": files.build(counts(5), "record", files.BZIP2),
         "counts/2024-03-03/README": b"not inside a feed folder",
         "counts/2024-03-04/feed/part-r-00000": files.build([], "block"),
-        "profiles/d/f/part-r-00000": files.build([(["t", 1], [True, nan, [3, 3, 2**40], tags])] * 2),
-        "profiles/d/f/part-r-00001": files.build_raw([(profile_key, short_real + encode(Map([])) * 2)]),
+        "profiles/d/f/part-r-00000": files.build(
+            [(["t", 1], [True, nan, [3, 3, 2**40], tags])] * 2
+        ),
+        "profiles/d/f/part-r-00001": files.build_raw(
+            [(profile_key, short_real + encode(Map([])) * 2)]
+        ),
         "legacy/d/f/part-r-00000": files.build_cells(
-            [(key, struct.pack(">q", n)) for key, n in legacy], "block", classes=(files.TEXT, files.LONG)
+            [(key, struct.pack(">q", n)) for key, n in legacy],
+            "block",
+            classes=(files.TEXT, files.LONG),
         ),
         "legacy/d/f/part-r-00001": files.build_cells(
             [(key, files.int32(-3)) for key, _ in legacy], classes=(files.TEXT, files.INT)
@@ -157,7 +165,9 @@ _HOME_FILES = {
     "ann/tables/_hidden.CSV": b"hot,2,0.5\n#hash,1,\n,,\nnull,1,\n",
     "ann/tables/empty.csv": None,
     "ann/tables/t%41[1].tsv": b'"open\t1\t\r\n\t\t\n\n a\\\t-2\t0.5',
-    "ann/tables/.t.json": b'{"term": "", "amount": 1}\r\n\n{"term": "\\u00e9\\n"}\n{"term": "1.0"}\n{}',
+    "ann/tables/.t.json": (
+        b'{"term": "", "amount": 1}\r\n\n{"term": "\\u00e9\\n"}\n{"term": "1.0"}\n{}'
+    ),
     "ann/tables/t.XML": (
         b'<?xml version="1.0"?>\n<rows><row><term> a&amp;b </term><amount>3</amount></row>\r\n'
         b"<row><term/><amount></amount></row><row><term>007</term></row></rows>"
@@ -203,8 +213,23 @@ def _dfs_files():
 def _dfs_calls(draw):
     plain = [None, "", ".", "..", "/", "../../../..", "gone", "TABLES", "tables/", ".lock", "out-0"]
     plain += [".lock/below", "scratch", "hdfs://host:8020/user/ann//out-0/./_logs", "../bo/q?"]
-    plain += ["out-0/_logs/history", "tables/t%41[1].tsv", "gone/../notes", "x" * 300, "file:///user"]
-    starred = ["*", "*/*", "out-*/", "/user/*/t*s", "../bo/q?/*", "*/_logs", "*/*/*", "tables/*.csv"]
+    plain += [
+        "out-0/_logs/history",
+        "tables/t%41[1].tsv",
+        "gone/../notes",
+        "x" * 300,
+        "file:///user",
+    ]
+    starred = [
+        "*",
+        "*/*",
+        "out-*/",
+        "/user/*/t*s",
+        "../bo/q?/*",
+        "*/_logs",
+        "*/*/*",
+        "tables/*.csv",
+    ]
     starred += ["gone*", "*/..", "/*", "out-*/part-*"]
     forms = [None, [], [None], ["*"], ["*.csv", None], ["_*", "*%*"], ["?", "*[1]*"], ["*+*", "*"]]
     targets = [*plain, "new/deeper/name", "tables/old/new", "../bo"]

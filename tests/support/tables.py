@@ -142,9 +142,10 @@ def run_sql(sql, data_dir) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql, data_dir):
+def assert_matches_sql(result: DataFrame | pa.Table, sql, data_dir):
     """The same column names, scalar types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} != {wanted}"

@@ -31,7 +31,9 @@ def test_files_are_read_in_ranges_and_from_sql(spark, tmp_path):
 
 def test_writing_commits_each_task_once_and_never_overwrites(spark, tmp_path):
     rows, target = spark.range(0, 4, 1, 2).selectExpr("int(id)", "id * 0.5"), tmp_path / "out"
-    failing_once(rows.toDF("a", "b")).write.save(str(target), "typedbytes", "append", compression="none")
+    failing_once(rows.toDF("a", "b")).write.save(
+        str(target), "typedbytes", "append", compression="none"
+    )
     assert os.listdir(tmp_path) == ["out"]
     written = snapshot(target)
     assert sorted(written) == ["_SUCCESS", "part-r-00000", "part-r-00001"]

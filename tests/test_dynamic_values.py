@@ -88,7 +88,9 @@ def test_dataset_types(spark, data_dir):
         keys, values = [key for key, _ in good], [value for _, value in good]
         part = {"list": slice(None), "map": slice(1, None, 2)}.get(merged(values), slice(0))
         items = [item for value in values for item in children(value)[part]]
-        expected.append((name, len(records), len(records) - len(good), *map(merged, (keys, values, items))))
+        expected.append(
+            (name, len(records), len(records) - len(good), *map(merged, (keys, values, items)))
+        )
     assert_same_rows(typed_values.infer_pair_types(spark, data_dir), expected)
 
 

@@ -75,7 +75,13 @@ def test_import(spark, data_dir):
 
 def test_nested_import(spark, data_dir):
     expected = [
-        (*key, active, score, getattr(amounts, "entries", amounts), sorted(dict(tags.entries).items()))
+        (
+            *key,
+            active,
+            score,
+            getattr(amounts, "entries", amounts),
+            sorted(dict(tags.entries).items()),
+        )
         for _, key, (active, score, amounts, tags) in records_in(data_dir, "/data/profiles/.*")
     ]
     assert_same_rows(sequence_files.sequence_file_import_nested(spark, data_dir), expected, 0)
@@ -111,7 +117,9 @@ def test_bad_uploads_contribute_nothing(spark, data_dir):
         if naive_files.holds_counts(parsed)
         for key, value in parsed.records
     )
-    expected = [(key, len(dict(rows)), len(rows), sum(n for _, n in rows)) for key, rows in per_key.items()]
+    expected = [
+        (key, len(dict(rows)), len(rows), sum(n for _, n in rows)) for key, rows in per_key.items()
+    ]
     assert_same_rows(sequence_files.sequence_file_quarantine_load(spark, data_dir), expected)
 
 

@@ -32,7 +32,9 @@ def csv_records(content):
 PARSERS = {
     "csv": csv_records,
     "tsv": lambda content: [line.split("\t") for line in lines_of(content)],
-    "json": lambda content: [(r.get("term"), r.get("amount")) for r in map(json.loads, lines_of(content))],
+    "json": lambda content: [
+        (r.get("term"), r.get("amount")) for r in map(json.loads, lines_of(content))
+    ],
     "xml": lambda content: [
         (row.findtext("term"), row.findtext("amount"))
         for row in (ElementTree.fromstring(content) if content else [])

@@ -30,7 +30,9 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join(skewed, partners, how):
-    plain, salted = skewed.join(partners, "key", how), joins.salted_join(skewed, partners, "key", "id", how)
+    plain, salted = skewed.join(partners, "key", how), joins.salted_join(
+        skewed, partners, "key", "id", how
+    )
     assert_same_rows(salted, plain)
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
 
@@ -76,7 +78,9 @@ def test_running_total(skewed):
 
 def test_with_previous(skewed):
     expected = skewed.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
-    linked = ordering.with_previous(skewed, ["key"], ["id"]).selectExpr("id", "previous.id AS before")
+    linked = ordering.with_previous(skewed, ["key"], ["id"]).selectExpr(
+        "id", "previous.id AS before"
+    )
     assert_same_rows(linked, expected)
     assert largest_share(linked.dropna()) < 0.25
 

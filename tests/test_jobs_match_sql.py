@@ -1,23 +1,17 @@
 """Every job that has a statement in SQL gives the rows that DuckDB gives."""
 
-import importlib
-import pkgutil
+import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from kvflow import plans
-from kvflow.plans import links, matrices, text, traffic, typed_values, visits
+from kvflow.plans import find_jobs, links, matrices, text, traffic, typed_values, visits
 from tests.support.tables import COLUMNS, assert_matches_sql, write_tables
 
-MODULES = [
-    importlib.import_module(f"{plans.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(plans.__path__)
-]
 SQL_OF_JOB = {
-    getattr(module, name.removesuffix("_SQL").lower()): sql
-    for module in MODULES
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL") and not name.startswith("_")
+    job: sql
+    for name, job in find_jobs().items()
+    if (sql := getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None))
 }
 JOBS_THAT_SPLIT_HOT_KEYS = [
     links.link_components,
@@ -33,9 +27,31 @@ JOBS_THAT_SPLIT_HOT_KEYS = [
 ]
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """The results of the jobs under test, as futures. Small jobs mostly wait, so they overlap."""
+    jobs = dict.fromkeys(
+        item.callspec.params["job"]
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for job in jobs}
+
+
+@pytest.fixture(scope="session")
+def job_results(request, spark, data_dir):
+    return run_selected_jobs(request, spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def results_without_input(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_matches_its_sql(job_results, data_dir, job):
+    assert_matches_sql(job_results[job].result(), SQL_OF_JOB[job], data_dir)
 
 
 @pytest.mark.parametrize("job", JOBS_THAT_SPLIT_HOT_KEYS)
@@ -44,5 +60,5 @@ def test_splitting_hot_keys_changes_no_row(spark, odd_dir, as_if_large, job):
 
 
 @pytest.mark.parametrize("job", SQL_OF_JOB)
-def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, write_tables(tmp_path, **dict.fromkeys(COLUMNS, []))).collect() == []
+def test_empty_tables_give_no_rows(results_without_input, job):
+    assert len(results_without_input[job].result()) == 0

@@ -156,13 +156,14 @@ def test_functions_and_columns_agree_on_which_keys_are_equal(spark, keys):
 def test_a_combiner_keeps_a_hot_key_out_of_the_reduce_task(spark):
     pairs = spark.range(0, 10_000, 1, 4).selectExpr("'hot'", "id")
 
-    def count_and_add(key, values):
+    def as_list(key, values):
         yield key, list(values)
 
     def add(key, values):
         yield key, sum(values)
 
-    ((_, parts),) = reduce_pairs(pairs, count_and_add, "k string, v array<long>", combiner=add).collect()
+    reduced = reduce_pairs(pairs, as_list, "key string, value array<long>", combiner=add)
+    ((_, parts),) = reduced.collect()
     assert (len(parts), sum(parts)) == (4, sum(range(10_000)))
 
 
@@ -181,7 +182,9 @@ def test_keys_are_sorted_as_their_encodings(spark, key_type, keys):
     def stored(key):
         return encode(Map(list(key.items())) if isinstance(key, dict) else key)
 
-    pairs = spark.createDataFrame([(key, stored(key)) for key in keys], f"key {key_type}, value binary")
+    pairs = spark.createDataFrame(
+        [(key, stored(key)) for key in keys], f"key {key_type}, value binary"
+    )
     in_order = rows_of(kvflow.partition_pairs(pairs, 1).select("value"))
     assert in_order == sorted(in_order)
 
@@ -199,7 +202,9 @@ def test_grouping_keeps_repeats_and_nulls_of_any_type(spark):
 
 def test_inputs_may_differ_in_width_but_not_in_type(spark, letters_file):
     narrow = spark.sql("SELECT 'e', 1Y")
-    assert_same_rows(kvflow.union_pairs(spark, [narrow, letters_file, narrow]), LETTERS + [("e", 1)] * 2)
+    assert_same_rows(
+        kvflow.union_pairs(spark, [narrow, letters_file, narrow]), LETTERS + [("e", 1)] * 2
+    )
     with pytest.raises(TypeError, match="different types"):
         kvflow.union_pairs(spark, [letters_file, spark.sql("SELECT 1, 1")])
 
@@ -231,7 +236,9 @@ def test_counters_ignore_failed_attempts_and_repeated_work(spark, letters):
     counters = Counters(spark)
     reduced = map_reduce(letters.coalesce(2), count, count_key, counters=counters, partitions=2)
     assert reduced.count() == reduced.count() == 0
-    expected = [("below seven", key, 7 - value) for key, value in LETTERS] + [("default", "total", 47)]
+    expected = [("below seven", key, 7 - value) for key, value in LETTERS] + [
+        ("default", "total", 47)
+    ]
     assert rows_of(counters.to_df()) == expected
 
 

@@ -29,9 +29,12 @@ def vectors_dir(tmp_path, vectors):
 
 def test_least_squares(spark, data_dir):
     _, features, response, _ = usable(data_dir)
-    design, response = with_intercept(features)[np.isfinite(response)], response[np.isfinite(response)]
+    is_labelled = np.isfinite(response)
+    design, response = with_intercept(features)[is_labelled], response[is_labelled]
     best = design @ np.linalg.lstsq(design, response)[0]
-    terms, coefficients, samples, rmse = zip(*sorted(rows_of(models.linear_regression_fit(spark, data_dir))))
+    terms, coefficients, samples, rmse = zip(
+        *sorted(rows_of(models.linear_regression_fit(spark, data_dir)))
+    )
     assert terms == tuple(range(9))
     assert set(samples) == {len(response)}
     np.testing.assert_allclose(design @ coefficients, best, atol=1e-9)

@@ -8,9 +8,9 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from kvflow import audit_files, export_pairs, read_pairs, read_sound_pairs, write_pairs
+from kvflow.formats.sequence_format import CODEC_CLASSES, READABLE_CLASSES, TYPED_BYTES
 from kvflow.operators import maintenance
 from kvflow.sources import filesystem, inputs
-from kvflow.formats.sequence_format import CODEC_CLASSES, READABLE_CLASSES, TYPED_BYTES
 from kvflow.sources.sequence_audit import read_numbered_pairs
 from tests.support import naive_files
 from tests.support.naive_files import Map, build, encode
@@ -42,7 +42,9 @@ def test_round_trip(spark, letters, tmp_path):
 
 def test_numbers_are_widened_and_structs_become_lists(spark, tmp_path):
     schema = "key struct<a:byte,b:float>, value map<string,array<decimal(10,2)>>"
-    write_pairs(spark.createDataFrame([((1, 1.5), {"x": [Decimal("1.25")]})], schema), tmp_path / "out")
+    write_pairs(
+        spark.createDataFrame([((1, 1.5), {"x": [Decimal("1.25")]})], schema), tmp_path / "out"
+    )
     assert stored_records(tmp_path / "out") == [([1, 1.5], Map([("x", [1.25])]))]
 
 
@@ -104,14 +106,18 @@ def test_inputs_are_files_folders_and_globs(spark, tmp_path, monkeypatch, listed
     monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
     names = ["a/1", "a/2", "a/_3", "a/.4", "a/below/5", "b/6", "_c/7"]
     make_tree(tmp_path, {name: build([(name, 0)]) for name in names})
-    pairs = read_pairs(spark, [tmp_path / "*", tmp_path / "{a,b}/[!2-5b]", tmp_path / "a/2"], COUNTS)
+    pairs = read_pairs(
+        spark, [tmp_path / "*", tmp_path / "{a,b}/[!2-5b]", tmp_path / "a/2"], COUNTS
+    )
     assert sorted(key for key, _ in rows_of(pairs)) == ["a/1", "a/1", "a/2", "a/2", "b/6", "b/6"]
     with pytest.raises(FileNotFoundError, match="gone"):
         read_pairs(spark, [tmp_path / "a", tmp_path / "gone*"], COUNTS)
 
 
 @pytest.mark.parametrize("listed_directly", [10_000, 0])
-def test_a_scan_is_not_broadcast_for_having_few_files(spark, tmp_path, monkeypatch, listed_directly):
+def test_a_scan_is_not_broadcast_for_having_few_files(
+    spark, tmp_path, monkeypatch, listed_directly
+):
     monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
     make_tree(tmp_path, {"file": build(LETTERS)})
     joined = read_pairs(spark, tmp_path, COUNTS).join(read_pairs(spark, tmp_path, COUNTS), "key")
@@ -119,7 +125,8 @@ def test_a_scan_is_not_broadcast_for_having_few_files(spark, tmp_path, monkeypat
 
 
 @pytest.mark.parametrize(
-    "content", [b"", build(LETTERS)[:-1], build([("a", 1.5)]), build([], classes=(naive_files.TEXT,) * 2)]
+    "content",
+    [b"", build(LETTERS)[:-1], build([("a", 1.5)]), build([], classes=(naive_files.TEXT,) * 2)],
 )
 def test_a_bad_file_fails_the_job_and_is_named(spark, tmp_path, content):
     make_tree(tmp_path, {"good": build(LETTERS), "culprit": content})
@@ -129,7 +136,10 @@ def test_a_bad_file_fails_the_job_and_is_named(spark, tmp_path, content):
 
 def test_a_fault_in_the_last_piece_quarantines_the_whole_file(spark, tmp_path):
     good = build(LETTERS * 20)
-    make_tree(tmp_path, {"in/good": good, "in/cut": good[:-1], "in/real": build([*LETTERS * 20, ("a", 0.5)])})
+    make_tree(
+        tmp_path,
+        {"in/good": good, "in/cut": good[:-1], "in/real": build([*LETTERS * 20, ("a", 0.5)])},
+    )
     twice = [tmp_path / "in", tmp_path / "in/good"]
     records = read_sound_pairs(spark, twice, COUNTS, tmp_path / "quarantine", range_bytes=300)
     assert_same_rows(records.drop("path"), LETTERS * 40)
@@ -165,7 +175,13 @@ def test_mixed_keys_can_only_be_read_raw(spark, tmp_path):
     assert_same_rows(groups, [(encode(1), 2), (encode("1"), 1)])
 
 
-LAYOUTS = [("none", "zlib"), ("record", "zlib"), ("record", "gzip"), ("block", "zlib"), ("block", "bzip2")]
+LAYOUTS = [
+    ("none", "zlib"),
+    ("record", "zlib"),
+    ("record", "gzip"),
+    ("block", "zlib"),
+    ("block", "bzip2"),
+]
 
 
 @pytest.mark.parametrize(("compression", "codec"), LAYOUTS)
@@ -202,7 +218,9 @@ def test_a_large_folder_is_compacted_into_several_files(spark, tmp_path):
     files = {f"in/big/{n}": content for n in range(30)} | {"in/small/0": content}
     before = snapshot(make_tree(tmp_path, files) / "in")
     folder = F.split_part("path", F.lit("/"), F.lit(-2))
-    maintenance.compact_files(spark, tmp_path / "in/*", tmp_path / "out", folder, COUNTS, 5 * len(content))
+    maintenance.compact_files(
+        spark, tmp_path / "in/*", tmp_path / "out", folder, COUNTS, 5 * len(content)
+    )
     assert 1 < len(list(tmp_path.glob("out/big/part-*"))) <= 6
     assert sorted(stored_records(tmp_path / "out/big")) == sorted(LETTERS * 150)
     assert sorted(os.listdir(tmp_path / "out/small")) == ["_SUCCESS", "part-r-00000"]

@@ -18,7 +18,9 @@ thorough = settings(max_examples=300, deadline=None, database=None, derandomize=
 LONGS = st.integers(-(2**63), 2**63 - 1)
 VALUES = st.recursive(
     st.booleans() | LONGS | st.floats(allow_nan=False) | st.text() | st.binary(),
-    lambda inner: st.lists(inner, max_size=4) | st.lists(st.tuples(inner, inner), max_size=3).map(Map),
+    lambda inner: (
+        st.lists(inner, max_size=4) | st.lists(st.tuples(inner, inner), max_size=3).map(Map)
+    ),
     max_leaves=12,
 )
 SMALL_MAPS = st.dictionaries(st.text(), st.lists(LONGS, max_size=3), max_size=3)
@@ -134,7 +136,8 @@ def test_ranges_of_any_length_give_each_record_once(compression, codec, monkeypa
     content = naive_files.build_raw(records, compression, CODEC_CLASSES[codec])
     for length in (1, 19, 20, 21, 333, len(content)):
         starts = range(0, len(content), length)
-        assert [r for start in starts for r in read_range(content, start, start + length)] == records
+        pieces = [read_range(content, start, start + length) for start in starts]
+        assert [record for piece in pieces for record in piece] == records
 
 
 @pytest.mark.parametrize(("compression", "codec"), LAYOUTS)

@@ -16,7 +16,9 @@ from tests.support.tables import rows_of
 
 
 def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(
+        master="yarn", applicationId="app", getCheckpointDir=lambda: None, sparkUser=lambda: "ann"
+    )
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -35,7 +37,8 @@ def test_parallel_work_stays_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "mine")
     try:
-        assert in_parallel(spark, context.getLocalProperty, ["spark.jobGroup.id"] * 2) == ["mine"] * 2
+        groups = in_parallel(spark, context.getLocalProperty, ["spark.jobGroup.id"] * 2)
+        assert groups == ["mine", "mine"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 
@@ -48,7 +51,9 @@ def test_the_help_describes_every_job(capsys):
 
 def test_executors_need_not_have_the_package(spark, odd_dir, tmp_path):
     repository = Path(kvflow.__file__).parent.parent
-    program = f"import sys; sys.path.append({str(repository)!r}); import kvflow.__main__ as m; m.main()"
+    program = (
+        f"import sys; sys.path.append({str(repository)!r}); import kvflow.__main__ as m; m.main()"
+    )
     subprocess.run(
         [sys.executable, "-c", program, "grand_total_job", odd_dir, "--output", "total.json"],
         cwd=tmp_path,
@@ -56,4 +61,5 @@ def test_executors_need_not_have_the_package(spark, odd_dir, tmp_path):
         check=True,
         timeout=300,
     )
-    assert rows_of(kvflow.read_table(spark, tmp_path / "total.json", columns=["pair_key"])) == [("count",)]
+    exported = kvflow.read_table(spark, tmp_path / "total.json", columns=["pair_key"])
+    assert rows_of(exported) == [("count",)]

@@ -82,7 +82,8 @@ def test_key_totals(spark, odd_dir, tmp_path, monkeypatch):
 
 
 def test_latest_hits(spark, odd_dir, hits, tmp_path, monkeypatch):
-    result = Feed(spark, tmp_path, "web_hits", traffic.LatestHits).deliver_in_thirds(hits[::-1], monkeypatch)
+    feed = Feed(spark, tmp_path, "web_hits", traffic.LatestHits)
+    result = feed.deliver_in_thirds(hits[::-1], monkeypatch)
     assert_matches_sql(result, streams.STREAM_LATEST_HIT_UPSERT_SQL, odd_dir)
 
 
@@ -96,7 +97,9 @@ def test_windowed_traffic(spark, odd_dir, hits, tmp_path, monkeypatch):
 
 def test_visitor_sessions(spark, odd_dir, hits, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "web_hits", traffic.VisitorSessions)
-    result = feed.deliver_in_thirds(in_order_of_arrival(hits) + hits[:50], monkeypatch, after_moves=2)
+    result = feed.deliver_in_thirds(
+        in_order_of_arrival(hits) + hits[:50], monkeypatch, after_moves=2
+    )
     assert_matches_sql(result, streams.STREAM_VISITOR_SESSIONS_SQL, odd_dir)
     too_late = ids_logged_after(hits, timedelta(days=1))
     assert_same_rows(feed.job.too_late.read(spark).select("hit_id"), too_late)
@@ -104,7 +107,9 @@ def test_visitor_sessions(spark, odd_dir, hits, tmp_path, monkeypatch):
 
 def test_a_late_hit_joins_two_sessions(spark, tmp_path):
     def hit(minutes):
-        return (minutes, "c", NOON + timedelta(minutes=minutes), NOON + timedelta(hours=9), *[None] * 7)
+        return (
+            minutes, "c", NOON + timedelta(minutes=minutes), NOON + timedelta(hours=9), *[None] * 7
+        )
 
     feed = Feed(spark, tmp_path, "web_hits", traffic.VisitorSessions)
     feed.deliver([hit(0), hit(60)])
@@ -122,15 +127,24 @@ def test_daily_export_that_dies_while_publishing(spark, odd_dir, hits, tmp_path,
     assert snapshot(tmp_path / "job/days") == finished
 
 
-def test_file_ingest(spark, odd_dir, tmp_path, monkeypatch):
-    feed = Feed(spark, tmp_path, "seq_files", files.FileIngest)
-    result = feed.deliver_in_thirds(stored_rows(odd_dir, "seq_files"), monkeypatch)
-    expected = [
+def ingest_report(data_dir, taken):
+    return [
         (path, True, len(parsed.records), sum(n for _, n in parsed.records))
         if naive_files.holds_counts(parsed)
         else (path, False, 0, 0)
-        for path, parsed in parsed_files(odd_dir, "/data/(counts|inbox)/.*").items()
+        for path, parsed in parsed_files(data_dir, taken).items()
     ]
+
+
+def test_file_ingest_takes_only_its_folders(spark, data_dir):
+    expected = ingest_report(data_dir, "/data/(counts|inbox)/.*")
+    assert_same_rows(streams.stream_sequence_file_ingest(spark, data_dir), expected)
+
+
+def test_file_ingest(spark, odd_dir, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, "seq_files", files.FileIngest)
+    result = feed.deliver_in_thirds(stored_rows(odd_dir, "seq_files"), monkeypatch)
+    expected = ingest_report(odd_dir, ".*")
     assert_same_rows(result, expected)
     with_reason = feed.job.quarantine.read(spark).where("reason != ''").select("file_path")
     assert_same_rows(with_reason, [row[:1] for row in expected if not row[1]])
@@ -139,9 +153,15 @@ def test_file_ingest(spark, odd_dir, tmp_path, monkeypatch):
 def test_a_keyed_table_is_read_from_its_last_snapshot_on(spark, tmp_path):
     table = KeyedTable(str(tmp_path), "key string, value long", ["key"], snapshot_every=2)
     assert table.read(spark).collect() == []
-    batches = [[("a", 1, False), ("b", 1, False), ("c", 1, False)], [("a", 0, True)], [("b", None, False)]]
+    batches = [
+        [("a", 1, False), ("b", 1, False), ("c", 1, False)],
+        [("a", 0, True)],
+        [("b", None, False)],
+    ]
     for batch_id, rows in enumerate(batches):
-        table.upsert(spark.createDataFrame(rows, "key string, value long, is_deleted boolean"), batch_id)
+        table.upsert(
+            spark.createDataFrame(rows, "key string, value long, is_deleted boolean"), batch_id
+        )
     assert_same_rows(table.read(spark), [("b", None), ("c", 1)])
     folders = {tuple(path.split("/")[-3:-1]) for path in table.read(spark).inputFiles()}
     assert folders == {("snapshots", "batch_id=1"), ("changes", "batch_id=2")}

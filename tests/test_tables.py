@@ -71,13 +71,20 @@ def test_a_named_format_wins_over_the_extension(spark, tmp_path):
 
 
 def test_each_file_of_a_mixed_folder_is_read_by_its_extension(spark, tmp_path):
-    files = {"a.CSV": b"a,1", "b.jsonl.gz": gzip.compress(b'{"amount": 2}'), "c.seq": build([("c", 3)])}
-    rows = read_table(spark, make_tree(tmp_path, files), schema=TERMS, columns=["amount", "file_format"])
+    files = {
+        "a.CSV": b"a,1",
+        "b.jsonl.gz": gzip.compress(b'{"amount": 2}'),
+        "c.seq": build([("c", 3)]),
+    }
+    rows = read_table(
+        spark, make_tree(tmp_path, files), schema=TERMS, columns=["amount", "file_format"]
+    )
     assert_same_rows(rows, [(1, "csv"), (2, "json"), (3, "seq")])
 
 
 def test_a_partitioned_table_needs_no_extension(spark, tmp_path):
-    spark.sql("SELECT 1 AS n, 'x' AS part").write.partitionBy("part").parquet(str(tmp_path / "table"))
+    rows = spark.sql("SELECT 1 AS n, 'x' AS part")
+    rows.write.partitionBy("part").parquet(str(tmp_path / "table"))
     assert rows_of(read_table(spark, tmp_path / "table")) == [(1, "x")]
 
 
@@ -92,7 +99,9 @@ BAD_FILES = {
     "short.csv": b"a,1\nb\n",
     "word.tsv": b"a\t1\nb\tmany\n",
     "cut.json": b'{"term": "a", "amount": 1}\n{"term": "b", "amo',
-    "real.xml": b"<r><row><term>a</term><amount>1</amount></row><row><amount>0.5</amount></row></r>",
+    "real.xml": (
+        b"<r><row><term>a</term><amount>1</amount></row><row><amount>0.5</amount></row></r>"
+    ),
 }
 
 
