@@ -7,6 +7,7 @@ most one iteration.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from kvflow.operators.joins import repeated_join, salted_join
 from kvflow.session import map_batches, materialize, materialize_and_measure
 
-# The most edges that a task holds in memory while it looks for components among them.
+# The most edges that a task holds in memory.
 EDGES_PER_CHUNK = 2_000_000
 
-_LEVELS_PER_TABLE = 16
+_LEVELS_BETWEEN_PRUNINGS = 16
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
@@ -64,32 +65,82 @@ def rank_nodes(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     return scores.select("node", "score")
 
 
-def distances_to(pairs: DataFrame, goals: DataFrame) -> DataFrame:
+def distances_to(
+    pairs: DataFrame, goals: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK
+) -> DataFrame:
     """``node``, the fewest ``hops`` along edges to a node of ``goals``, and the ``next_node``.
 
     The next node is the smallest that is one hop closer. Both are null where no goal is in reach.
+
+    The search goes level by level. Real graphs have thin tails of thousands of levels, so every so
+    often the edges of the nodes reached are dropped, and a tail that has become no larger than
+    ``edges_per_chunk`` is finished by one task.
     """
-    frontier, level = materialize_and_measure(
-        goals.selectExpr("node", "0 AS hops", "CAST(NULL AS BIGINT) AS next_node"),
-        size=F.count("*"),
-    )
-    levels, hops = [frontier], 0
-    with repeated_join(_edges(pairs).distinct(), "target", spread_by="source") as edges_into:
-        while level["size"]:
-            hops += 1
-            reached = reduce(DataFrame.union, levels)
-            if len(levels) >= _LEVELS_PER_TABLE:
-                reached = materialize(reached)
-                levels = [reached]
-            frontier, level = materialize_and_measure(
-                edges_into(frontier.select(F.col("node").alias("target")))
+    edges = _edges(pairs).distinct()
+    frontier = materialize(goals.selectExpr("node", "0 AS hops", "bigint(NULL) AS next_node"))
+    found = [frontier]
+    while levels := _next_levels(edges, frontier):
+        reached = reduce(DataFrame.union, levels)
+        if len(levels) < _LEVELS_BETWEEN_PRUNINGS:
+            found.append(reached)
+            break
+        found.append(materialize(reached))
+        done = frontier.union(found[-1]).selectExpr("node AS source", "hops")
+        marked = salted_join(edges, done, "source", spread_by="target", how="left")
+        edges, left = materialize_and_measure(
+            marked.where("hops IS NULL").drop("hops"), edges=F.count("*")
+        )
+        frontier = levels[-1]
+        if left["edges"] <= edges_per_chunk:
+            found.append(_search_tail(edges, frontier))
+            break
+    return _nodes(pairs).join(reduce(DataFrame.union, found), "node", "left")
+
+
+def _next_levels(edges: DataFrame, frontier: DataFrame) -> list[DataFrame]:
+    """The non-empty levels after ``frontier``, up to the next pruning."""
+    levels = [frontier]
+    with repeated_join(edges, "target", spread_by="source") as edges_into:
+        for _ in range(_LEVELS_BETWEEN_PRUNINGS):
+            level, found = materialize_and_measure(
+                edges_into(levels[-1].selectExpr("node AS target", "hops + 1 AS hops"))
                 .groupBy(F.col("source").alias("node"))
-                .agg(F.lit(hops).alias("hops"), F.min("target").alias("next_node"))
-                .join(reached, "node", "anti"),
-                size=F.count("*"),
+                .agg(F.min("hops").alias("hops"), F.min("target").alias("next_node"))
+                .join(reduce(DataFrame.union, levels), "node", "anti"),
+                nodes=F.count("*"),
             )
-            levels.append(frontier)
-    return _nodes(pairs).join(reduce(DataFrame.union, levels), "node", "left")
+            if not found["nodes"]:
+                break
+            levels.append(level)
+    return levels[1:]
+
+
+def _search_tail(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """All levels after ``frontier``, for edges that are known to fit in one task."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources_of, hops, next_nodes = defaultdict(list), {}, {}
+        for batch in batches:
+            for target, source, known in zip(*batch.to_pydict().values()):
+                sources_of[target].append(source)
+                if known is not None:
+                    hops[target] = known
+        level = list(hops)
+        while level:
+            closer, level = sorted(level), []
+            for target in closer:
+                for source in sources_of[target]:
+                    if source not in hops:
+                        hops[source], next_nodes[source] = hops[target] + 1, target
+                        level.append(source)
+        if next_nodes:
+            distances = pa.array(map(hops.get, next_nodes), pa.int32())
+            columns = [list(next_nodes), distances, list(next_nodes.values())]
+            yield pa.record_batch(columns, names=["node", "hops", "next_node"])
+
+    starts = frontier.selectExpr("node AS target", "hops")
+    tail = edges.join(starts, "target", "left").repartition(1)
+    return map_batches(tail, search, "node long, hops int, next_node long")
 
 
 def count_triangles(pairs: DataFrame) -> DataFrame:

@@ -75,9 +75,16 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
     """
     row = F.struct(*groups, *order, *rows.drop(*groups, *order).columns)
     sliced = _slices(rows, groups, order)
-    last_rows = sliced.groupBy("_slice").agg(F.max(row).alias("_carried"))
-    next_slice = F.lead("_slice").over(Window.orderBy("_slice")).alias("_slice")
-    carried = last_rows.select(*(f"_carried.{name}" for name in groups), next_slice, "_carried")
+    # Among the slices' first and last rows alone, a first row has the right row before it.
+    across = Window.partitionBy(*groups).orderBy("_slice", "_is_last")
+    carried = (
+        sliced.groupBy("_slice")
+        .agg(F.array(F.min(row), F.max(row)).alias("_ends"))
+        .select("_slice", F.posexplode("_ends").alias("_is_last", "_row"))
+        .select("*", *(f"_row.{name}" for name in groups))
+        .withColumn("_carried", F.lag("_row").over(across))
+        .where(F.col("_is_last") == 0)
+    )
     within = Window.partitionBy(*groups, "_slice").orderBy(*order)
     return _join_boundary_facts(sliced, carried, groups).select(
         *rows.columns, F.coalesce(F.lag(row).over(within), "_carried").alias("previous")

@@ -88,7 +88,6 @@ def export_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def round_trip(extension: str) -> DataFrame:
         path = write_table(table, f"{work_path(spark, 'pairs')}.{extension}")
-        log.info("Exported %s", path)
         return read_table(spark, path, schema=table.schema, columns=["file_format", *table.columns])
 
     return reduce(DataFrame.union, in_parallel(spark, round_trip, EXPORT_FORMATS))

@@ -146,7 +146,7 @@ def job_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     job = run_job(
         spark,
         "rows per cookie",
-        to_pairs(hits, "cookie", F.struct("http_status", "bytes_sent")),
+        use_all_cores(to_pairs(hits, "cookie", F.struct("http_status", "bytes_sent"))),
         work_path(spark, "rows-per-cookie"),
         mapper=count_request,
         map_schema=COUNT_SCHEMA,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions import paths
 from kvflow.functions.numbers import sum_or_zero
-from kvflow.session import work_path
+from kvflow.session import work_path, write_new_table
 from kvflow.sources.catalog import load_table
 from kvflow.sources.filesystem import DIRECTORY, FILE, SUCCESS_MARKER
 
@@ -89,7 +89,7 @@ def backup_copy_plan(
         .where(F.col("action").isNotNull())
     )
     manifest = work_path(spark, "manifest")
-    plan.write.parquet(manifest)
+    write_new_table(plan, manifest)
     return spark.read.schema(plan.schema).parquet(manifest)
 
 

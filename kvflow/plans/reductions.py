@@ -82,8 +82,8 @@ def reduce_top_values(spark: SparkSession, data_dir: str, count: int = 3) -> Dat
 def reduce_stop_early(spark: SparkSession, data_dir: str) -> DataFrame:
     """One negative count for each key that has any; the reduce function stops at the first."""
 
-    def keep_smallest(key, values):
-        yield key, min(values)
+    def one_candidate(key, values):
+        yield key, next((value for value in values if value < 0), 0)
 
     def first_negative(key, values):
         for value in values:
@@ -92,7 +92,7 @@ def reduce_stop_early(spark: SparkSession, data_dir: str) -> DataFrame:
                 return
 
     pairs = complete_pairs(spark, data_dir)
-    witnesses = reduce_pairs(pairs, first_negative, COUNT_SCHEMA, combiner=keep_smallest)
+    witnesses = reduce_pairs(pairs, first_negative, COUNT_SCHEMA, combiner=one_candidate)
     return witnesses.toDF("pair_key", "witness")
 
 

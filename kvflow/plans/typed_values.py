@@ -31,13 +31,13 @@ def decode_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each undeclared value rewritten in its normal form, in hex, or the reason why it has none."""
     values = load_table(spark, data_dir, "typed_pairs").select("record_id", "value_bytes")
-    rewritten = normalize_values(values, "value_bytes")
+    rewritten = normalize_values(use_all_cores(values), "value_bytes")
     return rewritten.selectExpr("record_id", "status", "lower(hex(normal_form)) AS value_hex")
 
 
 def infer_pair_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, value and item type of each undeclared dataset, judged from all its records."""
-    records = load_table(spark, data_dir, "typed_pairs")
+    records = use_all_cores(load_table(spark, data_dir, "typed_pairs"))
     return summarize_types(records, "dataset_name", "key_bytes", "value_bytes")
 
 

@@ -72,6 +72,12 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
     return spark.createDataFrame(pa.table(columns, names=fields.names), fields)
 
 
+def write_new_table(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as the Parquet table ``path``, which must not exist and appears whole."""
+    with filesystem.new_folder(filesystem.qualify(rows.sparkSession, path)) as draft:
+        rows.write.mode("append").parquet(draft)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared folder, and cut their lineage.
 

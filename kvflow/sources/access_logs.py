@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.times import from_epoch_seconds
 from kvflow.operators.counters import Counters
-from kvflow.session import materialize
+from kvflow.session import materialize, write_new_table
 from kvflow.sources import filesystem
 from kvflow.sources.file_scan import SOURCE_PATH, FileScan
 from kvflow.sources.inputs import Paths, qualify_all
@@ -44,7 +44,7 @@ def read_access_logs(
     counters = Counters(spark)
     counts = {name: F.count_if(verdict == name) for name in ("good", "bad", "skipped")}
     lines = materialize(counters.observe(judged, "lines", **counts))
-    lines.where(verdict == "bad").drop("verdict").write.parquet(quarantine)
+    write_new_table(lines.where(verdict == "bad").drop("verdict"), quarantine)
 
     fields = F.split("line", " ")
     hits = lines.where(verdict == "good").select(

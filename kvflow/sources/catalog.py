@@ -41,6 +41,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan ahead of heavy work per row, but only if it would leave cores idle."""
+    """Repartition a scan ahead of heavy work per row, but only if it may leave cores idle.
+
+    Spark cuts a small table into one split per core, however few row groups it has to fill them.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

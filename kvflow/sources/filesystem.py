@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import errno
 import io
+import logging
 import os
 import posixpath
 import re
@@ -21,6 +22,8 @@ from typing import BinaryIO, NamedTuple
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 FILE = "file"
 DIRECTORY = "directory"
 SUCCESS_MARKER = "_SUCCESS"
@@ -74,7 +77,8 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
         raise ValueError("A path must not be empty")
     root = default_root(spark)
     if uri := _URI.fullmatch(path):
-        return uri[3] if uri[1] == "file" and not root else path
+        is_default = not uri[2] and (root or "file:").startswith(f"{uri[1]}:")
+        return root + uri[3] if is_default else path
     return root + posixpath.join(home_directory(spark, root), path)
 
 
@@ -239,3 +243,4 @@ def new_folder(target: str, marker: bool = True) -> Iterator[str]:
             write_bytes(f"{draft}/{SUCCESS_MARKER}", b"")
         if not in_place:
             move(draft, target)
+    log.info("Wrote %s", target)

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from kvflow.formats.sequence_format import Records
 from kvflow.formats.typed_columns import check_column, decode_column
 from kvflow.functions.types import Schema, as_struct_type, pair_schema
-from kvflow.session import map_batches, materialize
+from kvflow.session import map_batches, materialize, write_new_table
 from kvflow.sources import filesystem
 from kvflow.sources.inputs import Paths, deal_out, input_ranges, spread_ranges
 from kvflow.sources.sequence_scan import RECORD_NUMBER, UnreadableFile, open_piece, scan_pieces
@@ -111,7 +111,7 @@ def read_sound_pairs(
     filesystem.require_absent(quarantine)
     files = materialize(audit_files(spark, paths, schema, range_bytes=range_bytes))
     is_sound = F.col("status") == SOUND
-    files.where(~is_sound).select("path", "status", "reason").write.parquet(quarantine)
+    write_new_table(files.where(~is_sound).select("path", "status", "reason"), quarantine)
     each_time = F.explode(F.array_repeat("path", F.col("times_named").cast("int")))
     accepted = files.where(is_sound).select(each_time.alias("path"), "size")
     return scan_pieces(spread_ranges(accepted, range_bytes), schema, keep=["path"])

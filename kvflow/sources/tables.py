@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from kvflow.functions import paths as path_functions
 from kvflow.functions.types import Schema, as_struct_type, quoted
-from kvflow.session import in_parallel, materialize
+from kvflow.session import in_parallel, materialize, write_new_table
 from kvflow.sources import filesystem
 from kvflow.sources.file_scan import SOURCE_PATH, FileScan
 from kvflow.sources.inputs import Paths, input_files, input_ranges, qualify_all
@@ -191,7 +191,7 @@ def _good_records(rows: DataFrame, quarantine: str | None) -> DataFrame:
         return _failing_where(rows, is_bad, message).drop(BAD_RECORD)
     parsed = materialize(rows)
     bad = parsed.where(is_bad).select(SOURCE_PATH, BAD_RECORD).toDF("file_path", "record")
-    bad.write.parquet(filesystem.qualify(rows.sparkSession, quarantine))
+    write_new_table(bad, quarantine)
     return parsed.where(~is_bad).drop(BAD_RECORD)
 
 

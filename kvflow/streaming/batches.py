@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kvflow.session import small_table
+from kvflow.session import small_table, write_new_table
 from kvflow.sources import filesystem, globs
 
 _BATCH_PREFIX = "batch_id="
@@ -56,8 +56,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         folder = self._folder(rows.sparkSession, batch_id)
         if not filesystem.is_complete(folder):
-            with filesystem.new_folder(folder) as draft:
-                rows.write.mode("append").parquet(draft)
+            write_new_table(rows, folder)
 
     def read(self, spark: SparkSession, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default of all, with their ``batch_id``."""

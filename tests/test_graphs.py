@@ -31,9 +31,22 @@ def test_distance_with_a_salted_hub(spark, odd_dir, as_if_large):
     assert_same_rows(links.link_distance_to_hub(spark, odd_dir), clicks_to_hub(odd_dir))
 
 
-def test_distance_along_a_long_chain(spark, tmp_path):
-    chain = write_tables(tmp_path, page_links=[(page + 1, page) for page in range(20)])
-    assert_same_rows(links.link_distance_to_hub(spark, chain), clicks_to_hub(chain))
+def ladder(length):
+    """Two chains with links across and back, of which page 0 is the hub."""
+    steps = [(page + step, page) for page in range(2 * length) for step in (1, 2)]
+    return steps + [(page, page + 7) for page in range(0, length, 5)] + [(-1, 0), (-2, 0)]
+
+
+def test_distance_along_a_very_long_tail(spark, tmp_path):
+    tail = write_tables(tmp_path, page_links=ladder(2000))
+    assert_same_rows(links.link_distance_to_hub(spark, tail), clicks_to_hub(tail))
+
+
+def test_distance_when_the_tail_never_fits_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graphs, "_LEVELS_BETWEEN_PRUNINGS", 2)
+    pairs = spark.createDataFrame(ladder(5), "source long, target long")
+    distances = graphs.distances_to(pairs, spark.sql("SELECT 0L AS node"), edges_per_chunk=0)
+    assert_same_rows(distances, clicks_to_hub(write_tables(tmp_path, page_links=ladder(5))))
 
 
 def test_without_links_the_smallest_page_is_the_hub(spark, tmp_path):
