@@ -25,11 +25,7 @@ def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    return (
-        required == ["spark", "data_dir"]
-        and signature.return_annotation == "DataFrame"
-        and not function.__name__.startswith("_")
-        and function.__module__ != f"{__name__}.datasets"
-    )
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    is_helper = function.__name__.startswith("_") or function.__module__ == f"{__name__}.datasets"
+    return required == ["spark", "data_dir"] and not is_helper

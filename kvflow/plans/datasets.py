@@ -44,6 +44,11 @@ def restore_job_files(spark: SparkSession, data_dir: str, folder: str) -> Restor
     return RestoredTree(write_files(use_all_cores(below), work_path(spark, "tree")))
 
 
+def count_folders(spark: SparkSession, data_dir: str) -> str:
+    """Unpack the stored (term, count) outputs, and return a glob for all days and feeds."""
+    return restore_job_files(spark, data_dir, "/data/counts").glob(COUNT_FOLDERS)
+
+
 def restore_home_directories(
     spark: SparkSession, data_dir: str, with_times: bool = False
 ) -> RestoredTree:

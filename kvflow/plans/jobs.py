@@ -15,18 +15,13 @@ from kvflow.operators.counters import increment_counter
 from kvflow.operators.jobs import JobResult, run_job
 from kvflow.operators.maintenance import merge_totals
 from kvflow.operators.pairs import Inputs, to_pairs, union_pairs
-from kvflow.plans.datasets import COUNT_FOLDERS, COUNT_SCHEMA, complete_pairs, restore_job_files
+from kvflow.plans.datasets import COUNT_SCHEMA, complete_pairs, count_folders, restore_job_files
 from kvflow.session import work_path
 from kvflow.sources.catalog import load_table, use_all_cores
 from kvflow.sources.sequence_audit import read_numbered_pairs
 from kvflow.sources.sequence_sink import write_pairs
 
 
-def count_folders(spark: SparkSession, data_dir: str) -> str:
-    """A glob for the stored (term, count) outputs of all days and feeds."""
-    return restore_job_files(spark, data_dir, "/data/counts").glob(COUNT_FOLDERS)
-
-
 def sum_per_key(spark: SparkSession, inputs: Inputs, output: str) -> JobResult:
     """Total the integer values of each text key."""
     total = exact_sum("value")

@@ -13,7 +13,7 @@ from kvflow.functions.web import is_error
 from kvflow.operators.jobs import run_job
 from kvflow.operators.maintenance import compact_files, convert_to_typed_bytes, load_partitions
 from kvflow.operators.pairs import to_pairs
-from kvflow.plans.datasets import COUNT_FOLDERS, COUNT_SCHEMA, restore_job_files
+from kvflow.plans.datasets import COUNT_FOLDERS, COUNT_SCHEMA, count_folders, restore_job_files
 from kvflow.session import work_path
 from kvflow.sources import globs
 from kvflow.sources.catalog import load_table, use_all_cores
@@ -173,7 +173,7 @@ def sequence_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each day's files as a few large ones, and report on each day from the new files."""
-    inputs = restore_job_files(spark, data_dir, "/data/counts").glob(COUNT_FOLDERS)
+    inputs = count_folders(spark, data_dir)
     output = compact_files(spark, inputs, work_path(spark, "compact"), _folder_day(), COUNT_SCHEMA)
 
     before = input_files(spark, inputs).groupBy(_folder_day()).agg(

@@ -116,7 +116,8 @@ def read_table(
 
     With a ``schema``, a record is bad if it does not parse, does not fit the types, or has a field
     that does not match its regular expression in ``patterns``. A bad record fails the job, or is
-    written with its ``file_path`` to the new Parquet table ``quarantine``.
+    written with its ``file_path`` to the new Parquet table ``quarantine``. All records are checked
+    whatever filters follow, so choose a text table's partitions through ``paths``.
     """
     scan = FileScan(spark, qualify_all(spark, paths), suffixes or ("",), recursive, include_hidden)
     schema = schema and as_struct_type(schema)
@@ -196,8 +197,10 @@ def _good_records(rows: DataFrame, quarantine: str | None) -> DataFrame:
 
 
 def _failing_where(rows: DataFrame, condition: Column, message: Column) -> DataFrame:
-    """A filter rather than a column, so that the check survives column pruning."""
-    return rows.where(F.when(condition, F.raise_error(message)).otherwise(True))
+    """The same rows, checked in a way that no later projection or filter can skip."""
+    # Always true, but not deterministic to the optimizer, which then moves no filter ahead of it.
+    passes = F.spark_partition_id() >= 0
+    return rows.where(F.when(condition, F.raise_error(message)).otherwise(passes))
 
 
 def write_table(rows: DataFrame, path: str, format: str | None = None, **options) -> str:

@@ -8,9 +8,11 @@ import re
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
+import pytest
+
 from kvflow.plans import formats
 from tests.support.stored_files import grouped
-from tests.support.tables import assert_same_rows, stored_rows
+from tests.support.tables import assert_same_rows, stored_rows, write_tables
 
 
 def files_like(data_dir, pattern):
@@ -78,6 +80,13 @@ def test_csv_in_csv_out(spark, data_dir):
     assert_same_rows(formats.csv_in_csv_out_job(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("record", [b",1,high", b"a,,high", b"a,many,1"])
+def test_a_malformed_record_fails_the_job_even_if_it_gives_no_pair(spark, tmp_path, record):
+    table = [("/user/ann/tables/made up.csv", "file", datetime(2024, 1, 1), record)]
+    with pytest.raises(Exception, match="Malformed record"):
+        formats.csv_in_csv_out_job(spark, write_tables(tmp_path, dfs_files=table))
+
+
 def test_text_import(spark, data_dir):
     texts = {p: data.decode(errors="replace") for p, data in files_like(data_dir, r"(?i).*\.txt")}
     expected = [(path, text, len(text)) for path, text in texts.items()]

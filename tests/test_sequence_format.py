@@ -1,4 +1,4 @@
-"""The value encoding and the file framing, without Spark."""
+"""The value encoding and the file framing, without Spark. Corrupted data is made up here."""
 
 import io
 
