@@ -92,13 +92,18 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def deal_out(pieces: DataFrame, tasks: int, *together: str) -> DataFrame:
-    """Spread pieces of files over ``tasks``, keeping those equal in ``together`` in one task.
+    """Spread pieces of files over ``tasks``, keeping those equal in ``together`` in one task."""
+    return _of_unknown_size(pieces.repartition(tasks, *together))
 
-    Spark estimates the size of what tasks read from the size of this small list, and would
-    broadcast terabytes on the strength of it. The detour through an RDD hides the list's size.
+
+def _of_unknown_size(pieces: DataFrame) -> DataFrame:
+    """The same rows and partitions, with no size that the optimizer could go by.
+
+    Spark estimates what tasks read from the size of this small list, and would broadcast terabytes
+    on the strength of it. An RDD has no estimate, and an empty one adds no task.
     """
-    dealt = pieces.repartition(tasks, *together)
-    return pieces.sparkSession.createDataFrame(dealt.rdd, dealt.schema, verifySchema=False)
+    spark = pieces.sparkSession
+    return pieces.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), pieces.schema))
 
 
 def _list_directly(inputs: list[str], search: Search) -> list[Entry] | None:
@@ -115,15 +120,19 @@ def _list_directly(inputs: list[str], search: Search) -> list[Entry] | None:
 
 
 def _spread_directly(spark: SparkSession, files: list[Entry], range_bytes: int | None) -> DataFrame:
-    """:func:`spread_ranges` for a short local list, which needs no Spark job."""
+    """:func:`spread_ranges` for a local list. One task per core can be had without a Spark job."""
     range_bytes, tasks = _divide_work(spark, len(files), sum(f.size for f in files), range_bytes)
+    if tasks > spark.sparkContext.defaultParallelism:
+        listed = small_table(spark, [(f.path, f.size) for f in files], "path string, size long")
+        return spread_ranges(listed, range_bytes)
     ranges = [
         (file.path, file.size, start, min(start + range_bytes, file.size))
         for file in sorted(files, key=lambda file: (-file.size, file.path))
         for start in range(0, max(file.size, 1), range_bytes)
     ]
-    shares = spark.sparkContext.parallelize([ranges[task::tasks] for task in range(tasks)], tasks)
-    return spark.createDataFrame(shares.flatMap(iter), _RANGE_SCHEMA, verifySchema=False)
+    # Spark gives each core a consecutive stretch of local rows, so large pieces are interleaved.
+    shares = [piece for task in range(tasks) for piece in ranges[task::tasks]]
+    return _of_unknown_size(small_table(spark, shares, _RANGE_SCHEMA))
 
 
 def _count_and_size(files: DataFrame) -> tuple[int, int]:

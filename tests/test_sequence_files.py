@@ -101,6 +101,14 @@ def test_a_large_file_is_read_by_many_tasks_and_numbered_in_order(spark, tmp_pat
     assert_same_rows(numbered, [(7, n, key, n) for key, n in records])
 
 
+def test_a_large_input_gets_more_tasks_than_there_are_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "BYTES_PER_TASK", 500)
+    records = [(f"key {n}", n) for n in range(30 * spark.sparkContext.defaultParallelism)]
+    pairs = read_pairs(spark, make_tree(tmp_path, {"large": build(records)}), COUNTS)
+    assert pairs.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert_same_rows(pairs, records)
+
+
 @pytest.mark.parametrize("listed_directly", [10_000, 0])
 def test_inputs_are_files_folders_and_globs(spark, tmp_path, monkeypatch, listed_directly):
     monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
@@ -116,12 +124,16 @@ def test_inputs_are_files_folders_and_globs(spark, tmp_path, monkeypatch, listed
 
 @pytest.mark.parametrize("listed_directly", [10_000, 0])
 def test_a_scan_is_not_broadcast_for_having_few_files(
-    spark, tmp_path, monkeypatch, listed_directly
+    spark, tmp_path, monkeypatch, configure, listed_directly
 ):
     monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
-    make_tree(tmp_path, {"file": build(LETTERS)})
+    # The list of files is below this threshold, and the records are above it.
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    make_tree(tmp_path, {"file": build([(f"key {n}", n) for n in range(3000)])})
     joined = read_pairs(spark, tmp_path, COUNTS).join(read_pairs(spark, tmp_path, COUNTS), "key")
     assert "Broadcast" not in physical_plan(joined)
+    assert len(joined.collect()) == 3000
+    assert "Broadcast" not in physical_plan(joined)
 
 
 @pytest.mark.parametrize(
