@@ -4,7 +4,9 @@ from kvflow.functions.numbers import exact_sum
 from kvflow.functions.types import normalize_types
 from kvflow.operators.copying import copy_files, copy_requests, copy_tree
 from kvflow.operators.counters import Counters, increment_counter
+from kvflow.operators.dynamic_values import export_typed_pairs
 from kvflow.operators.jobs import JobResult, map_reduce, run_job
+from kvflow.operators.mirroring import apply_plan, compare_trees
 from kvflow.operators.pairs import (
     aggregate_pairs,
     group_pairs,
@@ -12,11 +14,10 @@ from kvflow.operators.pairs import (
     to_pairs,
     union_pairs,
 )
-from kvflow.operators.steps import map_pairs, reduce_pairs
+from kvflow.operators.steps import map_pairs, reduce_pairs, try_map_pairs
 from kvflow.session import build_session
 from kvflow.sources.data_source import register_data_source
 from kvflow.sources.listing import list_files, list_tree, stat_paths
-from kvflow.sources.media_files import export_elements, import_elements
 from kvflow.sources.sequence_audit import audit_files, read_sound_pairs
 from kvflow.sources.sequence_scan import read_pairs
 from kvflow.sources.sequence_sink import export_pairs, write_pairs
@@ -27,16 +28,17 @@ __all__ = [
     "Counters",
     "JobResult",
     "aggregate_pairs",
+    "apply_plan",
     "audit_files",
     "build_session",
+    "compare_trees",
     "copy_files",
     "copy_requests",
     "copy_tree",
     "exact_sum",
-    "export_elements",
     "export_pairs",
+    "export_typed_pairs",
     "group_pairs",
-    "import_elements",
     "increment_counter",
     "list_files",
     "list_tree",
@@ -54,6 +56,7 @@ __all__ = [
     "run_job",
     "stat_paths",
     "to_pairs",
+    "try_map_pairs",
     "union_pairs",
     "write_files",
     "write_pairs",

@@ -6,11 +6,9 @@ distribution ships the typed-bytes class. Tasks therefore read and write the fra
 
 from __future__ import annotations
 
-import bz2
 import os
 import re
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -21,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from kvflow.formats import cells
+from kvflow.formats.codecs import CODEC_CLASSES, COMPRESSORS, DECOMPRESSORS, BrokenStream
 from kvflow.formats.typed_bytes import Tag
 
 # A column of keys and a column of values.
@@ -35,11 +34,6 @@ INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 LONG_WRITABLE = "org.apache.hadoop.io.LongWritable"
 FLOAT_WRITABLE = "org.apache.hadoop.io.FloatWritable"
 DOUBLE_WRITABLE = "org.apache.hadoop.io.DoubleWritable"
-CODEC_CLASSES = {
-    "zlib": "org.apache.hadoop.io.compress.DefaultCodec",
-    "gzip": "org.apache.hadoop.io.compress.GzipCodec",
-    "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
-}
 COMPRESSIONS = ("none", "record", "block")
 
 _MAGIC = b"SEQ\x06"
@@ -50,9 +44,6 @@ _BATCH_BYTES = 1 << 20
 _LENGTH = struct.Struct(">i")
 _WIDE_SIZE = re.compile(rb"\x8f.|\x8e..|\x8d...|\x8c....|[\x80-\xff]", re.DOTALL)
 
-# Twice as fast as zlib's default level, for files about a tenth larger.
-_DEFLATE_LEVEL = 3
-
 
 class DamagedFile(ValueError):
     """The bytes do not follow the SequenceFile layout."""
@@ -66,26 +57,6 @@ class Header(NamedTuple):
     sync_point: bytes
 
 
-def _deflate(data: bytes) -> bytes:
-    if len(data) > 256:
-        return zlib.compress(data, _DEFLATE_LEVEL)
-    # Setting up the full window would take ten times as long as compressing a short value.
-    compressor = zlib.compressobj(wbits=9, memLevel=1)
-    return compressor.compress(data) + compressor.flush()
-
-
-_COMPRESSORS = {
-    "zlib": _deflate,
-    "gzip": lambda data: zlib.compress(data, _DEFLATE_LEVEL, wbits=31),
-    "bzip2": bz2.compress,
-}
-_DECOMPRESSORS = {
-    CODEC_CLASSES["zlib"]: zlib.decompressobj,
-    CODEC_CLASSES["gzip"]: lambda: zlib.decompressobj(wbits=31),
-    CODEC_CLASSES["bzip2"]: bz2.BZ2Decompressor,
-}
-
-
 def _encode_sizes(sizes) -> pa.Array:
     """Variable-length sizes: one byte below 128, or else the byte 144 - n and then n bytes."""
     sizes = np.asarray(sizes, np.int64)
@@ -207,17 +178,10 @@ class Reader:
             raise DamagedFile("a sync point does not match the header")
 
     def _decompress(self, data: bytes) -> bytes:
-        plain = b""
-        while True:
-            decompressor = _DECOMPRESSORS[self.header.codec_class]()
-            try:
-                plain += decompressor.decompress(data)
-            except (zlib.error, OSError) as error:
-                raise DamagedFile(f"a compressed stream is broken: {error}") from None
-            if not decompressor.eof:
-                raise DamagedFile("a compressed stream is cut short")
-            if not (data := decompressor.unused_data):
-                return plain
+        try:
+            return DECOMPRESSORS[self.header.codec_class](data)
+        except BrokenStream as fault:
+            raise DamagedFile(str(fault)) from None
 
     def _read_records(self, stop: int) -> Iterator[Records]:
         read_length, sync_bytes = _LENGTH.unpack_from, len(self.header.sync_point)
@@ -273,7 +237,7 @@ class Writer:
     def __init__(self, stream: BinaryIO, compression: str, codec: str):
         self._stream = stream
         self._compression = compression
-        self._compress = _COMPRESSORS[codec]
+        self._compress = COMPRESSORS[codec]
         self._sync_point = _SYNC_ESCAPE + os.urandom(16)
 
         compressed = compression != "none"

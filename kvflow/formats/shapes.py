@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from functools import lru_cache, reduce
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import types as T
 
-from kvflow.formats.typed_bytes import TYPE_NAMES, StoredMap
+from kvflow.formats import cells
+from kvflow.formats.typed_bytes import CLASS_OF_TAG, TYPE_NAMES, Tag
+from kvflow.formats.typed_walk import is_container, members_of
 
 _SCALAR_TYPES = {
     "bytes": T.BinaryType(),
@@ -36,15 +40,26 @@ _EMPTY = Shape("empty")
 _MIXED = Shape("mixed")
 
 
-def shape_of(value: Any) -> Shape:
-    if not isinstance(value, list):
-        return Shape(TYPE_NAMES[type(value)])
-    if not value:
-        return _EMPTY
-    inner = tuple(map(shape_of, value))
-    if isinstance(value, StoredMap):
-        return Shape("map", (reduce(merge, inner[::2]), reduce(merge, inner[1::2])))
-    return Shape("list", (reduce(merge, inner),), inner)
+def shape_of(stored: pa.Array) -> Shape:
+    """The merged shape of a column of well-formed values."""
+    data, offsets = cells.to_offsets(stored)
+    return _shape_at(data, offsets[:-1])
+
+
+def _shape_at(data: np.ndarray, at: np.ndarray) -> Shape:
+    tags = data[at]
+    shapes = [Shape(TYPE_NAMES[CLASS_OF_TAG[tag]]) for tag in np.unique(tags[~is_container(tags)])]
+    if len(maps := at[tags == Tag.MAP]):
+        starts, counts, _ = members_of(data, maps)
+        parts = _shape_at(data, starts[::2]), _shape_at(data, starts[1::2])
+        shapes += [Shape("map", parts)] * bool(counts.any()) + [_EMPTY] * (not counts.all())
+    if len(lists := at[is_container(tags) & (tags != Tag.MAP)]):
+        starts, counts, _ = members_of(data, lists)
+        length = counts[0] if counts.min() == counts.max() else 0
+        positions = tuple(_shape_at(data, starts[place::length]) for place in range(length))
+        filled = Shape("list", (_shape_at(data, starts),), positions)
+        shapes += [filled] * bool(counts.any()) + [_EMPTY] * (not counts.all())
+    return reduce(merge, shapes, UNSEEN)
 
 
 @lru_cache(maxsize=256)

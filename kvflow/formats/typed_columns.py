@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kvflow.formats import cells, typed_bytes
+from kvflow.formats import cells, typed_bytes, typed_walk
 from kvflow.formats.cells import CELL
-from kvflow.formats.typed_bytes import LAYOUTS, TYPE_NAMES, StoredMap, Tag
+from kvflow.formats.typed_bytes import CLASS_OF_TAG, LAYOUTS, TYPE_NAMES, MalformedValue, Tag
 
 # The tags that a declared type accepts. Its own values are written with the first.
 _TAGS_OF_CLASS = {
@@ -22,8 +19,12 @@ _TAGS_OF_CLASS = {
     float: [Tag.DOUBLE, Tag.FLOAT, Tag.LONG, Tag.INT, Tag.BYTE],
 }
 
-# One step of NumPy over a batch takes about as long as decoding this many values one by one.
-_VALUES_PER_BULK_STEP = 32
+# The well-formed byte sequences of UTF-8, as table 3-7 of the Unicode standard lists them.
+_UTF_8 = (
+    r"^(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})*$"
+)
 
 
 class TypeMismatch(TypeError):
@@ -94,85 +95,106 @@ def decode_column(stored: pa.Array, data_type: pa.DataType) -> pa.Array:
 
     An empty map and an empty list stand for each other, and the last of equal map keys wins.
     """
-    if (column := _decode_in_bulk(stored, data_type)) is not None:
-        return column
-    return _from_values(decode_values(stored), data_type)
-
-
-def decode_values(stored: pa.Array) -> list:
-    return list(map(typed_bytes.decode, stored.to_numpy(zero_copy_only=False)))
+    data, offsets = cells.to_offsets(stored)
+    try:
+        column, ends = _read_at(data, offsets[:-1], data_type)
+        typed_walk.expect_ends(ends, offsets[1:])
+    except (*typed_walk.FAULTS, TypeMismatch):
+        check_column(stored)
+        raise
+    return column
 
 
 def check_column(stored: pa.Array) -> None:
     """Raise ``MalformedValue`` unless every cell is one value, of whatever type."""
-    if all(_decode_in_bulk(stored, usual) is None for usual in (pa.string(), pa.int64())):
-        decode_values(stored.unique())
-
+    data, offsets = cells.to_offsets(stored)
+    try:
+        typed_walk.expect_ends(typed_walk.ends_of(data, offsets[:-1]), offsets[1:])
+    except typed_walk.FAULTS:
+        # The decoder of single values can tell what the first fault is.
+        for cell in stored:
+            typed_bytes.decode(cell.as_py())
+        raise
 
-def _decode_in_bulk(stored: pa.Array, data_type: pa.DataType) -> pa.Array | None:
-    """Walk all values in step. None leaves the batch to the decoder of single values.
 
-    That one explains faults, and takes lists that are very long or do not state their length.
-    """
+def read_scalars(stored: pa.Array) -> dict[type, tuple[np.ndarray, pa.Array]]:
+    """For each class of scalars, the cells that are one well-formed such value, and the values."""
     data, offsets = cells.to_offsets(stored)
-    try:
-        column, ends = _read_at(data, offsets[:-1], data_type)
-    except (IndexError, TypeMismatch, pa.ArrowInvalid):
-        return None
-    return column if np.array_equal(ends, offsets[1:]) else None
+    tags, sizes = typed_walk.tags_of(stored), np.diff(offsets)
+    is_whole = sizes == typed_walk.HEAD_SIZES[tags]
+    sized = np.flatnonzero(np.isin(tags, [Tag.BYTES, Tag.STRING]) & (sizes >= 5))
+    is_whole[sized] = cells.numbers_at(data, offsets[sized] + 1, ">I") == sizes[sized] - 5
+    texts = np.flatnonzero(is_whole & (tags == Tag.STRING))
+    contents = cells.cut(data, offsets[texts] + 5, offsets[texts + 1])
+    is_whole[texts] = pc.match_substring_regex(contents, _UTF_8)
 
+    scalars = {}
+    for kind in _TAGS_OF_CLASS:
+        own_tags = [tag for tag, other in CLASS_OF_TAG.items() if other is kind]
+        rows = np.flatnonzero(is_whole & np.isin(tags, own_tags))
+        scalars[kind] = rows, _read_at(data, offsets[rows], pa.scalar(kind()).type)[0]
+    return scalars
 
-def _expect(condition: np.ndarray) -> None:
-    if not np.all(condition):
-        raise TypeMismatch
+
+def _expect(fits: np.ndarray, tags: np.ndarray, data_type: pa.DataType) -> None:
+    if not fits.all():
+        if (tag := tags[fits.argmin()]) not in CLASS_OF_TAG:
+            raise MalformedValue(f"unknown type tag {tag}")
+        raise TypeMismatch(f"found {TYPE_NAMES[CLASS_OF_TAG[tag]]} where {data_type} is declared")
 
 
 def _read_at(data: np.ndarray, at: np.ndarray, data_type: pa.DataType):
     """The values that start at the places ``at``, and the places where they end."""
-    tags = data[at]
-    wanted = None if pa.types.is_nested(data_type) else _scalar_class(data_type)
-    if wanted in (bool, int, float):
-        values, ends = np.zeros(len(at), wanted), at.copy()
-        for tag in _TAGS_OF_CLASS[wanted]:
-            rows = np.flatnonzero(tags == tag)
+    if pa.types.is_struct(data_type):
+        return _read_structs_at(data, at, data_type)
+    if pa.types.is_nested(data_type):
+        return _read_containers_at(data, at, data_type)
+
+    tags, wanted = data[at], _scalar_class(data_type)
+    if wanted in (bytes, str):
+        _expect(tags == _TAGS_OF_CLASS[wanted][0], tags, data_type)
+        ends = at + 5 + cells.numbers_at(data, at + 1, ">I")
+        return cells.cut(data, at + 5, ends).cast(data_type), ends
+    values, ends = np.zeros(len(at), wanted), at.copy()
+    for tag in _TAGS_OF_CLASS[wanted]:
+        rows = np.flatnonzero(tags == tag)
+        with np.errstate(invalid="ignore"):
             values[rows] = numbers = cells.numbers_at(data, at[rows] + 1, LAYOUTS[tag])
-            ends[rows] += 1 + numbers.itemsize
-        _expect(ends > at)
+        ends[rows] += 1 + numbers.itemsize
+    _expect(ends > at, tags, data_type)
+    try:
         return pa.array(values, data_type), ends
-
-    counts, at = cells.numbers_at(data, at + 1, ">I").astype(np.int64), at + 5
-    if wanted:
-        _expect(tags == _TAGS_OF_CLASS[wanted][0])
-        return cells.cut(data, at, at + counts).cast(data_type), at + counts
-    if pa.types.is_struct(data_type):
-        _expect((tags == Tag.VECTOR) & (counts == data_type.num_fields))
-        return _read_fields_at(data, at, data_type)
-    own, other = (Tag.MAP, Tag.VECTOR) if pa.types.is_map(data_type) else (Tag.VECTOR, Tag.MAP)
-    _expect((tags == own) | ((tags == other) & (counts == 0)))
-    return _read_members_at(data, at, counts, data_type)
+    except pa.ArrowInvalid:
+        raise TypeMismatch(f"found an integer too wide for {data_type}") from None
 
 
-def _read_fields_at(data: np.ndarray, at: np.ndarray, data_type: pa.StructType):
-    fields = []
+def _read_structs_at(data: np.ndarray, at: np.ndarray, data_type: pa.StructType):
+    tags = data[at]
+    is_open, is_counted = tags == Tag.LIST, tags == Tag.VECTOR
+    _expect(is_open | is_counted, tags, data_type)
+    counts = cells.numbers_at(data, at[is_counted] + 1, ">I")
+    _expect(counts == data_type.num_fields, tags[is_counted], data_type)
+    fields, at = [], at + typed_walk.HEAD_SIZES[tags]
     for field in data_type:
+        _expect(data[at[is_open]] != Tag.END_OF_LIST, tags[is_open], data_type)
         values, at = _read_at(data, at, field.type)
         fields.append(values)
-    return pa.StructArray.from_arrays(fields, fields=list(data_type)), at
-
-
-def _read_members_at(data: np.ndarray, at: np.ndarray, counts: np.ndarray, data_type: pa.DataType):
-    """Read the first member of every list or map, then the second of those with two, and so on."""
-    longest = counts.max(initial=1)
-    _expect(longest <= 1 + counts.sum() / _VALUES_PER_BULK_STEP)
-    read = _read_fields_at if pa.types.is_map(data_type) else _read_at
-    members, owners = [], []
-    for place in range(longest):
-        rows = np.flatnonzero(counts > place)
-        values, at[rows] = read(data, at[rows], data_type.field(0).type)
-        members.append(values)
-        owners.append(rows)
-    by_owner = np.argsort(np.concatenate(owners), kind="stable")
-    return _containers(pa.concat_arrays(members).take(by_owner), counts, data_type), at
+    _expect(data[at[is_open]] == Tag.END_OF_LIST, tags[is_open], data_type)
+    return pa.StructArray.from_arrays(fields, fields=list(data_type)), at + is_open
+
+
+def _read_containers_at(data: np.ndarray, at: np.ndarray, data_type: pa.DataType):
+    tags, is_map = data[at], pa.types.is_map(data_type)
+    _expect(typed_walk.is_container(tags), tags, data_type)
+    starts, counts, ends = typed_walk.members_of(data, at)
+    _expect(((tags == Tag.MAP) == is_map) | (counts == 0), tags, data_type)
+    if is_map:
+        keys, _ = _read_at(data, starts[::2], data_type.key_type)
+        items, _ = _read_at(data, starts[1::2], data_type.item_type)
+        members, counts = pa.StructArray.from_arrays([keys, items], ["key", "value"]), counts // 2
+    else:
+        members, _ = _read_at(data, starts, data_type.value_type)
+    return _containers(members, counts, data_type), ends
 
 
 def _containers(members: pa.Array, counts, data_type: pa.DataType) -> pa.Array:
@@ -185,31 +207,3 @@ def _containers(members: pa.Array, counts, data_type: pa.DataType) -> pa.Array:
     last_of_each = np.sort(len(members) - 1 - np.unique(identities[::-1], return_index=True)[1])
     keys, values = members.take(last_of_each).flatten()
     return pa.MapArray.from_arrays(np.searchsorted(last_of_each, offsets), keys, values, data_type)
-
-
-def _from_values(values: list, data_type: pa.DataType) -> pa.Array:
-    def require(fits: Callable[[Any], bool]) -> None:
-        for value in values:
-            if not fits(value):
-                raise TypeMismatch(f"found {TYPE_NAMES[type(value)]} where {data_type} is declared")
-
-    if pa.types.is_struct(data_type):
-        require(lambda value: type(value) is list and len(value) == data_type.num_fields)
-        fields = [_from_values([v[i] for v in values], f.type) for i, f in enumerate(data_type)]
-        return pa.StructArray.from_arrays(fields, fields=list(data_type))
-    if pa.types.is_nested(data_type):
-        stored_as = StoredMap if pa.types.is_map(data_type) else list
-        require(lambda value: type(value) is stored_as or value == [])
-        if stored_as is StoredMap:
-            values = [[value[i : i + 2] for i in range(0, len(value), 2)] for value in values]
-        members = _from_values([m for value in values for m in value], data_type.field(0).type)
-        return _containers(members, np.fromiter(map(len, values), np.int64), data_type)
-
-    wanted = _scalar_class(data_type)
-    if wanted is float:
-        values = [float(value) if type(value) is int else value for value in values]
-    require(lambda value: type(value) is wanted)
-    try:
-        return pa.array(values, data_type)
-    except (pa.ArrowInvalid, OverflowError):
-        raise TypeMismatch(f"found an integer too wide for {data_type}") from None

@@ -1,22 +1,36 @@
-"""Tables of undecoded typed bytes, whose values follow no schema and may differ row by row."""
+"""Tables of undecoded typed bytes, whose values follow no schema and may differ row by row.
+
+Scalars are decoded a whole batch at a time. Only lists and maps pass through a Python loop.
+
+The functions of a job over mixed types get booleans, integers, reals, strings, bytes, lists and
+:class:`~kvflow.formats.typed_bytes.StoredMap`, since a dict would confuse the keys ``1``, ``1.0``
+and ``True``. They may also emit tuples and dicts. Keys group by the bytes of their normal form.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
-from typing import Any
+from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kvflow.formats import typed_bytes
+from kvflow.formats import cells, typed_bytes, typed_walk
+from kvflow.formats.cells import CELL
 from kvflow.formats.typed_bytes import TYPE_NAMES, MalformedValue, StoredMap
+from kvflow.formats.typed_columns import encode_column, read_scalars
 from kvflow.functions.types import as_struct_type
-from kvflow.session import map_batches
+from kvflow.operators.steps import MapFunction, Record, ReduceFunction
+from kvflow.session import map_batches, materialize, release
+from kvflow.sources import filesystem
+from kvflow.sources.sequence_sink import write_pairs
 
 _ROWS_PER_BATCH = 20_000
 
@@ -35,24 +49,56 @@ _MERGED_TYPES = {
 }
 
 
-def _replace_columns(
-    rows: DataFrame, columns: list[str], expand: Callable[..., Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Replace ``columns`` by the rows that ``expand`` makes of them, repeating the others."""
-    added = as_struct_type(schema)
-    output = T.StructType(rows.drop(*columns).schema.fields + added.fields)
-    added_type = pa.struct(to_arrow_schema(added))
+class _Reading(NamedTuple):
+    """The rows of ``schema`` that values become. Fields that are not named are null."""
+
+    schema: str
+    of_scalars: Callable[[type, pa.Array], dict[str, Any]]
+    of_container: Callable[[list], Iterable[dict]]
+    of_malformed: dict[str, Any]
+
+    def rows(self, stored: pa.Array, fields: pa.Schema) -> Iterator[tuple[Sequence, pa.Array]]:
+        """Stretches of rows, each with the numbers of the cells that they come from."""
+
+        def filled(count: int, columns: dict[str, Any]) -> pa.Array:
+            values = (columns.get(name) for name in fields.names)
+            arrays = [v if isinstance(v, pa.Array) else pa.repeat(v, count) for v in values]
+            return pa.record_batch(arrays, fields.names).cast(fields).to_struct_array()
+
+        stored = stored.cast(CELL).fill_null(b"")
+        is_malformed = np.ones(len(stored), bool)
+        for kind, (owners, values) in read_scalars(stored).items():
+            is_malformed[owners] = False
+            yield owners, filled(len(owners), self.of_scalars(kind, values))
+
+        made = ((n, row) for n, value in _containers(stored) for row in self.of_container(value))
+        while chunk := list(islice(made, _ROWS_PER_BATCH)):
+            owners, rows = map(list, zip(*chunk))
+            is_malformed[owners] = False
+            yield owners, pa.array(rows, pa.struct(fields))
+        yield np.flatnonzero(is_malformed), filled(is_malformed.sum(), self.of_malformed)
+
+
+def _containers(stored: pa.Array) -> Iterator[tuple[int, list]]:
+    """The number and the value of each cell that is a well-formed list or map."""
+    owners = np.flatnonzero(typed_walk.is_container(typed_walk.tags_of(stored)))
+    for owner, cell in zip(owners.tolist(), stored.take(owners).to_pylist()):
+        try:
+            yield owner, typed_bytes.decode(cell)
+        except MalformedValue:
+            continue
+
+
+def _replace_column(rows: DataFrame, column: str, reading: _Reading) -> DataFrame:
+    """Replace ``column`` by the rows that ``reading`` makes of it, repeating the other columns."""
+    added = as_struct_type(reading.schema)
+    output, fields = T.StructType([*rows.drop(column).schema, *added]), to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = enumerate(zip(*(batch[name].tolist() for name in columns)))
-            results = ((owner, row) for owner, cells in inputs for row in expand(*cells))
-            while chunk := list(islice(results, _ROWS_PER_BATCH)):
-                owners, made = zip(*chunk)
-                kept = batch.drop_columns(columns).take(pa.array(owners)).columns
-                yield pa.record_batch(
-                    kept + pa.array(made, added_type).flatten(), names=output.names
-                )
+            for owners, made in reading.rows(batch[column], fields):
+                kept = [other.take(owners) for other in batch.drop_columns(column).columns]
+                yield pa.record_batch(kept + made.flatten(), names=output.names)
 
     return map_batches(rows, run, output)
 
@@ -67,20 +113,29 @@ def _walk(value: Any) -> Iterator[tuple[str, Any]]:
             stack += [(f"{path}.{place}", node[place]) for place in reversed(range(len(node)))]
 
 
-def _node_rows(data: bytes) -> Iterator[tuple]:
-    try:
-        value = typed_bytes.decode(data or b"")
-    except MalformedValue:
-        yield "$", "malformed", None, None, None
-        return
+_NODE_FIELDS = {bool: "int", int: "int", float: "real", str: "text", bytes: "bytes"}
+
+
+def _scalar_node(kind: type, value: Any, path: str = "$") -> dict:
+    return {"node_path": path, "type_name": TYPE_NAMES[kind], f"{_NODE_FIELDS[kind]}_value": value}
+
+
+def _container_nodes(value: list) -> Iterator[dict]:
     for path, node in _walk(value):
-        name = TYPE_NAMES[type(node)]
-        if isinstance(node, (int, list)):
-            yield path, name, len(node) if isinstance(node, list) else int(node), None, None
-        elif isinstance(node, float):
-            yield path, name, None, node, None
+        if isinstance(node, list):
+            length = len(node) // 2 if isinstance(node, StoredMap) else len(node)
+            yield {"node_path": path, "type_name": TYPE_NAMES[type(node)], "int_value": length}
         else:
-            yield path, name, None, None, node.hex() if isinstance(node, bytes) else node
+            yield _scalar_node(type(node), int(node) if isinstance(node, bool) else node, path)
+
+
+_NODES = _Reading(
+    "node_path string, type_name string, int_value long, real_value double, text_value string, "
+    "bytes_value binary",
+    _scalar_node,
+    _container_nodes,
+    {"node_path": "$", "type_name": "malformed"},
+)
 
 
 def explode_nodes(rows: DataFrame, column: str) -> DataFrame:
@@ -91,32 +146,28 @@ def explode_nodes(rows: DataFrame, column: str) -> DataFrame:
     boolean, or a container's length), ``real_value`` and ``text_value`` (also bytes, in hex) is
     set. A malformed value gives one row of the type "malformed".
     """
-    schema = (
-        "node_path string, type_name string, int_value long, real_value double, text_value string"
-    )
-    nodes = _replace_columns(rows, [column], _node_rows, schema)
-    entries = F.when(F.col("type_name") == "map", F.expr("int_value div 2"))
-    return nodes.withColumn("int_value", F.coalesce(entries, "int_value"))
-
-
-def _normal_form(data: bytes) -> list[tuple[str, bytes | None]]:
-    try:
-        nodes = [node for _, node in _walk(typed_bytes.decode(data or b""))]
-    except MalformedValue:
-        return [("malformed", None)]
-    encoded = []
-    for node in reversed(nodes):
+    text = F.coalesce("text_value", F.lower(F.hex("bytes_value")))
+    return _replace_column(rows, column, _NODES).withColumn("text_value", text).drop("bytes_value")
+
+
+def _normal_scalars(kind: type, values: pa.Array) -> dict:
+    is_ok = pc.is_finite(values) if kind is float else pa.repeat(kind is not bytes, len(values))
+    return {
+        "status": pc.if_else(is_ok, "ok", "unsupported"),
+        "normal_form": pc.if_else(is_ok, encode_column(values), None),
+    }
+
+
+def _normal_container(value: list) -> list[dict]:
+    for _, node in _walk(value):
         if isinstance(node, bytes) or (isinstance(node, float) and not math.isfinite(node)):
-            return [("unsupported", None)]
-        if not isinstance(node, list):
-            encoded.append(typed_bytes.SCALAR_ENCODERS[type(node)](node))
-            continue
-        items = [encoded.pop() for _ in node]
-        if items and not isinstance(node, StoredMap):
-            encoded.append(typed_bytes.encode_list(items))
-        else:
-            encoded.append(typed_bytes.encode_map(zip(items[::2], items[1::2])))
-    return [("ok", encoded[0])]
+            return [{"status": "unsupported"}]
+    return [{"status": "ok", "normal_form": typed_bytes.encode(value)}]
+
+
+_NORMAL_FORMS = _Reading(
+    "status string, normal_form binary", _normal_scalars, _normal_container, {"status": "malformed"}
+)
 
 
 def normalize_values(rows: DataFrame, column: str) -> DataFrame:
@@ -126,7 +177,7 @@ def normalize_values(rows: DataFrame, column: str) -> DataFrame:
     and maps are ordered by key, the last of equal keys winning. The status is "ok", "malformed",
     or "unsupported" for a value that holds raw bytes, NaN or an infinity.
     """
-    return _replace_columns(rows, [column], _normal_form, "status string, normal_form binary")
+    return _replace_column(rows, column, _NORMAL_FORMS)
 
 
 def _type_set(values: Iterable) -> int:
@@ -134,14 +185,39 @@ def _type_set(values: Iterable) -> int:
     return sum(_TYPE_BITS[name] for name in names)
 
 
-def _record_types(key_data: bytes, value_data: bytes) -> list[tuple]:
-    try:
-        key, value = typed_bytes.decode(key_data or b""), typed_bytes.decode(value_data or b"")
-    except MalformedValue:
-        return [(None, None, None)]
-    members = value if isinstance(value, list) else []
-    items = members[1::2] if isinstance(value, StoredMap) else members
-    return [(_type_set([key]), _type_set([value]), _type_set(items))]
+def _container_types(value: list) -> list[dict]:
+    items = value[1::2] if isinstance(value, StoredMap) else value
+    return [{"own": _type_set([value]), "items": _type_set(items)}]
+
+
+_TYPES = _Reading(
+    "own int, items int",
+    lambda kind, _: {"own": _TYPE_BITS[TYPE_NAMES[kind]]},
+    _container_types,
+    of_malformed={},
+)
+
+
+def _with_types(rows: DataFrame, key: str, value: str, kept: Column | str) -> DataFrame:
+    """``kept`` beside the types of ``key`` and ``value``; ``own`` is null for a malformed one."""
+    inputs = rows.select(kept, key, value).toDF("kept", "key", "value")
+    types = as_struct_type(_TYPES.schema)
+    fields = to_arrow_schema(types)
+
+    def types_of(stored: pa.Array) -> pa.Array:
+        owners, made = zip(*_TYPES.rows(stored, fields))
+        return pa.concat_arrays(made).take(np.argsort(np.concatenate(owners)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch["kept"], types_of(batch["key"]), types_of(batch["value"])]
+            yield pa.record_batch(columns, names=batch.schema.names)
+
+    return map_batches(inputs, run, inputs.schema[:1].add("key", types).add("value", types))
+
+
+def _is_well_formed() -> Column:
+    return F.col("key.own").isNotNull() & F.col("value.own").isNotNull()
 
 
 def _merged_type(types: Column) -> Column:
@@ -158,17 +234,77 @@ def summarize_types(rows: DataFrame, group: str, key: str, value: str) -> DataFr
     ``key_type`` and ``value_type`` merge the outermost types, and ``item_type`` those inside lists
     or maps. Integers with reals give "real", lists with empty maps "list", other mixes "mixed".
     """
-    typed = _replace_columns(
-        rows.select(group, key, value),
-        [key, value],
-        _record_types,
-        "keys int, values int, items int",
-    )
-    value_type = _merged_type(F.bit_or("values"))
-    return typed.groupBy(group).agg(
+
+    def merged(types: str) -> Column:
+        return _merged_type(F.bit_or(F.when(_is_well_formed(), F.col(types))))
+
+    value_type, typed = merged("value.own"), _with_types(rows, key, value, kept=group)
+    return typed.groupBy(F.col("kept").alias(group)).agg(
         F.count("*").alias("records"),
-        F.count_if(F.col("keys").isNull()).alias("malformed"),
-        _merged_type(F.bit_or("keys")).alias("key_type"),
+        F.count_if(~_is_well_formed()).alias("malformed"),
+        merged("key.own").alias("key_type"),
         value_type.alias("value_type"),
-        F.when(value_type.isin("list", "map"), _merged_type(F.bit_or("items"))).alias("item_type"),
+        F.when(value_type.isin("list", "map"), merged("value.items")).alias("item_type"),
     )
+
+
+def export_typed_pairs(rows: DataFrame, key: str, value: str, path: str, set_aside: str) -> str:
+    """Write two columns of typed bytes unchanged as the new folder of key/value files ``path``.
+
+    Rows in which either is malformed or null go, whole, to the new Parquet table ``set_aside``.
+    """
+    spark = rows.sparkSession
+    filesystem.require_absent(filesystem.qualify(spark, path))
+    with filesystem.new_folder(filesystem.qualify(spark, set_aside)) as draft:
+        judged = materialize(_with_types(rows, key, value, kept=F.struct("*")))
+        judged.where(~_is_well_formed()).select("kept.*").write.mode("append").parquet(draft)
+        sound = judged.where(_is_well_formed()).select(F.col("kept")[key], F.col("kept")[value])
+        written = write_pairs(sound, path, raw=True)
+    release(judged)
+    return written
+
+
+def list_members(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of well-formed lists by ``members``, the typed bytes of their items."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = cells.to_offsets(batch[column].cast(CELL))
+            starts, counts, _ = typed_walk.members_of(data, offsets[:-1])
+            items = cells.cut(data, starts, typed_walk.ends_of(data, starts)).cast(pa.binary())
+            members = pa.ListArray.from_arrays(cells.running_offsets(counts), items)
+            yield batch.append_column("members", members).drop_columns(column)
+
+    members = T.StructField("members", T.ArrayType(T.BinaryType()))
+    return map_batches(rows, split, T.StructType([*rows.drop(column).schema, members]))
+
+
+def _encoded(records: Iterable[Record] | None) -> Iterator[Record]:
+    for key, value in records or ():
+        yield typed_bytes.encode_emitted(key), typed_bytes.encode_emitted(value)
+
+
+def mapping_any_types(function: MapFunction | None) -> MapFunction:
+    """``function`` as a map step from typed bytes to typed bytes. None emits each record again."""
+    _require_function(function)
+
+    def step(*stored: bytes) -> Iterator[Record]:
+        record = tuple(map(typed_bytes.decode, stored))
+        return _encoded(function(*record) if function else [record])
+
+    return step
+
+
+def reducing_any_types(function: ReduceFunction | None) -> ReduceFunction | None:
+    """``function`` as a reduce step or combiner from typed bytes to typed bytes."""
+    _require_function(function)
+
+    def step(key: bytes, values: Iterator[bytes]) -> Iterator[Record]:
+        return _encoded(function(typed_bytes.decode(key), map(typed_bytes.decode, values)))
+
+    return step if function else None
+
+
+def _require_function(step: Any) -> None:
+    if isinstance(step, (Column, tuple)):
+        raise TypeError("A step over mixed types must be a function: Columns have one type")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kvflow.formats.codecs import CHECKED_CODECS
 from kvflow.functions.types import Schema, as_pairs, record_type
 from kvflow.operators.counters import Counters
+from kvflow.operators.dynamic_values import mapping_any_types, reducing_any_types
 from kvflow.operators.pairs import (
     Inputs,
     aggregate_pairs,
     key_order,
     partition_pairs,
-    sort_pairs,
     to_pairs,
     union_pairs,
 )
@@ -26,6 +27,7 @@ from kvflow.operators.steps import (
     combine_pairs,
     map_pairs,
     reduce_pairs,
+    try_map_pairs,
 )
 from kvflow.sources import filesystem, globs
 from kvflow.sources.sequence_scan import read_pairs
@@ -43,10 +45,13 @@ class JobResult:
     path: str
     schema: StructType
     counters: Counters
+    mixed_types: bool = False
+    failed_records: int = 0
 
     def read(self) -> DataFrame:
-        """Import the data files of the output folder."""
-        return read_pairs(self.spark, globs.escape(self.path), self.schema)
+        """Import the data files of the output folder; records of mixed types as typed bytes."""
+        schema = None if self.mixed_types else self.schema
+        return read_pairs(self.spark, globs.escape(self.path), schema, raw=self.mixed_types)
 
 
 def map_reduce(
@@ -76,10 +81,10 @@ def map_reduce(
     elif mapper is not None:
         pairs = map_pairs(pairs, mapper, map_schema or pairs.schema, counters)
     if combiner is not None:
-        pairs = combine_pairs(pairs, combiner)
+        pairs = combine_pairs(pairs, combiner, counters)
 
     if reducer is None:
-        return sort_pairs(pairs, partitions)
+        return partition_pairs(pairs, partitions)
     if not isinstance(reducer, Column):
         return reduce_pairs(pairs, reducer, schema or pairs.schema, counters, partitions=partitions)
     folded = aggregate_pairs(pairs, reducer)
@@ -97,6 +102,9 @@ def run_job(
     reducer: Reducer,
     *,
     input_schema: Schema | None = None,
+    codecs: Collection[str] = CHECKED_CODECS,
+    mixed_types: bool = False,
+    failures: str | None = None,
     compression: str = "block",
     notes: dict | None = None,
     **step_options,
@@ -106,20 +114,42 @@ def run_job(
     Nothing is written if an input matches nothing or the output exists. The output appears all at
     once, so a job that stopped is restarted by running it again. The job's name, its counters and
     any ``notes`` are stored with the output. ``step_options`` are those of :func:`map_reduce`;
-    there is one output file per reduce task.
+    there is one output file per reduce task. Input files may use any of the ``codecs``.
+
+    With ``mixed_types``, nothing is declared. The steps are functions that get and emit values of
+    any types, as :mod:`~kvflow.operators.dynamic_values` describes, and tables among the inputs
+    hold typed bytes.
+
+    An error in a function fails the job, unless ``failures`` names a new Parquet table. Then an
+    error of the map function ends only that call, and the record's key is written there with it.
     """
     filesystem.require_absent(filesystem.qualify(spark, output))
-    counters = Counters(spark)
-    with _described_as(spark, name):
-        pairs = union_pairs(spark, inputs, input_schema)
+    if failures and not callable(mapper):
+        raise TypeError("Only the errors of a map function can be set aside")
+    if mixed_types:
+        mapper, reducer = mapping_any_types(mapper), reducing_any_types(reducer)
+        step_options["combiner"] = reducing_any_types(step_options.get("combiner"))
+
+    counters, facts = Counters(spark), {"job": name, **(notes or {})}
+    with _described_as(spark, name), ExitStack() as side_outputs:
+        pairs = union_pairs(spark, inputs, input_schema, raw=mixed_types, codecs=codecs)
+        if failures:
+            failures = filesystem.qualify(spark, failures)
+            draft = side_outputs.enter_context(filesystem.new_folder(failures))
+            emitted = step_options.pop("map_schema", None) or pairs.schema
+            pairs, failed = try_map_pairs(pairs, mapper, emitted, counters)
+            failed.write.mode("append").parquet(draft)
+            mapper, facts["failed_records"] = None, failed.count()
         records = map_reduce(pairs, mapper, reducer, counters=counters, **step_options)
         path = write_pairs(
             records,
             output,
             compression=compression,
-            notes=lambda: {"job": name, "counters": counters.rows(), **(notes or {})},
+            raw=mixed_types,
+            notes=lambda: facts | {"counters": counters.rows()},
         )
-    return JobResult(spark, path, record_type(records.schema, "record"), counters)
+    schema = record_type(records.schema, "record")
+    return JobResult(spark, path, schema, counters, mixed_types, facts.get("failed_records", 0))
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvflow.formats.codecs import CHECKED_CODECS
 from kvflow.formats.sequence_format import READABLE_CLASSES
 from kvflow.functions.numbers import exact_sum
 from kvflow.functions.types import Schema
@@ -25,6 +26,9 @@ from kvflow.sources.sequence_sink import read_notes, write_pairs
 COMPACT_FILE_BYTES = 256 << 20
 REPLACED_FOLDER = "_replaced"
 
+# The names of the deliveries in one merge are collected, so their number is bounded.
+MAX_DELIVERIES = 10_000
+
 _TOTALS_SCHEMA = "key string, value struct<records:long,total:long,merge_action:string>"
 
 
@@ -35,12 +39,16 @@ def compact_files(
     folder: Column,
     schema: Schema | None = None,
     file_bytes: int = COMPACT_FILE_BYTES,
+    codecs: Collection[str] = CHECKED_CODECS,
 ) -> str:
     """Rewrite many small files as a few large ones, in one subfolder of ``output`` per ``folder``.
 
     ``folder`` is an expression over each input file's ``path``. A subfolder gets at most one file
     per started ``file_bytes`` of input. Only the list of pieces is shuffled: the task that reads
     a record also writes it, and a large folder is shared among as many tasks as it gets files.
+
+    Every key and value keeps its bytes; ``schema`` is only checked. The inputs may use any of the
+    ``codecs``, and the output is compressed in blocks with zlib.
     """
     filesystem.require_absent(filesystem.qualify(spark, output))
     pieces = input_ranges(spark, inputs, min(file_bytes, BYTES_PER_TASK))
@@ -52,7 +60,8 @@ def compact_files(
         packed.withColumn("file", F.expr(f"preceding div {file_bytes}")), files=F.sum(file_count)
     )
     dealt = deal_out(packed, found["files"] or 1, "folder", "file")
-    return write_pairs(scan_pieces(dealt, schema, keep=["folder"]), output, folder_column="folder")
+    records = scan_pieces(dealt, schema, raw=True, keep=["folder"], codecs=codecs)
+    return write_pairs(records, output, raw=True, folder_column="folder")
 
 
 def convert_to_typed_bytes(
@@ -64,7 +73,8 @@ def convert_to_typed_bytes(
 ) -> str:
     """Rewrite SequenceFiles of plain classes, as each header names them, so that jobs read them."""
     filesystem.require_absent(filesystem.qualify(spark, output))
-    return write_pairs(read_pairs(spark, inputs, schema, classes=classes), output)
+    records = read_pairs(spark, inputs, schema, raw=True, classes=classes)
+    return write_pairs(records, output, raw=True)
 
 
 def load_partitions(rows: DataFrame, table: str, column: str) -> None:
@@ -98,9 +108,10 @@ def merge_totals(deliveries: DataFrame, output: str, previous: str | None = None
     spark = deliveries.sparkSession
     delivery = F.col("delivery").cast("string")
     merged = read_notes(spark, previous)["deliveries"] if previous else []
-    offered = [name for (name,) in deliveries.select(delivery).distinct().collect()]
-    if None in offered:
-        raise ValueError("Every row must name its delivery")
+    offered = {name for (name,) in deliveries.select(delivery).distinct().take(MAX_DELIVERIES + 1)}
+    if None in offered or len(offered) > MAX_DELIVERIES:
+        raise ValueError(f"Every row must name its delivery, one of at most {MAX_DELIVERIES}")
+    is_fresh = ~delivery.isin(sorted(offered.intersection(merged)))
 
     def part(records: Column, total: Column, is_new: bool) -> Column:
         return F.struct(
@@ -108,7 +119,7 @@ def merge_totals(deliveries: DataFrame, output: str, previous: str | None = None
         )
 
     one = F.lit(1).cast("long")
-    inputs = [to_pairs(deliveries, "key", part(one, F.col("value"), True), ~delivery.isin(merged))]
+    inputs = [to_pairs(deliveries, "key", part(one, F.col("value"), True), is_fresh)]
     if previous:
         stored = read_pairs(spark, globs.escape(previous), _TOTALS_SCHEMA)
         inputs.append(

@@ -18,8 +18,6 @@ from kvflow.sources.sequence_scan import read_pairs
 
 Inputs = Paths | DataFrame | Sequence[Paths | DataFrame]
 
-_COPIES_PER_ROW = 1 << 16
-
 
 def to_pairs(
     rows: DataFrame, key: Column | str, value: Column | str, where: Column | None = None
@@ -64,35 +62,19 @@ def partition_pairs(pairs: DataFrame, partitions: int | None = None) -> DataFram
     return moved.sortWithinPartitions(*order)
 
 
-def sort_pairs(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """:func:`partition_pairs` for records that repeat.
-
-    Equal records cross the shuffle as one row with a count and are only repeated again after the
-    sort, so the partition of a hot key fetches and sorts just that key's distinct values.
-    """
-    counted = as_pairs(pairs).groupBy("key", "value").agg(F.count("*").alias("copies"))
-    # Two steps, so that no array is as long as the number of copies.
-    done = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_ROW)))
-    more = F.least(F.col("copies") - F.col("done"), F.lit(_COPIES_PER_ROW))
-    return (
-        partition_pairs(counted, partitions)
-        .withColumn("done", done)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), more)))
-        .select("key", "value")
-    )
-
-
-def union_pairs(spark: SparkSession, inputs: Inputs, schema: Schema | None = None) -> DataFrame:
+def union_pairs(
+    spark: SparkSession, inputs: Inputs, schema: Schema | None = None, **read_options
+) -> DataFrame:
     """One bag of all records in ``inputs``: files, folders, globs and pair tables, in any mix.
 
-    Nothing is removed as a duplicate. ``schema`` declares the types in the files. The inputs must
-    agree in their types, apart from the width of numbers.
+    Nothing is removed as a duplicate. ``schema`` and ``read_options`` are those of
+    :func:`read_pairs`. The inputs must agree in their types, apart from the width of numbers.
     """
     inputs = inputs if isinstance(inputs, (list, tuple)) else [inputs]
     tables = [as_pairs(source) for source in inputs if isinstance(source, DataFrame)]
     paths = [source for source in inputs if not isinstance(source, DataFrame)]
     if paths or not tables:
-        tables.append(read_pairs(spark, paths, schema))
+        tables.append(read_pairs(spark, paths, schema, **read_options))
     if len(_type_names(tables)) > 1:
         tables = [normalize_types(table) for table in tables]
     if len(names := _type_names(tables)) > 1:

@@ -7,16 +7,31 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from copy import deepcopy
 from itertools import accumulate, chain, pairwise
 from numbers import Integral
 from operator import itemgetter
 from types import NoneType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
 _SEQUENCES = (list, tuple, np.ndarray)
 _READ_THROUGH_NUMPY = (pa.string(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.float64())
+_IMMUTABLE = frozenset([NoneType, bool, int, float, str, bytes])
+
+
+def snapshot(value: Any) -> Any:
+    """An equal value that later changes to ``value``, at any depth, do not reach."""
+    kind = type(value)
+    if kind in _IMMUTABLE or (kind is tuple and _IMMUTABLE.issuperset(map(type, value))):
+        return value
+    if isinstance(value, (list, tuple)):
+        return (list if isinstance(value, list) else tuple)(map(snapshot, value))
+    if isinstance(value, Mapping):
+        return {key: snapshot(item) for key, item in value.items()}
+    return deepcopy(value)
 
 
 def to_python(column: pa.Array, hashable: bool = False) -> list:

@@ -1,8 +1,7 @@
 """Map and reduce steps written as Python generators, fed in Arrow batches.
 
-A function emits a record with ``yield key, value``. It may use helpers and variables of the
-session that defined it, and an exception in it fails the job. Emitted records are buffered, so
-a list or dict must not be changed after it has been yielded.
+A function emits a record with ``yield key, value``, and the record is captured as it is at that
+moment. The function may use helpers and variables of the session that defined it.
 """
 
 from __future__ import annotations
@@ -17,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kvflow.functions.types import Schema, as_pairs, pair_schema
 from kvflow.operators.counters import Counters, counting
 from kvflow.operators.pairs import aggregate_pairs, key_order, partition_pairs
-from kvflow.operators.python_values import to_arrow, to_python
-from kvflow.session import map_batches
+from kvflow.operators.python_values import snapshot, to_arrow, to_python
+from kvflow.session import map_batches, materialize
 
 Record = tuple[Any, Any]
 MapFunction = Callable[[Any, Any], Iterable[Record] | None]
 ReduceFunction = Callable[[Any, Iterator[Any]], Iterable[Record] | None]
+Batches = Iterator[pa.RecordBatch]
 
 _FIRST_BATCH_RECORDS = 64
 _MAX_BATCH_RECORDS = 4096
@@ -36,12 +37,43 @@ _BATCH_BYTES = 8 << 20
 def map_pairs(
     pairs: DataFrame, function: MapFunction, schema: Schema, counters: Counters | None = None
 ) -> DataFrame:
-    """Call ``function(key, value)`` for each record. ``schema`` declares what it yields."""
+    """Call ``function(key, value)`` for each record. ``schema`` declares what it yields.
 
-    def emit(records: Iterator[Record]) -> Iterator[Record]:
-        return chain.from_iterable(function(key, value) or () for key, value in records)
+    An exception in the function fails the job.
+    """
+
+    def emit(batches: Batches) -> Iterator[Record]:
+        return chain.from_iterable(function(key, value) or () for key, value in _records(batches))
+
+    return _run_step(as_pairs(pairs), emit, pair_schema(schema), counters)
+
+
+def try_map_pairs(
+    pairs: DataFrame, function: MapFunction, schema: Schema, counters: Counters | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`map_pairs` in which an exception ends only that call, whose records so far stay.
+
+    Returns the emitted pairs, and ``key`` and ``error`` of each record that the function failed on.
+    The step is run at once and stored, so both come from the same calls.
+    """
+    pairs = as_pairs(pairs)
+
+    def emit(batches: Batches) -> Iterator[tuple]:
+        for key, value in _records(batches):
+            given = snapshot(key)
+            try:
+                for record in function(key, value) or ():
+                    yield record, None
+            except MemoryError:
+                raise
+            except Exception as error:
+                yield None, (given, f"{type(error).__name__}: {error}")
 
-    return _run_step(as_pairs(pairs), emit, schema, counters)
+    failure = StructType().add("key", pairs.schema["key"].dataType).add("error", "string")
+    output = StructType().add("record", pair_schema(schema)).add("failure", failure)
+    outcomes = materialize(_run_step(pairs, emit, output, counters))
+    failed = F.col("failure").isNotNull()
+    return outcomes.where(~failed).select("record.*"), outcomes.where(failed).select("failure.*")
 
 
 def reduce_pairs(
@@ -61,53 +93,72 @@ def reduce_pairs(
     All values of a key still pass through one task. Where one key may hold much of the data, give
     a ``combiner`` to shrink them first (see :func:`combine_pairs`).
     """
-    pairs = as_pairs(pairs) if combiner is None else combine_pairs(pairs, combiner)
-    return _run_step(partition_pairs(pairs, partitions), _per_key(function), schema, counters)
+    pairs = as_pairs(pairs) if combiner is None else combine_pairs(pairs, combiner, counters)
 
+    def emit(batches: Batches) -> Iterator[Record]:
+        return _per_key(function, _records(batches))
 
-def combine_pairs(pairs: DataFrame, combiner: ReduceFunction | Column) -> DataFrame:
+    return _run_step(partition_pairs(pairs, partitions), emit, pair_schema(schema), counters)
+
+
+def combine_pairs(
+    pairs: DataFrame, combiner: ReduceFunction | Column, counters: Counters | None = None
+) -> DataFrame:
     """Shrink each key's values where they lie, before any of them is shuffled.
 
     ``combiner`` is an aggregate Column, or a reduce function that keeps the key and the type of
-    the values. It sees arbitrary parts of a group, so the final result must not depend on those,
-    and what it adds to counters is not kept.
+    the values. It sees every value exactly once, but in arbitrary parts of a group, so the final
+    result must not depend on those.
     """
     pairs = as_pairs(pairs)
     if isinstance(combiner, Column):
         return aggregate_pairs(pairs, combiner)
-    # Any order that brings equal keys together will do, and Spark sorts fastest by a number.
-    together = pairs.sortWithinPartitions(F.xxhash64(*key_order(pairs)), *key_order(pairs))
-    return _run_step(together, _per_key(combiner), pairs.schema)
+
+    def emit(batches: Batches) -> Iterator[Record]:
+        return _per_key(combiner, _records(_equal_hashes_together(batches)))
+
+    hashed = pairs.withColumn("hash", F.xxhash64(*key_order(pairs)))
+    return _run_step(hashed, emit, pair_schema(pairs.schema), counters)
 
 
-def _per_key(function: ReduceFunction) -> Callable[[Iterator[Record]], Iterator[Record]]:
-    def emit(sorted_records: Iterator[Record]) -> Iterator[Record]:
-        for key, run in groupby(sorted_records, itemgetter(0)):
-            yield from function(key, map(itemgetter(1), run)) or ()
+def _equal_hashes_together(batches: Batches) -> Batches:
+    """The same pairs, with equal keys side by side within each stretch of a few megabytes."""
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < _BATCH_BYTES and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.nbytes
+        together = pa.Table.from_batches(held).sort_by("hash").drop_columns("hash")
+        yield from together.to_batches()
 
-    return emit
+
+def _records(batches: Batches) -> Iterator[Record]:
+    return chain.from_iterable(zip(*map(to_python, batch.columns)) for batch in batches)
+
+
+def _per_key(function: ReduceFunction, records: Iterator[Record]) -> Iterator[Record]:
+    for key, run in groupby(records, itemgetter(0)):
+        yield from function(snapshot(key), map(itemgetter(1), run)) or ()
 
 
 def _run_step(
     pairs: DataFrame,
-    emit: Callable[[Iterator[Record]], Iterator[Record]],
-    schema: Schema,
-    counters: Counters | None = None,
+    emit: Callable[[Batches], Iterator[tuple]],
+    output: StructType,
+    counters: Counters | None,
 ) -> DataFrame:
-    output = pair_schema(schema)
     arrow_schema = to_arrow_schema(output)
     accumulator = counters and counters.accumulator
     step = uuid.uuid4().hex[:16]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         with counting(accumulator, step):
-            records = chain.from_iterable(zip(*map(to_python, batch.columns)) for batch in batches)
-            yield from _in_batches(emit(records), arrow_schema)
+            yield from _in_batches(map(snapshot, emit(batches)), arrow_schema)
 
     return map_batches(pairs, run, output)
 
 
-def _in_batches(records: Iterator[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _in_batches(records: Iterator[tuple], schema: pa.Schema) -> Batches:
     """Batches of bounded size, each as long as the size of the previous one's records allows."""
     length = _FIRST_BATCH_RECORDS
     while chunk := list(islice(records, length)):

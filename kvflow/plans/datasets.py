@@ -35,9 +35,11 @@ class RestoredTree:
         return without_root(F.col(column), self.root).alias("file_path")
 
 
-def restore_job_files(spark: SparkSession, data_dir: str, folder: str) -> RestoredTree:
-    """Unpack the key/value files that ``seq_files`` holds below ``folder``."""
-    files = load_table(spark, data_dir, "seq_files").selectExpr(
+def restore_job_files(
+    spark: SparkSession, data_dir: str, folder: str, table: str = "seq_files"
+) -> RestoredTree:
+    """Unpack the key/value files that ``table`` holds below ``folder``."""
+    files = load_table(spark, data_dir, table).selectExpr(
         "file_path AS path", "file_bytes AS content"
     )
     below = files.where(F.col("path").startswith(f"{folder}/"))
@@ -50,10 +52,15 @@ def count_folders(spark: SparkSession, data_dir: str) -> str:
 
 
 def restore_home_directories(
-    spark: SparkSession, data_dir: str, with_times: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    with_times: bool = False,
+    table: str = "dfs_files",
+    path_pattern: str = "",
 ) -> RestoredTree:
-    """Unpack the users' files and directories that ``dfs_files`` holds."""
-    entries = load_table(spark, data_dir, "dfs_files").selectExpr(
+    """Unpack the users' files and directories in ``table`` whose paths hold ``path_pattern``."""
+    wanted = load_table(spark, data_dir, table).where(F.col("file_path").rlike(path_pattern))
+    entries = wanted.selectExpr(
         "file_path AS path", "kind", "file_bytes AS content", "modified_at AS modified"
     )
     entries = entries if with_times else entries.drop("modified")

@@ -25,12 +25,14 @@ log = logging.getLogger(__name__)
 TERM_SCHEMA = "term string, amount long, ratio double"
 PLAIN_NUMBERS = {"amount": r"-?[0-9]+", "ratio": r"-?[0-9]+(\.[0-9]+)?"}
 
+_TABLE_FOLDERS = r"^/user/[^/]+/tables(/|\z)"
+
 EXPORT_FORMATS = ("csv", "tsv", "json", "xml", "parquet", "orc")
 
 
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of every CSV file in the home directories; bad ones are quarantined."""
-    tree = restore_home_directories(spark, data_dir)
+    tree = restore_home_directories(spark, data_dir, path_pattern=r"(?i)\.csv\z")
     records = read_table(
         spark,
         tree.glob("/"),
@@ -49,7 +51,7 @@ def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term and amount from the users' table folders, which mix CSV, TSV, JSON and XML files."""
-    tree = restore_home_directories(spark, data_dir)
+    tree = restore_home_directories(spark, data_dir, path_pattern=_TABLE_FOLDERS)
     records = read_table(
         spark,
         tree.glob("/user/*/tables"),
@@ -66,9 +68,10 @@ def import_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_in_csv_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the users' CSV tables into job input, total each term, and export the result as CSV."""
+    tree = restore_home_directories(spark, data_dir, path_pattern=_TABLE_FOLDERS)
     records = read_table(
         spark,
-        restore_home_directories(spark, data_dir).glob("/user/*/tables"),
+        tree.glob("/user/*/tables"),
         schema=TERM_SCHEMA,
         columns=["term", "amount"],
         suffixes=[".csv"],
@@ -95,7 +98,7 @@ def export_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text file in the home directories as one string, with its length in code points."""
-    tree = restore_home_directories(spark, data_dir)
+    tree = restore_home_directories(spark, data_dir, path_pattern=r"(?i)\.txt\z")
     texts = read_texts(
         spark, tree.glob("/"), suffixes=[".txt"], recursive=True, include_hidden=True
     )
@@ -108,7 +111,7 @@ def text_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of the byte values in each ``.bin`` file of the home directories."""
-    tree = restore_home_directories(spark, data_dir)
+    tree = restore_home_directories(spark, data_dir, path_pattern=r"(?i)\.bin\z")
     histograms = byte_histograms(
         spark, tree.glob("/"), suffixes=[".bin"], recursive=True, include_hidden=True
     )
@@ -130,7 +133,7 @@ def text_export_copy_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits in the users' access logs. Bad lines are quarantined, and the counts are logged."""
-    tree = restore_home_directories(spark, data_dir)
+    tree = restore_home_directories(spark, data_dir, path_pattern=r"\.log(\.gz)?\z")
     hits, counters = read_access_logs(spark, tree.glob("/"), work_path(spark, "quarantine"))
     log.info("Access log lines: %s", counters.rows())
     return hits.withColumn("file_path", tree.archived_path("file_path"))

@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 import unicodedata
+import uuid
 from bisect import bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.numbers import exact_sum
+from kvflow.functions.paths import has_hidden_name
 from kvflow.functions.text import words
 from kvflow.functions.web import NO_COOKIE
 from kvflow.operators.counters import increment_counter
 from kvflow.operators.jobs import JobResult, run_job
 from kvflow.operators.maintenance import merge_totals
 from kvflow.operators.pairs import Inputs, to_pairs, union_pairs
-from kvflow.plans.datasets import COUNT_SCHEMA, complete_pairs, count_folders, restore_job_files
-from kvflow.session import work_path
+from kvflow.plans.datasets import (
+    COUNT_FOLDERS,
+    COUNT_SCHEMA,
+    complete_pairs,
+    count_folders,
+    restore_job_files,
+)
+from kvflow.session import shuffle_partitions, work_path
 from kvflow.sources.catalog import load_table, use_all_cores
+from kvflow.sources.connections import as_uri
+from kvflow.sources.filesystem import FILE
+from kvflow.sources.listing import list_files
 from kvflow.sources.sequence_audit import read_numbered_pairs
 from kvflow.sources.sequence_sink import write_pairs
+from kvflow.sources.tables import read_table, write_table
 
 
 def sum_per_key(spark: SparkSession, inputs: Inputs, output: str) -> JobResult:
@@ -190,6 +202,26 @@ def user_defined_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().select("key.*", "value.*")
 
 
+def job_with_connection_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, total and export the stored counts on a file system that only settings lead to.
+
+    A session of its own gets a mount table and makes that its default file system. Every path is
+    then spelled as on the cluster, and executors resolve it through the same settings.
+    """
+    tree, table = restore_job_files(spark, data_dir, "/data/counts"), f"counts{uuid.uuid4().hex}"
+    connected = spark.newSession()
+    connected.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    connected.conf.set("fs.defaultFS", f"viewfs://{table}")
+    for mount, folder in {"/data": f"{tree.root}/data", "/out": work_path(spark, "out")}.items():
+        connected.conf.set(f"fs.viewfs.mounttable.{table}.link.{mount}", as_uri(folder))
+
+    entries = list_files(connected, "/data/counts/*/*/*")
+    listed = entries.where((F.col("kind") == FILE) & ~has_hidden_name(F.col("path"))).count()
+    job = sum_per_key(connected, COUNT_FOLDERS, "/out/totals")
+    exported = write_table(job.read().toDF("pair_key", "total"), "/out/totals.parquet")
+    return read_table(connected, exported).withColumn("listed_files", F.lit(listed).cast("long"))
+
+
 def union_files_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the copies of each pair in the stored files and the table of pairs taken together."""
     inputs = [count_folders(spark, data_dir), complete_pairs(spark, data_dir)]

@@ -1,15 +1,19 @@
-"""Reports over saved listings of a cluster's file tree."""
+"""Reports over listings of file trees, and the incremental copy that they plan."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions import paths
 from kvflow.functions.numbers import sum_or_zero
+from kvflow.operators.mirroring import KEEP, apply_plan, compare_listings, compare_trees
+from kvflow.plans.datasets import restore_home_directories
 from kvflow.session import work_path, write_new_table
 from kvflow.sources.catalog import load_table
 from kvflow.sources.filesystem import DIRECTORY, FILE, SUCCESS_MARKER
+from kvflow.sources.listing import MISSING
+from kvflow.sources.whole_files import tree_digests
 
 _DATA_FILE_NUMBER = r"/part-(?:r-)?([0-9]{5})\z"
 
@@ -54,43 +58,49 @@ def disk_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def backup_copy_plan(
     spark: SparkSession, data_dir: str, source: str = "live", target: str = "backup"
 ) -> DataFrame:
-    """Write and return the manifest of what it takes to bring ``target`` up to ``source``.
-
-    A path needs a "copy", "create" or "replace", is "extra" in the target, or is a "conflict" of
-    a file with a directory. One aggregation both drops repeated rows and pairs up the clusters.
-    """
-    entries = load_table(spark, data_dir, "dfs_listing").where(
-        F.col("cluster_name").isin(source, target)
+    """Write and return the manifest of what it takes to bring ``target`` up to ``source``."""
+    cluster = F.col("cluster_name")
+    entries = (
+        load_table(spark, data_dir, "dfs_listing")
+        .where(cluster.isin(source, target))
+        .withColumn("cluster_name", cluster == source)
+        .toDF("path", "in_source", "kind", "size", "modified")
+    )
+    to_copy = "if(action IN ('copy', 'replace'), size, 0) AS bytes_to_copy"
+    return _written_manifest(
+        compare_listings(entries).selectExpr("path AS file_path", "action", to_copy)
     )
 
-    def entry_on(cluster: str) -> Column:
-        def there(value: Column) -> Column:
-            return F.max(F.when(F.col("cluster_name") == cluster, value))
 
-        return F.struct(
-            there(F.col("kind") == FILE).alias("is_file"),
-            there(F.col("byte_count")).alias("size"),
-            there(F.col("modified_at")).alias("time"),
-        )
+def _written_manifest(comparison: DataFrame) -> DataFrame:
+    path = work_path(comparison.sparkSession, "manifest")
+    write_new_table(comparison.where(F.col("action") != KEEP), path)
+    return comparison.sparkSession.read.schema(comparison.schema).parquet(path)
 
-    ours, theirs = F.col("ours"), F.col("theirs")
-    is_stale = (theirs["size"] != ours["size"]) | (theirs["time"] < ours["time"])
-    action = (
-        F.when(theirs["is_file"].isNull(), F.when(ours["is_file"], "copy").otherwise("create"))
-        .when(ours["is_file"].isNull(), "extra")
-        .when(ours["is_file"] != theirs["is_file"], "conflict")
-        .when(ours["is_file"] & is_stale, "replace")
+
+def apply_backup_copy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the backup of the home directories up to date, and compare the two trees again.
+
+    Gives each path's action, what the backup then holds there, and the action of the second plan.
+    """
+    live = restore_home_directories(spark, data_dir, with_times=True)
+    backup = restore_home_directories(spark, data_dir, with_times=True, table="backup_files")
+    first = compare_trees(spark, live.root, backup.root)
+    apply_plan(_written_manifest(first), live.root, backup.root, work_path(spark, "displaced"))
+    second = compare_trees(spark, live.root, backup.root)
+    if not _written_manifest(second).isEmpty():
+        raise OSError(f"{backup.root} still differs from {live.root}")
+
+    held = tree_digests(spark, backup.root).select(
+        backup.archived_path("path"), "kind", F.col("size").alias("byte_count"), "sha256"
     )
-    to_copy = F.when(action.isin("copy", "replace"), ours["size"]).otherwise(0)
-    plan = (
-        entries.groupBy("file_path")
-        .agg(entry_on(source).alias("ours"), entry_on(target).alias("theirs"))
-        .select("file_path", action.alias("action"), to_copy.alias("bytes_to_copy"))
-        .where(F.col("action").isNotNull())
+    again = second.selectExpr("path AS file_path", "action AS second_action")
+    return (
+        first.selectExpr("path AS file_path", "action")
+        .join(held, "file_path", "left")
+        .join(again, "file_path", "left")
+        .fillna(MISSING, "kind")
     )
-    manifest = work_path(spark, "manifest")
-    write_new_table(plan, manifest)
-    return spark.read.schema(plan.schema).parquet(manifest)
 
 
 def job_output_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import operator
-import tempfile
+import posixpath
 import threading
 import uuid
 import weakref
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kvflow.sources import filesystem
+from kvflow.sources import connections, filesystem
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -29,12 +29,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark would otherwise start a task for every single file that it is given by name.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python line behind every Column costs more than planning most of these jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
+_stored_tables: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def build_session(
@@ -46,17 +49,25 @@ def build_session(
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """As Spark does, this goes by the cluster's default file system and not by the session's."""
     context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder and connections.URI.fullmatch(folder):
         return folder
-    if not context.master.startswith("local"):
+    root = connections.cluster_root(spark)
+    is_local = root.startswith("file:")
+    if not folder and is_local and not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kvflow-"))
-    return context.getCheckpointDir()
+    home = filesystem.home_directory(spark, "" if is_local else root)
+    path = posixpath.join(home, folder or f"/tmp/kvflow-{context.sparkUser()}")
+    return ("file://" if is_local else root.rstrip("/")) + path
 
 
 def work_path(spark: SparkSession, label: str) -> str:
-    """A path that does not exist yet, below the shared folder named by ``spark.checkpoint.dir``."""
+    """A path that does not exist yet, below the shared folder named by ``spark.checkpoint.dir``.
+
+    If that is not set, it lies below ``/tmp`` on the cluster's default file system.
+    """
     shared = filesystem.qualify(spark, _shared_folder(spark)).rstrip("/")
     return f"{shared}/kvflow-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
@@ -85,9 +96,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates do not compound from one iteration of a loop to the next.
     """
     spark = rows.sparkSession
-    path = work_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = filesystem.Scratch(work_path(spark, "table"), prefix="table")
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _stored_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of those ``tables`` that :func:`materialize` returned, and of no others.
+
+    Nothing that derives from them may be computed afterwards.
+    """
+    for table in tables:
+        if folder := _stored_tables.pop(table, None):
+            folder.close()
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -129,9 +152,15 @@ def _zipped(package: Path) -> bytes:
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this package, which executors may not have."""
+    """``mapInArrow`` for a function that needs this package or the session's file systems."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    settings = connections.settings_of(rows.sparkSession)
+
+    def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connections.in_use.set(settings)
+        return function(batches)
+
+    return rows.mapInArrow(connected, schema)
 
 
 def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:

@@ -9,8 +9,8 @@ from kvflow.functions.times import from_epoch_seconds
 from kvflow.operators.counters import Counters
 from kvflow.session import materialize, write_new_table
 from kvflow.sources import filesystem
-from kvflow.sources.file_scan import SOURCE_PATH, FileScan
-from kvflow.sources.inputs import Paths, qualify_all
+from kvflow.sources.file_scan import SOURCE_PATH, scan_files
+from kvflow.sources.inputs import Paths
 from kvflow.sources.text_records import read_lines
 
 # Seconds since 1970, address, method, URL, status, and bytes sent or "-".
@@ -28,8 +28,8 @@ def read_access_logs(
     """
     quarantine = filesystem.qualify(spark, quarantine)
     filesystem.require_absent(quarantine)
-    scan = FileScan(
-        spark, qualify_all(spark, paths), (".log", ".log.gz"), recursive=True, include_hidden=True
+    scan = scan_files(
+        spark, paths, suffixes=(".log", ".log.gz"), recursive=True, include_hidden=True
     )
     line, verdict = F.col("value"), F.col("verdict")
     is_log = F.col(SOURCE_PATH).endswith(".log") | F.col(SOURCE_PATH).endswith(".log.gz")

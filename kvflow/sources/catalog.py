@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "count_pairs": "pair_key string, pair_value bigint, load_day date",
     "seq_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "sweep_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
     "typed_pairs": "record_id bigint, dataset_name string, key_bytes binary, value_bytes binary",
     "dfs_files": "file_path string, kind string, modified_at timestamp_ntz, file_bytes binary",
+    "backup_files": "file_path string, kind string, modified_at timestamp_ntz, file_bytes binary",
     "dfs_calls": (
         "call_id bigint, user_name string, verb string, source_paths array<string>, "
         "name_forms array<string>, target_path string"

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from kvflow.functions.types import pair_schema, record_type
 from kvflow.session import ship_package
-from kvflow.sources import filesystem
+from kvflow.sources import connections, filesystem
 from kvflow.sources.filesystem import FILE
 from kvflow.sources.inputs import BYTES_PER_TASK, OPEN_COST_BYTES
 from kvflow.sources.listing import Search
@@ -34,7 +34,12 @@ from kvflow.sources.sequence_sink import FileLayout, commit_parts
 
 def register_data_source(spark: SparkSession) -> None:
     ship_package(spark)
-    spark.dataSource.register(TypedBytesSource)
+    session_settings = connections.settings_of(spark)
+
+    class SessionSource(TypedBytesSource):
+        settings = session_settings
+
+    spark.dataSource.register(SessionSource)
 
 
 class TypedBytesSource(DataSource):
@@ -45,6 +50,8 @@ class TypedBytesSource(DataSource):
     source have, yet refuses an existing target. Its options are those of :class:`FileLayout`.
     """
 
+    settings: connections.Settings = frozenset()
+
     @classmethod
     def name(cls) -> str:
         return "typedbytes"
@@ -57,30 +64,46 @@ class TypedBytesSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         pair_schema(schema)
         range_bytes = int(self.options.get("range_bytes", BYTES_PER_TASK))
-        return _Reader(self.options["path"], to_arrow_schema(schema), self._is_raw(), range_bytes)
+        glob, raw = self.options["path"], self._is_raw()
+        return _Reader(self.settings, glob, to_arrow_schema(schema), raw, range_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         stored = to_arrow_schema(record_type(pair_schema(schema), "record"))
         chosen = {
             f.name: self.options[f.name] for f in fields(FileLayout) if f.name in self.options
         }
-        layout, target = FileLayout(**chosen), self.options["path"]
+        layout, target = FileLayout(**chosen | {"raw": self._is_raw()}), self.options["path"]
+        connections.in_use.set(self.settings)
         filesystem.require_absent(target)
-        return _Writer(target, stored, layout, filesystem.Scratch(target))
+        return _Writer(self.settings, target, stored, layout, filesystem.Scratch(target))
 
     def _is_raw(self) -> bool:
         return self.options.get("raw", "false").lower() == "true"
 
 
 @dataclass
-class _Reader(DataSourceReader):
+class _Connected:
+    """Brings the session's file system settings into every process that it is sent to."""
+
+    settings: connections.Settings
+
+    def __post_init__(self):
+        connections.in_use.set(self.settings)
+
+    def __setstate__(self, state: dict):
+        vars(self).update(state)
+        self.__post_init__()
+
+
+@dataclass
+class _Reader(_Connected, DataSourceReader):
     glob: str
     schema: pa.Schema
     raw: bool
     range_bytes: int
 
     def partitions(self) -> list[InputPartition]:
-        found, _ = Search(max_depth=1, skip_hidden=True, seconds=float("inf")).advance(self.glob)
+        found, _ = Search(max_depth=1, skip_hidden=True, folders=float("inf")).advance(self.glob)
         if not found:
             raise FileNotFoundError(f"Nothing matches the input {self.glob}")
         shares, held = [[]], 0
@@ -95,7 +118,9 @@ class _Reader(DataSourceReader):
         return [InputPartition(pieces) for pieces in shares]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return read_records([pa.RecordBatch.from_pylist(partition.value)], self.schema, self.raw)
+        pieces = pa.RecordBatch.from_pylist(partition.value)
+        types = (None, None) if self.raw else self.schema.types
+        return read_records([pieces], self.schema, types, self.raw)
 
 
 @dataclass
@@ -104,7 +129,7 @@ class _Written(WriterCommitMessage):
 
 
 @dataclass
-class _Writer(DataSourceArrowWriter):
+class _Writer(_Connected, DataSourceArrowWriter):
     target: str
     schema: pa.Schema
     layout: FileLayout

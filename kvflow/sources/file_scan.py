@@ -1,95 +1,64 @@
-"""Spark's own file sources, with each row's path and with a way to reach hidden files."""
+"""Spark's own file sources over exactly the files that a listing found, with each row's path."""
 
 from __future__ import annotations
 
 import posixpath
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kvflow.functions import paths
 from kvflow.operators.copying import copy_entries
 from kvflow.session import work_path
 from kvflow.sources import globs
 from kvflow.sources.filesystem import FILE
-from kvflow.sources.inputs import input_files
+from kvflow.sources.inputs import Paths, has_suffix, list_inputs
 
 SOURCE_PATH = "_source_path"
 
+# Spark passes over hidden and half-copied files, and takes a name with a colon for a URI.
+_UNREACHABLE = r"/[_.][^/]*\z|\._COPYING_\z|(?<![:/])/[^/:]*:"
+
 
 @dataclass(frozen=True)
 class FileScan:
-    """Which files to read: qualified ``inputs``, narrowed to names that end in a suffix."""
+    """The ``path`` and ``size`` of the ``files`` to read, and their ``names`` for Spark.
+
+    Spark's file index holds the names of a scan's files in any case. A file that it cannot reach
+    is named by its copy below ``mirror``, where every name is URL-encoded and starts with a "v".
+    """
 
-    spark: SparkSession
-    inputs: Sequence[str]
-    suffixes: Sequence[str] = ("",)
-    recursive: bool = False
-    include_hidden: bool = False
+    files: DataFrame
+    names: Sequence[str]
+    mirror: str
 
-    def reach(self) -> dict:
-        """The same choice of files, as options of :func:`~kvflow.sources.inputs.input_ranges`."""
-        return {
-            "suffixes": self.suffixes,
-            "recursive": self.recursive,
-            "include_hidden": self.include_hidden,
-        }
+    def narrowed_to(self, suffixes: Sequence[str]) -> FileScan:
+        """Only the files that end in one of the ``suffixes``, in any case."""
+        endings = tuple(suffix.lower() for suffix in suffixes)
+        names = [name for name in self.names if name.lower().endswith(endings)]
+        return replace(self, files=self.files.where(has_suffix(suffixes)), names=names)
 
     def load(self, source: str, schema: StructType | None, options: dict) -> DataFrame:
         """Read the files with the Spark data source ``source``, adding ``SOURCE_PATH``."""
-        reader = self.spark.read.format(source).options(recursiveFileLookup=self.recursive)
-        if all(self.suffixes):
-            reader.option("pathGlobFilter", "*{" + ",".join(map(_any_case, self.suffixes)) + "}")
-        if schema is not None:
-            reader.schema(schema)
-        try:
-            rows = _with_path(reader.load(list(self.inputs), **options))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            missing = error.getMessageParameters()["path"]
-            raise FileNotFoundError(f"Nothing matches the input {missing}") from None
-        return self._with_hidden_files(rows, reader) if self.include_hidden else rows
-
-    def _with_hidden_files(self, rows: DataFrame, reader: DataFrameReader) -> DataFrame:
-        """Spark cannot read hidden files, so it is given copies with a "v" before each name."""
-        folders = [posixpath.dirname(globs.split_at_wildcard(glob)[0]) for glob in self.inputs]
-        top = posixpath.dirname(posixpath.commonprefix([f"{folder}/" for folder in folders]))
-
-        def is_hidden(column: str) -> Column:
-            return paths.has_hidden_part(paths.without_root(F.col(column), top.rstrip("/")))
-
-        hidden = input_files(self.spark, self.inputs, **self.reach()).where(is_hidden("path"))
-        if not hidden.count():
-            return rows
-        mirror = work_path(self.spark, "visible")
-        visible = F.replace(F.url_encode("path"), F.lit("%2F"), F.lit("/v"))
-        manifest = hidden.select(
-            F.col("path").alias("source"),
-            F.concat(F.lit(f"{mirror}/v"), visible).alias("target"),
-            F.lit(FILE).alias("kind"),
-            "size",
-        )
-        copy_entries(manifest, near=mirror)
-
-        copies = _with_path(reader.load(globs.escape(mirror), recursiveFileLookup=True))
-        encoded = F.substring_index(SOURCE_PATH, f"{posixpath.basename(mirror)}/v", -1)
-        original = F.url_decode(F.replace(encoded, F.lit("/v"), F.lit("%2F")))
-        return rows.where(~is_hidden(SOURCE_PATH)).unionByName(
-            copies.withColumn(SOURCE_PATH, original)
-        )
-
-
-def _any_case(suffix: str) -> str:
-    return re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", suffix.lower())
-
-
-def _with_path(rows: DataFrame) -> DataFrame:
-    # Spark reports a URI. Unlike in a form, a plus sign in it stands for itself.
-    uri = F.replace(rows.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))
-    return rows.withColumn(SOURCE_PATH, F.regexp_replace(F.url_decode(uri), "^file:/+", "/"))
+        rows = self.files.sparkSession.read.load(list(self.names), source, schema, **options)
+        # Spark reports a URI. Unlike in a form, a plus sign in it stands for itself.
+        uri = F.replace(rows.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))
+        path = F.regexp_replace(F.url_decode(uri), "^file:/+", "/")
+        marker = f"{posixpath.basename(self.mirror)}/v"
+        encoded = F.replace(F.substring_index(path, marker, -1), F.lit("/v"), F.lit("%2F"))
+        original = F.when(path.contains(marker), F.url_decode(encoded)).otherwise(path)
+        return rows.withColumn(SOURCE_PATH, original)
+
+
+def scan_files(spark: SparkSession, paths: Paths, **reach) -> FileScan:
+    """List ``paths`` once, as :func:`~kvflow.sources.inputs.list_inputs` does with ``reach``."""
+    files, mirror = list_inputs(spark, paths, **reach).files, work_path(spark, "reachable")
+    encoded = F.replace(F.url_encode("path"), F.lit("%2F"), F.lit("/v"))
+    copy = F.when(F.col("path").rlike(_UNREACHABLE), F.concat(F.lit(f"{mirror}/v"), encoded))
+    names = sorted(name for (name,) in files.select(F.coalesce(copy, "path")).collect())
+    if any(name.startswith(mirror) for name in names):
+        manifest = files.where(copy.isNotNull()).select("path", copy, F.lit(FILE), "size")
+        copy_entries(manifest.toDF("source", "target", "kind", "size"), near=mirror)
+    return FileScan(files, list(map(globs.escape, names)), mirror)

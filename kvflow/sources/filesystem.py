@@ -1,7 +1,8 @@
 """Single calls to the file system behind a path, usable inside Spark tasks.
 
 A path is plain text without percent escapes: either a URI such as ``hdfs://host:8020/data`` or
-``s3a://bucket/data``, or an absolute path on a mounted disk.
+``s3a://bucket/data``, or an absolute path on a mounted disk. Calls use the Hadoop settings of the
+session that this thread last qualified a path with, or that started this task.
 """
 
 from __future__ import annotations
@@ -11,17 +12,17 @@ import io
 import logging
 import os
 import posixpath
-import re
 import uuid
-import weakref
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
-from functools import cache
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+from kvflow.sources import connections
+from kvflow.sources.connections import URI, locate
+
 log = logging.getLogger(__name__)
 
 FILE = "file"
@@ -30,12 +31,8 @@ SUCCESS_MARKER = "_SUCCESS"
 HIDDEN_PREFIXES = ("_", ".")
 CHUNK_BYTES = 1 << 20
 
-_URI = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*):(?=/)(?://([^/]*))?(.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _STORES_WITHOUT_FOLDER_RENAME = ("s3", "gcs")
 
-_default_roots: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
-
 
 class Entry(NamedTuple):
     """A file or directory; ``modified`` is in milliseconds since 1970."""
@@ -46,28 +43,12 @@ class Entry(NamedTuple):
     modified: int | None
 
 
-@cache
-def _connect(scheme: str, authority: str) -> tuple[arrow_fs.FileSystem, str]:
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), ""
-    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-    filesystem, base = arrow_fs.FileSystem.from_uri(uri)
-    return filesystem, base.rstrip("/")
-
-
-def _locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    uri = _URI.fullmatch(path)
-    scheme, authority, inner = uri.groups("") if uri else ("file", "", path)
-    filesystem, base = _connect(scheme, authority)
-    return filesystem, base + inner or "/"
-
-
 def default_root(spark: SparkSession) -> str:
     """The URI of the session's default file system, or "" if that is the mounted disk."""
-    if spark.sparkContext not in _default_roots:
-        root = spark.sql("SET fs.defaultFS").first().value
-        _default_roots[spark.sparkContext] = "" if root.startswith("file:") else root.rstrip("/")
-    return _default_roots[spark.sparkContext]
+    settings = connections.settings_of(spark)
+    connections.in_use.set(settings)
+    root = dict(settings)["fs.defaultFS"]
+    return "" if root.startswith("file:") else root.rstrip("/")
 
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
@@ -76,7 +57,7 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     if not path:
         raise ValueError("A path must not be empty")
     root = default_root(spark)
-    if uri := _URI.fullmatch(path):
+    if uri := URI.fullmatch(path):
         is_default = not uri[2] and (root or "file:").startswith(f"{uri[1]}:")
         return root + uri[3] if is_default else path
     return root + posixpath.join(home_directory(spark, root), path)
@@ -105,7 +86,7 @@ def status(path: str) -> Entry | None:
     """What lies at ``path``; None if nothing does, or if no file could have such a name."""
     if "\0" in path:
         return None
-    filesystem, inner = _locate(path)
+    filesystem, inner = locate(path)
     try:
         info = filesystem.get_file_info(inner)
     except OSError as error:
@@ -128,7 +109,7 @@ def children(folder: str) -> list[Entry]:
     """The entries directly inside ``folder``; none if it is missing or is a file."""
     if not is_directory(folder):
         return []
-    filesystem, inner = _locate(folder)
+    filesystem, inner = locate(folder)
     infos = filesystem.get_file_info(arrow_fs.FileSelector(inner, allow_not_found=True))
     return [_entry(f"{folder.rstrip('/')}/{info.base_name}", info) for info in infos]
 
@@ -139,22 +120,22 @@ def require_absent(path: str) -> None:
 
 
 def make_folder(path: str) -> None:
-    filesystem, inner = _locate(path)
+    filesystem, inner = locate(path)
     filesystem.create_dir(inner, recursive=True)
 
 
 def open_input(path: str) -> BinaryIO:
-    filesystem, inner = _locate(path)
+    filesystem, inner = locate(path)
     return io.BufferedReader(filesystem.open_input_file(inner), CHUNK_BYTES)
 
 
 def open_output(path: str) -> BinaryIO:
-    filesystem, inner = _locate(path)
+    filesystem, inner = locate(path)
     return filesystem.open_output_stream(inner, compression=None)
 
 
 def read_bytes(path: str) -> bytes:
-    filesystem, inner = _locate(path)
+    filesystem, inner = locate(path)
     with filesystem.open_input_file(inner) as stream:
         return stream.read()
 
@@ -168,8 +149,8 @@ def move(source: str, target: str) -> None:
     """Rename within one file system, creating missing parents and never replacing ``target``."""
     require_absent(target)
     make_folder(posixpath.dirname(target))
-    filesystem, inner = _locate(source)
-    filesystem.move(inner, _locate(target)[1])
+    filesystem, inner = locate(source)
+    filesystem.move(inner, locate(target)[1])
 
 
 def same_content(first: str, second: str) -> bool:
@@ -193,27 +174,29 @@ def settle(attempt: str, target: str) -> None:
             raise
 
 
-def set_modified(path: str, milliseconds: int) -> None:
-    filesystem, inner = _locate(path)
-    if not isinstance(filesystem, arrow_fs.LocalFileSystem):
-        raise OSError(f"Modification times can only be set on a mounted disk, not at {path}")
-    os.utime(inner, ns=(milliseconds * 1_000_000,) * 2)
+def store_type(path: str) -> str:
+    """What holds ``path``: "local" for a mounted disk, "hdfs", "s3", "gcs" or "abfs"."""
+    return locate(path)[0].type_name
+
+
+def set_local_modified(path: str, milliseconds: int) -> None:
+    os.utime(locate(path)[1], ns=(milliseconds * 1_000_000,) * 2)
 
 
 class Scratch:
     """A new hidden folder next to ``target``, from which finished files are renamed into place.
 
-    It is the only thing this package ever removes. If the process is killed it stays behind,
-    where no reader looks.
+    It is the only kind of folder that this package ever removes. If the process is killed it stays
+    behind, where no reader looks.
     """
 
-    def __init__(self, target: str):
+    def __init__(self, target: str, prefix: str = ".scratch"):
         parent = posixpath.dirname(target.rstrip("/"))
-        self.path = posixpath.join(parent, f".scratch-{uuid.uuid4().hex}")
+        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
         make_folder(self.path)
 
     def close(self) -> None:
-        filesystem, inner = _locate(self.path)
+        filesystem, inner = locate(self.path)
         # Tasks of a failed job may still be writing here; that must not hide the job's own error.
         with suppress(OSError):
             filesystem.delete_dir(inner)
@@ -234,7 +217,7 @@ def new_folder(target: str, marker: bool = True) -> Iterator[str]:
     """
     target = target.rstrip("/")
     require_absent(target)
-    in_place = _locate(target)[0].type_name in _STORES_WITHOUT_FOLDER_RENAME
+    in_place = store_type(target) in _STORES_WITHOUT_FOLDER_RENAME
     with scratch_beside(target) as scratch:
         draft = target if in_place else f"{scratch}/draft"
         make_folder(draft)

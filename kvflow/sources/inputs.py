@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.session import small_table
 from kvflow.sources import filesystem
-from kvflow.sources.filesystem import FILE, Entry
-from kvflow.sources.listing import ANY_DEPTH, Search, expand_globs
+from kvflow.sources.filesystem import FILE
+from kvflow.sources.listing import ANY_DEPTH, Search, search_passes
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -23,11 +26,13 @@ WHOLE_FILE = 1 << 62
 # Opening a file takes about as long as reading this much of it.
 OPEN_COST_BYTES = 64 << 10
 
-# Inputs are listed on the spot if that is quick and gives at most this many entries. Otherwise a
-# Spark job lists them, and the list never leaves the cluster.
-MAX_ENTRIES_LISTED_DIRECTLY = 25_000
 
-_RANGE_SCHEMA = "path string, size long, start long, stop long"
+class Listing(NamedTuple):
+    """A stored table of the ``path`` and ``size`` of ``count`` files, of ``size`` bytes in all."""
+
+    files: DataFrame
+    count: int
+    size: int
 
 
 def qualify_all(spark: SparkSession, paths: Paths) -> list[str]:
@@ -37,48 +42,69 @@ def qualify_all(spark: SparkSession, paths: Paths) -> list[str]:
     return [filesystem.qualify(spark, path) for path in paths]
 
 
-def input_ranges(
+def list_inputs(
     spark: SparkSession,
     paths: Paths,
-    range_bytes: int | None = None,
     *,
     recursive: bool = False,
     include_hidden: bool = False,
     suffixes: Sequence[str] = ("",),
-) -> DataFrame:
-    """The files that ``paths`` stand for, as pieces (``path, size, start, stop``) dealt to tasks.
+) -> Listing:
+    """The files that ``paths`` stand for. Executors list them, and the list stays on the cluster.
 
     A matched folder stands for the files directly inside it, or with ``recursive`` for all below
     it, and a file counts once for every input that reaches it. Names starting with ``_`` or a dot
     are skipped unless ``include_hidden``, as are files that end in none of the ``suffixes``, in
     any case. An input that matches nothing raises ``FileNotFoundError``.
-
-    Pieces have ``range_bytes``; by default they are as large as still keeps all cores busy.
     """
     inputs = qualify_all(spark, paths)
-    suffixes = tuple(suffix.lower() for suffix in suffixes)
-    reach = {"max_depth": ANY_DEPTH if recursive else 1, "skip_hidden": not include_hidden}
-    if (entries := _list_directly(inputs, Search(**reach))) is not None:
-        files = [e for e in entries if e.kind == FILE and e.path.lower().endswith(suffixes)]
-        return _spread_directly(spark, files, range_bytes)
+    is_wanted = (F.col("kind") == FILE) & has_suffix(suffixes)
+    tables, totals = zip(
+        *search_passes(
+            small_table(spark, [(glob,) for glob in inputs], "input string"),
+            F.col("input"),
+            root="",
+            new_search=partial(Search, ANY_DEPTH if recursive else 1, not include_hidden),
+            matched=F.collect_set(F.when(F.col("kind").isNotNull(), F.col("input"))),
+            count=F.count_if(is_wanted),
+            size=F.sum(F.when(is_wanted, F.col("size"))),
+        )
+    )
+    if unmatched := set(inputs).difference(*(found["matched"] for found in totals)):
+        raise FileNotFoundError(f"Nothing matches the input {min(unmatched)}")
+    files = reduce(DataFrame.union, tables).where(is_wanted).select("path", "size")
+    count, size = (sum(found[name] or 0 for found in totals) for name in ("count", "size"))
+    return Listing(files, count, size)
+
+
+def has_suffix(suffixes: Sequence[str]) -> Column:
+    """Whether ``path`` ends in one of the ``suffixes``, in any case."""
+    return reduce(or_, (F.lower("path").endswith(suffix.lower()) for suffix in suffixes))
+
 
-    requests = small_table(spark, [(glob,) for glob in inputs], "input string")
-    entries = expand_globs(requests, F.col("input"), root="", **reach)
-    if unmatched := requests.join(entries.select("input").distinct(), "input", "anti").first():
-        raise FileNotFoundError(f"Nothing matches the input {unmatched.input}")
-    has_suffix = F.exists(F.lit(list(suffixes)), lambda suffix: F.lower("path").endswith(suffix))
-    files = entries.where((F.col("kind") == FILE) & has_suffix).select("path", "size")
-    return spread_ranges(files, range_bytes)
+def input_ranges(
+    spark: SparkSession, paths: Paths, range_bytes: int | None = None, **reach
+) -> DataFrame:
+    """The files of :func:`list_inputs` as pieces (``path, size, start, stop``) dealt to tasks.
+
+    Pieces have ``range_bytes``; by default they are as large as still keeps all cores busy.
+    """
+    return _cut(list_inputs(spark, paths, **reach), range_bytes)
 
 
 def input_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
-    """``path`` and ``size`` of the whole files that :func:`input_ranges` finds."""
+    """``path`` and ``size`` of the whole files of :func:`list_inputs`, dealt to tasks."""
     return input_ranges(spark, paths, WHOLE_FILE, **reach).select("path", "size")
 
 
 def spread_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """A table of ``path`` and ``size`` as pieces dealt to tasks. An empty file is one piece."""
-    range_bytes, tasks = _divide_work(files.sparkSession, *_count_and_size(files), range_bytes)
+    return _cut(Listing(files, *_count_and_size(files)), range_bytes)
+
+
+def _cut(listing: Listing, range_bytes: int | None) -> DataFrame:
+    files = listing.files
+    range_bytes, tasks = _divide_work(files.sparkSession, listing.count, listing.size, range_bytes)
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
     start = F.explode(F.sequence(F.lit(0).cast("long"), last_byte, F.lit(range_bytes)))
     stop = F.least(F.col("start") + range_bytes, F.col("size"))
@@ -88,7 +114,7 @@ def spread_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame
 def spread_files(files: DataFrame) -> DataFrame:
     """Rows with a ``size``, each handled whole, over as many tasks as their sizes call for."""
     _, tasks = _divide_work(files.sparkSession, *_count_and_size(files), WHOLE_FILE)
-    return files.repartition(tasks)
+    return deal_out(files, tasks)
 
 
 def deal_out(pieces: DataFrame, tasks: int, *together: str) -> DataFrame:
@@ -106,35 +132,6 @@ def _of_unknown_size(pieces: DataFrame) -> DataFrame:
     return pieces.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), pieces.schema))
 
 
-def _list_directly(inputs: list[str], search: Search) -> list[Entry] | None:
-    """The entries that the inputs reach, or None as soon as they prove to be many."""
-    entries = []
-    for glob in inputs:
-        found, pending = search.advance(glob)
-        entries += [entry for entry, _ in found]
-        if pending or len(entries) > MAX_ENTRIES_LISTED_DIRECTLY:
-            return None
-        if not found:
-            raise FileNotFoundError(f"Nothing matches the input {glob}")
-    return entries
-
-
-def _spread_directly(spark: SparkSession, files: list[Entry], range_bytes: int | None) -> DataFrame:
-    """:func:`spread_ranges` for a local list. One task per core can be had without a Spark job."""
-    range_bytes, tasks = _divide_work(spark, len(files), sum(f.size for f in files), range_bytes)
-    if tasks > spark.sparkContext.defaultParallelism:
-        listed = small_table(spark, [(f.path, f.size) for f in files], "path string, size long")
-        return spread_ranges(listed, range_bytes)
-    ranges = [
-        (file.path, file.size, start, min(start + range_bytes, file.size))
-        for file in sorted(files, key=lambda file: (-file.size, file.path))
-        for start in range(0, max(file.size, 1), range_bytes)
-    ]
-    # Spark gives each core a consecutive stretch of local rows, so large pieces are interleaved.
-    shares = [piece for task in range(tasks) for piece in ranges[task::tasks]]
-    return _of_unknown_size(small_table(spark, shares, _RANGE_SCHEMA))
-
-
 def _count_and_size(files: DataFrame) -> tuple[int, int]:
     count, size = files.agg(F.count("*"), F.sum("size")).first()
     return count, size or 0

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 import posixpath
-import time
 from collections import deque
-from collections.abc import Iterator, Sequence
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +22,8 @@ from kvflow.sources.filesystem import DIRECTORY, FILE, HIDDEN_PREFIXES, Entry
 ANY_DEPTH = math.inf
 MISSING = "none"
 
-# One glob may keep a task busy for this long; what is left of it is dealt out to other tasks.
-SECONDS_PER_GLOB = 1.0
+# A task lists this many folders for one glob; what is left of it is dealt out to other tasks.
+FOLDERS_PER_GLOB = 2_000
 
 _ENTRY_SCHEMA = "path string, kind string, size long, modified timestamp_ntz, depth int"
 _ENTRY_TYPE = pa.struct(
@@ -43,20 +42,21 @@ _CACHED_FOLDERS = 64
 class Search:
     """The entries that globs match, and those up to ``max_depth`` levels below the matches."""
 
-    def __init__(self, max_depth: float, skip_hidden: bool, seconds: float = SECONDS_PER_GLOB):
+    def __init__(self, max_depth: float, skip_hidden: bool, folders: float = FOLDERS_PER_GLOB):
         self._max_depth = max_depth
         self._skip_hidden = skip_hidden
-        self._seconds = seconds
+        self._folders = folders
         self._children = lru_cache(_CACHED_FOLDERS)(filesystem.children)
 
     def advance(
         self, glob: str, depth: int = 0
     ) -> tuple[list[tuple[Entry, int]], list[tuple[str, int]]]:
-        """Search for a bounded time: the entries found and the globs still open, with depths."""
+        """Search a bounded number of folders: the entries found and the globs still open."""
         found = []
         pending = deque([(glob, depth)])
-        deadline = time.monotonic() + self._seconds
-        while pending:
+        listed = 0
+        while pending and listed < self._folders:
+            listed += 1
             glob, depth = pending.popleft()
             entries, rest = self._match_next_name(glob)
             for entry in entries:
@@ -68,8 +68,6 @@ class Search:
                 found.append((entry, depth))
                 if entry.kind == DIRECTORY and depth < self._max_depth:
                     pending.append((globs.escape(entry.path) + "/*", depth + 1))
-            if time.monotonic() >= deadline:
-                break
         return found, list(pending)
 
     def _match_next_name(self, glob: str) -> tuple[list[Entry], str]:
@@ -126,7 +124,7 @@ def expand_globs(
     *,
     max_depth: float = 0,
     skip_hidden: bool = False,
-    seconds: float = SECONDS_PER_GLOB,
+    folders: int = FOLDERS_PER_GLOB,
 ) -> DataFrame:
     """One row per request and entry that its ``glob`` reaches below ``root``.
 
@@ -137,12 +135,24 @@ def expand_globs(
     open branches are spread over the cluster for another pass. Each pass is stored, so retried
     work downstream sees the same listing even if the tree has changed since.
     """
+    passes = search_passes(requests, glob, root, partial(Search, max_depth, skip_hidden, folders))
+    return reduce(DataFrame.union, (entries for entries, _ in passes))
+
+
+def search_passes(
+    requests: DataFrame,
+    glob: Column,
+    root: str | None,
+    new_search: Callable[[], Search],
+    **metrics: Column,
+) -> Iterator[tuple[DataFrame, dict]]:
+    """The passes of :func:`expand_globs`, with aggregates in which open branches have no kind."""
     spark = requests.sparkSession
     root = tree_root(spark, root)
     schema = _with_entry_columns(requests)
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(max_depth, skip_hidden, seconds)
+        search = new_search()
         for batch in batches:
             carried = batch.drop_columns(["path", "depth"])
             owners, rows = [], []
@@ -160,14 +170,13 @@ def expand_globs(
         {"path": F.concat(F.lit(globs.escape(root)), glob), "depth": F.lit(0)}
     )
     is_open = F.col("kind").isNull()
-    passes = []
     while True:
         searched, counts = materialize_and_measure(
-            map_batches(frontier, search_batches, schema), branches=F.count_if(is_open)
+            map_batches(frontier, search_batches, schema), branches=F.count_if(is_open), **metrics
         )
-        passes.append(searched.where(~is_open))
+        yield searched.where(~is_open), counts
         if not counts["branches"]:
-            return reduce(DataFrame.union, passes)
+            return
         tasks = min(counts["branches"], 2 * spark.sparkContext.defaultParallelism)
         frontier = searched.where(is_open).drop("kind", "size", "modified").repartition(tasks)
 

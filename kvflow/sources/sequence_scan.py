@@ -20,16 +20,11 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kvflow.formats import shapes
-from kvflow.formats.sequence_format import (
-    CODEC_CLASSES,
-    TYPED_BYTES,
-    DamagedFile,
-    Header,
-    Reader,
-    Records,
-)
+from kvflow.formats.cells import CELL
+from kvflow.formats.codecs import CHECKED_CODECS, CODEC_CLASSES
+from kvflow.formats.sequence_format import TYPED_BYTES, DamagedFile, Header, Reader, Records
 from kvflow.formats.typed_bytes import MalformedValue
-from kvflow.formats.typed_columns import TypeMismatch, decode_column, decode_values
+from kvflow.formats.typed_columns import TypeMismatch, check_column, decode_column
 from kvflow.functions.types import Schema, pair_schema
 from kvflow.session import map_batches
 from kvflow.sources import filesystem
@@ -49,6 +44,13 @@ class UnreadableFile(ValueError):
         self.status, self.reason, self.header = status, reason, header
 
 
+class Accepted(NamedTuple):
+    """The key and value classes and the codecs that a scan takes. Any other fails it."""
+
+    classes: Collection[str] = (TYPED_BYTES,)
+    codecs: Collection[str] = CHECKED_CODECS
+
+
 class _Run(NamedTuple):
     """Consecutive undecoded records of a piece, and how many of its records came before them."""
 
@@ -69,7 +71,7 @@ def _blamed_on(path: str, header: Header | None = None, damage: str = "damaged")
 
 @contextmanager
 def open_piece(
-    piece: dict, classes: Collection[str] = (TYPED_BYTES,)
+    piece: dict, accepted: Accepted = Accepted()
 ) -> Iterator[tuple[Header, Iterator[Records]]]:
     """A piece's header and undecoded records.
 
@@ -82,20 +84,20 @@ def open_piece(
         with _blamed_on(path, damage="no_header"):
             reader = Reader(stream)
         header = reader.header
-        if header.compression != "none" and header.codec_class not in CODEC_CLASSES.values():
+        if header.codec_class not in (None, *(CODEC_CLASSES[name] for name in accepted.codecs)):
             raise UnreadableFile(path, "unknown_codec", f"codec {header.codec_class}", header)
         for name in (header.key_class, header.value_class):
-            if name not in classes:
+            if name not in accepted.classes:
                 raise UnreadableFile(path, "other_class", f"class {name}", header)
         with _blamed_on(path, header):
             yield header, reader.read(piece.get("start", 0), piece.get("stop", reader.size))
 
 
-def _read_runs(batches: Iterable[pa.RecordBatch], classes: Collection[str]) -> Iterator[list[_Run]]:
+def _read_runs(batches: Iterable[pa.RecordBatch], accepted: Accepted) -> Iterator[list[_Run]]:
     """The records of a task's pieces, with small files gathered so as to be decoded together."""
     runs, held = [], 0
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with open_piece(piece, classes) as (_, contents):
+        with open_piece(piece, accepted) as (_, contents):
             skipped = 0
             for keys, values in contents:
                 runs.append(_Run(piece, skipped, (keys, values)))
@@ -108,15 +110,18 @@ def _read_runs(batches: Iterable[pa.RecordBatch], classes: Collection[str]) -> I
         yield runs
 
 
-def _decoded(runs: list[_Run], side: int, data_type: pa.DataType, raw: bool) -> pa.Array:
+def _decoded(runs: list[_Run], side: int, data_type: pa.DataType | None, raw: bool) -> pa.Array:
+    """One side of the records, checked against ``data_type``, or without one for being values."""
+    read = check_column if data_type is None else partial(decode_column, data_type=data_type)
     stored = pa.concat_arrays([run.records[side] for run in runs])
     try:
-        return stored.cast(data_type) if raw else decode_column(stored, data_type)
+        decoded = read(stored)
     except (MalformedValue, TypeMismatch):
         for run in runs:
             with _blamed_on(run.piece["path"]):
-                decode_column(run.records[side], data_type)
+                read(run.records[side])
         raise
+    return stored.cast(pa.binary()) if raw else decoded
 
 
 def _kept(runs: list[_Run], field: pa.Field) -> pa.Array:
@@ -131,14 +136,15 @@ def _kept(runs: list[_Run], field: pa.Field) -> pa.Array:
 def read_records(
     pieces: Iterable[pa.RecordBatch],
     schema: pa.Schema,
+    types: Sequence[pa.DataType | None],
     raw: bool = False,
-    classes: Collection[str] = (TYPED_BYTES,),
+    accepted: Accepted = Accepted(),
 ) -> Iterator[pa.RecordBatch]:
     """What one task of a scan does. ``schema`` has any kept columns, then the key and the value."""
-    *kept_fields, key, value = schema
-    for runs in _read_runs(pieces, classes):
+    *kept_fields, _, _ = schema
+    for runs in _read_runs(pieces, accepted):
         columns = [_kept(runs, field) for field in kept_fields]
-        columns += [_decoded(runs, 0, key.type, raw), _decoded(runs, 1, value.type, raw)]
+        columns += [_decoded(runs, side, declared, raw) for side, declared in enumerate(types)]
         yield pa.record_batch(columns, schema)
 
 
@@ -148,18 +154,20 @@ def scan_pieces(
     *,
     raw: bool = False,
     keep: Sequence[str] = (),
-    classes: Collection[str] = (TYPED_BYTES,),
+    **accepted: Collection[str],
 ) -> DataFrame:
     """The records of ``pieces``, each after its piece's ``keep`` columns. See :func:`read_pairs`.
 
     A kept ``record_number`` is that of the piece's first record, and counts up from there.
     """
-    if raw:
-        schema = RAW_SCHEMA
-    records = infer_schema(pieces, classes) if schema is None else pair_schema(schema)
+    accepted = Accepted(**accepted)
+    if schema is None and not raw:
+        schema = infer_schema(pieces, accepted)
+    types = to_arrow_schema(pair_schema(schema)).types if schema else (None, None)
+    records = pair_schema(RAW_SCHEMA if raw else schema)
     output = T.StructType([pieces.schema[name] for name in keep] + records.fields)
-    scan = partial(read_records, schema=to_arrow_schema(output), raw=raw, classes=classes)
-    return map_batches(pieces, scan, output)
+    options = {"schema": to_arrow_schema(output), "types": types, "raw": raw, "accepted": accepted}
+    return map_batches(pieces, partial(read_records, **options), output)
 
 
 def read_pairs(
@@ -171,35 +179,36 @@ def read_pairs(
     file_columns: Sequence[Column] = (),
     recursive: bool = False,
     classes: Collection[str] = (TYPED_BYTES,),
+    codecs: Collection[str] = CHECKED_CODECS,
     range_bytes: int | None = None,
 ) -> DataFrame:
     """The records of some files, folders or globs as a table of ``key`` and ``value``.
 
     Every record is checked against ``schema``; a misfit or an unsound file fails the job and is
     named. Without a schema, an extra pass over all records infers one. With ``raw``, keys and
-    values stay undecoded typed bytes.
+    values stay the typed bytes that are stored, and without a schema they may be of any types.
 
     ``file_columns`` are named expressions over a file's ``path``, which are put in front of each
     of its records but computed only once. ``classes`` are the key and value classes to accept, out
-    of :data:`~kvflow.formats.sequence_format.READABLE_CLASSES`. For ``recursive`` and
-    ``range_bytes``, see :func:`~kvflow.sources.inputs.input_ranges`.
+    of :data:`~kvflow.formats.sequence_format.READABLE_CLASSES`. Name "snappy" or "lz4" among the
+    ``codecs`` to read those too; they have no checksums, so damage may go unnoticed. For
+    ``recursive`` and ``range_bytes``, see :mod:`kvflow.sources.inputs`.
     """
     ranges = input_ranges(spark, paths, range_bytes, recursive=recursive)
     pieces = ranges.select("*", *file_columns)
     added = pieces.columns[len(ranges.columns) :]
-    return scan_pieces(pieces, schema, raw=raw, keep=added, classes=classes)
+    return scan_pieces(pieces, schema, raw=raw, keep=added, classes=classes, codecs=codecs)
 
 
-def infer_schema(pieces: DataFrame, classes: Collection[str] = (TYPED_BYTES,)) -> T.StructType:
+def infer_schema(pieces: DataFrame, accepted: Accepted = Accepted()) -> T.StructType:
     """The key and value types that fit all records. Each task reports just one merged shape."""
 
     def merge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = [shapes.UNSEEN, shapes.UNSEEN]
-        for run in (run for runs in _read_runs(batches, classes) for run in runs):
-            with _blamed_on(run.piece["path"]):
-                for side, stored in enumerate(run.records):
-                    seen = set(map(shapes.shape_of, decode_values(stored.unique())))
-                    merged[side] = reduce(shapes.merge, seen, merged[side])
+        for runs in _read_runs(batches, accepted):
+            for side, known in enumerate(merged):
+                stored = _decoded(runs, side, None, raw=True).cast(CELL)
+                merged[side] = shapes.merge(known, shapes.shape_of(stored))
         yield pa.record_batch({"shapes": [pickle.dumps(merged)]})
 
     reports = map_batches(pieces, merge_shapes, "shapes binary").distinct().collect()

@@ -10,18 +10,21 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvflow.formats.sequence_format import CODEC_CLASSES, COMPRESSIONS, Writer
+from kvflow.formats.cells import CELL
+from kvflow.formats.codecs import CHECKED_CODECS
+from kvflow.formats.sequence_format import COMPRESSIONS, Writer
 from kvflow.formats.typed_bytes import encode_string
-from kvflow.formats.typed_columns import encode_column
+from kvflow.formats.typed_columns import check_column, encode_column
 from kvflow.functions.types import as_pairs, normalize_types, pair_schema, quoted
 from kvflow.session import map_batches
-from kvflow.sources import filesystem
+from kvflow.sources import connections, filesystem
 from kvflow.sources.filesystem import HIDDEN_PREFIXES, SUCCESS_MARKER
 
 _NOTES_FILE = "_logs/notes.json"
@@ -35,16 +38,24 @@ class FileLayout:
     compression: str = "block"
     codec: str = "zlib"
     null_text: str | None = None
+    raw: bool = False
 
     def __post_init__(self):
-        if self.compression not in COMPRESSIONS or self.codec not in CODEC_CLASSES:
+        if self.compression not in COMPRESSIONS or self.codec not in CHECKED_CODECS:
             raise ValueError(f"Unknown compression {self.compression!r} or codec {self.codec!r}")
 
+    def _cells(self, column: pa.Array) -> pa.Array:
+        null = None if self.null_text is None else encode_string(self.null_text)
+        if not self.raw:
+            return encode_column(column, null)
+        stored = column.cast(CELL).fill_null(null or b"")
+        check_column(stored)
+        return stored
+
     def write_attempt(
         self, batches: Iterator[pa.RecordBatch], attempts: str, divided: bool = False
     ) -> dict[str, str]:
         """Write a task's records under unique names in ``attempts``: one file per output folder."""
-        null = None if self.null_text is None else encode_string(self.null_text)
         files: dict[str, str] = {}
         writers: dict[str, Writer] = {}
         with ExitStack() as streams:
@@ -60,8 +71,7 @@ class FileLayout:
                 writer_for("")
             for batch in batches:
                 for folder, records in _by_folder(batch) if divided else [("", batch)]:
-                    keys, values = encode_column(records[0], null), encode_column(records[1], null)
-                    writer_for(folder).write(keys, values)
+                    writer_for(folder).write(self._cells(records[0]), self._cells(records[1]))
         return files
 
 
@@ -72,6 +82,7 @@ def write_pairs(
     compression: str = "block",
     codec: str = "zlib",
     null_text: str | None = None,
+    raw: bool = False,
     folder_column: str | None = None,
     notes: Callable[[], dict] | None = None,
 ) -> str:
@@ -83,10 +94,11 @@ def write_pairs(
 
     ``compression`` is "none", "record" or "block", and ``codec`` "zlib", "gzip" or "bzip2". The
     format has no null: one fails the write, unless ``null_text`` names a string to store instead.
+    With ``raw``, both columns hold typed bytes already, which are checked and stored unchanged.
     ``folder_column`` names a third column whose values divide the output into subfolders.
     ``notes`` is called after the records are written; :func:`read_notes` gives its result back.
     """
-    layout = FileLayout(compression, codec, null_text)
+    layout = FileLayout(compression, codec, null_text, raw)
     target = filesystem.qualify(pairs.sparkSession, path)
     records = _checked_records(pairs, folder_column)
 
@@ -145,7 +157,8 @@ def commit_parts(parts: list[tuple[str, str]], draft: str) -> None:
     for folder, attempt in parts:
         final_names[attempt] = posixpath.join(draft, folder, f"part-r-{counts[folder]:05d}")
         counts[folder] += 1
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+    share_settings = partial(connections.in_use.set, connections.in_use.get())
+    with ThreadPoolExecutor(_PARALLEL_RENAMES, initializer=share_settings) as pool:
         list(pool.map(filesystem.move, final_names, final_names.values()))
     for folder in filter(None, counts):
         filesystem.write_bytes(f"{draft}/{folder}/{SUCCESS_MARKER}", b"")

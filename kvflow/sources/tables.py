@@ -16,12 +16,12 @@ from kvflow.functions import paths as path_functions
 from kvflow.functions.types import Schema, as_struct_type, quoted
 from kvflow.session import in_parallel, materialize, write_new_table
 from kvflow.sources import filesystem
-from kvflow.sources.file_scan import SOURCE_PATH, FileScan
-from kvflow.sources.inputs import Paths, input_files, input_ranges, qualify_all
+from kvflow.sources.file_scan import SOURCE_PATH, FileScan, scan_files
+from kvflow.sources.inputs import Paths, qualify_all, spread_files, spread_ranges
 from kvflow.sources.sequence_scan import scan_pieces
 from kvflow.sources.sequence_sink import write_pairs
 from kvflow.sources.text_records import BAD_RECORD, read_records
-from kvflow.sources.whole_files import read_files
+from kvflow.sources.whole_files import read_contents
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,7 @@ def read_table(
     suffixes: Sequence[str] | None = None,
     recursive: bool = False,
     include_hidden: bool = False,
+    partitioned: bool = False,
     patterns: Mapping[str, str] | None = None,
     quarantine: str | None = None,
     format_options: Mapping[str, dict] | None = None,
@@ -110,6 +111,9 @@ def read_table(
     files, of each file. ``suffixes`` keeps only files that end in one of them, in any case.
     ``columns`` picks the columns to keep, among which may be ``file_path`` and ``file_format``.
 
+    A folder stands for the files directly inside it, or with ``recursive`` for all below it. With
+    ``partitioned`` it is instead one table, whose subfolders ``name=value`` add columns.
+
     CSV and TSV have no header, and quotes may hold line breaks, which makes each file one task;
     pass ``multiLine=False`` or ``quote=""`` to have large files split. ``options`` go to Spark's
     reader, and ``format_options`` does the same for single formats.
@@ -119,12 +123,18 @@ def read_table(
     written with its ``file_path`` to the new Parquet table ``quarantine``. All records are checked
     whatever filters follow, so choose a text table's partitions through ``paths``.
     """
-    scan = FileScan(spark, qualify_all(spark, paths), suffixes or ("",), recursive, include_hidden)
+    inputs, suffixes = qualify_all(spark, paths), suffixes or ("",)
     schema = schema and as_struct_type(schema)
     if quarantine:
         filesystem.require_absent(filesystem.qualify(spark, quarantine))
 
-    scans = _scans_by_format(scan, format)
+    reach = {"recursive": recursive or partitioned, "include_hidden": include_hidden}
+    scan = scan_files(spark, inputs, suffixes=suffixes, **reach)
+    scans = _scans_by_format(scan, inputs, suffixes, format)
+    if partitioned:
+        if len(scans) > 1 or any(suffixes) or include_hidden:
+            raise ValueError("A partitioned table consists of all its visible files, in one format")
+        scans = dict.fromkeys(scans, replace(scan, names=inputs))
 
     def read(name: str) -> DataFrame:
         chosen = FORMATS[name].read_options | options | (format_options or {}).get(name, {})
@@ -143,30 +153,28 @@ def read_table(
     return rows.select(*map(quoted, stored_names)).toDF(*columns)
 
 
-def _scans_by_format(scan: FileScan, format: str | None) -> dict[str, FileScan]:
-    implied = {implied_format(path) for path in scan.inputs}
-    if format or (len(implied) == 1 and None not in implied and not all(scan.suffixes)):
-        return {format_for(scan.inputs[0], format): scan}
-    suffixes = scan.suffixes if all(scan.suffixes) else _known_suffixes_present(scan)
+def _scans_by_format(
+    scan: FileScan, inputs: list[str], suffixes: Sequence[str], format: str | None
+) -> dict[str, FileScan]:
+    implied = set(map(implied_format, inputs))
+    if format or (len(implied) == 1 and None not in implied and not all(suffixes)):
+        return {format_for(inputs[0], format): scan}
+    suffixes = suffixes if all(suffixes) else _known_suffixes_present(scan.files, inputs)
     formats = {suffix: format_for(suffix) for suffix in suffixes}
     return {
-        name: replace(scan, suffixes=[suffix for suffix in formats if formats[suffix] == name])
+        name: scan.narrowed_to([suffix for suffix in formats if formats[suffix] == name])
         for name in sorted(set(formats.values()))
     }
 
 
-def _known_suffixes_present(scan: FileScan) -> list[str]:
+def _known_suffixes_present(files: DataFrame, inputs: list[str]) -> list[str]:
     """The suffixes of the formats among the files; a file of no known format raises."""
     plain = F.regexp_replace(F.lower("path"), r"\.(gz|bz2)\z", "")
     extension = path_functions.extension(plain)
     known = F.when(extension.isin(*_FORMAT_OF_EXTENSION), extension)
-    files = input_files(scan.spark, scan.inputs, **scan.reach())
     examples = dict(files.groupBy(known).agg(F.min("path")).collect())
-    if not examples and not scan.recursive:
-        # The files of a partitioned table lie in its subfolders.
-        return _known_suffixes_present(replace(scan, recursive=True))
     if None in examples or not examples:
-        raise ValueError(f"Name a format for {examples.get(None, scan.inputs[0])}")
+        raise ValueError(f"Name a format for {examples.get(None, inputs[0])}")
     return [f".{extension}{packed}" for extension in examples for packed in _COMPRESSION_SUFFIXES]
 
 
@@ -174,15 +182,16 @@ def _read_format(
     scan: FileScan, name: str, schema: T.StructType | None, patterns: dict[str, str], options: dict
 ) -> DataFrame:
     source = FORMATS[name].source
+    if source == "json" and not schema:
+        schema = scan.load(source, None, {"mode": "FAILFAST"} | options).drop(SOURCE_PATH).schema
     if source in _TEXT_SOURCES and schema:
         return read_records(scan, source, schema, patterns, options)
     if source:
         return scan.load(source, schema, {"mode": "FAILFAST"} | options)
     if name == "seq":
-        pieces = input_ranges(scan.spark, scan.inputs, **scan.reach())
-        rows = scan_pieces(pieces, schema, keep=["path"], **options)
+        rows = scan_pieces(spread_ranges(scan.files), schema, keep=["path"], **options)
         return rows.toDF(SOURCE_PATH, *(schema.names if schema else ["key", "value"]))
-    return read_files(scan.spark, scan.inputs, **scan.reach()).toDF(SOURCE_PATH, "content")
+    return read_contents(spread_files(scan.files)).toDF(SOURCE_PATH, "content")
 
 
 def _good_records(rows: DataFrame, quarantine: str | None) -> DataFrame:

@@ -7,6 +7,7 @@ four formats, and for every field whether or not the caller keeps it.
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 from operator import or_
 
@@ -44,7 +45,9 @@ def read_records(
 
     ``patterns`` are regular expressions that the non-empty fields of a column must match whole.
     """
-    if source != "csv":
+    if source == "json" and not options.get("multiLine"):
+        fields = _object_fields(scan, schema, options)
+    elif source != "csv":
         fields = scan.load(source, _text_schema(schema), options | _permissive())
     elif options.get("quote") == "" and not options.get("header"):
         fields = _unquoted_fields(scan, schema, options)
@@ -88,6 +91,25 @@ def _permissive() -> dict:
     return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD_RECORD}
 
 
+def _object_fields(scan: FileScan, schema: T.StructType, options: dict) -> DataFrame:
+    """One JSON object per line. Spark's source ignores what follows it, and unpacks an array."""
+    lines = read_lines(scan).where(F.col("value").rlike(r"\S"))
+    line, marker = F.col("value"), uuid.uuid4().hex
+    # Put in an array before the marker, the line must leave exactly the second place to it.
+    second = F.get_json_object(F.concat(F.lit("["), line, F.lit(f',"{marker}"]')), "$[1]")
+    is_one_object = line.rlike(r"\A\s*\{") & second.eqNullSafe(marker)
+    strict = {"allowSingleQuotes": False} | options | _permissive()
+    parsed = F.from_json(F.when(is_one_object, line), _text_schema(schema), strict)
+    # As a generator, the line is parsed once and whole, whichever fields are used later.
+    records = lines.select("*", F.explode(F.array(parsed)).alias("_record"))
+    record, from_folders = F.col("_record"), lines.drop("value").columns
+    return records.select(
+        *((F.col(quoted(n)) if n in from_folders else record[n]).alias(n) for n in schema.names),
+        F.when(record.isNull() | record[BAD_RECORD].isNotNull(), line).alias(BAD_RECORD),
+        SOURCE_PATH,
+    )
+
+
 def _quoted_fields(scan: FileScan, schema: T.StructType, options: dict) -> DataFrame:
     # Left to detect line ends, the parser would also rewrite the line breaks inside quotes.
     exact = {"lineSep": "\n", "nullValue": _UNUSED_TEXT}

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.times import as_instant
 from kvflow.session import for_each_row, map_batches
-from kvflow.sources import filesystem
+from kvflow.sources import connections, filesystem
 from kvflow.sources.filesystem import DIRECTORY
 from kvflow.sources.inputs import Paths, input_files, input_ranges, spread_files
 from kvflow.sources.listing import list_tree
 
+STORES_WITH_TIMES = ("local", "hdfs")
+
 _BATCH_BYTES = 16 << 20
 
 
@@ -28,6 +30,11 @@ def read_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
 
     Unlike Spark's ``binaryFile`` source, this keeps empty files and can include hidden ones.
     """
+    return read_contents(input_files(spark, paths, **reach))
+
+
+def read_contents(files: DataFrame) -> DataFrame:
+    """``path`` and binary ``content`` for each row's ``path``, in the task that holds the row."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, contents, held = [], [], 0
@@ -41,7 +48,7 @@ def read_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
         if names:
             yield pa.record_batch({"path": names, "content": contents})
 
-    return map_batches(input_files(spark, paths, **reach), read, "path string, content binary")
+    return map_batches(files, read, "path string, content binary")
 
 
 def read_texts(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
@@ -99,9 +106,12 @@ def write_files(entries: DataFrame, root: str) -> str:
 
     ``entries`` has a unique ``path`` below the root, starting with a slash, and binary or text
     ``content``, where null gives an empty file. An optional ``kind`` marks rows as "directory",
-    and an optional ``modified`` sets their times. The tree appears only once it is complete.
+    and an optional ``modified`` sets their times, which object stores do not allow. The tree
+    appears only once it is complete.
     """
     root = filesystem.qualify(entries.sparkSession, root).rstrip("/")
+    if "modified" in entries.columns and filesystem.store_type(root) not in STORES_WITH_TIMES:
+        raise OSError(f"The store of {root} does not let modification times be set")
     is_folder = F.col("kind") == DIRECTORY if "kind" in entries.columns else F.lit(False)
 
     with (
@@ -123,5 +133,14 @@ def write_files(entries: DataFrame, root: str) -> str:
     # A second pass, because creating an entry changes the time of the folder that holds it.
     if "modified" in entries.columns:
         times = entries.select("path", F.unix_millis(as_instant(F.col("modified")))).dropna()
-        for_each_row(times, lambda path, time: filesystem.set_modified(root + path, time))
+        set_times(times, root)
     return root
+
+
+def set_times(times: DataFrame, root: str) -> None:
+    """Set modification times from rows of a path below ``root`` and milliseconds since 1970."""
+    if filesystem.store_type(root) == "local":
+        for_each_row(times, lambda path, time: filesystem.set_local_modified(root + path, time))
+    else:
+        rooted = ((root + path, time) for path, time in times.toLocalIterator())
+        connections.set_times_through_hadoop(times.sparkSession, rooted)

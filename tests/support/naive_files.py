@@ -6,6 +6,8 @@ import struct
 import zlib
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 TYPED = "org.apache.hadoop.typedbytes.TypedBytesWritable"
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
@@ -13,6 +15,8 @@ LONG = "org.apache.hadoop.io.LongWritable"
 ZLIB = "org.apache.hadoop.io.compress.DefaultCodec"
 GZIP = "org.apache.hadoop.io.compress.GzipCodec"
 BZIP2 = "org.apache.hadoop.io.compress.BZip2Codec"
+SNAPPY = "org.apache.hadoop.io.compress.SnappyCodec"
+LZ4 = "org.apache.hadoop.io.compress.Lz4Codec"
 CODECS = {ZLIB: zlib, GZIP: gzip, BZIP2: bz2}
 MARKER = bytes(range(100, 116))
 SYNC = b"\xff" * 4 + MARKER
@@ -82,6 +86,64 @@ def sized(data):
     return size(len(data)) + data
 
 
+def _repeat_back(plain, distance, length):
+    for _ in range(length):
+        plain.append(plain[-distance])
+
+
+def _expand_lz4(cursor):
+    def length(nibble):
+        extra = 255 * (nibble == 15)
+        while extra == 255:
+            (extra,) = cursor.take(1)
+            nibble += extra
+        return nibble
+
+    plain = bytearray()
+    while cursor.more():
+        (token,) = cursor.take(1)
+        plain += cursor.take(length(token >> 4))
+        if cursor.more():
+            _repeat_back(plain, int.from_bytes(cursor.take(2), "little"), 4 + length(token & 15))
+    return plain
+
+
+def _expand_snappy(cursor):
+    digits = [*cursor.take(1)]
+    while digits[-1] > 127:
+        digits += cursor.take(1)
+    length = sum(digit % 128 * 128**place for place, digit in enumerate(digits))
+    return pa.decompress(cursor.data, length, "snappy", asbytes=True)
+
+
+@dataclass
+class Framed:
+    """Snappy or LZ4, here with several frames to a stream and several blocks to a frame."""
+
+    name: str
+
+    def compress(self, data):
+        out = int32(0)
+        for frame in (data[first : first + 250] for first in range(0, len(data), 250)):
+            out += int32(len(frame))
+            for first in range(0, len(frame), 100):
+                block = pa.compress(frame[first : first + 100], self.name, asbytes=True)
+                out += int32(len(block)) + block
+        return out
+
+    def decompress(self, data):
+        expand = _expand_snappy if self.name == "snappy" else _expand_lz4
+        cursor, plain = Cursor(data), b""
+        while cursor.more():
+            end = len(plain) + cursor.count()
+            while len(plain) < end:
+                plain += expand(Cursor(cursor.take(cursor.count())))
+        return plain
+
+
+EVERY_CODEC = CODECS | {SNAPPY: Framed("snappy"), LZ4: Framed("lz4_raw")}
+
+
 def encode(value):
     if isinstance(value, bool):
         return bytes([2, value])
@@ -127,7 +189,7 @@ def decode(data):
 
 def build_cells(cells, compression="none", codec=ZLIB, classes=(TYPED, TYPED), per_sync=3):
     """A file of already serialized (key, value) cells."""
-    compress = CODECS.get(codec, zlib).compress
+    compress = EVERY_CODEC.get(codec, zlib).compress
     out = b"SEQ\x06" + sized(classes[0].encode()) + sized(classes[1].encode())
     out += bytes([compression != "none", compression == "block"])
     out += b"" if compression == "none" else sized(codec.encode())
@@ -186,7 +248,7 @@ def _cells(cursor, sync, compression, decompress):
             yield key, decompress(value) if compression == "record" else value
 
 
-def parse(data) -> Parsed:
+def parse(data, codecs=CODECS, read_cell=_cell_value) -> Parsed:
     cursor = Cursor(data)
     try:
         if not cursor.skip(b"SEQ\x06"):
@@ -201,11 +263,11 @@ def parse(data) -> Parsed:
         return Parsed("no_header")
 
     compression = "none" if not compressed else "block" if block else "record"
-    if compressed and codec not in CODECS:
+    if compressed and codec not in codecs:
         return Parsed("unknown_codec", *classes, compression, codec)
     try:
-        cells = _cells(cursor, sync, compression, CODECS.get(codec, zlib).decompress)
-        records = [tuple(map(_cell_value, pair, classes)) for pair in cells]
+        cells = _cells(cursor, sync, compression, codecs.get(codec, zlib).decompress)
+        records = [tuple(map(read_cell, pair, classes)) for pair in cells]
     except (ValueError, KeyError, OSError, EOFError, zlib.error):
         records = None
     status = "damaged" if records is None else "sound"
@@ -214,6 +276,11 @@ def parse(data) -> Parsed:
     return Parsed(status, *classes, compression, codec, records)
 
 
+def raw_records(data):
+    """The typed bytes of every key and value, whatever the codec."""
+    return parse(data, EVERY_CODEC, lambda cell, _: cell[4:]).records
+
+
 def holds_counts(parsed: Parsed) -> bool:
     """Whether a file is sound and has only (string, integer) records."""
     return parsed.status == "sound" and all(

@@ -28,6 +28,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     return {
         "count_pairs": _count_pairs(draw),
+        "sweep_files": _sweep_files(),
+        "backup_files": _backup_files(),
         "seq_files": _seq_files(draw),
         "typed_pairs": _typed_pairs(),
         "dfs_files": _dfs_files(),
@@ -191,6 +193,10 @@ _HOME_FILES = {
     "ann/out-0/part-r-00000": b"12",
     "ann/out-0/part-r-00001": b"345",
     "bo/tables/t.json": b'{"term": "hot", "amount": null, "ratio": 1}\n',
+    "bo/tables/12:30.csv": b"colon,1,2\n",
+    "bo/tables/year=2024/below.csv": b"below,3,4\n",
+    "bo/tables/folder.csv/inside.csv": b"inside,5,6\n",
+    "bo/at 12:00/2024-03-01T12:00.log": _LOG,
     "bo/q?/{a,b}/x.BIN": bytes(range(256)) + b"\xff\x00",
     "bo/qq/empty.bin": None,
 }
@@ -321,3 +327,46 @@ def _sample_vectors(draw):
     unusable.append([inf, -inf] * 4)
     rows += [(features, Decimal("-9999.99"), 1.0, 1) for features in unusable]
     return [(number, *row) for number, row in enumerate(rows)]
+
+
+def _backup_files():
+    """The home directories with files stale, changed, newer, missing, left over or in the way."""
+    step, rows = timedelta(milliseconds=1), []
+    for place, (path, kind, time, content) in enumerate(_dfs_files()):
+        if path.startswith(("/user/ann/logs", "/user/bo/qq")):
+            continue
+        other = bytes(len(content or b""))
+        states = [(time, other), (time - step, other), (time + step, other), (time, other + b"+")]
+        rows.append((path, kind, *(states[place % 4] if kind == "file" else (time - step, None))))
+    rows = [row for row in rows if row[0] != "/user/bo/tables/t.json"]
+    folders = ["/user/bo/tables/t.json", "/user/gone", "/user/gone/_empty"]
+    extras = ["/user/ann/logs", "/user/bo/tables/t.json/inside", "/user/gone/.hidden"]
+    rows += [(path, "directory", START, None) for path in folders]
+    return rows + [(path, "file", START, b"left over") for path in extras]
+
+
+def _sweep_files():
+    def open_list(*items):
+        return b"\x09" + b"".join(items) + b"\xff"
+
+    other_nan, narrow = bytes.fromhex("06fff8000000000123"), b"\x05" + struct.pack(">f", 1.5)
+    settings = [("b", 0.0), ("aa", nan)]
+    keys = [
+        encode(["m", [1.5, nan, 0.0], Map(settings)]),
+        open_list(
+            encode("m"),
+            open_list(narrow, other_nan, encode(-0.0)),
+            encode(Map([("b", 9.0), ("aa", nan), ("b", -0.0)])),
+        ),
+        encode(["m", [nan, 1.5, 0.0], Map(settings)]),
+        encode(["M", [], Map([])]),
+        encode(["M", Map([]), Map([])]),
+    ]
+    scores = [nan, -0.0, nan, -inf, nan, -1.0]
+    records = [(keys[n % 5], encode([50 - n, scores[n % 6], "log " * n])) for n in range(40)]
+    records.append((encode(["only NaN", [], Map([])]), encode([2**40, nan, ""])))
+    layouts = [(kind, codec) for kind in ("record", "block") for codec in files.EVERY_CODEC]
+    contents = {"s0/_temporary/part-0": b"junk", "s0/_SUCCESS": b"", "none/part-0": files.build([])}
+    for n, layout in enumerate(layouts):
+        contents[f"s{n % 2}/part-{n}"] = files.build_raw(records[n:], *layout)
+    return [(f"/data/sweeps/{name}", START, content) for name, content in contents.items()]

@@ -15,6 +15,7 @@ _TEXT, _LONG, _TIME, _BYTES = pa.string(), pa.int64(), pa.timestamp("us"), pa.bi
 COLUMNS = {
     "count_pairs": {"pair_key": _TEXT, "pair_value": _LONG, "load_day": pa.date32()},
     "seq_files": {"file_path": _TEXT, "modified_at": _TIME, "file_bytes": _BYTES},
+    "sweep_files": {"file_path": _TEXT, "modified_at": _TIME, "file_bytes": _BYTES},
     "typed_pairs": {
         "record_id": _LONG,
         "dataset_name": _TEXT,
@@ -22,6 +23,7 @@ COLUMNS = {
         "value_bytes": _BYTES,
     },
     "dfs_files": {"file_path": _TEXT, "kind": _TEXT, "modified_at": _TIME, "file_bytes": _BYTES},
+    "backup_files": {"file_path": _TEXT, "kind": _TEXT, "modified_at": _TIME, "file_bytes": _BYTES},
     "dfs_calls": {
         "call_id": _LONG,
         "user_name": _TEXT,

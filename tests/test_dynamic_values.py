@@ -1,9 +1,16 @@
 """Decoding, normalizing and typing undeclared values, against plain recursion."""
 
 import math
+from collections import Counter
 
-from kvflow.operators.dynamic_values import explode_nodes, normalize_values
-from kvflow.plans import typed_values
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from kvflow.formats import typed_bytes
+from kvflow.operators import dynamic_values
+from kvflow.operators.dynamic_values import explode_nodes, export_typed_pairs, normalize_values
+from kvflow.plans import typed_values, user_functions
 from tests.support.naive_files import Map, decode, encode
 from tests.support.stored_files import grouped
 from tests.support.tables import assert_same_rows, rows_of, stored_rows
@@ -99,3 +106,38 @@ def test_values_may_nest_deeper_than_python_recurses(spark):
     values = spark.createDataFrame([(deep,)], "stored binary")
     assert explode_nodes(values, "stored").count() == 3001
     assert rows_of(normalize_values(values, "stored")) == [("ok", deep)]
+
+
+def test_scalars_never_reach_the_decoder_of_single_values(spark, data_dir, monkeypatch):
+    stored = pa.array(side for row in stored_rows(data_dir, "typed_pairs") for side in row[2:])
+    tags, decode_one = set(), typed_bytes.decode
+    monkeypatch.setattr(typed_bytes, "decode", lambda data: tags.add(data[0]) or decode_one(data))
+    for reading in (dynamic_values._NODES, dynamic_values._NORMAL_FORMS, dynamic_values._TYPES):
+        stretches = reading.rows(stored, to_arrow_schema(StructType.fromDDL(reading.schema)))
+        assert {owner for owners, _ in stretches for owner in owners} == set(range(len(stored)))
+    assert tags <= {8, 9, 10}
+
+
+def test_a_job_over_mixed_types(spark, data_dir):
+    def emitted(value):
+        if isinstance(value, Map):
+            entries = {encode(emitted(k)): (emitted(k), emitted(v)) for k, v in value.entries}
+            return Map([entries[key] for key in sorted(entries)])
+        if isinstance(value, float):
+            return math.nan if math.isnan(value) else value + 0.0
+        return (list(map(emitted, value)) or Map([])) if isinstance(value, list) else value
+
+    records = [tuple(map(decoded, row[2:])) for row in stored_rows(data_dir, "typed_pairs")]
+    records = [tuple(encode(emitted(side)).hex() for side in r) for r in records if None not in r]
+    counts = Counter((key, int(value[:2], 16)) for key, value in records)
+    rows = rows_of(user_functions.mixed_type_job(spark, data_dir))
+    assert_same_rows([row[:3] for row in rows], [(*group, n) for group, n in counts.items()])
+    assert {(key, example) for key, _, _, example in rows} <= set(records)
+    assert all(tag == int(example[:2], 16) for _, tag, _, example in rows)
+
+
+def test_malformed_records_are_set_aside_whole(spark, tmp_path):
+    rows = [(1, encode(1), encode([2])), (2, encode(1), b"\x07\0\0\0\x01\xff"), (3, None, b"")]
+    table = spark.createDataFrame(rows, "id long, k binary, v binary")
+    export_typed_pairs(table, "k", "v", tmp_path / "out", set_aside=tmp_path / "bad")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/bad"), rows[1:])

@@ -87,6 +87,16 @@ def test_a_malformed_record_fails_the_job_even_if_it_gives_no_pair(spark, tmp_pa
         formats.csv_in_csv_out_job(spark, write_tables(tmp_path, dfs_files=table))
 
 
+@pytest.mark.parametrize(
+    "line",
+    [b'{"amount": 1} {}', b"{},{}", b"{} junk", b"{}]", b"[{}, {}]", b"[]", b"{'amount': 1}"],
+)
+def test_a_json_line_must_be_exactly_one_object(spark, tmp_path, line):
+    table = [("/user/ann/tables/made up.json", "file", datetime(2024, 1, 1), b"{}\n" + line)]
+    with pytest.raises(Exception, match="Malformed record"):
+        formats.import_by_extension(spark, write_tables(tmp_path, dfs_files=table)).count()
+
+
 def test_text_import(spark, data_dir):
     texts = {p: data.decode(errors="replace") for p, data in files_like(data_dir, r"(?i).*\.txt")}
     expected = [(path, text, len(text)) for path, text in texts.items()]

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 import kvflow
 from kvflow import Counters, increment_counter, map_pairs, map_reduce, reduce_pairs, run_job
-from kvflow.operators.pairs import sort_pairs
+from kvflow.formats.typed_bytes import StoredMap
+from kvflow.sources.sequence_sink import read_notes
 from tests.support.naive_files import Map, build, encode
 from tests.support.tables import assert_same_rows, rows_of
-from tests.support.trees import make_tree, snapshot
+from tests.support.trees import failing_once, make_tree, snapshot
 
 COUNTS = "key string, value long"
 LETTERS = [("a", 10), ("b", 7), ("c", 15), ("d", 11)]
@@ -189,9 +190,66 @@ def test_keys_are_sorted_as_their_encodings(spark, key_type, keys):
     assert in_order == sorted(in_order)
 
 
-def test_sorting_keeps_every_copy_of_a_record(spark):
-    pairs = spark.range(140_000).selectExpr("if(id < 3, 'rare', 'hot')", "1L")
-    assert_same_rows(sort_pairs(pairs, 4).groupBy("key").count(), [("rare", 3), ("hot", 139_997)])
+def test_a_pass_through_job_keeps_every_copy_of_a_record_as_it_is(spark):
+    pairs = spark.range(140_000).selectExpr("'key'", "0D * (id - 3)")
+    passed = map_reduce(pairs, None, None, partitions=4).groupBy(F.col("value").cast("string"))
+    assert_same_rows(passed.count(), [("-0.0", 3), ("0.0", 139_997)])
+
+
+@pytest.mark.parametrize("step", [map_pairs, reduce_pairs])
+def test_a_record_is_captured_when_it_is_emitted(letters, step):
+    def grow(*_):
+        record = [None, ([], {"all": []})]
+        for n in range(100):
+            record[0] = n
+            record[1][0].append(n)
+            record[1][1]["all"].append(-n)
+            yield record
+
+    schema = "key long, value struct<seen:array<long>,named:map<string,array<long>>>"
+    grown = step(letters.limit(1), grow, schema).select("key", "value.seen", "value.named.all")
+    assert_same_rows(grown, [(n, [*range(n + 1)], [*range(0, -n - 1, -1)]) for n in range(100)])
+
+
+def test_a_combiners_counters_are_kept(spark, letters):
+    def count(key, values):
+        for value in values:
+            increment_counter("combined")
+            yield key, value
+
+    counters = Counters(spark)
+    map_reduce(letters, None, F.sum("value"), combiner=count, counters=counters).collect()
+    assert counters.totals() == {("default", "combined"): 4}
+
+
+def test_errors_of_a_map_function_fail_the_job_unless_they_are_set_aside(spark, letters, tmp_path):
+    def halve(key, value):
+        yield key, value
+        yield key, value // (value % 2)
+
+    def run(**options):
+        source = failing_once(letters.coalesce(2))
+        return run_job(spark, "job", source, tmp_path / "out", halve, F.count("*"), **options)
+
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        run()
+    job = run(failures=tmp_path / "failed")
+    assert_same_rows(job.read(), [("a", 1), ("b", 2), ("c", 2), ("d", 2)])
+    assert job.failed_records == read_notes(spark, job.path)["failed_records"] == 1
+    ((key, error),) = spark.read.parquet(f"{tmp_path}/failed").collect()
+    assert key == "a" and error.startswith("ZeroDivisionError")
+
+
+def test_a_job_over_mixed_types_keeps_keys_of_different_types_apart(spark, tmp_path):
+    keys = [1, 1.0, "1", True, [1], Map([(1, "a"), (1.0, "b")])]
+    make_tree(tmp_path, {"in": build([(key, n) for key in keys for n in (1, "two")])})
+
+    def describe(key, values):
+        yield key, {"values": tuple(sorted(values, key=str)), 0: isinstance(key, StoredMap)}
+
+    job = run_job(spark, "job", tmp_path / "in", tmp_path / "out", None, describe, mixed_types=True)
+    values = [Map([(0, isinstance(key, Map)), ("values", [1, "two"])]) for key in keys]
+    assert_same_rows(job.read(), zip(map(encode, keys), map(encode, values)))
 
 
 def test_grouping_keeps_repeats_and_nulls_of_any_type(spark):

@@ -8,7 +8,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from kvflow import audit_files, export_pairs, read_pairs, read_sound_pairs, write_pairs
-from kvflow.formats.sequence_format import CODEC_CLASSES, READABLE_CLASSES, TYPED_BYTES
+from kvflow.formats.codecs import ALL_CODECS, CODEC_CLASSES
+from kvflow.formats.sequence_format import READABLE_CLASSES, TYPED_BYTES
 from kvflow.operators import maintenance
 from kvflow.sources import filesystem, inputs
 from kvflow.sources.sequence_audit import read_numbered_pairs
@@ -109,9 +110,7 @@ def test_a_large_input_gets_more_tasks_than_there_are_cores(spark, tmp_path, mon
     assert_same_rows(pairs, records)
 
 
-@pytest.mark.parametrize("listed_directly", [10_000, 0])
-def test_inputs_are_files_folders_and_globs(spark, tmp_path, monkeypatch, listed_directly):
-    monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
+def test_inputs_are_files_folders_and_globs(spark, tmp_path):
     names = ["a/1", "a/2", "a/_3", "a/.4", "a/below/5", "b/6", "_c/7"]
     make_tree(tmp_path, {name: build([(name, 0)]) for name in names})
     pairs = read_pairs(
@@ -122,11 +121,7 @@ def test_inputs_are_files_folders_and_globs(spark, tmp_path, monkeypatch, listed
         read_pairs(spark, [tmp_path / "a", tmp_path / "gone*"], COUNTS)
 
 
-@pytest.mark.parametrize("listed_directly", [10_000, 0])
-def test_a_scan_is_not_broadcast_for_having_few_files(
-    spark, tmp_path, monkeypatch, configure, listed_directly
-):
-    monkeypatch.setattr(inputs, "MAX_ENTRIES_LISTED_DIRECTLY", listed_directly)
+def test_a_scan_is_not_broadcast_for_having_few_files(spark, tmp_path, configure):
     # The list of files is below this threshold, and the records are above it.
     configure("spark.sql.autoBroadcastJoinThreshold", "10k")
     make_tree(tmp_path, {"file": build([(f"key {n}", n) for n in range(3000)])})
@@ -194,6 +189,7 @@ LAYOUTS = [
     ("block", "zlib"),
     ("block", "bzip2"),
 ]
+FRAMED_LAYOUTS = [("record", "snappy"), ("block", "snappy"), ("record", "lz4"), ("block", "lz4")]
 
 
 @pytest.mark.parametrize(("compression", "codec"), LAYOUTS)
@@ -207,9 +203,9 @@ def test_the_jvm_reads_our_files(spark, letters, tmp_path, compression, codec):
     assert sorted(cells) == [(encode(key), encode(value)) for key, value in LETTERS]
 
 
-@pytest.mark.parametrize(("compression", "codec"), LAYOUTS)
+@pytest.mark.parametrize(("compression", "codec"), LAYOUTS + FRAMED_LAYOUTS)
 def test_we_read_the_files_of_the_jvm(spark, tmp_path, compression, codec):
-    records = [("é" * (n % 150), n / 2) for n in range(2000)]
+    records = [("é" * (n % 150), n / 2) for n in range(2000)] + [("long " * 150_000, 0.0)]
     setting = "mapreduce.output.fileoutputformat.compress"
     spark.sparkContext.parallelize(records, 1).saveAsNewAPIHadoopFile(
         str(tmp_path / "out"),
@@ -221,8 +217,40 @@ def test_we_read_the_files_of_the_jvm(spark, tmp_path, compression, codec):
             "io.seqfile.compress.blocksize": "20000",
         },
     )
-    pairs = read_pairs(spark, tmp_path / "out", classes=READABLE_CLASSES, range_bytes=3000)
-    assert_same_rows(pairs, records)
+    accepted = {"classes": READABLE_CLASSES, "codecs": ALL_CODECS}
+    assert_same_rows(read_pairs(spark, tmp_path / "out", range_bytes=3000, **accepted), records)
+
+
+# Spellings that decoding and encoding again would change.
+RAW_CELLS = [
+    encode(2**53 + 1),
+    encode(0.5),
+    encode(Map([("b", 1), ("a", 2), ("b", 3)])),
+    *map(bytes.fromhex, ["01 07", "02 09", "05 3fc00000", "06 fff8000000000123", "09 0100 ff"]),
+]
+
+
+@pytest.mark.parametrize("rewrite", ["round trip", "compaction", "conversion"])
+def test_rewriting_files_keeps_every_byte_of_every_record(spark, tmp_path, rewrite):
+    records = list(zip(RAW_CELLS, reversed(RAW_CELLS)))
+    source, target = tmp_path / "in", tmp_path / "out"
+    make_tree(source, {"part": naive_files.build_raw(records)})
+    if rewrite == "round trip":
+        write_pairs(read_pairs(spark, source, raw=True), target, raw=True)
+    elif rewrite == "compaction":
+        maintenance.compact_files(spark, source, target, F.lit("all"))
+    else:
+        maintenance.convert_to_typed_bytes(spark, source, target)
+    parts = (naive_files.raw_records(part.read_bytes()) for part in target.rglob("part-*"))
+    assert sorted(record for part in parts for record in part) == sorted(records)
+
+
+def test_malformed_cells_are_neither_read_nor_written_raw(spark, tmp_path):
+    make_tree(tmp_path, {"culprit": naive_files.build_raw([(encode(1), b"\x03\x00")])})
+    with pytest.raises(PythonException, match="culprit"):
+        read_pairs(spark, tmp_path, raw=True).count()
+    with pytest.raises(PythonException, match="cut short"):
+        write_pairs(spark.sql("SELECT X'0201', X'0300'"), tmp_path / "out", raw=True)
 
 
 def test_a_large_folder_is_compacted_into_several_files(spark, tmp_path):

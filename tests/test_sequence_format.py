@@ -1,17 +1,22 @@
 """The value encoding and the file framing, without Spark. Corrupted data is made up here."""
 
 import io
+import os
+from bisect import bisect
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kvflow.formats import sequence_format, typed_bytes, typed_columns
+from kvflow.formats import sequence_format, typed_bytes, typed_columns, typed_walk
 from kvflow.formats.cells import CELL
-from kvflow.formats.sequence_format import CODEC_CLASSES, COMPRESSIONS, DamagedFile, Reader, Writer
+from kvflow.formats.codecs import CHECKED_CODECS, CODEC_CLASSES, DECOMPRESSORS, BrokenStream
+from kvflow.formats.sequence_format import COMPRESSIONS, DamagedFile, Reader, Writer
 from tests.support import naive_files
 from tests.support.naive_files import Map, encode
+from tests.support.tables import stored_rows
 
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -24,7 +29,7 @@ VALUES = st.recursive(
     max_leaves=12,
 )
 SMALL_MAPS = st.dictionaries(st.text(), st.lists(LONGS, max_size=3), max_size=3)
-LAYOUTS = [(compression, codec) for compression in COMPRESSIONS for codec in CODEC_CLASSES]
+LAYOUTS = [(compression, codec) for compression in COMPRESSIONS for codec in CHECKED_CODECS]
 
 
 def as_stored(value):
@@ -163,3 +168,54 @@ def test_a_file_cut_anywhere_is_damaged_unless_the_cut_is_between_records(compre
         else:
             with pytest.raises(DamagedFile):
                 read_range(content[:length], 0, length)
+
+
+@pytest.mark.parametrize("codec", [naive_files.SNAPPY, naive_files.LZ4])
+def test_frames_are_read_whole_or_not_at_all(codec):
+    plain = bytes(range(40)) * 6
+    framed = naive_files.EVERY_CODEC[codec].compress(plain)
+    assert DECOMPRESSORS[codec](framed * 2) == plain * 2
+    for broken in [*(framed[:end] for end in range(5, len(framed))), framed[:12] + b"\xff" * 200]:
+        with pytest.raises(BrokenStream):
+            DECOMPRESSORS[codec](broken)
+
+
+@pytest.fixture
+def singly(monkeypatch):
+    """The places of the values that are passed one by one."""
+    places = []
+
+    def counted(data, at):
+        places.append(at)
+        return decode_at(data, at)
+
+    decode_at = typed_bytes.decode_at
+    for module in (typed_bytes, typed_walk):
+        monkeypatch.setattr(module, "decode_at", counted)
+    return places
+
+
+def test_stored_profiles_with_both_list_tags_are_decoded_in_bulk(singly):
+    values = [
+        value
+        for path, _, content in stored_rows(f"{os.environ['TEST_DATA_DIR']}/sf0.01", "seq_files")
+        if path.startswith("/data/profiles/") and "/part-" in path
+        for _, value in naive_files.raw_records(content)
+    ]
+    fields = [pa.bool_(), pa.float64(), pa.list_(pa.int64()), pa.map_(pa.string(), pa.int64())]
+    column = typed_columns.decode_column(pa.array(values, CELL), pa.struct(zip("abcd", fields)))
+    amounts = [naive_files.decode(value)[2] for value in values]
+    assert column.field("c").to_pylist() == [[] if a == Map([]) else a for a in amounts]
+    assert any(encode(naive_files.decode(value)) != value for value in values)
+    ends = list(accumulate(map(len, values)))
+    assert len({bisect(ends, place) for place in singly}) < 2 * typed_walk.VALUES_PER_STEP
+
+
+def test_one_long_list_does_not_slow_down_its_batch(singly):
+    def open_list(items):
+        return b"\x09" + b"".join(map(encode, items)) + b"\xff"
+
+    lists = [[1, 2], [], [3]] * 500 + [list(range(100))]
+    stored = pa.array([spell(items) for items in lists for spell in (encode, open_list)], CELL)
+    assert typed_columns.decode_column(stored, pa.list_(pa.int64())).to_pylist()[1::2] == lists
+    assert len(singly) < 2 * 100

@@ -10,8 +10,8 @@ import pytest
 
 import kvflow
 from kvflow.__main__ import main
-from kvflow.session import in_parallel, work_path
-from kvflow.sources import filesystem
+from kvflow.session import in_parallel, materialize, release, work_path
+from kvflow.sources import connections, filesystem
 from tests.support.tables import rows_of
 
 
@@ -22,17 +22,34 @@ def cluster_session(settings):
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_work_goes_below_the_configured_folder(monkeypatch):
-    monkeypatch.setattr(filesystem, "default_root", lambda _: "hdfs://head:8020")
-    path = work_path(cluster_session({"spark.checkpoint.dir": "/shared/"}), "label")
-    assert path.startswith("hdfs://head:8020/shared/kvflow-app/label-")
+@pytest.mark.parametrize(
+    ("settings", "folder"),
+    [({"spark.checkpoint.dir": "/shared/"}, "shared"), ({}, "tmp/kvflow-ann")],
+)
+def test_work_goes_to_a_folder_on_the_clusters_file_system(monkeypatch, settings, folder):
+    monkeypatch.setattr(filesystem, "default_root", lambda _: "hdfs://of-the-session")
+    monkeypatch.setattr(connections, "cluster_root", lambda _: "hdfs://head:8020")
+    path = work_path(cluster_session(settings), "label")
+    assert path.startswith(f"hdfs://head:8020/{folder}/kvflow-app/label-")
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_a_cluster_never_falls_back_on_a_local_folder(monkeypatch):
+    monkeypatch.setattr(connections, "cluster_root", lambda _: "file:///")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_path(cluster_session({}), "label")
 
 
+def test_only_tables_that_were_stored_for_a_job_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    stored = materialize(given)
+    files = stored.inputFiles()
+    release(given, stored.select("id"))
+    assert stored.count() == 3
+    release(stored)
+    assert given.count() == 3 and not any(map(filesystem.status, files))
+
+
 def test_parallel_work_stays_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "mine")

@@ -4,10 +4,12 @@ import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from math import inf, nan
+from unittest.mock import Mock
 
 import pytest
 
 from kvflow import read_table, write_table
+from kvflow.sources import inputs
 from kvflow.sources.access_logs import read_access_logs
 from tests.support.naive_files import build
 from tests.support.odd_tables import ODD_KEYS
@@ -82,10 +84,22 @@ def test_each_file_of_a_mixed_folder_is_read_by_its_extension(spark, tmp_path):
     assert_same_rows(rows, [(1, "csv"), (2, "json"), (3, "seq")])
 
 
-def test_a_partitioned_table_needs_no_extension(spark, tmp_path):
+@pytest.mark.parametrize("format", ["parquet", "json"])
+def test_subfolders_are_partitions_only_on_request(spark, tmp_path, format):
     rows = spark.sql("SELECT 1 AS n, 'x' AS part")
-    rows.write.partitionBy("part").parquet(str(tmp_path / "table"))
-    assert rows_of(read_table(spark, tmp_path / "table")) == [(1, "x")]
+    rows.write.save(f"{tmp_path}/table", format, partitionBy="part")
+    assert rows_of(read_table(spark, tmp_path / "table", partitioned=True)) == [(1, "x")]
+    assert rows_of(read_table(spark, tmp_path / "table", recursive=True)) == [(1,)]
+    assert rows_of(read_table(spark, tmp_path / "table", format, "n int")) == []
+
+
+def test_a_mixed_tree_is_listed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "search_passes", Mock(wraps=inputs.search_passes))
+    files = {"a.csv": b"a,1", "_b.tsv": b"b\t2", "c.json": b'{"amount": 3}'}
+    files["d.seq"] = build([("d", 4)])
+    rows = read_table(spark, make_tree(tmp_path, files), schema=TERMS, include_hidden=True)
+    assert sorted(row.amount for row in rows.collect()) == [1, 2, 3, 4]
+    assert inputs.search_passes.call_count == 1
 
 
 def test_text_and_binary_files(spark, tmp_path):
