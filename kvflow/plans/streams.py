@@ -37,7 +37,8 @@ def stream_sequence_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_export_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving requests into daily folders of key/value files, and read those back."""
-    return _backfilled(DailyPairExport, load_table(spark, data_dir, "web_hits"), "logged_at")
+    hits = load_table(spark, data_dir, "web_hits").select(*DailyPairExport.COLUMNS)
+    return _backfilled(DailyPairExport, hits, "logged_at")
 
 
 def stream_windowed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_hit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per visitor, which late or repeated requests never set back."""
-    return _backfilled(LatestHits, load_table(spark, data_dir, "web_hits"), "logged_at")
+    hits = load_table(spark, data_dir, "web_hits").select(*LatestHits.COLUMNS)
+    return _backfilled(LatestHits, hits, "logged_at")
 
 
 STREAM_KEY_TOTALS_SQL = """

@@ -26,17 +26,21 @@ _FINDINGS_SCHEMA = "status string, reason string, records long, " + ", ".join(
 )
 
 
-def inspect_pieces(pieces: DataFrame, schema: Schema | None = None) -> DataFrame:
+def inspect_pieces(
+    pieces: DataFrame, schema: Schema | None = None, keep_content: bool = False
+) -> DataFrame:
     """Read every piece through and add what was found, without failing on a bad one.
 
     ``status`` is the first that applies of "no_header", "unknown_codec", "other_class", "damaged"
     or "other_types" (a record does not fit ``schema``, if one is given), and "sound". A sound
     piece has its number of ``records``, any other a ``reason``. ``key_class``, ``value_class``,
-    ``compression`` and ``codec_class`` come from the header.
+    ``compression`` and ``codec_class`` come from the header. A piece's ``content`` is sent back
+    from the Python worker only with ``keep_content``.
     """
     findings = as_struct_type(_FINDINGS_SCHEMA)
     findings_type = pa.struct(to_arrow_schema(findings))
-    output = T.StructType(pieces.schema.fields + findings.fields)
+    kept = (pieces if keep_content else pieces.drop("content")).schema
+    output = T.StructType(kept.fields + findings.fields)
     types = schema and to_arrow_schema(pair_schema(schema)).types
 
     def count_checked(records: Records) -> int:
@@ -58,7 +62,8 @@ def inspect_pieces(pieces: DataFrame, schema: Schema | None = None) -> DataFrame
     def inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array(list(map(inspect, batch.to_pylist())), findings_type)
-            yield pa.record_batch(batch.columns + found.flatten(), names=output.names)
+            columns = batch.select(kept.names).columns + found.flatten()
+            yield pa.record_batch(columns, names=output.names)
 
     return map_batches(pieces, inspect_batches, output)
 

@@ -1,16 +1,32 @@
-"""Running a streaming job over stored history, in the order in which that once arrived."""
+"""Starting a streaming job, and running it over stored history in the order that once arrived."""
 
 from __future__ import annotations
 
-import posixpath
-from itertools import pairwise
+import math
+import threading
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kvflow.functions.types import quoted
 from kvflow.sources import filesystem, globs
 
+DELIVERY_BYTES = 64 << 30
+FILE_BYTES = 128 << 20
+
+# State then lies on the executors' disks, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 class StreamingJob(Protocol):
     """A job that keeps its checkpoint and its tables in a folder of its own."""
@@ -22,29 +38,76 @@ class StreamingJob(Protocol):
         """What the job has stored so far."""
 
 
+def start_job(job: StreamingJob, stream: DataFrame, **trigger) -> StreamingQuery:
+    """Start or resume ``job``, with those of ``STATE_SETTINGS`` that the session leaves open."""
+    conf, writer = stream.sparkSession.conf, job.writer(stream)
+    with _starting:
+        # A query copies the session's settings as it starts, so they are needed only that long.
+        missing = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+        try:
+            for name in missing:
+                conf.set(name, STATE_SETTINGS[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            for name in missing:
+                conf.unset(name)
+
+
 def backfill(
-    job: StreamingJob, history: DataFrame, arrival: str, inbox: str, deliveries: int = 3
+    job: StreamingJob,
+    history: DataFrame,
+    arrival: str,
+    inbox: str,
+    min_deliveries: int = 3,
+    delivery_bytes: int = DELIVERY_BYTES,
 ) -> None:
-    """Feed ``history`` to ``job`` through the folder ``inbox``, in order of the column ``arrival``.
+    """Feed the stored table ``history`` to ``job`` through ``inbox``, in order of ``arrival``.
 
-    A file source orders files only by their modification times. So each delivery is put in the
-    inbox after the job has finished the one before, and the job resumes from its checkpoint for
-    it. Afterwards the job can go on with live files in the same inbox.
+    Select only the columns that the job reads. They are cut into even deliveries of about
+    ``delivery_bytes`` at most, however many rows share one time, and each becomes one micro-batch.
+    A file source orders files only by their modification times, so a delivery's folder is put in
+    the inbox once the job has finished the one before. Afterwards the job can go on with live files
+    in further folders of the inbox.
     """
     spark = history.sparkSession
     inbox = filesystem.qualify(spark, inbox)
-    parts = deliveries * max(1, history.rdd.getNumPartitions())
+    size = history.agg(F.sum(_row_bytes(history.schema))).first()[0] or 1
+    deliveries = max(min_deliveries, math.ceil(size / delivery_bytes))
+    files = math.ceil(max(size / FILE_BYTES, spark.sparkContext.defaultParallelism) / deliveries)
+
+    # A row's place in the stored table breaks ties, and is the same when a task is run again.
+    staged = (
+        history.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+        .repartitionByRange(deliveries * files, F.col("row")[arrival], "place")
+        .select("row.*", F.floor(F.spark_partition_id() / files).alias("_delivery"))
+    )
     with filesystem.scratch_beside(inbox) as scratch:
-        history.repartitionByRange(parts, arrival).write.mode("append").parquet(scratch)
-        files = [entry.path for entry in filesystem.children(scratch)]
-        files = sorted((path for path in files if path.endswith(".parquet")), key=_part_number)
-        bounds = sorted({len(files) * n // deliveries for n in range(deliveries + 1)})
-        for first, end in pairwise(bounds):
-            for path in files[first:end]:
-                filesystem.move(path, f"{inbox}/{posixpath.basename(path)}")
-            stream = spark.readStream.schema(history.schema).parquet(globs.escape(inbox))
-            job.writer(stream).trigger(availableNow=True).start().awaitTermination()
-
-
-def _part_number(path: str) -> int:
-    return int(posixpath.basename(path).split("-")[1])
+        staged.write.mode("append").partitionBy("_delivery").parquet(scratch)
+        filesystem.make_folder(inbox)
+        reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
+        query = start_job(job, reader.parquet(globs.escape(inbox)))
+        try:
+            for number in range(deliveries):
+                if filesystem.is_directory(folder := f"{scratch}/_delivery={number}"):
+                    filesystem.move(folder, f"{inbox}/history-{number:06d}")
+                    _wait_for_next_batch(query)
+        finally:
+            query.stop()
+
+
+def _wait_for_next_batch(query: StreamingQuery) -> None:
+    # The first wait may be ended by a look at the inbox that began before the delivery was in it.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    def width(field: T.StructField) -> Column:
+        column = F.col(quoted(field.name))
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            column = column.cast("string")
+        elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            return F.lit(8)
+        return 8 + F.coalesce(F.octet_length(column), F.lit(0))
+
+    return sum(map(width, schema), F.lit(0).cast("long"))

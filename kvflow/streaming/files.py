@@ -17,6 +17,7 @@ from kvflow.sources.sequence_audit import SOUND, inspect_pieces
 from kvflow.sources.sequence_scan import read_pairs, scan_pieces
 from kvflow.sources.sequence_sink import write_pairs
 from kvflow.streaming.batches import AppendTable, for_each_batch
+from kvflow.streaming.deliveries import SeenHits
 
 
 class FileIngest:
@@ -42,7 +43,7 @@ class FileIngest:
         is_wanted = F.exists(F.lit(self._source_folders), lambda folder: is_below(path, folder))
         taken = files.where(is_wanted & ~has_hidden_part(path))
         pieces = taken.selectExpr("file_path", "file_path AS path", "file_bytes AS content")
-        inspected = inspect_pieces(pieces, self._RECORD_SCHEMA)
+        inspected = inspect_pieces(pieces, self._RECORD_SCHEMA, keep_content=True)
         return for_each_batch(inspected, self._checkpoint, self._store)
 
     def _store(self, files: DataFrame, batch_id: int) -> None:
@@ -65,55 +66,29 @@ class FileIngest:
 class DailyPairExport:
     """Writes each request once, as (hit_id, bytes_sent), to key/value files in ``days/<log day>``.
 
-    A copy may arrive any time later, which no watermark allows for. It has the time of its first
-    arrival, though, so a batch is checked against the stored ids of just its own hours. A batch's
-    files and ids are first completed in a hidden place and then renamed one by one; after a stop,
-    the renaming carries on. Finished files never change.
+    A batch's files are first completed in a hidden place and then renamed; after a stop, the
+    renaming carries on. Finished files never change.
     """
 
+    COLUMNS = ("hit_id", "logged_at", "bytes_sent")
+
     def __init__(self, folder: str):
         self._folder = folder
+        self._seen = SeenHits(f"{folder}/ids")
         self.days = f"{folder}/days"
 
     def writer(self, hits: DataFrame) -> DataStreamWriter:
         filesystem.make_folder(filesystem.qualify(hits.sparkSession, self.days))
-        records = hits.selectExpr(
-            "hit_id AS key",
-            "coalesce(bytes_sent, 0) AS value",
-            "date(logged_at) AS day",
-            "hour(logged_at) AS hour",
-        )
-        return for_each_batch(records, f"{self._folder}/checkpoint", self._store)
+        checkpoint = f"{self._folder}/checkpoint"
+        return self._seen.writer(hits.select(*self.COLUMNS), checkpoint, self._store)
 
-    def _store(self, records: DataFrame, batch_id: int) -> None:
-        folder = filesystem.qualify(records.sparkSession, self._folder)
+    def _store(self, hits: DataFrame, batch_id: int) -> None:
+        folder = filesystem.qualify(hits.sparkSession, self._folder)
         prepared = f"{folder}/_prepared/{batch_id}"
         if not filesystem.is_complete(prepared):
-            fresh = self._not_yet_exported(records, f"{folder}/ids").persist()
-            try:
-                with filesystem.new_folder(prepared) as draft:
-                    write_pairs(fresh.drop("hour"), f"{draft}/days", folder_column="day")
-                    fresh.drop("value").write.partitionBy("day").parquet(f"{draft}/ids")
-            finally:
-                fresh.unpersist()
-        for table in ("ids", "days"):
-            _move_data_files(f"{prepared}/{table}", f"{folder}/{table}", f"batch-{batch_id:08d}-")
-
-    def _not_yet_exported(self, records: DataFrame, ids: str) -> DataFrame:
-        hours = records.select("day", "hour").distinct().collect()
-        folders = filter(filesystem.is_directory, {f"{ids}/day={day}" for day, _ in hours})
-        if not (known := list(map(globs.escape, folders))):
-            return records.distinct()
-        reader = records.sparkSession.read.schema("key long, hour int, day date")
-        in_hours = F.concat_ws(" ", "day", "hour").isin([f"{day} {hour}" for day, hour in hours])
-        exported = reader.option("basePath", ids).parquet(*known).where(in_hours)
-        # An aggregation rather than an anti-join, so that copies merge before they are shuffled.
-        merged = (
-            records.unionByName(exported, allowMissingColumns=True)
-            .groupBy("key", "day", "hour")
-            .agg(F.max("value").alias("value"), F.every(F.isnotnull("value")).alias("is_new"))
-        )
-        return merged.where("is_new").select(records.columns)
+            records = hits.selectExpr("hit_id", "coalesce(bytes_sent, 0)", "date(logged_at) AS day")
+            write_pairs(records, prepared, folder_column="day")
+        _move_data_files(prepared, f"{folder}/days", f"batch-{batch_id:08d}-")
 
     def result(self, spark: SparkSession) -> DataFrame:
         """All exported records as they read back: ``hit_id``, ``log_day`` and ``bytes_sent``."""

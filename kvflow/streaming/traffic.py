@@ -7,27 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kvflow.functions.numbers import sum_or_zero
-from kvflow.functions.times import DAY, HOUR, as_instant, period_start, seconds
+from kvflow.functions.times import DAY, HOUR, period_start, seconds
 from kvflow.functions.web import SESSION_GAP_SECONDS, is_error, is_visit
 from kvflow.operators.sessions import merge_spans, session_fragments
 from kvflow.sources.catalog import SCHEMAS
-from kvflow.streaming.batches import AppendTable, KeyedTable, for_each_batch
+from kvflow.streaming.batches import AppendTable, KeyedTable
+from kvflow.streaming.deliveries import SeenHits
 
 WINDOW_SLIDE_SECONDS = 900
 
 
-def first_deliveries(hits: DataFrame, disorder: str = "1 hour") -> DataFrame:
-    """Drop the copies from a stream that is in order of ``logged_at``, give or take ``disorder``.
-
-    A copy bears the time of its first arrival, so it is either still remembered or already behind
-    the watermark. The watermark does not follow ``hit_time``: one client with its clock set ahead
-    would move that past everyone else's hits.
-    """
-    timed = hits.withColumn("_arrival", as_instant(F.col("logged_at")))
-    once = timed.withWatermark("_arrival", disorder).dropDuplicates(["hit_id", "_arrival"])
-    return once.drop("_arrival")
-
-
 def _is_logged_after(delay_seconds: int) -> Column:
     return F.col("logged_at") > F.col("hit_time") + seconds(delay_seconds)
 
@@ -41,13 +30,14 @@ class WindowedTraffic:
 
     def __init__(self, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
+        self._seen = SeenHits(f"{folder}/ids")
         self._quarters = AppendTable(
             f"{folder}/quarters", "quarter timestamp_ntz, hits long, errors long, byte_total long"
         )
         self.set_aside = AppendTable(f"{folder}/set_aside", SCHEMAS["web_hits"])
 
     def writer(self, hits: DataFrame) -> DataStreamWriter:
-        return for_each_batch(first_deliveries(hits), self._checkpoint, self._store)
+        return self._seen.writer(hits, self._checkpoint, self._store)
 
     def _store(self, hits: DataFrame, batch_id: int) -> None:
         is_unusable = F.col("hit_time").isNull() | _is_logged_after(HOUR)
@@ -82,6 +72,7 @@ class VisitorSessions:
 
     def __init__(self, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
+        self._seen = SeenHits(f"{folder}/ids")
         self._sessions = KeyedTable(
             f"{folder}/sessions",
             "cookie string, session_start timestamp_ntz, session_end timestamp_ntz, hits long",
@@ -90,7 +81,7 @@ class VisitorSessions:
         self.too_late = AppendTable(f"{folder}/too_late", SCHEMAS["web_hits"])
 
     def writer(self, hits: DataFrame) -> DataStreamWriter:
-        return for_each_batch(first_deliveries(hits), self._checkpoint, self._store)
+        return self._seen.writer(hits, self._checkpoint, self._store)
 
     def _store(self, hits: DataFrame, batch_id: int) -> None:
         self.too_late.append(hits.where(_is_logged_after(DAY)), batch_id)
@@ -133,6 +124,8 @@ class LatestHits:
     The record is a minimum and a maximum, so neither a late nor a repeated hit can set it back.
     """
 
+    COLUMNS = ("hit_id", "cookie", "hit_time", "logged_at", "page_id", "platform")
+
     def __init__(self, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
         self._visitors = KeyedTable(

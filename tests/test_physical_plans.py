@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kvflow.plans import estimates, reductions, text, traffic, typed_values, visits
+from kvflow.plans import estimates, reductions, sequence_files, text, traffic, typed_values, visits
 from tests.support.tables import physical_plan
 
 
@@ -40,3 +40,13 @@ def test_column_steps_aggregate_before_the_shuffle_and_without_python(spark, odd
 @pytest.mark.parametrize("job", [traffic.top_pages_per_day, estimates.sample_values_per_key])
 def test_top_rows_are_chosen_before_the_shuffle(spark, odd_dir, job):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(job(spark, odd_dir)))
+
+
+def test_a_combiner_needs_no_sort_of_its_own(spark, odd_dir):
+    assert physical_plan(reductions.reduce_top_values(spark, odd_dir)).count("Sort [") == 1
+
+
+def test_an_audit_sends_no_file_contents_back(spark, odd_dir):
+    plan = physical_plan(sequence_files.sequence_file_audit(spark, odd_dir))
+    given, returned = re.search(r"MapInArrow \w+\((.*?)\)#\d+, \[(.*?)\]", plan).groups()
+    assert "content" in given and "content" not in returned

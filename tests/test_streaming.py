@@ -6,8 +6,9 @@ import pytest
 
 from kvflow.plans import streams
 from kvflow.sources import filesystem
-from kvflow.sources.catalog import SCHEMAS
+from kvflow.sources.catalog import SCHEMAS, load_table
 from kvflow.streaming import files, totals, traffic
+from kvflow.streaming.backfill import STATE_SETTINGS, backfill, start_job
 from kvflow.streaming.batches import KeyedTable
 from tests.support import naive_files
 from tests.support.stored_files import parsed_files
@@ -38,7 +39,7 @@ class Feed:
 
     def run(self):
         stream = self.spark.readStream.schema(SCHEMAS[self.table]).parquet(f"{self.folder}/inbox/*")
-        self.job.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        start_job(self.job, stream, availableNow=True).awaitTermination()
 
     def deliver_with_a_crash(self, rows, monkeypatch, after_moves=1):
         """The job dies right after it has made some of the batch's output visible."""
@@ -118,6 +119,29 @@ def test_a_late_hit_joins_two_sessions(spark, tmp_path):
     assert rows_of(feed.job.result(spark)) == [("c", NOON, NOON + timedelta(hours=1), 3)]
 
 
+def test_no_first_delivery_is_too_late_to_count(spark, tmp_path, monkeypatch):
+    times = [datetime(1970, 1, 1), NOON, NOON - timedelta(hours=5), datetime(1969, 12, 31)]
+    hits = [(n, "c", time, time, *[None] * 7) for n, time in enumerate(times)]
+    for job, per_hit in ((traffic.WindowedTraffic, 4), (traffic.VisitorSessions, 1)):
+        feed = Feed(spark, tmp_path / job.__name__, "web_hits", job)
+        feed.deliver(hits[:2])
+        feed.deliver_with_a_crash(hits[1:], monkeypatch, after_moves=3)
+        feed.deliver(hits)
+        assert rows_of(feed.job.result(spark).select("hits")) == [(1,)] * per_hit * len(hits)
+
+
+@pytest.mark.parametrize(("delivery_bytes", "batches"), [(1 << 30, 3), (20_000, 4)])
+def test_equal_rows_of_one_day_arrive_in_several_batches(spark, tmp_path, delivery_bytes, batches):
+    tables = write_tables(tmp_path, count_pairs=[("k", 1, NOON.date())] * 3000)
+    job, history = totals.KeyTotals(f"{tmp_path}/job"), load_table(spark, tables, "count_pairs")
+    backfill(job, history, "load_day", f"{tmp_path}/inbox", delivery_bytes=delivery_bytes)
+    assert rows_of(job.result(spark)) == [("k", 3000, 3000, NOON.date())]
+    assert len(list(tmp_path.glob("job/totals/changes/batch_id=*"))) == batches
+    assert len(list(tmp_path.glob("inbox/*/*.parquet"))) >= spark.sparkContext.defaultParallelism
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
 def test_daily_export_that_dies_while_publishing(spark, odd_dir, hits, tmp_path, monkeypatch):
     feed = Feed(spark, tmp_path, "web_hits", files.DailyPairExport)
     result = feed.deliver_in_thirds(hits[::-1], monkeypatch, after_moves=3)
