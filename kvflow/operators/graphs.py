@@ -2,27 +2,29 @@
 
 The nodes of a graph are all its sources and targets; a pair with a null target names a node
 without adding an edge. Every iteration ends in a stored table, so losing an executor costs at
-most one iteration.
+most one iteration. Tables that a loop no longer needs are deleted.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kvflow.operators import joins
 from kvflow.operators.joins import repeated_join, salted_join
-from kvflow.session import map_batches, materialize, materialize_and_measure
+from kvflow.operators.python_values import to_python
+from kvflow.session import map_batches, materialize, materialize_and_measure, release
 
 # The most edges that a task holds in memory.
 EDGES_PER_CHUNK = 2_000_000
 
-_LEVELS_BETWEEN_PRUNINGS = 16
+_MOST_LEVELS_BETWEEN_PRUNINGS = 16
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
@@ -53,6 +55,7 @@ def rank_nodes(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
             received = follow_edges(shares).selectExpr("target", "0L", "share")
             floor = (1 - damping + damping * stranded) / nodes
             score = floor + damping * F.sum("share")
+            previous = scores
             # A union, not an outer join, keeps the nodes that receive nothing.
             scores, totals = materialize_and_measure(
                 degrees.withColumn("share", F.lit(0.0))
@@ -62,46 +65,49 @@ def rank_nodes(pairs: DataFrame, iterations: int = 10, damping: float = 0.85) ->
                 stranded=F.sum(F.when(~has_edges, F.col("score"))),
             )
             stranded = totals["stranded"] or 0.0
+            release(previous)
+    release(pairs)
     return scores.select("node", "score")
 
 
-def distances_to(
-    pairs: DataFrame, goals: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK
-) -> DataFrame:
+def distances_to(pairs: DataFrame, goals: DataFrame) -> DataFrame:
     """``node``, the fewest ``hops`` along edges to a node of ``goals``, and the ``next_node``.
 
     The next node is the smallest that is one hop closer. Both are null where no goal is in reach.
 
-    The search goes level by level. Real graphs have thin tails of thousands of levels, so every so
-    often the edges of the nodes reached are dropped, and a tail that has become no larger than
-    ``edges_per_chunk`` is finished by one task.
+    The search goes level by level, without a limit. Between stretches of levels, the edges of the
+    nodes reached are pruned, so a long thin tail costs only as much as its own edges.
     """
-    edges = _edges(pairs).distinct()
+    edges, left = materialize_and_measure(_edges(pairs).distinct(), edges=F.count("*"))
     frontier = materialize(goals.selectExpr("node", "0 AS hops", "bigint(NULL) AS next_node"))
     found = [frontier]
-    while levels := _next_levels(edges, frontier):
-        reached = reduce(DataFrame.union, levels)
-        if len(levels) < _LEVELS_BETWEEN_PRUNINGS:
-            found.append(reached)
-            break
-        found.append(materialize(reached))
-        done = frontier.union(found[-1]).selectExpr("node AS source", "hops")
+    while True:
+        levels, goes_on = _next_levels(edges, left["edges"], frontier)
+        if not goes_on:
+            release(edges)
+            return _nodes(pairs).join(reduce(DataFrame.union, found + levels), "node", "left")
+        reached, last = materialize_and_measure(reduce(DataFrame.union, levels), hops=F.max("hops"))
+        done = frontier.union(reached).selectExpr("node AS source", "hops")
         marked = salted_join(edges, done, "source", spread_by="target", how="left")
-        edges, left = materialize_and_measure(
+        pruned, left = materialize_and_measure(
             marked.where("hops IS NULL").drop("hops"), edges=F.count("*")
         )
-        frontier = levels[-1]
-        if left["edges"] <= edges_per_chunk:
-            found.append(_search_tail(edges, frontier))
-            break
-    return _nodes(pairs).join(reduce(DataFrame.union, found), "node", "left")
+        release(edges, *levels)
+        found.append(reached)
+        edges, frontier = pruned, reached.where(F.col("hops") == last["hops"])
 
 
-def _next_levels(edges: DataFrame, frontier: DataFrame) -> list[DataFrame]:
-    """The non-empty levels after ``frontier``, up to the next pruning."""
-    levels = [frontier]
+def _next_levels(
+    edges: DataFrame, n_edges: int, frontier: DataFrame
+) -> tuple[list[DataFrame], bool]:
+    """The non-empty levels after ``frontier`` up to the next pruning, and whether more may follow.
+
+    Each level is checked against all since the last pruning. A pruning is due once that has taken
+    more rows than the pruning itself will read.
+    """
+    levels, reached, reread = [frontier], 0, 0
     with repeated_join(edges, "target", spread_by="source") as edges_into:
-        for _ in range(_LEVELS_BETWEEN_PRUNINGS):
+        while len(levels) <= _MOST_LEVELS_BETWEEN_PRUNINGS and reread <= n_edges:
             level, found = materialize_and_measure(
                 edges_into(levels[-1].selectExpr("node AS target", "hops + 1 AS hops"))
                 .groupBy(F.col("source").alias("node"))
@@ -110,51 +116,28 @@ def _next_levels(edges: DataFrame, frontier: DataFrame) -> list[DataFrame]:
                 nodes=F.count("*"),
             )
             if not found["nodes"]:
-                break
+                release(level)
+                return levels[1:], False
             levels.append(level)
-    return levels[1:]
-
-
-def _search_tail(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """All levels after ``frontier``, for edges that are known to fit in one task."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources_of, hops, next_nodes = defaultdict(list), {}, {}
-        for batch in batches:
-            for target, source, known in zip(*batch.to_pydict().values()):
-                sources_of[target].append(source)
-                if known is not None:
-                    hops[target] = known
-        level = list(hops)
-        while level:
-            closer, level = sorted(level), []
-            for target in closer:
-                for source in sources_of[target]:
-                    if source not in hops:
-                        hops[source], next_nodes[source] = hops[target] + 1, target
-                        level.append(source)
-        if next_nodes:
-            distances = pa.array(map(hops.get, next_nodes), pa.int32())
-            columns = [list(next_nodes), distances, list(next_nodes.values())]
-            yield pa.record_batch(columns, names=["node", "hops", "next_node"])
-
-    starts = frontier.selectExpr("node AS target", "hops")
-    tail = edges.join(starts, "target", "left").repartition(1)
-    return map_batches(tail, search, "node long, hops int, next_node long")
-
-
-def count_triangles(pairs: DataFrame) -> DataFrame:
+            reached, reread = reached + found["nodes"], reread + reached
+    return levels[1:], True
+
+
+def count_triangles(pairs: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``node``, ``neighbours`` and ``triangles`` of each node with a neighbour, ignoring direction.
 
     Every edge is pointed at its end with more neighbours. No node then has more than the square
     root of twice the number of edges ahead of it, however large a hub it is, and each triangle is
-    found once, as a common entry of two such short lists.
+    found once, as a common entry of two such short lists. Nodes are dealt into buckets whose lists
+    fit a task, and a list visits each bucket of its entries once, however many of them lie there.
+    A hub is copied to several buckets, which share its visitors.
     """
     source, target = F.col("source"), F.col("target")
-    edges = materialize(
+    edges, total = materialize_and_measure(
         pairs.where(source != target)
         .select(F.least(source, target).alias("a"), F.greatest(source, target).alias("b"))
-        .distinct()
+        .distinct(),
+        edges=F.count("*"),
     )
     degrees = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
@@ -162,23 +145,60 @@ def count_triangles(pairs: DataFrame) -> DataFrame:
     for end, other in ("ab", "ba"):
         edges = salted_join(edges, degrees.toDF(end, f"degree_{end}"), end, other, sizes=degrees)
 
-    forward = F.col("degree_a") <= F.col("degree_b")
-    ahead = materialize(
-        edges.groupBy(F.when(forward, F.col("a")).otherwise(F.col("b")).alias("first")).agg(
-            F.collect_list(F.when(forward, F.col("b")).otherwise(F.col("a"))).alias("ahead")
-        )
-    )
-    corners = ahead.where(F.size("ahead") > 1).withColumn("second", F.explode("ahead"))
-    closed = salted_join(corners, ahead.toDF("second", "beyond"), "second", "first", sizes=degrees)
-    triangles = closed.select(
-        "first", "second", F.explode(F.array_intersect("ahead", "beyond")).alias("third")
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    ends = [F.struct(F.col(f"degree_{e}").alias("degree"), F.col(e).alias("node")) for e in "ab"]
+    pointed = edges.select(F.least(*ends).alias("tail"), F.greatest(*ends).alias("head"))
+    visits = _visits(pointed, buckets=max(total["edges"] // edges_per_chunk + 1, cores))
+    counted = map_batches(visits, _close_triangles, "node long, triangles long")
+    per_node = counted.groupBy("node").agg(F.sum("triangles").alias("triangles"))
+    return degrees.toDF("node", "neighbours").join(per_node, "node", "left").fillna(0, "triangles")
+
+
+def _visits(pointed: DataFrame, buckets: int) -> DataFrame:
+    """Bucket by bucket: the lists of its own nodes, and then those that name its ``seconds``."""
+
+    def copies(end: Column) -> Column:
+        return F.least(F.ceil(end["degree"] / joins.ROWS_PER_SALT), F.lit(buckets))
+
+    def bucket_of(end: Column, copy: Column) -> Column:
+        return F.pmod(F.hash(end["node"]) + copy.cast("long"), F.lit(buckets)).cast("int")
+
+    tail, head, links = F.col("tail"), F.col("head"), F.col("links")
+    bucket = bucket_of(head, F.pmod(F.hash(tail["node"]), copies(head)))
+    link = F.struct("head.node", bucket.alias("bucket"))
+    lists = pointed.groupBy("tail").agg(F.collect_list(link).alias("links"))
+    own_buckets = F.transform(F.sequence(F.lit(0), copies(tail) - 1), lambda n: bucket_of(tail, n))
+    hosts = lists.withColumn("bucket", F.explode(own_buckets))
+    visitors = (
+        lists.where(F.size(links) > 1)
+        .withColumn("bucket", F.explode(F.array_distinct(links["bucket"])))
+        .withColumn("seconds", F.filter(links, lambda to: to["bucket"] == F.col("bucket"))["node"])
     )
-    per_node = (
-        triangles.select(F.explode(F.array("first", "second", "third")).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("triangles"))
+    return (
+        hosts.unionByName(visitors, allowMissingColumns=True)
+        .selectExpr("bucket", "tail.node AS first", "links.node AS ahead", "seconds")
+        .repartitionById(buckets, "bucket")
+        .sortWithinPartitions(F.col("seconds").isNotNull())
     )
-    return degrees.toDF("node", "neighbours").join(per_node, "node", "left").fillna(0, "triangles")
+
+
+def _close_triangles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Holds the lists of one bucket's own nodes, while the visiting lists stream past."""
+    beyond = {}
+    for batch in batches:
+        corners = Counter()
+        for _, first, ahead, seconds in zip(*map(to_python, batch.columns)):
+            if seconds is None:
+                beyond[first] = ahead
+                continue
+            ahead = set(ahead)
+            for second in seconds:
+                if thirds := ahead.intersection(beyond.get(second, ())):
+                    corners[first] += len(thirds)
+                    corners[second] += len(thirds)
+                    corners.update(thirds)
+        if corners:
+            yield pa.record_batch({"node": list(corners), "triangles": list(corners.values())})
 
 
 def connected_components(pairs: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -208,16 +228,20 @@ def connected_components(pairs: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
             .agg(candidates["leader"].alias("leaders")),
             disputed=F.count_if(F.size("leaders") > 1),
         )
-        assignments.append(assigned.selectExpr("node", "leaders[0] AS leader"))
+        assignments.append(assigned)
         if not counts["disputed"]:
             break
         rivals = assigned.selectExpr("leaders[0] AS source", "explode(leaders) AS target")
         edges = rivals.where("source != target").distinct()
 
-    final = assignments.pop()
-    for earlier in reversed(assignments):
+    latest = assignments.pop()
+    final = latest.selectExpr("node", "leaders[0] AS leader")
+    for stored in reversed(assignments):
+        earlier = stored.selectExpr("node", "leaders[0] AS leader")
         joined = salted_join(earlier, final.toDF("leader", "later"), "leader", "node", "left")
         final = materialize(joined.select("node", F.coalesce("later", "leader").alias("leader")))
+        release(latest, stored)
+        latest = final
     components = final.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

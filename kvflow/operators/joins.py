@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvflow.session import materialize_and_measure, shuffle_partitions
+from kvflow.session import materialize_and_measure, release, shuffle_partitions
 
 # A key with more rows than this is hot, and is split into parts of about this size.
 ROWS_PER_SALT = 20_000
@@ -120,6 +120,7 @@ def repeated_join(
         yield join
     finally:
         prepared.unpersist()
+        release(hot)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kvflow.operators.joins import repeated_join, two_sided_join
-from kvflow.session import materialize, materialize_and_measure
+from kvflow.session import materialize, materialize_and_measure, release
 
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ def power_iteration(matrix: DataFrame, iterations: int = 10) -> DataFrame:
         matrix.select(F.explode(F.array("row_id", "col_id")).alias("index_id")).distinct()
     )
     vector, growth = indexes.withColumn("weight", F.lit(1.0)), 1.0
+    previous = vector
     with repeated_join(matrix, "col_id", spread_by="row_id") as columns_at:
         for _ in range(iterations):
             terms = columns_at(vector.toDF("col_id", "weight"))
@@ -47,4 +48,7 @@ def power_iteration(matrix: DataFrame, iterations: int = 10) -> DataFrame:
             )
             growth = found["largest"] or 0.0
             vector = product.withColumn("weight", F.col("weight") / (growth or 1.0))
+            release(previous)
+            previous = product
+    release(matrix)
     return vector.withColumn("growth", F.lit(growth))

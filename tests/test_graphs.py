@@ -1,11 +1,17 @@
 """The graph jobs that iterate until nothing changes."""
 
 import random
+import re
+from itertools import combinations
+
+import pytest
 
 from kvflow.operators import graphs
-from kvflow.plans import links
+from kvflow.plans import links, matrices
+from kvflow.session import work_path
+from kvflow.sources import filesystem
 from tests.support.stored_files import grouped
-from tests.support.tables import assert_same_rows, stored_rows, write_tables
+from tests.support.tables import assert_same_rows, physical_plan, stored_rows, write_tables
 
 
 def clicks_to_hub(data_dir):
@@ -37,16 +43,39 @@ def ladder(length):
     return steps + [(page, page + 7) for page in range(0, length, 5)] + [(-1, 0), (-2, 0)]
 
 
-def test_distance_along_a_very_long_tail(spark, tmp_path):
-    tail = write_tables(tmp_path, page_links=ladder(2000))
-    assert_same_rows(links.link_distance_to_hub(spark, tail), clicks_to_hub(tail))
+def test_distance_along_a_tail_that_crosses_several_prunings(spark, tmp_path):
+    tail = write_tables(tmp_path, page_links=ladder(40))
+    distances = links.link_distance_to_hub(spark, tail)
+    assert_same_rows(distances, clicks_to_hub(tail))
+    assert not re.search("SinglePartition|Arrow", physical_plan(distances))
+
+
+@pytest.mark.parametrize("job", [links.page_rank, matrices.matrix_power_iteration])
+def test_a_loop_leaves_no_table_per_iteration(spark, odd_dir, job):
+    work = work_path(spark, "any").rpartition("/")[0]
+    before = len(filesystem.children(work))
+    assert job(spark, odd_dir).count() > 0
+    assert len(filesystem.children(work)) <= before + 2
+
+
+@pytest.mark.parametrize(("hub_degree", "buckets_visited"), [(600, 1), (10**9, 4)])
+def test_a_list_visits_a_bucket_once_and_a_hub_is_in_several(spark, hub_degree, buckets_visited):
+    def visits(tail, head, degree):
+        ends = [(tail, 2, "tail"), (head, degree, "head")]
+        pointed = spark.range(500).selectExpr(
+            *(f"struct({n}L AS degree, {node} AS node) AS {name}" for node, n, name in ends)
+        )
+        return graphs._visits(pointed, buckets=4).where("seconds IS NOT NULL")
+
+    assert visits("-1L", "id", 2).count() == 4
+    to_the_hub = visits("id div 2", "-1L", hub_degree)
+    assert to_the_hub.select("bucket").distinct().count() == buckets_visited
 
 
-def test_distance_when_the_tail_never_fits_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(graphs, "_LEVELS_BETWEEN_PRUNINGS", 2)
-    pairs = spark.createDataFrame(ladder(5), "source long, target long")
-    distances = graphs.distances_to(pairs, spark.sql("SELECT 0L AS node"), edges_per_chunk=0)
-    assert_same_rows(distances, clicks_to_hub(write_tables(tmp_path, page_links=ladder(5))))
+def test_triangles_of_a_clique_in_many_buckets(spark):
+    pairs = spark.createDataFrame(list(combinations(range(30), 2)), "source long, target long")
+    expected = [(node, 29, 29 * 28 // 2) for node in range(30)]
+    assert_same_rows(graphs.count_triangles(pairs, edges_per_chunk=30), expected)
 
 
 def test_without_links_the_smallest_page_is_the_hub(spark, tmp_path):
