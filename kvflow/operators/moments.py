@@ -1,21 +1,18 @@
 """Reducing many numeric vectors to their means and covariances, and the models those determine.
 
-The data is reduced in one aggregation. Only its result, a matrix with one row per feature,
+The data is reduced by aggregation. Only the result, a matrix with one row per feature,
 reaches NumPy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from statistics import median_low
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ORIGIN_SAMPLES = 101
-
 
 class LinearFit(NamedTuple):
     """``coefficients`` holds the intercept, then one slope per feature."""
@@ -28,13 +25,14 @@ class LinearFit(NamedTuple):
 def moments(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """One row: the number of ``samples``, their ``means``, and the sample ``covariances``.
 
-    Plain sums run several times faster than ``covar_samp``. They are taken around a typical value
-    of each feature, so that a large mean cancels nothing and a constant has exactly no variance.
+    Plain sums run several times faster than ``covar_samp``. They are taken around the means of a
+    first pass, so that a large mean cancels nothing and a constant has exactly no variance.
     """
     places = range(len(features))
     numbers = rows.select(*(features[i].cast("double").alias(f"x{i}") for i in places))
-    head = numbers.take(_ORIGIN_SAMPLES) or [[0.0] * len(features)]
-    origin = [f"({median_low(values)!r}D)" for values in zip(*head)]
+    # Rounding may carry the mean of a constant past the constant itself.
+    centres = (f"coalesce(least(greatest(avg(x{i}), min(x{i})), max(x{i})), 0)" for i in places)
+    origin = [f"double('{centre!r}')" for centre in numbers.selectExpr(*centres).first()]
     shifted = numbers.selectExpr(*(f"x{i} - {origin[i]} AS x{i}" for i in places))
 
     def covariance(i: int, j: int) -> str:
