@@ -39,7 +39,7 @@ class BlockMaxIndex:
         """The ``k`` vectors with the largest positive products, and those products, largest first.
 
         Of equal products the earlier vector wins. Blocks are read in the order of their upper
-        bounds, until no bound reaches the ``k``-th product.
+        bounds, until none is left that could displace the ``k``-th vector.
         """
         n_runs = self._term_runs[terms + 1] - self._term_runs[terms]
         runs, factors = ranges(self._term_runs[terms], n_runs), np.repeat(weights, n_runs)
@@ -55,12 +55,13 @@ class BlockMaxIndex:
             chosen = slots[blocks] >= 0
             sums = self._accumulate(runs[chosen], factors[chosen], slots[blocks[chosen]])
             cells = np.flatnonzero(sums >= products[-1] if len(products) == k else sums)
-            vectors = np.append(vectors, read[cells // BLOCK_SIZE] * BLOCK_SIZE + cells % BLOCK_SIZE)
-            products = np.append(products, sums[cells])
+            found = read[cells // BLOCK_SIZE] * BLOCK_SIZE + cells % BLOCK_SIZE
+            vectors, products = np.append(vectors, found), np.append(products, sums[cells])
             best = np.lexsort((vectors, -products))[:k]
             vectors, products = vectors[best], products[best]
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1]]
+                may_tie = (bounds[waiting] == products[-1]) & (waiting * BLOCK_SIZE < vectors[-1])
+                waiting = waiting[(bounds[waiting] > products[-1]) | may_tie]
         return vectors, products
 
     def _accumulate(self, runs: np.ndarray, factors: np.ndarray, slots: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 A few words make a long text toxic, and over all words its nearest texts would be those on the same
 topic. The vector space is therefore spanned by the terms that depend on the label, as is usual for
-nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997). A term is a lower-case word or
-its stem, the first four characters.
+nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997). A term is a lower-case word, or
+its first four or six characters. One more term counts all words, so that the angle of a vector
+tells a stray match in a long text from a text that is full of them.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ from kvflow.llm.arrays import list_array, offsets_of, split_words, struct_array
 from kvflow.llm.block_max import BlockMaxIndex
 from kvflow.llm.documents import map_values, whole_text
 from kvflow.llm.sampling import bounded_sample
-from kvflow.session import materialize, materialize_and_measure
+from kvflow.session import materialize, materialize_and_measure, release
 
-_STEM_LENGTH = 4
+_STEM_LENGTHS = (4, 6)
+_ANY_WORD = "*"
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
-# The likelihood-ratio statistic that one in 10,000 unrelated terms reaches by chance.
-_SIGNIFICANT = 15.1
+# The likelihood-ratio statistic that one in 1,000 unrelated terms reaches by chance.
+_SIGNIFICANT = 10.83
 
-# The vote of the base rate counts as much as that of one neighbour at a cosine of 0.5.
-_BASE_RATE_WEIGHT = 0.25
+# At full weight, a short text with one telling word would lie nearest to those that have none.
+_ANY_WORD_WEIGHT = 0.5
+
+# Added to every cosine distance, so that one identical example does not silence all others.
+_LEAST_DISTANCE = 0.05
 
 _SCORES = (
     "score double, terms array<string>, "
@@ -40,7 +45,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The chosen terms and their inverse document frequencies."""
+    """The chosen terms, of which the first is any word, and their inverse document frequencies."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -48,7 +53,7 @@ class TermSpace:
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Offsets, term numbers and weights of the texts' TF-IDF vectors, each of length 1."""
         rows, terms, counts = _count_terms(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = np.sqrt(counts) * self.idf[terms] * np.where(terms, 1, _ANY_WORD_WEIGHT)
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         return np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights
 
@@ -62,22 +67,20 @@ class ToxicityModel:
     doc_ids: pa.Array
     labels: np.ndarray
     neighbours: int
-    base_rate: float
     slope: float = 0.0
     intercept: float = -np.inf
 
     def vote(self, examples: np.ndarray, similarities: np.ndarray) -> float:
-        """The toxic share of the votes, each weighted by its squared cosine."""
-        weights = similarities**2
-        toxic = weights @ self.labels[examples] + _BASE_RATE_WEIGHT * self.base_rate
-        return toxic / (weights.sum() + _BASE_RATE_WEIGHT)
+        """The toxic share of the votes, each weighted by its inverse distance; 0 without any."""
+        weights = 1 / (_LEAST_DISTANCE + 1 - similarities)
+        return weights @ self.labels[examples] / (weights.sum() or 1)
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    neighbours: int = 15,
-    max_terms: int = 10_000,
+    neighbours: int = 30,
+    max_terms: int = 2_000,
     max_examples: int = 40_000,
     max_example_bytes: int = 128 << 20,
 ) -> ToxicityModel:
@@ -97,21 +100,22 @@ def fit_toxicity(
     space = TermSpace(terms, _inverse_frequencies(docs, terms))
     vectors = materialize(_example_vectors(examples, space))
 
-    # Examples that share their heaviest term lie side by side, which keeps block maxima tight.
-    table = vectors.toArrow().sort_by([("heaviest", "ascending"), ("text_hash", "ascending")])
-    sizes, toxic = pc.list_value_length(table["terms"]).to_numpy(), table["toxic"].to_numpy()
+    # Every vector has the first term. In order of its weight, that term's block maxima are tight.
+    table = vectors.withColumn("first", F.get("weights", 0)).toArrow()
+    table = table.sort_by([("first", "ascending"), ("text_hash", "ascending")])
+    sizes = pc.list_value_length(table["terms"]).to_numpy()
     postings = [pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights")]
     model = ToxicityModel(
         space=space,
         index=BlockMaxIndex(offsets_of(sizes), *postings, len(terms)),
         doc_ids=table["doc_id"].combine_chunks(),
-        labels=toxic,
+        labels=table["toxic"].to_numpy(),
         neighbours=neighbours,
-        base_rate=toxic[sizes == 0].sum() / (np.count_nonzero(sizes == 0) + 1),
     )
+    votes = _votes_of_others(vectors, model, table["text_hash"].to_numpy())
+    release(examples, vectors)
     if not totals["n_toxic"]:
         return model
-    votes = _votes_of_others(vectors, model, table["text_hash"].to_numpy())
     slope, intercept = _fit_logistic(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
@@ -119,19 +123,21 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row ``doc_id``, the probability ``score`` that it is toxic, and why.
 
+    The score is that of the text as a whole: one stray term in a very long text does not raise it.
     ``terms`` are the model's terms that the text holds, and ``evidence`` lists the examples that
-    voted, nearest first; ties go by a hash of their texts. A text without any such term, a null or
-    empty one included, has no evidence and gets the score of the examples that have none either.
+    voted, nearest first; ties go by a fixed order of their texts. A null text, or one without a
+    word, has no evidence and gets the score of a unanimous vote for clean.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> list:
         model = shared.value
         offsets, terms, weights = model.space.vectors(texts)
-        nearest = [
-            model.index.nearest(terms[start:end], weights[start:end], model.neighbours)
-            for start, end in pairwise(offsets)
-        ]
+        nearest, searched = [], {}
+        for vector in ((terms[start:end], weights[start:end]) for start, end in pairwise(offsets)):
+            if (key := b"".join(vector)) not in searched:
+                searched[key] = model.index.nearest(*vector, model.neighbours)
+            nearest.append(searched[key])
         votes = np.array([model.vote(*found) for found in nearest])
         examples, similarities = map(np.concatenate, zip(*nearest))
         evidence = struct_array(
@@ -145,7 +151,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             list_array(evidence, offsets_of([len(found) for found, _ in nearest])),
         ]
 
-    return map_values(docs, _valid_text(), score, _SCORES)
+    scores = map_values(docs, _valid_text(), score, _SCORES)
+    return scores.withColumn("terms", F.array_remove("terms", _ANY_WORD))
 
 
 def _valid_text() -> Column:
@@ -156,12 +163,14 @@ def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct terms of some texts, and the text and term number of every occurrence."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " "))
     coded = words.values.view(pa.string()).dictionary_encode()
-    stems = pc.utf8_slice_codeunits(coded.dictionary, 0, _STEM_LENGTH).dictionary_encode()
-    starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
     numbers = coded.indices.to_numpy()
-    numbers = np.append(numbers, len(coded.dictionary) + stems.indices.to_numpy()[numbers])
+    terms, places = [coded.dictionary], [numbers]
+    for length in (0, *_STEM_LENGTHS):
+        stems = pc.utf8_slice_codeunits(coded.dictionary, 0, length).dictionary_encode()
+        places.append(sum(map(len, terms)) + stems.indices.to_numpy()[numbers])
+        terms.append(pc.binary_join_element_wise(stems.dictionary, _ANY_WORD, ""))
     rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    return pa.concat_arrays([coded.dictionary, starred]), np.tile(rows, 2), numbers
+    return pa.concat_arrays(terms), np.tile(rows, len(places)), np.concatenate(places)
 
 
 def _tally(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,12 +218,13 @@ def _choose_terms(examples: DataFrame, most: int, n_examples: int, n_toxic: floa
     overall = log_likelihood(F.lit(n_toxic), F.lit(n_examples))
     ranked = (
         present.select("toxic", F.explode("terms").alias("term"))
+        .where(F.col("term") != _ANY_WORD)
         .groupBy("term")
         .agg((2 * (log_likelihood(toxic, total) + without - overall)).alias("statistic"))
         .where(F.col("statistic") >= _SIGNIFICANT)
         .orderBy(F.desc("statistic"), "term")
     )
-    return pa.array([row.term for row in ranked.take(most)], pa.string())
+    return pa.array([_ANY_WORD, *(row.term for row in ranked.take(most))])
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
@@ -237,8 +247,7 @@ def _example_vectors(examples: DataFrame, space: TermSpace) -> DataFrame:
         return [list_array(terms, offsets), list_array(weights, offsets)]
 
     schema, keep = "terms array<int>, weights array<double>", ["doc_id", "text_hash", "toxic"]
-    vectors = map_values(examples, _valid_text(), vectorize, schema, keep)
-    return vectors.withColumn("heaviest", F.array_max(F.arrays_zip("weights", "terms"))["terms"])
+    return map_values(examples, _valid_text(), vectorize, schema, keep)
 
 
 def _votes_of_others(vectors: DataFrame, model: ToxicityModel, hashes: np.ndarray) -> pa.Table:

@@ -71,12 +71,13 @@ def test_unseen_texts_are_scored_by_their_whole_text(spark, model):
     texts = [
         prose("new", 60),
         f"«{INSULTS[3].upper()}», {prose('new', 60)}",
-        f"{prose('long', 200_000)} {INSULTS[0]}s!",
+        f"{prose('long', 200_000)} " + f"{INSULTS[0]}s! " * 4_000,
         None,
         "",
+        f"{prose('long', 200_000)} {INSULTS[0]}",
     ]
     scores = score_toxicity(with_clashes(frame(spark, texts)), model).orderBy("doc_id").collect()
-    assert [round(row.score) for row in scores] == [0, 1, 1, 0, 0]
+    assert [round(row.score) for row in scores] == [0, 1, 1, 0, 0, 0]
     assert scores[3][1:] == scores[4][1:] == (scores[3].score, [], [])
     assert INSULTS[3] in scores[1].terms
 
