@@ -14,7 +14,7 @@ from kvflow.llm.decontamination import drop_contaminated
 from kvflow.llm.quality import apply_quality_rules
 from kvflow.llm.secret_scan import redact_secrets
 from kvflow.llm.simhash import drop_near_duplicates
-from kvflow.session import materialize
+from kvflow.session import materialize, release
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``; each is stored as Parquet and read again."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(given)
     return docs

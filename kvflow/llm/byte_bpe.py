@@ -81,9 +81,9 @@ def encode_texts(
 def decode_tokens(
     encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row the columns ``keep`` and the bytes ``decoded`` from either form of ``token_ids``.
+    """For each row the columns ``keep`` and the bytes ``decoded`` from its ``token_ids``.
 
-    Null decodes as no bytes. An id that the vocabulary lacks fails the job.
+    They may be a list or packed, and null gives no bytes. An unknown id fails the job.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
     packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)

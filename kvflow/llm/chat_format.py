@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, islice, zip_longest
@@ -80,7 +80,7 @@ class ChatTemplate:
         return self._control_head.sub(lambda head: head[0].removesuffix("\\"), content)
 
     def parse(self, text: str) -> Iterator[Turn | None]:
-        """The turns of ``text`` from left to right, ending with None where the grammar is broken."""
+        """The turns of ``text`` from left to right, and None where the grammar is broken."""
         tokens, position = self._control.finditer(text), 0
 
         def content_before(control: str) -> str | None:
@@ -160,7 +160,6 @@ def format_conversations(
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     a repeated row is a further turn. Rows without a ``conv_id`` form one conversation.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
     def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
         for key, section in groupby(rows, itemgetter(0, 1)):
@@ -181,7 +180,7 @@ def format_conversations(
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .drop("turn")
     )
-    return map_batches(ordered, lambda batches: _batches(parts(_rows(batches)), schema), _FORMATTED)
+    return _map_rows(ordered, parts, _FORMATTED)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -191,7 +190,6 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
     ``loss_sha256`` the unescaped text under the loss spans. SHA-256 cannot be split, so the parts
     of a conversation stream through one task, one at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_READ_BACK))
 
     def digests(rows: Iterable[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
@@ -208,14 +206,21 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLAT
                     trained = template.unescape(text[span["start"] : span["end"]])
                     loss.update(trained.encode())
                     loss_chars += len(trained)
-            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, n_escaped
+            hashed = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
+            yield conv_id, *hashed, chars, n_escaped
 
     ordered = (
         formatted.repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
         .select("conv_id", "text", "loss_spans", "n_escaped")
     )
-    return map_batches(ordered, lambda batches: _batches(digests(_rows(batches)), schema), _READ_BACK)
+    return _map_rows(ordered, digests, _READ_BACK)
+
+
+def _map_rows(rows: DataFrame, function: Callable[[Iterable], Iterable], schema: str) -> DataFrame:
+    """Stream each partition's rows through ``function``, as tuples."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return map_batches(rows, lambda batches: _batches(function(_rows(batches)), fields), schema)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

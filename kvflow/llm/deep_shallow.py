@@ -21,7 +21,9 @@ MAX_TRIE_LEAVES = 32
 _KEY_BYTES = 8
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes of ``data`` at ``starts`` by their first ``depth`` bytes.
 
     Each must be at least that long, and ``depth`` at least 2. Returns the suffix array, and for

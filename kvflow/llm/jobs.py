@@ -96,9 +96,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards of a bounded size, and read back which one holds each."""
     path = work_path(spark, "shards")
     manifest = write_shards(read_table(spark, data_dir, "documents"), path)
-    stored = read_shards(spark, path).select(
-        "doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    stored = read_shards(spark, path).select("doc_id", "shard", n_bytes)
     totals = manifest.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"})
     placed = lookup_join(stored, totals, "shard", spread_by="doc_id")
     return placed.select(*stored.columns, *totals.drop("shard").columns)
@@ -106,7 +105,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and boilerplate, with its source as the host, and the verdict."""
-    return judge_quality(read_documents(spark, data_dir))
+    return judge_quality(read_table(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    return find_secrets(read_documents(spark, data_dir)).select(
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),

@@ -6,7 +6,7 @@ gives each language several centroids, so that scripts, dialects and genres need
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvflow.llm.arrays import list_array, offsets_of
+from kvflow.llm.arrays import list_array
 from kvflow.llm.documents import map_values, whole_text
 from kvflow.llm.sampling import bounded_sample
 from kvflow.session import map_batches, materialize_and_measure, ship_package
@@ -34,7 +34,7 @@ _CLUSTERING_STEPS = 12
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column ``i`` of ``centroids`` stands for ``languages[i]`` down to a cosine of ``floors[i]``."""
+    """Column ``i`` of ``centroids`` means ``languages[i]`` down to a cosine of ``floors[i]``."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -70,7 +70,7 @@ def fit_languages(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     idf = _inverse_frequencies(labelled)
-    sized = labelled.withColumns({"text_hash": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
+    sized = labelled.selectExpr("*", "xxhash64(text) AS text_hash", "octet_length(text) AS n_bytes")
     sample = bounded_sample(sized, "lang", max_texts_per_language, max_bytes_per_language)
     languages, centroids = _fit_centroids(sample, idf, centroids_per_language)
     model = LanguageModel(idf, centroids, languages, [0.0] * len(languages))
@@ -88,7 +88,7 @@ def fit_languages(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] | list[str] = ("doc_id",)
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """For each row the columns ``keep``, its ``nearest_language`` and the cosine ``similarity``.
 

@@ -71,7 +71,7 @@ def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, max_gap: int = 200, mask: str = "[REDACTED]") -> DataFrame:
-    """All rows of ``docs``, with one ``mask`` for each stretch that :func:`find_secrets` reports."""
+    """All rows of ``docs``, with one ``mask`` per stretch that :func:`find_secrets` reports."""
     text, spans = F.col("row.text"), F.col("spans")
 
     def masked(wide: Column) -> Column:
@@ -158,12 +158,13 @@ def _parts(texts: DataFrame) -> DataFrame:
     same_pattern = Window.partitionBy("key", "pattern").orderBy("pos")
     end = F.sum(F.col("skipped") + F.col("length")).over(same_pattern)
     ends_scope = F.col("kind") == "scope_end"
+    scope = F.count_if(ends_scope).over(Window.partitionBy("key").orderBy("start"))
     return (
         matches.repartition("key")
         .distinct()
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("scope", F.count_if(ends_scope).over(Window.partitionBy("key").orderBy("start")))
+        .withColumn("scope", scope)
         .where(~ends_scope)
         .select("key", "scope", "kind", "start", "end")
     )

@@ -133,7 +133,9 @@ def _in_page(rows: DataFrame, page: Page) -> DataFrame:
 def _split(sizes: DataFrame, depth: int, deeper: int, max_bytes: int) -> DataFrame:
     """For each slot of ``deeper`` bits, the first depth from ``depth`` on where splitting stops."""
     slots = sizes.groupBy(_slot(deeper)).agg(
-        F.sum("n_bytes").alias("slot_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.sum("n_bytes").alias("slot_bytes"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     paths = slots.withColumn("bits", F.explode(F.sequence(F.lit(depth), F.lit(deeper))))
     paths = paths.withColumn("bucket", F.expr(f"shiftright(slot, {deeper} - bits)"))

@@ -156,7 +156,9 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Of each of the :func:`near_duplicate_groups`, the row of ``docs`` with the smallest id.
 
     If that id repeats, the row with the least text stays. Rows with a null id cannot be named as

@@ -70,8 +70,8 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches(seed):
 def test_the_job_matches_merging_and_decodes_to_the_text(spark, corpus_dir, encoders):
     expected = []
     for doc_id, text in stored(corpus_dir, "documents", "doc_id", "text"):
-        ids = encoders[1](text or "")
-        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), (text or "").encode()))
+        ids, content = encoders[1](text or ""), (text or "").encode()
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), content))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(jobs.token_round_trip(spark, corpus_dir), expected)
 

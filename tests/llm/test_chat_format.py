@@ -18,7 +18,7 @@ from kvflow.session import small_table
 from tests.llm.corpus import stored, with_clashes
 from tests.support.tables import assert_same_rows
 
-CONTROLS = ["<<SYS>>", "<</SYS>>", "[INST]", "[/INST]", "<s>", "</s>", "[ROLE]", "[SAYS]", "[/ROLE]"]
+CONTROLS = "<<SYS>> <</SYS>> [INST] [/INST] <s> </s> [ROLE] [SAYS] [/ROLE]".split()
 FRAGMENTS = [*CONTROLS, *(control[1:] for control in CONTROLS), "\\", "<", "[", "\n", "é", "ok"]
 CONTENTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | CONTENTS
@@ -56,7 +56,7 @@ def test_only_conflicting_turns_are_escaped():
     )
 
 
-@pytest.mark.parametrize("text", ["x", "<s>a", "<s>a[/INST]", "<s>a</s> <s>b</s>", "</s>", "[ROLE]a"])
+@pytest.mark.parametrize("text", ["x", "<s>a", "<s>a[/INST]", "<s></s> <s></s>", "</s>", "[ROLE]a"])
 def test_the_parser_reports_broken_grammar(text):
     assert list(INSTRUCTION_TEMPLATE.parse(text))[-1] is None
 

@@ -42,8 +42,8 @@ def benchmark_of(spark, texts):
 def test_the_job_matches_brute_force(spark, corpus_dir):
     docs, items = stored(corpus_dir, "documents", "doc_id", "text"), stored(corpus_dir, "benchmark")
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
-        for doc_id, n_words, n_hit, ids in brute_force(docs, items, 10)
+        (*counts, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), counts[-1] > 0)
+        for *counts, ids in brute_force(docs, items, 10)
     ]
     assert_same_rows(jobs.benchmark_contamination(spark, corpus_dir).drop("spans"), expected)
 
@@ -80,7 +80,8 @@ def test_a_window_does_not_reach_across_documents(spark):
 def test_more_distinct_words_than_sixteen_bits_can_number(spark):
     words = [f"w{n}" for n in range(70_000)]
     texts = [" ".join(words[first : first + 12]) for first in (0xDBF8, 0xFFF8)] + ["w1 w65538"]
-    found = find_contamination(frame(spark, texts), benchmark_of(spark, [" ".join(words)]), window_words=2)
+    benchmark = benchmark_of(spark, [" ".join(words)])
+    found = find_contamination(frame(spark, texts), benchmark, window_words=2)
     assert_same_rows(found.select("doc_id", "n_hit"), [(0, 12), (1, 12), (2, 0)])
 
 

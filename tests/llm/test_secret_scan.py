@@ -14,11 +14,8 @@ from kvflow.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpus import frame, stored, with_clashes, write_corpus
 from tests.support.tables import assert_same_rows, physical_plan
 
-BASE = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
-    "access": ("AKIA[A-Z0-9]+", 0, 18),
-    "hex": ("[0-9a-f]+", 0, 16),
-}
+ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+BASE = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 KEY_ID, RANDOM = "AKIA" + "Q7" * 8, "Zx9/Qw+7" * 5
 
 
@@ -36,7 +33,8 @@ def brute_force(docs):
 
 def assert_base_spans(spark, folder):
     findings = jobs.secret_findings(spark, folder)
-    assert_same_rows(findings.drop("spans"), brute_force(stored(folder, "documents", "doc_id", "text")))
+    expected = brute_force(stored(folder, "documents", "doc_id", "text"))
+    assert_same_rows(findings.drop("spans"), expected)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(findings))
 
 
@@ -45,9 +43,9 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
 
 
 def test_overlapping_and_failing_matches(spark, tmp_path):
-    parts = ["token", "API_key", "ſecret", "=", "=", ": ", "'", " ", "\n\n", "AKIA", "0123456", "é\U0001f600"]
+    parts = ["token", "API_key", "ſecret", "=", "=", ": ", "'", " ", "\n\n", "AKIA", "é\U0001f600"]
     chance = random.Random(0)
-    texts = ["".join(chance.choices(parts + ["0123456"] * 3, k=60)) for _ in range(200)]
+    texts = ["".join(chance.choices(parts + ["0123456"] * 4, k=60)) for _ in range(200)]
     texts += ["token=secret: 0123456789xyz", f"user=ann token={'a' * 16} " * 10_000]
     documents = [(n, text, None, None, None) for n, text in enumerate(texts)]
     assert_base_spans(spark, write_corpus(tmp_path, documents=documents))
@@ -78,7 +76,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def spans(spark):
     texts = list(CASES)
-    return {texts[n]: found for n, found in find_secrets(with_clashes(frame(spark, texts))).collect()}
+    found = find_secrets(with_clashes(frame(spark, texts)))
+    return {texts[row.doc_id]: row.spans for row in found.collect()}
 
 
 @pytest.mark.parametrize("text", CASES, ids=range(len(CASES)))
@@ -93,7 +92,7 @@ def test_linked_spans_name_each_other(spans):
 
 def test_redaction_masks_each_stretch_once_and_changes_nothing_else(spark):
     texts = {
-        f"\ufeffé\U0001f600 token={'ab12' * 5}.x\ufeff and {KEY_ID}": "\ufeffé\U0001f600 #\ufeff and #",
+        f"\ufeffé\U0001f600 token={'ab12' * 5}.x\ufeff {KEY_ID}": "\ufeffé\U0001f600 #\ufeff #",
         f"{KEY_ID} {RANDOM} rest": "# # rest",
         f"{KEY_ID} x " * 20_000: "# x " * 20_000,
         "nothing to hide": "nothing to hide",

@@ -46,7 +46,8 @@ def test_no_close_pair_is_lost_in_crowded_cells(spark, max_distance, max_cell):
         for _ in range(120):
             values.add(centre ^ sum(1 << n for n in chance.sample(range(64), chance.randrange(4))))
     signed = sorted(value - (value >> 63 << 64) for value in values)
-    expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    pairs = combinations(signed, 2)
+    expected = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance]
     distinct = small_table(spark, [(value,) for value in signed], "fingerprint long")
     assert_same_rows(close_pairs(distinct, max_distance, max_cell), expected)
 
