@@ -11,6 +11,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from pathlib import Path
 from typing import Any
 
@@ -96,10 +97,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     estimates do not compound from one iteration of a loop to the next.
     """
     spark = rows.sparkSession
-    folder = filesystem.Scratch(work_path(spark, "table"), prefix="table")
-    rows.write.mode("append").parquet(folder.path)
-    table = spark.read.schema(rows.schema).parquet(folder.path)
-    _stored_tables[table] = folder
+    path = work_path(spark, "table")
+    rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _stored_tables[table] = path
     return table
 
 
@@ -109,8 +110,9 @@ def release(*tables: DataFrame) -> None:
     Nothing that derives from them may be computed afterwards.
     """
     for table in tables:
-        if folder := _stored_tables.pop(table, None):
-            folder.close()
+        if path := _stored_tables.pop(table, None):
+            store, folder = connections.locate_in_jvm(table.sparkSession, path)
+            store.delete(folder, True)
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -137,8 +139,9 @@ def ship_package(spark: SparkSession) -> None:
         if context in _contexts_with_package or not package.is_dir():
             return
         path = work_path(spark, "package") + ".zip"
-        filesystem.make_folder(path.rpartition("/")[0])
-        filesystem.write_bytes(path, _zipped(package))
+        store, archive = connections.locate_in_jvm(spark, path)
+        with closing(store.create(archive)) as stream:
+            stream.write(_zipped(package))
         context.addPyFile(path)
         _contexts_with_package.add(context)
 

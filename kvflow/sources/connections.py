@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import re
 import weakref
-from collections.abc import Iterable
 from contextvars import ContextVar
 from functools import lru_cache
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -54,13 +54,10 @@ def cluster_root(spark: SparkSession) -> str:
     return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
 
 
-def set_times_through_hadoop(spark: SparkSession, times: Iterable[tuple[str, int]]) -> None:
-    """Set modification times, in milliseconds, with the JVM's client: Arrow's has no such call."""
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-    for path, milliseconds in times:
-        place = new_path(path)
-        place.getFileSystem(conf).setTimes(place, milliseconds, -1)
+def locate_in_jvm(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's own ``FileSystem`` and ``Path`` for ``path``. They cannot be used inside tasks."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
 
 
 def as_uri(path: str) -> str:

@@ -186,13 +186,12 @@ def set_local_modified(path: str, milliseconds: int) -> None:
 class Scratch:
     """A new hidden folder next to ``target``, from which finished files are renamed into place.
 
-    It is the only kind of folder that this package ever removes. If the process is killed it stays
-    behind, where no reader looks.
+    Closing removes it. If the process is killed it stays behind, where no reader looks.
     """
 
-    def __init__(self, target: str, prefix: str = ".scratch"):
+    def __init__(self, target: str):
         parent = posixpath.dirname(target.rstrip("/"))
-        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.path = posixpath.join(parent, f".scratch-{uuid.uuid4().hex}")
         make_folder(self.path)
 
     def close(self) -> None:

@@ -142,5 +142,7 @@ def set_times(times: DataFrame, root: str) -> None:
     if filesystem.store_type(root) == "local":
         for_each_row(times, lambda path, time: filesystem.set_local_modified(root + path, time))
     else:
-        rooted = ((root + path, time) for path, time in times.toLocalIterator())
-        connections.set_times_through_hadoop(times.sparkSession, rooted)
+        # The tasks' clients have no such call, so the rows stream past that of the session's JVM.
+        for path, time in times.toLocalIterator():
+            store, place = connections.locate_in_jvm(times.sparkSession, root + path)
+            store.setTimes(place, time, -1)
