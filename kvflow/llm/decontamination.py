@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kvflow.functions.types import quoted
 from kvflow.llm.arrays import Words, split_words
 from kvflow.llm.documents import map_values, pack, whole_text
 from kvflow.session import materialize
@@ -55,7 +56,7 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     rows = docs.select(
-        F.struct(*keep).alias("kept"),
+        F.struct(*map(quoted, keep)).alias("kept"),
         whole_text().cast("binary").alias("text"),
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast(_SPANS).alias("spans"),

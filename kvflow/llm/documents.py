@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kvflow.functions.types import quoted
 from kvflow.llm.arrays import run_starts
 from kvflow.session import map_batches
 
@@ -73,8 +74,8 @@ def map_values(
                 computed = map(_as_array, compute(inputs), types)
                 yield pa.record_batch([*carried, *computed], names=result.names)
 
-    quoted = ["`" + field.name.replace("`", "``") + "`" for field in kept]
-    numbered = rows.select(*quoted, values).toDF(*(f"_{n}" for n in range(len(kept) + 1)))
+    inputs = rows.select(*(quoted(field.name) for field in kept), values)
+    numbered = inputs.toDF(*(f"_{place}" for place in range(len(kept) + 1)))
     return map_batches(numbered, extend, result)
 
 
