@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import operator
 import posixpath
+import sys
 import threading
 import uuid
 import weakref
@@ -12,6 +14,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -154,12 +157,19 @@ def _zipped(package: Path) -> bytes:
     return archive.getvalue()
 
 
+@cache
+def _exempt_modules_from_collection(loaded_modules: int) -> None:
+    """A worker collects garbage after each task, and walking its libraries takes some 50 ms."""
+    gc.freeze()
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package or the session's file systems."""
     ship_package(rows.sparkSession)
     settings = connections.settings_of(rows.sparkSession)
 
     def connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _exempt_modules_from_collection(len(sys.modules))
         connections.in_use.set(settings)
         return function(batches)
 
