@@ -1,4 +1,4 @@
-"""From raw documents to training tokens, in five stages.
+"""From raw documents to training tokens, in five stages: ``python corpus_pipeline.py IN OUT``.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return documents with the columns that they were given. How a stage treats nulls, empty
@@ -7,6 +7,8 @@ texts and repeated rows is told by the operator that it calls.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kvflow.llm import jobs
@@ -14,7 +16,8 @@ from kvflow.llm.decontamination import drop_contaminated
 from kvflow.llm.quality import apply_quality_rules
 from kvflow.llm.secret_scan import redact_secrets
 from kvflow.llm.simhash import drop_near_duplicates
-from kvflow.session import materialize, release
+from kvflow.session import build_session, materialize, release, write_new_table
+from kvflow.sources import filesystem
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the Parquet table of tokens")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    filesystem.require_absent(filesystem.qualify(spark, options.output))
+    write_new_table(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
