@@ -6,8 +6,8 @@ windows share one.
 
 1. Blocks report four bytes for each anchor, and learn which anchors occur more than once. A suffix
    with a unique anchor equals no other, so most text is never sent anywhere.
-2. Blocks send the pieces under the other anchors to their buckets. Each bucket is sorted by
-   :mod:`kvflow.llm.deep_shallow`, and answers with the stretches that repeat.
+2. Blocks send the pieces under the other anchors, in one compressed parcel per *shelf* of buckets.
+   Each bucket is sorted by :mod:`kvflow.llm.deep_shallow`, and tells the stretches that repeat.
 3. Blocks cut those stretches out.
 
 A block sends equal pieces once. A hot anchor, which stands in many different surroundings, is
@@ -17,9 +17,13 @@ about one record of it per block.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,11 +49,15 @@ from kvflow.session import ship_package
 
 _UNIQUE, _SHARED, _HOT = range(3)
 _BLOCKS_PER_CENSUS = 4
-_BUCKETS_PER_BLOCK = 2
+_BLOCKS_PER_SHELF = 6
+_BUCKETS_PER_SHELF = 16
+
+# A parcel holds one such label for each of its pieces, and then their bytes.
+_LABEL = np.dtype([("number", "<i4"), ("owner", "<i8"), ("size", "<i4"), ("bucket", "u1")])
 
 _REPORTS = "census long, block long, tags binary, repeats binary"
 _ANSWERS = "block long, census long, kinds binary"
-_PIECES = "anchor long, block long, number int, owner long, piece binary"
+_PARCELS = "shelf long, block long, pieces long, parcel binary"
 _COVERS = "block long, number int, low int, high int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
@@ -74,7 +82,7 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     total = texts.agg(F.sum(F.length("text") + F.lit(8).cast("long"))).first()[0] or 0
     n_blocks = max(total // block_bytes + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    n_censuses = n_blocks // _BLOCKS_PER_CENSUS + 1
+    n_censuses, n_shelves = n_blocks // _BLOCKS_PER_CENSUS + 1, n_blocks // _BLOCKS_PER_SHELF + 1
 
     def blocks():
         # Spark shuffles the texts once, and reads that shuffle in all three steps.
@@ -85,7 +93,7 @@ def remove_repeated_passages(
         return _Block(rows, length, n_censuses).report()
 
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Candidates(_Block(rows, length, n_censuses), answers).as_table()
+        return _Candidates(_Block(rows, length, n_censuses), answers).parcels(n_shelves)
 
     def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block, is_answer = _Block(rows, length, n_censuses), pc.field("kinds").is_valid()
@@ -94,10 +102,8 @@ def remove_repeated_passages(
 
     reports = blocks().applyInArrow(report, _REPORTS).groupBy("census")
     answers = reports.applyInArrow(lambda rows: _take_census(rows, hot_repeats), _ANSWERS)
-    pieces = blocks().cogroup(answers.groupBy("block")).applyInArrow(send, _PIECES)
-    bucket = F.pmod(F.coalesce("anchor", F.xxhash64("piece")), F.lit(_BUCKETS_PER_BLOCK * n_blocks))
-    buckets = pieces.withColumn("bucket", bucket).drop("anchor").groupBy("bucket")
-    covers = buckets.applyInArrow(lambda rows: _sort_bucket(rows, length), _COVERS)
+    parcels = blocks().cogroup(answers.groupBy("block")).applyInArrow(send, _PARCELS)
+    covers = parcels.groupBy("shelf").applyInArrow(lambda rows: _sort_shelf(rows, length), _COVERS)
     replies = answers.unionByName(covers, allowMissingColumns=True)
     return blocks().cogroup(replies.groupBy("block")).applyInArrow(cut, _RESULT)
 
@@ -183,21 +189,30 @@ class _Candidates:
         parts, self._parents = distinct.cut(np.where(is_hot, 1, length))
         self._shifts = parts.starts - offsets[self._parents]
         self._sent = Distinct(parts.pieces(data, length), parts.owners)
-        self._anchors = pa.array(
-            self._sent.pick(parts.anchors).view(np.int64),
-            mask=self._sent.pick(is_hot[self._parents]),
-        )
-
-    def as_table(self) -> pa.Table:
-        """The pieces to sort. Those of hot anchors are single windows, with a null anchor."""
-        count = len(self._anchors)
+        self._anchors = self._sent.pick(parts.anchors)
+        self._is_hot = self._sent.pick(is_hot[self._parents])
+
+    def parcels(self, n_shelves: int) -> pa.Table:
+        """The pieces to sort. Those of hot anchors are single windows, and go by their own hash."""
+        hashes, hot = self._anchors.copy(), self._sent.pieces.filter(self._is_hot).to_pylist()
+        hashes[self._is_hot] = np.fromiter(map(xxhash.xxh64_intdigest, hot), np.uint64)
+        shelves, buckets = np.divmod(hashes % (n_shelves * _BUCKETS_PER_SHELF), _BUCKETS_PER_SHELF)
+        # Pieces of one anchor compress well side by side.
+        order = np.lexsort((hashes, shelves))
+        data, offsets = flat_bytes(self._sent.pieces.take(order))
+        fields = [order, self._sent.owners[order], np.diff(offsets), buckets[order]]
+        labels, firsts = np.rec.fromarrays(fields, _LABEL), run_starts(shelves[order])
+        compress = zstandard.ZstdCompressor().compress
+        parcels = [
+            compress(labels[first:end].tobytes() + data[offsets[first] : offsets[end]].tobytes())
+            for first, end in pairwise([*firsts, len(order)])
+        ]
         return pa.table(
             {
-                "anchor": self._anchors,
-                "block": pa.repeat(self._block.number, count),
-                "number": np.arange(count, dtype=np.int32),
-                "owner": self._sent.owners,
-                "piece": self._sent.pieces,
+                "shelf": shelves[order[firsts]].astype(np.int64),
+                "block": pa.repeat(self._block.number, len(firsts)),
+                "pieces": np.diff(firsts, append=len(order)),
+                "parcel": pa.array(parcels, pa.binary()),
             }
         )
 
@@ -211,10 +226,25 @@ class _Candidates:
         return (self._runs.starts + low)[low < high], (self._runs.starts + high)[low < high]
 
 
-def _sort_bucket(rows: pa.Table, length: int) -> pa.Table:
-    distinct = Distinct(rows["piece"].combine_chunks(), rows["owner"].to_numpy())
-    low, high = distinct.spread(repeated_covers(distinct.pieces, distinct.owners, length))
-    covered = rows.select(["block", "number"]).filter(low < high)
-    for name, values in (("low", low), ("high", high)):
-        covered = covered.append_column(name, pa.array(values[low < high], pa.int32()))
-    return covered
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    labels, data = bytearray(), bytearray()
+    for parcel, count in zip(parcels["parcel"], parcels["pieces"].to_pylist()):
+        content = zstandard.decompress(parcel.as_py())
+        labels += content[: count * _LABEL.itemsize]
+        data += content[count * _LABEL.itemsize :]
+    labels = np.frombuffer(labels, _LABEL)
+    return labels, binary_array(np.frombuffer(data, np.uint8), offsets_of(labels["size"]))
+
+
+def _sort_shelf(parcels: pa.Table, length: int) -> pa.Table:
+    """The covers of a shelf's pieces, from the suffix array of one bucket after another."""
+    labels, pieces = _unpack(parcels)
+    low, high = np.zeros((2, len(labels)), np.int64)
+    for bucket in range(_BUCKETS_PER_SHELF):
+        chosen = np.flatnonzero(labels["bucket"] == bucket)
+        distinct = Distinct(pieces.take(chosen), labels["owner"][chosen])
+        covers = repeated_covers(distinct.pieces, distinct.owners, length)
+        low[chosen], high[chosen] = distinct.spread(covers)
+    blocks = np.repeat(parcels["block"].to_numpy(), parcels["pieces"].to_numpy())
+    columns = [blocks, labels["number"].copy(), low.astype(np.int32), high.astype(np.int32)]
+    return pa.table(columns, names=["block", "number", "low", "high"]).filter(low < high)

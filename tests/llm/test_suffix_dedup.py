@@ -49,8 +49,8 @@ def test_suffixes_are_in_order_and_equal_ones_are_marked(parts, depth):
 
 
 def test_large_groups_with_a_long_common_prefix():
-    chance = random.Random(0)
-    assert_sorted(b"".join(b"the same thirty bytes as ever " + chance.randbytes(1) for _ in range(900)), 50)
+    chance, prefix = random.Random(0), b"the same thirty bytes as ever "
+    assert_sorted(b"".join(prefix + chance.randbytes(1) for _ in range(900)), 50)
 
 
 def test_the_job_matches_brute_force(spark, corpus_dir):
@@ -86,11 +86,11 @@ def test_the_shortest_passage_that_goes(spark):
 
 
 def test_a_block_sends_copies_once_and_unique_text_not_at_all():
-    def bytes_sent(texts):
+    def pieces_sent(texts):
         rows = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
         block = suffix_dedup._Block(rows, 50, n_censuses=1)
         answers = suffix_dedup._take_census(block.report(), hot_repeats=20_000)
-        return suffix_dedup._Candidates(block, answers).as_table()["piece"].nbytes
+        return sum(suffix_dedup._Candidates(block, answers).parcels(3)["pieces"].to_pylist())
 
-    assert bytes_sent([prose(n, 100) for n in range(50)]) == 0
-    assert 0 < bytes_sent([prose(0, 100)] * 1000) < 2 * bytes_sent([prose(0, 100)] * 2)
+    assert pieces_sent([prose(n, 100) for n in range(50)]) == 0
+    assert 0 < pieces_sent([prose(0, 100)] * 1000) < 2 * pieces_sent([prose(0, 100)] * 2)
