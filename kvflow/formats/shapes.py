@@ -52,16 +52,20 @@ def _shape_at(data: np.ndarray, at: np.ndarray) -> Shape:
     if len(maps := at[tags == Tag.MAP]):
         starts, counts, _ = members_of(data, maps)
         parts = _shape_at(data, starts[::2]), _shape_at(data, starts[1::2])
-        shapes += [Shape("map", parts)] * bool(counts.any()) + [_EMPTY] * (not counts.all())
+        shapes += _filled_and_empty(Shape("map", parts), counts)
     if len(lists := at[is_container(tags) & (tags != Tag.MAP)]):
         starts, counts, _ = members_of(data, lists)
         length = counts[0] if counts.min() == counts.max() else 0
         positions = tuple(_shape_at(data, starts[place::length]) for place in range(length))
-        filled = Shape("list", (_shape_at(data, starts),), positions)
-        shapes += [filled] * bool(counts.any()) + [_EMPTY] * (not counts.all())
+        items = reduce(merge, positions) if positions else _shape_at(data, starts)
+        shapes += _filled_and_empty(Shape("list", (items,), positions), counts)
     return reduce(merge, shapes, UNSEEN)
 
 
+def _filled_and_empty(filled: Shape, counts: np.ndarray) -> list[Shape]:
+    return [filled if has_members else _EMPTY for has_members in np.unique(counts > 0)]
+
+
 @lru_cache(maxsize=256)
 def merge(first: Shape, second: Shape) -> Shape:
     """The narrowest shape that covers both. The order of merging does not matter."""
