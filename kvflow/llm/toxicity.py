@@ -9,6 +9,7 @@ tells a stray match in a long text from a text that is full of them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -23,6 +24,7 @@ from kvflow.llm.block_max import BlockMaxIndex
 from kvflow.llm.documents import map_values, whole_text
 from kvflow.llm.sampling import bounded_sample
 from kvflow.session import materialize, materialize_and_measure, release
+from kvflow.sources.catalog import use_all_cores
 
 _STEM_LENGTHS = (4, 6)
 _ANY_WORD = "*"
@@ -31,6 +33,10 @@ _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 # The likelihood-ratio statistic that one in 1,000 unrelated terms reaches by chance.
 _SIGNIFICANT = 10.83
 
+# Among many examples even everyday words are significant, so a term must also be this many
+# times as common in toxic texts as in clean ones. That keeps the vectors sparse.
+_LEAST_LIFT = 5
+
 # At full weight, a short text with one telling word would lie nearest to those that have none.
 _ANY_WORD_WEIGHT = 0.5
 
@@ -89,7 +95,8 @@ def fit_toxicity(
     The examples are a sample of at most ``max_examples`` distinct texts and ``max_example_bytes``,
     which bounds the model. Document frequencies are counted over all ``docs``. Labels with a null
     are ignored. Copies and repeated rows form one example with their mean label. If no example is
-    toxic, every score is 0.
+    toxic, every score is 0. The nearest ``neighbours`` vote, but no more than about the square root
+    of the number of examples, or a small toxic class would always be outvoted.
     """
     examples, totals = materialize_and_measure(
         _draw_examples(docs, labels, max_examples, max_example_bytes),
@@ -110,7 +117,7 @@ def fit_toxicity(
         index=BlockMaxIndex(offsets_of(sizes), *postings, len(terms)),
         doc_ids=table["doc_id"].combine_chunks(),
         labels=table["toxic"].to_numpy(),
-        neighbours=neighbours,
+        neighbours=min(neighbours, math.isqrt(len(table)) + 1),
     )
     votes = _votes_of_others(vectors, model, table["text_hash"].to_numpy())
     release(examples, vectors)
@@ -202,7 +209,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes
 
 
 def _choose_terms(examples: DataFrame, most: int, n_examples: int, n_toxic: float) -> pa.Array:
-    """The terms whose presence depends most on the label, by the likelihood-ratio test."""
+    """Of the terms that speak for toxicity, the surest by the likelihood-ratio test."""
 
     def distinct_terms(texts: pa.Array) -> list:
         terms, *occurrences = _occurrences(texts)
@@ -216,11 +223,13 @@ def _choose_terms(examples: DataFrame, most: int, n_examples: int, n_toxic: floa
     toxic, total = F.sum("toxic"), F.count("*")
     without = F.when(total < n_examples, log_likelihood(n_toxic - toxic, n_examples - total))
     overall = log_likelihood(F.lit(n_toxic), F.lit(n_examples))
+    statistic = 2 * (log_likelihood(toxic, total) + without - overall)
+    is_telling = toxic * (n_examples - n_toxic) >= _LEAST_LIFT * (total - toxic) * n_toxic
     ranked = (
         present.select("toxic", F.explode("terms").alias("term"))
         .where(F.col("term") != _ANY_WORD)
         .groupBy("term")
-        .agg((2 * (log_likelihood(toxic, total) + without - overall)).alias("statistic"))
+        .agg(F.when(is_telling, statistic).alias("statistic"))
         .where(F.col("statistic") >= _SIGNIFICANT)
         .orderBy(F.desc("statistic"), "term")
     )
@@ -266,7 +275,7 @@ def _votes_of_others(vectors: DataFrame, model: ToxicityModel, hashes: np.ndarra
         return [votes]
 
     example = F.struct("terms", "weights", "text_hash")
-    votes = map_values(vectors, example, vote, "vote double", ["toxic"]).toArrow()
+    votes = map_values(use_all_cores(vectors), example, vote, "vote double", ["toxic"]).toArrow()
     return votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
 
 

@@ -107,6 +107,14 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
     assert means == pytest.approx({True: 0.7, False: 0.1}, abs=0.06)
 
 
+def test_a_word_that_is_common_in_clean_texts_is_no_term_however_significant(spark):
+    texts, toxic = labelled_texts(400)
+    texts = [text + " everyday" * (n % 2 == 0) for n, text in enumerate(texts)]
+    labels = small_table(spark, list(enumerate(toxic)), "doc_id long, toxic int")
+    terms = fit_toxicity(frame(spark, texts), labels).space.terms.to_pylist()
+    assert "everyday" not in terms and set(INSULTS) < set(terms)
+
+
 def test_held_out_labels_change_nothing(spark, tmp_path_factory):
     texts, toxic = labelled_texts(100)
     results = []
