@@ -22,17 +22,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kvflow.llm.documents import SLICE_BYTES, whole_text
-from kvflow.session import map_batches
+from kvflow.operators.joins import lookup_join
+from kvflow.operators.python_values import to_python
+from kvflow.session import map_batches, materialize
 
 Turn = tuple[str, str]
 
-_FORMATTED = (
+_PART = (
     "conv_id long, section long, part long, text string, "
     "loss_spans array<struct<start:long,end:long>>, n_escaped long"
 )
-_READ_BACK = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, n_escaped long"
+_SUMMARY = (
+    "summary struct<n_turns:long,turns_sha256:string,loss_chars:long,loss_sha256:string,"
+    "formatted_chars:long,n_escaped:long>"
 )
 
 
@@ -153,68 +155,81 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``.
 
     Returns ``conv_id``, ``section``, ``part``, the ``text``, its ``loss_spans`` in code points and
-    ``n_escaped``, the number of turns that needed escaping. An ordinary conversation is one row.
-    A long one is spread over tasks in sections of ``turns_per_part`` turn numbers, and no part of
-    a section holds more turns than that; in this order its texts add up to the whole.
+    ``n_escaped``, the number of turns that needed escaping. An ordinary conversation is one row,
+    which ``is_whole``. A long one is spread over tasks in sections of ``turns_per_part`` turn
+    numbers, and no part of a section holds more turns than that; in order, its texts add up.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     a repeated row is a further turn. Rows without a ``conv_id`` form one conversation.
     """
 
     def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for key, section in groupby(rows, itemgetter(0, 1)):
-            spoken, part = map(itemgetter(2, 3), section), 0
+        for (conv_id, section, is_whole), members in groupby(rows, itemgetter(0, 1, 2)):
+            spoken, part = map(itemgetter(3, 4), members), 0
             while chunk := list(islice(spoken, turns_per_part)):
-                yield *key, part, *template.render(chunk)
+                yield conv_id, section, part, *template.render(chunk), is_whole
                 part += 1
 
+    sectioned = turns.select(
+        F.col("conv_id").cast("long"),
+        F.floor(F.col("turn") / turns_per_part).alias("section"),
+        F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
+        F.make_valid_utf8(whole_text()).alias("text"),
+        "turn",
+    )
+    sections = sectioned.groupBy("conv_id", "section").count()
+    n_parts = F.sum(F.ceil(F.col("count") / turns_per_part)).alias("n_parts")
+    split = materialize(sections.groupBy("conv_id").agg(n_parts).where("n_parts > 1"))
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.floor(F.col("turn") / turns_per_part).alias("section"),
-            F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
-            F.make_valid_utf8(whole_text()).alias("text"),
-            "turn",
-        )
+        lookup_join(sectioned, split, "conv_id", spread_by="turn")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .drop("turn")
+        .selectExpr("conv_id", "section", "n_parts IS NULL AND conv_id IS NOT NULL", "role", "text")
     )
-    return _map_rows(ordered, parts, _FORMATTED)
+    return _map_rows(ordered, parts, f"{_PART}, is_whole boolean")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Sizes and digests of each conversation, taken from its rendered texts and loss spans alone.
 
     ``turns_sha256`` covers role, line break, text and line break of every parsed turn, and
-    ``loss_sha256`` the unescaped text under the loss spans. SHA-256 cannot be split, so the parts
-    of a conversation stream through one task, one at a time.
+    ``loss_sha256`` the unescaped text under the loss spans. A whole conversation is summarised
+    where it lies. SHA-256 cannot be split, so the parts of any other stream through one task.
     """
 
-    def digests(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = n_escaped = 0
-            for _, text, spans, escaped in parts:
-                chars, n_escaped = chars + len(text), n_escaped + escaped
-                for turn in template.parse(text):
-                    if turn is None:
-                        raise ValueError(f"Conversation {conv_id} does not follow the template")
-                    turns.update("{}\n{}\n".format(*turn).encode())
-                    n_turns += 1
-                for span in spans:
-                    trained = template.unescape(text[span["start"] : span["end"]])
-                    loss.update(trained.encode())
-                    loss_chars += len(trained)
-            hashed = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest()
-            yield conv_id, *hashed, chars, n_escaped
-
+    def summarise(parts: Iterable[tuple]) -> tuple:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = n_escaped = 0
+        for conv_id, _, _, text, spans, escaped, summary in parts:
+            if summary:
+                return summary
+            chars, n_escaped = chars + len(text), n_escaped + escaped
+            for turn in template.parse(text):
+                if turn is None:
+                    raise ValueError(f"Conversation {conv_id} does not follow the template")
+                turns.update("{}\n{}\n".format(*turn).encode())
+                n_turns += 1
+            for trained in (template.unescape(text[start:end]) for start, end in spans):
+                loss.update(trained.encode())
+                loss_chars += len(trained)
+        return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, n_escaped
+
+    def summarise_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for *part, is_whole in rows:
+            row = (*part, None)
+            yield (*part[:3], None, None, None, summarise([row])) if is_whole else row
+
+    def summarise_rest(rows: Iterable[tuple]) -> Iterator[tuple]:
+        return ((conv_id, summarise(parts)) for conv_id, parts in groupby(rows, itemgetter(0)))
+
+    given = formatted.select(*StructType.fromDDL(_PART).names, "is_whole")
     ordered = (
-        formatted.repartition("conv_id")
+        _map_rows(given, summarise_whole, f"{_PART}, {_SUMMARY}")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .select("conv_id", "text", "loss_spans", "n_escaped")
     )
-    return _map_rows(ordered, digests, _READ_BACK)
+    summaries = _map_rows(ordered, summarise_rest, f"conv_id long, {_SUMMARY}")
+    return summaries.select("conv_id", "summary.*")
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Iterable], Iterable], schema: str) -> DataFrame:
@@ -225,14 +240,14 @@ def _map_rows(rows: DataFrame, function: Callable[[Iterable], Iterable], schema:
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(to_python, batch.columns))
 
 
 def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += sum(len(value) for value in row if isinstance(value, str))
+        size += sum(len(value) if isinstance(value, str) else 64 for value in row)
         if size >= SLICE_BYTES:
             yield pa.RecordBatch.from_struct_array(pa.array(held, pa.struct(schema)))
             held, size = [], 0
