@@ -19,14 +19,19 @@ import pyarrow as pa
 
 _SEQUENCES = (list, tuple, np.ndarray)
 _READ_THROUGH_NUMPY = (pa.string(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.float64())
-_IMMUTABLE = frozenset([NoneType, bool, int, float, str, bytes])
 
 
 def snapshot(value: Any) -> Any:
     """An equal value that later changes to ``value``, at any depth, do not reach."""
-    kind = type(value)
-    if kind in _IMMUTABLE or (kind is tuple and _IMMUTABLE.issuperset(map(type, value))):
-        return value
+    try:
+        # The quickest way to learn that there is no list or dict anywhere inside.
+        hash(value)
+    except TypeError:
+        return _copy(value)
+    return value
+
+
+def _copy(value: Any) -> Any:
     if isinstance(value, (list, tuple)):
         return (list if isinstance(value, list) else tuple)(map(snapshot, value))
     if isinstance(value, Mapping):

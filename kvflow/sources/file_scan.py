@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,15 +43,22 @@ class FileScan:
     def load(self, source: str, schema: StructType | None, options: dict) -> DataFrame:
         """Read the files with the Spark data source ``source``, adding ``SOURCE_PATH``."""
         rows = self.files.sparkSession.read.load(list(self.names), source, schema, **options)
-        # Spark reports a URI. Unlike in a form, a plus sign in it stands for itself.
-        uri = F.replace(rows.metadataColumn("_metadata")["file_path"], F.lit("+"), F.lit("%2B"))
-        path = F.regexp_replace(F.url_decode(uri), "^file:/+", "/")
-        marker = f"{posixpath.basename(self.mirror)}/v"
+        uri = rows.metadataColumn("_metadata")["file_path"]
+        path, marker = _plain_path(uri), f"{posixpath.basename(self.mirror)}/v"
         encoded = F.replace(F.substring_index(path, marker, -1), F.lit("/v"), F.lit("%2F"))
-        original = F.when(path.contains(marker), F.url_decode(encoded)).otherwise(path)
+        original = F.when(uri.contains(marker), F.url_decode(encoded)).otherwise(path)
         return rows.withColumn(SOURCE_PATH, original)
 
 
+def _plain_path(uri: Column) -> Column:
+    """This is computed for every row, so a URI without escapes is not decoded."""
+    on_disk = F.concat(F.lit("/"), F.ltrim(F.substr(uri, F.lit(len("file:") + 1)), F.lit("/")))
+    path = F.when(uri.startswith("file:"), on_disk).otherwise(uri)
+    # Unlike in a form, a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(path)
+
+
 def scan_files(spark: SparkSession, paths: Paths, **reach) -> FileScan:
     """List ``paths`` once, as :func:`~kvflow.sources.inputs.list_inputs` does with ``reach``."""
     files, mirror = list_inputs(spark, paths, **reach).files, work_path(spark, "reachable")
