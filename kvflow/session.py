@@ -14,6 +14,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -42,6 +43,7 @@ DEFAULT_SETTINGS = {
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _shipping = threading.Lock()
 _stored_tables: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_work_tables: ContextVar[list[DataFrame]] = ContextVar("tables stored on the way to a result")
 
 
 def build_session(
@@ -104,9 +106,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _stored_tables[table] = path
+    _work_tables.get([]).append(table)
     return table
 
 
+def materialize_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and release the tables it stored on the way."""
+    work_tables: list[DataFrame] = []
+    outer = _work_tables.set(work_tables)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _work_tables.reset(outer)
+    result = materialize(rows)
+    release(*work_tables)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of those ``tables`` that :func:`materialize` returned, and of no others.
 

@@ -10,7 +10,7 @@ import pytest
 
 import kvflow
 from kvflow.__main__ import main
-from kvflow.session import in_parallel, materialize, release, work_path
+from kvflow.session import in_parallel, materialize, materialize_result, release, work_path
 from kvflow.sources import connections, filesystem
 from tests.support.tables import rows_of
 
@@ -50,6 +50,20 @@ def test_only_tables_that_were_stored_for_a_job_are_ever_released(spark, tmp_pat
     assert given.count() == 3 and not any(map(filesystem.status, files))
 
 
+def test_a_stored_result_frees_its_work_tables_and_not_its_input(spark):
+    files = []
+
+    def doubled(rows, times):
+        work = materialize_result(doubled, rows, times - 1) if times > 1 else materialize(rows)
+        files.extend(work.inputFiles())
+        return work.selectExpr("2 * id AS id")
+
+    given = materialize(spark.range(3))
+    result = materialize_result(doubled, given, 2)
+    assert files and not any(map(filesystem.status, files))
+    assert sorted(rows_of(result)) == [(0,), (4,), (8,)] and given.count() == 3
+
+
 def test_parallel_work_stays_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "mine")
