@@ -16,7 +16,7 @@ from kvflow.llm.decontamination import drop_contaminated
 from kvflow.llm.quality import apply_quality_rules
 from kvflow.llm.secret_scan import redact_secrets
 from kvflow.llm.simhash import drop_near_duplicates
-from kvflow.session import build_session, materialize, release, write_new_table
+from kvflow.session import build_session, materialize_result, release, write_new_table
 from kvflow.sources import filesystem
 
 
@@ -55,10 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``; each is stored as Parquet and read again."""
+    """Apply the stages to the table ``documents``; each is stored as Parquet and read again.
+
+    Once a stage is stored, its work tables and its predecessor's output are freed.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_result(stage, spark, docs, sf_dir)
         release(given)
     return docs
 
