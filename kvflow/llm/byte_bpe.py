@@ -9,6 +9,7 @@ sequence ends at any byte, so each byte is reached at most once and the time is
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Sequence
 from functools import cached_property, lru_cache
@@ -33,6 +34,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds what is broadcast.
 MAX_RANK_FILE_BYTES = 64 << 20
 
+# The letters and numbers that Unicode added after version 16.0, which tiktoken goes by. They are
+# split like unassigned characters, so that the ids do not change with a newer ``regex`` package.
+_ADDED_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_ADDED_CLASS = re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _ADDED_CHARACTERS)
+# The first class is one range, which passes over most text much faster than the second would.
+_ADDED = re.compile(f"[{_ADDED_CLASS[0]}-{_ADDED_CLASS[-1]}](?<=[{_ADDED_CLASS}])")
+_UNASSIGNED = "\uffff"
+
 _ID = np.dtype("<u4")
 _REMEMBERED_PAIRS = 1 << 18
 _REMEMBERED_PIECES = 1 << 18
@@ -115,7 +131,13 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``."""
-        return b"".join(map(self._pieces.__getitem__, self._splitter.findall(text)))
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _ADDED.search(text):
+            return self._splitter.findall(text)
+        matches = self._splitter.finditer(_ADDED.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
 
     @cached_property
     def _splitter(self) -> regex.Pattern:

@@ -4,10 +4,12 @@ import base64
 import hashlib
 import random
 import struct
+import unicodedata
 from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,7 +45,7 @@ def encoders(vocabulary):
 
 @settings(deadline=None, max_examples=500)
 @given(
-    st.text(st.characters(exclude_categories=["Cs", "Cn"]))
+    st.text(st.characters(exclude_categories=["Cs"]))
     | st.text("ae'stlv 01\n\t\x1c\x85\xa0\u180e\u200b\u2028=é")
 )
 def test_backtracking_gives_the_tokens_of_merging(encoders, text):
@@ -51,6 +53,13 @@ def test_backtracking_gives_the_tokens_of_merging(encoders, text):
     assert encode(text) == packed(merge(text))
 
 
+def test_letters_and_numbers_of_recent_unicode_versions(encoders):
+    encode, merge = encoders
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    texts = (f"a{sign}'s 1{sign}" for sign in known if unicodedata.category(sign) == "Cn")
+    assert not [ascii(text) for text in texts if encode(text) != packed(merge(text))]
+
+
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "0", "é", "the", "\U0001f600"])
 def test_very_long_pieces(encoders, unit):
     encode, merge = encoders
