@@ -18,16 +18,25 @@ from kvflow.llm.documents import let, pack, row_key, unpack, whole_text
 from kvflow.session import materialize
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_SECRET_NAME = "password|passwd|secret|token|api_?key"
+_KEY_NAME = "pwd(?!=/)|passphrase|(?:secret|access|account|private)_?key"
+_IN_VALUE = r"""[^\s"';]"""
 
 # The parts of credentials. Each pattern is matched by itself, leftmost and without overlaps.
 PATTERNS = {
-    "assign": rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+    "assign": rf"(?i)({_SECRET_NAME}){_IS}([A-Za-z0-9+/_.=-]+)",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
+    "labelled": (
+        rf"(?i)(?:{_KEY_NAME}){_IS}{_IN_VALUE}{{4,}}"
+        rf"|(?:{_SECRET_NAME}){_IS}[A-Za-z0-9+/_.=-]{{0,128}}+[!#$%*@^~]{_IN_VALUE}*"
+        r"|bearer\x20+[A-Za-z0-9+/_.=-]{16,}"
+    ),
     "opaque": r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_-]{24,}={0,2}",
     "url_login": r"//[^\s/:@]+:[^\s/@]+@",
     "account": (
-        r"(?i)(?:user(?:_?name)?|login|client_?id|app_?id|key_?id|account_?(?:name|s?id))"
+        r"(?i)(?:user(?:_?name|[_\x20]?id)?|(?<![a-z])uid|login"
+        r"|client_?id|app_?id|key_?id|account_?(?:name|s?id))"
         rf"{_IS}[A-Za-z0-9_.@-]{{3,}}"
     ),
     "endpoint": (
@@ -41,12 +50,13 @@ PATTERNS = {
 SCOPE_END = r"\n(?:\[[^\[\]\n]+\])?[\x20\t\r]*(?=\n)"
 
 BASE_KINDS = ["assign", "access", "hex"]
-KINDS = [*BASE_KINDS, "short_assign", "opaque", "url_login", "account", "endpoint"]
+KINDS = [*BASE_KINDS, "short_assign", "labelled", "opaque", "url_login", "account", "endpoint"]
 
 # For each kind of secret, the identifiers and endpoints that make it part of a credential.
 COMPLEMENTS = {
     "assign": ["access", "account", "endpoint"],
     "short_assign": ["access", "account", "endpoint"],
+    "labelled": ["access", "account", "endpoint"],
     "hex": ["access", "account"],
     "opaque": ["access", "account"],
     "url_login": ["endpoint"],
@@ -62,7 +72,8 @@ def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
     ``partner`` the start of its nearest complementary part, if it has one. Those of ``BASE_KINDS``
     are always reported: 12 or more characters assigned to a name like ``password``, an access key
     id, and 16 or more hex digits. The others need a partner within ``max_gap`` code points and
-    within their scope.
+    within their scope. Among them, ``labelled`` is a value that its label gives away: a key in a
+    settings file or connection string, a bearer token, or a password with punctuation.
 
     A null or empty text has no spans. Every row is judged by its own text, whether or not its id
     is null or repeats. Only positions are shuffled and stored, never the secrets.

@@ -6,11 +6,13 @@ All credentials and addresses here are made up for the tests.
 import hashlib
 import random
 import re
+from bisect import bisect
+from itertools import permutations
 
 import pytest
 
 from kvflow.llm import jobs
-from kvflow.llm.secret_scan import find_secrets, redact_secrets
+from kvflow.llm.secret_scan import COMPLEMENTS, PATTERNS, SCOPE_END, find_secrets, redact_secrets
 from tests.llm.corpus import frame, stored, with_clashes, write_corpus
 from tests.support.tables import assert_same_rows, physical_plan
 
@@ -70,6 +72,23 @@ CASES = {
         ("url_login", "//ann:pw@"),
         ("endpoint", "ann:pw@192.0.2.1:5432"),
     ],
+    f"secret_access_key = {RANDOM}": [],
+    f"secret_access_key = {RANDOM}\nendpoint=s3.example.org": [
+        ("labelled", f"access_key = {RANDOM}"),
+        ("endpoint", "endpoint=s3.example.org"),
+    ],
+    f"https://api.example.org -H 'Authorization: Bearer {RANDOM}'": [
+        ("endpoint", "api.example.org"),
+        ("labelled", f"Bearer {RANDOM}"),
+    ],
+    "the bearer of bad news at https://example.org": [],
+    "Database=shop;Uid=ann;Pwd=hunter2;": [("account", "Uid=ann"), ("labelled", "Pwd=hunter2")],
+    "USER=ann\nPWD=/home/ann": [],
+    "uuid=1234 password=hunter2": [],
+    "user=ann password=p@ss!w0rd#x": [
+        ("account", "user=ann"),
+        ("labelled", "password=p@ss!w0rd#x"),
+    ],
 }
 
 
@@ -85,6 +104,38 @@ def test_weak_parts_are_reported_only_beside_their_complement(spans, text):
     assert [(span.kind, text[span.start : span.end]) for span in spans[text]] == CASES[text]
 
 
+def parts_of(text):
+    for kind, pattern in PATTERNS.items():
+        for match in re.finditer(pattern, text, re.ASCII):
+            is_mixed = all(re.search(signs, match[0]) for signs in ("[a-z]", "[A-Z]", "[0-9]"))
+            if kind == "assign" and len(match[2]) < 12:
+                yield from [(*match.span(), "short_assign")] * (len(match[2]) >= 4)
+            elif kind != "opaque" or is_mixed:
+                yield *match.span(), kind
+
+
+def reported_by_comparing_all_parts(text, max_gap):
+    parts, scope_ends = list(parts_of(text)), [end.start() for end in re.finditer(SCOPE_END, text)]
+    reported = {part for part in parts if part[2] in BASE}
+    for secret, other in permutations(parts, 2):
+        is_near = max(secret[0] - other[1], other[0] - secret[1]) <= max_gap
+        in_scope = bisect(scope_ends, secret[0]) == bisect(scope_ends, other[0])
+        if is_near and in_scope and other[2] in COMPLEMENTS.get(secret[2], ()):
+            reported |= {secret, other}
+    return sorted(reported)
+
+
+@pytest.mark.parametrize("max_gap", [1, 25])
+def test_the_interval_join_finds_what_comparing_all_parts_finds(spark, max_gap):
+    words = [KEY_ID, RANDOM, "user=ann", "token=abcd", "pwd=s3!cret", "https://example.org"]
+    words += ["\n\n", "\n[next]\n", *["é\U0001f600 and so on"] * 6]
+    chance = random.Random(max_gap)
+    texts = [" ".join(chance.choices(words, k=40)) for _ in range(150)] + ["token=" * 50_000]
+    found = find_secrets(frame(spark, texts), max_gap).orderBy("doc_id").collect()
+    expected = [reported_by_comparing_all_parts(text, max_gap) for text in texts]
+    assert [sorted(span[:3] for span in row.spans) for row in found] == expected
+
+
 def test_linked_spans_name_each_other(spans):
     linked = spans[f"{KEY_ID} \U0001f600 {RANDOM}"]
     assert [(span.start, span.partner) for span in linked] == [(0, 23), (23, 0)]
