@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from kvflow.functions.types import quoted
 from kvflow.llm.arrays import Words, split_words
 from kvflow.llm.documents import map_values, pack, whole_text
-from kvflow.session import materialize
+from kvflow.operators.joins import lookup_join
+from kvflow.session import materialize, release
 
 # An automaton takes about 100 bytes of every Python worker's memory per byte of benchmark text.
 MAX_AUTOMATON_BYTES = 2 << 20
@@ -52,6 +53,7 @@ def find_contamination(
     A null text has no words. Benchmark rows with one id are one item, and a null id reads as the
     empty one. The texts are scanned once, without a shuffle. Only a benchmark of more than
     ``max_automaton_bytes`` takes several automata and as many passes, with the same result.
+    Between passes only the findings are stored, never the texts.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
@@ -62,10 +64,12 @@ def find_contamination(
         F.array().cast(_SPANS).alias("spans"),
     )
     parts = _benchmark_parts(benchmark, text_columns, max_automaton_bytes)
-    part = next(parts)
+    part, earlier = next(parts), []
     for following in parts:
-        rows, part = materialize(_scan(rows, part, window_words, ["kept", "text"])), following
-    found = _scan(rows, part, window_words, ["kept"])
+        hits = _scan(_with_digest(rows), part, window_words, ["digest"]).where("n_hit > 0")
+        earlier.append(materialize(hits.dropDuplicates(["digest"])))
+        part = following
+    found = _scan(_with_findings(rows, earlier) if earlier else rows, part, window_words, ["kept"])
     findings = found.columns[1:]
     carried = [found["kept"][name].alias(name) for name in keep if name.lower() not in findings]
     return found.select(*carried, *findings)
@@ -97,6 +101,20 @@ def _benchmark_parts(
     yield part
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    """Findings depend on the text alone, so they are filed under its digest."""
+    return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+
+
+def _with_findings(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """``rows`` with the items and spans of the stored ``passes``, which are released."""
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
+    findings = materialize(reduce(DataFrame.union, passes).groupBy("digest").agg(*gathered))
+    release(*passes)
+    texts = _with_digest(rows).selectExpr("kept", "text", "digest", "hash(string(kept)) AS spread")
+    return lookup_join(texts, findings, "digest", spread_by="spread")
+
+
 def _scan(rows: DataFrame, items: list[Item], window_words: int, keep: list[str]) -> DataFrame:
     """Add the occurrences of ``items`` to those that ``rows`` hold already."""
     shared = rows.sparkSession.sparkContext.broadcast(_Matcher(items, window_words))
@@ -104,10 +122,11 @@ def _scan(rows: DataFrame, items: list[Item], window_words: int, keep: list[str]
     def scan(inputs: pa.StructArray) -> list:
         texts, item_ids, spans = inputs.flatten()
         item_ids, spans, words = item_ids.to_pylist(), spans.to_pylist(), split_words(texts)
-        for row, found, runs in shared.value.matches(words):
-            runs += [(span["first_word"], span["end_word"]) for span in spans[row]]
-            item_ids[row] = sorted(found.union(item_ids[row]))
-            spans[row] = _locate(_merge(runs), texts[row].as_py(), words, words.offsets[row])
+        for row, (found, runs) in enumerate(shared.value.matches(words)):
+            runs += [(span["first_word"], span["end_word"]) for span in spans[row] or ()]
+            item_ids[row] = sorted(found.union(item_ids[row] or ()))
+            text = texts[row].as_py() if runs else b""
+            spans[row] = _locate(_merge(runs), text, words, words.offsets[row])
         n_hit = [sum(span["end_word"] - span["first_word"] for span in row) for row in spans]
         return [np.diff(words.offsets), n_hit, item_ids, spans]
 
@@ -129,30 +148,32 @@ class _Matcher:
         return numbers.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
+    def _index(self) -> tuple[ahocorasick.Automaton, list[tuple[str, ...]]]:
+        """An automaton that tells the number and width of each window, and each one's items."""
         symbols, owners = self._symbols(self._words), defaultdict(set)
         for item_id, (first, end) in zip(self._item_ids, pairwise(self._words.offsets.tolist())):
             if width := min(self._window_words, end - first):
                 for start in range(first, end - width + 1):
                     owners[symbols[start : start + width]].add(item_id)
         automaton = ahocorasick.Automaton()
-        for window, item_ids in owners.items():
-            automaton.add_word(window, (len(window), tuple(item_ids)))
+        for number, window in enumerate(owners):
+            automaton.add_word(window, (number, len(window)))
         automaton.make_automaton()
-        return automaton
-
-    def matches(self, words: Words) -> Iterator[tuple[int, set[str], list[tuple[int, int]]]]:
-        """For each text with a match: its number, the items, and the word ranges of the matches."""
-        if not len(self._alphabet):
-            return
-        symbols = self._symbols(words)
-        for row, (first, end) in enumerate(pairwise(words.offsets.tolist())):
-            found, runs = set(), []
-            for last, (width, item_ids) in self._automaton.iter(symbols[first:end]):
-                found.update(item_ids)
+        return automaton, list(map(tuple, owners.values()))
+
+    def matches(self, words: Words) -> Iterator[tuple[set[str], list[tuple[int, int]]]]:
+        """For each text, the items that it matches and the word ranges of the matches.
+
+        All items of a benchmark may share an instruction, so a window's items are looked up once
+        per text, however often the window occurs there.
+        """
+        (automaton, owners), symbols = self._index, self._symbols(words)
+        for first, end in pairwise(words.offsets.tolist()):
+            windows, runs = set(), []
+            for last, (number, width) in automaton.iter(symbols[first:end]) if owners else ():
+                windows.add(number)
                 runs.append((last + 1 - width, last + 1))
-            if runs:
-                yield row, found, runs
+            yield set().union(*(owners[number] for number in windows)), runs
 
 
 def _merge(runs: list[tuple[int, int]]) -> list[list[int]]:

@@ -7,10 +7,11 @@ from collections import defaultdict
 
 import pytest
 
-from kvflow.llm import jobs
+from kvflow.llm import decontamination, jobs
 from kvflow.llm.decontamination import drop_contaminated, find_contamination
-from kvflow.session import small_table
-from tests.llm.corpus import PASSAGE, frame, stored, with_clashes
+from kvflow.operators import joins
+from kvflow.session import materialize, small_table
+from tests.llm.corpus import PASSAGE, frame, prose, stored, with_clashes
 from tests.support.tables import assert_same_rows, physical_plan
 
 
@@ -62,6 +63,33 @@ def test_overlapping_windows_with_one_automaton_and_with_several(spark, max_auto
     assert_same_rows(found.drop("spans"), brute_force(enumerate(texts), enumerate(items), 4))
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.MAX_LOOKUP_ROWS, 0])
+def test_several_passes_store_findings_alone(spark, as_if_large, monkeypatch, broadcast_rows):
+    stored_sizes = []
+
+    def measured(rows):
+        table = materialize(rows)
+        stored_sizes.append(table.count())
+        assert "text" not in table.columns
+        return table
+
+    monkeypatch.setattr(decontamination, "materialize", measured)
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", broadcast_rows)
+    texts = [None, "", *["Red fox, grey owl"] * 20, *(prose(n, 9) for n in range(20))]
+    docs = frame(spark, texts).selectExpr("*", "map(doc_id, 1) AS digest")
+    benchmark = benchmark_of(spark, ["red fox", "fox grey", "grey owl", "no match"])
+    options = {"benchmark": benchmark, "keep": ["doc_id", "digest"]}
+    several = find_contamination(docs, max_automaton_bytes=8, **options).orderBy("doc_id")
+    assert several.collect() == find_contamination(docs, **options).orderBy("doc_id").collect()
+    assert max(stored_sizes) == 1
+
+
+def test_an_instruction_that_all_items_share_may_fill_a_long_text(spark):
+    benchmark = benchmark_of(spark, [f"{PASSAGE} {n}" for n in range(20_000)])
+    row = find_contamination(frame(spark, [f"{PASSAGE} " * 20_000]), benchmark).first()
+    assert (row.n_hit, len(row.item_ids), len(row.spans)) == (row.n_words, 20_000, 1)
+
+
 def test_spans_point_into_the_original_text(spark):
     shouted = PASSAGE.upper().replace(" ", " -\n")
     text = f"Ünï \U0001f600: {shouted}? Yes é, forty-two."
