@@ -21,7 +21,8 @@ COLUMNS = {
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row key kept spans score hash slot bits block fingerprint component_id level text_hash "
-    "n_bytes n_words item_ids host line words place gaps section part token_ids toxic _0 _salt a.b"
+    "n_bytes n_words item_ids host line words place gaps section part token_ids toxic _0 _salt a.b "
+    "tree index width digest path given rank item"
 ).split()
 
 PASSAGE = "which of the seven rivers runs north past the old mill and into the grey lake"
