@@ -70,7 +70,7 @@ def map_values(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *carried, inputs in _slices(batch):
+            for *carried, inputs in text_slices(batch):
                 computed = map(_as_array, compute(inputs), types)
                 yield pa.record_batch([*carried, *computed], names=result.names)
 
@@ -83,7 +83,8 @@ def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+def text_slices(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+    """The columns of ``batch`` in stretches, in which the last one has about ``SLICE_BYTES``."""
     values = batch.columns[-1]
     if pa.types.is_struct(values.type):
         values = values.field(0)

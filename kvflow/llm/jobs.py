@@ -7,13 +7,16 @@ reported as SHA-256 digests, so that two runs can be compared cheaply.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvflow.llm import pii
 from kvflow.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_vocabulary
 from kvflow.llm.decontamination import find_contamination
 from kvflow.llm.language_id import fit_languages, identify_languages
+from kvflow.llm.lexical_search import rank_documents
 from kvflow.llm.quality import judge_quality
 from kvflow.llm.secret_scan import BASE_KINDS, find_secrets
 from kvflow.llm.sharding import read_shards, write_shards
@@ -116,7 +119,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, as counts and as ``kind:start:end``."""
+    return _span_report(find_secrets(read_table(spark, data_dir, "documents")), BASE_KINDS)
 
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document, as counts and as ``kind:start:end``."""
+    return _span_report(pii.find_personal_data(read_documents(spark, data_dir)), pii.BASE_KINDS)
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
@@ -124,14 +135,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return found.select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
 
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, to review for paraphrases."""
+    return rank_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Packed ``token_ids`` with their number, their digest and that of what they decode to."""
     encoded = encode_texts(docs, vocabulary, packed=True)
@@ -150,3 +166,36 @@ def token_round_trip(
     """Encode every document with the multilingual vocabulary, and decode it again."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
     return encode_and_decode(read_documents(spark, data_dir), vocabulary).drop("token_ids")
+
+
+BENCHMARK_NEIGHBOURS_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS doc, doc_id, NULL AS item_id, text FROM documents
+    UNION ALL SELECT NULL, NULL, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT doc, doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT doc, doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc) AS length,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE doc IS NOT NULL GROUP BY doc, doc_id, term
+), sized AS (
+    SELECT *, (SELECT count(DISTINCT doc) FROM counts) AS n_docs, sum(tf) OVER () AS total
+    FROM counts
+), gains AS (
+    SELECT doc, doc_id, term, 10 + 90 * length * n_docs // total AS norm,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * norm)) AS gain
+    FROM sized
+), scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM gains JOIN (SELECT DISTINCT item_id, term FROM terms WHERE doc IS NULL) USING (term)
+    GROUP BY item_id, doc, doc_id
+)
+SELECT item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
