@@ -13,8 +13,10 @@ from kvflow.operators.copying import copy_tree
 from kvflow.plans.datasets import restore_home_directories
 from kvflow.plans.jobs import sum_per_key
 from kvflow.session import in_parallel, work_path
+from kvflow.sources import globs
 from kvflow.sources.access_logs import read_access_logs
 from kvflow.sources.catalog import load_table, use_all_cores
+from kvflow.sources.csv_sink import write_csv_file
 from kvflow.sources.sequence_sink import write_pairs
 from kvflow.sources.tables import read_table, write_table
 from kvflow.sources.whole_files import byte_histograms, read_texts, write_files
@@ -85,6 +87,21 @@ def csv_in_csv_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, exported, schema="term string, total long")
 
 
+def large_csv_export_import(
+    spark: SparkSession, data_dir: str, range_bytes: int | None = None
+) -> DataFrame:
+    """Export the documents as one CSV file, and import that in pieces, locating every record."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    path = write_csv_file(documents, work_path(spark, "documents") + ".csv", order=["doc_id"])
+    return read_table(
+        spark,
+        globs.escape(path),
+        schema=documents.schema,
+        columns=[*documents.columns, "record_number", "byte_offset"],
+        range_bytes=range_bytes,
+    )
+
+
 def export_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the table of pairs in six formats, and return what each export reads back as."""
     table = load_table(spark, data_dir, "count_pairs")
@@ -157,3 +174,15 @@ GROUP BY ALL
 TEXT_EXPORT_COPY_IMPORT_SQL = """
 SELECT doc_id, text AS file_text, strlen(text) AS byte_count FROM documents WHERE text IS NOT NULL
 """
+
+LARGE_CSV_EXPORT_IMPORT_SQL = """
+SELECT doc_id, source, text, row_number() OVER in_file AS record_number,
+    (sum(size) OVER in_file - size)::BIGINT AS byte_offset
+FROM (
+    SELECT *, strlen(concat(
+        doc_id, ',', '"' || replace(source, '"', '""') || '"',
+        ',', '"' || replace(text, '"', '""') || '"', chr(10))) AS size
+    FROM documents
+)
+WINDOW in_file AS (ORDER BY doc_id)
+"""

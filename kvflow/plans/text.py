@@ -27,7 +27,8 @@ def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def emit_neighbours(doc_id, text):
         return zip(pairwise(word.findall(text)), repeat(1))
 
-    texts = use_all_cores(load_table(spark, data_dir, "documents").dropna(subset="text"))
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    texts = use_all_cores(documents.dropna(subset="text"))
     schema = "key struct<first_word:string,second_word:string>, value long"
     counts = aggregate_pairs(map_pairs(texts, emit_neighbours, schema), F.sum("value"))
     return counts.selectExpr("key.*", "value AS occurrences")

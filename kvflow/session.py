@@ -13,7 +13,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
@@ -110,16 +110,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
-    """:func:`materialize` what ``compute`` returns, and release the tables it stored on the way."""
+def stored_path(table: DataFrame) -> str:
+    """The folder of a table that :func:`materialize` returned."""
+    return _stored_tables[table]
+
+
+@contextmanager
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """:func:`release` the tables that this thread stores in the block, unless taken off the list."""
     work_tables: list[DataFrame] = []
     outer = _work_tables.set(work_tables)
     try:
-        rows = compute(*arguments)
+        yield work_tables
     finally:
         _work_tables.reset(outer)
-    result = materialize(rows)
-    release(*work_tables)
+        release(*work_tables)
+
+
+def materialize_result(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and release the tables it stored on the way."""
+    with temporary_tables() as work_tables:
+        materialize(compute(*arguments))
+        result = work_tables.pop()
+    _work_tables.get([]).append(result)
     return result
 
 

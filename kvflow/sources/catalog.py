@@ -33,7 +33,7 @@ SCHEMAS = {
     "sample_vectors": (
         "sample_id bigint, features array<float>, gain decimal(6,2), response double, outcome int"
     ),
-    "documents": "doc_id bigint, text string",
+    "documents": "doc_id bigint, text string, source string",
 }
 
 

@@ -5,44 +5,70 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kvflow.functions.types import quoted
 from kvflow.operators.copying import copy_entries
 from kvflow.session import work_path
 from kvflow.sources import globs
 from kvflow.sources.filesystem import FILE
-from kvflow.sources.inputs import Paths, has_suffix, list_inputs
+from kvflow.sources.inputs import Listing, Paths, has_suffix, list_inputs
 
 SOURCE_PATH = "_source_path"
 
-# Spark passes over hidden and half-copied files, and takes a name with a colon for a URI.
-_UNREACHABLE = r"/[_.][^/]*\z|\._COPYING_\z|(?<![:/])/[^/:]*:"
+# Spark passes over hidden and half-copied files. It takes a name with a colon for a URI if that is
+# the file's own, or if it has to walk down the path because that holds a wildcard character.
+_UNREACHABLE = (
+    r"/[_.][^/]*\z|\._COPYING_\z|:[^/]*\z|(?s)\A(?=.*[*?\[\]{}\\]).*(?<![:/])/[^/:]*:"
+)
 
 
 @dataclass(frozen=True)
 class FileScan:
-    """The ``path`` and ``size`` of the ``files`` to read, and their ``names`` for Spark.
+    """The files of a ``listing``; with ``tables``, those of the partitioned tables in these folders.
 
-    Spark's file index holds the names of a scan's files in any case. A file that it cannot reach
-    is named by its copy below ``mirror``, where every name is URL-encoded and starts with a "v".
+    A file that Spark cannot reach is read from its copy below ``mirror``, where every name is
+    URL-encoded and starts with a "v".
     """
 
-    files: DataFrame
-    names: Sequence[str]
+    listing: Listing
     mirror: str
+    tables: Sequence[str] = ()
 
     def narrowed_to(self, suffixes: Sequence[str]) -> FileScan:
         """Only the files that end in one of the ``suffixes``, in any case."""
-        endings = tuple(suffix.lower() for suffix in suffixes)
-        names = [name for name in self.names if name.lower().endswith(endings)]
-        return replace(self, files=self.files.where(has_suffix(suffixes)), names=names)
+        files = self.listing.files.where(has_suffix(suffixes))
+        return replace(self, listing=self.listing._replace(files=files))
+
+    def with_folder_columns(self) -> Listing:
+        """The listing, with the columns that subfolders of ``tables`` add as a struct ``folders``."""
+        if not self.tables:
+            return self.listing
+        files = self.load("binaryFile", None, {}).drop("path", "modificationTime", "content")
+        folders = F.struct(*map(quoted, files.drop(SOURCE_PATH, "length").columns))
+        files = files.select(SOURCE_PATH, "length", folders).toDF("path", "size", "folders")
+        return self.listing._replace(files=files) if files.schema[-1].dataType else self.listing
+
+    @cached_property
+    def _names(self) -> list[str]:
+        """Spark's file index holds the names of a scan's files in any case."""
+        files, mirror = self.listing.files, self.mirror
+        encoded = F.replace(F.url_encode("path"), F.lit("%2F"), F.lit("/v"))
+        copy = F.when(F.col("path").rlike(_UNREACHABLE), F.concat(F.lit(f"{mirror}/v"), encoded))
+        names = sorted(name for (name,) in files.select(F.coalesce(copy, "path")).collect())
+        if any(name.startswith(mirror) for name in names):
+            manifest = files.where(copy.isNotNull()).select("path", copy, F.lit(FILE), "size")
+            copy_entries(manifest.toDF("source", "target", "kind", "size"), near=mirror)
+        return list(map(globs.escape, names))
 
     def load(self, source: str, schema: StructType | None, options: dict) -> DataFrame:
         """Read the files with the Spark data source ``source``, adding ``SOURCE_PATH``."""
-        rows = self.files.sparkSession.read.load(list(self.names), source, schema, **options)
+        reader = self.listing.files.sparkSession.read
+        rows = reader.load(list(self.tables) or self._names, source, schema, **options)
         uri = rows.metadataColumn("_metadata")["file_path"]
         path, marker = _plain_path(uri), f"{posixpath.basename(self.mirror)}/v"
         encoded = F.replace(F.substring_index(path, marker, -1), F.lit("/v"), F.lit("%2F"))
@@ -61,11 +87,4 @@ def _plain_path(uri: Column) -> Column:
 
 def scan_files(spark: SparkSession, paths: Paths, **reach) -> FileScan:
     """List ``paths`` once, as :func:`~kvflow.sources.inputs.list_inputs` does with ``reach``."""
-    files, mirror = list_inputs(spark, paths, **reach).files, work_path(spark, "reachable")
-    encoded = F.replace(F.url_encode("path"), F.lit("%2F"), F.lit("/v"))
-    copy = F.when(F.col("path").rlike(_UNREACHABLE), F.concat(F.lit(f"{mirror}/v"), encoded))
-    names = sorted(name for (name,) in files.select(F.coalesce(copy, "path")).collect())
-    if any(name.startswith(mirror) for name in names):
-        manifest = files.where(copy.isNotNull()).select("path", copy, F.lit(FILE), "size")
-        copy_entries(manifest.toDF("source", "target", "kind", "size"), near=mirror)
-    return FileScan(files, list(map(globs.escape, names)), mirror)
+    return FileScan(list_inputs(spark, paths, **reach), work_path(spark, "reachable"))

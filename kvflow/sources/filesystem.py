@@ -13,7 +13,7 @@ import logging
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager, suppress
 from typing import BinaryIO, NamedTuple
 
@@ -145,10 +145,36 @@ def write_bytes(path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def move(source: str, target: str) -> None:
-    """Rename within one file system, creating missing parents and never replacing ``target``."""
+def read_range(path: str, start: int, stop: int) -> Iterator[bytes]:
+    """The bytes from ``start`` up to ``stop``, or to the end of a shorter file, in chunks."""
+    filesystem, inner = locate(path)
+    with filesystem.open_input_file(inner) as stream:
+        stop = min(stop, stream.size())
+        for offset in range(start, stop, CHUNK_BYTES):
+            yield stream.read_at(min(CHUNK_BYTES, stop - offset), offset)
+
+
+def writes_in_place(path: str) -> bool:
+    """Whether tasks can share the writing of one file there. HDFS and object stores only append."""
+    return store_type(path) == "local"
+
+
+def write_at(path: str, offset: int, chunks: Iterable[bytes], ends_file: bool = False) -> None:
+    """Write from ``offset`` on, leaving the bytes before as they are, and by default those after."""
+    if not writes_in_place(path):
+        raise OSError(f"The store of {path} cannot change a part of a file")
+    with open(os.open(locate(path)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+        stream.seek(offset)
+        stream.writelines(chunks)
+        if ends_file:
+            stream.truncate()
+
+
+def move(source: str, target: str, make_parents: bool = True) -> None:
+    """Rename within one file system, never replacing ``target``."""
     require_absent(target)
-    make_folder(posixpath.dirname(target))
+    if make_parents:
+        make_folder(posixpath.dirname(target))
     filesystem, inner = locate(source)
     filesystem.move(inner, locate(target)[1])
 
@@ -179,6 +205,11 @@ def store_type(path: str) -> str:
     return locate(path)[0].type_name
 
 
+def renames_folders(path: str) -> bool:
+    """Whether the store of ``path`` renames at once. Object stores can only copy and delete."""
+    return store_type(path) not in _STORES_WITHOUT_FOLDER_RENAME
+
+
 def set_local_modified(path: str, milliseconds: int) -> None:
     os.utime(locate(path)[1], ns=(milliseconds * 1_000_000,) * 2)
 
@@ -216,7 +247,7 @@ def new_folder(target: str, marker: bool = True) -> Iterator[str]:
     """
     target = target.rstrip("/")
     require_absent(target)
-    in_place = store_type(target) in _STORES_WITHOUT_FOLDER_RENAME
+    in_place = not renames_folders(target)
     with scratch_beside(target) as scratch:
         draft = target if in_place else f"{scratch}/draft"
         make_folder(draft)

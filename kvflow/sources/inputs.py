@@ -28,11 +28,40 @@ OPEN_COST_BYTES = 64 << 10
 
 
 class Listing(NamedTuple):
-    """A stored table of the ``path`` and ``size`` of ``count`` files, of ``size`` bytes in all."""
+    """A table of the ``path`` and ``size`` of files, with bounds on their number and their sizes."""
 
     files: DataFrame
     count: int
     size: int
+    largest: int = WHOLE_FILE
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Listing:
+        totals = files.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+        return cls(files, *(total or 0 for total in totals))
+
+    def division(self, range_bytes: int | None = None) -> tuple[int, int]:
+        """The size of a piece, by default one that keeps all cores busy, and the number of tasks."""
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        range_bytes = range_bytes or min(
+            BYTES_PER_TASK, max(MIN_RANGE_BYTES, self.size // cores // 4)
+        )
+        most_pieces = self.count + self.size // range_bytes
+        tasks_by_size = math.ceil((self.size + self.count * OPEN_COST_BYTES) / BYTES_PER_TASK)
+        return range_bytes, max(1, min(most_pieces, max(tasks_by_size, cores)))
+
+    def pieces(self, range_bytes: int | None = None) -> DataFrame:
+        """Each file once per byte range (``start, stop``), dealt to tasks. An empty one has one."""
+        range_bytes, tasks = self.division(range_bytes)
+        starts = self.files.withColumn("start", F.explode(range_starts(range_bytes)))
+        stop = F.least(F.col("start") + range_bytes, F.col("size"))
+        return deal_out(starts.withColumn("stop", stop), tasks)
+
+
+def range_starts(range_bytes: int) -> Column:
+    """Where the byte ranges of a file of ``size`` bytes start."""
+    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
+    return F.sequence(F.lit(0).cast("long"), last_byte, F.lit(range_bytes))
 
 
 def qualify_all(spark: SparkSession, paths: Paths) -> list[str]:
@@ -49,13 +78,15 @@ def list_inputs(
     recursive: bool = False,
     include_hidden: bool = False,
     suffixes: Sequence[str] = ("",),
+    with_times: bool = False,
 ) -> Listing:
     """The files that ``paths`` stand for. Executors list them, and the list stays on the cluster.
 
     A matched folder stands for the files directly inside it, or with ``recursive`` for all below
     it, and a file counts once for every input that reaches it. Names starting with ``_`` or a dot
     are skipped unless ``include_hidden``, as are files that end in none of the ``suffixes``, in
-    any case. An input that matches nothing raises ``FileNotFoundError``.
+    any case. An input that matches nothing raises ``FileNotFoundError``. ``with_times`` adds
+    each file's ``modified``.
     """
     inputs = qualify_all(spark, paths)
     is_wanted = (F.col("kind") == FILE) & has_suffix(suffixes)
@@ -68,13 +99,15 @@ def list_inputs(
             matched=F.collect_set(F.when(F.col("kind").isNotNull(), F.col("input"))),
             count=F.count_if(is_wanted),
             size=F.sum(F.when(is_wanted, F.col("size"))),
+            largest=F.max(F.when(is_wanted, F.col("size"))),
         )
     )
     if unmatched := set(inputs).difference(*(found["matched"] for found in totals)):
         raise FileNotFoundError(f"Nothing matches the input {min(unmatched)}")
-    files = reduce(DataFrame.union, tables).where(is_wanted).select("path", "size")
+    files = reduce(DataFrame.union, tables).where(is_wanted).select("path", "size", "modified")
     count, size = (sum(found[name] or 0 for found in totals) for name in ("count", "size"))
-    return Listing(files, count, size)
+    largest = max(found["largest"] or 0 for found in totals)
+    return Listing(files if with_times else files.drop("modified"), count, size, largest)
 
 
 def has_suffix(suffixes: Sequence[str]) -> Column:
@@ -89,7 +122,7 @@ def input_ranges(
 
     Pieces have ``range_bytes``; by default they are as large as still keeps all cores busy.
     """
-    return _cut(list_inputs(spark, paths, **reach), range_bytes)
+    return list_inputs(spark, paths, **reach).pieces(range_bytes)
 
 
 def input_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
@@ -99,21 +132,12 @@ def input_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
 
 def spread_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """A table of ``path`` and ``size`` as pieces dealt to tasks. An empty file is one piece."""
-    return _cut(Listing(files, *_count_and_size(files)), range_bytes)
-
-
-def _cut(listing: Listing, range_bytes: int | None) -> DataFrame:
-    files = listing.files
-    range_bytes, tasks = _divide_work(files.sparkSession, listing.count, listing.size, range_bytes)
-    last_byte = F.greatest(F.col("size") - 1, F.lit(0))
-    start = F.explode(F.sequence(F.lit(0).cast("long"), last_byte, F.lit(range_bytes)))
-    stop = F.least(F.col("start") + range_bytes, F.col("size"))
-    return deal_out(files.withColumn("start", start).withColumn("stop", stop), tasks)
+    return Listing.of(files).pieces(range_bytes)
 
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Rows with a ``size``, each handled whole, over as many tasks as their sizes call for."""
-    _, tasks = _divide_work(files.sparkSession, *_count_and_size(files), WHOLE_FILE)
+    _, tasks = Listing.of(files).division(WHOLE_FILE)
     return deal_out(files, tasks)
 
 
@@ -130,21 +154,3 @@ def _of_unknown_size(pieces: DataFrame) -> DataFrame:
     """
     spark = pieces.sparkSession
     return pieces.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), pieces.schema))
-
-
-def _count_and_size(files: DataFrame) -> tuple[int, int]:
-    count, size = files.agg(F.count("*"), F.sum("size")).first()
-    return count, size or 0
-
-
-def _divide_work(
-    spark: SparkSession, files: int, total_bytes: int, range_bytes: int | None
-) -> tuple[int, int]:
-    """The size of a piece and the number of tasks."""
-    cores = spark.sparkContext.defaultParallelism
-    range_bytes = range_bytes or min(
-        BYTES_PER_TASK, max(MIN_RANGE_BYTES, total_bytes // cores // 4)
-    )
-    most_pieces = files + total_bytes // range_bytes
-    tasks_by_size = math.ceil((total_bytes + files * OPEN_COST_BYTES) / BYTES_PER_TASK)
-    return range_bytes, max(1, min(most_pieces, max(tasks_by_size, cores)))

@@ -17,10 +17,16 @@ from kvflow.functions.types import Schema, as_struct_type, quoted
 from kvflow.session import in_parallel, materialize, write_new_table
 from kvflow.sources import filesystem
 from kvflow.sources.file_scan import SOURCE_PATH, FileScan, scan_files
-from kvflow.sources.inputs import Paths, qualify_all, spread_files, spread_ranges
+from kvflow.sources.inputs import WHOLE_FILE, Paths, qualify_all
 from kvflow.sources.sequence_scan import scan_pieces
 from kvflow.sources.sequence_sink import write_pairs
-from kvflow.sources.text_records import BAD_RECORD, read_records
+from kvflow.sources.text_records import (
+    BAD_RECORD,
+    POSITIONS,
+    infer_csv_schema,
+    plain_dialect,
+    read_records,
+)
 from kvflow.sources.whole_files import read_contents
 
 
@@ -114,9 +120,11 @@ def read_table(
     A folder stands for the files directly inside it, or with ``recursive`` for all below it. With
     ``partitioned`` it is instead one table, whose subfolders ``name=value`` add columns.
 
-    CSV and TSV have no header, and quotes may hold line breaks, which makes each file one task;
-    pass ``multiLine=False`` or ``quote=""`` to have large files split. ``options`` go to Spark's
-    reader, and ``format_options`` does the same for single formats.
+    CSV and TSV have no header by default, and quotes may hold line breaks. Large files are still
+    shared among tasks, in pieces of the option ``range_bytes``, and ``columns`` may name each
+    record's ``record_number`` and ``byte_offset``. ``options`` are those of Spark's readers, and
+    ``format_options`` gives some to single formats. CSV options beyond ``sep``, ``quote``,
+    ``header`` and the time formats leave the files to Spark's own parser, one task each.
 
     With a ``schema``, a record is bad if it does not parse, does not fit the types, or has a field
     that does not match its regular expression in ``patterns``. A bad record fails the job, or is
@@ -134,7 +142,7 @@ def read_table(
     if partitioned:
         if len(scans) > 1 or any(suffixes) or include_hidden:
             raise ValueError("A partitioned table consists of all its visible files, in one format")
-        scans = dict.fromkeys(scans, replace(scan, names=inputs))
+        scans = dict.fromkeys(scans, replace(scan, tables=inputs))
 
     def read(name: str) -> DataFrame:
         chosen = FORMATS[name].read_options | options | (format_options or {}).get(name, {})
@@ -146,9 +154,9 @@ def read_table(
     if BAD_RECORD in rows.columns:
         rows = _good_records(rows, quarantine)
 
+    origin = {"file_path": SOURCE_PATH, "file_format": "_format", **POSITIONS}
     if columns is None:
-        return rows.drop(SOURCE_PATH, "_format")
-    origin = {"file_path": SOURCE_PATH, "file_format": "_format"}
+        return rows.drop(*origin.values())
     stored_names = [name if name in rows.columns else origin.get(name, name) for name in columns]
     return rows.select(*map(quoted, stored_names)).toDF(*columns)
 
@@ -159,7 +167,7 @@ def _scans_by_format(
     implied = set(map(implied_format, inputs))
     if format or (len(implied) == 1 and None not in implied and not all(suffixes)):
         return {format_for(inputs[0], format): scan}
-    suffixes = suffixes if all(suffixes) else _known_suffixes_present(scan.files, inputs)
+    suffixes = suffixes if all(suffixes) else _known_suffixes_present(scan.listing.files, inputs)
     formats = {suffix: format_for(suffix) for suffix in suffixes}
     return {
         name: scan.narrowed_to([suffix for suffix in formats if formats[suffix] == name])
@@ -184,20 +192,22 @@ def _read_format(
     source = FORMATS[name].source
     if source == "json" and not schema:
         schema = scan.load(source, None, {"mode": "FAILFAST"} | options).drop(SOURCE_PATH).schema
+    if source == "csv" and not schema and plain_dialect(options):
+        schema = infer_csv_schema(scan, options)
     if source in _TEXT_SOURCES and schema:
         return read_records(scan, source, schema, patterns, options)
     if source:
         return scan.load(source, schema, {"mode": "FAILFAST"} | options)
     if name == "seq":
-        rows = scan_pieces(spread_ranges(scan.files), schema, keep=["path"], **options)
+        rows = scan_pieces(scan.listing.pieces(), schema, keep=["path"], **options)
         return rows.toDF(SOURCE_PATH, *(schema.names if schema else ["key", "value"]))
-    return read_contents(spread_files(scan.files)).toDF(SOURCE_PATH, "content")
+    return read_contents(scan.listing.pieces(WHOLE_FILE)).toDF(SOURCE_PATH, "content")
 
 
 def _good_records(rows: DataFrame, quarantine: str | None) -> DataFrame:
     is_bad = F.col(BAD_RECORD).isNotNull()
     if not quarantine:
-        message = F.format_string("Malformed record in %s: %s", SOURCE_PATH, BAD_RECORD)
+        message = F.format_string("Malformed record in %s: %.1000s", SOURCE_PATH, BAD_RECORD)
         return _failing_where(rows, is_bad, message).drop(BAD_RECORD)
     parsed = materialize(rows)
     bad = parsed.where(is_bad).select(SOURCE_PATH, BAD_RECORD).toDF("file_path", "record")

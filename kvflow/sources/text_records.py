@@ -1,12 +1,11 @@
 """Strict reading of CSV, TSV, JSON and XML against a declared schema.
 
-Spark's parsers cut the files into fields of text. Types are then checked here, in one way for all
-four formats, and for every field whether or not the caller keeps it.
+The files are first cut into fields of text. Types are then checked here, in one way for all four
+formats, and for every field whether or not the caller keeps it.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from functools import reduce
 from operator import or_
@@ -15,12 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kvflow.formats.csv_format import Dialect
 from kvflow.functions.text import without_final_cr
 from kvflow.functions.types import quoted
+from kvflow.sources.csv_scan import as_text, infer_columns, scan_csv
 from kvflow.sources.file_scan import SOURCE_PATH, FileScan
 
 BAD_RECORD = "_bad_record"
 
+# Where a CSV record lies in its file: the names to ask for, and those that the columns have here.
+POSITIONS = {"record_number": "_record_number", "byte_offset": "_byte_offset"}
+
 # U+FFFF is a noncharacter, set aside by Unicode for internal markers like this one. With it as
 # the spelling of null, an empty field is null while a quoted empty field is the empty string.
 _UNUSED_TEXT = "\uffffnull\uffff"
@@ -30,6 +34,10 @@ _TIME_FORMAT_OPTIONS = {
     T.TimestampType(): "timestampFormat",
     T.TimestampNTZType(): "timestampNTZFormat",
 }
+_RANGE_SCAN_OPTIONS = {
+    *("sep", "quote", "escape", "header", "multiLine", "inferSchema", "range_bytes"),
+    *_TIME_FORMAT_OPTIONS.values(),
+}
 
 
 def read_lines(scan: FileScan) -> DataFrame:
@@ -38,21 +46,48 @@ def read_lines(scan: FileScan) -> DataFrame:
     return lines.withColumn("value", without_final_cr(F.make_valid_utf8("value")))
 
 
+def plain_dialect(options: dict) -> Dialect | None:
+    """The dialect that CSV ``options`` describe; None if only Spark's own parser knows it."""
+    quote = options.get("quote", '"')
+    if options.keys() - _RANGE_SCAN_OPTIONS or options["escape"] not in (quote, '"'):
+        return None
+    marks = options["sep"] + quote
+    return Dialect(options["sep"], quote) if len(options["sep"]) == 1 and marks.isascii() else None
+
+
+def infer_csv_schema(scan: FileScan, options: dict) -> T.StructType:
+    """The columns of CSV files in a :func:`plain_dialect`, and then those of their subfolders."""
+    listing = scan.with_folder_columns()
+    records = scan_csv(listing, plain_dialect(options), range_bytes=options.get("range_bytes"))
+    own = infer_columns(records, _is_on(options, "header"), _is_on(options, "inferSchema"))
+    return T.StructType([*own, *_folder_fields(listing.files)])
+
+
+def _is_on(options: dict, name: str) -> bool:
+    return str(options.get(name)).lower() == "true"
+
+
+def _folder_fields(files: DataFrame) -> T.StructType:
+    return files.schema["folders"].dataType if "folders" in files.columns else T.StructType()
+
+
 def read_records(
     scan: FileScan, source: str, schema: T.StructType, patterns: dict[str, str], options: dict
 ) -> DataFrame:
     """The columns of ``schema``, ``SOURCE_PATH`` and ``BAD_RECORD``: null, or a bad record's text.
 
     ``patterns`` are regular expressions that the non-empty fields of a column must match whole.
+    CSV in a :func:`plain_dialect` also gives the ``POSITIONS``.
     """
     if source == "json" and not options.get("multiLine"):
         fields = _object_fields(scan, schema, options)
     elif source != "csv":
         fields = scan.load(source, _text_schema(schema), options | _permissive())
-    elif options.get("quote") == "" and not options.get("header"):
-        fields = _unquoted_fields(scan, schema, options)
+    elif plain_dialect(options):
+        fields = _delimited_fields(scan, schema, options)
     else:
-        fields = _quoted_fields(scan, schema, options)
+        null = {"nullValue": _UNUSED_TEXT}
+        fields = scan.load(source, _text_schema(schema), null | options | _permissive())
 
     values, misfits = [], [F.lit(False)]
     for field in schema:
@@ -65,7 +100,8 @@ def read_records(
         values.append(value.alias(field.name))
     as_read = F.to_json(F.struct(*map(quoted, schema.names)))
     bad_record = F.coalesce(BAD_RECORD, F.when(reduce(or_, misfits), as_read))
-    return fields.select(*values, SOURCE_PATH, bad_record.alias(BAD_RECORD))
+    positions = (name for name in POSITIONS.values() if name in fields.columns)
+    return fields.select(*values, *positions, SOURCE_PATH, bad_record.alias(BAD_RECORD))
 
 
 def _is_parsed_here(data_type: T.DataType) -> bool:
@@ -110,22 +146,23 @@ def _object_fields(scan: FileScan, schema: T.StructType, options: dict) -> DataF
     )
 
 
-def _quoted_fields(scan: FileScan, schema: T.StructType, options: dict) -> DataFrame:
-    # Left to detect line ends, the parser would also rewrite the line breaks inside quotes.
-    exact = {"lineSep": "\n", "nullValue": _UNUSED_TEXT}
-    fields = scan.load("csv", _text_schema(schema), exact | options | _permissive())
-    first, last = F.col(quoted(schema.names[0])), F.col(quoted(schema.names[-1]))
-    has_one_field = F.col(BAD_RECORD).eqNullSafe("") if len(schema) > 1 else F.lit(True)
-    is_empty_line = first.eqNullSafe("\r") & has_one_field
-    return fields.where(~is_empty_line).withColumn(schema.names[-1], without_final_cr(last))
+def _delimited_fields(scan: FileScan, schema: T.StructType, options: dict) -> DataFrame:
+    listing = scan.with_folder_columns()
+    from_folders = _folder_fields(listing.files).names
+    own = [name for name in schema.names if name not in from_folders]
+    keep = listing.files.drop("size").columns
+    records = scan_csv(listing, plain_dialect(options), len(own), options.get("range_bytes"), keep)
 
+    def text(field: T.StructField) -> Column:
+        if field.name in from_folders:
+            return F.col("folders")[field.name].cast("string")
+        return as_text(F.get("fields", own.index(field.name))).cast(field.dataType)
 
-def _unquoted_fields(scan: FileScan, schema: T.StructType, options: dict) -> DataFrame:
-    # The CSV source would drop a record of empty tab-separated fields as a blank line.
-    lines = read_lines(scan).where(F.col("value") != "")
-    parts = F.split("value", re.escape(options["sep"]))
-    return lines.select(
-        *(F.nullif(F.get(parts, i), F.lit("")).alias(name) for i, name in enumerate(schema.names)),
-        F.when(F.size(parts) != len(schema), F.col("value")).alias(BAD_RECORD),
-        SOURCE_PATH,
+    if _is_on(options, "header"):
+        records = records.where((F.col("record_number") > 1) | F.col("fields").isNull())
+    return records.select(
+        *(text(field).alias(field.name) for field in _text_schema(schema)[:-1]),
+        *(F.col(name).alias(hidden) for name, hidden in POSITIONS.items()),
+        as_text(F.col("bad")).alias(BAD_RECORD),
+        F.col("path").alias(SOURCE_PATH),
     )

@@ -9,6 +9,7 @@ import random
 import struct
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import cycle
 from math import inf, nan
 
 from tests.support import naive_files as files
@@ -44,13 +45,14 @@ def odd_tables() -> dict[str, list[tuple]]:
         "page_links": _page_links(draw),
         "matrix_cells": _matrix_cells(draw),
         "sample_vectors": _sample_vectors(draw),
-        "documents": list(enumerate(_TEXTS, start=-2)),
+        "documents": list(zip(range(5, -99, -1), _TEXTS, cycle([None, "", 'a,"b"']))),
     }
 
 
 _TEXTS = [
     *[None, "", " \t\r\n", "one", "the cat the cat the", "the cat the cat the"],
     *[" The\tcat,\r\nthe  cat\n", "no\u00a0break\x0bhere \u2028 \u00e9 e\u0301 \U0001f537"],
+    *['"', 'x"\n9,"site","looks like a record"\r\n\\"\r'],
     " ".join(f"the w{n % 7}" for n in range(300)),
 ]
 

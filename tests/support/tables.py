@@ -73,7 +73,7 @@ COLUMNS = {
         "response": pa.float64(),
         "outcome": pa.int32(),
     },
-    "documents": {"doc_id": _LONG, "text": _TEXT},
+    "documents": {"doc_id": _LONG, "text": _TEXT, "source": _TEXT},
 }
 
 

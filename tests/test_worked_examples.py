@@ -71,7 +71,7 @@ TABLES = {
         *[("a", 0, 1, 2.0), ("a", 0, 1, 1.0), ("a", 0, 2, 1.0)],
         *[("b", 1, 0, 4.0), ("b", 2, 0, -2.0)],
     ],
-    "documents": [(1, "to be\nto be"), (2, "be"), (3, None)],
+    "documents": [(1, "to be\nto be", "é"), (2, "be", ""), (3, None, None)],
 }
 
 EXPECTED = {
