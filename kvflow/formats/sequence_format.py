@@ -39,7 +39,6 @@ COMPRESSIONS = ("none", "record", "block")
 _MAGIC = b"SEQ\x06"
 _SYNC_ESCAPE = b"\xff\xff\xff\xff"
 _SYNC_EVERY_BYTES = 100 << 10
-_BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 1 << 20
 _LENGTH = struct.Struct(">i")
 _WIDE_SIZE = re.compile(rb"\x8f.|\x8e..|\x8d...|\x8c....|[\x80-\xff]", re.DOTALL)
@@ -234,8 +233,9 @@ class Reader:
 class Writer:
     """Writes a typed-bytes SequenceFile, with sync points so that it can be read in pieces."""
 
-    def __init__(self, stream: BinaryIO, compression: str, codec: str):
+    def __init__(self, stream: BinaryIO, compression: str, codec: str, block_bytes: int = 1 << 20):
         self._stream = stream
+        self._block_bytes = block_bytes
         self._compression = compression
         self._compress = COMPRESSORS[codec]
         self._sync_point = _SYNC_ESCAPE + os.urandom(16)
@@ -251,17 +251,24 @@ class Writer:
         ]
         stream.write(b"".join(header))
 
-    def write(self, keys: pa.Array, values: pa.Array) -> None:
-        """Append records whose keys and values are typed bytes."""
-        keys, values = cells.after_length(keys), cells.after_length(values)
+    def write(self, keys: pa.Array, values: pa.Array) -> list[tuple[int, int, pa.Array]]:
+        """Append records whose keys and values are typed bytes.
+
+        Returns, for each sync point written, where it starts, where its records end, and their keys.
+        """
+        given, keys, values = keys, cells.after_length(keys), cells.after_length(values)
         in_blocks = self._compression == "block"
         frame = self._frame_block if in_blocks else self._frame_records
         bytes_before = (cells.to_offsets(keys)[1] + cells.to_offsets(values)[1])[:-1]
-        runs = bytes_before // (_BLOCK_BYTES if in_blocks else _SYNC_EVERY_BYTES)
+        run_bytes = self._block_bytes if in_blocks else min(self._block_bytes, _SYNC_EVERY_BYTES)
+        runs, written = bytes_before // run_bytes, []
         if self._compression == "record":
             values = cells.map_distinct(self._compress, values)
         for first, end in pairwise([*np.flatnonzero(np.diff(runs, prepend=-1)), len(keys)]):
+            start = self._stream.tell()
             self._stream.write(self._sync_point + frame(keys[first:end], values[first:end]))
+            written.append((start, self._stream.tell(), given[first:end]))
+        return written
 
     def _frame_records(self, keys: pa.Array, values: pa.Array) -> bytes:
         bodies = cells.joined(keys, values)

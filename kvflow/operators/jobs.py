@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from kvflow.operators.pairs import (
     to_pairs,
     union_pairs,
 )
+from kvflow.operators.sorting import sort_pairs
 from kvflow.operators.steps import (
     MapFunction,
     ReduceFunction,
@@ -29,9 +30,11 @@ from kvflow.operators.steps import (
     reduce_pairs,
     try_map_pairs,
 )
+from kvflow.session import temporary_tables
 from kvflow.sources import filesystem, globs
 from kvflow.sources.sequence_scan import read_pairs
 from kvflow.sources.sequence_sink import write_pairs
+from kvflow.sources.sorted_files import write_indexed_pairs
 
 Mapper = tuple[Column | str, Column | str] | MapFunction | None
 Reducer = Column | ReduceFunction | None
@@ -63,6 +66,9 @@ def map_reduce(
     schema: Schema | None = None,
     combiner: Reducer = None,
     partitions: int | None = None,
+    value_order: Sequence[Column | str] = (),
+    total_order: bool = False,
+    raw: bool = False,
     counters: Counters | None = None,
 ) -> DataFrame:
     """Map, group and reduce a pair table, lazily, so that chained jobs become one Spark plan.
@@ -73,8 +79,13 @@ def map_reduce(
     ``map_schema`` and the reducer in ``schema``. ``combiner`` spares a reduce function from
     receiving all of a hot key. ``partitions`` fixes the number of reduce tasks.
 
-    Each key is reduced in one partition, and a partition's keys in their stored order.
+    Each key is reduced in one partition, and a partition's keys in their stored order. A reduce
+    function gets a key's values by ``value_order``, sort Columns over ``value``; without a reducer
+    they stay in that order. With ``total_order`` the result is instead sorted across all partitions
+    by :func:`~kvflow.operators.sorting.sort_pairs`, which is told by ``raw`` that keys are encoded.
     """
+    if value_order and isinstance(reducer, Column):
+        raise TypeError("An aggregate takes its values in any order: reduce with a function")
     pairs = as_pairs(pairs)
     if isinstance(mapper, tuple):
         pairs = to_pairs(pairs, *mapper)
@@ -83,11 +94,17 @@ def map_reduce(
     if combiner is not None:
         pairs = combine_pairs(pairs, combiner, counters)
 
+    if reducer is None and total_order:
+        return sort_pairs(pairs, partitions, value_order, raw)
     if reducer is None:
-        return partition_pairs(pairs, partitions)
+        return partition_pairs(pairs, partitions, value_order)
     if not isinstance(reducer, Column):
-        return reduce_pairs(pairs, reducer, schema or pairs.schema, counters, partitions=partitions)
+        options = {"partitions": partitions, "value_order": value_order}
+        reduced = reduce_pairs(pairs, reducer, schema or pairs.schema, counters, **options)
+        return sort_pairs(reduced, partitions, raw=raw) if total_order else reduced
     folded = aggregate_pairs(pairs, reducer)
+    if total_order:
+        return sort_pairs(folded, partitions, raw=raw)
     if partitions:
         return partition_pairs(folded, partitions)
     return folded.sortWithinPartitions(*key_order(folded))
@@ -104,6 +121,7 @@ def run_job(
     input_schema: Schema | None = None,
     codecs: Collection[str] = CHECKED_CODECS,
     mixed_types: bool = False,
+    total_order: bool = False,
     failures: str | None = None,
     compression: str = "block",
     notes: dict | None = None,
@@ -116,6 +134,9 @@ def run_job(
     any ``notes`` are stored with the output. ``step_options`` are those of :func:`map_reduce`;
     there is one output file per reduce task. Input files may use any of the ``codecs``.
 
+    With ``total_order`` the output files are evenly filled and sorted end to end, and they get a key
+    index for :class:`~kvflow.sources.sorted_files.SortedPairs`.
+
     With ``mixed_types``, nothing is declared. The steps are functions that get and emit values of
     any types, as :mod:`~kvflow.operators.dynamic_values` describes, and tables among the inputs
     hold typed bytes.
@@ -131,7 +152,7 @@ def run_job(
         step_options["combiner"] = reducing_any_types(step_options.get("combiner"))
 
     counters, facts = Counters(spark), {"job": name, **(notes or {})}
-    with _described_as(spark, name), ExitStack() as side_outputs:
+    with _described_as(spark, name), temporary_tables(), ExitStack() as side_outputs:
         pairs = union_pairs(spark, inputs, input_schema, raw=mixed_types, codecs=codecs)
         if failures:
             failures = filesystem.qualify(spark, failures)
@@ -140,8 +161,9 @@ def run_job(
             pairs, failed = try_map_pairs(pairs, mapper, emitted, counters)
             failed.write.mode("append").parquet(draft)
             mapper, facts["failed_records"] = None, failed.count()
-        records = map_reduce(pairs, mapper, reducer, counters=counters, **step_options)
-        path = write_pairs(
+        step_options |= {"counters": counters, "total_order": total_order, "raw": mixed_types}
+        records = map_reduce(pairs, mapper, reducer, **step_options)
+        path = (write_indexed_pairs if total_order else write_pairs)(
             records,
             output,
             compression=compression,

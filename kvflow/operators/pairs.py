@@ -55,11 +55,17 @@ def key_order(pairs: DataFrame) -> list[Column]:
     return stored_order(F.col("key"), pairs.schema["key"].dataType)
 
 
-def partition_pairs(pairs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Bring equal keys into one partition, with each partition's keys in their stored order."""
+def partition_pairs(
+    pairs: DataFrame, partitions: int | None = None, value_order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Bring equal keys into one partition, with each partition's keys in their stored order.
+
+    A key's records go by ``value_order``, such as ``["value.time", F.desc("value.size")]``. The one
+    external sort that groups them also orders them, so this costs no shuffle and no memory.
+    """
     order = key_order(pairs)
     moved = pairs.repartition(partitions, *order) if partitions else pairs.repartition(*order)
-    return moved.sortWithinPartitions(*order)
+    return moved.sortWithinPartitions(*order, *value_order)
 
 
 def union_pairs(

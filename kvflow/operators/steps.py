@@ -7,7 +7,7 @@ moment. The function may use helpers and variables of the session that defined i
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -84,11 +84,14 @@ def reduce_pairs(
     *,
     combiner: ReduceFunction | Column | None = None,
     partitions: int | None = None,
+    value_order: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Call ``function(key, values)`` once per distinct key. ``schema`` declares what it yields.
 
-    ``values`` is a one-pass iterator in no particular order, streamed from Spark's external sort,
-    so a group need not fit in memory. The function may stop early, change the key or emit nothing.
+    ``values`` is a one-pass iterator, streamed from Spark's external sort, so neither a group nor
+    what is emitted for it need fit in memory. It follows ``value_order``, sort Columns over
+    ``value``, and is otherwise in no particular order. The function may stop early, change the key
+    or emit nothing.
 
     All values of a key still pass through one task. Where one key may hold much of the data, give
     a ``combiner`` to shrink them first (see :func:`combine_pairs`).
@@ -98,7 +101,8 @@ def reduce_pairs(
     def emit(batches: Batches) -> Iterator[Record]:
         return _per_key(function, _records(batches))
 
-    return _run_step(partition_pairs(pairs, partitions), emit, pair_schema(schema), counters)
+    grouped = partition_pairs(pairs, partitions, value_order)
+    return _run_step(grouped, emit, pair_schema(schema), counters)
 
 
 def combine_pairs(
@@ -153,12 +157,12 @@ def _run_step(
 
     def run(batches: Batches) -> Batches:
         with counting(accumulator, step):
-            yield from _in_batches(map(snapshot, emit(batches)), arrow_schema)
+            yield from in_batches(map(snapshot, emit(batches)), arrow_schema)
 
     return map_batches(pairs, run, output)
 
 
-def _in_batches(records: Iterator[tuple], schema: pa.Schema) -> Batches:
+def in_batches(records: Iterator[tuple], schema: pa.Schema) -> Batches:
     """Batches of bounded size, each as long as the size of the previous one's records allows."""
     length = _FIRST_BATCH_RECORDS
     while chunk := list(islice(records, length)):

@@ -33,16 +33,26 @@ from kvflow.sources.sequence_sink import FileLayout, commit_parts
 
 
 def register_data_source(spark: SparkSession) -> None:
-    ship_package(spark)
-    session_settings = connections.settings_of(spark)
+    TypedBytesSource.register(spark)
 
-    class SessionSource(TypedBytesSource):
-        settings = session_settings
 
-    spark.dataSource.register(SessionSource)
+class SessionSource(DataSource):
+    """A data source that knows the file system settings of the session it is registered with."""
 
+    settings: connections.Settings = frozenset()
+
+    @classmethod
+    def register(cls, spark: SparkSession) -> None:
+        ship_package(spark)
+        session_settings = connections.settings_of(spark)
+
+        class Registered(cls):
+            settings = session_settings
 
-class TypedBytesSource(DataSource):
+        spark.dataSource.register(Registered)
+
+
+class TypedBytesSource(SessionSource):
     """The option ``path`` is a full URI, or an absolute path on a mounted disk.
 
     Reading needs a schema of a key and a value, or the option ``raw``; ``range_bytes`` is the size
@@ -50,8 +60,6 @@ class TypedBytesSource(DataSource):
     source have, yet refuses an existing target. Its options are those of :class:`FileLayout`.
     """
 
-    settings: connections.Settings = frozenset()
-
     @classmethod
     def name(cls) -> str:
         return "typedbytes"
@@ -82,7 +90,7 @@ class TypedBytesSource(DataSource):
 
 
 @dataclass
-class _Connected:
+class Connected:
     """Brings the session's file system settings into every process that it is sent to."""
 
     settings: connections.Settings
@@ -96,7 +104,7 @@ class _Connected:
 
 
 @dataclass
-class _Reader(_Connected, DataSourceReader):
+class _Reader(Connected, DataSourceReader):
     glob: str
     schema: pa.Schema
     raw: bool
@@ -129,7 +137,7 @@ class _Written(WriterCommitMessage):
 
 
 @dataclass
-class _Writer(_Connected, DataSourceArrowWriter):
+class _Writer(Connected, DataSourceArrowWriter):
     target: str
     schema: pa.Schema
     layout: FileLayout

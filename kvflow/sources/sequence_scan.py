@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import io
 import pickle
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
@@ -30,6 +30,8 @@ from kvflow.session import map_batches
 from kvflow.sources import filesystem
 from kvflow.sources.inputs import Paths, input_ranges
 
+KeyFilter = Callable[[pa.Array], pa.BooleanArray]
+
 RECORD_NUMBER = "record_number"
 
 RAW_SCHEMA = "key binary, value binary"
@@ -139,13 +141,17 @@ def read_records(
     types: Sequence[pa.DataType | None],
     raw: bool = False,
     accepted: Accepted = Accepted(),
+    key_filter: KeyFilter | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """What one task of a scan does. ``schema`` has any kept columns, then the key and the value."""
     *kept_fields, _, _ = schema
     for runs in _read_runs(pieces, accepted):
         columns = [_kept(runs, field) for field in kept_fields]
         columns += [_decoded(runs, side, declared, raw) for side, declared in enumerate(types)]
-        yield pa.record_batch(columns, schema)
+        records = pa.record_batch(columns, schema)
+        if key_filter:
+            records = records.filter(key_filter(pa.concat_arrays([r.records[0] for r in runs])))
+        yield records
 
 
 def scan_pieces(
@@ -154,11 +160,13 @@ def scan_pieces(
     *,
     raw: bool = False,
     keep: Sequence[str] = (),
+    key_filter: KeyFilter | None = None,
     **accepted: Collection[str],
 ) -> DataFrame:
     """The records of ``pieces``, each after its piece's ``keep`` columns. See :func:`read_pairs`.
 
     A kept ``record_number`` is that of the piece's first record, and counts up from there.
+    ``key_filter`` tells from the keys' typed bytes which records to pass on.
     """
     accepted = Accepted(**accepted)
     if schema is None and not raw:
@@ -167,7 +175,7 @@ def scan_pieces(
     records = pair_schema(RAW_SCHEMA if raw else schema)
     output = T.StructType([pieces.schema[name] for name in keep] + records.fields)
     options = {"schema": to_arrow_schema(output), "types": types, "raw": raw, "accepted": accepted}
-    return map_batches(pieces, partial(read_records, **options), output)
+    return map_batches(pieces, partial(read_records, key_filter=key_filter, **options), output)
 
 
 def read_pairs(

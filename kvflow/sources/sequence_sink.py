@@ -27,6 +27,8 @@ from kvflow.session import map_batches
 from kvflow.sources import connections, filesystem
 from kvflow.sources.filesystem import HIDDEN_PREFIXES, SUCCESS_MARKER
 
+PART_NAME = "part-r-%05d"
+
 _NOTES_FILE = "_logs/notes.json"
 _PARALLEL_RENAMES = 32
 
@@ -44,7 +46,8 @@ class FileLayout:
         if self.compression not in COMPRESSIONS or self.codec not in CHECKED_CODECS:
             raise ValueError(f"Unknown compression {self.compression!r} or codec {self.codec!r}")
 
-    def _cells(self, column: pa.Array) -> pa.Array:
+    def cells(self, column: pa.Array) -> pa.Array:
+        """The typed bytes that a column of keys or values is stored as."""
         null = None if self.null_text is None else encode_string(self.null_text)
         if not self.raw:
             return encode_column(column, null)
@@ -71,7 +74,7 @@ class FileLayout:
                 writer_for("")
             for batch in batches:
                 for folder, records in _by_folder(batch) if divided else [("", batch)]:
-                    writer_for(folder).write(self._cells(records[0]), self._cells(records[1]))
+                    writer_for(folder).write(self.cells(records[0]), self.cells(records[1]))
         return files
 
 
@@ -111,12 +114,15 @@ def write_pairs(
         # One row per file, and only from the attempt of each task that Spark accepted.
         commit_parts(map_batches(records, write, "folder string, attempt string").collect(), draft)
         if notes:
-            notes_path = f"{draft}/{_NOTES_FILE}"
-            filesystem.make_folder(posixpath.dirname(notes_path))
-            filesystem.write_bytes(notes_path, json.dumps(notes(), indent=2).encode())
+            write_notes(draft, notes())
     return target
 
 
+def write_notes(draft: str, notes: dict) -> None:
+    filesystem.make_folder(posixpath.dirname(f"{draft}/{_NOTES_FILE}"))
+    filesystem.write_bytes(f"{draft}/{_NOTES_FILE}", json.dumps(notes, indent=2).encode())
+
+
 def read_notes(spark: SparkSession, path: str) -> dict:
     """The notes that were committed together with the output at ``path``."""
     return json.loads(filesystem.read_bytes(f"{filesystem.qualify(spark, path)}/{_NOTES_FILE}"))
@@ -155,7 +161,7 @@ def commit_parts(parts: list[tuple[str, str]], draft: str) -> None:
     counts: dict[str, int] = defaultdict(int)
     final_names = {}
     for folder, attempt in parts:
-        final_names[attempt] = posixpath.join(draft, folder, f"part-r-{counts[folder]:05d}")
+        final_names[attempt] = posixpath.join(draft, folder, PART_NAME % counts[folder])
         counts[folder] += 1
     share_settings = partial(connections.in_use.set, connections.in_use.get())
     with ThreadPoolExecutor(_PARALLEL_RENAMES, initializer=share_settings) as pool:
