@@ -2,14 +2,17 @@
 
 A file is copied under a scratch name and renamed once it is whole. Nothing is ever overwritten,
 but a target that already has the right bytes counts as copied. That is what lets Spark retry a
-task, and a user resume a copy that stopped.
+task, and a user resume a copy that stopped. Where the target's store lets tasks write to one file
+side by side, they share a large file in byte ranges.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import shutil
 import uuid
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from kvflow.functions import paths
 from kvflow.session import for_each_row, materialize, materialize_and_measure, small_table
 from kvflow.sources import filesystem
 from kvflow.sources.filesystem import CHUNK_BYTES, DIRECTORY, FILE
-from kvflow.sources.inputs import spread_files
+from kvflow.sources.inputs import BYTES_PER_TASK, WHOLE_FILE, Listing
 from kvflow.sources.listing import (
     ANY_DEPTH,
     expand_globs,
@@ -32,23 +35,58 @@ from kvflow.sources.listing import (
 COPIED = "copied"
 
 
-def copy_entries(manifest: DataFrame, near: str) -> None:
+def copy_entries(manifest: DataFrame, near: str, range_bytes: int = BYTES_PER_TASK) -> None:
     """Carry out rows of ``source, target, kind, size``, using a scratch folder beside ``near``.
 
-    A directory row only creates the directory. ``manifest`` is read twice.
+    A directory row only creates the directory. ``manifest`` is read more than once.
     """
+    listing = Listing.of(manifest.select("source", "target", "kind", "size"))
+    range_bytes = range_bytes if filesystem.writes_in_place(near) else WHOLE_FILE
     with filesystem.scratch_beside(near) as scratch:
 
-        def copy(source: str, target: str, kind: str) -> None:
+        def shared_draft(target: str) -> str:
+            return f"{scratch}/{hashlib.sha256(target.encode()).hexdigest()}"
+
+        def copy(source: str, target: str, kind: str, size: int, start: int, stop: int) -> None:
             if kind == DIRECTORY:
                 filesystem.make_folder(target)
+            elif size > range_bytes:
+                _copy_range(source, target, shared_draft(target), size, start, stop)
             elif not filesystem.same_content(target, source):
                 attempt = f"{scratch}/{uuid.uuid4().hex}"
                 with filesystem.open_input(source) as old, filesystem.open_output(attempt) as new:
                     shutil.copyfileobj(old, new, CHUNK_BYTES)
                 filesystem.settle(attempt, target)
 
-        for_each_row(spread_files(manifest).select("source", "target", "kind"), copy)
+        def publish(target: str) -> None:
+            if filesystem.status(shared_draft(target)):
+                filesystem.settle(shared_draft(target), target)
+
+        for_each_row(listing.pieces(range_bytes), copy)
+        if listing.largest > range_bytes:
+            for_each_row(manifest.where(F.col("size") > range_bytes).select("target"), publish)
+
+
+def _copy_range(source: str, target: str, draft: str, size: int, start: int, stop: int) -> None:
+    """Add a range to the ``draft``, or if ``target`` is there already, check that it has it."""
+    if (original := filesystem.status(source)) is None or original.size != size:
+        raise OSError(f"{source} has changed since it was listed")
+    content = filesystem.read_range(source, start, stop)
+    if (existing := filesystem.status(target)) is None:
+        filesystem.write_at(draft, start, content)
+        return
+    chunks = zip_longest(content, filesystem.read_range(target, start, stop))
+    if existing.size != size or any(ours != theirs for ours, theirs in chunks):
+        raise FileExistsError(f"Refusing to overwrite {target}")
+
+
+def entries_at(spark: SparkSession, source: str) -> DataFrame:
+    """``path``, ``kind`` and ``size`` of all below a directory, or of one file with the path ""."""
+    if (top := filesystem.status(source)) is None:
+        raise FileNotFoundError(f"There is nothing at {source}")
+    if top.kind == DIRECTORY:
+        return list_tree(spark, source)
+    return small_table(spark, [("", FILE, top.size)], "path string, kind string, size long")
 
 
 def tree_manifest(entries: DataFrame, source: str, target: str) -> DataFrame:
@@ -61,12 +99,19 @@ def tree_manifest(entries: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
-def copy_tree(spark: SparkSession, source: str, target: str, *, resume: bool = False) -> str:
+def copy_tree(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    *,
+    resume: bool = False,
+    range_bytes: int = BYTES_PER_TASK,
+) -> str:
     """Copy a file or directory, hidden and empty entries included, and return the copy's path.
 
     If ``target`` is an existing directory, the copy is made inside it. With ``resume``, ``target``
     is instead the path of an earlier, unfinished copy, and only what it lacks is copied. The two
-    paths may lie on different file systems.
+    paths may lie on different file systems. Files of more than ``range_bytes`` are shared by tasks.
     """
     source, target = (filesystem.qualify(spark, path).rstrip("/") for path in (source, target))
     if (top := filesystem.status(source)) is None:
@@ -79,11 +124,7 @@ def copy_tree(spark: SparkSession, source: str, target: str, *, resume: bool = F
     if f"{posixpath.normpath(target)}/".startswith(f"{posixpath.normpath(source)}/"):
         raise ValueError(f"Cannot copy {source} into itself")
 
-    if top.kind == DIRECTORY:
-        entries = list_tree(spark, source)
-    else:
-        entries = small_table(spark, [("", FILE, top.size)], "path string, kind string, size long")
-    copy_entries(tree_manifest(entries, source, target), near=target)
+    copy_entries(tree_manifest(entries_at(spark, source), source, target), target, range_bytes)
     return target
 
 

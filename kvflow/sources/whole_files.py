@@ -81,7 +81,7 @@ def byte_histograms(
 
 
 def tree_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Full ``path``, ``kind``, ``size`` and ``sha256`` (null for a directory) of a whole tree."""
+    """Full ``path``, ``kind``, ``size``, ``modified`` and, for files, ``sha256`` of a whole tree."""
     root = filesystem.qualify(spark, root).rstrip("/")
 
     def digest(path: str, kind: str) -> str | None:
@@ -96,8 +96,8 @@ def tree_digests(spark: SparkSession, root: str) -> DataFrame:
             yield batch.append_column("sha256", pa.array(digests, pa.string()))
 
     full_path = F.concat(F.lit(root), F.rtrim("path", F.lit("/"))).alias("path")
-    entries = list_tree(spark, root).select(full_path, "kind", "size")
-    schema = "path string, kind string, size long, sha256 string"
+    entries = list_tree(spark, root).select(full_path, "kind", "size", "modified")
+    schema = "path string, kind string, size long, modified timestamp_ntz, sha256 string"
     return map_batches(spread_files(entries), add_digests, schema)
 
 
