@@ -12,6 +12,13 @@ CELL = pa.large_binary()
 
 _NOTHING = pa.scalar(b"", CELL)
 
+# The well-formed byte sequences of UTF-8, as table 3-7 of the Unicode standard lists them.
+_UTF_8 = (
+    r"^(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})*$"
+)
+
 
 def from_offsets(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
@@ -60,6 +67,16 @@ def joined(*parts: pa.Array | bytes) -> pa.Array:
     return pc.binary_join_element_wise(*columns, _NOTHING)
 
 
+def merged(cells: pa.Array, counts: np.ndarray) -> pa.Array:
+    """One cell for each count, made of that many consecutive cells."""
+    data, offsets = to_offsets(cells)
+    return from_offsets(data, offsets[running_offsets(counts)])
+
+
+def is_utf_8(cells: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(cells, _UTF_8).to_numpy(zero_copy_only=False)
+
+
 def after_length(cells: pa.Array) -> pa.Array:
     """Each cell after its length in four bytes."""
     return joined(of_numbers(pc.binary_length(cells), ">i4"), cells)

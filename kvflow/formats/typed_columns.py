@@ -19,13 +19,6 @@ _TAGS_OF_CLASS = {
     float: [Tag.DOUBLE, Tag.FLOAT, Tag.LONG, Tag.INT, Tag.BYTE],
 }
 
-# The well-formed byte sequences of UTF-8, as table 3-7 of the Unicode standard lists them.
-_UTF_8 = (
-    r"^(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
-    r"|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
-    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})*$"
-)
-
 
 class TypeMismatch(TypeError):
     """A well-formed value that does not have the declared type."""
@@ -126,7 +119,7 @@ def read_scalars(stored: pa.Array) -> dict[type, tuple[np.ndarray, pa.Array]]:
     is_whole[sized] = cells.numbers_at(data, offsets[sized] + 1, ">I") == sizes[sized] - 5
     texts = np.flatnonzero(is_whole & (tags == Tag.STRING))
     contents = cells.cut(data, offsets[texts] + 5, offsets[texts + 1])
-    is_whole[texts] = pc.match_substring_regex(contents, _UTF_8)
+    is_whole[texts] = cells.is_utf_8(contents)
 
     scalars = {}
     for kind in _TAGS_OF_CLASS:

@@ -86,6 +86,49 @@ def members_of(
     return starts, np.diff(np.searchsorted(starts, at), append=len(starts)), ends
 
 
+def is_well_formed(stored: pa.Array) -> np.ndarray:
+    """Whether each cell is exactly one value. Unlike the rest of this module, it raises nothing."""
+    data, offsets = cells.to_offsets(stored)
+    return _sound_ends(data, offsets[:-1], offsets[1:]) == offsets[1:]
+
+
+def _sound_ends(data: np.ndarray, at: np.ndarray, limits: np.ndarray, depth: int = 0) -> np.ndarray:
+    """:func:`ends_of` for values that must end by their ``limits``, with -1 for the faulty ones."""
+    tags = np.full(len(at), Tag.END_OF_LIST)
+    tags[at < limits] = data[at[at < limits]]
+    ends = at + HEAD_SIZES[tags]
+    tags[ends > limits] = Tag.END_OF_LIST
+    stated = np.where(tags == Tag.LIST, -1, 0)
+    is_counted = np.isin(tags, [Tag.BYTES, Tag.STRING, Tag.VECTOR, Tag.MAP])
+    stated[is_counted] = cells.numbers_at(data, at[is_counted] + 1, ">I")
+    ends += np.where(is_container(tags), 0, stated)
+    ends[(tags > Tag.MAP) | (ends > limits)] = -1
+    if len(texts := np.flatnonzero((tags == Tag.STRING) & (ends >= 0))):
+        contents = cells.cut(data, at[texts] + 5, ends[texts])
+        try:
+            contents.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            ends[texts[~cells.is_utf_8(contents)]] = -1
+
+    left = np.where(is_container(tags), stated << (tags == Tag.MAP), 0)
+    rows = np.flatnonzero(left)
+    while len(rows) >= VALUES_PER_STEP and depth < _MAX_RECURSION:
+        is_marked = data[np.minimum(ends[rows], len(data) - 1)] == Tag.END_OF_LIST
+        closes = is_marked & (left[rows] < 0) & (ends[rows] < limits[rows])
+        ends[rows[closes]] += 1
+        rows = rows[~closes]
+        ends[rows] = _sound_ends(data, ends[rows], limits[rows], depth + 1)
+        left[rows] -= 1
+        rows = rows[(left[rows] != 0) & (ends[rows] >= 0)]
+    for row in rows:
+        try:
+            within = memoryview(data)[: limits[row]]
+            ends[row] = _pass_members(within, int(ends[row]), int(left[row]))[-1]
+        except FAULTS:
+            ends[row] = -1
+    return ends
+
+
 def _pass_members(data: memoryview, at: int, left: int) -> list[int]:
     """Where each of a container's remaining members starts, and then where the container ends."""
     starts = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from kvflow.functions.numbers import sum_or_zero
 from kvflow.functions.types import normalize_types
 from kvflow.operators.dynamic_values import explode_nodes, normalize_values, summarize_types
 from kvflow.operators.ordering import running_total
+from kvflow.operators.path_queries import find_by_path
 from kvflow.plans.datasets import distinct_hits
 from kvflow.sources.catalog import load_table, use_all_cores
 
+PROFILED_PATHS = ("key", "key[0]", "key{1}", "value[0][1]", "value{drutrel}", "value[0]{drutrel}")
+
 
 def normalize_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument readings with every column widened to a type that records can hold."""
@@ -41,6 +46,15 @@ def infer_pair_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_types(records, "dataset_name", "key_bytes", "value_bytes")
 
 
+def query_typed_values_by_path(
+    spark: SparkSession, data_dir: str, paths: Sequence[str] = PROFILED_PATHS
+) -> DataFrame:
+    """Count what some paths find in the undeclared records, keeping 1, 1.0 and "1" apart."""
+    records = load_table(spark, data_dir, "typed_pairs").select("key_bytes", "value_bytes")
+    found = find_by_path(use_all_cores(records).toDF("key", "value"), paths)
+    return found.groupBy(*found.columns).agg(F.count("*").alias("records"))
+
+
 def group_by_raw_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each dataset by its undecoded keys, and rank the keys in byte order."""
     groups = (
