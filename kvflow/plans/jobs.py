@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from kvflow.functions.numbers import exact_sum
 from kvflow.functions.paths import has_hidden_name
 from kvflow.functions.text import words
+from kvflow.functions.times import DAY, seconds
 from kvflow.functions.web import NO_COOKIE
+from kvflow.operators.comparing import compare_outputs
 from kvflow.operators.counters import increment_counter
 from kvflow.operators.jobs import JobResult, run_job
 from kvflow.operators.maintenance import merge_totals
@@ -22,9 +24,11 @@ from kvflow.plans.datasets import (
     COUNT_SCHEMA,
     complete_pairs,
     count_folders,
+    distinct_hits,
     restore_job_files,
 )
-from kvflow.session import shuffle_partitions, work_path
+from kvflow.session import in_parallel, shuffle_partitions, work_path
+from kvflow.sources import globs
 from kvflow.sources.catalog import load_table, use_all_cores
 from kvflow.sources.connections import as_uri
 from kvflow.sources.filesystem import FILE
@@ -206,20 +210,23 @@ def job_with_connection_settings(spark: SparkSession, data_dir: str) -> DataFram
     """List, total and export the stored counts on a file system that only settings lead to.
 
     A session of its own gets a mount table and makes that its default file system. Every path is
-    then spelled as on the cluster, and executors resolve it through the same settings.
+    then spelled as on the cluster, and executors resolve it through the same settings. The export
+    is handed back in the caller's session, where paths still mean what the caller takes them for.
     """
     tree, table = restore_job_files(spark, data_dir, "/data/counts"), f"counts{uuid.uuid4().hex}"
     connected = spark.newSession()
     connected.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
     connected.conf.set("fs.defaultFS", f"viewfs://{table}")
-    for mount, folder in {"/data": f"{tree.root}/data", "/out": work_path(spark, "out")}.items():
+    mounts = {"/data": f"{tree.root}/data", "/out": work_path(spark, "out")}
+    for mount, folder in mounts.items():
         connected.conf.set(f"fs.viewfs.mounttable.{table}.link.{mount}", as_uri(folder))
 
     entries = list_files(connected, "/data/counts/*/*/*")
     listed = entries.where((F.col("kind") == FILE) & ~has_hidden_name(F.col("path"))).count()
     job = sum_per_key(connected, COUNT_FOLDERS, "/out/totals")
-    exported = write_table(job.read().toDF("pair_key", "total"), "/out/totals.parquet")
-    return read_table(connected, exported).withColumn("listed_files", F.lit(listed).cast("long"))
+    write_table(job.read().toDF("pair_key", "total"), "/out/totals.parquet")
+    exported = read_table(spark, globs.escape(f"{mounts['/out']}/totals.parquet"))
+    return exported.withColumn("listed_files", F.lit(listed).cast("long"))
 
 
 def union_files_and_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +255,23 @@ def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read().selectExpr("key AS pair_key", "value.*")
 
 
+def compare_job_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a run that missed late requests and counted copies with a rerun that does neither."""
+    is_late = F.col("logged_at") > F.col("hit_time") + seconds(DAY)
+    first_run = load_table(spark, data_dir, "web_hits").where(~is_late.eqNullSafe(True))
+    second_run = distinct_hits(spark, data_dir, "page_id", "bytes_sent")
+
+    def store(hits: DataFrame) -> str:
+        return write_pairs(hits.select("page_id", "bytes_sent").dropna(), work_path(spark, "run"))
+
+    comparison = compare_outputs(spark, *in_parallel(spark, store, [first_run, second_run]))
+    return (
+        comparison.differences("key long, value long")
+        .withColumnsRenamed({"key": "page_id", "value": "bytes_sent"})
+        .withColumn("shared_records", F.lit(comparison.shared_records).cast("long"))
+    )
+
+
 EXPORT_REDUCE_IMPORT_JOB_SQL = """
 SELECT pair_key, sum(pair_value)::BIGINT AS pair_value
 FROM count_pairs WHERE pair_key IS NOT NULL AND pair_value IS NOT NULL GROUP BY pair_key
@@ -280,3 +304,12 @@ SELECT pair_key, count(*) AS records, sum(pair_value)::BIGINT AS total,
         AS merge_action
 FROM pairs GROUP BY pair_key
 """
+
+COMPARE_JOB_OUTPUTS_SQL = """
+SELECT page_id, bytes_sent,
+    count(*) FILTER (hit_time IS NULL OR logged_at <= hit_time + INTERVAL 24 HOUR) AS first_copies,
+    count(DISTINCT hit_id) AS second_copies,
+    (sum(least(first_copies, second_copies)) OVER ())::BIGINT AS shared_records
+FROM web_hits WHERE page_id IS NOT NULL AND bytes_sent IS NOT NULL
+GROUP BY page_id, bytes_sent QUALIFY first_copies != second_copies
+"""

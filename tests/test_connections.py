@@ -76,9 +76,12 @@ def test_a_mount_table_is_known_only_to_its_session(spark, tmp_path):
         kvflow.read_pairs(spark, path)
 
 
-def test_a_whole_job_on_a_default_file_system_from_settings(spark, data_dir):
+def test_a_whole_job_on_a_default_file_system_from_settings(spark, data_dir, tmp_path):
     values = grouped(record[1:] for record in records_in(data_dir))
-    result = jobs.job_with_connection_settings(spark, data_dir).where("listed_files > 0")
+    returned = jobs.job_with_connection_settings(spark, data_dir)
+    assert returned.sparkSession is spark
+    returned.write.parquet(f"{tmp_path}/totals")
+    result = spark.read.parquet(f"{tmp_path}/totals").where("listed_files > 0")
     assert_same_rows(result.drop("listed_files"), [(key, sum(v)) for key, v in values.items()])
 
 
