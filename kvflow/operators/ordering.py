@@ -91,6 +91,34 @@ def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str])
     )
 
 
+def fill_forward(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Replace each null in ``column`` by the last value before it in its group, if there is one."""
+    sliced, place = _slices(rows, groups, order), F.struct(*groups, *order)
+    filled_place = F.when(F.col(column).isNotNull(), place)
+    # Only a slice's first group can inherit a value, and only its last value can be handed on.
+    opening = F.struct(F.min(place).alias("_place"), F.lit(None).alias("_value"))
+    last_value = F.max_by(column, filled_place).alias("_value")
+    closing = F.struct(F.max(filled_place).alias("_place"), last_value)
+
+    def last_so_far(value: str, parts: Sequence[str], by: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*parts).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    carried = (
+        sliced.groupBy("_slice")
+        .agg(F.array(opening, closing).alias("_ends"))
+        .select("_slice", F.posexplode("_ends").alias("_is_last", "_end"))
+        .select("_slice", "_is_last", "_end._value", *(f"_end._place.{name}" for name in groups))
+        .withColumn("_carried", last_so_far("_value", groups, ["_slice", "_is_last"]))
+        .where(F.col("_is_last") == 0)
+    )
+    value = F.coalesce(last_so_far(column, [*groups, "_slice"], order), "_carried")
+    filled = _join_boundary_facts(sliced, carried, groups).withColumn(column, value)
+    return filled.select(*rows.columns)
+
+
 def group_in_chunks(rows: DataFrame, key: str, value: str, chunk_size: int) -> DataFrame:
     """Each key's values in ascending order, as consecutive lists of at most ``chunk_size``.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.numbers import sum_or_zero
 from kvflow.functions.times import HOUR, period_start, seconds
-from kvflow.functions.web import SESSION_GAP_SECONDS, is_visit
+from kvflow.functions.web import SESSION_GAP_SECONDS, has_cookie, is_error, is_visit
+from kvflow.operators.as_of import as_of_join
 from kvflow.operators.joins import salted_join
 from kvflow.operators.ordering import with_previous
 from kvflow.operators.sessions import merge_spans, number_sessions, session_fragments
@@ -76,6 +77,24 @@ def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_error_before_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request beside its visitor's latest earlier error; of several at once, the last by id."""
+    cookie = F.when(has_cookie(), F.col("cookie")).alias("cookie")
+    hits = distinct_hits(spark, data_dir, cookie, "hit_time")
+    # Copies of an error are as good as the error itself, so they need not be removed.
+    errors = load_table(spark, data_dir, "web_hits").where(is_error() & is_visit())
+    errors = errors.select("hit_id", "cookie", "hit_time", "http_status")
+    joined = as_of_join(
+        hits, errors, ["cookie"], "hit_time", spread_by="hit_id", ties=["hit_id"], strict=True
+    )
+    return joined.selectExpr(
+        "hit_id",
+        "match.hit_id AS error_hit_id",
+        "match.hit_time AS error_time",
+        "match.http_status AS error_status",
+    )
+
+
 _SESSIONS_SQL = """
 WITH visits AS (
     SELECT DISTINCT ON (hit_id) * FROM web_hits
@@ -116,3 +135,14 @@ SELECT page_id, next_page, count(*) AS transitions,
     count(*) / sum(count(*)) OVER (PARTITION BY page_id) AS probability
 FROM steps WHERE next_time <= hit_time + INTERVAL 1800 SECOND GROUP BY page_id, next_page
 """
+
+LATEST_ERROR_BEFORE_HIT_SQL = """
+WITH errors AS (
+    SELECT cookie, hit_time AS error_time, max(hit_id) AS error_hit_id,
+        arg_max(http_status, hit_id) AS error_status
+    FROM web_hits WHERE http_status >= 400 AND cookie NOT IN ('', '-') GROUP BY cookie, hit_time
+)
+SELECT hit_id, error_hit_id, error_time, error_status
+FROM web_hits LEFT JOIN errors ON web_hits.cookie = errors.cookie AND error_time < hit_time
+QUALIFY row_number() OVER (PARTITION BY hit_id ORDER BY error_time DESC) = 1
+"""
