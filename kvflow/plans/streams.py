@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kvflow.functions.web import has_cookie
+from kvflow.operators.folding import Fold
 from kvflow.session import work_path
 from kvflow.sources.catalog import load_table
 from kvflow.streaming.backfill import StreamingJob, backfill
 from kvflow.streaming.files import DailyPairExport, FileIngest
+from kvflow.streaming.folds import FoldJob
 from kvflow.streaming.totals import KeyTotals
 from kvflow.streaming.traffic import LatestHits, VisitorSessions, WindowedTraffic
 
 
 def _backfilled(
-    job_in: Callable[[str], StreamingJob], history: DataFrame, arrival: str
+    job_in: Callable[[str], StreamingJob], history: DataFrame, arrival: str, **options
 ) -> DataFrame:
     folder = work_path(history.sparkSession, "stream")
     job = job_in(f"{folder}/job")
-    backfill(job, history, arrival, inbox=f"{folder}/inbox")
+    backfill(job, history, arrival, inbox=f"{folder}/inbox", **options)
     return job.result(history.sparkSession)
 
 
@@ -57,6 +61,37 @@ def stream_latest_hit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(LatestHits, hits, "logged_at")
 
 
+def bundling(full_bytes: int = 100_000, lifetime: timedelta = timedelta(hours=1)) -> Fold:
+    """A fold that bundles each cookie's hits until a bundle has ``full_bytes`` or expires."""
+
+    def add_hit(hit, state):
+        if state.value is None:
+            state.value = hit["hit_id"], hit["cookie"], hit["logged_at"], 0, 0
+            state.deadline = hit["logged_at"] + lifetime
+        *opening, hits, byte_total = state.value
+        state.value = *opening, hits + 1, byte_total + (hit["bytes_sent"] or 0)
+        if state.value[-1] >= full_bytes:
+            yield *state.value, "full"
+            state.clear()
+
+    def expire(cookie, bundle):
+        yield *bundle, "expired"
+
+    schema = (
+        "first_hit_id long, cookie string, opened_at timestamp_ntz, hits long, byte_total long, "
+        "closed_as string"
+    )
+    return Fold("cookie", "logged_at", "hit_id", add_hit, expire, schema)
+
+
+def stream_user_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bundle each visitor's requests as they arrive, in a job that is stopped and resumed."""
+    hits = load_table(spark, data_dir, "web_hits").where(has_cookie())
+    hits = hits.select("hit_id", "cookie", "logged_at", "bytes_sent")
+    job_in = partial(FoldJob, fold=bundling(), schema=hits.schema)
+    return _backfilled(job_in, hits, "logged_at", stop_between=True)
+
+
 STREAM_KEY_TOTALS_SQL = """
 SELECT pair_key, count(*) AS records, sum(pair_value)::BIGINT AS total, max(load_day) AS last_day
 FROM count_pairs WHERE pair_key IS NOT NULL AND pair_value IS NOT NULL GROUP BY pair_key
@@ -96,3 +131,24 @@ SELECT cookie, min(hit_time) OVER (PARTITION BY cookie) AS first_seen, hit_time
 FROM web_hits WHERE hit_time IS NOT NULL AND cookie NOT IN ('', '-')
 QUALIFY row_number() OVER (PARTITION BY cookie ORDER BY hit_time DESC, hit_id DESC) = 1
 """
+
+STREAM_USER_FOLD_SQL = """
+WITH RECURSIVE hits AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY cookie ORDER BY logged_at, hit_id) AS place
+    FROM (SELECT DISTINCT hit_id, cookie, logged_at, coalesce(bytes_sent, 0) AS size FROM web_hits)
+    WHERE cookie NOT IN ('', '-')
+), folded(cookie, place, first_hit_id, opened_at, byte_total) AS (
+    SELECT cookie, place, hit_id, logged_at, size FROM hits WHERE place = 1
+    UNION ALL
+    SELECT cookie, place, if(joins, first_hit_id, hit_id), if(joins, opened_at, logged_at),
+        if(joins, byte_total, 0) + size
+    FROM (
+        SELECT hits.*, first_hit_id, opened_at, byte_total,
+            byte_total < 100000 AND logged_at < opened_at + INTERVAL 1 HOUR AS joins
+        FROM folded JOIN hits ON hits.cookie = folded.cookie AND hits.place = folded.place + 1
+    )
+)
+SELECT first_hit_id, cookie, opened_at, count(*) AS hits, arg_max(byte_total, place) AS byte_total,
+    if(max(byte_total) >= 100000, 'full', 'expired') AS closed_as
+FROM folded GROUP BY first_hit_id, cookie, opened_at
+"""

@@ -60,6 +60,7 @@ def backfill(
     inbox: str,
     min_deliveries: int = 3,
     delivery_bytes: int = DELIVERY_BYTES,
+    stop_between: bool = False,
 ) -> None:
     """Feed the stored table ``history`` to ``job`` through ``inbox``, in order of ``arrival``.
 
@@ -67,7 +68,8 @@ def backfill(
     ``delivery_bytes`` at most, however many rows share one time, and each becomes one micro-batch.
     A file source orders files only by their modification times, so a delivery's folder is put in
     the inbox once the job has finished the one before. Afterwards the job can go on with live files
-    in further folders of the inbox.
+    in further folders of the inbox. With ``stop_between`` it runs as on a schedule: it is stopped
+    after each delivery, and resumed from its checkpoint for the next.
     """
     spark = history.sparkSession
     inbox = filesystem.qualify(spark, inbox)
@@ -85,12 +87,16 @@ def backfill(
         staged.write.mode("append").partitionBy("_delivery").parquet(scratch)
         filesystem.make_folder(inbox)
         reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
-        query = start_job(job, reader.parquet(globs.escape(inbox)))
+        stream = reader.parquet(globs.escape(inbox))
+        query = start_job(job, stream)
         try:
             for number in range(deliveries):
                 if filesystem.is_directory(folder := f"{scratch}/_delivery={number}"):
                     filesystem.move(folder, f"{inbox}/history-{number:06d}")
+                    query = query if query.isActive or query.exception() else start_job(job, stream)
                     _wait_for_next_batch(query)
+                    if stop_between:
+                        query.stop()
         finally:
             query.stop()
 
