@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.web import is_visit
 from kvflow.operators.ordering import top_per_group
+from kvflow.operators.resampling import bootstrap_means
 from kvflow.plans.datasets import distinct_hits
 from kvflow.plans.traffic import PERCENTILES
 from kvflow.session import materialize
@@ -94,3 +95,12 @@ def sample_values_per_key(
     drawn = hits.withColumn("lot", F.xxhash64(F.lit(seed), "hit_id"))
     sample = top_per_group(drawn, "site_id", ["lot", "hit_id"], size, weight=F.lit(1))
     return sample.selectExpr("hit_id", "site_id", "bytes_sent", "group_total AS group_size")
+
+
+def bootstrap_means_job(
+    spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = 0
+) -> DataFrame:
+    """Resample each site's load times many times, to show how uncertain their mean is."""
+    hits = distinct_hits(spark, data_dir, "site_id", "load_ms")
+    means = bootstrap_means(hits, "site_id", "load_ms", resamples, seed)
+    return means.toDF("site_id", "resample", "hits", "mean_load_ms")
