@@ -1,71 +1,152 @@
 """An inverted index that finds the largest dot products exactly, skipping blocks by their maxima.
 
-See Ding and Suel, "Faster top-k document retrieval using block-max indexes" (SIGIR 2011).
+As in block-max MaxScore (Dimopoulos, Nepomnyachiy and Suel, WSDM 2013), a query's short lists are
+read whole. Its long lists hold most postings but little weight, so a block of them is read only if
+its maxima leave one of its vectors a chance. Long lists are stored dense, and many queries pass the
+blocks together, which makes reading a block one matrix product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
-from kvflow.llm.arrays import ranges, run_starts
+from kvflow.llm.arrays import offsets_of, ranges, run_starts
+
+BLOCK_SIZE = 256
+
+# A list is long if it holds one in this many vectors and is among that many longest.
+_LONG_LIST, _MOST_LONG_LISTS = 20, 1024
+_VECTORS_AT_ONCE = 128
+_POSTING = np.dtype([("place", np.int32), ("weight", np.float32)])
+
+# The bar is lowered by far more than single precision can be off. The finalists' products are
+# then summed in a fixed order, so they do not depend on which queries were searched together.
+_MARGIN = 0.999
+_LEAST_PRODUCT = 1e-30
 
-BLOCK_SIZE = 32
-_FIRST_BLOCKS = 8
+
+class Vectors(NamedTuple):
+    """Sparse vectors with positive weights; vector ``i`` lies at ``offsets[i]:offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def stretches(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """A few vectors at a time, and for each entry its vector among them, term and weight."""
+        count = len(self.offsets) - 1
+        for first, end in pairwise([*range(0, count, _VECTORS_AT_ONCE), count]):
+            rows = np.repeat(np.arange(end - first), np.diff(self.offsets[first : end + 1]))
+            entries = slice(self.offsets[first], self.offsets[end])
+            yield slice(first, end), rows, self.terms[entries], self.weights[entries]
 
 
 class BlockMaxIndex:
-    """Sparse vectors with positive weights; vector ``i`` lies at ``offsets[i]:offsets[i + 1]``.
-
-    Consecutive vectors form blocks. The postings of one term in one block are a run, which is
-    stored with its largest weight. The more alike neighbouring vectors are, the more is skipped.
-    """
-
-    def __init__(self, offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
-        n_vectors = len(offsets) - 1
-        by_term = np.argsort(terms, kind="stable")
-        terms = terms[by_term].astype(np.int64)
-        vectors = np.repeat(np.arange(n_vectors), np.diff(offsets))[by_term]
-        blocks, self._places = np.divmod(vectors, BLOCK_SIZE)
-        self._weights = weights[by_term]
-        self._run_starts = run_starts(terms * n_vectors + blocks)
-        self._run_sizes = np.diff(self._run_starts, append=len(terms))
-        self._run_blocks = blocks[self._run_starts]
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
-        self._term_runs = np.searchsorted(terms[self._run_starts], np.arange(n_terms + 1))
-
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` vectors with the largest positive products, and those products, largest first.
-
-        Of equal products the earlier vector wins. Blocks are read in the order of their upper
-        bounds, until none is left that could displace the ``k``-th vector.
+    """Vectors that share their longest list, and are as heavy in the long ones, form blocks."""
+
+    def __init__(self, vectors: Vectors, n_terms: int, tie_order: np.ndarray | None = None):
+        count, lengths = len(vectors.offsets) - 1, np.zeros(n_terms, np.int64)
+        for _, _, terms, _ in vectors.stretches():
+            np.add.at(lengths, terms, 1)
+        long_terms = np.argsort(-lengths, kind="stable")[:_MOST_LONG_LISTS]
+        long_terms = long_terms[lengths[long_terms] * _LONG_LIST >= count]
+        self._columns = np.full(n_terms, -1, np.int16)
+        self._columns[long_terms], lengths[long_terms] = np.arange(len(long_terms)), 0
+        self._list_starts = offsets_of(lengths)
+
+        self._tie_order = np.arange(count) if tie_order is None else tie_order
+        self._vector_at = self._block_order(vectors, count)
+        self._dense = np.zeros((-(-count // BLOCK_SIZE) * BLOCK_SIZE, len(long_terms)), np.float32)
+        self._postings = self._fill(vectors, np.argsort(self._vector_at))
+        blocks = self._dense.reshape(len(self._dense) // BLOCK_SIZE, BLOCK_SIZE, len(long_terms))
+        self._maxima = blocks.max(axis=1)
+        self._longest = np.sqrt(np.einsum("bvt,bvt->bv", blocks, blocks).max(axis=1))
+
+    def _block_order(self, vectors: Vectors, count: int) -> np.ndarray:
+        leads, masses = np.full(count, _MOST_LONG_LISTS, np.int16), np.zeros(count)
+        for some, rows, terms, weights in vectors.stretches():
+            is_long = (columns := self._columns[terms]) >= 0
+            np.minimum.at(leads[some], rows[is_long], columns[is_long])
+            np.add.at(masses[some], rows[is_long], np.square(weights[is_long], dtype=float))
+        return np.lexsort((-masses, leads))
+
+    def _fill(self, vectors: Vectors, places: np.ndarray) -> memoryview:
+        """Enter the long lists in their blocks, and return the short ones, one after the other."""
+        postings, filled = np.empty(self._list_starts[-1], _POSTING), self._list_starts.copy()
+        for some, rows, terms, weights in vectors.stretches():
+            is_long = (columns := self._columns[terms]) >= 0
+            self._dense[places[some][rows[is_long]], columns[is_long]] = weights[is_long]
+            short = np.flatnonzero(~is_long)[np.argsort(terms[~is_long], kind="stable")]
+            heads = run_starts(terms[short])
+            lists, counts = terms[short[heads]], np.diff(heads, append=len(short))
+            slots = ranges(filled[lists], counts)
+            filled[lists] += counts
+            postings["place"][slots] = places[some][rows[short]]
+            postings["weight"][slots] = weights[short]
+        return memoryview(postings.view(np.int64))
+
+    def nearest(self, queries: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query the ``k`` vectors with the largest positive products, and those products.
+
+        The largest comes first, and of equal ones the first by ``tie_order``, or else the earlier.
         """
-        n_runs = self._term_runs[terms + 1] - self._term_runs[terms]
-        runs, factors = ranges(self._term_runs[terms], n_runs), np.repeat(weights, n_runs)
-        blocks = self._run_blocks[runs]
-        bounds = np.bincount(blocks, factors * self._run_maxima[runs])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        vectors, products, step = np.empty(0, np.int64), np.empty(0), _FIRST_BLOCKS
-        while len(waiting):
-            read, waiting, step = waiting[:step], waiting[step:], 4 * step
-            slots = np.full(len(bounds), -1)
-            slots[read] = np.arange(len(read))
-            chosen = slots[blocks] >= 0
-            sums = self._accumulate(runs[chosen], factors[chosen], slots[blocks[chosen]])
-            cells = np.flatnonzero(sums >= products[-1] if len(products) == k else sums)
-            found = read[cells // BLOCK_SIZE] * BLOCK_SIZE + cells % BLOCK_SIZE
-            vectors, products = np.append(vectors, found), np.append(products, sums[cells])
-            best = np.lexsort((vectors, -products))[:k]
-            vectors, products = vectors[best], products[best]
-            if len(best) == k:
-                may_tie = (bounds[waiting] == products[-1]) & (waiting * BLOCK_SIZE < vectors[-1])
-                waiting = waiting[(bounds[waiting] > products[-1]) | may_tie]
-        return vectors, products
-
-    def _accumulate(self, runs: np.ndarray, factors: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        sizes = self._run_sizes[runs]
-        postings = ranges(self._run_starts[runs], sizes)
-        cells = np.repeat(slots * BLOCK_SIZE, sizes) + self._places[postings]
-        return np.bincount(cells, np.repeat(factors, sizes) * self._weights[postings])
+        for some, rows, terms, weights in queries.stretches():
+            count, is_long = some.stop - some.start, (columns := self._columns[terms]) >= 0
+            factors = np.zeros((count, self._dense.shape[1]), np.float32)
+            factors[rows[is_long], columns[is_long]] = weights[is_long]
+            sums = self._read_short_lists(count, rows[~is_long], terms[~is_long], weights[~is_long])
+            for row, places in enumerate(self._finalists(factors, sums, k)):
+                own = np.flatnonzero(factors[row] > 0)
+                gains = self._dense[places[:, None], own] * factors[row, own].astype(float)
+                products, vectors = gains.sum(axis=1) + sums[row, places], self._vector_at[places]
+                best = np.lexsort((self._tie_order[vectors], -products))[:k]
+                yield vectors[best], products[best]
+
+    def _read_short_lists(
+        self, count: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """What these entries of ``count`` queries add to their products with each place."""
+        sums = np.zeros((count, len(self._dense)), np.float32)
+        starts, ends = self._list_starts[terms], self._list_starts[terms + 1]
+        lists = list(map(self._postings.__getitem__, map(slice, starts.tolist(), ends.tolist())))
+        sizes, weights = ends - starts, weights.astype(np.float32)
+        for own, (first, end) in zip(sums, pairwise(np.searchsorted(rows, np.arange(count + 1)))):
+            postings = np.frombuffer(b"".join(lists[first:end]), _POSTING)
+            gains = np.repeat(weights[first:end], sizes[first:end])
+            gains *= postings["weight"]
+            np.add.at(own, postings["place"].astype(np.intp), gains)
+        return sums
+
+    def _finalists(self, factors: np.ndarray, sums: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, the places whose products come close to its ``k``-th largest."""
+        rests = np.minimum(
+            factors @ self._maxima.T, np.outer(np.linalg.norm(factors, axis=1), self._longest)
+        )
+        best_sums = sums.reshape(*rests.shape, BLOCK_SIZE).max(axis=2)
+        bounds, found = rests + best_sums, [np.empty((3, 0))]
+        best = np.full((len(factors), k), _LEAST_PRODUCT, np.float32)
+        # The short lists alone already set a bar.
+        bars = np.partition(np.hstack([best, best_sums]), -k, axis=1)[:, -k] * _MARGIN
+        for block in range(bounds.shape[1]):
+            if not len(asking := np.flatnonzero(bounds[:, block] >= bars)):
+                continue
+            products = self._read_block(block, factors[asking])
+            products += sums[asking, block * BLOCK_SIZE : (block + 1) * BLOCK_SIZE]
+            gains = products.max(axis=1) >= bars[asking]
+            asking, products = asking[gains], products[gains]
+            best[asking] = np.partition(np.hstack([best[asking], products]), -k, axis=1)[:, -k:]
+            bars[asking] = np.maximum(bars[asking], best[asking, 0] * _MARGIN)
+            rows, columns = np.divmod(np.flatnonzero(products >= bars[asking, None]), BLOCK_SIZE)
+            found.append([asking[rows], block * BLOCK_SIZE + columns, products[rows, columns]])
+        owners, places, products = np.hstack(found)
+        left = np.flatnonzero(products >= bars[owners.astype(int)])
+        left = left[np.argsort(owners[left])]
+        firsts = np.searchsorted(owners[left], np.arange(1, len(bars)))
+        return np.split(places[left].astype(int), firsts)
+
+    def _read_block(self, block: int, factors: np.ndarray) -> np.ndarray:
+        return factors @ self._dense[block * BLOCK_SIZE : (block + 1) * BLOCK_SIZE].T

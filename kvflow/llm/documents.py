@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from kvflow.functions.types import quoted
 from kvflow.llm.arrays import run_starts
 from kvflow.session import map_batches
+from kvflow.sources import filesystem
 
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 20
@@ -92,3 +95,12 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
     filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
     for start, end in pairwise([*run_starts(filled // SLICE_BYTES), len(batch)]):
         yield batch.slice(start, end - start).columns
+
+
+def stored_batches(folder: str, columns: list[str] | None = None) -> Iterator[pa.RecordBatch]:
+    """A stored table as a task reads it by itself; at least one batch, even if it has no rows."""
+    for path in sorted(entry.path for entry in filesystem.children(folder)):
+        if not posixpath.basename(path).startswith(filesystem.HIDDEN_PREFIXES):
+            with filesystem.open_input(path) as stream:
+                table = pq.ParquetFile(stream).read(columns, use_threads=False)
+            yield from table.to_batches() or [pa.RecordBatch.from_pylist([], table.schema)]

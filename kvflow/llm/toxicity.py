@@ -1,17 +1,21 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A few words make a long text toxic, and over all words its nearest texts would be those on the same
-topic. The vector space is therefore spanned by the terms that depend on the label, as is usual for
-nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997). A term is a lower-case word, or
-its first four or six characters. One more term counts all words, so that the angle of a vector
-tells a stray match in a long text from a text that is full of them.
+Every word of the examples is a term. A few words make a long text toxic, though, and by TF-IDF
+alone its nearest texts would be those on the same topic. So a term's weight is raised by how surely
+it speaks for toxicity, as in supervised term weighting (Lan, Tan, Su and Lu, TPAMI 2009). The first
+four or six characters of words are further terms where they speak for it too, so that an unseen
+form of a toxic word still counts.
+
+The model's tables lie in the shared folder, and each worker builds its index from them once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +23,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kvflow.formats.bloom import hashes_of
 from kvflow.llm.arrays import list_array, offsets_of, split_words, struct_array
-from kvflow.llm.block_max import BlockMaxIndex
-from kvflow.llm.documents import map_values, whole_text
+from kvflow.llm.block_max import BlockMaxIndex, Vectors
+from kvflow.llm.documents import map_values, stored_batches, text_slices, whole_text
 from kvflow.llm.sampling import bounded_sample
-from kvflow.session import materialize, materialize_and_measure, release
+from kvflow.session import (
+    map_batches,
+    materialize,
+    materialize_and_measure,
+    stored_path,
+    temporary_tables,
+)
 from kvflow.sources.catalog import use_all_cores
 
 _STEM_LENGTHS = (4, 6)
-_ANY_WORD = "*"
+_STEM_MARK = "*"
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
-# The likelihood-ratio statistic that one in 1,000 unrelated terms reaches by chance.
-_SIGNIFICANT = 10.83
-
-# Among many examples even everyday words are significant, so a term must also be this many
-# times as common in toxic texts as in clean ones. That keeps the vectors sparse.
-_LEAST_LIFT = 5
-
-# At full weight, a short text with one telling word would lie nearest to those that have none.
-_ANY_WORD_WEIGHT = 0.5
+# A term that is certain to mean toxicity weighs this much more; from the second factor on, a term
+# is called telling. Its toxic share is taken this many standard errors lower than it was seen.
+_MOST_EMPHASIS, _TELLING, _CAUTION = 30, 4, 3
 
 # Added to every cosine distance, so that one identical example does not silence all others.
 _LEAST_DISTANCE = 0.05
@@ -49,80 +54,49 @@ _SCORES = (
 )
 
 
-@dataclass(frozen=True)
-class TermSpace:
-    """The chosen terms, of which the first is any word, and their inverse document frequencies."""
-
-    terms: pa.Array
-    idf: np.ndarray
-
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Offsets, term numbers and weights of the texts' TF-IDF vectors, each of length 1."""
-        rows, terms, counts = _count_terms(texts, self.terms)
-        weights = np.sqrt(counts) * self.idf[terms] * np.where(terms, 1, _ANY_WORD_WEIGHT)
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        return np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples, and the logistic curve that turns their votes into a probability."""
+    """Where the terms and the examples are stored, and the curve from votes to a probability."""
 
-    space: TermSpace
-    index: BlockMaxIndex
-    doc_ids: pa.Array
-    labels: np.ndarray
+    terms_path: str
+    examples_path: str
     neighbours: int
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def vote(self, examples: np.ndarray, similarities: np.ndarray) -> float:
-        """The toxic share of the votes, each weighted by its inverse distance; 0 without any."""
-        weights = 1 / (_LEAST_DISTANCE + 1 - similarities)
-        return weights @ self.labels[examples] / (weights.sum() or 1)
-
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     neighbours: int = 30,
-    max_terms: int = 2_000,
     max_examples: int = 40_000,
     max_example_bytes: int = 128 << 20,
 ) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``toxic`` of 0 or 1) marks.
 
     The examples are a sample of at most ``max_examples`` distinct texts and ``max_example_bytes``,
-    which bounds the model. Document frequencies are counted over all ``docs``. Labels with a null
-    are ignored. Copies and repeated rows form one example with their mean label. If no example is
-    toxic, every score is 0. The nearest ``neighbours`` vote, but no more than about the square root
-    of the number of examples, or a small toxic class would always be outvoted.
+    which bounds the model and the time per scored text. Document frequencies are counted over all
+    ``docs``. Labels with a null are ignored. Copies and repeated rows form one example with their
+    mean label. If no example is toxic, every score is 0. The nearest ``neighbours`` vote, but no
+    more than about the square root of the number of examples, or a small toxic class would always
+    be outvoted.
     """
-    examples, totals = materialize_and_measure(
-        _draw_examples(docs, labels, max_examples, max_example_bytes),
-        n_examples=F.count("*"),
-        n_toxic=F.coalesce(F.sum("toxic"), F.lit(0.0)),
-    )
-    terms = _choose_terms(examples, max_terms, **totals)
-    space = TermSpace(terms, _inverse_frequencies(docs, terms))
-    vectors = materialize(_example_vectors(examples, space))
-
-    # Every vector has the first term. In order of its weight, that term's block maxima are tight.
-    table = vectors.withColumn("first", F.get("weights", 0)).toArrow()
-    table = table.sort_by([("first", "ascending"), ("text_hash", "ascending")])
-    sizes = pc.list_value_length(table["terms"]).to_numpy()
-    postings = [pc.list_flatten(table[name]).to_numpy() for name in ("terms", "weights")]
-    model = ToxicityModel(
-        space=space,
-        index=BlockMaxIndex(offsets_of(sizes), *postings, len(terms)),
-        doc_ids=table["doc_id"].combine_chunks(),
-        labels=table["toxic"].to_numpy(),
-        neighbours=min(neighbours, math.isqrt(len(table)) + 1),
-    )
-    votes = _votes_of_others(vectors, model, table["text_hash"].to_numpy())
-    release(examples, vectors)
-    if not totals["n_toxic"]:
+    with temporary_tables() as work_tables:
+        examples, totals = materialize_and_measure(
+            _draw_examples(docs, labels, max_examples, max_example_bytes),
+            count=F.count("*"),
+            toxic_share=F.coalesce(F.avg("toxic"), F.lit(0.0)),
+        )
+        emphases = materialize(_emphases(examples, totals["toxic_share"]))
+        terms = materialize(_with_weights(emphases, docs))
+        vectors = materialize(_example_vectors(examples, stored_path(terms)))
+        work_tables.remove(terms)
+        work_tables.remove(vectors)
+    neighbours = min(neighbours, math.isqrt(totals["count"]) + 1)
+    model = ToxicityModel(stored_path(terms), stored_path(vectors), neighbours)
+    if not totals["toxic_share"]:
         return model
+    votes = _votes_of_others(vectors, model)
     slope, intercept = _fit_logistic(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
@@ -131,35 +105,91 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row ``doc_id``, the probability ``score`` that it is toxic, and why.
 
     The score is that of the text as a whole: one stray term in a very long text does not raise it.
-    ``terms`` are the model's terms that the text holds, and ``evidence`` lists the examples that
-    voted, nearest first; ties go by a fixed order of their texts. A null text, or one without a
-    word, has no evidence and gets the score of a unanimous vote for clean.
+    ``terms`` are its telling words and stems, and ``evidence`` lists the examples that voted,
+    nearest first; ties go by a fixed order of their texts. A null text, or one that shares no word
+    with an example, has no evidence and gets the score of a unanimous vote for clean. Every row is
+    scored by its own text, so repeated rows stay and score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> list:
-        model = shared.value
-        offsets, terms, weights = model.space.vectors(texts)
-        nearest, searched = [], {}
-        for vector in ((terms[start:end], weights[start:end]) for start, end in pairwise(offsets)):
-            if (key := b"".join(vector)) not in searched:
-                searched[key] = model.index.nearest(*vector, model.neighbours)
-            nearest.append(searched[key])
-        votes = np.array([model.vote(*found) for found in nearest])
-        examples, similarities = map(np.concatenate, zip(*nearest))
+        examples = _examples(model.examples_path, model.terms_path)
+        vectors, telling = _term_space(model.terms_path).describe(texts)
+        nearest = list(examples.index.nearest(vectors, model.neighbours))
+        votes = np.array([examples.vote(*found) for found in nearest])
+        numbers, similarities = map(np.concatenate, zip(*nearest))
         evidence = struct_array(
-            doc_id=model.doc_ids.take(examples),
+            doc_id=examples.doc_ids[numbers],
             similarity=np.minimum(similarities, 1.0),
-            toxic=model.labels[examples],
+            toxic=examples.labels[numbers],
         )
-        return [
-            _logistic(model.slope * votes + model.intercept),
-            list_array(model.space.terms.take(terms), offsets),
-            list_array(evidence, offsets_of([len(found) for found, _ in nearest])),
-        ]
+        evidence = list_array(evidence, offsets_of([len(found) for found, _ in nearest]))
+        return [_logistic(model.slope * votes + model.intercept), telling, evidence]
 
     scores = map_values(docs, _valid_text(), score, _SCORES)
-    return scores.withColumn("terms", F.array_remove("terms", _ANY_WORD))
+    return scores.withColumn("terms", F.sort_array("terms"))
+
+
+class _TermSpace:
+    """A stored table of terms, which are numbered in the order of their 64-bit hashes."""
+
+    def __init__(self, path: str):
+        table = pa.Table.from_batches(stored_batches(path)).sort_by("term")
+        self.columns = {name: table[name].to_numpy() for name in table.column_names}
+        self.hashes = self.columns["term"]
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Text number, term number, count and spelling of each text's known terms."""
+        spellings, rows, places = _occurrences(texts)
+        hashes = hashes_of(spellings).view(np.int64)
+        known = np.argsort(hashes)
+        numbers = np.searchsorted(self.hashes, hashes[known])
+        is_known = numbers < len(self.hashes)
+        is_known[is_known] = self.hashes[numbers[is_known]] == hashes[known[is_known]]
+        known, numbers, ranks = known[is_known], numbers[is_known], np.full(len(hashes), -1)
+        ranks[known] = np.arange(len(known))
+        ranks = ranks[places]
+        rows, ranks, counts = _tally(rows[ranks >= 0], ranks[ranks >= 0])
+        return rows, numbers[ranks], counts, pa.DictionaryArray.from_arrays(known[ranks], spellings)
+
+    def describe(self, texts: pa.Array) -> tuple[Vectors, pa.ListArray]:
+        """The texts' TF-IDF vectors, each of length 1, and their telling terms."""
+        rows, terms, counts, spellings = self.count(texts)
+        weights = np.sqrt(counts) * self.columns["weight"][terms]
+        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        is_telling = self.columns["emphasis"][terms] >= _TELLING
+        telling = spellings.filter(is_telling).dictionary_decode()
+        telling = _per_text(telling, rows[is_telling], texts)
+        return Vectors(offsets, terms.astype(np.int32), weights.astype(np.float32)), telling
+
+
+class _Examples:
+    """A stored table of labelled vectors, and its index."""
+
+    def __init__(self, path: str, n_terms: int):
+        def column(name: str, read=lambda values: values) -> np.ndarray:
+            return np.concatenate([read(batch[0]) for batch in stored_batches(path, [name])])
+
+        self.doc_ids, self.labels, self.hashes = map(column, ["doc_id", "toxic", "text_hash"])
+        entries = (column(name, pc.list_flatten) for name in ("terms", "weights"))
+        vectors = Vectors(offsets_of(column("terms", pc.list_value_length)), *entries)
+        pa.default_memory_pool().release_unused()
+        self.index = BlockMaxIndex(vectors, n_terms, tie_order=self.hashes)
+
+    def vote(self, numbers: np.ndarray, similarities: np.ndarray) -> float:
+        """The toxic share of the votes, weighted by similarity over distance; 0 without any."""
+        weights = similarities / (_LEAST_DISTANCE + 1 - similarities)
+        return weights @ self.labels[numbers] / (weights.sum() or 1)
+
+
+@lru_cache(maxsize=1)
+def _term_space(path: str) -> _TermSpace:
+    return _TermSpace(path)
+
+
+@lru_cache(maxsize=1)
+def _examples(path: str, terms_path: str) -> _Examples:
+    return _Examples(path, len(_term_space(terms_path).hashes))
 
 
 def _valid_text() -> Column:
@@ -167,15 +197,15 @@ def _valid_text() -> Column:
 
 
 def _occurrences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms of some texts, and the text and term number of every occurrence."""
+    """The distinct words and stems of some texts, and the text and the term of each occurrence."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " "))
     coded = words.values.view(pa.string()).dictionary_encode()
     numbers = coded.indices.to_numpy()
     terms, places = [coded.dictionary], [numbers]
-    for length in (0, *_STEM_LENGTHS):
+    for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(coded.dictionary, 0, length).dictionary_encode()
         places.append(sum(map(len, terms)) + stems.indices.to_numpy()[numbers])
-        terms.append(pc.binary_join_element_wise(stems.dictionary, _ANY_WORD, ""))
+        terms.append(pc.binary_join_element_wise(stems.dictionary, _STEM_MARK, ""))
     rows = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
     return pa.concat_arrays(terms), np.tile(rows, len(places)), np.concatenate(places)
 
@@ -185,13 +215,6 @@ def _tally(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _count_terms(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place in ``known`` and count, for every known term of every text, in order."""
-    terms, rows, numbers = _occurrences(texts)
-    places = pc.index_in(terms, known).fill_null(-1).to_numpy()[numbers]
-    return _tally(rows[places >= 0], places[places >= 0])
-
-
 def _per_text(values: np.ndarray | pa.Array, rows: np.ndarray, texts: pa.Array) -> pa.ListArray:
     return list_array(values, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
@@ -208,70 +231,69 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes
     return texts.join(F.broadcast(drawn), ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
 
 
-def _choose_terms(examples: DataFrame, most: int, n_examples: int, n_toxic: float) -> pa.Array:
-    """Of the terms that speak for toxicity, the surest by the likelihood-ratio test."""
+def _emphases(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """``term`` and ``emphasis`` of all words of the examples, and of the stems that are telling."""
 
     def distinct_terms(texts: pa.Array) -> list:
-        terms, *occurrences = _occurrences(texts)
-        rows, numbers, _ = _tally(*occurrences)
-        return [_per_text(terms.take(numbers), rows, texts)]
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
-
-    present = map_values(examples, _valid_text(), distinct_terms, "terms array<string>", ["toxic"])
-    toxic, total = F.sum("toxic"), F.count("*")
-    without = F.when(total < n_examples, log_likelihood(n_toxic - toxic, n_examples - total))
-    overall = log_likelihood(F.lit(n_toxic), F.lit(n_examples))
-    statistic = 2 * (log_likelihood(toxic, total) + without - overall)
-    is_telling = toxic * (n_examples - n_toxic) >= _LEAST_LIFT * (total - toxic) * n_toxic
-    ranked = (
-        present.select("toxic", F.explode("terms").alias("term"))
-        .where(F.col("term") != _ANY_WORD)
-        .groupBy("term")
-        .agg(F.when(is_telling, statistic).alias("statistic"))
-        .where(F.col("statistic") >= _SIGNIFICANT)
-        .orderBy(F.desc("statistic"), "term")
+        spellings, *occurrences = _occurrences(texts)
+        rows, places, _ = _tally(*occurrences)
+        hashes, is_stem = hashes_of(spellings).view(np.int64), pc.ends_with(spellings, _STEM_MARK)
+        return [_per_text(struct_array(term=hashes, is_stem=is_stem).take(places), rows, texts)]
+
+    # The lower end of Wilson's interval, and how far that lies from the usual share towards 1.
+    share, spread = F.avg("toxic"), _CAUTION**2 / F.count("*")
+    margin = F.sqrt(spread * (share * (1 - share) + spread / 4))
+    surely = (share + spread / 2 - margin) / (1 + spread)
+    excess = F.greatest(surely - toxic_share, F.lit(0)) / ((1 - toxic_share) or 1)
+    schema = "terms array<struct<term:long,is_stem:boolean>>"
+    return (
+        map_values(examples, _valid_text(), distinct_terms, schema, ["toxic"])
+        .select("toxic", F.inline("terms"))
+        .groupBy("term", "is_stem")
+        .agg((1 + _MOST_EMPHASIS * excess**2).cast("float").alias("emphasis"))
+        .where(~F.col("is_stem") | (F.col("emphasis") >= _TELLING))
+        .drop("is_stem")
     )
-    return pa.array([_ANY_WORD, *(row.term for row in ranked.take(most))])
 
 
-def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    def known_terms(texts: pa.Array) -> list:
-        rows, places, _ = _count_terms(texts, terms)
-        return [_per_text(places, rows, texts)]
+def _with_weights(terms: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add ``weight``: a term's emphasis times its inverse frequency among all ``docs``."""
+    path = stored_path(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        space = _term_space(path)
+        holding = np.zeros(len(space.hashes), np.int64)
+        for (texts,) in chain.from_iterable(map(text_slices, batches)):
+            np.add.at(holding, space.count(texts)[1], 1)
+        yield pa.record_batch({"term": space.hashes[holding > 0], "docs": holding[holding > 0]})
 
-    present = map_values(docs, _valid_text(), known_terms, "terms array<int>", keep=())
-    # One more term, which every document has, counts the documents in the same pass.
-    term = F.explode(F.array_append("terms", len(terms))).alias("term")
-    counted = present.select(term).groupBy("term").count().toArrow()
-    frequencies = np.zeros(len(terms) + 1)
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return np.log1p(frequencies[-1] / (1 + frequencies[:-1]))
+    per_task = map_batches(docs.select(_valid_text().alias("text")), count, "term long, docs long")
+    rarities = per_task.groupBy("term").agg(F.log((1 + docs.count()) / F.sum("docs")).alias("idf"))
+    weight = (F.col("emphasis") * F.col("idf")).cast("float").alias("weight")
+    return terms.join(rarities, "term").select("term", "emphasis", weight)
 
 
-def _example_vectors(examples: DataFrame, space: TermSpace) -> DataFrame:
+def _example_vectors(examples: DataFrame, terms_path: str) -> DataFrame:
     def vectorize(texts: pa.Array) -> list:
-        offsets, terms, weights = space.vectors(texts)
+        (offsets, terms, weights), _ = _term_space(terms_path).describe(texts)
         return [list_array(terms, offsets), list_array(weights, offsets)]
 
-    schema, keep = "terms array<int>, weights array<double>", ["doc_id", "text_hash", "toxic"]
+    schema, keep = "terms array<int>, weights array<float>", ["doc_id", "text_hash", "toxic"]
     return map_values(examples, _valid_text(), vectorize, schema, keep)
 
 
-def _votes_of_others(vectors: DataFrame, model: ToxicityModel, hashes: np.ndarray) -> pa.Table:
+def _votes_of_others(vectors: DataFrame, model: ToxicityModel) -> pa.Table:
     """Each example's label, and the vote of its neighbours when it is itself left out."""
-    shared = vectors.sparkSession.sparkContext.broadcast((model, hashes))
-
-    def vote(examples: pa.Array) -> list:
-        model, hashes = shared.value
-        votes = []
-        for example in examples:
-            terms, weights = (example[name].values.to_numpy() for name in ("terms", "weights"))
-            found, similarities = model.index.nearest(terms, weights, model.neighbours + 1)
-            others = np.flatnonzero(hashes[found] != example["text_hash"].as_py())
-            others = others[: model.neighbours]
-            votes.append(model.vote(found[others], similarities[others]))
+
+    def vote(own: pa.StructArray) -> list:
+        examples = _examples(model.examples_path, model.terms_path)
+        *entries, hashes = own.flatten()
+        offsets = offsets_of(entries[0].value_lengths().to_numpy())
+        queries = Vectors(offsets, *(lists.flatten().to_numpy() for lists in entries))
+        nearest, votes = examples.index.nearest(queries, model.neighbours + 1), []
+        for text_hash, (found, similarities) in zip(hashes.to_numpy(), nearest):
+            others = np.flatnonzero(examples.hashes[found] != text_hash)[: model.neighbours]
+            votes.append(examples.vote(found[others], similarities[others]))
         return [votes]
 
     example = F.struct("terms", "weights", "text_hash")

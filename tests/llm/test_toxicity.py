@@ -1,22 +1,23 @@
 """Toxicity: the index against brute force, and accuracy on held-out texts."""
 
+import math
 import os
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kvflow.llm import jobs
 from kvflow.llm.arrays import offsets_of
-from kvflow.llm.block_max import BlockMaxIndex
+from kvflow.llm.block_max import BlockMaxIndex, Vectors
 from kvflow.llm.sampling import bounded_sample
 from kvflow.llm.toxicity import fit_toxicity, score_toxicity
 from kvflow.session import small_table
 from tests.llm.corpus import frame, prose, stored, with_clashes, write_corpus
+from tests.support.stored_files import grouped
 from tests.support.tables import rows_of
 
 # Made up for the tests, to stand for abusive words.
@@ -37,34 +38,55 @@ def model(spark):
     return fit_toxicity(with_clashes(frame(spark, texts)), labels, neighbours=5)
 
 
-def index_of(matrix):
+def sparse(matrix):
     rows, terms = np.nonzero(matrix)
-    sizes = np.count_nonzero(matrix, axis=1)
-    return BlockMaxIndex(offsets_of(sizes), terms, matrix[rows, terms], matrix.shape[1])
+    return Vectors(offsets_of(np.count_nonzero(matrix, axis=1)), terms, matrix[rows, terms])
+
+
+def index_of(matrix):
+    return BlockMaxIndex(sparse(matrix), matrix.shape[1])
+
 
+def brute_force_vectors(texts, toxic, queries):
+    """The weighted TF-IDF vectors of all texts, as dicts."""
 
-@pytest.mark.parametrize("density", [0.001, 0.02, 0.5])
+    def terms_of(text):
+        return Counter(term for w in text.split() for term in (w, f"{w[:4]}*", f"{w[:6]}*"))
+
+    usual, weights = sum(toxic) / len(toxic), {}
+    holders = grouped((term, mark) for text, mark in zip(texts, toxic) for term in terms_of(text))
+    for term, marks in holders.items():
+        n, share = len(marks), sum(marks) / len(marks)
+        surely = (n * share + 4.5 - 3 * math.sqrt(n * share * (1 - share) + 2.25)) / (n + 9)
+        emphasis = 1 + 30 * (max(surely - usual, 0) / (1 - usual)) ** 2
+        if emphasis >= 4 or not term.endswith("*"):
+            weights[term] = emphasis * math.log((1 + len(texts)) / n)
+    for text in texts + queries:
+        vector = {t: math.sqrt(n) * weights[t] for t, n in terms_of(text).items() if t in weights}
+        yield {term: weight / math.hypot(*vector.values()) for term, weight in vector.items()}
+
+
+@pytest.mark.parametrize("density", [0.001, 0.02, 0.031, 0.5])
 @pytest.mark.parametrize("k", [1, 15, 5000])
 def test_the_index_finds_what_brute_force_finds_ties_included(density, k):
     chance = np.random.default_rng(1)
     matrix = chance.integers(1, 4, (3000, 40)) * (chance.random((3000, 40)) < density) / 4
-    index = index_of(matrix)
-    for query in chance.integers(1, 4, (30, 40)) * (chance.random((30, 40)) < 0.1) / 4:
+    queries = chance.integers(1, 4, (140, 40)) * (chance.random((140, 40)) < 0.1) / 4
+    nearest = index_of(matrix).nearest(sparse(queries), k)
+    for query, (found, scores) in zip(queries, nearest, strict=True):
         products = matrix @ query
         expected = np.argsort(-products, kind="stable")[: min(k, np.count_nonzero(products))]
-        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], k)
         assert found.tolist() == expected.tolist()
         assert scores.tolist() == products[expected].tolist()
 
 
 def test_blocks_that_cannot_hold_a_neighbour_are_not_read(monkeypatch):
     index, read = index_of(np.linspace(0.1, 1, 6400)[:, None]), []
-    accumulate = index._accumulate
-    monkeypatch.setattr(
-        index, "_accumulate", lambda runs, *rest: read.extend(runs) or accumulate(runs, *rest)
-    )
-    assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [6399, 6398]
-    assert len(read) < 20
+    read_block = index._read_block
+    monkeypatch.setattr(index, "_read_block", lambda n, rest: read.append(n) or read_block(n, rest))
+    ((found, _),) = index.nearest(sparse(np.ones((1, 1))), 2)
+    assert found.tolist() == [6399, 6398]
+    assert len(read) == 1
 
 
 def test_unseen_texts_are_scored_by_their_whole_text(spark, model):
@@ -82,18 +104,22 @@ def test_unseen_texts_are_scored_by_their_whole_text(spark, model):
     assert INSULTS[3] in scores[1].terms
 
 
-def test_evidence_is_the_nearest_examples_by_cosine(spark, model):
+def test_evidence_and_scores_match_brute_force(spark, model):
     texts, toxic = labelled_texts(200)
-    query = f"{INSULTS[0]} {INSULTS[0]} {INSULTS[2]}"
-    offsets, terms, weights = model.space.vectors(pa.array([*texts, query]))
-    matrix = np.zeros((201, len(model.space.terms)))
-    matrix[np.repeat(np.arange(201), np.diff(offsets)), terms] = weights
-    cosines = matrix[:-1] @ matrix[-1] / np.linalg.norm(matrix[-1])
-
-    evidence = score_toxicity(frame(spark, [query]), model).first().evidence
-    assert [row.similarity for row in evidence] == pytest.approx(sorted(cosines)[:-6:-1])
-    assert all(row.similarity == pytest.approx(cosines[row.doc_id]) for row in evidence)
-    assert all(row.toxic == toxic[row.doc_id] for row in evidence)
+    queries = [f"{INSULTS[0]} {INSULTS[0]}s {INSULTS[2]}", f"{prose('a', 900)} {INSULTS[1]}"]
+    queries += [prose(seed, 60) for seed in "bcd"]
+    vectors = list(brute_force_vectors(texts, toxic, queries))
+    scores = score_toxicity(frame(spark, queries), model).orderBy("doc_id").collect()
+    for query, row in zip(vectors[200:], scores, strict=True):
+        cosines = [sum(w * other.get(t, 0) for t, w in query.items()) for other in vectors[:200]]
+        nearest = sorted(range(200), key=lambda n: -cosines[n])[:5]
+        expected = [(n, pytest.approx(cosines[n], rel=1e-5), toxic[n]) for n in nearest]
+        assert list(map(tuple, row.evidence)) == expected
+        votes = {n: cosines[n] / (1.05 - cosines[n]) for n in nearest}
+        share = sum(vote * toxic[n] for n, vote in votes.items()) / sum(votes.values())
+        odds = math.exp(model.slope * share + model.intercept)
+        assert row.score == pytest.approx(odds / (1 + odds), rel=1e-4)
+    assert len({frozenset(found.doc_id for found in row.evidence) for row in scores}) == 5
 
 
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
@@ -107,12 +133,14 @@ def test_scores_are_calibrated_when_labels_are_noisy(spark):
     assert means == pytest.approx({True: 0.7, False: 0.1}, abs=0.06)
 
 
-def test_a_word_that_is_common_in_clean_texts_is_no_term_however_significant(spark):
+def test_a_word_that_is_common_in_clean_texts_makes_no_text_toxic(spark):
     texts, toxic = labelled_texts(400)
     texts = [text + " everyday" * (n % 2 == 0) for n, text in enumerate(texts)]
     labels = small_table(spark, list(enumerate(toxic)), "doc_id long, toxic int")
-    terms = fit_toxicity(frame(spark, texts), labels).space.terms.to_pylist()
-    assert "everyday" not in terms and set(INSULTS) < set(terms)
+    queries = frame(spark, [f"{prose('new', 60)} everyday", " ".join(["everyday", *INSULTS])])
+    model = fit_toxicity(frame(spark, texts), labels)
+    clean, rude = sorted(score_toxicity(queries, model).collect())
+    assert clean.score < 0.1 and "everyday" not in rude.terms and set(INSULTS) < set(rude.terms)
 
 
 def test_held_out_labels_change_nothing(spark, tmp_path_factory):
