@@ -7,32 +7,27 @@ non-ASCII characters, with A-Z in lower case: other case, spacing and punctuatio
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kvflow.functions.types import quoted
-from kvflow.llm.arrays import Words, split_words
+from kvflow.llm.arrays import Words, ranges, run_starts, split_words
 from kvflow.llm.documents import map_values, pack, whole_text
-from kvflow.operators.joins import lookup_join
-from kvflow.session import materialize, release
+from kvflow.llm.word_automaton import WordAutomaton
 
-# An automaton takes about 100 bytes of every Python worker's memory per byte of benchmark text.
-MAX_AUTOMATON_BYTES = 2 << 20
+# The automaton takes about 25 bytes of every Python worker's memory per byte of benchmark prose.
+MAX_BENCHMARK_BYTES = 64 << 20
 
 _SPANS = "array<struct<first_word:bigint,end_word:bigint,start:bigint,end:bigint>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
-Item = tuple[str, bytes]
-
 
 def find_contamination(
     docs: DataFrame,
@@ -40,7 +35,7 @@ def find_contamination(
     text_columns: Sequence[str] = ("text",),
     window_words: int = 10,
     keep: Sequence[str] = ("doc_id",),
-    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """For each row the columns ``keep``, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
@@ -50,29 +45,25 @@ def find_contamination(
     occurring windows, as sorted strings. ``spans`` are the maximal runs of hit words, by word
     number and by code point of the original text, ends excluded.
 
-    A null text has no words. Benchmark rows with one id are one item, and a null id reads as the
-    empty one. The texts are scanned once, without a shuffle. Only a benchmark of more than
-    ``max_automaton_bytes`` takes several automata and as many passes, with the same result.
-    Between passes only the findings are stored, never the texts.
+    A null text has no words, and a repeated row is reported each time. Benchmark rows with one id
+    are one item, and a null id reads as the empty one. The texts are scanned once, without a
+    shuffle. A benchmark of more than ``max_benchmark_bytes`` raises a ``ValueError``; raise that
+    bound as far as the workers' memory allows.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    rows = docs.select(
-        F.struct(*map(quoted, keep)).alias("kept"),
-        whole_text().cast("binary").alias("text"),
-        F.array().cast("array<string>").alias("item_ids"),
-        F.array().cast(_SPANS).alias("spans"),
-    )
-    parts = _benchmark_parts(benchmark, text_columns, max_automaton_bytes)
-    part, earlier = next(parts), []
-    for following in parts:
-        hits = _scan(_with_digest(rows), part, window_words, ["digest"]).where("n_hit > 0")
-        earlier.append(materialize(hits.dropDuplicates(["digest"])))
-        part = following
-    found = _scan(_with_findings(rows, earlier) if earlier else rows, part, window_words, ["kept"])
-    findings = found.columns[1:]
-    carried = [found["kept"][name].alias(name) for name in keep if name.lower() not in findings]
-    return found.select(*carried, *findings)
+    items = _bounded_items(benchmark, text_columns, max_benchmark_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(_Matcher(items, window_words))
+
+    def scan(texts: pa.Array) -> list:
+        words, item_ids, spans = split_words(texts), [[]] * len(texts), [[]] * len(texts)
+        for row, found, runs in shared.value.matches(words):
+            item_ids[row] = found
+            spans[row] = _locate(runs, texts[row].as_py(), words, words.offsets[row])
+        n_hit = [sum(span["end_word"] - span["first_word"] for span in row) for row in spans]
+        return [np.diff(words.offsets), n_hit, item_ids, spans]
+
+    return map_values(docs, whole_text().cast("binary"), scan, _FINDINGS, keep)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -81,109 +72,77 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return found.where("n_hit = 0").select("row.*")
 
 
-def _benchmark_parts(
-    benchmark: DataFrame, text_columns: Sequence[str], max_bytes: int
-) -> Iterator[list[Item]]:
-    """The benchmark's texts in lists of at most ``max_bytes``, or of one longer text."""
+def _bounded_items(benchmark: DataFrame, text_columns: Sequence[str], max_bytes: int) -> pa.Table:
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array(*text_columns).cast("array<binary>")).alias("text"),
     ).where(F.length("text") > 0)
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    part, size = [], 0
-    # The iterator fetches one partition at a time, so these are made as small as the lists.
-    for item_id, text in items.repartition(total // max_bytes + 1).toLocalIterator():
-        if part and size + len(text) > max_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item_id, bytes(text)))
-        size += len(text)
-    yield part
-
-
-def _with_digest(rows: DataFrame) -> DataFrame:
-    """Findings depend on the text alone, so they are filed under its digest."""
-    return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
-
-
-def _with_findings(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """``rows`` with the items and spans of the stored ``passes``, which are released."""
-    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
-    findings = materialize(reduce(DataFrame.union, passes).groupBy("digest").agg(*gathered))
-    release(*passes)
-    texts = _with_digest(rows).selectExpr("kept", "text", "digest", "hash(string(kept)) AS spread")
-    return lookup_join(texts, findings, "digest", spread_by="spread")
-
-
-def _scan(rows: DataFrame, items: list[Item], window_words: int, keep: list[str]) -> DataFrame:
-    """Add the occurrences of ``items`` to those that ``rows`` hold already."""
-    shared = rows.sparkSession.sparkContext.broadcast(_Matcher(items, window_words))
-
-    def scan(inputs: pa.StructArray) -> list:
-        texts, item_ids, spans = inputs.flatten()
-        item_ids, spans, words = item_ids.to_pylist(), spans.to_pylist(), split_words(texts)
-        for row, (found, runs) in enumerate(shared.value.matches(words)):
-            runs += [(span["first_word"], span["end_word"]) for span in spans[row] or ()]
-            item_ids[row] = sorted(found.union(item_ids[row] or ()))
-            text = texts[row].as_py() if runs else b""
-            spans[row] = _locate(_merge(runs), text, words, words.offsets[row])
-        n_hit = [sum(span["end_word"] - span["first_word"] for span in row) for row in spans]
-        return [np.diff(words.offsets), n_hit, item_ids, spans]
+    size = items.agg(F.sum(F.length("text") + F.octet_length("item_id"))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"The benchmark takes {size} bytes; the automaton may hold {max_bytes}")
+    return items.toArrow()
+
+
+class _Windows(NamedTuple):
+    """The automaton, and the accepting ``states`` in order, each once per item, with its width."""
 
-    return map_values(rows, F.struct("text", "item_ids", "spans"), scan, _FINDINGS, keep)
+    automaton: WordAutomaton
+    states: np.ndarray
+    items: np.ndarray
+    widths: np.ndarray
 
 
 class _Matcher:
-    """Travels as the benchmark's texts; each worker builds the much larger automaton once."""
+    """Travels as the benchmark's numbered words; each worker builds the larger automaton once."""
 
-    def __init__(self, items: list[Item], window_words: int):
-        self._item_ids = [item_id for item_id, _ in items]
-        self._words = split_words(pa.array([text for _, text in items], pa.binary()))
-        self._alphabet = self._words.values.unique()
-        self._window_words = window_words
+    def __init__(self, items: pa.Table, window_words: int):
+        words = split_words(items["text"])
+        self._item_ids = items["item_id"].unique().sort()
+        self._owners = pc.index_in(items["item_id"], self._item_ids).to_numpy()
+        self._alphabet, self._offsets = words.values.unique(), words.offsets
+        self._own_symbols, self._window_words = self._symbols(words), window_words
 
-    def _symbols(self, words: Words) -> str:
-        """One character per word; all words that the benchmark lacks share the first."""
-        numbers = pc.index_in(words.values, self._alphabet).fill_null(-1).to_numpy() + 1
-        return numbers.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    def _symbols(self, words: Words) -> np.ndarray:
+        """A number for each word; all words that the benchmark lacks share 0."""
+        return pc.index_in(words.values, self._alphabet).fill_null(-1).to_numpy() + 1
 
     @cached_property
-    def _index(self) -> tuple[ahocorasick.Automaton, list[tuple[str, ...]]]:
-        """An automaton that tells the number and width of each window, and each one's items."""
-        symbols, owners = self._symbols(self._words), defaultdict(set)
-        for item_id, (first, end) in zip(self._item_ids, pairwise(self._words.offsets.tolist())):
-            if width := min(self._window_words, end - first):
-                for start in range(first, end - width + 1):
-                    owners[symbols[start : start + width]].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for number, window in enumerate(owners):
-            automaton.add_word(window, (number, len(window)))
-        automaton.make_automaton()
-        return automaton, list(map(tuple, owners.values()))
-
-    def matches(self, words: Words) -> Iterator[tuple[set[str], list[tuple[int, int]]]]:
-        """For each text, the items that it matches and the word ranges of the matches.
-
-        All items of a benchmark may share an instruction, so a window's items are looked up once
-        per text, however often the window occurs there.
-        """
-        (automaton, owners), symbols = self._index, self._symbols(words)
-        for first, end in pairwise(words.offsets.tolist()):
-            windows, runs = set(), []
-            for last, (number, width) in automaton.iter(symbols[first:end]) if owners else ():
-                windows.add(number)
-                runs.append((last + 1 - width, last + 1))
-            yield set().union(*(owners[number] for number in windows)), runs
-
-
-def _merge(runs: list[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for first, end in sorted(runs):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
+    def _windows(self) -> _Windows:
+        lengths = np.diff(self._offsets)
+        widths = np.minimum(lengths, self._window_words)
+        counts = np.where(widths, lengths - widths + 1, 0)
+        widths, items = np.repeat(widths, counts), np.repeat(self._owners, counts)
+        automaton = WordAutomaton(self._own_symbols, ranges(self._offsets[:-1], counts), widths)
+        _, distinct = np.unique(automaton.accepting << 32 | items, return_index=True)
+        columns = (automaton.accepting, items, widths)
+        return _Windows(automaton, *(column[distinct].astype(np.int32) for column in columns))
+
+    def matches(self, words: Words) -> Iterator[tuple[int, list[str], list[list[int]]]]:
+        """For each text with a match: its number, sorted item ids, and runs of hit words."""
+        automaton, states, items, widths = self._windows
+        # An unknown word before each text keeps windows from reaching across two.
+        parted = np.insert(self._symbols(words), words.offsets[:-1], 0)
+        origins = words.offsets + np.arange(len(words.offsets))
+        if not (found := list(automaton.matches(parted))):
+            return
+        places, accepted = map(np.concatenate, zip(*found))
+        places, accepted = np.sort(places), accepted[np.argsort(places)]
+        rows = np.searchsorted(origins, places) - 1
+        for first, end in pairwise([*run_starts(rows), len(rows)]):
+            ends, own = places[first:end] - origins[rows[first]], accepted[first:end]
+            runs = _merge(ends - widths[np.searchsorted(states, own)], ends)
+            # All items may share an instruction, so a window's items are looked up once per text.
+            low, high = (states.searchsorted(np.unique(own), side) for side in ("left", "right"))
+            item_ids = self._item_ids.take(np.unique(items[ranges(low, high - low)]))
+            yield int(rows[first]), item_ids.to_pylist(), runs
+
+
+def _merge(starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+    """The maximal runs that ranges cover, given in the order of their ``ends``."""
+    starts = np.minimum.accumulate(starts[::-1])[::-1]
+    is_gap = starts[1:] > ends[:-1]
+    bounds = starts[np.append(True, is_gap)], ends[np.append(is_gap, True)]
+    return np.column_stack(bounds).tolist()
 
 
 def _locate(runs: list[list[int]], text: bytes, words: Words, first_word: int) -> list[dict]:

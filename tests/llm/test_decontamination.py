@@ -7,10 +7,9 @@ from collections import defaultdict
 
 import pytest
 
-from kvflow.llm import decontamination, jobs
+from kvflow.llm import jobs
 from kvflow.llm.decontamination import drop_contaminated, find_contamination
-from kvflow.operators import joins
-from kvflow.session import materialize, small_table
+from kvflow.session import small_table
 from tests.llm.corpus import PASSAGE, frame, prose, stored, with_clashes
 from tests.support.tables import assert_same_rows, physical_plan
 
@@ -49,39 +48,32 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
     assert_same_rows(jobs.benchmark_contamination(spark, corpus_dir).drop("spans"), expected)
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [1 << 20, 60])
-def test_overlapping_windows_with_one_automaton_and_with_several(spark, max_automaton_bytes):
+@pytest.mark.parametrize("width", [1, 4, 9])
+def test_overlapping_and_nested_windows(spark, width):
     chance = random.Random(0)
     texts = [" ".join(chance.choices("abcDé", k=chance.randint(0, 30))) for _ in range(200)]
     items = [" ".join(chance.choices("aBcdé", k=chance.randint(2, 7))) for _ in range(15)]
-    found = find_contamination(
-        frame(spark, texts),
-        benchmark_of(spark, items),
-        window_words=4,
-        max_automaton_bytes=max_automaton_bytes,
-    )
-    assert_same_rows(found.drop("spans"), brute_force(enumerate(texts), enumerate(items), 4))
-
-
-@pytest.mark.parametrize("broadcast_rows", [joins.MAX_LOOKUP_ROWS, 0])
-def test_several_passes_store_findings_alone(spark, as_if_large, monkeypatch, broadcast_rows):
-    stored_sizes = []
-
-    def measured(rows):
-        table = materialize(rows)
-        stored_sizes.append(table.count())
-        assert "text" not in table.columns
-        return table
-
-    monkeypatch.setattr(decontamination, "materialize", measured)
-    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", broadcast_rows)
-    texts = [None, "", *["Red fox, grey owl"] * 20, *(prose(n, 9) for n in range(20))]
-    docs = frame(spark, texts).selectExpr("*", "map(doc_id, 1) AS digest")
-    benchmark = benchmark_of(spark, ["red fox", "fox grey", "grey owl", "no match"])
-    options = {"benchmark": benchmark, "keep": ["doc_id", "digest"]}
-    several = find_contamination(docs, max_automaton_bytes=8, **options).orderBy("doc_id")
-    assert several.collect() == find_contamination(docs, **options).orderBy("doc_id").collect()
-    assert max(stored_sizes) == 1
+    found = find_contamination(frame(spark, texts), benchmark_of(spark, items), window_words=width)
+    assert_same_rows(found.drop("spans"), brute_force(enumerate(texts), enumerate(items), width))
+
+
+def test_ten_megabytes_of_benchmark_take_one_scan_and_more_than_the_bound_are_refused(spark):
+    words = "transform(sequence(1, 40), n -> concat('word', pmod(hash(id, n), 50000)))"
+    benchmark = spark.range(27_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    texts = [row.text for row in benchmark.where("item_id IN (0, 26999)").collect()]
+    docs = frame(spark, [*texts, prose(0, 99)]).coalesce(1)
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark)
+    assert_same_rows(found.select("n_hit", "item_ids"), [(40, ["0"]), (40, ["26999"]), (0, [])])
+    assert scanned.value == 3
+    with pytest.raises(ValueError, match="may hold 10000000"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=10_000_000)
 
 
 def test_an_instruction_that_all_items_share_may_fill_a_long_text(spark):
