@@ -155,9 +155,10 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, in the order of ``turn``.
 
     Returns ``conv_id``, ``section``, ``part``, the ``text``, its ``loss_spans`` in code points and
-    ``n_escaped``, the number of turns that needed escaping. An ordinary conversation is one row,
-    which ``is_whole``. A long one is spread over tasks in sections of ``turns_per_part`` turn
-    numbers, and no part of a section holds more turns than that; in order, its texts add up.
+    ``n_escaped``, the number of turns that needed escaping. A conversation of up to
+    ``turns_per_part`` turns is one row, which ``is_whole``, however its turns are numbered. A
+    longer one is spread over tasks in sections of that many turn numbers, and no part of a section
+    holds more turns than that; in order, its texts add up.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     a repeated row is a further turn. Rows without a ``conv_id`` form one conversation.
@@ -165,26 +166,28 @@ def format_conversations(
 
     def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
         for (conv_id, section, is_whole), members in groupby(rows, itemgetter(0, 1, 2)):
-            spoken, part = map(itemgetter(3, 4), members), 0
-            while chunk := list(islice(spoken, turns_per_part)):
+            said, part = map(itemgetter(3, 4), members), 0
+            while chunk := list(islice(said, turns_per_part)):
                 yield conv_id, section, part, *template.render(chunk), is_whole
                 part += 1
 
-    sectioned = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / turns_per_part).alias("section"),
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    spoken = turns.select(
+        conv_id,
+        F.struct(conv_id).alias("key"),
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
         "turn",
     )
-    sections = sectioned.groupBy("conv_id", "section").count()
-    n_parts = F.sum(F.ceil(F.col("count") / turns_per_part)).alias("n_parts")
-    split = materialize(sections.groupBy("conv_id").agg(n_parts).where("n_parts > 1"))
+    long_ones = materialize(spoken.groupBy("key").count().where(F.col("count") > turns_per_part))
+    is_whole = F.col("count").isNull().alias("is_whole")
+    section = F.when(is_whole, 0).otherwise(F.floor(F.col("turn") / turns_per_part))
     ordered = (
-        lookup_join(sectioned, split, "conv_id", spread_by="turn")
+        lookup_join(spoken, long_ones, "key", spread_by="turn")
+        .select("conv_id", section.alias("section"), is_whole, "role", "text", "turn")
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .selectExpr("conv_id", "section", "n_parts IS NULL AND conv_id IS NOT NULL", "role", "text")
+        .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+        .drop("turn")
     )
     return _map_rows(ordered, parts, f"{_PART}, is_whole boolean")
 

@@ -85,3 +85,19 @@ def test_a_long_conversation_is_split_into_parts_that_add_up(spark, as_if_large)
     parts = formatted.orderBy(formatted["section"].asc_nulls_last(), "part").collect()
     assert len(parts) == 8 and "".join(part.text for part in parts) == whole
     assert_same_rows(read_back(formatted), [(*next(digests(rows)), len(whole), 70)])
+
+
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    said = [(0, "user", "a"), (1000, "assistant", "b"), (None, "user", "c")]
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in said]
+    turns = small_table(spark, rows, "conv_id long, turn long, role string, text string")
+    text = "[INST]a[/INST]<s>b</s>[INST]c[/INST]"
+    formatted = format_conversations(turns).select("conv_id", "text", "is_whole")
+    assert_same_rows(formatted, [(1, text, True), (None, text, True)])
+
+
+def test_a_conversation_that_imitates_the_template_reads_back(spark):
+    rows = [(-1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(["user", "assistant"])]
+    turns = small_table(spark, rows, "conv_id long, turn long, role string, text string")
+    result = read_back(format_conversations(turns)).drop("formatted_chars")
+    assert_same_rows(result, [(*next(digests(rows)), 2)])
