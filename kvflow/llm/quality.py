@@ -6,7 +6,9 @@ is a menu, footer or notice. Only hashes of lines are shuffled to count them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ class QualityRules:
     A line is boilerplate if it is in more than ``max_line_share`` of its host's documents. That
     limit is raised to ``always_allowed`` documents for small hosts, and lowered to
     ``most_allowed`` for large ones.
+
+    Near copies of one text share nearly all their lines, and would all be depleted. With
+    ``keep_originals``, a depleted document gets back the lines of which it has the smallest id
+    among the holders, if that saves it. Each boilerplate line thus stays under one id at most.
     """
 
     host_column: str = "source"
@@ -38,6 +44,14 @@ class QualityRules:
     most_allowed: int = 1_000
     min_words_left: int = 20
     min_share_left: float = 0.3
+    keep_originals: bool = False
+
+
+class SparedLines(NamedTuple):
+    """Boilerplate that a later step needs: a ``line`` that passes, in a ``text`` that does."""
+
+    line: Callable[[Column], Column]
+    text: Callable[[Column], Column]
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -59,11 +73,21 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return judged.select("key.doc_id", *judged.drop("key", "row").columns)
 
 
-def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, without their boilerplate lines."""
+def apply_quality_rules(
+    docs: DataFrame, rules: QualityRules = QualityRules(), spared: SparedLines | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, without their boilerplate lines.
+
+    ``spared`` lines stay, though they count as boilerplate for the verdict. A column ``n_chars`` is
+    set to the length of the resulting text.
+    """
 
     def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "boilerplate_lines")
+        cut = F.col("boilerplate_lines")
+        if spared:
+            others = F.filter(cut, lambda number: ~spared.line(lines[number]))
+            cut = F.when((F.size(others) < F.size(cut)) & spared.text(text), others).otherwise(cut)
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     text = F.col("row.text")
@@ -78,19 +102,28 @@ def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
         .select("row", "key", F.inline(F.array(_statistics(F.col("text")))))
         .join(_boilerplate(docs, rules), "key", "left")
     )
-    n_words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
+    n_words, lines = F.col("n_words"), F.coalesce("removed", F.array())
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
     needed = F.greatest(F.lit(rules.min_words_left), rules.min_share_left * n_words)
+
+    def words_in(some: Column) -> Column:
+        return F.aggregate(some["words"], F.lit(0).cast("long"), lambda total, n: total + n)
+
+    if rules.keep_originals:
+        borrowed = F.filter(lines, lambda line: ~line["is_first"])
+        is_saved = (n_words - words_in(lines) < needed) & (n_words - words_in(borrowed) >= needed)
+        lines = F.when(is_saved, borrowed).otherwise(lines)
+    removed = words_in(lines)
     depleted = (removed > 0) & (n_words - removed < needed)
     verdict = {
         "base_failed": base_failed,
         "kept": ~base_failed & ~depleted,
-        "boilerplate_lines": F.coalesce("removed_lines", F.array()),
+        "boilerplate_lines": lines["number"],
         "n_boilerplate_words": removed,
         "depleted": depleted,
     }
-    return measured.withColumns(verdict).drop("removed_lines", "removed_words")
+    return measured.withColumns(verdict).drop("removed")
 
 
 def _statistics(text: Column) -> Column:
@@ -146,7 +179,7 @@ def _line_hashes(docs: DataFrame, host_column: str) -> DataFrame:
 
 
 def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """``key``, ``removed_lines`` and ``removed_words`` of the documents that have boilerplate."""
+    """``key`` and the ``removed`` lines of the documents that have boilerplate."""
     lines = materialize(_line_hashes(docs, rules.host_column))
     documents = F.count_distinct("key.content")
     hosts = materialize(
@@ -156,20 +189,19 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
     shared = (
         lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.min("key.doc_id").alias("first_id"))
         .where(F.col("documents") > rules.always_allowed)
     )
     limit = F.least(rules.max_line_share * F.col("host_documents"), F.lit(rules.most_allowed))
     frequent = materialize(
         lookup_join(shared, hosts, "host", spread_by="line")
         .where(F.col("documents") > limit)
-        .select("line", "documents")
+        .select("line", "documents", "first_id")
     )
-    removed = F.sort_array(F.collect_set(F.struct("number", "words")))
-    words = F.aggregate(removed["words"], F.lit(0).cast("long"), lambda total, n: total + n)
+    is_first = F.col("key.doc_id").eqNullSafe(F.col("first_id")).alias("is_first")
     return (
         lookup_join(lines, frequent, "line", spread_by="key")
         .where("documents IS NOT NULL")
         .groupBy("key")
-        .agg(removed["number"].alias("removed_lines"), words.alias("removed_words"))
+        .agg(F.sort_array(F.collect_set(F.struct("number", "words", is_first))).alias("removed"))
     )

@@ -20,18 +20,22 @@ from kvflow.session import materialize
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAME = "password|passwd|secret|token|api_?key"
 _KEY_NAME = "pwd(?!=/)|passphrase|(?:secret|access|account|private)_?key"
-_IN_VALUE = r"""[^\s"';]"""
+_PLAIN = "[A-Za-z0-9+/_.=-]"
+
+# A value may hold any punctuation. In quotes it runs to the closing one. Otherwise it ends at white
+# space, at a quote that closes something around it, or at a semicolon before the next setting.
+_VALUE = (
+    r"""(?=.{4})(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')[^'\n]++(?=')"""
+    r"""|(?=\S{4})(?:[^\s\ufeff"';]++|["'](?![\s,;)\]}>/]|\z)"""
+    r"""|;(?![\s"']|\z|[a-z_\x20]{1,32}=))++)"""
+)
 
 # The parts of credentials. Each pattern is matched by itself, leftmost and without overlaps.
 PATTERNS = {
-    "assign": rf"(?i)({_SECRET_NAME}){_IS}([A-Za-z0-9+/_.=-]+)",
+    "assign": rf"(?i)({_SECRET_NAME}){_IS}({_PLAIN}+)",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "labelled": (
-        rf"(?i)(?:{_KEY_NAME}){_IS}{_IN_VALUE}{{4,}}"
-        rf"|(?:{_SECRET_NAME}){_IS}[A-Za-z0-9+/_.=-]{{0,128}}+[!#$%*@^~]{_IN_VALUE}*"
-        r"|bearer\x20+[A-Za-z0-9+/_.=-]{16,}"
-    ),
+    "labelled": rf"(?i)(?:{_KEY_NAME}|{_SECRET_NAME})(?>{_IS}){_VALUE}|bearer\x20+{_PLAIN}{{16,}}",
     "opaque": r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_-]{24,}={0,2}",
     "url_login": r"//[^\s/:@]+:[^\s/@]+@",
     "account": (
@@ -50,7 +54,8 @@ PATTERNS = {
 SCOPE_END = r"\n(?:\[[^\[\]\n]+\])?[\x20\t\r]*(?=\n)"
 
 BASE_KINDS = ["assign", "access", "hex"]
-KINDS = [*BASE_KINDS, "short_assign", "labelled", "opaque", "url_login", "account", "endpoint"]
+SURE_KINDS = [*BASE_KINDS, "whole_assign"]
+KINDS = [*SURE_KINDS, "short_assign", "labelled", "opaque", "url_login", "account", "endpoint"]
 
 # For each kind of secret, the identifiers and endpoints that make it part of a credential.
 COMPLEMENTS = {
@@ -71,9 +76,10 @@ def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
     A span has ``start`` and ``end`` in code points, the end excluded, a ``kind``, and as
     ``partner`` the start of its nearest complementary part, if it has one. Those of ``BASE_KINDS``
     are always reported: 12 or more characters assigned to a name like ``password``, an access key
-    id, and 16 or more hex digits. The others need a partner within ``max_gap`` code points and
-    within their scope. Among them, ``labelled`` is a value that its label gives away: a key in a
-    settings file or connection string, a bearer token, or a password with punctuation.
+    id, and 16 or more hex digits. So is ``whole_assign``, such an assignment up to the end of a
+    value that goes on after punctuation. The others need a partner within ``max_gap`` code points
+    and within their scope. Among them, ``labelled`` is a value that its label gives away: a key in
+    a settings file or connection string, a bearer token, or a password with punctuation.
 
     A null or empty text has no spans. Every row is judged by its own text, whether or not its id
     is null or repeats. Only positions are shuffled and stored, never the secrets.
@@ -82,7 +88,11 @@ def find_secrets(docs: DataFrame, max_gap: int = 200) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, max_gap: int = 200, mask: str = "[REDACTED]") -> DataFrame:
-    """All rows of ``docs``, with one ``mask`` per stretch that :func:`find_secrets` reports."""
+    """All rows of ``docs``, with one ``mask`` per stretch that :func:`find_secrets` reports.
+
+    Texts without spans stay as they are, null included. A column ``n_chars`` is set to the length
+    of the resulting text.
+    """
     text, spans = F.col("row.text"), F.col("spans")
 
     def masked(wide: Column) -> Column:
@@ -99,12 +109,26 @@ def redact_secrets(docs: DataFrame, max_gap: int = 200, mask: str = "[REDACTED]"
     return unpack(_with_spans(docs, max_gap), redacted)
 
 
+def may_complete_a_secret(line: Column) -> Column:
+    """Whether ``line`` holds an identifier or endpoint, without which a secret may be missed."""
+    return _holds_any(line, {kind for kinds in COMPLEMENTS.values() for kind in kinds})
+
+
+def may_hold_a_secret(text: Column) -> Column:
+    """Whether ``text`` holds anything that a complementary part would show to be a secret."""
+    return _holds_any(text, set(COMPLEMENTS))
+
+
+def _holds_any(text: Column, kinds: set[str]) -> Column:
+    return reduce(or_, (text.rlike(pattern) for kind, pattern in PATTERNS.items() if kind in kinds))
+
+
 def _with_spans(docs: DataFrame, max_gap: int) -> DataFrame:
     """Packed ``docs`` with their ``spans``, and the ``gaps`` before each stretch of them."""
     if max_gap < 1:
         raise ValueError("The gap between parts must be allowed at least one character")
     parts = materialize(_parts(docs.select(row_key().alias("key"), whole_text().alias("text"))))
-    base = parts.where(F.col("kind").isin(BASE_KINDS)).select("key", "start", "kind", "end")
+    base = parts.where(F.col("kind").isin(SURE_KINDS)).select("key", "start", "kind", "end")
     reported = (
         base.unionByName(_linked(parts, max_gap), allowMissingColumns=True)
         .repartition("key")
@@ -134,6 +158,10 @@ def _kind_of(pattern_name: str, match: Column) -> Column:
         assigned = F.length(F.regexp_extract(match, PATTERNS["assign"], 2))
         kind = F.when(assigned >= _MIN_ASSIGNED, "assign")
         return kind.when(assigned >= _MIN_SHORT_ASSIGNED, "short_assign")
+    if pattern_name == "labelled":
+        is_plain = match.rlike(rf"\A{PATTERNS['assign']}\z")
+        goes_on = match.rlike(rf"(?is)(?:{_SECRET_NAME}){_IS}{_PLAIN}{{{_MIN_ASSIGNED},}}+.")
+        return F.when(goes_on, "whole_assign").when(~is_plain, "labelled")
     if pattern_name == "opaque":
         return F.when(match.rlike("[a-z]") & match.rlike("[A-Z]") & match.rlike("[0-9]"), "opaque")
     return F.lit(pattern_name)

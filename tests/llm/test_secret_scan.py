@@ -154,3 +154,17 @@ def test_redaction_masks_each_stretch_once_and_changes_nothing_else(spark):
     redacted = redact_secrets(docs.union(docs), mask="#")
     assert redacted.dtypes == docs.dtypes
     assert_same_rows(redacted.select("doc_id", "text"), [*enumerate(texts.values())] * 2)
+
+
+def test_a_labelled_value_is_masked_to_its_end_whatever_it_holds(spark):
+    masks = {
+        "password=abcdefghijkl!SuperSecretTail9 next": "# next",
+        "user=ann password=ab&cdefgh12": "# #",
+        "user=ann password=(a;b'c)?é": "# #",
+        'token="abcdefghijkl and \\"more\\"", next': '#", next',
+        "a?token=x&password=abcdefghijkl|tail": "a?#",
+        "user=ann password='' and secret: no": "user=ann password='' and secret: no",
+        "password=abcdefghijkl" + "'x" * 50_000: "#",
+    }
+    masked = redact_secrets(frame(spark, list(masks)), mask="#").orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == list(masks.values())
