@@ -1,8 +1,8 @@
 """From raw documents to training tokens, in five stages: ``python corpus_pipeline.py IN OUT``.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
-the last return documents with the columns that they were given. How a stage treats nulls, empty
-texts and repeated rows is told by the operator that it calls.
+the last return documents with the columns that they were given, and keep ``n_chars`` equal to the
+length of the text. Every stage reads texts whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -13,35 +13,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kvflow.llm import jobs
 from kvflow.llm.decontamination import drop_contaminated
-from kvflow.llm.quality import apply_quality_rules
-from kvflow.llm.secret_scan import redact_secrets
+from kvflow.llm.quality import QualityRules, SparedLines, apply_quality_rules
+from kvflow.llm.secret_scan import may_complete_a_secret, may_hold_a_secret, redact_secrets
 from kvflow.llm.simhash import drop_near_duplicates
 from kvflow.session import build_session, materialize_result, release, write_new_table
 from kvflow.sources import filesystem
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short, repetitive and depleted texts, and cut boilerplate lines from the rest."""
-    return apply_quality_rules(docs)
+    """Drop null, short, repetitive and depleted texts, and cut boilerplate lines from the rest.
+
+    Two things are left for later stages: the first of a group of near copies, whose lines all look
+    like boilerplate, and shared lines such as ``user=admin`` by which a password beside them is
+    recognised. Repeated rows count as one document and all get its verdict.
+    """
+    credentials = SparedLines(may_complete_a_secret, may_hold_a_secret)
+    return apply_quality_rules(docs, QualityRules(keep_originals=True), credentials)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of repeated rows one stays. Texts without words are one group, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the table ``benchmark``."""
+    """Drop the documents that hold a passage of the table ``benchmark``.
+
+    Each row goes by its own text, so null and empty texts stay, and so do clean repeated rows.
+    """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked."""
+    """Keep every row, repeated ones and those with a null text too, with its secrets masked."""
     return redact_secrets(docs)
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids, with their digest and that of the text they decode to."""
+    """Each document's packed token ids, with their digest and that of the text they decode to.
+
+    A null text has no tokens, like the empty one, and a repeated row is encoded each time.
+    """
     return jobs.encode_and_decode(docs, jobs.multilingual_vocabulary())
 
 
