@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 Documents are rows with a ``bigint`` column ``doc_id`` and a string column ``text``. An operator
-reads only the columns that it names, so other columns never clash with its own. It reads a text of
-any length whole, and gives no rows for an empty table. Nothing else in :mod:`kvflow`
-depends on this package.
+reads only the columns that it names, so other columns never clash with its own. It passes them on
+unchanged, with two exceptions: rewriting ``text`` also updates ``n_chars``, and sharding replaces
+``shard``. It reads a text of any length whole, and gives no rows for an empty table. Nothing else
+in :mod:`kvflow` depends on this package.
 """

@@ -79,7 +79,8 @@ def encode_texts(
     """For each row the columns ``keep`` and the ``token_ids`` of its text.
 
     They are a list, or if ``packed`` the bytes of little-endian 32-bit integers. No special token
-    is recognised. A null or empty text has no tokens, and invalid UTF-8 reads as U+FFFD.
+    is recognised. A null or empty text has no tokens, and invalid UTF-8 reads as U+FFFD. A repeated
+    row is encoded each time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
@@ -99,7 +100,8 @@ def decode_tokens(
 ) -> DataFrame:
     """For each row the columns ``keep`` and the bytes ``decoded`` from its ``token_ids``.
 
-    They may be a list or packed, and null gives no bytes. An unknown id fails the job.
+    They may be a list or packed, and null gives no bytes. An unknown id fails the job. A repeated
+    row is decoded each time.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
     packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from kvflow.llm import pii
 from kvflow.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_vocabulary
 from kvflow.llm.decontamination import find_contamination
-from kvflow.llm.language_id import fit_languages, identify_languages
+from kvflow.llm.language_id import apply_floors, fit_languages, identify_languages, with_floors
 from kvflow.llm.lexical_search import rank_documents
 from kvflow.llm.quality import judge_quality
 from kvflow.llm.secret_scan import BASE_KINDS, find_secrets
-from kvflow.llm.sharding import read_shards, write_shards
+from kvflow.llm.sharding import MAX_SHARD_BYTES, read_shards, write_shards
 from kvflow.llm.simhash import near_duplicate_groups
 from kvflow.llm.suffix_dedup import remove_repeated_passages
 from kvflow.llm.toxicity import fit_toxicity, score_toxicity
 from kvflow.operators.joins import lookup_join
-from kvflow.session import work_path
+from kvflow.session import materialize_result, work_path
 from kvflow.sources.catalog import use_all_cores
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -61,7 +61,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest language of every document, and whether it is too far away to be trusted."""
     docs = read_documents(spark, data_dir)
-    return identify_languages(docs, fit_languages(docs.where(~_held_out()))).select(
+    model = fit_languages(docs.where(~_held_out()), rejected_share=None)
+    identified = materialize_result(identify_languages, docs, model, ["doc_id", "lang"])
+    return apply_floors(identified, with_floors(model, identified.where(~_held_out()))).select(
         "doc_id",
         _held_out(),
         F.col("nearest_language").alias("lang_pred"),
@@ -95,10 +97,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_shards(
+    spark: SparkSession, data_dir: str, max_bytes: int = MAX_SHARD_BYTES
+) -> DataFrame:
     """Write the documents as shards of a bounded size, and read back which one holds each."""
     path = work_path(spark, "shards")
-    manifest = write_shards(read_table(spark, data_dir, "documents"), path)
+    manifest = write_shards(read_table(spark, data_dir, "documents"), path, max_bytes)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     stored = read_shards(spark, path).select("doc_id", "shard", n_bytes)
     totals = manifest.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"})
@@ -108,12 +112,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and boilerplate, with its source as the host, and the verdict."""
-    return judge_quality(read_table(spark, data_dir, "documents"))
+    return materialize_result(judge_quality, read_table(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    groups = materialize_result(near_duplicate_groups, read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from kvflow.llm.arrays import list_array
 from kvflow.llm.documents import map_values, whole_text
 from kvflow.llm.sampling import bounded_sample
-from kvflow.session import map_batches, materialize_and_measure, ship_package
+from kvflow.session import map_batches, materialize, materialize_and_measure, release, ship_package
 
 UNDETERMINED = "und"
+REJECTED_SHARE = 0.002
 
 # Bounds the model that is broadcast to 256 MiB.
 MAX_CENTROIDS = 1024
@@ -41,21 +42,20 @@ class LanguageModel:
     languages: list[str]
     floors: list[float]
 
-    def nearest(self, text: str) -> tuple[str, float, bool]:
-        """The language of the nearest centroid, its cosine, and whether that is too small."""
+    def nearest(self, text: str) -> tuple[str, float]:
+        """The language of the nearest centroid, and its cosine."""
         features, weights = unit_vector(text, self.idf)
         if not len(features) or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0
         cosines = weights @ self.centroids.take(features, axis=0)
         best = cosines.argmax()
-        cosine = min(float(cosines[best]), 1.0)
-        return self.languages[best], cosine, cosine < self.floors[best]
+        return self.languages[best], min(float(cosines[best]), 1.0)
 
 
 def fit_languages(
     docs: DataFrame,
     centroids_per_language: int = 4,
-    rejected_share: float = 0.002,
+    rejected_share: float | None = REJECTED_SHARE,
     max_texts_per_language: int = 2_000,
     max_bytes_per_language: int = 32 << 20,
 ) -> LanguageModel:
@@ -65,26 +65,54 @@ def fit_languages(
     Document frequencies come from all labelled rows, and so does each language's least cosine,
     which is set to reject at most ``rejected_share`` of its rightly identified texts. Rows without
     a language or without a letter are ignored; if none is left, the model determines nothing.
+    A language whose texts are all too long for the sample raises a ``ValueError``.
+
+    The least cosines take a pass over ``docs``. If these are to be identified anyway, spare it with
+    a ``rejected_share`` of None, and use :func:`with_floors` and :func:`apply_floors` on the
+    result.
     """
     labelled = docs.select("lang", F.make_valid_utf8(whole_text()).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     idf = _inverse_frequencies(labelled)
     sized = labelled.selectExpr("*", "xxhash64(text) AS text_hash", "octet_length(text) AS n_bytes")
-    sample = bounded_sample(sized, "lang", max_texts_per_language, max_bytes_per_language)
+    # The sample is planned from a narrow table, so that the texts are read only once more.
+    sizes = materialize(sized.drop("text"))
+    sample = bounded_sample(sized, "lang", max_texts_per_language, max_bytes_per_language, sizes)
     languages, centroids = _fit_centroids(sample, idf, centroids_per_language)
+    missed = sizes.where(~F.col("lang").isin(languages)).first()
+    release(sizes)
+    if missed:
+        raise ValueError(f"No text of the language {missed.lang!r} fits the bounds of the sample")
     model = LanguageModel(idf, centroids, languages, [0.0] * len(languages))
+    if rejected_share is None:
+        return model
+    return with_floors(model, identify_languages(labelled, model, keep=["lang"]), rejected_share)
+
 
+def with_floors(
+    model: LanguageModel, identified: DataFrame, rejected_share: float = REJECTED_SHARE
+) -> LanguageModel:
+    """``model`` with least cosines from rows of :func:`identify_languages` with ``lang``."""
     # In thousandths, an exact percentile needs at most 1,001 counters per language.
     thousandths = F.floor(F.col("similarity") * 1000)
     floors = dict(
-        identify_languages(labelled, model, keep=["lang"])
-        .where("lang = nearest_language")
+        identified.where("lang = nearest_language AND similarity > 0")
         .groupBy("lang")
         .agg(F.percentile(thousandths, rejected_share) / 1000)
         .collect()
     )
-    return replace(model, floors=[floors.get(language, 1.0) for language in languages])
+    return replace(model, floors=[floors.get(language, 1.0) for language in model.languages])
+
+
+def apply_floors(identified: DataFrame, model: LanguageModel) -> DataFrame:
+    """Set ``rejected`` and ``language`` from each row's ``nearest_language`` and ``similarity``."""
+    nearest, similarity = F.col("nearest_language"), F.col("similarity")
+    floors = {UNDETERMINED: 1.0} | dict(zip(model.languages, model.floors))
+    floor = F.create_map(*(F.lit(part) for pair in floors.items() for part in pair))[nearest]
+    rejected = (similarity < floor) | (similarity == 0)
+    language = F.when(rejected, UNDETERMINED).otherwise(nearest)
+    return identified.withColumns({"rejected": rejected, "language": language})
 
 
 def identify_languages(
@@ -95,17 +123,16 @@ def identify_languages(
     A text is ``rejected`` if it lies farther from that language than the language's own texts do.
     Then ``language`` is ``und``; otherwise it is the nearest language. A null text or one without
     a letter is rejected, with ``und`` as the nearest language at a similarity of 0. Ties go to the
-    language that sorts first.
+    language that sorts first. Every row is judged by its own text, so repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(texts: pa.Array) -> list:
         return list(zip(*map(shared.value.nearest, texts.to_pylist())))
 
-    schema = "nearest_language string, similarity double, rejected boolean"
+    schema = "nearest_language string, similarity double"
     found = map_values(docs, F.make_valid_utf8(whole_text()), identify, schema, keep)
-    language = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest_language"))
-    return found.withColumn("language", language)
+    return apply_floors(found, model)
 
 
 def unit_vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

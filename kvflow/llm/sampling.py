@@ -11,19 +11,25 @@ from kvflow.session import materialize
 _LEVELS_PER_HALVING = 16
 
 
-def bounded_sample(rows: DataFrame, per: str, max_texts: int, max_bytes: int) -> DataFrame:
+def bounded_sample(
+    rows: DataFrame, per: str, max_texts: int, max_bytes: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """For each value of ``per``, at most ``max_texts`` distinct texts of ``max_bytes`` in all.
 
     ``rows`` describe their texts by ``text_hash`` and ``n_bytes``. The hash gives each text a
     level, and higher levels are exponentially rarer. So a histogram of a few hundred rows, whatever
     the size of the input, tells down to which level the texts fit. A text that would take over a
-    quarter of ``max_bytes`` is not drawn.
+    quarter of ``max_bytes`` is not drawn. ``sizes`` is a cheaper table of the same rows to take
+    the histogram from.
     """
-    uniform = (F.shiftrightunsigned("text_hash", 11) + 1) / float(2**53)
-    eligible = rows.where(F.col("n_bytes") <= max_bytes // 4).withColumn(
-        "level", F.floor(-F.log2(uniform) * _LEVELS_PER_HALVING)
-    )
-    texts = eligible.select(per, "level", "text_hash", "n_bytes").distinct()
+
+    def eligible(table: DataFrame) -> DataFrame:
+        uniform = (F.shiftrightunsigned("text_hash", 11) + 1) / float(2**53)
+        level = F.floor(-F.log2(uniform) * _LEVELS_PER_HALVING)
+        return table.where(F.col("n_bytes") <= max_bytes // 4).withColumn("level", level)
+
+    texts = eligible(rows if sizes is None else sizes)
+    texts = texts.select(per, "level", "text_hash", "n_bytes").distinct()
     levels = texts.groupBy(per, "level").agg(
         F.count("*").alias("texts"), F.sum("n_bytes").alias("bytes")
     )
@@ -31,5 +37,5 @@ def bounded_sample(rows: DataFrame, per: str, max_texts: int, max_bytes: int) ->
     fits = (F.sum("texts").over(rarer) <= max_texts) & (F.sum("bytes").over(rarer) <= max_bytes)
     fitting = levels.withColumn("fits", fits).where("fits")
     lowest = materialize(fitting.groupBy(per).agg(F.min("level").alias("lowest")))
-    drawn = lookup_join(eligible, lowest, per, "text_hash").where("level >= lowest")
+    drawn = lookup_join(eligible(rows), lowest, per, "text_hash").where("level >= lowest")
     return drawn.select(rows.columns).dropDuplicates([per, "text_hash"])

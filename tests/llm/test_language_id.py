@@ -1,7 +1,10 @@
 """Language identification: held-out accuracy, several centroids, and rejection."""
 
+import math
 import os
+import zlib
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -9,7 +12,7 @@ import pytest
 from kvflow.llm import jobs, language_id
 from kvflow.llm.language_id import fit_languages, identify_languages
 from kvflow.session import small_table
-from tests.llm.corpus import frame, prose, stored, with_clashes
+from tests.llm.corpus import frame, prose, stored, with_clashes, write_corpus
 from tests.support.tables import rows_of
 
 # The syllables of made-up languages. The first is written in two scripts.
@@ -79,3 +82,59 @@ def test_accuracy_on_held_out_stored_documents(spark):
     rows = jobs.language_predictions(spark, folder).where("held_out").collect()
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows]) >= 0.98
     assert np.mean([row.rejected for row in rows]) <= 0.02
+
+
+def grams_of(text):
+    """The hashed 1- to 3-grams of a text's letters, with one space for whatever lies between."""
+    runs = groupby(f" {text.lower()} ", str.isalpha)
+    letters, counts = "".join("".join(run) if is_word else " " for is_word, run in runs), Counter()
+    for start in range(len(letters)):
+        hashed = 0
+        for letter in letters[start : start + 3]:
+            hashed = (hashed + ord(letter)) * 0x9E3779B1 % 2**32
+            counts[hashed >> 16] += 1
+    return counts
+
+
+def test_centroids_and_cosines_match_brute_force(spark, examples, model):
+    training = [(lang, text) for lang, text in rows_of(examples.select("lang", "text").dropna())]
+    training.remove(("digits", "1234"))
+    holding = Counter(gram for _, text in training for gram in grams_of(text))
+
+    def vector(text):
+        weights = np.zeros(1 << 16)
+        for gram, n in grams_of(text).items():
+            weights[gram] = math.sqrt(n) * (1 + math.log((1 + len(training)) / (1 + holding[gram])))
+        return weights / np.linalg.norm(weights)
+
+    # At the end of k-means, each centroid is the direction of its language's nearest texts.
+    sums = np.zeros(model.centroids.T.shape)
+    for lang, text in training:
+        cosines = vector(text) @ model.centroids
+        sums[np.where(np.equal(model.languages, lang), cosines, -1).argmax()] += vector(text)
+    centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+    texts = [f"{prose(1, 9, OTHER).upper()}, 12 {prose(2, n, CYRILLIC)}!" for n in (0, 5, 90)]
+    for text, row in zip(texts, identified(spark, model, texts), strict=True):
+        cosines = centroids @ vector(text)
+        assert row.nearest_language == model.languages[cosines.argmax()]
+        assert row.similarity == pytest.approx(cosines.max(), rel=1e-4)
+
+
+def test_held_out_languages_change_nothing_and_ties_go_to_the_first(spark, tmp_path_factory):
+    def predictions(held_out_lang):
+        documents = []
+        for n in range(40):
+            is_held_out = zlib.crc32(str(n).encode()) % 5 == 0
+            documents.append((n, "same", held_out_lang if is_held_out else "zb"[n % 2], None, 4))
+        folder = write_corpus(tmp_path_factory.mktemp("languages"), documents=documents)
+        return sorted(rows_of(jobs.language_predictions(spark, folder)))
+
+    assert (rows := predictions("a")) == predictions(None)
+    assert {row[2] for row in rows} == {"b"}
+
+
+def test_a_language_that_the_sample_cannot_hold_is_refused(spark):
+    rows = small_table(spark, [("aa", "short"), ("bb", "long " * 99)], "lang string, text string")
+    with pytest.raises(ValueError, match="'bb'"):
+        fit_languages(rows, max_bytes_per_language=100)

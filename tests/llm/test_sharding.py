@@ -9,7 +9,7 @@ import xxhash
 from kvflow.llm import jobs
 from kvflow.llm.sharding import assign_shards, plan_shards, read_shards, write_shards
 from kvflow.operators import joins
-from tests.llm.corpus import frame, prose, stored, with_clashes
+from tests.llm.corpus import frame, prose, stored, with_clashes, write_corpus
 from tests.support.tables import assert_same_rows, rows_of
 
 
@@ -70,3 +70,15 @@ def test_the_job_places_every_row(spark, corpus_dir):
     expected = [(doc_id, len((text or "").encode()), False) for doc_id, text in docs]
     placed = jobs.document_shards(spark, corpus_dir)
     assert_same_rows(placed.select("doc_id", "n_bytes", "oversized"), expected)
+
+
+def test_the_job_reports_the_shards_of_a_plain_split(spark, tmp_path):
+    texts = [prose(n, n % 30) for n in range(100)]
+    documents = [(*row, None, None, None) for row in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=documents)
+    shards, sizes = expected_shards(texts, 2000), Counter()
+    for n, text in enumerate(texts):
+        sizes[shards[n]] += len(text)
+    placed = jobs.document_shards(spark, folder, 2000).select("doc_id", "shard", "shard_bytes")
+    assert len(sizes) > 4
+    assert_same_rows(placed, [(n, shard, sizes[shard]) for n, shard in shards.items()])
