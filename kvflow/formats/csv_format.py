@@ -23,7 +23,9 @@ import pyarrow.compute as pc
 from kvflow.formats import cells
 
 MAX_RECORD_BYTES = 512 << 20
-RECORDS = pa.schema({"byte_offset": pa.int64(), "fields": pa.list_(pa.binary()), "bad": pa.binary()})
+RECORDS = pa.schema(
+    {"byte_offset": pa.int64(), "fields": pa.list_(pa.binary()), "bad": pa.binary()}
+)
 
 _CHUNK_BYTES = 2 << 20
 _OVERHANG_BYTES = 4 << 10
@@ -81,7 +83,7 @@ def _without_mark(head: bytes) -> bytes:
 
 
 def _read_with_margins(stream: BinaryIO, start: int, stop: int, quote: bytes) -> np.ndarray:
-    """From the byte before ``start`` to beyond ``stop``, and to the end of a run that began here."""
+    """From the byte before ``start`` to beyond ``stop``, with its last run of quotes whole."""
     if start > len(BOM_UTF8):
         stream.seek(start - 1)
         parts = [stream.read(stop - start + 2)]

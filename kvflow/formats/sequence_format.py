@@ -254,7 +254,8 @@ class Writer:
     def write(self, keys: pa.Array, values: pa.Array) -> list[tuple[int, int, pa.Array]]:
         """Append records whose keys and values are typed bytes.
 
-        Returns, for each sync point written, where it starts, where its records end, and their keys.
+        Returns, for each sync point written, where it starts, where its records end, and their
+        keys.
         """
         given, keys, values = keys, cells.after_length(keys), cells.after_length(values)
         in_blocks = self._compression == "block"

@@ -31,7 +31,7 @@ class Rewriting(NamedTuple):
     def apply(
         self, stored: pa.Array, levels: int, of_deeper: Callable[[pa.Array], pa.Array]
     ) -> pa.Array:
-        """Rewrite the upper ``levels`` of well-formed values; ``of_deeper`` gets what lies below."""
+        """Rewrite the upper ``levels`` of well-formed values; ``of_deeper`` gets the rest."""
         if not len(stored):
             return stored
         if not levels:

@@ -1,7 +1,8 @@
 """Typed bytes in the binary encoding of Spark's and Parquet's ``variant`` type.
 
 Lists become arrays. A variant's objects have only text keys, each once, so a map becomes an object
-of two arrays, ``keys`` and ``values``. Nothing is lost, and all values share one dictionary of names.
+of two arrays, ``keys`` and ``values``. Nothing is lost, and all values share one dictionary of
+names.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Comparing two stored outputs as bags of records, while shuffling only where they differ.
 
 Records fall into buckets by the first bits of their hash. A bucket's digest is the sum of further
-hashes of its records, counted up for one output and down for the other. Sums need no order, so tasks
-add up their own records first, and a bucket whose digest is zero is done. Those that differ are
-split on more bits, level by level, and only the records of the last ones are shuffled and counted.
+hashes of its records, counted up for one output and down for the other. Sums need no order, so
+tasks add up their own records first, and a bucket whose digest is zero is done. Those that differ
+are split on more bits, level by level, and only the records of the last ones are shuffled and
+counted.
 """
 
 from __future__ import annotations
@@ -111,8 +112,8 @@ def compare_outputs(
         records=sum_or_zero(F.greatest(first_copies - second_copies, F.lit(0))),
     )
     release(*work_tables)
-    shared = totals["first"] - lost["records"]
-    return Comparison(totals["first"], totals["second"], shared, found["suspects"], ours, differences)
+    sizes = totals["first"], totals["second"], totals["first"] - lost["records"]
+    return Comparison(*sizes, found["suspects"], ours, differences)
 
 
 def _records(
@@ -138,8 +139,8 @@ def _bucket(bits: int) -> Column:
 
 
 def _copies() -> list[Column]:
-    is_first = F.col("is_first")
-    return [F.count_if(is_first).alias("first_copies"), F.count_if(~is_first).alias("second_copies")]
+    first, second = F.count_if("is_first"), F.count_if(~F.col("is_first"))
+    return [first.alias("first_copies"), second.alias("second_copies")]
 
 
 def _digests(records: DataFrame, bits: int) -> tuple[DataFrame, dict]:

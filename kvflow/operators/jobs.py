@@ -134,8 +134,8 @@ def run_job(
     any ``notes`` are stored with the output. ``step_options`` are those of :func:`map_reduce`;
     there is one output file per reduce task. Input files may use any of the ``codecs``.
 
-    With ``total_order`` the output files are evenly filled and sorted end to end, and they get a key
-    index for :class:`~kvflow.sources.sorted_files.SortedPairs`.
+    With ``total_order`` the output files are evenly filled and sorted end to end, and they get a
+    key index for :class:`~kvflow.sources.sorted_files.SortedPairs`.
 
     With ``mixed_types``, nothing is declared. The steps are functions that get and emit values of
     any types, as :mod:`~kvflow.operators.dynamic_values` describes, and tables among the inputs

@@ -29,8 +29,9 @@ def as_variants(
     """Replace ``columns`` of typed bytes by variants, which are null for a malformed value.
 
     Integers become ``bigint`` and reals ``double``. A list is an array, and a map an object of the
-    arrays ``keys`` and ``values``, in stored order. With ``levels``, deeper members are not converted
-    but stand as variant nulls. Without, a value of more than ``MAX_LEVELS`` fails the job.
+    arrays ``keys`` and ``values``, in stored order. With ``levels``, deeper members are not
+    converted but stand as variant nulls. Without, a value of more than ``MAX_LEVELS`` fails the
+    job.
     """
     fields = list(to_arrow_type(T.VariantType()))
 
@@ -50,8 +51,8 @@ def as_variants(
 
     if missing := set(columns) - set(rows.columns):
         raise ValueError(f"There are no columns {sorted(missing)}")
-    schema = [T.StructField(f.name, T.VariantType()) if f.name in columns else f for f in rows.schema]
-    return map_batches(rows, convert, T.StructType(schema))
+    variants = {name: T.StructField(name, T.VariantType()) for name in columns}
+    return map_batches(rows, convert, T.StructType([variants.get(f.name, f) for f in rows.schema]))
 
 
 def find_by_path(

@@ -139,7 +139,7 @@ def _on_all_cores(requests: DataFrame) -> DataFrame:
 
 
 def _judge(requests: DataFrame, root: str, journal: str) -> DataFrame:
-    """``source``, ``target``, ``outcome``, and whether an accepted request wants the source's name."""
+    """``source``, ``target``, ``outcome``, and whether the source's name ``is_wanted``."""
     judged = materialize(_judge_alone(requests, root, journal))
 
     # Hopeless requests go first, so that they cannot put others in conflict.
@@ -215,7 +215,8 @@ def _unblocked(requests: DataFrame) -> DataFrame:
     point at no request and doubles the reach of the others, so a chain of n takes log n rounds.
     """
     ahead = F.when(F.col("is_taken"), F.col("target")).otherwise(F.col("source")).alias("ahead")
-    left, found = materialize_and_measure(requests.select("source", "target", ahead), n=F.count("*"))
+    pointing = requests.select("source", "target", ahead)
+    left, found = materialize_and_measure(pointing, n=F.count("*"))
     while True:
         further = left.join(left.selectExpr("source AS ahead", "ahead AS further"), "ahead")
         further = further.selectExpr("source", "target", "further AS ahead")

@@ -64,7 +64,9 @@ def bootstrap_means(
     return means.toDF(group, "resample", "size", "mean")
 
 
-def _draws_in_block(seed: int, size: int, block_size: int, block: int, resamples: int) -> np.ndarray:
+def _draws_in_block(
+    seed: int, size: int, block_size: int, block: int, resamples: int
+) -> np.ndarray:
     counts, first, end = np.full(resamples, size), 0, -(-size // block_size)
     while end - first > 1:
         middle = (first + end) // 2

@@ -41,7 +41,7 @@ def sort_across_files_job(spark: SparkSession, data_dir: str, files: int = 32) -
 
 
 def reduce_ordered_values(spark: SparkSession, data_dir: str, wait_seconds: int = 60) -> DataFrame:
-    """Thin each visitor's requests to one a minute, in a reduce function that gets them in order."""
+    """Thin each visitor's requests to one a minute, by a reducer that gets them in order."""
 
     def thin_out(cookie, hits):
         admitted = previous = reopens_at = None

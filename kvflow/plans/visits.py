@@ -78,7 +78,7 @@ def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_error_before_hit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request beside its visitor's latest earlier error; of several at once, the last by id."""
+    """Each request beside its visitor's latest earlier error; among ties, the last by id."""
     cookie = F.when(has_cookie(), F.col("cookie")).alias("cookie")
     hits = distinct_hits(spark, data_dir, cookie, "hit_time")
     # Copies of an error are as good as the error itself, so they need not be removed.

@@ -117,7 +117,7 @@ def stored_path(table: DataFrame) -> str:
 
 @contextmanager
 def temporary_tables() -> Iterator[list[DataFrame]]:
-    """:func:`release` the tables that this thread stores in the block, unless taken off the list."""
+    """:func:`release` the tables that the block stores, unless it takes them off the list."""
     work_tables: list[DataFrame] = []
     outer = _work_tables.set(work_tables)
     try:

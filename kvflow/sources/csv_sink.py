@@ -20,6 +20,7 @@ from kvflow.session import for_each_row, map_batches, materialize, temporary_tab
 from kvflow.sources import filesystem
 from kvflow.sources.inputs import spread_ranges
 
+_SPELLED_BY_CAST = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 _SEPARATORS = ",;|\t"
 
 
@@ -56,7 +57,7 @@ def _record(schema: T.StructType, separator: str) -> Column:
             return F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         if isinstance(field.dataType, T.TimestampType):
             return F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)):
+        if isinstance(field.dataType, _SPELLED_BY_CAST):
             return value.cast("string")
         raise TypeError(f"CSV cannot hold {field.simpleString()}")
 
@@ -95,4 +96,5 @@ def _append_parts(parts: DataFrame, draft: str) -> None:
             for part in in_order:
                 stream.writelines(filesystem.read_range(part["path"], 0, part["size"]))
 
-    for_each_row(parts.agg(F.sort_array(F.collect_list(F.struct("number", "path", "size")))), append)
+    all_parts = F.sort_array(F.collect_list(F.struct("number", "path", "size")))
+    for_each_row(parts.agg(all_parts), append)

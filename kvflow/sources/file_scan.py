@@ -29,7 +29,7 @@ _UNREACHABLE = (
 
 @dataclass(frozen=True)
 class FileScan:
-    """The files of a ``listing``; with ``tables``, those of the partitioned tables in these folders.
+    """The files of a ``listing``; with ``tables``, those of these partitioned tables.
 
     A file that Spark cannot reach is read from its copy below ``mirror``, where every name is
     URL-encoded and starts with a "v".
@@ -45,7 +45,7 @@ class FileScan:
         return replace(self, listing=self.listing._replace(files=files))
 
     def with_folder_columns(self) -> Listing:
-        """The listing, with the columns that subfolders of ``tables`` add as a struct ``folders``."""
+        """The listing, with the columns that subfolders of ``tables`` add in ``folders``."""
         if not self.tables:
             return self.listing
         files = self.load("binaryFile", None, {}).drop("path", "modificationTime", "content")

@@ -160,7 +160,7 @@ def writes_in_place(path: str) -> bool:
 
 
 def write_at(path: str, offset: int, chunks: Iterable[bytes], ends_file: bool = False) -> None:
-    """Write from ``offset`` on, leaving the bytes before as they are, and by default those after."""
+    """Write from ``offset`` on, keeping the bytes before, and by default those after."""
     if not writes_in_place(path):
         raise OSError(f"The store of {path} cannot change a part of a file")
     with open(os.open(locate(path)[1], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:

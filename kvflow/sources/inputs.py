@@ -28,7 +28,7 @@ OPEN_COST_BYTES = 64 << 10
 
 
 class Listing(NamedTuple):
-    """A table of the ``path`` and ``size`` of files, with bounds on their number and their sizes."""
+    """A table of the ``path`` and ``size`` of files, with bounds on their number and sizes."""
 
     files: DataFrame
     count: int
@@ -41,7 +41,7 @@ class Listing(NamedTuple):
         return cls(files, *(total or 0 for total in totals))
 
     def division(self, range_bytes: int | None = None) -> tuple[int, int]:
-        """The size of a piece, by default one that keeps all cores busy, and the number of tasks."""
+        """The size of a piece, by default to keep all cores busy, and the number of tasks."""
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         range_bytes = range_bytes or min(
             BYTES_PER_TASK, max(MIN_RANGE_BYTES, self.size // cores // 4)

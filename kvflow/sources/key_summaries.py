@@ -72,7 +72,8 @@ def summarize_files(
 
     Keys may be strings, bytes, integers or booleans. Every record is checked against ``schema``, so
     a file that is skipped later cannot hide a fault. The summaries in the table ``previous`` that
-    still count are taken over without reading their files. The files themselves are left as they are.
+    still count are taken over without reading their files. The files themselves are left as they
+    are.
     """
     if not 1e-12 <= false_positive_rate < 1:
         raise ValueError("The false positive rate must lie between 1e-12 and 1")
@@ -124,7 +125,8 @@ def _pieces(
     files = listing.files.distinct().withColumn("types", F.lit(_checked(schema).simpleString()))
     stored = [globs.escape(filesystem.qualify(spark, summaries))] if summaries else []
     known = spark.read.schema(_SUMMARIES).parquet(*stored)
-    starts = F.when(F.col("summary").isNull(), range_starts(range_bytes)).otherwise(F.array("start"))
+    is_new = F.col("summary").isNull()
+    starts = F.when(is_new, range_starts(range_bytes)).otherwise(F.array("start"))
     return (
         files.join(known, files.columns, "left")
         .withColumn("start", F.explode(starts))

@@ -1,8 +1,8 @@
 """Folders of sorted key/value files with a sparse index, in which a lookup seeks.
 
 The index has one row per *block*, the records between two sync points: where it lies, and its least
-and greatest key. It is a Parquet table in the hidden folder ``_index``, so jobs over the folder pass
-it by, and it is written and searched on the cluster like any other table.
+and greatest key. It is a Parquet table in the hidden folder ``_index``, so jobs over the folder
+pass it by, and it is written and searched on the cluster like any other table.
 """
 
 from __future__ import annotations

@@ -81,7 +81,7 @@ def byte_histograms(
 
 
 def tree_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Full ``path``, ``kind``, ``size``, ``modified`` and, for files, ``sha256`` of a whole tree."""
+    """Full ``path``, ``kind``, ``size``, ``modified`` and, for files, ``sha256`` of a tree."""
     root = filesystem.qualify(spark, root).rstrip("/")
 
     def digest(path: str, kind: str) -> str | None:

@@ -1,8 +1,8 @@
 """Running a user's :class:`~kvflow.operators.folding.Fold` over a stream.
 
-Each key's state lies in Spark's state store, and a watermark on the fold's time wakes the keys whose
-deadline has passed. A row waits in the state until nothing can come before it any more, so that
-neither the borders of batches nor ties and copies across them change a record.
+Each key's state lies in Spark's state store, and a watermark on the fold's time wakes the keys
+whose deadline has passed. A row waits in the state until nothing can come before it any more, so
+that neither the borders of batches nor ties and copies across them change a record.
 """
 
 from __future__ import annotations
@@ -184,14 +184,15 @@ class _Runner:
                 yield from self._advance(memory, event[0] - self.delay)
 
     def _advance(self, memory: _Memory, time: float) -> Iterator[Outcome]:
-        """Fold the waiting rows before ``time``, and let the state expire if that is due by then."""
+        """Fold the waiting rows before ``time``, and expire the state if that is due by then."""
         memory.clock = max(memory.clock, time)
         while memory.waiting and memory.waiting[0][0] < time:
             own_time, _, values = memory.waiting.popleft()
             row = dict(zip(self.names, values))
             memory.key = row[self.fold.key]
             yield from ((record, None) for record in self.fold.take(memory.state, own_time, row))
-        yield from ((record, None) for record in self.fold.pass_time(memory.key, memory.state, time))
+        expired = self.fold.pass_time(memory.key, memory.state, time)
+        yield from ((record, None) for record in expired)
 
 
 def _placed(event: Event) -> Event:

@@ -151,7 +151,7 @@ def test_all_plain_types_survive_one_file(spark, tmp_path):
     schema = "a string, x double, d decimal(9,3), day date, t timestamp, n timestamp_ntz, b string"
     moment = datetime(2024, 11, 3, 4, 0, 0, 1)
     instant = moment.replace(tzinfo=timezone.utc)
-    rows = [("﻿", -inf, Decimal("-0.001"), moment.date(), instant, moment, "\r"), (None,) * 7]
+    rows = [("\ufeff", -inf, Decimal("-0.001"), moment.date(), instant, moment, "\r"), (None,) * 7]
     path = write_csv_file(small_table(spark, rows, schema), tmp_path / "a.tsv", separator="\t")
     assert_same_rows(read_table(spark, path, schema=schema), rows)
 

@@ -82,7 +82,8 @@ def test_new_and_changed_files_are_read_and_the_others_never_opened(spark, summa
 
 
 def test_ranges_of_a_large_file_and_integers_of_any_width(spark, tmp_path):
-    records = [(b"\x04" + n.to_bytes(8), encode(n)) for n in range(300)] + [(b"\x01\x07", encode(0))]
+    records = [(b"\x04" + n.to_bytes(8), encode(n)) for n in range(300)]
+    records.append((b"\x01\x07", encode(0)))
     folder, schema = make_tree(tmp_path / "in", {"a": build_raw(records)}), "key long, value long"
     summaries = summarize_files(spark, folder, schema, tmp_path / "summaries", range_bytes=500)
     found = SummarizedPairs(spark, folder, schema, summaries).where("key IN (7, 150, -1)")

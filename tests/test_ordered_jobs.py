@@ -55,7 +55,7 @@ def test_a_hot_keys_ordered_values_and_records_are_streamed(spark):
 def test_without_a_reducer_the_files_hold_the_values_in_order(spark, tmp_path):
     pairs = spark.range(40).selectExpr("id % 2", "id")
     order = [F.desc("value")]
-    run_job(spark, "newest first", pairs, tmp_path / "o", None, None, partitions=1, value_order=order)
+    run_job(spark, "newest", pairs, tmp_path / "o", None, None, partitions=1, value_order=order)
     assert files_in(tmp_path / "o") == [[(k, n + k) for k in (0, 1) for n in range(38, -1, -2)]]
     with pytest.raises(TypeError, match="any order"):
         map_reduce(pairs, None, F.first("value"), value_order=order)

@@ -25,7 +25,8 @@ STEPS = {
     "value{drutrel}": ["drutrel"],
     "value[0]{drutrel}": [[0], "drutrel"],
 }
-SCALARS = [1, 1, 1.0, "1", True, False, b"1\xff", "drutrel", "drutrel", "", -0.0, nan, inf, 2**62 + 1]
+SCALARS = [1, 1, 1.0, "1", True, False, b"1\xff", "drutrel", "drutrel", ""]
+SCALARS += [-0.0, nan, inf, 2**62 + 1]
 
 
 def random_values(count, damaged_share=0.0):
