@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 
 # Maps A-Z to a-z, and all other ASCII characters but letters and digits to zero.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).lower()
@@ -39,6 +40,14 @@ def flat_bytes(strings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """64 bits for each non-empty string: the sum of its bytes, each times a hash of its place."""
+    data, offsets = flat_bytes(strings)
+    sizes = np.diff(offsets)
+    factors = hash_array(np.arange(1, sizes.max(initial=0) + 1)).view(np.int64)
+    return np.add.reduceat(factors[ranges(0, sizes)] * (data + np.int64(1)), offsets[:-1])
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``values`` between ``offsets``, each as a byte string."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

@@ -16,12 +16,12 @@ import numpy as np
 
 from kvflow.llm.arrays import offsets_of, ranges, run_starts
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 
 # A list is long if it holds one in this many vectors and is among that many longest.
 _LONG_LIST, _MOST_LONG_LISTS = 20, 1024
-_VECTORS_AT_ONCE = 128
-_POSTING = np.dtype([("place", np.int32), ("weight", np.float32)])
+_VECTORS_AT_ONCE = 384
+_FEW = 4
 
 # The bar is lowered by far more than single precision can be off. The finalists' products are
 # then summed in a fixed order, so they do not depend on which queries were searched together.
@@ -39,14 +39,18 @@ class Vectors(NamedTuple):
     def stretches(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
         """A few vectors at a time, and for each entry its vector among them, term and weight."""
         count = len(self.offsets) - 1
-        for first, end in pairwise([*range(0, count, _VECTORS_AT_ONCE), count]):
+        bounds = np.linspace(0, count, -(-count // _VECTORS_AT_ONCE) + 1, dtype=int)
+        for first, end in pairwise(bounds.tolist()):
             rows = np.repeat(np.arange(end - first), np.diff(self.offsets[first : end + 1]))
             entries = slice(self.offsets[first], self.offsets[end])
             yield slice(first, end), rows, self.terms[entries], self.weights[entries]
 
 
 class BlockMaxIndex:
-    """Vectors that share their longest list, and are as heavy in the long ones, form blocks."""
+    """Vectors that share their longest list, and are as heavy in the long ones, form blocks.
+
+    Searches share one buffer, so each must be finished before the next begins.
+    """
 
     def __init__(self, vectors: Vectors, n_terms: int, tie_order: np.ndarray | None = None):
         count, lengths = len(vectors.offsets) - 1, np.zeros(n_terms, np.int64)
@@ -61,10 +65,11 @@ class BlockMaxIndex:
         self._tie_order = np.arange(count) if tie_order is None else tie_order
         self._vector_at = self._block_order(vectors, count)
         self._dense = np.zeros((-(-count // BLOCK_SIZE) * BLOCK_SIZE, len(long_terms)), np.float32)
-        self._postings = self._fill(vectors, np.argsort(self._vector_at))
+        self._places, self._weights = self._fill(vectors, np.argsort(self._vector_at))
         blocks = self._dense.reshape(len(self._dense) // BLOCK_SIZE, BLOCK_SIZE, len(long_terms))
         self._maxima = blocks.max(axis=1)
         self._longest = np.sqrt(np.einsum("bvt,bvt->bv", blocks, blocks).max(axis=1))
+        self._sums = np.empty((_VECTORS_AT_ONCE, len(self._dense)), np.float32)
 
     def _block_order(self, vectors: Vectors, count: int) -> np.ndarray:
         leads, masses = np.full(count, _MOST_LONG_LISTS, np.int16), np.zeros(count)
@@ -74,9 +79,11 @@ class BlockMaxIndex:
             np.add.at(masses[some], rows[is_long], np.square(weights[is_long], dtype=float))
         return np.lexsort((-masses, leads))
 
-    def _fill(self, vectors: Vectors, places: np.ndarray) -> memoryview:
-        """Enter the long lists in their blocks, and return the short ones, one after the other."""
-        postings, filled = np.empty(self._list_starts[-1], _POSTING), self._list_starts.copy()
+    def _fill(self, vectors: Vectors, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Enter the long lists in their blocks, and return the short ones' places and weights."""
+        filled = self._list_starts.copy()
+        listed_places = np.empty(filled[-1], np.min_scalar_type(len(places)))
+        listed_weights = np.empty(filled[-1], np.float32)
         for some, rows, terms, weights in vectors.stretches():
             is_long = (columns := self._columns[terms]) >= 0
             self._dense[places[some][rows[is_long]], columns[is_long]] = weights[is_long]
@@ -85,9 +92,9 @@ class BlockMaxIndex:
             lists, counts = terms[short[heads]], np.diff(heads, append=len(short))
             slots = ranges(filled[lists], counts)
             filled[lists] += counts
-            postings["place"][slots] = places[some][rows[short]]
-            postings["weight"][slots] = weights[short]
-        return memoryview(postings.view(np.int64))
+            listed_places[slots] = places[some][rows[short]]
+            listed_weights[slots] = weights[short]
+        return listed_places, listed_weights
 
     def nearest(self, queries: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the ``k`` vectors with the largest positive products, and those products.
@@ -98,8 +105,9 @@ class BlockMaxIndex:
             count, is_long = some.stop - some.start, (columns := self._columns[terms]) >= 0
             factors = np.zeros((count, self._dense.shape[1]), np.float32)
             factors[rows[is_long], columns[is_long]] = weights[is_long]
-            sums = self._read_short_lists(count, rows[~is_long], terms[~is_long], weights[~is_long])
-            for row, places in enumerate(self._finalists(factors, sums, k)):
+            sums, short = self._sums[:count], ~is_long
+            best_sums = self._read_short_lists(sums, rows[short], terms[short], weights[short])
+            for row, places in enumerate(self._finalists(factors, sums, best_sums, k)):
                 own = np.flatnonzero(factors[row] > 0)
                 gains = self._dense[places[:, None], own] * factors[row, own].astype(float)
                 products, vectors = gains.sum(axis=1) + sums[row, places], self._vector_at[places]
@@ -107,26 +115,33 @@ class BlockMaxIndex:
                 yield vectors[best], products[best]
 
     def _read_short_lists(
-        self, count: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray
+        self, sums: np.ndarray, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """What these entries of ``count`` queries add to their products with each place."""
-        sums = np.zeros((count, len(self._dense)), np.float32)
+        """Set ``sums`` to what these entries add to each product, and return the block maxima."""
         starts, ends = self._list_starts[terms], self._list_starts[terms + 1]
-        lists = list(map(self._postings.__getitem__, map(slice, starts.tolist(), ends.tolist())))
-        sizes, weights = ends - starts, weights.astype(np.float32)
-        for own, (first, end) in zip(sums, pairwise(np.searchsorted(rows, np.arange(count + 1)))):
-            postings = np.frombuffer(b"".join(lists[first:end]), _POSTING)
-            gains = np.repeat(weights[first:end], sizes[first:end])
-            gains *= postings["weight"]
-            np.add.at(own, postings["place"].astype(np.intp), gains)
-        return sums
+        lists, sizes = list(map(slice, starts.tolist(), ends.tolist())), ends - starts
+        weights, blocks = weights.astype(np.float32), np.arange(0, sums.shape[1], BLOCK_SIZE)
+        best_sums = np.empty((len(sums), len(blocks)), np.float32)
 
-    def _finalists(self, factors: np.ndarray, sums: np.ndarray, k: int) -> list[np.ndarray]:
+        def joined(values: np.ndarray, some: list[slice]) -> np.ndarray:
+            return np.frombuffer(b"".join(map(memoryview(values).__getitem__, some)), values.dtype)
+
+        # One query's sums are finished while they are still in the processor's cache.
+        for row, (first, end) in enumerate(pairwise(rows.searchsorted(range(len(sums) + 1)))):
+            gains = np.repeat(weights[first:end], sizes[first:end])
+            gains *= joined(self._weights, lists[first:end])
+            sums[row] = 0
+            np.add.at(sums[row], joined(self._places, lists[first:end]), gains)
+            np.maximum.reduceat(sums[row], blocks, out=best_sums[row])
+        return best_sums
+
+    def _finalists(
+        self, factors: np.ndarray, sums: np.ndarray, best_sums: np.ndarray, k: int
+    ) -> list[np.ndarray]:
         """For each query, the places whose products come close to its ``k``-th largest."""
         rests = np.minimum(
             factors @ self._maxima.T, np.outer(np.linalg.norm(factors, axis=1), self._longest)
         )
-        best_sums = sums.reshape(*rests.shape, BLOCK_SIZE).max(axis=2)
         bounds, found = rests + best_sums, [np.empty((3, 0))]
         best = np.full((len(factors), k), _LEAST_PRODUCT, np.float32)
         # The short lists alone already set a bar.
@@ -138,7 +153,9 @@ class BlockMaxIndex:
             products += sums[asking, block * BLOCK_SIZE : (block + 1) * BLOCK_SIZE]
             gains = products.max(axis=1) >= bars[asking]
             asking, products = asking[gains], products[gains]
-            best[asking] = np.partition(np.hstack([best[asking], products]), -k, axis=1)[:, -k:]
+            # The best of every few products raise the bar almost as far, at less cost.
+            leading = products.reshape(len(asking), _FEW, BLOCK_SIZE // _FEW).max(axis=1)
+            best[asking] = np.partition(np.hstack([best[asking], leading]), -k, axis=1)[:, -k:]
             bars[asking] = np.maximum(bars[asking], best[asking, 0] * _MARGIN)
             rows, columns = np.divmod(np.flatnonzero(products >= bars[asking, None]), BLOCK_SIZE)
             found.append([asking[rows], block * BLOCK_SIZE + columns, products[rows, columns]])

@@ -23,8 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kvflow.formats.bloom import hashes_of
-from kvflow.llm.arrays import list_array, offsets_of, split_words, struct_array
+from kvflow.llm.arrays import list_array, offsets_of, split_words, string_hashes, struct_array
 from kvflow.llm.block_max import BlockMaxIndex, Vectors
 from kvflow.llm.documents import map_values, stored_batches, text_slices, whole_text
 from kvflow.llm.sampling import bounded_sample
@@ -140,7 +139,7 @@ class _TermSpace:
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """Text number, term number, count and spelling of each text's known terms."""
         spellings, rows, places = _occurrences(texts)
-        hashes = hashes_of(spellings).view(np.int64)
+        hashes = string_hashes(spellings)
         known = np.argsort(hashes)
         numbers = np.searchsorted(self.hashes, hashes[known])
         is_known = numbers < len(self.hashes)
@@ -237,7 +236,7 @@ def _emphases(examples: DataFrame, toxic_share: float) -> DataFrame:
     def distinct_terms(texts: pa.Array) -> list:
         spellings, *occurrences = _occurrences(texts)
         rows, places, _ = _tally(*occurrences)
-        hashes, is_stem = hashes_of(spellings).view(np.int64), pc.ends_with(spellings, _STEM_MARK)
+        hashes, is_stem = string_hashes(spellings), pc.ends_with(spellings, _STEM_MARK)
         return [_per_text(struct_array(term=hashes, is_stem=is_stem).take(places), rows, texts)]
 
     # The lower end of Wilson's interval, and how far that lies from the usual share towards 1.
