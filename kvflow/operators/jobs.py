@@ -31,10 +31,10 @@ from kvflow.operators.steps import (
     try_map_pairs,
 )
 from kvflow.session import temporary_tables
-from kvflow.sources import filesystem, globs
-from kvflow.sources.sequence_scan import read_pairs
-from kvflow.sources.sequence_sink import write_pairs
-from kvflow.sources.sorted_files import write_indexed_pairs
+from kvflow.sources import filesystem
+from kvflow.sources.sequence_scan import scan_pieces
+from kvflow.sources.sequence_sink import FileLayout, Output, commit_pairs
+from kvflow.sources.sorted_files import commit_indexed_pairs
 
 Mapper = tuple[Column | str, Column | str] | MapFunction | None
 Reducer = Column | ReduceFunction | None
@@ -45,16 +45,20 @@ class JobResult:
     """A finished job: where its output lies, the types of its records, and its counters."""
 
     spark: SparkSession
-    path: str
+    output: Output
     schema: StructType
     counters: Counters
     mixed_types: bool = False
     failed_records: int = 0
 
+    @property
+    def path(self) -> str:
+        return self.output.path
+
     def read(self) -> DataFrame:
-        """Import the data files of the output folder; records of mixed types as typed bytes."""
+        """Import the data files that the job committed; records of mixed types as typed bytes."""
         schema = None if self.mixed_types else self.schema
-        return read_pairs(self.spark, globs.escape(self.path), schema, raw=self.mixed_types)
+        return scan_pieces(self.output.listing(self.spark).pieces(), schema, raw=self.mixed_types)
 
 
 def map_reduce(
@@ -163,15 +167,11 @@ def run_job(
             mapper, facts["failed_records"] = None, failed.count()
         step_options |= {"counters": counters, "total_order": total_order, "raw": mixed_types}
         records = map_reduce(pairs, mapper, reducer, **step_options)
-        path = (write_indexed_pairs if total_order else write_pairs)(
-            records,
-            output,
-            compression=compression,
-            raw=mixed_types,
-            notes=lambda: facts | {"counters": counters.rows()},
-        )
+        commit = commit_indexed_pairs if total_order else commit_pairs
+        layout = FileLayout(compression, raw=mixed_types)
+        done = commit(records, output, layout, notes=lambda: facts | {"counters": counters.rows()})
     schema = record_type(records.schema, "record")
-    return JobResult(spark, path, schema, counters, mixed_types, facts.get("failed_records", 0))
+    return JobResult(spark, done, schema, counters, mixed_types, facts.get("failed_records", 0))
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,9 +24,10 @@ from kvflow.formats.sequence_format import COMPRESSIONS, Writer
 from kvflow.formats.typed_bytes import encode_string
 from kvflow.formats.typed_columns import check_column, encode_column
 from kvflow.functions.types import as_pairs, normalize_types, pair_schema, quoted
-from kvflow.session import map_batches
+from kvflow.session import map_batches, small_table
 from kvflow.sources import connections, filesystem
 from kvflow.sources.filesystem import HIDDEN_PREFIXES, SUCCESS_MARKER
+from kvflow.sources.inputs import Listing
 
 PART_NAME = "part-r-%05d"
 
@@ -33,6 +35,18 @@ _NOTES_FILE = "_logs/notes.json"
 _PARALLEL_RENAMES = 32
 
 
+class Output(NamedTuple):
+    """A committed folder, and the size of each data file by its name in there."""
+
+    path: str
+    sizes: dict[str, int]
+
+    def listing(self, spark: SparkSession) -> Listing:
+        files = [(posixpath.join(self.path, name), size) for name, size in self.sizes.items()]
+        table, sizes = small_table(spark, files, "path string, size long"), self.sizes.values()
+        return Listing(table, len(sizes), sum(sizes), max(sizes, default=0))
+
+
 @dataclass(frozen=True)
 class FileLayout:
     """How records are stored; see :func:`write_pairs`."""
@@ -102,6 +116,17 @@ def write_pairs(
     ``notes`` is called after the records are written; :func:`read_notes` gives its result back.
     """
     layout = FileLayout(compression, codec, null_text, raw)
+    return commit_pairs(pairs, path, layout, folder_column, notes).path
+
+
+def commit_pairs(
+    pairs: DataFrame,
+    path: str,
+    layout: FileLayout,
+    folder_column: str | None = None,
+    notes: Callable[[], dict] | None = None,
+) -> Output:
+    """:func:`write_pairs`, for a caller that wants to read the files without listing them."""
     target = filesystem.qualify(pairs.sparkSession, path)
     records = _checked_records(pairs, folder_column)
 
@@ -109,13 +134,16 @@ def write_pairs(
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if files := layout.write_attempt(batches, attempts, divided=bool(folder_column)):
-                yield pa.record_batch({"folder": list(files), "attempt": list(files.values())})
+                sizes = [filesystem.status(attempt).size for attempt in files.values()]
+                columns = [list(files), list(files.values()), sizes]
+                yield pa.record_batch(columns, names=["folder", "attempt", "size"])
 
         # One row per file, and only from the attempt of each task that Spark accepted.
-        commit_parts(map_batches(records, write, "folder string, attempt string").collect(), draft)
+        parts = map_batches(records, write, "folder string, attempt string, size long").collect()
+        names = commit_parts([part[:2] for part in parts], draft)
         if notes:
             write_notes(draft, notes())
-    return target
+    return Output(target, {name: part.size for name, part in zip(names, parts)})
 
 
 def write_notes(draft: str, notes: dict) -> None:
@@ -156,15 +184,16 @@ def _by_folder(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
         yield folder, batch.filter(pc.equal(batch[2], folder))
 
 
-def commit_parts(parts: list[tuple[str, str]], draft: str) -> None:
-    """Give the accepted files their final names, numbered without gaps in each folder."""
+def commit_parts(parts: list[tuple[str, str]], draft: str) -> list[str]:
+    """Give the accepted files names numbered without gaps in each folder, and return those."""
     counts: dict[str, int] = defaultdict(int)
-    final_names = {}
+    names = {}
     for folder, attempt in parts:
-        final_names[attempt] = posixpath.join(draft, folder, PART_NAME % counts[folder])
+        names[attempt] = posixpath.join(folder, PART_NAME % counts[folder])
         counts[folder] += 1
     share_settings = partial(connections.in_use.set, connections.in_use.get())
     with ThreadPoolExecutor(_PARALLEL_RENAMES, initializer=share_settings) as pool:
-        list(pool.map(filesystem.move, final_names, final_names.values()))
+        list(pool.map(filesystem.move, names, (f"{draft}/{name}" for name in names.values())))
     for folder in filter(None, counts):
         filesystem.write_bytes(f"{draft}/{folder}/{SUCCESS_MARKER}", b"")
+    return list(names.values())

@@ -32,6 +32,7 @@ from kvflow.sources.sequence_scan import RECORD_NUMBER, scan_pieces
 from kvflow.sources.sequence_sink import (
     PART_NAME,
     FileLayout,
+    Output,
     commit_parts,
     read_notes,
     write_notes,
@@ -55,29 +56,36 @@ _BLOCKS = pa.schema(
 
 
 def write_indexed_pairs(
-    pairs: DataFrame,
-    path: str,
-    *,
-    block_bytes: int = BLOCK_BYTES,
-    notes: Callable[[], dict] = dict,
-    **layout_options,
+    pairs: DataFrame, path: str, *, block_bytes: int = BLOCK_BYTES, **layout_options
 ) -> str:
     """:func:`~kvflow.sources.sequence_sink.write_pairs`, with an index for :class:`SortedPairs`.
 
     Lookups are right in any case, but they read little only if ``pairs`` are in the order of
     :func:`~kvflow.operators.sorting.sort_pairs`. A block has about ``block_bytes`` uncompressed.
     """
-    spark, layout = pairs.sparkSession, FileLayout(**layout_options)
+    return commit_indexed_pairs(pairs, path, FileLayout(**layout_options), block_bytes).path
+
+
+def commit_indexed_pairs(
+    pairs: DataFrame,
+    path: str,
+    layout: FileLayout,
+    block_bytes: int = BLOCK_BYTES,
+    notes: Callable[[], dict] = dict,
+) -> Output:
+    """:func:`write_indexed_pairs`, with ``notes`` to store and with the files that it wrote."""
+    spark = pairs.sparkSession
     target, records = filesystem.qualify(spark, path), as_pairs(normalize_types(pairs))
     with filesystem.new_folder(target) as draft, filesystem.scratch_beside(draft) as attempts:
         write = partial(_write_file, attempts, layout, block_bytes)
         blocks = map_batches(records, write, from_arrow_schema(_BLOCKS))
         blocks.withColumn("file_number", F.spark_partition_id()).write.parquet(f"{draft}/{_INDEX}")
         # Only the attempt of each task that Spark accepted has its rows in the index.
-        ends = _index_of(spark, draft).where("low IS NULL").select("file_number", "attempt")
-        commit_parts([("", f"{attempts}/{name}") for _, name in sorted(ends.collect())], draft)
+        ends = _index_of(spark, draft).where("low IS NULL")
+        ends = sorted(ends.select("file_number", "attempt", "stop").collect())
+        names = commit_parts([("", f"{attempts}/{end.attempt}") for end in ends], draft)
         write_notes(draft, notes() | {"schema": None if layout.raw else records.schema.jsonValue()})
-    return target
+    return Output(target, {name: end.stop for name, end in zip(names, ends)})
 
 
 def _write_file(
