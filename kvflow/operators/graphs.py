@@ -7,24 +7,25 @@ most one iteration. Tables that a loop no longer needs are deleted.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kvflow.operators import joins
 from kvflow.operators.joins import repeated_join, salted_join
-from kvflow.operators.python_values import to_python
 from kvflow.session import map_batches, materialize, materialize_and_measure, release
 
 # The most edges that a task holds in memory.
 EDGES_PER_CHUNK = 2_000_000
 
 _MOST_LEVELS_BETWEEN_PRUNINGS = 16
+_PATHS_AT_ONCE = 1 << 18
 
 
 def _edges(pairs: DataFrame) -> DataFrame:
@@ -184,21 +185,45 @@ def _visits(pointed: DataFrame, buckets: int) -> DataFrame:
 
 def _close_triangles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Holds the lists of one bucket's own nodes, while the visiting lists stream past."""
-    beyond = {}
+    own, hosts = [], None
     for batch in batches:
-        corners = Counter()
-        for _, first, ahead, seconds in zip(*map(to_python, batch.columns)):
-            if seconds is None:
-                beyond[first] = ahead
-                continue
-            ahead = set(ahead)
-            for second in seconds:
-                if thirds := ahead.intersection(beyond.get(second, ())):
-                    corners[first] += len(thirds)
-                    corners[second] += len(thirds)
-                    corners.update(thirds)
-        if corners:
-            yield pa.record_batch({"node": list(corners), "triangles": list(corners.values())})
+        own.append(batch.filter(batch["seconds"].is_null()))
+        if len(visitors := batch.filter(batch["seconds"].is_valid())):
+            if hosts is None:
+                table = pa.Table.from_batches(own).sort_by("first")
+                hosts, beyond = table["first"].to_numpy(), table["ahead"].combine_chunks()
+            own.clear()
+            if len(hosts):
+                yield from _corners(visitors, hosts, beyond)
+
+
+def _corners(
+    visitors: pa.RecordBatch, hosts: np.ndarray, beyond: pa.ListArray
+) -> Iterator[pa.RecordBatch]:
+    """Follow every path of two edges from the visitors, and count those that an edge closes."""
+
+    def entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+
+    def places_in(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.minimum(ascending.searchsorted(wanted), len(ascending) - 1)
+        return places, ascending[places] == wanted
+
+    owners, ahead = entries(visitors["ahead"])
+    heads, numbers = np.unique(ahead, return_inverse=True)
+    edges = np.sort(owners << 32 | numbers)
+    owners, seconds = entries(visitors["seconds"])
+    rows, is_here = places_in(hosts, seconds)
+    owners, rows = owners[is_here], rows[is_here]
+    stretches = np.cumsum(beyond.value_lengths().take(rows).to_numpy()) // _PATHS_AT_ONCE
+    for first, end in pairwise([*np.flatnonzero(np.diff(stretches, prepend=-1)), len(rows)]):
+        links, thirds = entries(beyond.take(rows[first:end]))
+        numbers, is_head = places_in(heads, thirds)
+        closes = is_head & places_in(edges, owners[first + links] << 32 | numbers)[1]
+        links = first + links[closes]
+        corners = [visitors["first"].to_numpy()[owners[links]], hosts[rows[links]], thirds[closes]]
+        nodes, counts = np.unique(np.concatenate(corners), return_counts=True)
+        yield pa.record_batch({"node": nodes, "triangles": counts})
 
 
 def connected_components(pairs: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
