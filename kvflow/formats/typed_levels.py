@@ -7,6 +7,7 @@ level's scalars are rewritten by class, and its containers are put together from
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from kvflow.formats.typed_bytes import Tag
 from kvflow.formats.typed_columns import encode_column, read_scalars
 
 # So few values nest deeper than this that they are better taken one by one.
-_LEVELS_IN_BULK = 8
+LEVELS_IN_BULK = 8
 
 
 class Rewriting(NamedTuple):
@@ -36,16 +37,9 @@ class Rewriting(NamedTuple):
             return stored
         if not levels:
             return of_deeper(stored)
-        data, offsets = cells.to_offsets(stored)
-        tags = data[offsets[:-1]]
-        containers = np.flatnonzero(typed_walk.is_container(tags))
-        starts, counts, ends = typed_walk.members_of(data, offsets[containers])
-        # A member ends where the next one starts, or else where its container's content does.
-        limits = np.repeat(ends - (tags[containers] == Tag.LIST), counts)
-        members = cells.cut(data, starts, np.minimum(np.append(starts, len(data))[1:], limits))
+        containers, is_map, counts, members = typed_walk.split_containers(stored)
         members = self.apply(members, levels - 1, of_deeper)
 
-        is_map = tags[containers] == Tag.MAP
         in_map = np.repeat(is_map, counts)
         keys, values = (members.take(np.flatnonzero(in_map)[side::2]) for side in (0, 1))
         rows = [containers[~is_map], containers[is_map]]
@@ -60,6 +54,10 @@ class Rewriting(NamedTuple):
 
 
 def _normal_scalars(kind: type, scalars: pa.Array) -> pa.Array:
+    return encode_column(scalars)
+
+
+def _grouping_scalars(kind: type, scalars: pa.Array) -> pa.Array:
     if kind is float:
         scalars = pc.if_else(pc.is_nan(scalars), np.nan, pc.add(scalars, 0.0))
     return encode_column(scalars)
@@ -82,11 +80,9 @@ def _normal_maps(counts: np.ndarray, keys: pa.Array, values: pa.Array) -> pa.Arr
     return _counted(np.full(len(counts), Tag.MAP), counts, cells.joined(keys, values).take(winners))
 
 
-def normal_forms(stored: pa.Array) -> pa.Array:
-    """What :func:`~kvflow.formats.typed_bytes.encode_emitted` makes of each well-formed value."""
-
-    def one_by_one(deep: pa.Array) -> pa.Array:
-        return cells.map_distinct(lambda c: typed_bytes.encode_emitted(typed_bytes.decode(c)), deep)
-
-    rewriting = Rewriting(_normal_scalars, _normal_lists, _normal_maps)
-    return rewriting.apply(stored, _LEVELS_IN_BULK, one_by_one)
+def normal_forms(stored: pa.Array, for_grouping: bool = True) -> pa.Array:
+    """One spelling of each well-formed value; ``for_grouping``, with one NaN and one zero."""
+    encode = typed_bytes.encode_emitted if for_grouping else typed_bytes.encode
+    one_by_one = partial(cells.map_distinct, lambda deep: encode(typed_bytes.decode(deep)))
+    scalars = _grouping_scalars if for_grouping else _normal_scalars
+    return Rewriting(scalars, _normal_lists, _normal_maps).apply(stored, LEVELS_IN_BULK, one_by_one)

@@ -86,6 +86,18 @@ def members_of(
     return starts, np.diff(np.searchsorted(starts, at), append=len(starts)), ends
 
 
+def split_containers(stored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Which well-formed values are containers, which of those maps, their counts, and members."""
+    data, offsets = cells.to_offsets(stored)
+    tags = data[offsets[:-1]]
+    containers = np.flatnonzero(is_container(tags))
+    starts, counts, ends = members_of(data, offsets[containers])
+    # A member ends where the next one starts, or else where its container's content does.
+    limits = np.repeat(ends - (tags[containers] == Tag.LIST), counts)
+    members = cells.cut(data, starts, np.minimum(np.append(starts, len(data))[1:], limits))
+    return containers, tags[containers] == Tag.MAP, counts, members
+
+
 def is_well_formed(stored: pa.Array) -> np.ndarray:
     """Whether each cell is exactly one value. Unlike the rest of this module, it raises nothing."""
     data, offsets = cells.to_offsets(stored)

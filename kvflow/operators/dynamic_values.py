@@ -1,6 +1,7 @@
 """Tables of undecoded typed bytes, whose values follow no schema and may differ row by row.
 
-Scalars are decoded a whole batch at a time. Only lists and maps pass through a Python loop.
+Values are read a whole batch and one level of nesting at a time. Only what nests unusually deep
+passes through a Python loop.
 
 The functions of a job over mixed types get booleans, integers, reals, strings, bytes, lists and
 :class:`~kvflow.formats.typed_bytes.StoredMap`, since a dict would confuse the keys ``1``, ``1.0``
@@ -9,10 +10,9 @@ and ``True``. They may also emit tuples and dicts. Keys group by the bytes of th
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from kvflow.formats import cells, typed_bytes, typed_walk
 from kvflow.formats.cells import CELL
-from kvflow.formats.typed_bytes import TYPE_NAMES, MalformedValue, StoredMap
-from kvflow.formats.typed_columns import encode_column, read_scalars
+from kvflow.formats.typed_bytes import CLASS_OF_TAG, TYPE_NAMES, StoredMap
+from kvflow.formats.typed_columns import read_scalars
+from kvflow.formats.typed_levels import LEVELS_IN_BULK, normal_forms
 from kvflow.functions.types import as_struct_type
 from kvflow.operators.steps import MapFunction, Record, ReduceFunction
 from kvflow.session import map_batches, materialize, release
@@ -48,96 +49,93 @@ _MERGED_TYPES = {
     "list": ["list", "empty map"],
 }
 
+_NODES = (
+    "node_path string, type_name string, int_value long, real_value double, text_value string, "
+    "bytes_value binary"
+)
+_NODE_FIELDS = {bool: "int", int: "int", float: "real", str: "text", bytes: "bytes"}
 
-class _Reading(NamedTuple):
-    """The rows of ``schema`` that values become. Fields that are not named are null."""
-
-    schema: str
-    of_scalars: Callable[[type, pa.Array], dict[str, Any]]
-    of_container: Callable[[list], Iterable[dict]]
-    of_malformed: dict[str, Any]
-
-    def rows(self, stored: pa.Array, fields: pa.Schema) -> Iterator[tuple[Sequence, pa.Array]]:
-        """Stretches of rows, each with the numbers of the cells that they come from."""
-
-        def filled(count: int, columns: dict[str, Any]) -> pa.Array:
-            values = (columns.get(name) for name in fields.names)
-            arrays = [v if isinstance(v, pa.Array) else pa.repeat(v, count) for v in values]
-            return pa.record_batch(arrays, fields.names).cast(fields).to_struct_array()
-
-        stored = stored.cast(CELL).fill_null(b"")
-        is_malformed = np.ones(len(stored), bool)
-        for kind, (owners, values) in read_scalars(stored).items():
-            is_malformed[owners] = False
-            yield owners, filled(len(owners), self.of_scalars(kind, values))
-
-        made = ((n, row) for n, value in _containers(stored) for row in self.of_container(value))
-        while chunk := list(islice(made, _ROWS_PER_BATCH)):
-            owners, rows = map(list, zip(*chunk))
-            is_malformed[owners] = False
-            yield owners, pa.array(rows, pa.struct(fields))
-        yield np.flatnonzero(is_malformed), filled(is_malformed.sum(), self.of_malformed)
+# Some rows: the number of the cell that each comes from, and their columns or constants by name.
+_Rows = tuple[np.ndarray, dict[str, Any]]
 
 
-def _containers(stored: pa.Array) -> Iterator[tuple[int, list]]:
-    """The number and the value of each cell that is a well-formed list or map."""
-    owners = np.flatnonzero(typed_walk.is_container(typed_walk.tags_of(stored)))
-    for owner, cell in zip(owners.tolist(), stored.take(owners).to_pylist()):
-        try:
-            yield owner, typed_bytes.decode(cell)
-        except MalformedValue:
-            continue
+def _sound(stored: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Whether each cell is well-formed, and those that are."""
+    stored = stored.cast(CELL).fill_null(b"")
+    is_sound = typed_walk.is_well_formed(stored)
+    return is_sound, stored.filter(is_sound)
 
 
-def _replace_column(rows: DataFrame, column: str, reading: _Reading) -> DataFrame:
-    """Replace ``column`` by the rows that ``reading`` makes of it, repeating the other columns."""
-    added = as_struct_type(reading.schema)
+def _replace_column(
+    rows: DataFrame,
+    column: str,
+    schema: str,
+    read: Callable[[pa.Array], Iterator[_Rows]],
+    malformed: dict[str, Any],
+) -> DataFrame:
+    """Replace ``column`` by what ``read`` makes of it. Fields that are not named are null."""
+    added = as_struct_type(schema)
     output, fields = T.StructType([*rows.drop(column).schema, *added]), to_arrow_schema(added)
 
+    def beside(batch: pa.RecordBatch, owners: np.ndarray, columns: dict) -> pa.RecordBatch:
+        arrays = [other.take(owners) for other in batch.drop_columns(column).columns]
+        for field in fields:
+            if not isinstance(values := columns.get(field.name), pa.Array):
+                values = pa.repeat(values, len(owners))
+            arrays.append(values.cast(field.type))
+        return pa.record_batch(arrays, names=output.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owners, made in reading.rows(batch[column], fields):
-                kept = [other.take(owners) for other in batch.drop_columns(column).columns]
-                yield pa.record_batch(kept + made.flatten(), names=output.names)
+            is_sound, values = _sound(batch[column])
+            yield beside(batch, np.flatnonzero(~is_sound), malformed)
+            for owners, columns in read(values):
+                if len(owners):
+                    yield beside(batch, np.flatnonzero(is_sound)[owners], columns)
 
     return map_batches(rows, run, output)
 
 
-def _walk(value: Any) -> Iterator[tuple[str, Any]]:
-    """Every node with its path, parents first. A loop, since values may nest to any depth."""
-    stack = [("$", value)]
-    while stack:
-        path, node = stack.pop()
-        yield path, node
-        if isinstance(node, list):
-            stack += [(f"{path}.{place}", node[place]) for place in reversed(range(len(node)))]
-
-
-_NODE_FIELDS = {bool: "int", int: "int", float: "real", str: "text", bytes: "bytes"}
-
-
-def _scalar_node(kind: type, value: Any, path: str = "$") -> dict:
+def _nodes(stored: pa.Array) -> Iterator[_Rows]:
+    owners, paths = np.arange(len(stored)), pa.repeat("$", len(stored))
+    for _ in range(LEVELS_IN_BULK):
+        if not len(stored):
+            return
+        for kind, (rows, values) in read_scalars(stored).items():
+            yield owners[rows], _scalar_node(kind, values, paths.take(rows))
+        rows, is_map, counts, stored = typed_walk.split_containers(stored)
+        names, sizes = pc.if_else(is_map, "map", "list"), pa.array(counts >> is_map)
+        yield owners[rows], {"node_path": paths.take(rows), "type_name": names, "int_value": sizes}
+        parents = np.repeat(rows, counts)
+        places = pa.array(np.arange(len(parents)) - parents.searchsorted(parents)).cast(pa.string())
+        owners = owners[parents]
+        paths = pc.binary_join_element_wise(paths.take(parents), places, ".")
+
+    deep = zip(owners, paths.to_pylist(), map(typed_bytes.decode, stored.to_pylist()))
+    nodes = ((owner, node) for owner, *start in deep for node in _nodes_one_by_one(*start))
+    while chunk := list(islice(nodes, _ROWS_PER_BATCH)):
+        names = {name for _, node in chunk for name in node}
+        columns = {name: pa.array([node.get(name) for _, node in chunk]) for name in names}
+        yield np.array([owner for owner, _ in chunk]), columns
+
+
+def _scalar_node(kind: type, value: Any, path: Any) -> dict:
     return {"node_path": path, "type_name": TYPE_NAMES[kind], f"{_NODE_FIELDS[kind]}_value": value}
 
 
-def _container_nodes(value: list) -> Iterator[dict]:
-    for path, node in _walk(value):
+def _nodes_one_by_one(path: str, value: Any) -> Iterator[dict]:
+    """A loop, since values may nest to any depth."""
+    stack = [(path, value)]
+    while stack:
+        path, node = stack.pop()
         if isinstance(node, list):
             length = len(node) // 2 if isinstance(node, StoredMap) else len(node)
             yield {"node_path": path, "type_name": TYPE_NAMES[type(node)], "int_value": length}
+            stack += [(f"{path}.{place}", member) for place, member in enumerate(node)]
         else:
             yield _scalar_node(type(node), int(node) if isinstance(node, bool) else node, path)
 
 
-_NODES = _Reading(
-    "node_path string, type_name string, int_value long, real_value double, text_value string, "
-    "bytes_value binary",
-    _scalar_node,
-    _container_nodes,
-    {"node_path": "$", "type_name": "malformed"},
-)
-
-
 def explode_nodes(rows: DataFrame, column: str) -> DataFrame:
     """Replace a column of typed bytes by one row for each node of each value, containers included.
 
@@ -147,27 +145,21 @@ def explode_nodes(rows: DataFrame, column: str) -> DataFrame:
     set. A malformed value gives one row of the type "malformed".
     """
     text = F.coalesce("text_value", F.lower(F.hex("bytes_value")))
-    return _replace_column(rows, column, _NODES).withColumn("text_value", text).drop("bytes_value")
-
+    malformed = {"node_path": "$", "type_name": "malformed"}
+    nodes = _replace_column(rows, column, _NODES, _nodes, malformed)
+    return nodes.withColumn("text_value", text).drop("bytes_value")
 
-def _normal_scalars(kind: type, values: pa.Array) -> dict:
-    is_ok = pc.is_finite(values) if kind is float else pa.repeat(kind is not bytes, len(values))
-    return {
-        "status": pc.if_else(is_ok, "ok", "unsupported"),
-        "normal_form": pc.if_else(is_ok, encode_column(values), None),
-    }
 
-
-def _normal_container(value: list) -> list[dict]:
-    for _, node in _walk(value):
-        if isinstance(node, bytes) or (isinstance(node, float) and not math.isfinite(node)):
-            return [{"status": "unsupported"}]
-    return [{"status": "ok", "normal_form": typed_bytes.encode(value)}]
-
-
-_NORMAL_FORMS = _Reading(
-    "status string, normal_form binary", _normal_scalars, _normal_container, {"status": "malformed"}
-)
+def _normalized(stored: pa.Array) -> Iterator[_Rows]:
+    is_ok = np.ones(len(stored), bool)
+    for owners, columns in _nodes(stored):
+        if "bytes_value" in columns:
+            is_ok[owners[np.flatnonzero(columns["bytes_value"].is_valid())]] = False
+        if "real_value" in columns:
+            is_ok[owners[~np.isfinite(columns["real_value"].fill_null(0.0).to_numpy())]] = False
+    yield np.flatnonzero(~is_ok), {"status": "unsupported"}
+    forms = normal_forms(stored.filter(is_ok), for_grouping=False)
+    yield np.flatnonzero(is_ok), {"status": "ok", "normal_form": forms}
 
 
 def normalize_values(rows: DataFrame, column: str) -> DataFrame:
@@ -177,40 +169,36 @@ def normalize_values(rows: DataFrame, column: str) -> DataFrame:
     and maps are ordered by key, the last of equal keys winning. The status is "ok", "malformed",
     or "unsupported" for a value that holds raw bytes, NaN or an infinity.
     """
-    return _replace_column(rows, column, _NORMAL_FORMS)
+    schema = "status string, normal_form binary"
+    return _replace_column(rows, column, schema, _normalized, {"status": "malformed"})
 
 
-def _type_set(values: Iterable) -> int:
-    names = {"empty map" if type(v) is StoredMap and not v else TYPE_NAMES[type(v)] for v in values}
-    return sum(_TYPE_BITS[name] for name in names)
+def _type_bits(stored: pa.Array) -> np.ndarray:
+    by_tag = [_TYPE_BITS[TYPE_NAMES[kind]] for _, kind in sorted(CLASS_OF_TAG.items())]
+    bits = np.array(by_tag, np.int32)[typed_walk.tags_of(stored)]
+    bits[np.flatnonzero(pc.equal(stored, typed_bytes.encode_map([])))] = _TYPE_BITS["empty map"]
+    return bits
 
 
-def _container_types(value: list) -> list[dict]:
-    items = value[1::2] if isinstance(value, StoredMap) else value
-    return [{"own": _type_set([value]), "items": _type_set(items)}]
-
-
-_TYPES = _Reading(
-    "own int, items int",
-    lambda kind, _: {"own": _TYPE_BITS[TYPE_NAMES[kind]]},
-    _container_types,
-    of_malformed={},
-)
+def _types_of(stored: pa.Array) -> pa.StructArray:
+    """Each value's ``own`` type, and the set of those of its ``items`` or its map's values."""
+    (is_sound, values), (own, items) = _sound(stored), np.zeros((2, len(stored)), np.int32)
+    own[is_sound] = _type_bits(values)
+    containers, is_map, counts, members = typed_walk.split_containers(values)
+    bits = _type_bits(members)
+    bits[np.flatnonzero(np.repeat(is_map, counts))[::2]] = 0
+    np.bitwise_or.at(items, np.repeat(np.flatnonzero(is_sound)[containers], counts), bits)
+    return pa.StructArray.from_arrays([pa.array(own, mask=~is_sound), items], ["own", "items"])
 
 
 def _with_types(rows: DataFrame, key: str, value: str, kept: Column | str) -> DataFrame:
     """``kept`` beside the types of ``key`` and ``value``; ``own`` is null for a malformed one."""
     inputs = rows.select(kept, key, value).toDF("kept", "key", "value")
-    types = as_struct_type(_TYPES.schema)
-    fields = to_arrow_schema(types)
-
-    def types_of(stored: pa.Array) -> pa.Array:
-        owners, made = zip(*_TYPES.rows(stored, fields))
-        return pa.concat_arrays(made).take(np.argsort(np.concatenate(owners)))
+    types = as_struct_type("own int, items int")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch["kept"], types_of(batch["key"]), types_of(batch["value"])]
+            columns = [batch["kept"], _types_of(batch["key"]), _types_of(batch["value"])]
             yield pa.record_batch(columns, names=batch.schema.names)
 
     return map_batches(inputs, run, inputs.schema[:1].add("key", types).add("value", types))

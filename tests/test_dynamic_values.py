@@ -108,14 +108,13 @@ def test_values_may_nest_deeper_than_python_recurses(spark):
     assert rows_of(normalize_values(values, "stored")) == [("ok", deep)]
 
 
-def test_scalars_never_reach_the_decoder_of_single_values(spark, data_dir, monkeypatch):
-    stored = pa.array(side for row in stored_rows(data_dir, "typed_pairs") for side in row[2:])
-    tags, decode_one = set(), typed_bytes.decode
-    monkeypatch.setattr(typed_bytes, "decode", lambda data: tags.add(data[0]) or decode_one(data))
-    for reading in (dynamic_values._NODES, dynamic_values._NORMAL_FORMS, dynamic_values._TYPES):
-        stretches = reading.rows(stored, to_arrow_schema(StructType.fromDDL(reading.schema)))
-        assert {owner for owners, _ in stretches for owner in owners} == set(range(len(stored)))
-    assert tags <= {8, 9, 10}
+def test_no_value_of_usual_depth_reaches_the_decoder_of_single_values(data_dir, monkeypatch):
+    stored = pa.array([row[3] for row in stored_rows(data_dir, "typed_pairs")], pa.binary())
+    monkeypatch.setattr(typed_bytes, "decode", None)
+    _, sound = dynamic_values._sound(stored)
+    assert len(dynamic_values._types_of(stored)) == len(stored)
+    assert sum(len(owners) for owners, _ in dynamic_values._normalized(sound)) == len(sound)
+    assert sum(len(owners) for owners, _ in dynamic_values._nodes(sound)) > len(sound)
 
 
 def test_a_job_over_mixed_types(spark, data_dir):
