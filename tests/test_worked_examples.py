@@ -7,10 +7,16 @@ from math import inf, nan
 import pytest
 
 from kvflow.plans import (
+    file_calls,
+    formats,
+    jobs,
     links,
     listings,
     matrices,
+    ordered,
     reductions,
+    sequence_files,
+    streams,
     text,
     traffic,
     typed_values,
@@ -54,6 +60,12 @@ TABLES = {
         ("/a/bc", "backup", "file", 3, at(5)),
         ("/a/part-000001", "backup", "file", 1, at(6)),
     ],
+    "dfs_files": [
+        *((path, "directory", at(0), None) for path in ("/user", "/user/u", "/user/u/out-0")),
+        ("/user/u/out-0/part-r-00000", "file", at(1), b"abc"),
+        ("/user/u/out-0/_SUCCESS", "file", at(1), None),
+        ("/user/u/x.bin", "file", at(1), b"\xff\x00\xff"),
+    ],
     "count_pairs": [
         *[("k", 9, FIRST)] * 2,
         ("k", 4, SECOND),
@@ -137,6 +149,49 @@ EXPECTED = {
     links.link_components: [*((n, 1, 4) for n in (1, 2, 3, 4)), (5, 5, 1), (6, 6, 2), (7, 6, 2)],
     matrices.sparse_matrix_product: [(0, 0, 10.0)],
     text.adjacent_word_counts: [("to", "be", 2), ("be", "to", 1)],
+    jobs.export_reduce_import_job: [("k", 52), ("K", -1)],
+    jobs.word_count_job: [("to", 2), ("be", 3)],
+    jobs.incremental_totals_merge: [("k", 4, 52, "updated"), ("K", 1, -1, "kept")],
+    jobs.job_counters: [
+        *[("default", "records", 9), ("default", "bytes", 1560), ("default", "no_cookie", 1)],
+        *[("status", "200", 5), ("status", "400", 1), ("status", "404", 2), ("status", "none", 1)],
+        *[("cookies", "single", 1), ("cookies", "multiple", 2)],
+    ],
+    jobs.compare_job_outputs: [(1, size, 0, 1, 3) for size in (50, 100, 300, 1000)],
+    sequence_files.sequence_file_export: [("k", 9), ("k", 9), ("k", 4), ("k", 30), ("K", -1)],
+    sequence_files.encode_typed_pairs: [
+        *(("07000000016b", f"03000000{value}") for value in ("09", "09", "04", "1e")),
+        ("07000000016b", "07000000044e756c6c"),
+        ("07000000014b", "03ffffffff"),
+        ("07000000044e756c6c", "0300000005"),
+    ],
+    reductions.group_values_to_list: [
+        *[(1, [2], 1), (2, [1, 3], 2), (3, [1, 3], 2)],
+        *[(4, [3], 1), (5, [None], 1), (6, [7], 1)],
+    ],
+    formats.binary_file_import: [("/user/u/x.bin", 0, 1), ("/user/u/x.bin", 255, 2)],
+    formats.text_export_copy_import: [(1, "to be\nto be", 11), (2, "be", 2)],
+    formats.large_csv_export_import: [
+        (1, "é", "to be\nto be", 1, 0),
+        (2, "", "be", 2, 21),
+        (3, None, None, 3, 31),
+    ],
+    file_calls.collect_job_outputs: [
+        ("/user/u/out-0/part-r-00000", "/collected/u/out-0/part-r-00000", 3)
+    ],
+    ordered.reduce_ordered_values: [
+        *[(1, "a", 1, 0), (2, "a", 2, 0), (3, "a", 3, 0), (7, "a", 4, 0)],
+        *[(5, "b", 1, 0), (6, "b", 2, 0)],
+    ],
+    visits.latest_error_before_hit: [
+        *((hit_id, None, None, None) for hit_id in (1, 2, 4, 5, 6, 8)),
+        *((hit_id, 2, at(10, 30), 404) for hit_id in (3, 7)),
+    ],
+    streams.stream_key_totals: [("k", 4, 52, date(2024, 3, 5)), ("K", 1, -1, FIRST)],
+    streams.stream_latest_hit_upsert: [
+        ("a", at(10), at(24, 20), 7, 1, "PHONE"),
+        ("b", at(23, 45), at(24, 10), 6, 1, None),
+    ],
 }
 
 
