@@ -188,6 +188,8 @@ def _term_space(path: str) -> _TermSpace:
 
 @lru_cache(maxsize=1)
 def _examples(path: str, terms_path: str) -> _Examples:
+    # The cache would hold on to an earlier model's index until this one is built.
+    _examples.cache_clear()
     return _Examples(path, len(_term_space(terms_path).hashes))
 
 
