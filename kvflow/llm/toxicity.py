@@ -40,9 +40,12 @@ _STEM_LENGTHS = (4, 6)
 _STEM_MARK = "*"
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
 
-# A term that is certain to mean toxicity weighs this much more; from the second factor on, a term
-# is called telling. Its toxic share is taken this many standard errors lower than it was seen.
-_MOST_EMPHASIS, _TELLING, _CAUTION = 30, 4, 3
+# A term that is certain to mean toxicity weighs this much more. Its toxic share is taken that many
+# standard errors lower than it was seen.
+_MOST_EMPHASIS, _CAUTION = 30, 3
+
+# The emphases from which on a stem is a term, and from which on a term is reported as telling.
+_USEFUL_STEM, _TELLING = 2, 4
 
 # Added to every cosine distance, so that one identical example does not silence all others.
 _LEAST_DISTANCE = 0.05
@@ -233,7 +236,7 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes
 
 
 def _emphases(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """``term`` and ``emphasis`` of all words of the examples, and of the stems that are telling."""
+    """``term`` and ``emphasis`` of all words of the examples, and of the stems that are useful."""
 
     def distinct_terms(texts: pa.Array) -> list:
         spellings, *occurrences = _occurrences(texts)
@@ -252,7 +255,7 @@ def _emphases(examples: DataFrame, toxic_share: float) -> DataFrame:
         .select("toxic", F.inline("terms"))
         .groupBy("term", "is_stem")
         .agg((1 + _MOST_EMPHASIS * excess**2).cast("float").alias("emphasis"))
-        .where(~F.col("is_stem") | (F.col("emphasis") >= _TELLING))
+        .where(~F.col("is_stem") | (F.col("emphasis") >= _USEFUL_STEM))
         .drop("is_stem")
     )
 

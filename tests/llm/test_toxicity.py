@@ -59,7 +59,7 @@ def brute_force_vectors(texts, toxic, queries):
         n, share = len(marks), sum(marks) / len(marks)
         surely = (n * share + 4.5 - 3 * math.sqrt(n * share * (1 - share) + 2.25)) / (n + 9)
         emphasis = 1 + 30 * (max(surely - usual, 0) / (1 - usual)) ** 2
-        if emphasis >= 4 or not term.endswith("*"):
+        if emphasis >= 2 or not term.endswith("*"):
             weights[term] = emphasis * math.log((1 + len(texts)) / n)
     for text in texts + queries:
         vector = {t: math.sqrt(n) * weights[t] for t, n in terms_of(text).items() if t in weights}
