@@ -4,8 +4,6 @@ import math
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from kvflow.formats import typed_bytes
 from kvflow.operators import dynamic_values
@@ -109,12 +107,12 @@ def test_values_may_nest_deeper_than_python_recurses(spark):
 
 
 def test_no_value_of_usual_depth_reaches_the_decoder_of_single_values(data_dir, monkeypatch):
-    stored = pa.array([row[3] for row in stored_rows(data_dir, "typed_pairs")], pa.binary())
+    stored = pa.array(side for row in stored_rows(data_dir, "typed_pairs") for side in row[2:])
     monkeypatch.setattr(typed_bytes, "decode", None)
     _, sound = dynamic_values._sound(stored)
     assert len(dynamic_values._types_of(stored)) == len(stored)
-    assert sum(len(owners) for owners, _ in dynamic_values._normalized(sound)) == len(sound)
-    assert sum(len(owners) for owners, _ in dynamic_values._nodes(sound)) > len(sound)
+    for read in (dynamic_values._nodes, dynamic_values._normalized):
+        assert {owner for owners, _ in read(sound) for owner in owners} == set(range(len(sound)))
 
 
 def test_a_job_over_mixed_types(spark, data_dir):
