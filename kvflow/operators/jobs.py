@@ -58,7 +58,7 @@ class JobResult:
     def read(self) -> DataFrame:
         """Import the data files that the job committed; records of mixed types as typed bytes."""
         schema = None if self.mixed_types else self.schema
-        return scan_pieces(self.output.listing(self.spark).pieces(), schema, raw=self.mixed_types)
+        return scan_pieces(self.output.shares(self.spark), schema, raw=self.mixed_types)
 
 
 def map_reduce(

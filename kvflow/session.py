@@ -89,6 +89,11 @@ def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
     return spark.createDataFrame(pa.table(columns, names=fields.names), fields)
 
 
+def task_numbers(spark: SparkSession, tasks: int) -> DataFrame:
+    """One partition for each of ``tasks``, whose only row holds its number as ``id``."""
+    return spark.range(tasks, numPartitions=tasks)
+
+
 def write_new_table(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as the Parquet table ``path``, which must not exist and appears whole."""
     with filesystem.new_folder(filesystem.qualify(rows.sparkSession, path)) as draft:
@@ -104,7 +109,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = work_path(spark, "table")
     rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
+    return as_work_table(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def as_work_table(table: DataFrame, path: str) -> DataFrame:
+    """Let :func:`release` free ``table``, whose files this run wrote to a new :func:`work_path`."""
     _stored_tables[table] = path
     _work_tables.get([]).append(table)
     return table

@@ -25,8 +25,9 @@ from pyspark.sql.types import StructType
 from kvflow.functions.types import pair_schema, record_type
 from kvflow.session import ship_package
 from kvflow.sources import connections, filesystem
+from kvflow.sources.file_lists import OPEN_COST_BYTES
 from kvflow.sources.filesystem import FILE
-from kvflow.sources.inputs import BYTES_PER_TASK, OPEN_COST_BYTES
+from kvflow.sources.inputs import BYTES_PER_TASK
 from kvflow.sources.listing import Search
 from kvflow.sources.sequence_scan import RAW_SCHEMA, read_records
 from kvflow.sources.sequence_sink import FileLayout, commit_parts

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial, reduce
 from operator import or_
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kvflow.session import small_table
+from kvflow.session import BatchFunction, as_work_table, map_batches, task_numbers
 from kvflow.sources import filesystem
-from kvflow.sources.filesystem import FILE
-from kvflow.sources.listing import ANY_DEPTH, Search, search_passes
+from kvflow.sources.file_lists import OPEN_COST_BYTES, PIECES, FileList, search_files, spark_schema
+from kvflow.sources.listing import ANY_DEPTH, Search
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -23,9 +25,6 @@ BYTES_PER_TASK = 64 << 20
 MIN_RANGE_BYTES = 1 << 20
 WHOLE_FILE = 1 << 62
 
-# Opening a file takes about as long as reading this much of it.
-OPEN_COST_BYTES = 64 << 10
-
 
 class Listing(NamedTuple):
     """A table of the ``path`` and ``size`` of files, with bounds on their number and sizes."""
@@ -42,13 +41,7 @@ class Listing(NamedTuple):
 
     def division(self, range_bytes: int | None = None) -> tuple[int, int]:
         """The size of a piece, by default to keep all cores busy, and the number of tasks."""
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        range_bytes = range_bytes or min(
-            BYTES_PER_TASK, max(MIN_RANGE_BYTES, self.size // cores // 4)
-        )
-        most_pieces = self.count + self.size // range_bytes
-        tasks_by_size = math.ceil((self.size + self.count * OPEN_COST_BYTES) / BYTES_PER_TASK)
-        return range_bytes, max(1, min(most_pieces, max(tasks_by_size, cores)))
+        return _division(self.files.sparkSession, self.count, self.size, range_bytes)
 
     def pieces(self, range_bytes: int | None = None) -> DataFrame:
         """Each file once per byte range (``start, stop``), dealt to tasks. An empty one has one."""
@@ -58,6 +51,39 @@ class Listing(NamedTuple):
         return deal_out(starts.withColumn("stop", stop), tasks)
 
 
+class Shares:
+    """The pieces of a stored list of files, of which each task finds its own without a shuffle."""
+
+    def __init__(self, spark: SparkSession, files: FileList, range_bytes: int | None = None):
+        range_bytes, tasks = _division(spark, *files.totals()[:2], range_bytes)
+        self._share = partial(files.share, tasks=tasks, range_bytes=range_bytes)
+        self._tasks = as_work_table(_of_unknown_size(task_numbers(spark, tasks)), files.folder)
+
+    def map(self, function: BatchFunction, schema: StructType | str) -> DataFrame:
+        """What ``function`` makes of the batches of :meth:`pieces`, within the same worker."""
+        share = self._share
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tasks = (task for batch in batches for task in batch["id"].tolist())
+            return function(pieces for task in tasks for pieces in share(task))
+
+        return map_batches(self._tasks, run, schema)
+
+    def pieces(self) -> DataFrame:
+        """``path, size, modified`` of each file, once per byte range (``start, stop``)."""
+        return self.map(iter, spark_schema(PIECES))
+
+
+def _division(
+    spark: SparkSession, count: int, size: int, range_bytes: int | None
+) -> tuple[int, int]:
+    cores = spark.sparkContext.defaultParallelism
+    range_bytes = range_bytes or min(BYTES_PER_TASK, max(MIN_RANGE_BYTES, size // cores // 4))
+    most_pieces = count + size // range_bytes
+    tasks_by_size = math.ceil((size + count * OPEN_COST_BYTES) / BYTES_PER_TASK)
+    return range_bytes, max(1, min(most_pieces, max(tasks_by_size, cores)))
+
+
 def range_starts(range_bytes: int) -> Column:
     """Where the byte ranges of a file of ``size`` bytes start."""
     last_byte = F.greatest(F.col("size") - 1, F.lit(0))
@@ -71,43 +97,30 @@ def qualify_all(spark: SparkSession, paths: Paths) -> list[str]:
     return [filesystem.qualify(spark, path) for path in paths]
 
 
-def list_inputs(
+def find_inputs(
     spark: SparkSession,
     paths: Paths,
     *,
     recursive: bool = False,
     include_hidden: bool = False,
     suffixes: Sequence[str] = ("",),
-    with_times: bool = False,
-) -> Listing:
+) -> FileList:
     """The files that ``paths`` stand for. Executors list them, and the list stays on the cluster.
 
     A matched folder stands for the files directly inside it, or with ``recursive`` for all below
     it, and a file counts once for every input that reaches it. Names starting with ``_`` or a dot
     are skipped unless ``include_hidden``, as are files that end in none of the ``suffixes``, in
-    any case. An input that matches nothing raises ``FileNotFoundError``. ``with_times`` adds
-    each file's ``modified``.
+    any case. An input that matches nothing raises ``FileNotFoundError``.
     """
-    inputs = qualify_all(spark, paths)
-    is_wanted = (F.col("kind") == FILE) & has_suffix(suffixes)
-    tables, totals = zip(
-        *search_passes(
-            small_table(spark, [(glob,) for glob in inputs], "input string"),
-            F.col("input"),
-            root="",
-            new_search=partial(Search, ANY_DEPTH if recursive else 1, not include_hidden),
-            matched=F.collect_set(F.when(F.col("kind").isNotNull(), F.col("input"))),
-            count=F.count_if(is_wanted),
-            size=F.sum(F.when(is_wanted, F.col("size"))),
-            largest=F.max(F.when(is_wanted, F.col("size"))),
-        )
-    )
-    if unmatched := set(inputs).difference(*(found["matched"] for found in totals)):
-        raise FileNotFoundError(f"Nothing matches the input {min(unmatched)}")
-    files = reduce(DataFrame.union, tables).where(is_wanted).select("path", "size", "modified")
-    count, size = (sum(found[name] or 0 for found in totals) for name in ("count", "size"))
-    largest = max(found["largest"] or 0 for found in totals)
-    return Listing(files if with_times else files.drop("modified"), count, size, largest)
+    new_search = partial(Search, ANY_DEPTH if recursive else 1, not include_hidden)
+    return search_files(spark, qualify_all(spark, paths), new_search, suffixes)
+
+
+def list_inputs(spark: SparkSession, paths: Paths, *, with_times: bool = False, **reach) -> Listing:
+    """The files of :func:`find_inputs` as a table. ``with_times`` adds each file's ``modified``."""
+    found = find_inputs(spark, paths, **reach)
+    files = as_work_table(found.table(spark), found.folder)
+    return Listing(files if with_times else files.drop("modified"), *found.totals())
 
 
 def has_suffix(suffixes: Sequence[str]) -> Column:
@@ -118,15 +131,15 @@ def has_suffix(suffixes: Sequence[str]) -> Column:
 def input_ranges(
     spark: SparkSession, paths: Paths, range_bytes: int | None = None, **reach
 ) -> DataFrame:
-    """The files of :func:`list_inputs` as pieces (``path, size, start, stop``) dealt to tasks.
+    """The files of :func:`find_inputs` as pieces (``path, size, start, stop``) dealt to tasks.
 
     Pieces have ``range_bytes``; by default they are as large as still keeps all cores busy.
     """
-    return list_inputs(spark, paths, **reach).pieces(range_bytes)
+    return Shares(spark, find_inputs(spark, paths, **reach), range_bytes).pieces().drop("modified")
 
 
 def input_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
-    """``path`` and ``size`` of the whole files of :func:`list_inputs`, dealt to tasks."""
+    """``path`` and ``size`` of the whole files of :func:`find_inputs`, dealt to tasks."""
     return input_ranges(spark, paths, WHOLE_FILE, **reach).select("path", "size")
 
 
@@ -152,5 +165,9 @@ def _of_unknown_size(pieces: DataFrame) -> DataFrame:
     Spark estimates what tasks read from the size of this small list, and would broadcast terabytes
     on the strength of it. An RDD has no estimate, and an empty one adds no task.
     """
-    spark = pieces.sparkSession
-    return pieces.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), pieces.schema))
+    return pieces.union(_empty_rdd_table(pieces.sparkSession, pieces.schema))
+
+
+@lru_cache(maxsize=16)
+def _empty_rdd_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import posixpath
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,24 +135,12 @@ def expand_globs(
     open branches are spread over the cluster for another pass. Each pass is stored, so retried
     work downstream sees the same listing even if the tree has changed since.
     """
-    passes = search_passes(requests, glob, root, partial(Search, max_depth, skip_hidden, folders))
-    return reduce(DataFrame.union, (entries for entries, _ in passes))
-
-
-def search_passes(
-    requests: DataFrame,
-    glob: Column,
-    root: str | None,
-    new_search: Callable[[], Search],
-    **metrics: Column,
-) -> Iterator[tuple[DataFrame, dict]]:
-    """The passes of :func:`expand_globs`, with aggregates in which open branches have no kind."""
     spark = requests.sparkSession
     root = tree_root(spark, root)
     schema = _with_entry_columns(requests)
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = new_search()
+        search = Search(max_depth, skip_hidden, folders)
         for batch in batches:
             carried = batch.drop_columns(["path", "depth"])
             owners, rows = [], []
@@ -169,14 +157,14 @@ def search_passes(
     frontier = requests.where(glob.isNotNull()).withColumns(
         {"path": F.concat(F.lit(globs.escape(root)), glob), "depth": F.lit(0)}
     )
-    is_open = F.col("kind").isNull()
+    is_open, passes = F.col("kind").isNull(), []
     while True:
         searched, counts = materialize_and_measure(
-            map_batches(frontier, search_batches, schema), branches=F.count_if(is_open), **metrics
+            map_batches(frontier, search_batches, schema), branches=F.count_if(is_open)
         )
-        yield searched.where(~is_open), counts
+        passes.append(searched.where(~is_open))
         if not counts["branches"]:
-            return
+            return reduce(DataFrame.union, passes)
         tasks = min(counts["branches"], 2 * spark.sparkContext.defaultParallelism)
         frontier = searched.where(is_open).drop("kind", "size", "modified").repartition(tasks)
 

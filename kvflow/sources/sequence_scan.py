@@ -1,7 +1,8 @@
 """Reading key/value files (typed-bytes SequenceFiles) in parallel.
 
-The work list of a scan is itself a DataFrame of *pieces*. A piece is either a byte range of a
-stored file (``path, start, stop``) or a file that arrives as a table row (``path, content``).
+A scan works through *pieces*, given as a DataFrame or as the shares of a stored list of files. A
+piece is either a byte range of a stored file (``path, start, stop``) or a file that arrives as a
+table row (``path, content``).
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from kvflow.formats.sequence_format import TYPED_BYTES, DamagedFile, Header, Rea
 from kvflow.formats.typed_bytes import MalformedValue
 from kvflow.formats.typed_columns import TypeMismatch, check_column, decode_column
 from kvflow.functions.types import Schema, pair_schema
-from kvflow.session import map_batches
+from kvflow.session import BatchFunction, map_batches
 from kvflow.sources import filesystem
-from kvflow.sources.inputs import Paths, input_ranges
+from kvflow.sources.inputs import Paths, Shares, find_inputs
 
 KeyFilter = Callable[[pa.Array], pa.BooleanArray]
 
@@ -154,8 +155,16 @@ def read_records(
         yield records
 
 
+def _map_pieces(
+    pieces: DataFrame | Shares, function: BatchFunction, schema: T.StructType | str
+) -> DataFrame:
+    if isinstance(pieces, Shares):
+        return pieces.map(function, schema)
+    return map_batches(pieces, function, schema)
+
+
 def scan_pieces(
-    pieces: DataFrame,
+    pieces: DataFrame | Shares,
     schema: Schema | None = None,
     *,
     raw: bool = False,
@@ -175,7 +184,7 @@ def scan_pieces(
     records = pair_schema(RAW_SCHEMA if raw else schema)
     output = T.StructType([pieces.schema[name] for name in keep] + records.fields)
     options = {"schema": to_arrow_schema(output), "types": types, "raw": raw, "accepted": accepted}
-    return map_batches(pieces, partial(read_records, key_filter=key_filter, **options), output)
+    return _map_pieces(pieces, partial(read_records, key_filter=key_filter, **options), output)
 
 
 def read_pairs(
@@ -202,13 +211,15 @@ def read_pairs(
     ``codecs`` to read those too; they have no checksums, so damage may go unnoticed. For
     ``recursive`` and ``range_bytes``, see :mod:`kvflow.sources.inputs`.
     """
-    ranges = input_ranges(spark, paths, range_bytes, recursive=recursive)
-    pieces = ranges.select("*", *file_columns)
-    added = pieces.columns[len(ranges.columns) :]
+    pieces, added = Shares(spark, find_inputs(spark, paths, recursive=recursive), range_bytes), []
+    if file_columns:
+        located = ["path", "size", "start", "stop"]
+        pieces = pieces.pieces().select(*located, *file_columns)
+        added = pieces.columns[len(located) :]
     return scan_pieces(pieces, schema, raw=raw, keep=added, classes=classes, codecs=codecs)
 
 
-def infer_schema(pieces: DataFrame, accepted: Accepted = Accepted()) -> T.StructType:
+def infer_schema(pieces: DataFrame | Shares, accepted: Accepted = Accepted()) -> T.StructType:
     """The key and value types that fit all records. Each task reports just one merged shape."""
 
     def merge_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +230,7 @@ def infer_schema(pieces: DataFrame, accepted: Accepted = Accepted()) -> T.Struct
                 merged[side] = shapes.merge(known, shapes.shape_of(stored))
         yield pa.record_batch({"shapes": [pickle.dumps(merged)]})
 
-    reports = map_batches(pieces, merge_shapes, "shapes binary").distinct().collect()
+    reports = _map_pieces(pieces, merge_shapes, "shapes binary").distinct().collect()
     task_shapes = [pickle.loads(report.shapes) for report in reports]
     schema = T.StructType()
     for side, name in enumerate(["key", "value"]):

@@ -24,10 +24,11 @@ from kvflow.formats.sequence_format import COMPRESSIONS, Writer
 from kvflow.formats.typed_bytes import encode_string
 from kvflow.formats.typed_columns import check_column, encode_column
 from kvflow.functions.types import as_pairs, normalize_types, pair_schema, quoted
-from kvflow.session import map_batches, small_table
+from kvflow.session import map_batches
 from kvflow.sources import connections, filesystem
+from kvflow.sources.file_lists import FileList
 from kvflow.sources.filesystem import HIDDEN_PREFIXES, SUCCESS_MARKER
-from kvflow.sources.inputs import Listing
+from kvflow.sources.inputs import Shares
 
 PART_NAME = "part-r-%05d"
 
@@ -41,10 +42,9 @@ class Output(NamedTuple):
     path: str
     sizes: dict[str, int]
 
-    def listing(self, spark: SparkSession) -> Listing:
-        files = [(posixpath.join(self.path, name), size) for name, size in self.sizes.items()]
-        table, sizes = small_table(spark, files, "path string, size long"), self.sizes.values()
-        return Listing(table, len(sizes), sum(sizes), max(sizes, default=0))
+    def shares(self, spark: SparkSession) -> Shares:
+        sizes = {posixpath.join(self.path, name): size for name, size in self.sizes.items()}
+        return Shares(spark, FileList.of(spark, sizes))
 
 
 @dataclass(frozen=True)

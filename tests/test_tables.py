@@ -94,12 +94,12 @@ def test_subfolders_are_partitions_only_on_request(spark, tmp_path, format):
 
 
 def test_a_mixed_tree_is_listed_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(inputs, "search_passes", Mock(wraps=inputs.search_passes))
+    monkeypatch.setattr(inputs, "search_files", Mock(wraps=inputs.search_files))
     files = {"a.csv": b"a,1", "_b.tsv": b"b\t2", "c.json": b'{"amount": 3}'}
     files["d.seq"] = build([("d", 4)])
     rows = read_table(spark, make_tree(tmp_path, files), schema=TERMS, include_hidden=True)
     assert sorted(row.amount for row in rows.collect()) == [1, 2, 3, 4]
-    assert inputs.search_passes.call_count == 1
+    assert inputs.search_files.call_count == 1
 
 
 def test_text_and_binary_files(spark, tmp_path):
