@@ -4,19 +4,20 @@ The corpus is dealt into *blocks* of whole documents, and its suffixes into *buc
 anchors (see :mod:`kvflow.llm.suffix_pieces`). Only the order within a bucket matters, as equal
 windows share one.
 
-1. Blocks report four bytes for each anchor, and learn which anchors occur more than once. A suffix
-   with a unique anchor equals no other, so most text is never sent anywhere.
+1. Blocks report four bytes for each anchor, and learn from :mod:`kvflow.llm.suffix_census` which
+   occur more than once. A suffix with a unique anchor equals no other, so most text is never sent.
 2. Blocks send the pieces under the other anchors, in one compressed parcel per *shelf* of buckets.
    Each bucket is sorted by :mod:`kvflow.llm.deep_shallow`, and tells the stretches that repeat.
 3. Blocks cut those stretches out.
 
-A block sends equal pieces once. A hot anchor, which stands in many different surroundings, is
-spread over all buckets window by window. So however many documents share a passage, a bucket gets
-about one record of it per block.
+A block sends equal pieces once. A hot anchor is spread over all buckets window by window, and these
+windows pass a *relay*, which lets only the earliest of equal ones through. So if each of n blocks
+holds a passage, no task gets more than about the square root of n records of it.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -36,6 +37,15 @@ from kvflow.llm.arrays import (
     struct_array,
 )
 from kvflow.llm.documents import whole_text
+from kvflow.llm.suffix_census import (
+    HOT,
+    REPORTS,
+    UNIQUE,
+    answer_reports,
+    block_report,
+    census_keys,
+    relay_to,
+)
 from kvflow.llm.suffix_pieces import (
     LAST_OWNER,
     MIN_LENGTH,
@@ -47,7 +57,6 @@ from kvflow.llm.suffix_pieces import (
 )
 from kvflow.session import ship_package
 
-_UNIQUE, _SHARED, _HOT = range(3)
 _BLOCKS_PER_CENSUS = 4
 _BLOCKS_PER_SHELF = 6
 _BUCKETS_PER_SHELF = 16
@@ -55,15 +64,17 @@ _BUCKETS_PER_SHELF = 16
 # A parcel holds one such label for each of its pieces, and then their bytes.
 _LABEL = np.dtype([("number", "<i4"), ("owner", "<i8"), ("size", "<i4"), ("bucket", "u1")])
 
-_REPORTS = "census long, block long, tags binary, repeats binary"
-_ANSWERS = "block long, census long, kinds binary"
-_PARCELS = "shelf long, block long, pieces long, parcel binary"
+_PARCELS = "shelf long, is_hot boolean, block long, pieces long, parcel binary"
 _COVERS = "block long, number int, low int, high int"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 50, block_bytes: int = 4 << 20, hot_repeats: int = 20_000
+    docs: DataFrame,
+    length: int = 50,
+    block_bytes: int = 4 << 20,
+    hot_repeats: int = 20_000,
+    fan_in: int = 64,
 ) -> DataFrame:
     """For each row ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the ``kept`` bytes.
 
@@ -73,8 +84,9 @@ def remove_repeated_passages(
 
     A null text is empty. Rows with equal ids take nothing from each other, and a null id comes
     after all others. ``block_bytes`` is the text that a task holds at a time, but for longer
-    documents, and an anchor is hot if it repeats within blocks more than ``hot_repeats`` times in
-    all. Neither changes the result.
+    documents. An anchor is hot if it repeats more than ``hot_repeats`` times in the corpus. A relay
+    serves ``fan_in`` blocks, or the square root of all blocks if that is more. None of these three
+    changes the result.
     """
     if length < MIN_LENGTH:
         raise ValueError(f"Passages must have at least {MIN_LENGTH} bytes")
@@ -83,6 +95,7 @@ def remove_repeated_passages(
     total = texts.agg(F.sum(F.length("text") + F.lit(8).cast("long"))).first()[0] or 0
     n_blocks = max(total // block_bytes + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
     n_censuses, n_shelves = n_blocks // _BLOCKS_PER_CENSUS + 1, n_blocks // _BLOCKS_PER_SHELF + 1
+    fan_in = max(fan_in, math.isqrt(n_blocks))
 
     def blocks():
         # Spark shuffles the texts once, and reads that shuffle in all three steps.
@@ -90,7 +103,8 @@ def remove_repeated_passages(
         return texts.withColumn("block", block).groupBy("block")
 
     def report(rows: pa.Table) -> pa.Table:
-        return _Block(rows, length, n_censuses).report()
+        block = _Block(rows, length, n_censuses)
+        return block_report(block.number, block.keys)
 
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _Candidates(_Block(rows, length, n_censuses), answers).parcels(n_shelves)
@@ -100,14 +114,27 @@ def remove_repeated_passages(
         candidates = _Candidates(block, replies.filter(is_answer))
         return block.without(*candidates.stretches(replies.filter(~is_answer)))
 
-    reports = blocks().applyInArrow(report, _REPORTS).groupBy("census")
-    answers = reports.applyInArrow(lambda rows: _take_census(rows, hot_repeats), _ANSWERS)
+    answers = answer_reports(blocks().applyInArrow(report, REPORTS), hot_repeats, fan_in)
     parcels = blocks().cogroup(answers.groupBy("block")).applyInArrow(send, _PARCELS)
-    covers = parcels.groupBy("shelf").applyInArrow(lambda rows: _sort_shelf(rows, length), _COVERS)
-    replies = answers.unionByName(covers, allowMissingColumns=True)
+    replies = answers.unionByName(_covers(parcels, length, fan_in), allowMissingColumns=True)
     return blocks().cogroup(replies.groupBy("block")).applyInArrow(cut, _RESULT)
 
 
+def _covers(parcels: DataFrame, length: int, fan_in: int) -> DataFrame:
+    """What repeats of each piece. A relay answers for those that it stops, a shelf for the rest."""
+
+    def stations():
+        # Relays count down from -1, so that one shuffle serves them and the shelves.
+        station = F.when(F.col("is_hot"), -1 - relay_to("shelf", fan_in)).otherwise(F.col("shelf"))
+        return parcels.withColumn("station", station).groupBy("station")
+
+    def sort(direct: pa.Table, relayed: pa.Table) -> pa.Table:
+        return _sort_shelf(pa.concat_tables([direct.select(relayed.column_names), relayed]), length)
+
+    passed_on = stations().applyInArrow(_pass_on, _PARCELS).groupBy("shelf")
+    return stations().cogroup(passed_on).applyInArrow(sort, _COVERS)
+
+
 class _Block:
     """Some documents, in an order that does not depend on how they arrived, and their anchors."""
 
@@ -117,23 +144,7 @@ class _Block:
         self.data, self.offsets = flat_bytes(rows["text"])
         owners = self.doc_ids.fill_null(LAST_OWNER).to_numpy()
         self.runs = anchored_runs(self.data, self.offsets, owners, length)
-        # Anchors that share census and tag are taken for one, which only adds candidates.
-        keys = (self.runs.anchors >> 32) % n_censuses << 32 | self.runs.anchors & 0xFFFFFFFF
-        self.keys = keys.astype(np.int64)
-
-    def report(self) -> pa.Table:
-        """For each census, the tags of this block's anchors and how often each repeats here."""
-        keys, counts = np.unique(self.keys, return_counts=True)
-        firsts = run_starts(keys >> 32)
-        offsets = np.append(firsts, len(keys))
-        return pa.table(
-            {
-                "census": keys[firsts] >> 32,
-                "block": pa.repeat(self.number, len(firsts)),
-                "tags": binary_array(keys.astype(np.uint32), offsets),
-                "repeats": binary_array((counts - 1).astype(np.uint32), offsets),
-            }
-        )
+        self.keys = census_keys(self.runs.anchors, n_censuses)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """The result rows, given the stretches to remove in ascending order."""
@@ -162,16 +173,6 @@ class _Block:
         )
 
 
-def _take_census(reports: pa.Table, hot_repeats: int) -> pa.Table:
-    """Answer each report with the kind of each of its anchors, in the same order."""
-    (tags, offsets), (repeats, _) = flat_bytes(reports["tags"]), flat_bytes(reports["repeats"])
-    _, numbers, blocks = np.unique(tags.view(np.uint32), return_inverse=True, return_counts=True)
-    repeats = np.bincount(numbers, repeats.view(np.uint32))
-    kinds = np.select([repeats > hot_repeats, blocks + repeats > 1], [_HOT, _SHARED], _UNIQUE)
-    kinds = binary_array(kinds.astype(np.uint8)[numbers], offsets // 4)
-    return reports.select(["block", "census"]).append_column("kinds", kinds)
-
-
 class _Candidates:
     """The pieces of a block whose anchors are not unique, and the fewer that stand for them."""
 
@@ -179,10 +180,10 @@ class _Candidates:
         length, kinds = block.length, flat_bytes(answers.sort_by("census")["kinds"])[0]
         kinds = kinds[np.unique(block.keys, return_inverse=True)[1]]
         self._block = block
-        self._runs, origins = block.runs.take(kinds != _UNIQUE).cut(length)
+        self._runs, origins = block.runs.take(kinds != UNIQUE).cut(length)
         self._whole = Distinct(self._runs.pieces(block.data, length), self._runs.owners)
 
-        is_hot = self._whole.pick(kinds[kinds != _UNIQUE][origins] == _HOT)
+        is_hot = self._whole.pick(kinds[kinds != UNIQUE][origins] == HOT)
         data, offsets = flat_bytes(self._whole.pieces)
         anchors = self._whole.pick(self._runs.anchors)
         distinct = Runs(offsets[:-1], np.diff(offsets) - length + 1, anchors, self._whole.owners)
@@ -197,24 +198,18 @@ class _Candidates:
         hashes, hot = self._anchors.copy(), self._sent.pieces.filter(self._is_hot).to_pylist()
         hashes[self._is_hot] = np.fromiter(map(xxhash.xxh64_intdigest, hot), np.uint64)
         shelves, buckets = np.divmod(hashes % (n_shelves * _BUCKETS_PER_SHELF), _BUCKETS_PER_SHELF)
+        routes = 2 * shelves.astype(np.int64) + self._is_hot
         # Pieces of one anchor compress well side by side.
-        order = np.lexsort((hashes, shelves))
-        data, offsets = flat_bytes(self._sent.pieces.take(order))
-        fields = [order, self._sent.owners[order], np.diff(offsets), buckets[order]]
-        labels, firsts = np.rec.fromarrays(fields, _LABEL), run_starts(shelves[order])
-        compress = zstandard.ZstdCompressor().compress
-        parcels = [
-            compress(labels[first:end].tobytes() + data[offsets[first] : offsets[end]].tobytes())
-            for first, end in pairwise([*firsts, len(order)])
-        ]
-        return pa.table(
-            {
-                "shelf": shelves[order[firsts]].astype(np.int64),
-                "block": pa.repeat(self._block.number, len(firsts)),
-                "pieces": np.diff(firsts, append=len(order)),
-                "parcel": pa.array(parcels, pa.binary()),
-            }
-        )
+        order = np.lexsort((hashes, routes))
+        pieces, firsts = self._sent.pieces.take(order), run_starts(routes[order])
+        sizes = pc.binary_length(pieces).to_numpy()
+        labels = np.rec.fromarrays([order, self._sent.owners[order], sizes, buckets[order]], _LABEL)
+        addresses = {
+            "shelf": routes[order[firsts]] // 2,
+            "is_hot": self._is_hot[order[firsts]],
+            "block": pa.repeat(self._block.number, len(firsts)),
+        }
+        return _pack(pa.table(addresses), labels, pieces, firsts)
 
     def stretches(self, covers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """From the covers of the pieces that were sent to the repeated stretches of the block."""
@@ -226,6 +221,20 @@ class _Candidates:
         return (self._runs.starts + low)[low < high], (self._runs.starts + high)[low < high]
 
 
+def _pack(
+    addresses: pa.Table, labels: np.ndarray, pieces: pa.Array, firsts: np.ndarray
+) -> pa.Table:
+    """One parcel for each of the ``addresses``, of the pieces from its place in ``firsts`` on."""
+    data, offsets = flat_bytes(pieces)
+    compress = zstandard.ZstdCompressor().compress
+    parcels = [
+        compress(labels[first:end].tobytes() + data[offsets[first] : offsets[end]].tobytes())
+        for first, end in pairwise([*firsts, len(labels)])
+    ]
+    counted = addresses.append_column("pieces", pa.array(np.diff(firsts, append=len(labels))))
+    return counted.append_column("parcel", pa.array(parcels, pa.binary()))
+
+
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, pa.Array]:
     labels, data = bytearray(), bytearray()
     for parcel, count in zip(parcels["parcel"], parcels["pieces"].to_pylist()):
@@ -236,6 +245,18 @@ def _unpack(parcels: pa.Table) -> tuple[np.ndarray, pa.Array]:
     return labels, binary_array(np.frombuffer(data, np.uint8), offsets_of(labels["size"]))
 
 
+def _pass_on(parcels: pa.Table) -> pa.Table:
+    """The hot parcels of a station, without the windows that an earlier document there holds."""
+    parcels = parcels.filter(parcels["is_hot"])
+    labels, pieces = _unpack(parcels)
+    distinct = Distinct(pieces, labels["owner"])
+    earliest = np.flatnonzero(labels["owner"] == distinct.owners[distinct.numbers])
+    origins = np.repeat(np.arange(len(parcels)), parcels["pieces"].to_numpy())[earliest]
+    firsts = run_starts(origins)
+    addresses = parcels.select(["shelf", "is_hot", "block"]).take(origins[firsts])
+    return _pack(addresses, labels[earliest], pieces.take(earliest), firsts)
+
+
 def _sort_shelf(parcels: pa.Table, length: int) -> pa.Table:
     """The covers of a shelf's pieces, from the suffix array of one bucket after another."""
     labels, pieces = _unpack(parcels)

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kvflow.llm import jobs, suffix_dedup
+from kvflow.llm import jobs, suffix_census, suffix_dedup
 from kvflow.llm.deep_shallow import sort_suffixes
 from kvflow.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpus import frame, prose, stored, with_clashes
@@ -62,8 +62,10 @@ def test_the_job_matches_brute_force(spark, corpus_dir):
     assert_same_rows(jobs.repeated_passages(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("length, hot_repeats", [(50, 20_000), (50, 0), (16, 3), (71, 3)])
-def test_patchworks_of_shared_passages(spark, length, hot_repeats):
+@pytest.mark.parametrize(
+    "length, hot_repeats, fan_in", [(50, 20_000, 2), (50, 0, 2), (16, 3, 5), (71, 3, 64)]
+)
+def test_patchworks_of_shared_passages(spark, length, hot_repeats, fan_in):
     chance = random.Random(length)
     sources = [prose(1, 60), prose(2, 60, ("é", "漢", "e")), "ab" * 200, "\x00" * 300]
 
@@ -73,7 +75,7 @@ def test_patchworks_of_shared_passages(spark, length, hot_repeats):
 
     texts = ["".join(patch() for _ in range(chance.randrange(6))) for _ in range(300)]
     docs = with_clashes(frame(spark, texts))
-    result = remove_repeated_passages(docs, length, block_bytes=3000, hot_repeats=hot_repeats)
+    result = remove_repeated_passages(docs, length, 3000, hot_repeats, fan_in)
     assert_same_rows(result, brute_force(enumerate(texts), length))
 
 
@@ -85,12 +87,41 @@ def test_the_shortest_passage_that_goes(spark):
     assert_same_rows(result, enumerate(expected))
 
 
+def relayed(blocks_of_texts, fan_in, hot_repeats):
+    """What one census and one shelf hear: the sums of the relays, and the parcels by relay."""
+    blocks = []
+    for n, texts in enumerate(blocks_of_texts):
+        rows = {"doc_id": 1000 * n + np.arange(len(texts)), "block": [n] * len(texts)}
+        blocks.append(suffix_dedup._Block(pa.table(rows | {"text": texts}), 50, n_censuses=1))
+    groups = [blocks[first : first + fan_in] for first in range(0, len(blocks), fan_in)]
+    reports = []
+    for relay, group in enumerate(groups):
+        rows = pa.concat_tables(suffix_census.block_report(b.number, b.keys) for b in group)
+        reports.append(rows.append_column("relay", pa.repeat(relay, len(rows))))
+    sums = pa.concat_tables(map(suffix_census.sum_up, reports))
+    verdicts, parcels = suffix_census.take_census(sums, hot_repeats), []
+    for relay, group in enumerate(groups):
+        answers = suffix_census.hand_back(reports[relay], verdicts.slice(relay, 1))
+        senders = (suffix_dedup._Candidates(b, answers.slice(n, 1)) for n, b in enumerate(group))
+        parcels.append(pa.concat_tables(sender.parcels(1) for sender in senders))
+    return sums, parcels
+
+
+def n_pieces(parcels):
+    return sum(pa.concat_tables(parcels)["pieces"].to_pylist())
+
+
+def test_a_passage_of_every_block_reaches_census_and_shelf_once_per_relay():
+    passage = prose(0, 100)[:149]
+    sums, parcels = relayed([[passage]] * 100, fan_in=10, hot_repeats=50)
+    assert len(sums) == 10
+    assert n_pieces(parcels) == 100 * 100
+    assert n_pieces(map(suffix_dedup._pass_on, parcels)) == 10 * 100
+
+
 def test_a_block_sends_copies_once_and_unique_text_not_at_all():
     def pieces_sent(texts):
-        rows = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
-        block = suffix_dedup._Block(rows, 50, n_censuses=1)
-        answers = suffix_dedup._take_census(block.report(), hot_repeats=20_000)
-        return sum(suffix_dedup._Candidates(block, answers).parcels(3)["pieces"].to_pylist())
+        return n_pieces(relayed([texts], fan_in=1, hot_repeats=20_000)[1])
 
     assert pieces_sent([prose(n, 100) for n in range(50)]) == 0
     assert 0 < pieces_sent([prose(0, 100)] * 1000) < 2 * pieces_sent([prose(0, 100)] * 2)
