@@ -1,14 +1,16 @@
 """Key/value files as the data source ``typedbytes``, for ``spark.read``, ``write`` and SQL.
 
-A data source plans its partitions in one process. For inputs of very many files, prefer
-:func:`~kvflow.sources.sequence_scan.read_pairs`, which lists them on the cluster.
+A data source lists its files in one process, which stores them page by page. For very many files,
+:func:`~kvflow.sources.sequence_scan.read_pairs` is faster, as it lists them on the cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, fields
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -23,10 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kvflow.functions.types import pair_schema, record_type
-from kvflow.session import ship_package
+from kvflow.session import ship_package, work_path
 from kvflow.sources import connections, filesystem
-from kvflow.sources.file_lists import OPEN_COST_BYTES
-from kvflow.sources.filesystem import FILE
+from kvflow.sources.file_lists import OPEN_COST_BYTES, FileList, search_here
 from kvflow.sources.inputs import BYTES_PER_TASK
 from kvflow.sources.listing import Search
 from kvflow.sources.sequence_scan import RAW_SCHEMA, read_records
@@ -38,17 +39,18 @@ def register_data_source(spark: SparkSession) -> None:
 
 
 class SessionSource(DataSource):
-    """A data source that knows the file system settings of the session it is registered with."""
+    """A data source that knows its session's file system settings, and a shared work folder."""
 
     settings: connections.Settings = frozenset()
+    work_folder: str
 
     @classmethod
     def register(cls, spark: SparkSession) -> None:
         ship_package(spark)
-        session_settings = connections.settings_of(spark)
+        session_settings, folder = connections.settings_of(spark), work_path(spark, "source")
 
         class Registered(cls):
-            settings = session_settings
+            settings, work_folder = session_settings, folder
 
         spark.dataSource.register(Registered)
 
@@ -73,8 +75,10 @@ class TypedBytesSource(SessionSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         pair_schema(schema)
         range_bytes = int(self.options.get("range_bytes", BYTES_PER_TASK))
-        glob, raw = self.options["path"], self._is_raw()
-        return _Reader(self.settings, glob, to_arrow_schema(schema), raw, range_bytes)
+        connections.in_use.set(self.settings)
+        new_search = partial(Search, max_depth=1, skip_hidden=True)
+        files = search_here(self.options["path"], new_search, self.work_folder)
+        return _Reader(self.settings, files, to_arrow_schema(schema), self._is_raw(), range_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         stored = to_arrow_schema(record_type(pair_schema(schema), "record"))
@@ -106,30 +110,24 @@ class Connected:
 
 @dataclass
 class _Reader(Connected, DataSourceReader):
-    glob: str
+    files: FileList
     schema: pa.Schema
     raw: bool
     range_bytes: int
 
+    @property
+    def _tasks(self) -> int:
+        count, size, _ = self.files.totals()
+        by_load = math.ceil((size + count * OPEN_COST_BYTES) / self.range_bytes)
+        return max(1, min(by_load, count + size // self.range_bytes))
+
     def partitions(self) -> list[InputPartition]:
-        found, _ = Search(max_depth=1, skip_hidden=True, folders=float("inf")).advance(self.glob)
-        if not found:
-            raise FileNotFoundError(f"Nothing matches the input {self.glob}")
-        shares, held = [[]], 0
-        for file in (entry for entry, _ in found if entry.kind == FILE):
-            for start in range(0, max(file.size, 1), self.range_bytes):
-                if held >= self.range_bytes:
-                    shares.append([])
-                    held = 0
-                stop = min(start + self.range_bytes, file.size)
-                shares[-1].append({"path": file.path, "start": start, "stop": stop})
-                held += stop - start + OPEN_COST_BYTES
-        return [InputPartition(pieces) for pieces in shares]
+        return list(map(InputPartition, range(self._tasks)))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        pieces = pa.RecordBatch.from_pylist(partition.value)
+        pieces = self.files.share(partition.value, self._tasks, self.range_bytes)
         types = (None, None) if self.raw else self.schema.types
-        return read_records([pieces], self.schema, types, self.raw)
+        return read_records(pieces, self.schema, types, self.raw)
 
 
 @dataclass

@@ -48,6 +48,10 @@ class Page(NamedTuple):
     size: int
     largest: int
 
+    def read(self) -> pa.Table:
+        with filesystem.open_input(self.path) as stream:
+            return pq.ParquetFile(stream).read(use_threads=False)
+
 
 @dataclass(frozen=True)
 class FileList:
@@ -80,9 +84,8 @@ class FileList:
         bounds = np.cumsum([0, *(page.size + page.rows * OPEN_COST_BYTES for page in self.pages)])
         low, high = (int(bounds[-1]) * edge // tasks for edge in (task, task + 1))
         for number in np.flatnonzero((bounds[:-1] < high) & (bounds[1:] > low)):
-            with filesystem.open_input(self.pages[number].path) as stream:
-                files = pq.ParquetFile(stream).read(use_threads=False)
-            yield from _pieces(files, low - bounds[number], high - bounds[number], range_bytes)
+            files, origin = self.pages[number].read(), bounds[number]
+            yield from _pieces(files, low - origin, high - origin, range_bytes)
 
 
 def _pieces(files: pa.Table, low: int, high: int, range_bytes: int) -> list[pa.RecordBatch]:
@@ -112,15 +115,57 @@ def search_files(
     What a task leaves open of a large tree is spread over the cluster for another pass. An input
     that reaches no entry at all raises ``FileNotFoundError``.
     """
-    folder, endings = work_path(spark, "files"), tuple(suffix.lower() for suffix in suffixes)
+    searcher = _Searcher(inputs, new_search, work_path(spark, "files"), suffixes)
     most_tasks = 2 * spark.sparkContext.defaultParallelism
     first_tasks = min(len(inputs), most_tasks)
 
-    def search(branches: Iterable[tuple[int, str, int]]) -> Iterator[pa.RecordBatch]:
-        finder, matched = new_search(), set()
-        files, still_open = _Pager(FILES, folder), _Pager(_BRANCHES, folder)
+    def own_inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for (task,) in _rows(batches):
+            yield from ((n, inputs[n], 0) for n in range(task, len(inputs), first_tasks))
+
+    def run_pass(rows: DataFrame, branches_in: Callable) -> list:
+        def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch([[part] for part in searcher.run(branches_in(batches))], _REPORT)
+
+        return map_batches(rows, report, spark_schema(_REPORT)).collect()
+
+    def go_on(open_pages: list[Page]) -> list:
+        tasks = min(sum(page.rows for page in open_pages), most_tasks)
+        return run_pass(_read_pages(spark, open_pages, _BRANCHES).repartition(tasks), _rows)
+
+    return searcher.finish(run_pass(task_numbers(spark, first_tasks), own_inputs), go_on)
+
+
+def search_here(glob: str, new_search: Callable[[], Search], folder: str) -> FileList:
+    """:func:`search_files` in a process without a Spark session, with the pages in ``folder``."""
+    searcher = _Searcher([glob], new_search, folder)
+
+    def go_on(open_pages: list[Page]) -> list:
+        return [searcher.run(_rows(page.read().to_batches())) for page in open_pages]
+
+    return searcher.finish([searcher.run([(0, glob, 0)])], go_on)
+
+
+def spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
+
+
+@dataclass(frozen=True)
+class _Searcher:
+    """A search in passes. A *branch* is an input's number, a glob left of it, and a depth."""
+
+    inputs: Sequence[str]
+    new_search: Callable[[], Search]
+    folder: str
+    suffixes: Sequence[str] = ("",)
+
+    def run(self, branches: Iterable[tuple]) -> tuple[list[int], list[Page], list[Page]]:
+        """A report: the inputs that matched, and the pages of files and of open branches."""
+        search, matched = self.new_search(), set()
+        endings = tuple(suffix.lower() for suffix in self.suffixes)
+        files, still_open = _Pager(FILES, self.folder), _Pager(_BRANCHES, self.folder)
         for number, glob, depth in branches:
-            found, pending = finder.advance(glob, depth)
+            found, pending = search.advance(glob, depth)
             if found:
                 matched.add(number)
             files.add(
@@ -129,32 +174,21 @@ def search_files(
                 if kind == FILE and path.lower().endswith(endings)
             )
             still_open.add((number, *branch) for branch in pending)
-        yield pa.record_batch([[list(matched)], [files.flush()], [still_open.flush()]], _REPORT)
-
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = (n for (task,) in _rows(batches) for n in range(task, len(inputs), first_tasks))
-        return search((number, inputs[number], 0) for number in numbers)
-
-    unmatched, pages, report = set(range(len(inputs))), [], spark_schema(_REPORT)
-    reports = map_batches(task_numbers(spark, first_tasks), begin, report)
-    while True:
-        open_pages = []
-        for matched, files, branches in reports.collect():
-            unmatched.difference_update(matched)
-            pages += map(Page._make, files)
-            open_pages += map(Page._make, branches)
-        if not open_pages:
-            break
-        tasks = min(sum(page.rows for page in open_pages), most_tasks)
-        frontier = _read_pages(spark, open_pages, _BRANCHES).repartition(tasks)
-        reports = map_batches(frontier, lambda batches: search(_rows(batches)), report)
-    if unmatched:
-        raise FileNotFoundError(f"Nothing matches the input {inputs[min(unmatched)]}")
-    return FileList(folder, pages)
-
-
-def spark_schema(schema: pa.Schema) -> StructType:
-    return from_arrow_schema(schema, prefer_timestamp_ntz=True)
+        return list(matched), files.flush(), still_open.flush()
+
+    def finish(self, reports: list, go_on: Callable[[list[Page]], list]) -> FileList:
+        """Gather the first pass's ``reports`` and those of ``go_on``, until nothing is open."""
+        unmatched, pages = set(range(len(self.inputs))), []
+        while reports:
+            open_pages = []
+            for matched, files, branches in reports:
+                unmatched.difference_update(matched)
+                pages += map(Page._make, files)
+                open_pages += map(Page._make, branches)
+            reports = go_on(open_pages) if open_pages else []
+        if unmatched:
+            raise FileNotFoundError(f"Nothing matches the input {self.inputs[min(unmatched)]}")
+        return FileList(self.folder, pages)
 
 
 class _Pager:

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from kvflow.session import temporary_tables
+from kvflow.session import temporary_tables, work_path
 from kvflow.sources import file_lists
-from kvflow.sources.file_lists import OPEN_COST_BYTES, FileList, search_files
+from kvflow.sources.file_lists import OPEN_COST_BYTES, FileList, search_files, search_here
 from kvflow.sources.inputs import WHOLE_FILE, Shares, find_inputs, input_ranges, list_inputs
 from kvflow.sources.listing import ANY_DEPTH, Search
 from kvflow.sources.sequence_scan import read_pairs
@@ -76,6 +76,12 @@ def test_a_tree_is_listed_whole_in_any_number_of_passes(spark, tmp_path, tree, f
     assert_same_rows(found.table(spark).select("path", "size"), expected)
 
 
+def test_a_process_without_a_session_lists_the_same_files(spark, tmp_path, tree):
+    new_search = partial(Search, ANY_DEPTH, skip_hidden=True, folders=2)
+    found = search_here(str(tmp_path), new_search, work_path(spark, "files"))
+    assert_same_rows(found.table(spark).select("path", "size"), tree.items())
+
+
 def test_more_inputs_than_tasks_and_one_that_matches_nothing(spark, tmp_path, tree):
     inputs = [f"{tmp_path}/*/*/{Path(path).name}" for path in tree]
     assert_same_rows(list_inputs(spark, inputs).files, tree.items())
