@@ -6,6 +6,8 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from kvflow.sources.listing import list_tree
 STORES_WITH_TIMES = ("local", "hdfs")
 
 _BATCH_BYTES = 16 << 20
+_PARALLEL_CALLS = 32
+_CALLS_AT_HAND = 10_000
 
 
 def read_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
@@ -142,7 +146,14 @@ def set_times(times: DataFrame, root: str) -> None:
     if filesystem.store_type(root) == "local":
         for_each_row(times, lambda path, time: filesystem.set_local_modified(root + path, time))
     else:
-        # The tasks' clients have no such call, so the rows stream past that of the session's JVM.
-        for path, time in times.toLocalIterator():
-            store, place = connections.locate_in_jvm(times.sparkSession, root + path)
-            store.setTimes(place, time, -1)
+        _set_times_through_hadoop(times, root)
+
+
+def _set_times_through_hadoop(times: DataFrame, root: str) -> None:
+    """The tasks' clients have no such call, so the session's JVM makes many side by side."""
+    spark, rows = times.sparkSession, times.toLocalIterator(prefetchPartitions=True)
+    set_time = connections.locate_in_jvm(spark, root)[0].setTimes
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        while some := list(islice(rows, _CALLS_AT_HAND)):
+            list(pool.map(lambda row: set_time(place(root + row[0]), row[1], -1), some))
