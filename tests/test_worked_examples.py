@@ -159,6 +159,19 @@ EXPECTED = {
     ],
     jobs.compare_job_outputs: [(1, size, 0, 1, 3) for size in (50, 100, 300, 1000)],
     sequence_files.sequence_file_export: [("k", 9), ("k", 9), ("k", 4), ("k", 30), ("K", -1)],
+    sequence_files.sequence_file_export_nested: [
+        *[("a", 1, True, 10.0, [("x", "1"), ("y", "2")])] * 2,
+        ("a", 2, False, nan, []),
+        ("a", 3, True, 30.0, [("y", "0"), ("x", "1"), ("y", "2")]),
+        ("-", 4, False, 20.0, []),
+        ("a", 7, True, 5.0, [("x", "1")]),
+        ("c", 8, True, 1.0, [("x", "1")]),
+    ],
+    formats.export_by_format: [
+        (extension, *row)
+        for extension in ("csv", "tsv", "json", "xml", "parquet", "orc")
+        for row in TABLES["count_pairs"]
+    ],
     sequence_files.encode_typed_pairs: [
         *(("07000000016b", f"03000000{value}") for value in ("09", "09", "04", "1e")),
         ("07000000016b", "07000000044e756c6c"),
@@ -192,6 +205,38 @@ EXPECTED = {
         ("a", at(10), at(24, 20), 7, 1, "PHONE"),
         ("b", at(23, 45), at(24, 10), 6, 1, None),
     ],
+    streams.stream_export_pairs: [
+        (hit_id, date(2024, 3, 3), size)
+        for hit_id, size in enumerate([100, 0, 300, 50, 1000, 7, 1, 2], start=1)
+    ],
+}
+
+
+def arrival(hit_id, cookie, time, logged_at, status, size):
+    return hit_id, cookie, time, logged_at, 1, 1, None, status, size, None, None
+
+
+# Hit 3 comes too late for its windows, yet joins two sessions. Hit 4 is just in time for its
+# windows and one second beyond a session, and hit 5 is one second too late for sessions.
+ARRIVALS = [
+    *[arrival(1, "a", at(10), at(10, 1), 200, 100)] * 2,
+    arrival(2, "a", at(11), at(11), 500, None),
+    arrival(3, "a", at(10, 30), at(30), 200, 7),
+    arrival(4, "a", at(11, 30, 1), at(12, 30, 1), 200, 5),
+    arrival(5, "b", at(10), at(34, 0, 1), 200, 9),
+]
+
+EXPECTED_OF_ARRIVALS = {
+    streams.stream_visitor_sessions: [
+        ("a", at(10), at(11), 3),
+        ("a", at(11, 30, 1), at(11, 30, 1), 1),
+    ],
+    streams.stream_windowed_traffic: [
+        *((at(9, minute), 1, 0, 100) for minute in (15, 30, 45, 60)),
+        *((at(10, minute), 1, 1, 0) for minute in (15, 30)),
+        *((at(10, minute), 2, 1, 5) for minute in (45, 60)),
+        *((at(11, minute), 1, 0, 5) for minute in (15, 30)),
+    ],
 }
 
 
@@ -203,3 +248,9 @@ def tables(tmp_path_factory):
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(spark, tables, job):
     assert_same_rows(job(spark, tables), EXPECTED[job])
+
+
+@pytest.mark.parametrize("job", EXPECTED_OF_ARRIVALS)
+def test_stream_treats_late_requests_as_worked_out_by_hand(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, web_hits=ARRIVALS)
+    assert_same_rows(job(spark, data_dir), EXPECTED_OF_ARRIVALS[job])
