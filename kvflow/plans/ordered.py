@@ -40,6 +40,17 @@ def sort_across_files_job(spark: SparkSession, data_dir: str, files: int = 32) -
     )
 
 
+def fetch_corrected_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch from a sorted archive all records of each term that has a negative count, for audit.
+
+    Those terms are a table that grows with the data, and it is joined to the archive's index.
+    """
+    pairs, archive = complete_pairs(spark, data_dir), work_path(spark, "archive")
+    run_job(spark, "sorted archive", pairs, archive, None, None, total_order=True)
+    corrected = pairs.where(F.col("value") < 0).select("key")
+    return SortedPairs(spark, archive).fetch(corrected).toDF("pair_key", "pair_value")
+
+
 def reduce_ordered_values(spark: SparkSession, data_dir: str, wait_seconds: int = 60) -> DataFrame:
     """Thin each visitor's requests to one a minute, by a reducer that gets them in order."""
 
@@ -93,6 +104,11 @@ SELECT row_number() OVER (ORDER BY strlen(pair_key), encode(pair_key), pair_valu
 FROM count_pairs WHERE pair_key IS NOT NULL AND pair_value IS NOT NULL
 """
 
+FETCH_CORRECTED_TERMS_SQL = """
+SELECT pair_key, pair_value FROM count_pairs
+WHERE pair_value IS NOT NULL AND pair_key IN (SELECT pair_key FROM count_pairs WHERE pair_value < 0)
+"""
+
 REDUCE_ORDERED_VALUES_SQL = """
 WITH RECURSIVE visits AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY cookie ORDER BY hit_time, hit_id) AS place,

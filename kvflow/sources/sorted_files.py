@@ -22,10 +22,11 @@ from pyspark.sql.types import StructType
 from kvflow.formats import typed_bytes
 from kvflow.formats.cells import CELL
 from kvflow.formats.sequence_format import Writer
-from kvflow.formats.typed_columns import encode_column
+from kvflow.formats.typed_columns import decode_column, encode_column
 from kvflow.functions.types import as_pairs, normalize_types
+from kvflow.operators.as_of import as_of_join
 from kvflow.operators.python_values import to_arrow
-from kvflow.session import map_batches, materialize_and_measure
+from kvflow.session import map_batches, materialize, materialize_and_measure, materialize_result
 from kvflow.sources import filesystem, globs
 from kvflow.sources.inputs import BYTES_PER_TASK, Listing, deal_out
 from kvflow.sources.sequence_scan import RECORD_NUMBER, scan_pieces
@@ -151,6 +152,30 @@ class SortedPairs:
         may_hold = (F.col("high") >= first[:_KEY_BYTES]) & (F.col("low") <= last[:_KEY_BYTES])
         return self._scan(self._index.where(may_hold), key_filter=is_wanted)
 
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        """:meth:`lookup` for a table of any number of keys, none of which passes the driver.
+
+        ``keys`` has one column of the stored key type, or of typed bytes for mixed types. A key
+        that repeats counts once, and a null one finds nothing.
+
+        A block can hold a wanted key exactly if the last one up to its greatest key is not below
+        its least. So an as-of join picks the blocks, and no key is paired with every block that it
+        spans. Their records are matched as bytes, and only the matches are decoded.
+        """
+        wanted = materialize(self._encoded_table(keys).distinct())
+
+        def blocks_to_read() -> DataFrame:
+            heads = wanted.select(F.substring("key", 1, _KEY_BYTES).alias("high")).distinct()
+            blocks = as_of_join(self._index, heads, [], "high", spread_by="start")
+            return blocks.where(F.col("match.high") >= F.col("low")).drop("match")
+
+        records = scan_pieces(self._pieces(materialize_result(blocks_to_read)), raw=True)
+        # The keys are stored, so Spark knows their true size and can split a hot key's partition.
+        found = records.join(wanted, "key", "semi")
+        if self._schema is None:
+            return found
+        return map_batches(found, partial(_decode, to_arrow_schema(self._schema)), self._schema)
+
     def ranked(self) -> DataFrame:
         """``file_number``, ``rank``, ``key`` and ``value`` of all records, without a shuffle.
 
@@ -170,7 +195,19 @@ class SortedPairs:
             return typed_bytes.encode_emitted(key)
         return encode_column(to_arrow([key], to_arrow_schema(self._schema).types[0]))[0].as_py()
 
+    def _encoded_table(self, keys: DataFrame) -> DataFrame:
+        keys = normalize_types(keys)
+        expected = "binary" if self._schema is None else self._schema[0].dataType.simpleString()
+        if [name for _, name in keys.dtypes] != [expected]:
+            raise TypeError(f"The keys must be one column of {expected}, not {keys.dtypes}")
+        keys = keys.toDF("key").where("key IS NOT NULL")
+        return keys if self._schema is None else map_batches(keys, _encode, "key binary")
+
     def _scan(self, blocks: DataFrame, keep: Sequence[str] = (), **options) -> DataFrame:
+        raw = self._schema is None
+        return scan_pieces(self._pieces(blocks), self._schema, raw=raw, keep=keep, **options)
+
+    def _pieces(self, blocks: DataFrame) -> DataFrame:
         """Blocks that follow each other are read as one piece, up to a task's share."""
         share = ["file_number", F.expr(f"start div {BYTES_PER_TASK // 4}")]
         in_order = Window.partitionBy(*share).orderBy("start")
@@ -187,5 +224,15 @@ class SortedPairs:
             size=F.coalesce(F.sum(F.col("stop") - F.col("start")), F.lit(0)),
         )
         _, tasks = Listing(pieces, **totals).division(BYTES_PER_TASK)
-        raw = self._schema is None
-        return scan_pieces(deal_out(pieces, tasks), self._schema, raw=raw, keep=keep, **options)
+        return deal_out(pieces, tasks)
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"key": encode_column(batch[0]).cast(pa.binary())})
+
+
+def _decode(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stored = (column.cast(CELL) for column in batch.columns)
+        yield pa.record_batch(list(map(decode_column, stored, schema.types)), schema)

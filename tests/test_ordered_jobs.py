@@ -94,6 +94,9 @@ def test_a_lookup_reads_only_the_blocks_that_can_hold_its_keys(spark, tmp_path,
         path.write_bytes(content)
     assert_same_rows(stored.lookup(0, 2999, -1, 0), [(0, 0), (0, 1), (2999, 5998), (2999, 5999)])
     assert_same_rows(stored.between(20, 200), [(n // 2, n) for n in range(40, 402)])
+    keys = spark.range(-7, 3010, 7).where("id < 300 OR id > 2800")
+    wanted = [n for n in range(6000) if n // 2 % 7 == 0 and not 300 <= n // 2 <= 2800]
+    assert_same_rows(stored.fetch(keys), [(n // 2, n) for n in wanted])
     with pytest.raises(Exception, match="damaged"):
         stored.between(20).collect()
 
@@ -104,6 +107,21 @@ def test_keys_that_differ_only_after_a_long_prefix(spark, tmp_path):
     path = write_indexed_pairs(sort_pairs(pairs, 3), tmp_path / "out", block_bytes=1000)
     found = SortedPairs(spark, path).between(high=("x" * 100, 150))
     assert_same_rows(found.select("key.b", "value.n"), [(n, n) for n in range(151)])
+    fetched = SortedPairs(spark, path).fetch(pairs.where("key.b % 50 = 0").select("key"))
+    assert_same_rows(fetched.select("key.b", "value.n"), [(n, n) for n in range(0, 200, 50)])
+
+
+@pytest.mark.parametrize("is_sorted", [True, False])
+def test_a_table_of_keys_fetches_what_a_full_scan_finds(spark, tmp_path, as_if_large, is_sorted):
+    records = [("hot", 1)] * 900 + [("é" * (n % 3) + str(n % 700), n) for n in range(1800)]
+    pairs = small_table(spark, [*records, ("", 0)], COUNTS)
+    pairs = sort_pairs(pairs, 5) if is_sorted else pairs.repartition(5)
+    stored = SortedPairs(spark, write_indexed_pairs(pairs, tmp_path / "out", block_bytes=300))
+    wanted = ["hot", "hot", None, "", "absent", "z" * 99, *(key for key, _ in records[900::41])]
+    found = stored.fetch(small_table(spark, [(key,) for key in wanted], "`a.b` string"))
+    assert_same_rows(found, [("", 0), *(record for record in records if record[0] in wanted)])
+    with pytest.raises(TypeError, match="one column of string"):
+        stored.fetch(spark.range(1))
 
 
 def test_a_reducers_output_of_mixed_types_is_sorted_by_its_bytes(spark, tmp_path):
@@ -114,6 +132,8 @@ def test_a_reducers_output_of_mixed_types_is_sorted_by_its_bytes(spark, tmp_path
     stored = [encode(key) for records in files_in(tmp_path / "o") for key, _ in records]
     assert stored == sorted(map(encode, keys))
     assert rows_of(SortedPairs(spark, job.path).lookup(1.0)) == [(encode(1.0), encode(2))]
+    one = small_table(spark, [(encode(1),)], "key binary")
+    assert rows_of(SortedPairs(spark, job.path).fetch(one)) == [(encode(1), encode(2))]
 
 
 def test_no_records_and_no_index(spark, tmp_path):
@@ -121,5 +141,6 @@ def test_no_records_and_no_index(spark, tmp_path):
     job = run_job(spark, "none", empty, tmp_path / "out", None, F.sum("value"), total_order=True)
     stored = SortedPairs(spark, job.path)
     assert stored.ranked().count() == stored.lookup("a").count() == job.read().count() == 0
+    assert stored.fetch(empty.select("key")).count() == 0
     with pytest.raises(FileNotFoundError, match="no key index"):
         SortedPairs(spark, tmp_path)
