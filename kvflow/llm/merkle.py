@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.types import quoted
 from kvflow.operators.joins import salted_join
 from kvflow.operators.ordering import running_total
 from kvflow.session import materialize, materialize_result, release
+from kvflow.sources import filesystem, globs
+from kvflow.sources.sequence_sink import read_notes, write_notes
 
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -138,7 +140,7 @@ def _parents(nodes: DataFrame, fanout: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The stored trees of a dataset, as :func:`build_manifest` returns them.
+    """The trees of a dataset, as :func:`build_manifest` and :func:`read_manifest` return them.
 
     A ``proof`` has one step per level, from the leaf through the subroot to the root. A step holds
     the joined digests of the siblings to the ``left`` and to the ``right``.
@@ -186,6 +188,49 @@ class Manifest:
             .withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
         )
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """``source``, ``doc_id``, ``n_added`` and ``n_removed`` wherever two versions differ.
+
+        Rows compare as bags, so an edited row is one removed and one added, and a further copy of a
+        row is one added. A null source or id is a value like any other. No text is read, and the
+        leaves of sources with equal subroots are not compared.
+        """
+        if self.columns != earlier.columns:
+            raise ValueError("The two manifests digest different columns")
+        ours, theirs = self.per_source, earlier.per_source
+        equal = materialize(ours.tops().join(theirs.tops(), ["tree", "digest"]).select("tree"))
+
+        def signed(forest: _Forest, sign: int) -> DataFrame:
+            leaves = forest.levels[0].join(equal, "tree", "anti").withColumn("sign", F.lit(sign))
+            return leaves.selectExpr("string(tree.name) AS source", "doc_id", "digest", "sign")
+
+        surplus = F.col("surplus")
+        return (
+            signed(ours, 1)
+            .union(signed(theirs, -1))
+            .groupBy("source", "doc_id", "digest")
+            .agg(F.sum("sign").alias("surplus"))
+            .where(surplus != 0)
+            .groupBy("source", "doc_id")
+            .agg(
+                F.sum(F.greatest(surplus, F.lit(0))).alias("n_added"),
+                F.sum(F.greatest(-surplus, F.lit(0))).alias("n_removed"),
+            )
+        )
+
+    def write(self, path: str) -> str:
+        """Publish the trees as the new folder ``path``, which appears whole, and return that."""
+        target = filesystem.qualify(self.overall.levels[0].sparkSession, path)
+        forests = {"per_source": self.per_source, "overall": self.overall}
+        with filesystem.new_folder(target) as draft:
+            for name, forest in forests.items():
+                for height, level in enumerate(forest.levels):
+                    level.write.parquet(f"{draft}/{name}/level-{height}")
+            notes = {"root": self.root(), "columns": self.columns, "fanout": self.overall.fanout}
+            levels = {name: len(forest.levels) for name, forest in forests.items()}
+            write_notes(draft, notes | {"levels": levels})
+        return target
+
     def _proven(self, leaves: DataFrame) -> DataFrame:
         no_steps = F.array().cast(_PROOF).alias("proof")
         path = F.struct(F.lit("").alias("subroot"), F.col("digest").alias("root"), no_steps)
@@ -219,3 +264,25 @@ def build_manifest(
     release(leaves)
     subroots = per_source.tops().selectExpr("0 AS tree", "tree AS source", "height", "digest")
     return Manifest(tuple(columns), per_source, _Forest.grow(subroots, ["source"], fanout))
+
+
+def read_manifest(spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+    """The manifest that :meth:`Manifest.write` left at ``path``, in this session or another one.
+
+    Whoever can alter the data may be able to replace its manifest too. So pass a ``trusted_root``
+    that was kept elsewhere: any other root raises a ``ValueError``, and since every proof has to
+    lead to it, no change to the lower levels can make a row verify.
+    """
+    folder = filesystem.qualify(spark, path).rstrip("/")
+    if not filesystem.is_complete(folder):
+        raise FileNotFoundError(f"There is no complete manifest at {folder}")
+    notes = read_notes(spark, folder)
+
+    def forest(name: str) -> _Forest:
+        paths = (f"{folder}/{name}/level-{height}" for height in range(notes["levels"][name]))
+        return _Forest([spark.read.parquet(globs.escape(path)) for path in paths], notes["fanout"])
+
+    manifest = Manifest(tuple(notes["columns"]), forest("per_source"), forest("overall"))
+    if trusted_root is not None and (root := manifest.root()) != trusted_root:
+        raise ValueError(f"The manifest at {folder} has the root {root}, not {trusted_root}")
+    return manifest

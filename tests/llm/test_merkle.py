@@ -1,10 +1,12 @@
 """Merkle manifests against trees that are built by brute force."""
 
+from dataclasses import replace
+
 import pytest
 
 from kvflow.llm.jobs import read_table
-from kvflow.llm.merkle import build_manifest
-from kvflow.session import small_table
+from kvflow.llm.merkle import build_manifest, read_manifest
+from kvflow.session import small_table, temporary_tables
 from tests.llm import naive_merkle
 from tests.llm.corpus import stored, with_clashes
 from tests.llm.naive_merkle import digest
@@ -61,3 +63,37 @@ def test_only_unchanged_rows_verify(spark):
         found = failed[row[0]]
         assert found.folded_root == naive_merkle.fold(naive_merkle.leaf_of(row), found.proof)
         assert found.root == naive_merkle.fold(found.leaf, found.proof)
+
+
+def test_a_published_manifest_outlives_its_work_tables(spark, tmp_path):
+    rows = [(n or None, f"text {n}", "aa", "s" if n % 3 else None, 6) for n in range(7)]
+    with temporary_tables():
+        built = build_manifest(small_table(spark, rows, SCHEMA), fanout=3)
+        root, path = built.root(), built.write(tmp_path / "version [1]")
+        with pytest.raises(FileExistsError):
+            built.write(path)
+    assert_same_rows(read_manifest(spark, path, root).proofs(), expected_proofs(rows, 3))
+    with pytest.raises(ValueError, match=root):
+        read_manifest(spark, path, digest("another dataset"))
+    with pytest.raises(FileNotFoundError, match="no complete manifest"):
+        read_manifest(spark, tmp_path)
+
+
+def test_changes_between_two_versions(spark, tmp_path):
+    def version(*rows):
+        documents = [(doc_id, text, "aa", source, 1) for source, doc_id, text in rows]
+        return build_manifest(with_clashes(small_table(spark, documents, SCHEMA)))
+
+    shared = [("same", 1, "a"), ("same", 2, None), ("s", 3, "b"), (None, None, "c")]
+    old = version(*shared, ("s", 4, None), ("s", 5, "moved"), ("gone", 6, "d"))
+    new = version(*shared, *[shared[3]] * 2, ("s", 4, ""), ("t", 5, "moved"))
+    assert_same_rows(
+        new.changes_since(old),
+        [(None, None, 2, 0), ("s", 4, 1, 1), ("s", 5, 0, 1), ("t", 5, 1, 0), ("gone", 6, 0, 1)],
+    )
+    assert new.changes_since(new).isEmpty()
+    empty = read_manifest(spark, version().write(tmp_path / "empty"))
+    assert empty.root() is None
+    assert_same_rows(empty.changes_since(old).select("n_added", "n_removed"), [(0, 1)] * 7)
+    with pytest.raises(ValueError, match="different columns"):
+        new.changes_since(replace(old, columns=("text",)))
