@@ -12,7 +12,7 @@ import base64
 import re
 import struct
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -85,7 +85,7 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def encode(texts: pa.Array) -> list:
-        encoded = pa.array(map(shared.value.encode, texts.to_pylist()), pa.binary())
+        encoded = shared.value.encode_all(texts)
         if packed:
             return [encoded]
         data, offsets = flat_bytes(encoded)
@@ -107,21 +107,43 @@ def decode_tokens(
     packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)
 
     def decode(rows: pa.Array) -> list:
-        if packed:
-            data, offsets = flat_bytes(rows)
-            ids, offsets = data.view(_ID), offsets // _ID.itemsize
-        else:
-            ids, offsets = rows.flatten(), offsets_of(rows.value_lengths().to_numpy())
-        tokens = shared.value.take(ids)
-        if tokens.null_count:
-            raise IndexError("A token id is null or not in the vocabulary")
-        data, token_offsets = flat_bytes(tokens)
-        return [binary_array(data, token_offsets[offsets])]
+        return [_decoded(rows, shared.value)]
 
     ids = F.coalesce("token_ids", F.lit(b"") if packed else F.array())
     return map_values(encoded, ids, decode, "decoded binary", keep)
 
 
+def round_trip_texts(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """The packed ``token_ids`` of :func:`encode_texts`, and the bytes ``decoded`` from them.
+
+    One Python worker per task does both. Chaining the two operators takes two, and as Spark hands
+    out idle workers in any order, both would come to hold an automaton and its memos.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+
+    def encode_and_decode(texts: pa.Array) -> list:
+        encoded = shared.value.encode_all(texts)
+        return [encoded, _decoded(encoded, shared.value.vocabulary.tokens)]
+
+    schema = "token_ids binary, decoded binary"
+    return map_values(docs, F.make_valid_utf8(whole_text()), encode_and_decode, schema, keep)
+
+
+def _decoded(rows: pa.Array, tokens: pa.Array) -> pa.Array:
+    if pa.types.is_nested(rows.type):
+        ids, offsets = rows.flatten(), offsets_of(rows.value_lengths().to_numpy())
+    else:
+        data, offsets = flat_bytes(rows)
+        ids, offsets = data.view(_ID), offsets // _ID.itemsize
+    spelled = tokens.take(ids)
+    if spelled.null_count:
+        raise IndexError("A token id is null or not in the vocabulary")
+    data, token_offsets = flat_bytes(spelled)
+    return binary_array(data, token_offsets[offsets])
+
+
 class Encoder:
     """Travels as the vocabulary alone; each worker builds its automaton and memos once.
 
@@ -129,12 +151,15 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``."""
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self.encode, texts.to_pylist()), pa.binary())
+
     def _split(self, text: str) -> list[str]:
         if text.isascii() or not _ADDED.search(text):
             return self._splitter.findall(text)
@@ -143,11 +168,11 @@ class Encoder:
 
     @cached_property
     def _splitter(self) -> regex.Pattern:
-        return regex.compile(self._vocabulary.split_pattern)
+        return regex.compile(self.vocabulary.split_pattern)
 
     @cached_property
     def _pieces(self) -> _EncodedPieces:
-        tokens = self._vocabulary.tokens.to_pylist()
+        tokens = self.vocabulary.tokens.to_pylist()
         return _EncodedPieces([(token or b"").decode("latin-1") for token in tokens])
 
 
@@ -163,7 +188,8 @@ class _EncodedPieces(dict):
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
             self._next_shorter[token] = next(filter(self._ranks.__contains__, prefixes), None)
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        # A bound method would form a cycle, which keeps the memos in a worker after their job.
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, self._ranks))
 
     def __missing__(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
@@ -194,17 +220,18 @@ class _EncodedPieces(dict):
                 token = self._next_shorter[token]
         return tokens
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and leftmost first, gives them."""
-        parts, boundary, rank_of, never = [*left, *right], len(left), self._ranks.get, 1 << 32
-        ranks = [*(rank_of(first + second, never) for first, second in pairwise(parts)), never]
-        while (lowest := min(ranks)) < never:
-            at = ranks.index(lowest)
-            if at == boundary - 1:
-                return False
-            boundary -= at < boundary
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            for changed in range(max(at - 1, 0), min(at + 1, len(parts) - 1)):
-                ranks[changed] = rank_of(parts[changed] + parts[changed + 1], never)
-        return len(parts) == 2
+
+def _stay_apart(token_ranks: dict[str, int], left: str, right: str) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank and leftmost first, gives them."""
+    parts, boundary, rank_of, never = [*left, *right], len(left), token_ranks.get, 1 << 32
+    ranks = [*(rank_of(first + second, never) for first, second in pairwise(parts)), never]
+    while (lowest := min(ranks)) < never:
+        at = ranks.index(lowest)
+        if at == boundary - 1:
+            return False
+        boundary -= at < boundary
+        parts[at] += parts.pop(at + 1)
+        del ranks[at]
+        for changed in range(max(at - 1, 0), min(at + 1, len(parts) - 1)):
+            ranks[changed] = rank_of(parts[changed] + parts[changed + 1], never)
+    return len(parts) == 2

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.llm import pii
-from kvflow.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_vocabulary
+from kvflow.llm.byte_bpe import Vocabulary, read_vocabulary, round_trip_texts
 from kvflow.llm.decontamination import find_contamination
 from kvflow.llm.language_id import apply_floors, fit_languages, identify_languages, with_floors
 from kvflow.llm.lexical_search import rank_documents
@@ -154,8 +154,7 @@ def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Packed ``token_ids`` with their number, their digest and that of what they decode to."""
-    encoded = encode_texts(docs, vocabulary, packed=True)
-    return decode_tokens(encoded, vocabulary, keep=encoded.columns).select(
+    return round_trip_texts(docs, vocabulary).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

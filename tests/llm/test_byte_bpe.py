@@ -1,10 +1,12 @@
 """Byte-level BPE against the tiktoken library, and exact round trips."""
 
 import base64
+import gc
 import hashlib
 import random
 import struct
 import unicodedata
+import weakref
 from itertools import product
 
 import pyarrow as pa
@@ -105,3 +107,19 @@ def test_a_vocabulary_must_spell_every_byte(tmp_path):
     (tmp_path / "ranks").write_bytes(base64.b64encode(b"a") + b" 0\n")
     with pytest.raises(ValueError, match="single byte"):
         read_vocabulary(tmp_path / "ranks")
+
+
+def test_a_round_trip_takes_one_worker_per_task(spark, vocabulary):
+    encoded = jobs.encode_and_decode(frame(spark, ["some text"]), vocabulary)
+    assert physical_plan(encoded).count("MapInArrow") == 1
+
+
+def test_the_memos_go_with_their_encoder_even_if_exempt_from_collection(vocabulary):
+    encoder = Encoder(vocabulary)
+    encoder.encode("unrememberable")
+    memos = weakref.ref(encoder._pieces)
+    gc.freeze()
+    del encoder
+    is_freed = memos() is None
+    gc.unfreeze()
+    assert is_freed
