@@ -28,6 +28,8 @@ Event = tuple[int, Any, tuple]
 place_of = itemgetter(0, 1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH_WITHOUT_ZONE = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass
@@ -44,8 +46,8 @@ class KeyState:
         """The deadline in microseconds since 1970, taken as UTC if it has no zone."""
         if self.deadline is None:
             return math.inf
-        deadline = self.deadline.replace(tzinfo=self.deadline.tzinfo or timezone.utc)
-        return (deadline - _EPOCH) // timedelta(microseconds=1)
+        epoch = _EPOCH if self.deadline.tzinfo else _EPOCH_WITHOUT_ZONE
+        return (self.deadline - epoch) // _MICROSECOND
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,10 @@ def to_python(column: pa.Array, hashable: bool = False) -> list:
         # With a null among them, integers would come out as floats.
         filled = column.fill_null(0) if pa.types.is_integer(data_type) else column
         values = filled.to_numpy(zero_copy_only=False).tolist()
+    elif data_type == pa.timestamp("us"):
+        values = column.to_numpy(zero_copy_only=False).tolist()
+        if int in set(map(type, values)):
+            raise OverflowError("A timestamp lies outside the years 1 to 9999")
     else:
         values = column.to_pylist()
     if pa.types.is_floating(data_type):

@@ -14,7 +14,7 @@ from kvflow.session import work_path
 from kvflow.sources.catalog import load_table
 from kvflow.streaming.backfill import StreamingJob, backfill
 from kvflow.streaming.files import DailyPairExport, FileIngest
-from kvflow.streaming.folds import FoldJob
+from kvflow.streaming.folds import FoldJob, key_groups_for
 from kvflow.streaming.totals import KeyTotals
 from kvflow.streaming.traffic import LatestHits, VisitorSessions, WindowedTraffic
 
@@ -88,7 +88,8 @@ def stream_user_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle each visitor's requests as they arrive, in a job that is stopped and resumed."""
     hits = load_table(spark, data_dir, "web_hits").where(has_cookie())
     hits = hits.select("hit_id", "cookie", "logged_at", "bytes_sent")
-    job_in = partial(FoldJob, fold=bundling(), schema=hits.schema)
+    fold = bundling()
+    job_in = partial(FoldJob, fold=fold, schema=hits.schema, key_groups=key_groups_for(hits, fold))
     return _backfilled(job_in, hits, "logged_at", stop_between=True)
 
 

@@ -17,6 +17,9 @@ from kvflow.sources import filesystem, globs
 DELIVERY_BYTES = 64 << 30
 FILE_BYTES = 128 << 20
 
+# Tasks can share a file only by whole row groups, and a delivery may have fewer files than cores.
+_ROW_GROUP_BYTES = 2 << 20
+
 # State then lies on the executors' disks, and a batch uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -84,7 +87,8 @@ def backfill(
         .select("row.*", F.floor(F.spark_partition_id() / files).alias("_delivery"))
     )
     with filesystem.scratch_beside(inbox) as scratch:
-        staged.write.mode("append").partitionBy("_delivery").parquet(scratch)
+        writer = staged.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.mode("append").partitionBy("_delivery").parquet(scratch)
         filesystem.make_folder(inbox)
         reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
         stream = reader.parquet(globs.escape(inbox))

@@ -3,6 +3,9 @@
 Each key's state lies in Spark's state store, and a watermark on the fold's time wakes the keys
 whose deadline has passed. A row waits in the state until nothing can come before it any more, so
 that neither the borders of batches nor ties and copies across them change a record.
+
+Handing one entry of the store to Python costs Spark far more than folding a row. Keys can therefore
+share entries by their hash, each still with a state, a clock and a deadline of its own.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ import math
 import pickle
 import posixpath
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -30,14 +34,27 @@ from kvflow.functions.types import as_struct_type, quoted
 from kvflow.operators.folding import Event, Fold, KeyState, place_of
 from kvflow.operators.python_values import snapshot, to_python
 from kvflow.operators.steps import in_batches
-from kvflow.session import map_batches
+from kvflow.session import map_batches, shuffle_partitions
 from kvflow.sources import connections, filesystem
 from kvflow.streaming.batches import AppendTable, for_each_batch
 
 # A record of the fold, or else a row that is set aside.
 Outcome = tuple[tuple | None, tuple | None]
 
+# An event, followed by the number that its key has within its group in this batch.
+_Arrival = tuple[int, Any, tuple, int]
+
 _OUTCOMES_AT_ONCE = 4096
+_KEYS_PER_GROUP = 1000
+
+_key_number = itemgetter(3)
+_key_and_place = itemgetter(3, 0, 1)
+
+
+def key_groups_for(history: DataFrame, fold: Fold) -> int:
+    """A number of ``key_groups`` for a stream like ``history``: small ones, some for every task."""
+    keys = history.agg(F.approx_count_distinct(quoted(fold.key))).first()[0]
+    return max(4 * shuffle_partitions(history.sparkSession), math.ceil(keys / _KEYS_PER_GROUP))
 
 
 class FoldJob:
@@ -45,7 +62,11 @@ class FoldJob:
 
     Rows may come up to ``max_delay_seconds`` behind the latest time so far. No row is dropped: one
     that comes too late for its place, or has no time or identity, goes to the table ``set_aside``.
-    If a key has more than ``rows_in_memory`` in one batch, they are sorted through files.
+
+    Where keys are many, give ``key_groups`` (see :func:`key_groups_for`): they are then stored in
+    that many groups, and otherwise each as a group by itself. The records are the same, but a job
+    has to be resumed with the number that it began with. If a group has more than
+    ``rows_in_memory`` in one batch, they are sorted through files.
     """
 
     def __init__(
@@ -55,8 +76,10 @@ class FoldJob:
         schema: T.StructType,
         max_delay_seconds: int = 0,
         rows_in_memory: int = 500_000,
+        key_groups: int | None = None,
     ):
         self._folder, self._checkpoint = folder, f"{folder}/checkpoint"
+        self._key_groups = key_groups
         self._runner = _Runner(fold, schema.names, max_delay_seconds * 1_000_000, rows_in_memory)
         emitted, given = as_struct_type(fold.schema).toNullable(), schema.toNullable()
         self._outcomes = T.StructType().add("record", emitted).add("row", given)
@@ -67,11 +90,12 @@ class FoldJob:
         spark, runner = stream.sparkSession, self._runner
         checkpoint, settings = self._checkpoint, connections.settings_of(spark)
         spill_near = filesystem.qualify(spark, checkpoint)
+        self._keep_grouping(spill_near)
 
         def update(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
             connections.in_use.set(settings)
-            events = (pickle.loads(event) for chunk in chunks for event in chunk["event"].tolist())
-            outcomes = map(snapshot, runner.update(events, state, spill_near))
+            pickled = chain.from_iterable(chunk["event"].tolist() for chunk in chunks)
+            outcomes = map(snapshot, runner.update(map(pickle.loads, pickled), state, spill_near))
             while some := list(islice(outcomes, _OUTCOMES_AT_ONCE)):
                 yield pd.DataFrame({"outcomes": [pickle.dumps(some)]})
 
@@ -97,18 +121,31 @@ class FoldJob:
         final = self._unpacked(states.select("value.groupState.memory"), self._runner.finish)
         return stored.union(final.select("record.*"))
 
+    def _keep_grouping(self, checkpoint: str) -> None:
+        """With another number of groups, keys would silently miss their stored states."""
+        path, grouping = f"{checkpoint}/key_groups", str(self._key_groups)
+        if not filesystem.children(f"{checkpoint}/offsets"):
+            filesystem.make_folder(checkpoint)
+            filesystem.write_bytes(path, grouping.encode())
+        began_with = filesystem.read_bytes(path).decode() if filesystem.status(path) else "None"
+        if grouping != began_with:
+            raise ValueError(f"The job in {self._folder} began with key_groups={began_with}")
+
     def _events(self, rows: DataFrame) -> DataFrame:
-        """Each row's ``key`` and pickled ``event``, which pandas then cannot round or convert."""
+        """Each row's group as ``key``, and its ``event``, pickled so pandas cannot alter it."""
         fold, delay = self._runner.fold, self._runner.delay
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, events in batches:
+            for groups, events in batches:
                 pickled = pa.array(map(pickle.dumps, to_python(events)), pa.binary())
-                yield pa.record_batch([keys, pickled, events.field("time")], names=schema.names)
+                yield pa.record_batch([groups, pickled, events.field("time")], names=schema.names)
 
-        schema = T.StructType().add("key", rows.schema[fold.key].dataType)
+        key = F.col(quoted(fold.key))
+        group = F.pmod(F.xxhash64(key), F.lit(self._key_groups)) if self._key_groups else key
+        grouped = rows.select(group, fold.event(rows))
+        schema = T.StructType().add("key", grouped.schema[0].dataType)
         schema = schema.add("event", "binary").add("time", "long")
-        packed = map_batches(rows.select(quoted(fold.key), fold.event(rows)), pack, schema)
+        packed = map_batches(grouped, pack, schema)
         # Spark silently drops a row that is behind the watermark, unless its time is null. So each
         # row passes the watermark once with its time, to advance it, and once without, to go on.
         clocks = F.array_distinct(F.array(F.timestamp_micros("time"), F.lit(None)))
@@ -137,12 +174,16 @@ class _Memory:
     key: Any = None
     clock: float = -math.inf
     state: KeyState = field(default_factory=KeyState)
-    waiting: deque[Event] = field(default_factory=deque)
+    waiting: Sequence[Event] = ()
+
+    def wakes_at(self) -> float:
+        next_row_at = self.waiting[0][0] if self.waiting else math.inf
+        return min(self.state.expires_at(), next_row_at + 1)
 
 
 @dataclass(frozen=True)
 class _Runner:
-    """What tasks do for one key. Times are in microseconds."""
+    """What tasks do for one group of keys. Times are in microseconds."""
 
     fold: Fold
     names: list[str]
@@ -150,26 +191,58 @@ class _Runner:
     rows_in_memory: int
 
     def update(self, events: Iterator[Event], stored: GroupState, near: str) -> Iterator[Outcome]:
-        memory = pickle.loads(stored.get[0]) if stored.exists else _Memory()
+        memories = self._by_key(pickle.loads(stored.get[0])) if stored.exists else {}
         # Spark's watermark is 0 until it has seen a time.
-        memory.clock = max(memory.clock, stored.getCurrentWatermarkMs() * 1000 or -math.inf)
+        watermark = stored.getCurrentWatermarkMs() * 1000 or -math.inf
         if not stored.hasTimedOut:
-            arrivals = _in_order(map(_placed, events), self.rows_in_memory, near)
-            yield from self._admit(memory, arrivals)
-        yield from self._advance(memory, memory.clock)
-
-        next_row_at = memory.waiting[0][0] if memory.waiting else math.inf
-        wakes_at = min(memory.state.expires_at(), next_row_at + 1)
-        if wakes_at == math.inf and memory.state.value is None:
+            for key, arrivals in self._per_key(events, near):
+                memory = memories[key] = memories.get(key) or _Memory()
+                memory.clock = max(memory.clock, watermark)
+                yield from self._admit(memory, arrivals)
+
+        kept, wakes_at = {}, math.inf
+        for key, memory in memories.items():
+            if (due := memory.wakes_at()) <= watermark:
+                memory.clock = max(memory.clock, watermark)
+                yield from self._advance(memory, memory.waiting)
+                due = memory.wakes_at()
+            if due < math.inf or memory.state.value is not None:
+                kept[key], wakes_at = memory, min(wakes_at, due)
+        if not kept:
             stored.remove()
             return
-        stored.update((pickle.dumps(memory),))
+        stored.update((pickle.dumps(kept),))
         if wakes_at < math.inf:
             # A timeout fires once the watermark, in whole milliseconds, lies beyond it.
             stored.setTimeoutTimestamp(max(1, (wakes_at - 1) // 1000))
 
-    def finish(self, memory: _Memory) -> Iterator[Outcome]:
-        return self._advance(memory, math.inf)
+    def finish(self, entry: dict[Any, _Memory] | _Memory) -> Iterator[Outcome]:
+        for memory in self._by_key(entry).values():
+            memory.clock = math.inf
+            yield from self._advance(memory, memory.waiting)
+
+    def _by_key(self, entry: dict[Any, _Memory] | _Memory) -> dict[Any, _Memory]:
+        """Checkpoints from before there were groups hold a single key's memory in each entry."""
+        if isinstance(entry, dict):
+            return entry
+        column = self.names.index(self.fold.key)
+        return {_comparable(entry.waiting[0][2][column] if entry.waiting else entry.key): entry}
+
+    def _per_key(self, events: Iterator[Event], near: str) -> Iterator[tuple[Any, Iterator[Event]]]:
+        """Each key with its events in order. One without a place goes before all time."""
+        column, numbers, keys = self.names.index(self.fold.key), {}, []
+
+        def numbered() -> Iterator[_Arrival]:
+            for time, identity, values in events:
+                if (number := numbers.get(key := _comparable(values[column]))) is None:
+                    number = numbers[key] = len(keys)
+                    keys.append(key)
+                if time is None or identity is None:
+                    time, identity = -math.inf, 0
+                yield time, identity, values, number
+
+        for number, run in groupby(_in_order(numbered(), self.rows_in_memory, near), _key_number):
+            yield keys[number], map(itemgetter(0, 1, 2), run)
 
     def _admit(self, memory: _Memory, arrivals: Iterator[Event]) -> Iterator[Outcome]:
         for event in arrivals:
@@ -177,38 +250,50 @@ class _Runner:
                 arrivals = chain([event], arrivals)
                 break
             yield None, event[2]
-        earlier, memory.waiting = memory.waiting, deque()
-        for event in heapq.merge(earlier, arrivals, key=place_of):
-            if not memory.waiting or place_of(event) != place_of(memory.waiting[-1]):
-                memory.waiting.append(event)
-                yield from self._advance(memory, event[0] - self.delay)
-
-    def _advance(self, memory: _Memory, time: float) -> Iterator[Outcome]:
-        """Fold the waiting rows before ``time``, and expire the state if that is due by then."""
-        memory.clock = max(memory.clock, time)
-        while memory.waiting and memory.waiting[0][0] < time:
-            own_time, _, values = memory.waiting.popleft()
-            row = dict(zip(self.names, values))
-            memory.key = row[self.fold.key]
-            yield from ((record, None) for record in self.fold.take(memory.state, own_time, row))
-        expired = self.fold.pass_time(memory.key, memory.state, time)
-        yield from ((record, None) for record in expired)
-
-
-def _placed(event: Event) -> Event:
-    """A row that has no place in the order goes before all time, and so is set aside."""
-    return (-math.inf, 0, event[2]) if None in place_of(event) else event
-
-
-def _in_order(events: Iterator[Event], limit: int, near: str) -> Iterator[Event]:
+        if memory.waiting:
+            arrivals = heapq.merge(memory.waiting, arrivals, key=place_of)
+        yield from self._advance(memory, arrivals)
+
+    def _advance(self, memory: _Memory, events: Iterable[Event]) -> Iterator[Outcome]:
+        """Fold the ``events`` that need not wait, and expire the state if that is due by then."""
+        fold, names, state = self.fold, self.names, memory.state
+        for time, _, values in self._ready(memory, events):
+            row = dict(zip(names, values))
+            memory.key = row[fold.key]
+            for record in fold.take(state, time, row):
+                yield record, None
+        for record in fold.pass_time(memory.key, state, memory.clock):
+            yield record, None
+
+    def _ready(self, memory: _Memory, events: Iterable[Event]) -> Iterator[Event]:
+        """Move the clock on with ``events``, give those before it once, and let the rest wait."""
+        waiting: deque[Event] = deque()
+        clock, last_place = memory.clock, None
+        for event in events:
+            if (place := place_of(event)) != last_place:
+                waiting.append(event)
+                clock, last_place = max(clock, event[0] - self.delay), place
+                while waiting and waiting[0][0] < clock:
+                    yield waiting.popleft()
+        memory.clock, memory.waiting = clock, tuple(waiting)
+
+
+def _comparable(key: Any) -> Any:
+    """A key in a form by which a dict finds it again, also if it holds lists or NaN."""
+    if isinstance(key, (list, tuple)):
+        return tuple(map(_comparable, key))
+    return key if key == key else "NaN"
+
+
+def _in_order(arrivals: Iterator[_Arrival], limit: int, near: str) -> Iterator[_Arrival]:
     """A stream cannot be sorted by Spark. Beyond ``limit`` events, runs are stored and merged."""
 
-    def stored_run(path: str) -> Iterator[Event]:
+    def stored_run(path: str) -> Iterator[_Arrival]:
         with filesystem.open_input(path) as stream:
             while some := pickle.load(stream):
                 yield from some
 
-    run = sorted(islice(events, limit), key=place_of)
+    run = sorted(islice(arrivals, limit), key=_key_and_place)
     if len(run) < limit:
         yield from run
         return
@@ -218,5 +303,5 @@ def _in_order(events: Iterator[Event], limit: int, near: str) -> Iterator[Event]
             paths.append(f"{scratch}/{len(paths)}")
             stretches = (run[first : first + 256] for first in range(0, len(run), 256))
             filesystem.write_bytes(paths[-1], b"".join(map(pickle.dumps, [*stretches, []])))
-            run = sorted(islice(events, limit), key=place_of)
-        yield from heapq.merge(*map(stored_run, paths), key=place_of)
+            run = sorted(islice(arrivals, limit), key=_key_and_place)
+        yield from heapq.merge(*map(stored_run, paths), key=_key_and_place)

@@ -1,12 +1,16 @@
 """A user's fold over a stream and over a table."""
 
+import math
+import pickle
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
 from kvflow import Fold, fold_table
 from kvflow.functions.web import has_cookie
+from kvflow.operators.python_values import to_python
 from kvflow.plans import streams
 from kvflow.session import small_table, write_new_table
 from kvflow.sources.catalog import load_table
@@ -26,10 +30,10 @@ def deliver(spark, tmp_path, configure):
     """Put rows in the inbox, and run a job from its checkpoint until it has taken them."""
     configure("spark.sql.shuffle.partitions", "2")
 
-    def run(job, rows):
+    def run(job, rows, schema=HITS):
         number = len(list(tmp_path.glob("inbox/*")))
-        write_new_table(small_table(spark, rows, HITS).coalesce(1), f"{tmp_path}/inbox/{number}")
-        stream = spark.readStream.schema(HITS).parquet(f"{tmp_path}/inbox/*")
+        write_new_table(small_table(spark, rows, schema).coalesce(1), f"{tmp_path}/inbox/{number}")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox/*")
         start_job(job, stream, availableNow=True).awaitTermination()
 
     return run
@@ -85,3 +89,55 @@ def test_a_hot_key_in_disorder_gives_the_records_of_the_table(spark, tmp_path, d
     expected = fold_table(table, fold).toArrow()
     assert len(expected) == 902
     assert_same_rows(job.result(spark), expected)
+
+
+def test_many_visitors_share_few_entries_of_the_store(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(streams, "work_path", lambda *_: f"{tmp_path}/stream")
+    rows = [(n, f"visitor {n}", at(n), n) for n in range(600)]
+    small_table(spark, rows, HITS).write.parquet(f"{tmp_path}/web_hits.parquet")
+    bundles = streams.stream_user_fold(spark, str(tmp_path))
+    assert_same_rows(bundles, [(*opening, 1, size, "expired") for *opening, size in rows])
+    assert spark.read.format("statestore").load(f"{tmp_path}/stream/job/checkpoint").count() == 8
+
+
+def test_keys_of_one_group_keep_their_own_states_and_timeouts(spark, tmp_path, deliver):
+    def stored_keys():
+        states = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
+        return [set(pickle.loads(row.value.groupState.memory)) for row in states.collect()]
+
+    schema = small_table(spark, [], HITS).schema
+    job = FoldJob(f"{tmp_path}/job", streams.bundling(), schema, rows_in_memory=2, key_groups=1)
+    deliver(job, [(1, "gone", at(0), 5), (9, "a", at(10), 100_000), (2, "a", at(0), 1)])
+    assert stored_keys() == [{"gone", "a"}]
+    late = [(14, "new", at(5), 1), (15, "b", None, 1)]
+    deliver(job, [(9, "a", at(10), 100_000), (8, "a", at(10), 2), (9, "b", at(10), 4), *late])
+    deliver(job, [(16, None, at(3600), 6)])
+    assert stored_keys() == [{"b", None}]
+
+    closed = [(1, "gone", at(0), 1, 5, "expired"), (2, "a", at(0), 3, 100_003, "full")]
+    still_open = [(9, "b", at(10), 1, 4, "expired"), (16, None, at(3600), 1, 6, "expired")]
+    assert_same_rows(job.records.read(spark).drop("batch_id"), closed)
+    assert_same_rows(job.result(spark), closed + still_open)
+    assert_same_rows(job.set_aside.read(spark).drop("batch_id"), late)
+    with pytest.raises(ValueError, match="began with key_groups=1"):
+        deliver(FoldJob(f"{tmp_path}/job", streams.bundling(), schema, key_groups=2), late)
+
+
+def test_a_group_finds_keys_with_lists_and_nan_again(spark, tmp_path, deliver):
+    def count(hit, state):
+        state.value = (state.value or 0) + 1
+
+    fold = Fold("grid", "logged_at", "hit_id", count, lambda _, hits: [(hits,)], "hits long")
+    columns = "hit_id long, grid array<double>, logged_at timestamp_ntz"
+    job = FoldJob(f"{tmp_path}/job", fold, small_table(spark, [], columns).schema, key_groups=1)
+    deliver(job, [(1, [math.nan], at(1)), (2, [math.nan], at(2)), (3, [0.0], at(3))], columns)
+    deliver(job, [(4, [math.nan], at(4)), (5, [-0.0], at(5)), (6, [], at(6))], columns)
+    assert_same_rows(job.result(spark), [(3,), (2,), (1,)])
+
+
+def test_times_reach_a_fold_exactly_or_not_at_all():
+    times = [datetime.min, None, at(0.000001), datetime.max]
+    assert to_python(pa.array(times, pa.timestamp("us"))) == times
+    with pytest.raises(OverflowError):
+        to_python(pa.array([2**62], pa.timestamp("us")))
