@@ -13,6 +13,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -132,8 +133,13 @@ def _equal_hashes_together(batches: Batches) -> Batches:
         while size < _BATCH_BYTES and (batch := next(batches, None)) is not None:
             held.append(batch)
             size += batch.nbytes
-        together = pa.Table.from_batches(held).sort_by("hash").drop_columns("hash")
-        yield from together.to_batches()
+        stretch = pa.Table.from_batches(held).combine_chunks()
+        held.clear()
+        order, stretch = pc.sort_indices(stretch["hash"]), stretch.drop_columns("hash")
+        # As Python objects, records take many times their size, so they are handed on in parts.
+        for start in range(0, len(order), _MAX_BATCH_RECORDS):
+            yield from stretch.take(order[start : start + _MAX_BATCH_RECORDS]).to_batches()
+        del stretch
 
 
 def _records(batches: Batches) -> Iterator[Record]:

@@ -7,14 +7,16 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvflow.formats import cells
 from kvflow.functions.times import as_instant
 from kvflow.session import for_each_row, map_batches
 from kvflow.sources import connections, filesystem
@@ -28,6 +30,9 @@ _BATCH_BYTES = 16 << 20
 _PARALLEL_CALLS = 32
 _CALLS_AT_HAND = 10_000
 
+# Spark hands a worker 10,000 rows at a time by default, which makes about 5 MB of content.
+_PIECE_BYTES = 512
+
 
 def read_files(spark: SparkSession, paths: Paths, **reach) -> DataFrame:
     """``path`` and binary ``content`` of each file, found as by :func:`input_ranges`.
@@ -111,7 +116,8 @@ def write_files(entries: DataFrame, root: str) -> str:
     ``entries`` has a unique ``path`` below the root, starting with a slash, and binary or text
     ``content``, where null gives an empty file. An optional ``kind`` marks rows as "directory",
     and an optional ``modified`` sets their times, which object stores do not allow. The tree
-    appears only once it is complete.
+    appears only once it is complete. Contents pass through the Python workers in small pieces, so
+    their memory depends on neither the size of a file nor the number of files.
     """
     root = filesystem.qualify(entries.sparkSession, root).rstrip("/")
     if "modified" in entries.columns and filesystem.store_type(root) not in STORES_WITH_TIMES:
@@ -123,16 +129,21 @@ def write_files(entries: DataFrame, root: str) -> str:
         filesystem.scratch_beside(draft) as scratch,
     ):
 
-        def write(path: str, folder: bool, content: bytes | None) -> None:
-            target = filesystem.below(draft, path)
-            if folder:
-                filesystem.make_folder(target)
-                return
-            attempt = posixpath.join(scratch, uuid.uuid4().hex)
-            filesystem.write_bytes(attempt, content or b"")
-            filesystem.settle(attempt, target)
-
-        for_each_row(entries.select("path", is_folder, F.col("content").cast("binary")), write)
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (_, path, folder), stretches in groupby(_stretches(batches), itemgetter(0)):
+                target = filesystem.below(draft, path)
+                if folder:
+                    filesystem.make_folder(target)
+                    continue
+                attempt = posixpath.join(scratch, uuid.uuid4().hex)
+                with filesystem.open_output(attempt) as stream:
+                    stream.writelines(content for _, content in stretches)
+                filesystem.settle(attempt, target)
+            return iter(())
+
+        content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
+        pieces = entries.select("path", is_folder.alias("folder"), F.posexplode(_pieces(content)))
+        map_batches(pieces, write, "done boolean").write.format("noop").mode("append").save()
 
     # A second pass, because creating an entry changes the time of the folder that holds it.
     if "modified" in entries.columns:
@@ -141,6 +152,28 @@ def write_files(entries: DataFrame, root: str) -> str:
     return root
 
 
+def _pieces(content: Column) -> Column:
+    """``content`` as an array of consecutive pieces, with a single empty one if it has no bytes."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(_PIECE_BYTES))
+        return F.transform(starts, lambda start: F.substring(whole, start, _PIECE_BYTES))
+
+    # As a lambda's argument the content is copied out of its row once, and not for every piece.
+    return F.transform(F.array(content), cut)[0]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """Each entry's ``(number, path, folder)``, with as much of its content as lies in one batch."""
+    number = 0
+    for paths, folders, places, pieces in batches:
+        is_first, pieces = places.to_numpy() == 0, pieces.cast(cells.CELL)
+        for start, stop in pairwise(np.union1d(np.flatnonzero(is_first), [0, len(pieces)])):
+            number += int(is_first[start])
+            entry = number, paths[start].as_py(), folders[start].as_py()
+            yield entry, cells.concatenated(pieces[start:stop])
+
+
 def set_times(times: DataFrame, root: str) -> None:
     """Set modification times from rows of a path below ``root`` and milliseconds since 1970."""
     if filesystem.store_type(root) == "local":

@@ -1,9 +1,11 @@
 """Jobs over sweep files, against the simple reader."""
 
+import gc
 import hashlib
 import math
 import re
 
+from kvflow.operators.steps import combine_pairs
 from kvflow.plans import sweeps
 from tests.support import naive_files
 from tests.support.stored_files import grouped
@@ -44,3 +46,12 @@ def test_every_spelling_of_a_nested_key_is_one_key(spark, data_dir):
     result = sweeps.reduce_function_by_nested_key(spark, data_dir).toArrow()
     assert_same_rows(result, expected, 0)
     assert not re.search(r"-0\.0\b", str(result.drop_columns("model").to_pylist()))
+
+
+def test_a_combiner_holds_few_nested_keys_as_python_objects(spark):
+    def count_live_keys(key, values):
+        firsts = (held[0] for held in gc.get_objects() if type(held) is list and held)
+        yield key, sum(type(first) is float and first == 0.25 for first in firsts)
+
+    pairs = spark.range(0, 50_000, 1, 1).selectExpr("array(0.25D, id % 2)", "id")
+    assert 0 < max(row.value for row in combine_pairs(pairs, count_live_keys).collect()) < 10_000
