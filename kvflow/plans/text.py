@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import pairwise, repeat
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kvflow.functions.text import WORD_SEPARATORS, words
 from kvflow.operators.joins import salted_join
 from kvflow.operators.pairs import aggregate_pairs
 from kvflow.operators.steps import map_pairs
-from kvflow.session import map_batches, materialize
+from kvflow.session import materialize
 from kvflow.sources.catalog import load_table, use_all_cores
 
 
@@ -34,31 +30,32 @@ def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("key.*", "value AS occurrences")
 
 
-def _gather_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``doc_id, words`` to ``doc_id, word, positions``."""
-    for batch in batches:
-        lists = batch["words"]
-        owners = pc.list_parent_indices(lists)
-        positions = np.arange(len(owners), dtype=np.int32) - lists.offsets.take(owners).to_numpy()
-        tokens = pa.table(
-            {"doc_id": batch["doc_id"].take(owners), "word": lists.flatten(), "place": positions}
-        )
-        # Without threads, Arrow keeps each group's values in the order of the rows.
-        per_word = tokens.group_by(["doc_id", "word"], use_threads=False)
-        postings = per_word.aggregate([("place", "list")])
-        yield from postings.rename_columns({"place_list": "positions"}).to_batches()
+def _gather_positions(split: DataFrame) -> DataFrame:
+    """From ``doc_id, words`` to ``doc_id, word, positions``, one document at a time."""
+    tokens, starts = F.col("tokens"), F.col("starts")
+
+    def index_if_new(token: Column, index: Column) -> Column:
+        return F.when(~token["word"].eqNullSafe(F.get(tokens, index - 1)["word"]), index)
+
+    def posting(start: Column, number: Column) -> Column:
+        stop = F.coalesce(F.get(starts, number + 1), F.size(tokens))
+        places = F.transform(F.sequence(start, stop - 1), lambda index: tokens[index]["place"])
+        return F.struct(tokens[start]["word"].alias("word"), places.alias("positions"))
+
+    placed = F.transform("words", lambda word, n: F.struct(word.alias("word"), n.alias("place")))
+    ordered = split.select("doc_id", F.sort_array(placed).alias("tokens"))
+    runs = ordered.withColumn("starts", F.array_compact(F.transform(tokens, index_if_new)))
+    return runs.select("doc_id", F.inline(F.transform(starts, posting)))
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of each word in each document, and the number of documents that hold the word.
 
-    A document is one row, so its words are grouped where it lies, without a shuffle or a sort.
+    A document is one row, so its words are grouped where it lies, without a shuffle or Python.
     """
     documents = use_all_cores(load_table(spark, data_dir, "documents").dropna(subset="text"))
     split = documents.select("doc_id", words(F.col("text")).alias("words"))
-    postings = map_batches(
-        split, _gather_positions, "doc_id long, word string, positions array<int>"
-    )
+    postings = _gather_positions(split)
     counts = materialize(
         split.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")

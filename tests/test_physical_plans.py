@@ -5,7 +5,7 @@ import re
 import pytest
 
 from kvflow.plans import estimates, reductions, sequence_files, text, traffic, typed_values, visits
-from tests.support.tables import physical_plan
+from tests.support.tables import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -37,6 +37,17 @@ def test_column_steps_aggregate_before_the_shuffle_and_without_python(spark, odd
     assert not re.search("Arrow|Python", plan)
 
 
+def test_documents_are_indexed_without_python_workers(spark, tmp_path):
+    long_text = " ".join(f"w{place % 20_000}" for place in range(60_000))
+    rows = [(1, long_text), (2, "\tw7 W7\r\nw7 "), (3, " "), (4, ""), (5, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    index = text.inverted_index(spark, str(tmp_path))
+    assert not re.search("Arrow|Python", physical_plan(index))
+    expected = [(f"w{n}", 1, [n, n + 20_000, n + 40_000], 1 + (n == 7)) for n in range(20_000)]
+    assert_same_rows(index, [*expected, ("w7", 2, [0, 2], 2), ("W7", 2, [1], 1)])
+
+
 @pytest.mark.parametrize("job", [traffic.top_pages_per_day, estimates.sample_values_per_key])
 def test_top_rows_are_chosen_before_the_shuffle(spark, odd_dir, job):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(job(spark, odd_dir)))
