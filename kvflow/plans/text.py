@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kvflow.functions.text import WORD_SEPARATORS, words
 from kvflow.operators.joins import salted_join
-from kvflow.operators.pairs import aggregate_pairs
+from kvflow.operators.pairs import aggregate_pairs, to_pairs
 from kvflow.operators.steps import map_pairs
 from kvflow.session import materialize
 from kvflow.sources.catalog import load_table, use_all_cores
@@ -26,8 +26,16 @@ def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
     texts = use_all_cores(documents.dropna(subset="text"))
     schema = "key struct<first_word:string,second_word:string>, value long"
-    counts = aggregate_pairs(map_pairs(texts, emit_neighbours, schema), F.sum("value"))
-    return counts.selectExpr("key.*", "value AS occurrences")
+    neighbours = map_pairs(texts, emit_neighbours, schema)
+    # A task holds each distinct key, and one string takes about half the room of a struct of two.
+    # No word holds a space, so the two can be told apart again.
+    phrase = F.concat_ws(" ", "key.first_word", "key.second_word")
+    counts = aggregate_pairs(to_pairs(neighbours, phrase, "value"), F.sum("value"))
+    return counts.select(
+        F.substring_index("key", " ", 1).alias("first_word"),
+        F.substring_index("key", " ", -1).alias("second_word"),
+        F.col("value").alias("occurrences"),
+    )
 
 
 def _gather_positions(split: DataFrame) -> DataFrame:

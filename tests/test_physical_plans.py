@@ -37,6 +37,17 @@ def test_column_steps_aggregate_before_the_shuffle_and_without_python(spark, odd
     assert not re.search("Arrow|Python", plan)
 
 
+def test_word_pairs_are_counted_by_one_flat_key(spark, tmp_path):
+    rows = [(1, "a bc\tab\r\nc"), (2, " a  bc "), (2, " a  bc "), (3, "é\u00a0x \0 😀")]
+    rows += [(4, "alone"), (5, " "), (6, ""), (7, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    counts = text.adjacent_word_counts(spark, str(tmp_path))
+    assert re.search(r"partial_sum.*\n.*Project \[concat_ws", physical_plan(counts))
+    expected = [("a", "bc", 3), ("bc", "ab", 1), ("ab", "c", 1)]
+    assert_same_rows(counts, [*expected, ("é\u00a0x", "\0", 1), ("\0", "😀", 1)])
+
+
 def test_documents_are_indexed_without_python_workers(spark, tmp_path):
     long_text = " ".join(f"w{place % 20_000}" for place in range(60_000))
     rows = [(1, long_text), (2, "\tw7 W7\r\nw7 "), (3, " "), (4, ""), (5, None)]
