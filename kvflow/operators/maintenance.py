@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from collections.abc import Collection
@@ -18,6 +19,7 @@ from kvflow.operators.ordering import running_total
 from kvflow.operators.pairs import to_pairs
 from kvflow.session import materialize_and_measure
 from kvflow.sources import filesystem, globs
+from kvflow.sources.file_lists import OPEN_COST_BYTES
 from kvflow.sources.filesystem import DIRECTORY
 from kvflow.sources.inputs import BYTES_PER_TASK, Paths, deal_out, input_ranges
 from kvflow.sources.sequence_scan import read_pairs, scan_pieces
@@ -29,6 +31,9 @@ REPLACED_FOLDER = "_replaced"
 # The names of the deliveries in one merge are collected, so their number is bounded.
 MAX_DELIVERIES = 10_000
 
+# A task keeps all the files that it writes open, so it gets only about this many.
+_FILES_PER_TASK = 32
+
 _TOTALS_SCHEMA = "key string, value struct<records:long,total:long,merge_action:string>"
 
 
@@ -46,20 +51,30 @@ def compact_files(
     ``folder`` is an expression over each input file's ``path``. A subfolder gets at most one file
     per started ``file_bytes`` of input. Only the list of pieces is shuffled: the task that reads
     a record also writes it, and a large folder is shared among as many tasks as it gets files.
+    Small folders share a task, since starting one costs more than rewriting them.
 
     Every key and value keeps its bytes; ``schema`` is only checked. The inputs may use any of the
     ``codecs``, and the output is compressed in blocks with zlib.
     """
     filesystem.require_absent(filesystem.qualify(spark, output))
-    pieces = input_ranges(spark, inputs, min(file_bytes, BYTES_PER_TASK))
+    task_bytes = min(file_bytes, BYTES_PER_TASK)
+    pieces = input_ranges(spark, inputs, task_bytes)
     pieces = pieces.withColumn("folder", folder)
     length = F.col("stop") - F.col("start")
     packed = running_total(pieces, ["folder"], ["path", "start"], length)
     file_count = F.when(F.col("preceding") == 0, F.ceil(F.col("group_total") / file_bytes))
     packed, found = materialize_and_measure(
-        packed.withColumn("file", F.expr(f"preceding div {file_bytes}")), files=F.sum(file_count)
+        packed.withColumn("file", F.expr(f"preceding div {file_bytes}")),
+        files=F.sum(file_count),
+        work_bytes=F.sum(length + OPEN_COST_BYTES),
+    )
+    files = found["files"] or 1
+    tasks = max(
+        math.ceil((found["work_bytes"] or 0) / task_bytes),
+        math.ceil(files / _FILES_PER_TASK),
+        spark.sparkContext.defaultParallelism,
     )
-    dealt = deal_out(packed, found["files"] or 1, "folder", "file")
+    dealt = deal_out(packed, min(files, tasks), "folder", "file")
     records = scan_pieces(dealt, schema, raw=True, keep=["folder"], codecs=codecs)
     return write_pairs(records, output, raw=True, folder_column="folder")
 

@@ -15,6 +15,10 @@ from kvflow.operators.steps import map_pairs
 from kvflow.session import materialize
 from kvflow.sources.catalog import load_table, use_all_cores
 
+# The bound on what the index broadcasts: the counts of this many words, none of them longer.
+_MAX_COMMON_WORDS = 100_000
+_MAX_COMMON_WORD_BYTES = 64
+
 
 def adjacent_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word follows another, from a map function that emits all neighbours."""
@@ -56,10 +60,19 @@ def _gather_positions(split: DataFrame) -> DataFrame:
     return runs.select("doc_id", F.inline(F.transform(starts, posting)))
 
 
+def _common_words(counts: DataFrame) -> DataFrame:
+    """The rows of ``counts`` for the words in the most documents, few enough to broadcast."""
+    is_short = F.octet_length("word") <= _MAX_COMMON_WORD_BYTES
+    repeated = counts.where(is_short & (F.col("document_count") > 1))
+    return repeated.orderBy(F.desc("document_count"), "word").limit(_MAX_COMMON_WORDS)
+
+
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of each word in each document, and the number of documents that hold the word.
 
     A document is one row, so its words are grouped where it lies, without a shuffle or Python.
+    Common words make up most of an index and get their counts there too, by broadcast. A second
+    pass over the documents shuffles only the postings of the other words.
     """
     documents = use_all_cores(load_table(spark, data_dir, "documents").dropna(subset="text"))
     split = documents.select("doc_id", words(F.col("text")).alias("words"))
@@ -69,7 +82,11 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("word")
         .agg(F.count("*").alias("document_count"))
     )
-    return salted_join(postings, counts, "word", spread_by="doc_id", sizes=counts)
+    common = F.broadcast(materialize(_common_words(counts)))
+    others = postings.join(common, "word", "left_anti")
+    return postings.join(common, "word").unionByName(
+        salted_join(others, counts, "word", spread_by="doc_id", sizes=counts)
+    )
 
 
 _POSITIONED_WORDS_SQL = r"""

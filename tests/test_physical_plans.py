@@ -59,6 +59,32 @@ def test_documents_are_indexed_without_python_workers(spark, tmp_path):
     assert_same_rows(index, [*expected, ("w7", 2, [0, 2], 2), ("W7", 2, [1], 1)])
 
 
+@pytest.mark.parametrize("common_words", [1, 2, 100])
+def test_only_the_postings_of_uncommon_words_are_shuffled(
+    spark, tmp_path, as_if_large, monkeypatch, common_words
+):
+    monkeypatch.setattr(text, "_MAX_COMMON_WORDS", common_words)
+    long_word = "x" * 100
+    rows = [(n, f"the {long_word} the") for n in range(8)]
+    rows += [(8, "b a"), (8, "b a"), (None, "the once"), (9, " "), (10, ""), (11, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    index = text.inverted_index(spark, str(tmp_path))
+    local, shuffled = physical_plan(index).split("SortMergeJoin")
+    assert re.search(r"BroadcastHashJoin \[word.* Inner", local)
+    assert re.search(r"BroadcastHashJoin \[word.* LeftAnti", shuffled)
+    expected = [row for n in range(8) for row in [("the", n, [0, 2], 9), (long_word, n, [1], 8)]]
+    expected += 2 * [("b", 8, [0], 2), ("a", 8, [1], 2)]
+    assert_same_rows(index, [*expected, ("the", None, [0], 9), ("once", None, [1], 1)])
+
+
+def test_the_broadcast_words_are_bounded_in_number_and_length(spark, monkeypatch):
+    monkeypatch.setattr(text, "_MAX_COMMON_WORDS", 2)
+    rows = [("é" * 33, 9), ("the", 8), ("b", 3), ("a", 3), ("once", 1)]
+    counts = spark.createDataFrame(rows, "word string, document_count long")
+    assert_same_rows(text._common_words(counts), [("the", 8), ("a", 3)])
+
+
 @pytest.mark.parametrize("job", [traffic.top_pages_per_day, estimates.sample_values_per_key])
 def test_top_rows_are_chosen_before_the_shuffle(spark, odd_dir, job):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(job(spark, odd_dir)))

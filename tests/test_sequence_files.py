@@ -267,6 +267,24 @@ def test_a_large_folder_is_compacted_into_several_files(spark, tmp_path):
     assert snapshot(tmp_path / "in") == before
 
 
+def test_small_folders_are_compacted_by_shared_tasks(spark, tmp_path, monkeypatch):
+    task_counts = []
+
+    def deal_out(pieces, tasks, *together):
+        task_counts.append(tasks)
+        return inputs.deal_out(pieces, tasks, *together)
+
+    monkeypatch.setattr(maintenance, "deal_out", deal_out)
+    files = {f"in/{n}/{copy}": build([("a", n)]) for n in range(100) for copy in "xy"}
+    make_tree(tmp_path, files | {"in/no_records/x": build([])})
+    folder = F.split_part("path", F.lit("/"), F.lit(-2))
+    maintenance.compact_files(spark, tmp_path / "in/*", tmp_path / "out", folder, COUNTS)
+    assert task_counts == [max(4, spark.sparkContext.defaultParallelism)]
+    assert len(list(tmp_path.glob("out/*/part-*"))) == 100
+    assert not (tmp_path / "out/no_records").exists()
+    assert all(stored_records(tmp_path / f"out/{n}") == 2 * [("a", n)] for n in range(100))
+
+
 def test_loading_a_partition_replaces_just_that_one_and_keeps_the_old_files(spark, tmp_path):
     table, schema = tmp_path / "table", "n long, day string"
     maintenance.load_partitions(spark.createDataFrame([(1, "a"), (2, "b")], schema), table, "day")
