recompress_sequence_files: check a batch once, not once per folder

Symptom: Rewriting many small folders spent most of its CPU in the Python workers that write the files.
Evidence: In a profile over 1,739 folders, checking the typed bytes before writing took 9 of 30 s. It ran on each folder's few records, too few to check column-wise.
Fix: A write to several folders now checks or encodes each batch whole and divides it afterwards. Every record is still checked, and writes to one folder are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 463 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6480 -> 1586 s, shuffle 0.08 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1088 -> 499 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -87,8 +87,13 @@ class FileLayout:
             if not divided:
                 writer_for("")
             for batch in batches:
-                for folder, records in _by_folder(batch) if divided else [("", batch)]:
-                    writer_for(folder).write(self.cells(records[0]), self.cells(records[1]))
+                if divided:
+                    # For the whole batch, since making a few cells costs almost as much as many.
+                    columns = [self.cells(batch[0]), self.cells(batch[1]), batch[2]]
+                    for folder, records in _by_folder(pa.record_batch(columns, batch.schema.names)):
+                        writer_for(folder).write(records[0], records[1])
+                else:
+                    writer_for("").write(self.cells(batch[0]), self.cells(batch[1]))
         return files
 
 

@@ -3,6 +3,7 @@
 import os
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from kvflow import audit_files, export_pairs, read_pairs, read_sound_pairs, write_pairs
 from kvflow.formats.codecs import ALL_CODECS, CODEC_CLASSES
 from kvflow.formats.sequence_format import READABLE_CLASSES, TYPED_BYTES
+from kvflow.formats.typed_bytes import MalformedValue
 from kvflow.operators import maintenance
-from kvflow.sources import filesystem, inputs
+from kvflow.sources import filesystem, inputs, sequence_sink
 from kvflow.sources.sequence_audit import read_numbered_pairs
 from tests.support import naive_files
 from tests.support.naive_files import Map, build, encode
@@ -285,6 +287,39 @@ def test_small_folders_are_compacted_by_shared_tasks(spark, tmp_path, monkeypatc
     assert all(stored_records(tmp_path / f"out/{n}") == 2 * [("a", n)] for n in range(100))
 
 
+def write_divided(folder, keys, values, names, **layout):
+    """The records that one task stores for each of the folder ``names`` in a single batch."""
+    batch = pa.record_batch({"key": keys, "value": values, "folder": names})
+    files = sequence_sink.FileLayout(**layout).write_attempt([batch], str(folder), divided=True)
+    return {
+        name: naive_files.parse(filesystem.read_bytes(path)).records for name, path in files.items()
+    }
+
+
+def test_a_batch_is_checked_once_however_many_folders_it_holds(tmp_path, monkeypatch):
+    checked = []
+    monkeypatch.setattr(sequence_sink, "check_column", lambda stored: checked.append(len(stored)))
+    keys, values = [encode("a")] * 60, [encode(n % 20) for n in range(60)]
+    stored = write_divided(tmp_path, keys, values, [str(n % 20) for n in range(60)], raw=True)
+    assert stored == {str(n): 3 * [("a", n)] for n in range(20)}
+    assert checked == [60, 60]
+
+
+def test_folders_keep_their_null_empty_and_repeated_records(tmp_path):
+    keys, values = [None, "", "a", "a"], [1 << 40, None, 1, 1]
+    stored = write_divided(tmp_path, keys, values, ["x", "y", "x", "x"], null_text="NA")
+    assert stored == {"x": [("NA", 1 << 40), ("a", 1), ("a", 1)], "y": [("", "NA")]}
+
+
+@pytest.mark.parametrize(
+    ("value", "name", "fault"),
+    [(None, "y", MalformedValue), (b"\x03\0", "y", MalformedValue), (encode(1), None, ValueError)],
+)
+def test_one_bad_record_fails_a_write_to_several_folders(tmp_path, value, name, fault):
+    with pytest.raises(fault):
+        write_divided(tmp_path, [encode("a")] * 2, [encode(1), value], ["x", name], raw=True)
+
+
 def test_loading_a_partition_replaces_just_that_one_and_keeps_the_old_files(spark, tmp_path):
     table, schema = tmp_path / "table", "n long, day string"
     maintenance.load_partitions(spark.createDataFrame([(1, "a"), (2, "b")], schema), table, "day")
